@@ -1,0 +1,41 @@
+"""A stored table with one row per key, kept current by upserts."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from snapdiff.operators.joins import lookup
+from snapdiff.sources.stored import VERSION, StoredTable
+
+
+class KeyedTable:
+    """An upsert writes only the changed rows; readers take each key's newest row.
+
+    `keep` is an optional SQL condition. A key whose newest row fails it counts as deleted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], keep: str = "true"):
+        self.keys = list(keys)
+        self.stored = StoredTable(spark, path)
+        self._keep = keep
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in self.keys))
+        newest = rows.groupBy(self.keys).agg(F.max_by(values, VERSION).alias("_row"))
+        return newest.select(*self.keys, "_row.*").select(rows.columns)
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows. `only` narrows them to some keys before the versions are merged."""
+        content = self.stored.content()
+        rows = self.stored.read(content, with_version=True)
+        if only is not None:
+            rows = lookup(rows, only.select(self.keys).distinct(), self.keys, "semi")
+        if len(content.versions) > 1:
+            rows = self._newest(rows)
+        return rows.where(self._keep).drop(VERSION)
+
+    def upsert(self, rows: DataFrame, **notes) -> None:
+        """Insert or replace rows, at most one per key. If this fails, the table stays as it was."""
+        self.stored.compact(lambda versions: self._newest(versions).where(self._keep).drop(VERSION), with_version=True)
+        self.stored.append(rows, **notes)

@@ -1,0 +1,82 @@
+"""A stored table in which single partitions can be added, replaced and removed."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from snapdiff.operators.joins import lookup
+from snapdiff.sources.stored import VERSION, Content, StoredTable
+
+
+class PartitionedTable:
+    """Rows in one folder per partition, and an index that records which write completed each partition.
+
+    The index is a Parquet table itself, so it can list millions of partitions. A change writes only the
+    partitions it touches; the files of all others stay as they are. Null is a partition value like any other.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.data = StoredTable(spark, f"{path}/data")
+        self._index = StoredTable(spark, f"{path}/index")
+
+    def exists(self) -> bool:
+        """Whether any write has completed."""
+        return self.data.content() is not None
+
+    def _entries(self, content: Content) -> DataFrame:
+        return self._index.read(Content(**content.notes["index"])).withColumnRenamed("data_version", VERSION)
+
+    def _content(self) -> Content:
+        content = self.data.content()
+        if content is None:
+            raise FileNotFoundError(f"no table has been written to {self.data.path}")
+        return content
+
+    def partitions(self) -> DataFrame:
+        """The complete partitions: their keys, `n_rows` as read back, and the `_version` that holds them."""
+        return self._entries(self._content()).where("current").drop("current")
+
+    def read(self) -> DataFrame:
+        """The rows of all complete partitions."""
+        content = self._content()
+        if not content.notes["n_outdated"]:
+            return self.data.read(content)
+        place = [*self.keys, VERSION]
+        outdated = self._entries(content).where("NOT current").select(place)
+        return lookup(self.data.read(content, with_version=True), outdated, place, "anti").drop(VERSION)
+
+    def write(
+        self,
+        rows: DataFrame,
+        remove: DataFrame | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Replace or add every partition that occurs in `rows`, and drop the other partitions named in `remove`.
+
+        `check` gets the new rows as read back before they count; if it raises, the table stays as it was.
+        """
+        before = self.data.content()
+        staged = self.data.stage(before.conform(rows) if before else rows, self.keys)
+        written = self.data.read(staged, with_version=True)
+        if check:
+            check(written.drop(VERSION))
+        entries = written.groupBy(*self.keys, VERSION).agg(F.count("*").alias("n_rows"), F.lit(True).alias("current"))
+        if before:
+            gone = entries.select(self.keys)
+            gone = gone if remove is None else gone.union(remove.select(self.keys)).distinct()
+            earlier = self._entries(before).where(F.col(VERSION).isin(before.versions))
+            earlier = lookup(earlier, gone.withColumn("gone", F.lit(True)), self.keys)
+            entries = entries.unionByName(earlier.withColumn("current", F.expr("current AND gone IS NULL")).drop("gone"))
+        summary = Observation()
+        index = self._index.stage(
+            entries.observe(
+                summary,
+                F.collect_set(F.when(F.col("current"), F.col(VERSION))).alias("versions"),
+                F.count_if(~F.col("current")).alias("n_outdated"),
+            ).withColumnRenamed(VERSION, "data_version")
+        )
+        versions = sorted({*summary.get["versions"], *staged.versions})
+        self.data.commit(replace(staged, versions=versions), index=asdict(index), n_outdated=summary.get["n_outdated"])

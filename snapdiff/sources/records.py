@@ -1,0 +1,66 @@
+"""Small numbered JSON records on any file system that Spark can write to."""
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+_DIGITS = 8
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system that serves a path, and the path in its terms."""
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def numbered(folder: str, number: int, prefix: str = "") -> str:
+    """The path of a numbered entry; padding makes the names sort by number."""
+    return f"{folder}/{prefix}{number:0{_DIGITS}d}"
+
+
+def last_number(spark: SparkSession, folder: str, prefix: str = "") -> int:
+    """The highest number among a folder's numbered entries, or 0 without any."""
+    file_system, located = hadoop_path(spark, folder)
+    if not file_system.exists(located):
+        return 0
+    entries = file_system.listStatus(located, spark._jvm.org.apache.hadoop.fs.GlobFilter(prefix + "[0-9]" * _DIGITS))
+    return max((int(entry.getPath().getName().removeprefix(prefix)) for entry in entries), default=0)
+
+
+class RecordLog:
+    """A folder of records numbered from 1. A record appears whole or not at all, and never changes."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def last_number(self) -> int:
+        """The number of the newest record, or 0 without any."""
+        return last_number(self.spark, self.folder)
+
+    def read(self, number: int | None = None) -> dict | None:
+        """The record with the given number, by default the newest; None if the log is empty."""
+        number = number or self.last_number()
+        if not number:
+            return None
+        file_system, located = hadoop_path(self.spark, numbered(self.folder, number))
+        stream = file_system.open(located)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def add(self, record: dict) -> int:
+        """Publish a record and return its number."""
+        number = self.last_number() + 1
+        file_system, final = hadoop_path(self.spark, numbered(self.folder, number))
+        draft = final.suffix(f".{uuid.uuid4().hex}")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(json.dumps(record).encode())
+        finally:
+            stream.close()
+        if file_system.exists(final) or not file_system.rename(draft, final):
+            raise OSError(f"another writer added record {number} to {self.folder}")
+        return number

@@ -1,0 +1,52 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from snapdiff.sources.records import hadoop_path
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="snapdiff-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/snapdiff-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once and read them back, with no lineage and with a measured size for the join planner."""
+    return _write_and_read(rows, new_folder(rows.sparkSession, label))
+
+
+class LoopState:
+    """The state of an iterative job. Saving a state removes the one that this object saved before it."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: str | None = None
+
+    def save(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """Write the next state; return it with aggregates measured during the write, at no extra pass."""
+        spark = rows.sparkSession
+        observation = Observation()
+        folder = new_folder(spark, self._label)
+        if metrics:
+            rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+        saved = _write_and_read(rows, folder)
+        if self._folder:
+            file_system, earlier = hadoop_path(spark, self._folder)
+            file_system.delete(earlier, True)
+        self._folder = folder
+        return saved, observation.get if metrics else {}
