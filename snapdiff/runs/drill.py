@@ -1,0 +1,89 @@
+"""A rehearsal of disaster recovery that touches no live catalog and shows what a real one would lose."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from snapdiff.backup.catalog import backup_catalog, open_backup
+from snapdiff.drift.catalog import compare_with_backup
+from snapdiff.model import DEFAULT_SCHEMA, INFORMATION_SCHEMA, NOT_INHERITED, SYSTEM_GRANTOR, TABLE
+from snapdiff.operators.diff import verdict
+from snapdiff.operators.joins import flag_present
+from snapdiff.plans.restore import plan_restore
+from snapdiff.plans.script import SUBJECT, Target
+from snapdiff.plans.teardown import plan_teardown
+from snapdiff.runs.apply import apply_script, dry_run
+from snapdiff.sources.metastore import Catalog
+from snapdiff.sources.schemas import catalog_column
+from snapdiff.sources.stored import save
+
+# For each relation, the type, schema and table name of the object that a row belongs to.
+_BELONGS_TO = {
+    "meta_catalogs": ("'CATALOG'", "NULL", "NULL"),
+    "meta_schemata": ("'SCHEMA'", "schema_name", "NULL"),
+    "meta_tables": ("'TABLE'", *TABLE),
+    "meta_views": ("'TABLE'", *TABLE),
+    "meta_columns": ("'TABLE'", *TABLE),
+    "meta_constraints": ("'TABLE'", "constraint_schema", "table_name"),
+    "meta_privileges": tuple(SUBJECT),
+}
+
+
+def _subject(level: str, schema: str, table: str) -> str:
+    """A struct that names an object, as a SQL expression; names below its level are dropped."""
+    return f"""struct({level} AS object_type,
+                      string(if({level} = 'CATALOG', NULL, {schema})) AS schema_name,
+                      string(if({level} = 'TABLE', {table}, NULL)) AS table_name) AS subject"""
+
+
+def recovered_catalog(backup: Catalog, log: DataFrame, name: str) -> Catalog:
+    """The part of a backup that the successful statements in a restore's log bring back, as catalog `name`.
+
+    Built-in schemas and grants come with any catalog. Another grant on a recovered object comes back if it was
+    replayed at the level where it was made.
+    """
+    done = log.where("error IS NULL").selectExpr(_subject(*SUBJECT), "action", "principal AS grantee", "privilege_type")
+    built_in = f"""subject.schema_name = '{INFORMATION_SCHEMA}'
+                   OR (subject.object_type = 'SCHEMA' AND subject.schema_name = '{DEFAULT_SCHEMA}')"""
+
+    def keep(rows: DataFrame, subject: str, action: str, keys: list[str], or_else: str) -> DataFrame:
+        flagged = flag_present(rows.selectExpr("*", subject), done.where(F.col("action") == action), keys, "replayed")
+        return flagged.where(f"replayed OR {or_else}").drop("subject", "replayed")
+
+    def read(relation: str) -> DataFrame:
+        rows = keep(backup.read(relation), _subject(*_BELONGS_TO[relation]), "CREATE", ["subject"], built_in)
+        if relation == "meta_privileges":
+            made_on = _subject(f"if(inherited_from = '{NOT_INHERITED}', object_type, inherited_from)", *SUBJECT[1:])
+            rows = keep(rows, made_on, "GRANT", ["subject", "grantee", "privilege_type"], f"grantor = '{SYSTEM_GRANTOR}'")
+        return rows.drop("ddl").withColumn(catalog_column(relation), F.lit(name))
+
+    return Catalog(backup.spark, name, read)
+
+
+def _data_report(source: Catalog, recovered: Catalog) -> DataFrame:
+    """A report row for the data. A restored external table finds its files again; other tables' rows are lost."""
+    sizes = flag_present(source.rows.groupBy(TABLE).count(), recovered.tables, TABLE, "recovered")
+    return sizes.selectExpr(
+        "'table_rows' AS relation",
+        "coalesce(sum(count), 0) AS n_backup",
+        "coalesce(sum(count) FILTER (WHERE recovered), 0) AS n_catalog",
+        "coalesce(sum(count) FILTER (WHERE NOT recovered), 0) AS missing",
+        "0L AS unexpected",
+    ).select("*", verdict())
+
+
+def recovery_drill(source: Catalog, target: Target, user: str, location: str) -> DataFrame:
+    """Back up a catalog, script its removal and its restore, dry-run the restore and compare what comes back.
+
+    Returns the comparison, with one more row for the table data. The backup, both scripts, the log and the lost
+    rows stay under `location`.
+    """
+    spark = source.spark
+    backup_catalog(source, f"{location}/backup")
+    plan_teardown(source, user, f"{location}/teardown")
+    # From here on the source counts as gone: the restore may use nothing but the backup.
+    backup = open_backup(spark, f"{location}/backup")
+    script = plan_restore(spark, f"{location}/backup", target, f"{location}/restore")
+    log = save(apply_script(script, dry_run(backup)), f"{location}/log")
+    recovered = recovered_catalog(backup, log, target.catalog)
+    report = compare_with_backup(recovered, f"{location}/backup", f"{location}/comparison")
+    return report.unionByName(_data_report(source, recovered))
