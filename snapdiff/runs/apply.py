@@ -41,6 +41,12 @@ def apply_script(script: DataFrame, send: Sender, retries: int = RETRIES) -> Dat
     return union_all(log)
 
 
+def unresolved(log: DataFrame) -> DataFrame:
+    """The statements in a log whose last attempt failed, with that attempt's error."""
+    last = log.groupBy("step", "object_name", "statement").agg(F.max_by("error", "attempt").alias("error"))
+    return last.where("error IS NOT NULL")
+
+
 def live(endpoint: Endpoint) -> Sender:
     """A sender that executes the statements on a catalog."""
     return lambda statements, _: endpoint.send(statements).drop("answer")

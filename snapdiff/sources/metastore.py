@@ -51,6 +51,10 @@ class Catalog(Relations):
         super().__init__(spark, read, read_whole)
         self.name = name
 
+    def data(self) -> DataFrame:
+        """The rows of the catalog's tables with all their columns, and without the name that a replica changes."""
+        return self.read_whole("table_rows").drop("table_catalog")
+
 
 class Metastore(Relations):
     """All catalogs of a metastore, exported to a folder as one `<relation>.parquet` file or folder each."""
