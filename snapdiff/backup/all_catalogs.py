@@ -6,14 +6,29 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.operators.combine import run_together, union_all
-from snapdiff.operators.joins import exclude
+from snapdiff.operators.combine import run_together, union_all, union_named
+from snapdiff.operators.joins import broadcast_if_small, exclude
 from snapdiff.sources.metastore import Catalog, Relations
-from snapdiff.sources.schemas import METADATA_RELATIONS, catalog_column
+from snapdiff.sources.schemas import catalog_column
 from snapdiff.sources.snapshot import IncompleteSnapshotError
 from snapdiff.sources.stored import StoredTable
 
 
+def _save_by_catalog(rows: DataFrame, catalogs: DataFrame, table: StoredTable) -> int:
+    """Save some catalogs' rows of a relation, each in a folder of its own, and return the number of the commit."""
+    key = catalog_column(rows.columns)
+    staged = table.stage(rows.join(catalogs.toDF(key), key, "semi").select(rows.columns), [key])
+    earlier = table.content()
+    # Earlier versions stay in use for the catalogs that are not saved now.
+    return table.commit(replace(staged, versions=(earlier.versions if earlier else []) + staged.versions))
+
+
+def _saved_by(table: StoredTable, commit: int) -> DataFrame:
+    """The rows that one commit added."""
+    content = table.content(commit)
+    return table.read(replace(content, versions=content.versions[-1:]))
+
+
 def backup_catalogs(metastore: Relations, location: str, only: Sequence[str] | None = None) -> DataFrame:
     """Save the metadata of all listed catalogs, or of `only` some, in one folder per relation and catalog.
 
@@ -21,42 +36,43 @@ def backup_catalogs(metastore: Relations, location: str, only: Sequence[str] | N
     `commit` that holds them; the entries and files of catalogs not saved this time stay as they are.
     """
     spark = metastore.spark
-    names = metastore.catalogs.select("catalog_name")
+    catalogs = metastore.catalogs.select("catalog_name")
     if only is not None:
-        names = names.where(F.col("catalog_name").isin(*only))
-
-    def save_relation(relation: str) -> DataFrame:
-        key, rows = catalog_column(relation), metastore.read_whole(relation)
-        table = StoredTable(spark, f"{location}/{relation}")
-        staged = table.stage(rows.join(names.toDF(key), key, "semi").select(rows.columns), [key])
-        earlier = table.content()
-        # Earlier versions stay in use for the catalogs that are not saved now.
-        commit = table.commit(replace(staged, versions=(earlier.versions if earlier else []) + staged.versions))
-        counts = table.read(staged).groupBy(F.col(key).alias("catalog_name")).count()
-        return union_all([counts, names]).withColumns({"relation": F.lit(relation), "commit": F.lit(commit)})
+        catalogs = catalogs.where(F.col("catalog_name").isin(*only))
+    relations = {name: rows for name, rows in metastore.metadata().items() if catalog_column(rows.columns)}
+    tables = {name: StoredTable(spark, f"{location}/{name}") for name in relations}
+    wanted = broadcast_if_small(catalogs)
+    commits = run_together(spark, lambda name: _save_by_catalog(relations[name], wanted, tables[name]), relations)
+
+    def catalog_of_each_row(name: str) -> DataFrame:
+        saved = _saved_by(tables[name], commits[name])
+        return saved.select(F.col(catalog_column(saved.columns)).alias("catalog_name"))
 
+    # Every catalog gets an entry for every relation, also where it has no rows.
+    committed = F.map_from_arrays(F.lit(list(commits)), F.lit(list(commits.values())))
+    expected = catalogs.select("*", F.explode(committed).alias("relation", "commit"))
     entries = (
-        union_all(run_together(spark, save_relation, METADATA_RELATIONS).values())
-        .groupBy("catalog_name", "relation", "commit")
-        .agg(F.expr("coalesce(sum(count), 0) AS n_rows"))
+        union_all([expected, union_named(run_together(spark, catalog_of_each_row, relations))])
+        .groupBy("catalog_name", "relation")
+        .agg(F.count_if(F.isnull("commit")).alias("n_rows"), F.max("commit").alias("commit"))
     )
     manifest = StoredTable(spark, f"{location}/manifest")
     if manifest.content():
-        entries = entries.unionByName(exclude(manifest.read(), names, ["catalog_name"]))
+        entries = entries.unionByName(exclude(manifest.read(), catalogs, ["catalog_name"]))
     return manifest.overwrite(entries)
 
 
 def open_saved_catalog(spark: SparkSession, location: str, name: str) -> Catalog:
     """One catalog of such a backup; only its own files are read."""
     manifest = StoredTable(spark, f"{location}/manifest")
-    entries = manifest.read().where(F.col("catalog_name") == name).take(len(METADATA_RELATIONS)) if manifest.content() else []
-    if not entries:
+    commits = {}
+    if manifest.content():
+        # A catalog has one entry per relation.
+        commits = dict(manifest.read().where(F.col("catalog_name") == name).select("relation", "commit").collect())
+    if not commits:
         raise IncompleteSnapshotError(f"there is no complete backup of {name} at {location}")
-    commits = {entry["relation"]: entry["commit"] for entry in entries}
 
     def read(relation: str) -> DataFrame:
-        table = StoredTable(spark, f"{location}/{relation}")
-        content = table.content(commits[relation])
-        return table.read(replace(content, versions=content.versions[-1:])).where(F.col(catalog_column(relation)) == name)
+        return _saved_by(StoredTable(spark, f"{location}/{relation}"), commits[relation])
 
-    return Catalog(spark, name, read)
+    return Relations(spark, read, commits.keys).catalog(name)

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from snapdiff.backup.descriptions import locations
 from snapdiff.functions.predicates import has_external_files, in_user_schema
+from snapdiff.functions.values import column
 from snapdiff.model import LOOKUP_FAILED, OBJECT, PLACEHOLDER, TABLE
 from snapdiff.sources.metastore import Catalog
 
 # Captures arrive late and repeated; this order says which is newer.
 CAPTURE_ORDER = ["captured_at", "capture_id"]
+# The column in which saved tables say why their lookup failed.
+LOOKUP_FAILURE = "lookup_failure"
 
 
 def latest(value: Column | str, among: Column | None = None) -> Column:
@@ -24,33 +27,42 @@ def latest_captures(captures: DataFrame) -> DataFrame:
     return captures.groupBy(OBJECT).agg(*columns, latest(F.isnotnull("ddl")).alias("defined"))
 
 
-def look_up_tables(catalog: Catalog) -> DataFrame:
-    """A live catalog's external tables with location (`storage_sub_directory`) and `ddl` filled in.
+def lookup_failure(no_location: Column, no_definition: Column, error: Column) -> Column:
+    """The reasons for a failed lookup as one struct; null if neither applies."""
+    reasons = F.struct(no_location.alias("no_location"), no_definition.alias("no_definition"), error.alias("error"))
+    return F.when(no_location | no_definition, reasons)
 
-    A table is `captured` if it has both. Otherwise its location reads 'ERROR', its ddl is null, and
-    `no_location`, `no_definition` and `error` say why.
+
+def with_lookups(tables: DataFrame, catalog: Catalog) -> DataFrame:
+    """Merge into each external table its location, as `storage_sub_directory`, and its latest `ddl`.
+
+    If either is missing, the location reads 'ERROR', the ddl is null and `lookup_failure` says why. Tables
+    without external files are not looked up: they keep their folder and get the placeholder as ddl.
     """
-    answers = (
-        catalog.tables.where(has_external_files())
-        .join(locations(catalog.descriptions), OBJECT, "left")
-        .join(latest_captures(catalog.captures), OBJECT, "left")
-        .withColumns({"no_location": F.isnull("first_location"), "no_definition": F.expr("defined IS NOT TRUE")})
-    )
-    captured = F.expr("NOT (no_location OR no_definition)")
-    return answers.withColumns(
-        {
-            "captured": captured,
-            "storage_sub_directory": F.when(captured, F.col("first_location")).otherwise(LOOKUP_FAILED),
-            "ddl": F.when(captured, F.col("ddl")),
-        }
+    found = locations(catalog.descriptions).selectExpr(*OBJECT, "first_location AS _location")
+    defined = latest_captures(catalog.captures).selectExpr(
+        *OBJECT, "ddl AS _ddl", "defined AS _defined", "error AS _error"
     )
+    looked_up = has_external_files()
+    no_location, no_definition = F.isnull("_location"), F.expr("_defined IS NOT TRUE")
+    captured = ~no_location & ~no_definition
+    location = F.when(captured, F.col("_location")).otherwise(LOOKUP_FAILED)
+    merged = {
+        "storage_sub_directory": F.when(looked_up, location).otherwise(F.col("storage_sub_directory")),
+        "ddl": F.when(looked_up, F.when(captured, F.col("_ddl"))).otherwise(PLACEHOLDER),
+        LOOKUP_FAILURE: F.when(looked_up, lookup_failure(no_location, no_definition, F.col("_error"))),
+    }
+    # All three inputs have one row per object, so the two joins share one partitioning and cannot be skewed.
+    answered = tables.join(found, OBJECT, "left").join(defined, OBJECT, "left")
+    return answered.withColumns(merged).select(*map(column, tables.columns), "ddl", LOOKUP_FAILURE)
 
 
 def external_tables(catalog: Catalog) -> DataFrame:
     """The external tables of a live or a saved catalog, with their `ddl` and whether they were `captured`."""
-    if "ddl" not in catalog.tables.columns:
-        return look_up_tables(catalog)
-    return catalog.tables.where(has_external_files()).withColumn("captured", F.isnotnull("ddl"))
+    tables = catalog.tables.where(has_external_files())
+    if LOOKUP_FAILURE not in tables.columns:
+        tables = with_lookups(tables, catalog)
+    return tables.withColumn("captured", F.isnull(LOOKUP_FAILURE))
 
 
 def restorable_tables(catalog: Catalog) -> DataFrame:
@@ -65,10 +77,14 @@ def views_with_ddl(catalog: Catalog) -> DataFrame:
     return catalog.views.withColumn("ddl", F.nullif("ddl", F.lit(PLACEHOLDER)))
 
 
+def failed_lookups(tables: DataFrame) -> DataFrame:
+    """Those of the looked-up tables whose location or definition is missing, with the reason."""
+    return tables.where(F.isnotnull(LOOKUP_FAILURE)).select(*TABLE, "table_owner", f"{LOOKUP_FAILURE}.*")
+
+
 def capture_failures(catalog: Catalog) -> DataFrame:
-    """The external tables of a live catalog whose location or definition is missing, with the reason."""
-    failed = look_up_tables(catalog).where("NOT captured")
-    return failed.select(*TABLE, "table_owner", "no_location", "no_definition", "error")
+    """The external tables of a live or a saved catalog that a backup cannot capture."""
+    return failed_lookups(external_tables(catalog))
 
 
 def repeated_captures(captures: DataFrame) -> DataFrame:

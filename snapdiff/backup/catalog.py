@@ -1,14 +1,16 @@
 """Backing up one catalog: its metadata relations, with locations and definitions merged in."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.backup.captures import capture_failures, latest_captures, look_up_tables
-from snapdiff.model import OBJECT, PLACEHOLDER
+from snapdiff.backup.captures import LOOKUP_FAILURE, failed_lookups, latest_captures, lookup_failure, with_lookups
+from snapdiff.model import LOOKUP_FAILED, OBJECT, PLACEHOLDER
+from snapdiff.operators.fingerprints import fingerprint_relations
 from snapdiff.operators.merge import update_matched
 from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.scratch import new_folder
-from snapdiff.sources.snapshot import Snapshot
+from snapdiff.sources.snapshot import Snapshot, SnapshotWriter
 from snapdiff.sources.stored import StoredTable
 
 # The relation in which a backup lists the tables that it could not capture.
@@ -24,31 +26,43 @@ def _merge_view_definitions(views: DataFrame, captures: DataFrame) -> DataFrame:
     return update_matched(views, latest_captures(captures).select(*OBJECT, "ddl"), OBJECT)
 
 
-def backup_catalog(catalog: Catalog, location: str, resume: bool = False) -> DataFrame:
+def _save(writer: SnapshotWriter, relations: Mapping[str, DataFrame], fingerprint: bool) -> DataFrame:
+    """Save the relations, then the list of failed lookups, and last the manifest."""
+    writer.save(relations)
+    writer.save({FAILURES: failed_lookups(writer.read("meta_tables"))})
+    return writer.finish(fingerprint_relations(writer.relations()) if fingerprint else None)
+
+
+def backup_catalog(catalog: Catalog, location: str, resume: bool = False, fingerprint: bool = False) -> DataFrame:
     """Save a catalog under `location`, replacing the backup there, and return the manifest.
 
     A table that cannot be looked up does not stop the backup: it is marked, and listed in `capture_failures`.
-    With `resume`, a backup that was stopped keeps the relations it had finished.
+    With `resume`, a backup that was stopped keeps the relations it had finished. With `fingerprint`, the manifest
+    records a fingerprint of each relation next to its row count, so that an audit also finds altered values.
     """
     relations = catalog.metadata()
-    answers = look_up_tables(catalog).select(*OBJECT, "storage_sub_directory", "ddl")
-    relations["meta_tables"] = update_matched(with_placeholder(relations["meta_tables"]), answers, OBJECT)
+    relations["meta_tables"] = with_lookups(relations["meta_tables"], catalog)
     relations["meta_views"] = _merge_view_definitions(with_placeholder(relations["meta_views"]), catalog.captures)
-    relations[FAILURES] = capture_failures(catalog)
-    return Snapshot(catalog.spark, location).save(catalog.name, relations, resume)
+    return _save(SnapshotWriter(catalog.spark, location, catalog.name, resume), relations, fingerprint)
 
 
-def open_backup(spark: SparkSession, location: str, last_complete: bool = False) -> Catalog:
-    """The catalog saved under `location`. An incomplete backup is refused, unless `last_complete` is set."""
-    name, read = Snapshot(spark, location).open(last_complete)
-    return Catalog(spark, name, read)
+def import_backup(dump: Catalog, location: str, fingerprint: bool = False) -> DataFrame:
+    """Make a backup out of a dumped information schema whose tables and views already have a `ddl` column.
+
+    A table whose location reads 'ERROR' counts as a failed lookup, whatever its `ddl` holds.
+    """
+    relations = dump.metadata()
+    failed = F.col("storage_sub_directory").eqNullSafe(LOOKUP_FAILED)
+    failure = lookup_failure(no_location=failed, no_definition=failed, error=F.lit(None).cast("string"))
+    marks = {"ddl": F.when(~failed, F.col("ddl")), LOOKUP_FAILURE: failure}
+    relations["meta_tables"] = relations["meta_tables"].withColumns(marks)
+    return _save(SnapshotWriter(dump.spark, location, dump.name), relations, fingerprint)
 
 
-def scratch_backup(catalog: Catalog) -> Catalog:
-    """Back up a catalog to a fresh scratch folder and open the result."""
-    location = new_folder(catalog.spark, "backup")
-    backup_catalog(catalog, location)
-    return open_backup(catalog.spark, location)
+def open_backup(spark: SparkSession, location: str, last_complete: bool = False) -> Catalog:
+    """The catalog saved under `location`. An incomplete backup is refused, unless `last_complete` is set."""
+    snapshot = Snapshot(spark, location, last_complete)
+    return Catalog(spark, snapshot.subject, snapshot.read, snapshot.names)
 
 
 def update_view_definitions(saved_views: StoredTable, captures: DataFrame) -> DataFrame:

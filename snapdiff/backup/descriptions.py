@@ -20,7 +20,10 @@ def locations(descriptions: DataFrame) -> DataFrame:
     return (
         descriptions.where("col_name = 'Location'")
         .groupBy(OBJECT)
-        .agg(F.min_by("data_type", "line_no").alias("first_location"), F.max_by("data_type", "line_no").alias("location"))
+        .agg(
+            F.min_by("data_type", "line_no").alias("first_location"),
+            F.max_by("data_type", "line_no").alias("location"),
+        )
     )
 
 
@@ -30,7 +33,7 @@ def table_details(descriptions: DataFrame) -> DataFrame:
     blocks = descriptions.groupBy(*OBJECT, F.expr("bigint(line_no) - pmod(line_no, 64) AS block_start")).agg(
         F.expr("bit_or(shiftleft(1L, pmod(line_no, 64))) AS lines")
     )
-    attributes = descriptions.where(F.col("col_name").isin(*_DETAILS)).select(*OBJECT, "line_no", "col_name", "data_type")
+    attributes = descriptions.where(F.col("col_name").isin(*_DETAILS))
     headings = (
         descriptions.where("col_name = '' OR startswith(col_name, '#')")
         .groupBy(OBJECT)
@@ -39,6 +42,7 @@ def table_details(descriptions: DataFrame) -> DataFrame:
             F.min(F.when(F.col("col_name") == DETAIL_HEADING, F.col("line_no"))).alias("details_start"),
         )
     )
+    # The bits of a block that stand for lines before the end of the columns.
     column_lines = F.expr(
         """CASE WHEN columns_end IS NULL OR columns_end - block_start >= 64 THEN lines
                 WHEN columns_end > block_start THEN lines & ~shiftleft(-1L, int(columns_end - block_start)) END"""

@@ -36,7 +36,11 @@ def capture_definitions(objects: DataFrame, endpoint: Endpoint) -> DataFrame:
     """One row of `ddl_captures` per object: its CREATE statement, or the error that came instead."""
     answers = _ask(endpoint, objects.select(OBJECT), "SHOW CREATE TABLE", *map(F.col, OBJECT))
     return answers.selectExpr(
-        "xxhash64(statement, started_at) AS capture_id", *OBJECT, "started_at AS captured_at", "get(answer, 0)[0] AS ddl", "error"
+        "xxhash64(statement, started_at) AS capture_id",
+        *OBJECT,
+        "started_at AS captured_at",
+        "get(answer, 0)[0] AS ddl",
+        "error",
     )
 
 
@@ -48,7 +52,8 @@ def _listed(answers: DataFrame) -> DataFrame:
 
 def list_legacy_views(spark: SparkSession, endpoint: Endpoint, catalog: str) -> DataFrame:
     """The `legacy_views` of an older metastore that the endpoint shows under the given catalog name."""
-    databases = _listed(_ask(endpoint, spark.range(1), "SHOW DATABASES IN", catalog)).selectExpr("line[0] AS view_schema")
+    databases = _listed(_ask(endpoint, spark.range(1), "SHOW DATABASES IN", catalog))
+    databases = databases.selectExpr("line[0] AS view_schema")
     views = _listed(_ask(endpoint, databases, "SHOW VIEWS IN", catalog, F.col("view_schema"))).selectExpr(
         "view_schema", "line[1] AS view_name", "boolean(line[2]) AS is_temporary"
     )

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.backup.captures import CAPTURE_ORDER, latest, latest_captures
+from snapdiff.functions.predicates import in_user_schema
 from snapdiff.functions.values import instant
-from snapdiff.model import OBJECT
+from snapdiff.model import OBJECT, TABLE
 from snapdiff.operators.joins import side_by_side
 from snapdiff.operators.ordering import runs
 from snapdiff.sources.keyed import KeyedTable
+from snapdiff.sources.metastore import Catalog
 
 
 def _successful(captures: DataFrame) -> DataFrame:
@@ -52,6 +54,22 @@ def definitions_as_of(captures: DataFrame, time: datetime) -> DataFrame:
     )
 
 
+def outdated_definitions(catalog: Catalog) -> DataFrame:
+    """The objects that were altered after their last successful capture, or that have none.
+
+    A recovery would bring them back in an older form or not at all. `hours_behind` is the time from that capture
+    to the last change.
+    """
+    last_good = _successful(catalog.captures).groupBy(OBJECT).agg(F.max("captured_at").alias("captured_at"))
+    objects = catalog.tables.where(in_user_schema()).withColumn("changed_at", F.greatest("created", "last_altered"))
+    return (
+        objects.join(last_good, OBJECT, "left")
+        .where("captured_at IS NULL OR captured_at < changed_at")
+        .withColumn("hours_behind", F.expr("(changed_at - captured_at) div INTERVAL 1 HOUR"))
+        .select(*TABLE, "table_type", "captured_at", "changed_at", "hours_behind")
+    )
+
+
 class DefinitionBackup:
     """The latest definition of every object. An upsert writes only those that are new or have changed."""
 

@@ -1,12 +1,14 @@
-"""Checking that metadata relations, which are read one after another, agree with each other."""
+"""Checking that what goes into a backup is consistent, and that a saved backup is still intact."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.model import OBJECT
-from snapdiff.operators.combine import union_all
-from snapdiff.operators.joins import exclude
+from snapdiff.operators.combine import count_relations, union_all
+from snapdiff.operators.fingerprints import fingerprint_relations
+from snapdiff.operators.joins import exclude, side_by_side
 from snapdiff.sources.metastore import Relations
+from snapdiff.sources.snapshot import Snapshot
 
 # How many rows each problem marks, given how many rows of each kind an object has.
 _PROBLEMS = {
@@ -21,7 +23,10 @@ _PROBLEMS = {
 
 
 def orphan_metadata(metastore: Relations) -> DataFrame:
-    """One row per `problem` and object whose rows in one relation lack their counterpart in another."""
+    """One row per `problem` and object whose rows in one relation lack their counterpart in another.
+
+    The relations are read one after another, so a change to the catalog in between leaves such gaps.
+    """
     schemas = metastore.schemata.selectExpr("catalog_name AS table_catalog", "schema_name AS table_schema")
     table_grants = metastore.privileges.where("object_type = 'TABLE'")
     mentions = {
@@ -40,4 +45,23 @@ def orphan_metadata(metastore: Relations) -> DataFrame:
         .agg(*(F.count(kind).alias(kind) for kind in mentions))
     )
     marked = counts.selectExpr(*OBJECT, *(f"{rows} AS {problem}" for problem, rows in _PROBLEMS.items()))
-    return marked.unpivot(OBJECT, list(_PROBLEMS), "problem", "n_rows").where("n_rows > 0").select("problem", *OBJECT, "n_rows")
+    problems = marked.unpivot(OBJECT, list(_PROBLEMS), "problem", "n_rows")
+    return problems.where("n_rows > 0").select("problem", *OBJECT, "n_rows")
+
+
+def audit(snapshot: Snapshot) -> DataFrame:
+    """Read a saved snapshot again and say for each relation whether it is 'INTACT' or 'DAMAGED'.
+
+    Row counts show lost and doubled files. Where the manifest has fingerprints, altered values show as well.
+    """
+    recorded, relations = snapshot.manifest(), snapshot.relations()
+    if "fingerprint" in recorded.columns:
+        found = fingerprint_relations(relations)
+    else:
+        found = count_relations(snapshot.spark, relations)
+    return side_by_side(recorded.select(found.columns), found, ["relation"]).selectExpr(
+        "relation",
+        "old.n_rows AS n_recorded",
+        "new.n_rows AS n_found",
+        "if(old <=> new, 'INTACT', 'DAMAGED') AS status",
+    )

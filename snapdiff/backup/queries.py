@@ -9,13 +9,23 @@ from snapdiff.model import OBJECT
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.scratch import new_folder
+from snapdiff.sources.snapshot import Snapshot
 from snapdiff.sources.stored import StoredTable
 
 
 def backup_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Back up the source and show its saved tables, with locations and definitions merged in."""
-    backup = catalog.scratch_backup(settings.open_source(spark, data_dir))
-    return backup.tables.select(*OBJECT, "table_type", "data_source_format", "table_owner", "storage_sub_directory", "ddl")
+    location = new_folder(spark, "backup")
+    catalog.backup_catalog(settings.open_source(spark, data_dir), location)
+    tables = catalog.open_backup(spark, location).tables
+    return tables.select(*OBJECT, "table_type", "data_source_format", "table_owner", "storage_sub_directory", "ddl")
+
+
+def audit_backup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Back up the source with fingerprints, then check the saved files against the manifest."""
+    location = new_folder(spark, "backup")
+    catalog.backup_catalog(settings.open_source(spark, data_dir), location, fingerprint=True)
+    return integrity.audit(Snapshot(spark, location))
 
 
 def backup_view_definitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -77,3 +87,8 @@ def definitions_as_of(spark: SparkSession, data_dir: str, settings: Settings = D
     """The source's definitions at the recovery point, marking those that have changed since."""
     source = settings.open_source(spark, data_dir)
     return history.definitions_as_of(source.captures, settings.recovery_point).drop("table_catalog")
+
+
+def outdated_definitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The source's objects whose last change no successful capture has seen."""
+    return history.outdated_definitions(settings.open_source(spark, data_dir))

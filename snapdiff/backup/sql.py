@@ -1,6 +1,15 @@
 """What the backup queries return under the default settings, stated independently in DuckDB SQL."""
 
-from snapdiff.sources.schemas import METADATA_RELATIONS, catalog_column
+# Each metadata relation with the column that names a row's catalog.
+CATALOG_COLUMNS = {
+    "meta_catalogs": "catalog_name",
+    "meta_schemata": "catalog_name",
+    "meta_tables": "table_catalog",
+    "meta_views": "table_catalog",
+    "meta_columns": "table_catalog",
+    "meta_privileges": "catalog_name",
+    "meta_constraints": "constraint_catalog",
+}
 
 # Named subqueries that the SQL of all packages builds on.
 COMMON = """
@@ -26,6 +35,12 @@ latest AS (
     SELECT * FROM meta_tables WHERE table_catalog = 'depot_new' AND table_schema <> 'information_schema'
 )"""
 
+
+def ascii_lower(text: str) -> str:
+    """SQL that lower-cases A to Z only."""
+    return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
 BACKUP_CATALOG = f"""
 WITH {COMMON}
 SELECT table_catalog, table_schema, table_name, t.table_type, t.data_source_format, t.table_owner,
@@ -45,11 +60,22 @@ WHERE table_catalog = 'depot'
 
 BACKUP_ALL_CATALOGS = " UNION ALL ".join(
     f"""SELECT catalog_name, '{name}' AS relation,
-               (SELECT count(*) FROM {name} r WHERE r.{catalog_column(name)} = c.catalog_name) AS n_rows
+               (SELECT count(*) FROM {name} r WHERE r.{key} = c.catalog_name) AS n_rows
         FROM meta_catalogs c"""
-    for name in METADATA_RELATIONS
+    for name, key in CATALOG_COLUMNS.items()
 )
 
+_SOURCE_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS relation, count(*) AS n FROM {name} WHERE {key} = 'depot'"
+    for name, key in CATALOG_COLUMNS.items()
+)
+
+AUDIT_BACKUP = f"""
+WITH {COMMON}
+SELECT relation, n AS n_recorded, n AS n_found, 'INTACT' AS status
+FROM ({_SOURCE_COUNTS} UNION ALL SELECT 'capture_failures', count(*) FROM looked_up WHERE NOT captured)
+"""
+
 BACKUP_LEGACY_VIEWS = "SELECT view_schema, view_name, ddl FROM legacy_views WHERE NOT is_temporary"
 
 CAPTURE_FAILURES = f"""
@@ -127,7 +153,7 @@ WITH marked AS (
     FROM (SELECT DISTINCT * FROM ddl_captures WHERE ddl IS NOT NULL)
 ), numbered AS (
     SELECT *, (sum(starts::INT) OVER (
-                  PARTITION BY table_catalog, table_schema, table_name ORDER BY captured_at, capture_id))::INT AS version
+        PARTITION BY table_catalog, table_schema, table_name ORDER BY captured_at, capture_id))::INT AS version
     FROM marked
 ), versions AS (
     SELECT table_catalog, table_schema, table_name, version, ddl, min(captured_at) AS valid_from, count(*) AS n_captures
@@ -144,3 +170,11 @@ SELECT table_schema, table_name, o.captured_at, o.ddl, o.ddl <> n.ddl AS changed
 FROM {_latest_good("captured_at <= TIMESTAMP '2025-06-20'")} o
 JOIN {_latest_good("table_catalog = 'depot'")} n USING (table_catalog, table_schema, table_name)
 """
+
+OUTDATED_DEFINITIONS = f"""
+WITH {COMMON}
+SELECT table_schema, table_name, table_type, captured_at, greatest(created, last_altered) AS changed_at,
+       date_sub('hour', captured_at, changed_at) AS hours_behind
+FROM source_objects LEFT JOIN {_latest_good("true")} USING (table_catalog, table_schema, table_name)
+WHERE (captured_at >= changed_at) IS NOT TRUE
+"""

@@ -2,144 +2,242 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from importlib import import_module
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapdiff.backup.all_catalogs import backup_catalogs
-from snapdiff.backup.catalog import backup_catalog
+from snapdiff.backup.catalog import FAILURES, backup_catalog, import_backup, open_backup
 from snapdiff.backup.export import export_metastore
+from snapdiff.backup.integrity import audit
 from snapdiff.backup.legacy import backup_legacy_views
 from snapdiff.data.repair import resync
 from snapdiff.data.transfer import PARTITION, copy_managed_tables, resume_copy
 from snapdiff.drift.catalog import compare_with_backup
+from snapdiff.plans.full_restore import plan_full_restore
+from snapdiff.plans.repairs import plan_repair
 from snapdiff.plans.restore import plan_restore
 from snapdiff.plans.script import Target, export_sql
 from snapdiff.plans.teardown import plan_teardown
 from snapdiff.plans.trial import prepare_trial_catalog
-from snapdiff.runs.apply import apply_script, live, unresolved
+from snapdiff.queries import ready_made_queries
+from snapdiff.runs.apply import apply_script, apply_teardown, live, unresolved
 from snapdiff.runs.drill import recovery_drill
 from snapdiff.session import build_session
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources import stored
 from snapdiff.sources.endpoint import Endpoint
-from snapdiff.sources.information_schema import information_schema
+from snapdiff.sources.information_schema import dumped_information_schema, information_schema
 from snapdiff.sources.metastore import Catalog, Metastore
 from snapdiff.sources.partitioned import PartitionedTable
+from snapdiff.sources.scratch import cleaning_up, materialize
+from snapdiff.sources.snapshot import Snapshot
 from snapdiff.streaming.definitions import DefinitionStream
 from snapdiff.streaming.restores import OpenFailureStream, ProgressStream
 from snapdiff.streaming.rows import CopyStream, DriftStream
 
 Arguments = argparse.Namespace
+# A job returns its exit status, or nothing if it cannot end other than well.
+Job = Callable[[SparkSession, Arguments], int | None]
 
-_QUERY_PACKAGES = ("backup", "plans", "drift", "data", "dependencies", "runs", "streaming")
+_OPTIONS = {
+    "--metastore": {"required": True, "help": "folder with one <relation>.parquet per relation"},
+    "--catalog": {"required": True, "help": "name of the catalog to work on"},
+    "--replica": {"required": True, "help": "name of its replica"},
+    "--backup": {"required": True, "help": "folder of the backup"},
+    "--later-backup": {"required": True, "help": "folder of the backup to compare with it"},
+    "--location": {"required": True, "help": "folder in which the job keeps its data"},
+    "--output": {"required": True, "help": "folder for the results"},
+    "--script": {"required": True, "help": "folder of a saved script"},
+    "--user": {"required": True, "help": "the user on whose behalf statements run"},
+    "--information-schema": {"required": True, "help": "the schema in which the metastore describes itself"},
+    "--dump": {"required": True, "help": "folder with one subfolder per view of an information schema"},
+    "--format": {"default": "parquet", "help": "the format of the dump, such as delta (default: %(default)s)"},
+    "--legacy-catalog": {"help": "the catalog name under which an older metastore is reached"},
+    "--connect": {"required": True, "metavar": "MODULE:FUNCTION", "help": "returns a DB-API connection"},
+    "--connections": {"type": int, "default": 16, "help": "how many connections to use at once"},
+    "--managed-location": {"help": "where the new catalog keeps managed tables"},
+    "--managed-root": {"required": True, "help": "the folder under which the source keeps managed tables"},
+    "--with-locations": {"action": "store_true", "help": "a real restore: tables point at the source's files"},
+    "--literal": {"action": "store_true", "help": "leave names unquoted and edit definitions as plain text"},
+    "--resume": {"action": "store_true", "help": "keep the relations that a stopped backup finished"},
+    "--fingerprint": {"action": "store_true", "help": "record fingerprints, so that an audit finds altered values"},
+    "--only": {"nargs": "+", "metavar": "CATALOG", "help": "save just these catalogs again"},
+    "--save-to": {"help": "folder to save the list in"},
+    "--waves": {"type": int, "default": 1, "help": "record progress this many times during the copy"},
+    "--source": {"default": DEFAULTS.source, "help": "the source catalog (default: %(default)s)"},
+    "--against": {"default": DEFAULTS.replica, "help": "its replica (default: %(default)s)"},
+    "--as-of": {"type": datetime.fromisoformat, "default": DEFAULTS.recovery_point, "help": "the recovery point"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every e.g. '1 minute'"},
+    "kind": {"choices": ["definitions", "progress", "failures", "copy", "drift"]},
+    "name": {"choices": list(ready_made_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+}
 
+_JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
-def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of `(spark, data_dir)` in the packages' `queries` modules, by name."""
-    modules = [import_module(f"snapdiff.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
+
+def _job(name: str, *options: str) -> Callable[[Job], Job]:
+    """Offer a function as a job with some of the `_OPTIONS`; its docstring becomes the help text."""
+
+    def register(run: Job) -> Job:
+        _JOBS[name] = run, options
+        return run
+
+    return register
 
 
 def _catalog(spark: SparkSession, args: Arguments) -> Catalog:
     return Metastore(spark, args.metastore).catalog(args.catalog)
 
 
+def _endpoint(args: Arguments) -> Endpoint:
+    return Endpoint(resolve_name(args.connect), args.connections)
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(truncate=100)
+    rows.show(50, truncate=100)
 
 
-def _endpoint(args: Arguments) -> Endpoint:
-    return Endpoint(resolve_name(args.connect), args.connections)
+def _show_and_judge(rows: DataFrame, problem: str) -> int:
+    """Show a result and return the exit status: 1 if any row meets the SQL condition `problem`."""
+    _show(rows)
+    return 0 if rows.where(problem).isEmpty() else 1
 
 
+@_job("export", "--information-schema", "--connect", "--connections", "--metastore", "--legacy-catalog")
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Export a live metastore to a new folder, which the other jobs read."""
     live_relations = information_schema(spark, args.information_schema)
     _show(export_metastore(live_relations, _endpoint(args), args.metastore, args.legacy_catalog).catalogs)
 
 
+@_job("prepare", "--metastore", "--catalog", "--location", "--user")
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Set up a test schema with a partitioned external table."""
     _show(prepare_trial_catalog(Metastore(spark, args.metastore).rows, args.catalog, args.location, args.user))
 
 
+@_job("backup", "--metastore", "--catalog", "--backup", "--resume", "--fingerprint")
 def _backup(spark: SparkSession, args: Arguments) -> None:
-    """Back up one catalog's metadata, locations and definitions."""
-    _show(backup_catalog(_catalog(spark, args), args.backup, args.resume))
+    """Back up one catalog's metadata, locations and definitions, and show the tables that could not be captured."""
+    _show(backup_catalog(_catalog(spark, args), args.backup, args.resume, args.fingerprint))
+    _show(open_backup(spark, args.backup).read(FAILURES))
 
 
+@_job("backup-all", "--metastore", "--backup", "--only")
 def _backup_all(spark: SparkSession, args: Arguments) -> None:
     """Back up the metadata of all catalogs."""
     _show(backup_catalogs(Metastore(spark, args.metastore), args.backup, args.only))
 
 
+@_job("backup-legacy", "--metastore", "--save-to")
 def _backup_legacy(spark: SparkSession, args: Arguments) -> None:
     """List the views of the older metastore, and save them if asked to."""
     _show(backup_legacy_views(Metastore(spark, args.metastore).legacy_views, args.save_to is not None, args.save_to))
 
 
+@_job("import-backup", "--dump", "--format", "--catalog", "--backup", "--fingerprint")
+def _import_backup(spark: SparkSession, args: Arguments) -> None:
+    """Turn a dumped information schema whose tables and views have a ddl column into a backup."""
+    dump = dumped_information_schema(spark, args.dump, args.format).catalog(args.catalog)
+    _show(import_backup(dump, args.backup, args.fingerprint))
+
+
+@_job("audit", "--backup")
+def _audit(spark: SparkSession, args: Arguments) -> int:
+    """Check a backup's files against its manifest; exit with 1 if any relation is damaged."""
+    return _show_and_judge(materialize(audit(Snapshot(spark, args.backup)), "audit"), "status <> 'INTACT'")
+
+
+@_job("teardown", "--metastore", "--catalog", "--user", "--output", "--literal")
 def _teardown(spark: SparkSession, args: Arguments) -> None:
     """Script the removal of a catalog."""
     _show(plan_teardown(_catalog(spark, args), args.user, args.output, args.literal))
 
 
+@_job("restore", "--backup", "--replica", "--output", "--managed-location", "--with-locations", "--literal")
 def _restore(spark: SparkSession, args: Arguments) -> None:
-    """Script the restore of a backup under a new name."""
+    """Script the restore of a backup's schemas, external tables, grants and owners under a new name."""
     target = Target(args.replica, args.managed_location, test=not args.with_locations, literal=args.literal)
     _show(plan_restore(spark, args.backup, target, args.output))
 
 
+@_job("restore-all", "--backup", "--replica", "--output", "--managed-root", "--managed-location", "--with-locations")
+def _restore_all(spark: SparkSession, args: Arguments) -> None:
+    """Script a restore that also covers managed tables and views, and adds foreign keys last."""
+    target = Target(args.replica, args.managed_location, test=not args.with_locations)
+    _show(plan_full_restore(spark, args.backup, target, args.managed_root, args.output))
+
+
+@_job("repair", "--metastore", "--catalog", "--replica", "--output")
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Script the changes that bring a replica's grants and tables back in line with the catalog."""
+    metastore = Metastore(spark, args.metastore)
+    _show(plan_repair(metastore.catalog(args.catalog), metastore.catalog(args.replica), args.output))
+
+
+@_job("script-text", "--script", "--output")
 def _script_text(spark: SparkSession, args: Arguments) -> None:
     """Write a saved script as SQL text files."""
     export_sql(stored.load(spark, args.script), args.output)
 
 
+@_job("apply", "--script", "--connect", "--connections", "--output")
 def _apply(spark: SparkSession, args: Arguments) -> int:
-    """Execute a restore script on a live catalog; exit with 1 if a statement fails for good."""
+    """Execute a restore or repair script on a live catalog; exit with 1 if a statement fails for good."""
     log = apply_script(stored.load(spark, args.script), live(_endpoint(args)))
-    failures = unresolved(stored.save(log, args.output))
-    _show(failures)
-    return 0 if failures.isEmpty() else 1
+    return _show_and_judge(unresolved(stored.save(log, args.output)), "true")
+
 
+@_job("apply-teardown", "--script", "--connect", "--connections", "--output")
+def _apply_teardown(spark: SparkSession, args: Arguments) -> int:
+    """Execute a teardown script, which drops a live catalog; exit with 1 if a statement fails for good."""
+    log = apply_teardown(stored.load(spark, args.script), live(_endpoint(args)))
+    return _show_and_judge(unresolved(stored.save(log, args.output)), "true")
 
+
+@_job("compare", "--metastore", "--catalog", "--backup", "--output")
 def _compare(spark: SparkSession, args: Arguments) -> int:
     """Compare a catalog with a backup; exit with 1 if they differ."""
-    report = compare_with_backup(_catalog(spark, args), args.backup, args.output)
-    _show(report)
-    return 0 if report.where(F.col("status") != "PASSED").isEmpty() else 1
+    return _show_and_judge(compare_with_backup(_catalog(spark, args), args.backup, args.output), "status <> 'PASSED'")
+
 
+@_job("compare-backups", "--backup", "--later-backup", "--output")
+def _compare_backups(spark: SparkSession, args: Arguments) -> int:
+    """Show what changed between two backups; exit with 1 if anything did."""
+    later = open_backup(spark, args.later_backup)
+    return _show_and_judge(compare_with_backup(later, args.backup, args.output), "status <> 'PASSED'")
 
+
+@_job("drill", "--metastore", "--catalog", "--replica", "--user", "--output", "--managed-location")
 def _drill(spark: SparkSession, args: Arguments) -> None:
     """Rehearse losing and recovering a catalog."""
     target = Target(args.replica, args.managed_location, test=False)
     _show(recovery_drill(_catalog(spark, args), target, args.user, args.output))
 
 
+@_job("copy-managed", "--metastore", "--catalog", "--replica", "--location")
 def _copy_managed(spark: SparkSession, args: Arguments) -> None:
     """Copy and verify the data of a catalog's managed tables."""
     _show(copy_managed_tables(_catalog(spark, args), args.replica, args.location))
 
 
+@_job("copy", "--metastore", "--catalog", "--location", "--waves")
 def _copy(spark: SparkSession, args: Arguments) -> None:
     """Copy all of a catalog's data, going on from where an earlier run stopped."""
     _show(resume_copy(_catalog(spark, args).data(), PartitionedTable(spark, args.location, PARTITION), args.waves))
 
 
+@_job("resync", "--metastore", "--catalog", "--location")
 def _resync(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the partitions of a copy that differ from the catalog's data."""
     _show(resync(_catalog(spark, args).data(), PartitionedTable(spark, args.location, PARTITION)))
 
 
+@_job("stream", "kind", "--metastore", "--location", "--source", "--against", "--every")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a streaming job."""
     relation, job = {
@@ -153,6 +251,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     _show(job.read())
 
 
+@_job("query", "name", "--metastore", "--output", "--source", "--against", "--as-of")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query and save its result."""
     query = ready_made_queries()[args.name]
@@ -161,69 +260,31 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _show(stored.save(query(spark, args.metastore, **options), args.output))
 
 
+@_job("superseded", "--location")
 def _superseded(spark: SparkSession, args: Arguments) -> None:
     """List the version folders that a stored table no longer uses."""
     print(*stored.StoredTable(spark, args.location).superseded(), sep="\n")
 
 
-_OPTIONS = {
-    "--metastore": {"required": True, "help": "folder with one <relation>.parquet per relation"},
-    "--catalog": {"required": True, "help": "name of the catalog to work on"},
-    "--replica": {"required": True, "help": "name of the catalog to create"},
-    "--backup": {"required": True, "help": "folder of the backup"},
-    "--location": {"required": True, "help": "folder in which the job keeps its data"},
-    "--output": {"required": True, "help": "folder for the results"},
-    "--script": {"required": True, "help": "folder of a saved script"},
-    "--user": {"required": True, "help": "the user on whose behalf statements run"},
-    "--information-schema": {"required": True, "help": "the schema in which the metastore describes itself"},
-    "--legacy-catalog": {"help": "the catalog name under which an older metastore is reached"},
-    "--connect": {"required": True, "metavar": "MODULE:FUNCTION", "help": "returns a DB-API connection"},
-    "--connections": {"type": int, "default": 16, "help": "how many connections to use at once"},
-    "--managed-location": {"help": "where the new catalog keeps managed tables"},
-    "--with-locations": {"action": "store_true", "help": "a real restore: tables point at the source's files"},
-    "--literal": {"action": "store_true", "help": "leave names unquoted and edit definitions as plain text"},
-    "--resume": {"action": "store_true", "help": "keep the relations that a stopped backup finished"},
-    "--only": {"nargs": "+", "metavar": "CATALOG", "help": "save just these catalogs again"},
-    "--save-to": {"help": "folder to save the list in"},
-    "--waves": {"type": int, "default": 1, "help": "record progress this many times during the copy"},
-    "--source": {"default": DEFAULTS.source, "help": "the source catalog (default: %(default)s)"},
-    "--against": {"default": DEFAULTS.replica, "help": "its replica (default: %(default)s)"},
-    "--as-of": {"type": datetime.fromisoformat, "default": DEFAULTS.recovery_point, "help": "the recovery point"},
-    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every e.g. '1 minute'"},
-    "kind": {"choices": ["definitions", "progress", "failures", "copy", "drift"]},
-    "name": {"choices": sorted(ready_made_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
-}
-
-_JOBS = {
-    "export": (_export, "--information-schema --connect --connections --metastore --legacy-catalog"),
-    "prepare": (_prepare, "--metastore --catalog --location --user"),
-    "backup": (_backup, "--metastore --catalog --backup --resume"),
-    "backup-all": (_backup_all, "--metastore --backup --only"),
-    "backup-legacy": (_backup_legacy, "--metastore --save-to"),
-    "teardown": (_teardown, "--metastore --catalog --user --output --literal"),
-    "restore": (_restore, "--backup --replica --output --managed-location --with-locations --literal"),
-    "script-text": (_script_text, "--script --output"),
-    "apply": (_apply, "--script --connect --connections --output"),
-    "compare": (_compare, "--metastore --catalog --backup --output"),
-    "drill": (_drill, "--metastore --catalog --replica --user --output --managed-location"),
-    "copy-managed": (_copy_managed, "--metastore --catalog --replica --location"),
-    "copy": (_copy, "--metastore --catalog --location --waves"),
-    "resync": (_resync, "--metastore --catalog --location"),
-    "stream": (_stream, "kind --metastore --location --source --against --every"),
-    "query": (_query, "name --metastore --output --source --against --as-of"),
-    "superseded": (_superseded, "--location"),
-}
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and return its exit status."""
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snapdiff", description="Back up, restore and reconcile data catalogs.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--verbose", action="store_true", help="log the progress of the job")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, (run, options) in _JOBS.items():
         job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
-        for option in options.split():
+        for option in options:
             job.add_argument(option, **_OPTIONS[option])
-    args = parser.parse_args(argv)
-    return args.run(SparkSession.getActiveSession() or build_session(args.master), args) or 0
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job, remove the scratch folders that it made, and return its exit status."""
+    args = _parser().parse_args(argv)
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger("snapdiff").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    with cleaning_up(spark):
+        return args.run(spark, args) or 0

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.operators.combine import run_together, union_all
+from snapdiff.operators.combine import run_together, union_named
 from snapdiff.operators.diff import repeat_rows, summarize, tally
 from snapdiff.sources.stored import save
 
@@ -30,7 +30,5 @@ def deliver_differences(differences: DataFrame, output: str) -> DataFrame:
 
 def compare_tables(backups: Mapping[str, DataFrame], current: Mapping[str, DataFrame]) -> DataFrame:
     """One row of counts and a `status` for each backed-up table against its current version, whatever its schema."""
-    results = (
-        summarize(backup, current[name]).select(F.lit(name).alias("relation"), "*") for name, backup in backups.items()
-    )
-    return union_all(results).withColumnsRenamed({"n_left": "n_backup", "n_right": "n_current"})
+    results = {name: summarize(backup, current[name]) for name, backup in backups.items()}
+    return union_named(results).withColumnsRenamed({"n_left": "n_backup", "n_right": "n_current"})

@@ -14,7 +14,19 @@ from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.partitioned import PartitionedTable
 from snapdiff.sources.scratch import new_folder
 
-DATA_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events", "documents", "embeddings")
+# The tables that `backup_data_tables` saves unless it is given others.
+DATA_TABLES = (
+    "region",
+    "nation",
+    "customer",
+    "supplier",
+    "part",
+    "orders",
+    "lineitem",
+    "events",
+    "documents",
+    "embeddings",
+)
 
 
 def _rows(spark: SparkSession, data_dir: str, settings: Settings) -> list[DataFrame]:
@@ -33,8 +45,8 @@ def diff_rows_two_sided(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def diff_rows_in_changed_buckets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every differing row, found by shuffling only the hash buckets whose fingerprints differ."""
-    return fingerprints.diff_changed_buckets(*_rows(spark, data_dir, settings))
+    """Every differing row, found by shuffling only those parts of partitions whose fingerprints differ."""
+    return fingerprints.diff_changed_buckets(*_rows(spark, data_dir, settings), PARTITION)
 
 
 def diff_rows_normalized(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -93,7 +105,8 @@ def backup_data_tables(spark: SparkSession, data_dir: str, tables: Sequence[str]
     """Snapshot some tables of the folder, check each against its source, and show the manifest."""
     folder = Metastore(spark, data_dir)
     sources = {name: folder.read_whole(name) for name in tables}
-    return transfer.snapshot_tables(spark, sources, new_folder(spark, "tables")).drop("reused")
+    manifest = transfer.snapshot_tables(spark, sources, new_folder(spark, "tables"))
+    return manifest.select("relation", "n_rows", "column_names", "n_different")
 
 
 def resync_changed_partitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.operators.fingerprints import compare_fingerprints, compare_groups, fingerprints, require_matches
-from snapdiff.operators.joins import lookup
+from snapdiff.operators.joins import broadcast_if_small, lookup
 from snapdiff.operators.merge import agreed_values, update_matched
 from snapdiff.sources.partitioned import PartitionedTable
 from snapdiff.sources.scratch import materialize
@@ -14,24 +14,32 @@ from snapdiff.sources.stored import save
 
 
 def resync(source: DataFrame, replica: PartitionedTable) -> DataFrame:
-    """Make the replica equal to the source by rewriting the partitions whose fingerprints differ, and verify it.
+    """Make the replica equal to the source by rewriting the partitions whose fingerprints differ.
 
-    Returns each partition's `action` and its number of rows before and after.
+    Rewritten partitions are read back and must have the source's fingerprints before they replace the old ones.
+    At the end the whole replica is counted again. Returns each partition's `action`, `n_before` and `n_after`.
     """
     keys = replica.keys
-    action = F.expr(
-        "CASE WHEN matches THEN 'KEPT' WHEN n_replica = 0 THEN 'ADDED' WHEN n_source = 0 THEN 'REMOVED' ELSE 'REPLACED' END"
+    action = (
+        F.when(F.col("matches"), "KEPT")
+        .when(F.col("n_replica") == 0, "ADDED")
+        .when(F.col("n_source") == 0, "REMOVED")
+        .otherwise("REPLACED")
     )
     plan = materialize(compare_groups(source, replica.read(), keys).withColumn("action", action), "resync-plan")
+    to_write = plan.where("action IN ('ADDED', 'REPLACED')")
+    expected = to_write.selectExpr(*keys, "n_source AS n_rows", "source_fingerprint AS fingerprint")
     replica.write(
-        lookup(source, plan.where("action IN ('ADDED', 'REPLACED')").select(keys), keys, "semi"),
+        lookup(source, broadcast_if_small(to_write.select(keys)), keys, "semi"),
         remove=plan.where("action = 'REMOVED'"),
+        check=lambda written: require_matches(compare_fingerprints(expected, fingerprints(written, keys))),
     )
-    wanted = plan.where("n_source > 0").selectExpr(*keys, "n_source AS n_rows", "source_fingerprint AS fingerprint")
-    require_matches(compare_fingerprints(wanted, fingerprints(replica.read(), keys)))
-    return lookup(plan, replica.partitions(), keys).selectExpr(
-        *keys, "action", "n_replica AS n_before", "coalesce(n_rows, 0) AS n_after"
+    outcome = lookup(plan, replica.read().groupBy(keys).count(), keys).selectExpr(
+        *keys, "action", "n_replica AS n_before", "coalesce(count, 0) AS n_after", "n_source"
     )
+    outcome = materialize(outcome, "resync-outcome")
+    require_matches(outcome.withColumn("matches", F.col("n_after") == F.col("n_source")))
+    return outcome.drop("n_source")
 
 
 def merge_matched(
@@ -45,15 +53,17 @@ def merge_matched(
     """Give every target row the source's `values` for its key, nulls included; insert and delete nothing.
 
     A key whose source rows disagree updates nothing, and those rows are saved to `quarantine`. `flag` names a
-    boolean column of the target that is set on the matched rows. Partitions without a match are not rewritten
-    as far as the keys include partition columns.
+    boolean column of the target that is set on the matched rows. As far as the keys include partition columns,
+    partitions for which the source has no update are neither read nor rewritten.
     """
     checked = materialize(agreed_values(source, keys, values), "merge-source")
-    save(lookup(source, checked.where("ambiguous").select(*keys), keys, "semi"), quarantine)
+    save(lookup(source, broadcast_if_small(checked.where("ambiguous").select(*keys)), keys, "semi"), quarantine)
+
     updates = checked.where("NOT ambiguous").drop("ambiguous")
     if flag:
         updates = updates.withColumn(flag, F.lit(True))
-    rows = target.read()
-    if shared := [key for key in target.keys if key in keys]:
-        rows = lookup(rows, materialize(updates.select(shared).distinct(), "merge-partitions"), shared, "semi")
-    target.write(update_matched(rows, updates, keys), remove=rows if set(values) & set(target.keys) else None)
+    shared = [key for key in target.keys if key in keys]
+    rows = target.read(only=materialize(updates.select(shared).distinct(), "merge-partitions") if shared else None)
+    # An update of a partition column can leave the row's old partition empty.
+    moves_rows = any(name in target.keys for name in values)
+    target.write(update_matched(rows, updates, keys), remove=rows if moves_rows else None)

@@ -56,7 +56,8 @@ SELECT table_schema, table_name, id,
 FROM sets
 """
 
-_CLOSE = "isfinite(o.score) AND isfinite(n.score) AND abs(o.score - n.score) <= 1e-9 * greatest(abs(o.score), abs(n.score))"
+_CLOSE = """isfinite(o.score) AND isfinite(n.score)
+            AND abs(o.score - n.score) <= 1e-9 * greatest(abs(o.score), abs(n.score))"""
 
 COLUMN_MISMATCH_COUNTS = """
 WITH single AS (FROM table_rows QUALIFY count(*) OVER (PARTITION BY table_catalog, table_schema, table_name, id) = 1)
@@ -72,7 +73,8 @@ WITH single AS (FROM table_rows QUALIFY count(*) OVER (PARTITION BY table_catalo
 
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT table_catalog, table_schema, table_name, '{name}' AS column_name, {position} AS ordinal_position,
-               '{kind}' AS data_type, count(*) AS n_rows, count({name}) AS n_filled, count(DISTINCT {name}) AS n_distinct
+               '{kind}' AS data_type, count(*) AS n_rows, count({name}) AS n_filled,
+               count(DISTINCT {name}) AS n_distinct
         FROM table_rows GROUP BY table_catalog, table_schema, table_name"""
     for position, (name, kind) in enumerate(_TYPES.items())
 )

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.model import TABLE
+from snapdiff.operators.combine import run_together, union_named
 from snapdiff.operators.diff import summarize
 from snapdiff.operators.fingerprints import compare_groups, verify_copy
-from snapdiff.operators.joins import lookup
+from snapdiff.operators.joins import broadcast_if_small, lookup
 from snapdiff.plans.managed import managed_tables
 from snapdiff.sources.metastore import Catalog
 from snapdiff.sources.partitioned import PartitionedTable
-from snapdiff.sources.snapshot import Snapshot
+from snapdiff.sources.snapshot import SnapshotWriter
 from snapdiff.sources.stored import VERSION, StoredTable
 
 # How table data is laid out in storage: one folder per table, and within it one per year and month.
@@ -24,8 +25,8 @@ def copy_managed_tables(source: Catalog, replica: str, location: str, layout: Se
 
     The new copies replace those under `location` only after each has been verified against its source.
     """
-    rows = lookup(source.read_whole("table_rows"), managed_tables(source).select(TABLE), TABLE, "semi")
-    rows = rows.withColumn("table_catalog", F.lit(replica))
+    managed = broadcast_if_small(managed_tables(source).select(TABLE))
+    rows = lookup(source.read_whole("table_rows"), managed, TABLE, "semi").withColumn("table_catalog", F.lit(replica))
     copies = StoredTable(source.spark, location)
     staged = copies.stage(rows, layout)
     written = copies.read(staged)
@@ -37,7 +38,8 @@ def copy_managed_tables(source: Catalog, replica: str, location: str, layout: Se
 def copy_unfinished(source: DataFrame, target: PartitionedTable) -> None:
     """Copy those partitions of the source that the target has no record of as complete."""
     if target.exists():
-        source = lookup(source, target.partitions().select(target.keys), target.keys, "anti")
+        finished = broadcast_if_small(target.partitions().select(target.keys))
+        source = lookup(source, finished, target.keys, "anti")
     target.write(source)
 
 
@@ -55,17 +57,26 @@ def resume_copy(source: DataFrame, target: PartitionedTable, waves: int = 1) ->
     return target.partitions().select(*target.keys, "n_rows", reused.alias("reused"))
 
 
-def _check_saved(source: DataFrame, saved: DataFrame) -> DataFrame:
-    """A table's manifest row. Rows are shuffled to count the differences only if the fingerprints show any."""
-    checked = compare_groups(source, saved, []).first()
-    different = F.lit(0) if checked["matches"] else summarize(source, saved).selectExpr("missing + unexpected").scalar()
-    return source.sparkSession.range(1, numPartitions=1).select(
-        F.lit(checked["n_replica"]).cast("bigint").alias("n_rows"),
-        F.lit(",".join(saved.columns)).alias("column_names"),
-        different.cast("bigint").alias("n_different"),
-    )
-
-
 def snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> DataFrame:
-    """Save tables of any schema and return the manifest: rows and columns read back, and rows that differ."""
-    return Snapshot(spark, location).save("data tables", tables, describe=_check_saved)
+    """Save tables of any schema, compare each with its source, and return the manifest.
+
+    It gives each table's `n_rows`, `column_names` and `fingerprint` as read back, and `n_different`, the number
+    of rows that source and copy do not share. Only a table whose fingerprints differ is shuffled to count those.
+    """
+    writer = SnapshotWriter(spark, location, "data tables")
+    writer.save(tables)
+
+    def check(name: str) -> DataFrame:
+        source, saved = tables[name], writer.read(name)
+        compared = compare_groups(source, saved, []).first()
+        surplus = F.lit(0)
+        if not compared["matches"]:
+            surplus = summarize(source, saved).selectExpr("missing + unexpected").scalar()
+        return spark.range(1, numPartitions=1).select(
+            F.lit(compared["n_replica"]).cast("bigint").alias("n_rows"),
+            F.lit(",".join(saved.columns)).alias("column_names"),
+            surplus.cast("bigint").alias("n_different"),
+            F.lit(compared["replica_fingerprint"]).alias("fingerprint"),
+        )
+
+    return writer.finish(union_named(run_together(spark, check, tables)))

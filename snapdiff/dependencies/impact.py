@@ -1,6 +1,6 @@
 """What is affected, directly or through any chain, when objects are missing or removed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.backup.captures import latest_captures
@@ -25,10 +25,17 @@ def blocked_by_missing_definitions(catalog: Catalog) -> DataFrame:
         reachable(links, _one_hop(lookup(links, undefined, ["target"], "semi")))
         .where("node <> target")
         .groupBy("target")
-        .agg(F.expr("count_if(hops = 1) AS n_direct"), F.expr("count(*) AS n_blocked"), F.expr("int(max(hops)) AS max_distance"))
+        .agg(
+            F.count_if(F.col("hops") == 1).alias("n_direct"),
+            F.count("*").alias("n_blocked"),
+            F.max("hops").cast("int").alias("max_distance"),
+        )
+    )
+    return (
+        undefined.join(blocked, "target", "left")
+        .select("target.table_schema", "target.table_name", "n_direct", "n_blocked", "max_distance")
+        .fillna(0)
     )
-    counts = ["n_direct", "n_blocked", "max_distance"]
-    return undefined.join(blocked, "target", "left").select("target.table_schema", "target.table_name", *counts).fillna(0)
 
 
 def view_bases(metastore: Relations, source: str, replica: str) -> DataFrame:
@@ -37,9 +44,11 @@ def view_bases(metastore: Relations, source: str, replica: str) -> DataFrame:
     reads = materialize(flag_present(view_links(metastore.views), views, ["target"], "is_view"), "reads")
     bases = reachable(reads.where("is_view"), _one_hop(reads.where("NOT is_view")))
     bases = bases.where((F.col("node.table_catalog") == source) & in_user_schema("node.table_schema"))
+
     home = F.col("target.table_catalog")
-    sought = bases.withColumn("sought", F.col("target").withField("table_catalog", F.when(home == source, replica).otherwise(home)))
-    return flag_present(sought, metastore.tables.select(as_node().alias("sought")), ["sought"], "available").select(
+    after_restore = F.col("target").withField("table_catalog", F.when(home == source, replica).otherwise(home))
+    listed = metastore.tables.select(as_node().alias("sought"))
+    return flag_present(bases.withColumn("sought", after_restore), listed, ["sought"], "available").select(
         "node.table_schema",
         "node.table_name",
         full_name("target").alias("base_name"),
@@ -50,9 +59,13 @@ def view_bases(metastore: Relations, source: str, replica: str) -> DataFrame:
 
 def outside_dependents(metastore: Relations, catalog: str) -> DataFrame:
     """The objects of other catalogs that depend on a catalog, with the `distance` to the closest name in it."""
-    links = materialize(all_links(metastore).where(F.col("node.table_catalog") != catalog), "links")
+
+    def by_name(end: str) -> Column:
+        # Equally close names are ranked as whole texts, which is not the order of their three levels.
+        return F.struct(full_name(end).alias("name"), F.col(end).alias("id")).alias(end)
+
     enters = F.col("target.table_catalog") == catalog
-    # Equally close names are ranked as whole texts, which is not the order of their three levels.
-    named = links.select(*(F.struct(full_name(end).alias("name"), F.col(end).alias("id")).alias(end) for end in links.columns), enters.alias("enters"))
-    closest = nearest(named.where("NOT enters"), _one_hop(named.where("enters")))
+    links = all_links(metastore).where(F.col("node.table_catalog") != catalog)
+    links = materialize(links.select(by_name("node"), by_name("target"), enters.alias("enters")), "links")
+    closest = nearest(links.where("NOT enters"), _one_hop(links.where("enters")))
     return closest.selectExpr("node.id.*", "int(hops) AS distance", "target.name AS source_name")

@@ -10,7 +10,7 @@ from snapdiff.functions.definitions import names_read
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.functions.statements import dotted
 from snapdiff.model import OBJECT
-from snapdiff.operators.combine import union_all
+from snapdiff.operators.combine import union_named
 from snapdiff.operators.joins import flag_present, lookup
 from snapdiff.sources.metastore import Catalog, Relations
 from snapdiff.sources.scratch import materialize
@@ -63,8 +63,8 @@ def internal_links(catalog: Catalog) -> DataFrame:
 
 def object_references(relations: Relations) -> DataFrame:
     """Every distinct link with its `kind`, and a `status` that says if it is broken or leaves its catalog."""
-    kinds = {"FOREIGN_KEY": foreign_key_links(relations.constraints, keep_dangling=True), "VIEW": view_links(relations.views)}
-    links = union_all(found.withColumn("kind", F.lit(kind)) for kind, found in kinds.items()).distinct()
+    keys, reads = foreign_key_links(relations.constraints, keep_dangling=True), view_links(relations.views)
+    links = union_named({"FOREIGN_KEY": keys, "VIEW": reads}, "kind").distinct()
     status = F.expr(
         """CASE WHEN NOT listed THEN 'BROKEN'
                 WHEN target.table_catalog <> node.table_catalog THEN 'OTHER_CATALOG'

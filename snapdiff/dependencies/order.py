@@ -15,9 +15,9 @@ from snapdiff.sources.scratch import materialize
 _TABLE = ["node.table_schema", "node.table_name"]
 
 
-def _with_levels(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node's level: 0 without links, null if it reaches a cycle."""
-    linked = nodes.join(levels(links).withColumn("linked", F.lit(True)), "node", "left")
+def _with_levels(nodes: DataFrame, links: DataFrame, up_to: int | None = None) -> DataFrame:
+    """Each node's level: 0 without links, null if it reaches a cycle or lies above `up_to`."""
+    linked = nodes.join(levels(links, up_to).withColumn("linked", F.lit(True)), "node", "left")
     return linked.selectExpr("node", "if(linked, level, 0) AS level")
 
 
@@ -41,10 +41,10 @@ def retry_passes(catalog: Catalog, retries: int = RETRIES) -> DataFrame:
     needs = materialize(flag_present(needs, tables.toDF("target"), ["target"], "restorable"), "needs")
     # A table that needs one that is never created waits forever, as if for itself.
     waits = needs.selectExpr("node", "if(restorable, target, node) AS target")
-    passes = _with_levels(tables, waits).selectExpr("node", f"if(level <= {retries}, level, NULL) AS created_in_pass")
+    passes = _with_levels(tables, waits, up_to=retries).withColumnRenamed("level", "created_in_pass")
     created = passes.where("created_in_pass IS NOT NULL").selectExpr("node AS target")
-    waiting = lookup(needs, created, ["target"], "anti").groupBy("node").count()
-    return passes.join(waiting, "node", "left").selectExpr(*_TABLE, "created_in_pass", "coalesce(count, 0) AS n_waiting")
+    waiting = lookup(needs, created, ["target"], "anti").groupBy("node").agg(F.count("*").alias("n"))
+    return passes.join(waiting, "node", "left").selectExpr(*_TABLE, "created_in_pass", "coalesce(n, 0) AS n_waiting")
 
 
 def _named_groups(members: DataFrame, name: Column) -> DataFrame:

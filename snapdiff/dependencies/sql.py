@@ -1,7 +1,6 @@
 """What the dependency queries return under the default settings, stated independently in DuckDB SQL."""
 
-from snapdiff.backup.sql import COMMON
-from snapdiff.plans.sql import ascii_lower
+from snapdiff.backup.sql import COMMON, ascii_lower
 
 # Objects are named by lists of their three levels; `a` depends on `b`.
 LINKS = rf"""{COMMON},
@@ -40,7 +39,8 @@ def _distances(links: str, last_links: str) -> str:
 
 OBJECT_REFERENCES = f"""
 WITH {LINKS}
-SELECT a[1] AS table_catalog, a[2] AS table_schema, a[3] AS table_name, kind, b[1] || '.' || b[2] || '.' || b[3] AS target,
+SELECT a[1] AS table_catalog, a[2] AS table_schema, a[3] AS table_name, kind,
+       b[1] || '.' || b[2] || '.' || b[3] AS target,
        CASE WHEN node IS NULL THEN 'BROKEN' WHEN a[1] <> b[1] THEN 'OTHER_CATALOG' ELSE 'SAME_CATALOG' END AS status
 FROM (SELECT *, 'FOREIGN_KEY' AS kind FROM key_links UNION ALL SELECT *, 'VIEW' FROM view_links)
 LEFT JOIN listed ON node = b
@@ -84,7 +84,8 @@ WITH RECURSIVE {LINKS}, neighbours AS (FROM internal UNION SELECT b, a FROM inte
 groups(node, group_name) USING KEY (node) AS (
     SELECT node, node[2] || '.' || node[3] FROM nodes
     UNION ALL
-    SELECT b, min(g.group_name) FROM groups g JOIN neighbours ON a = g.node JOIN recurring.groups known ON known.node = b
+    SELECT b, min(g.group_name) FROM groups g JOIN neighbours ON a = g.node
+    JOIN recurring.groups known ON known.node = b
     WHERE g.group_name < known.group_name GROUP BY b
 )
 SELECT node[2] AS table_schema, node[3] AS table_name, group_name, count(*) OVER (PARTITION BY group_name) AS group_size

@@ -12,6 +12,7 @@ from snapdiff.functions.predicates import in_user_schema, is_direct_grant
 from snapdiff.model import TABLE
 from snapdiff.operators.joins import lookup
 from snapdiff.sources.metastore import Catalog
+from snapdiff.sources.scratch import materialize
 
 _SELECT, _USE_SCHEMA = 1, 2
 _READ = _SELECT | _USE_SCHEMA
@@ -60,7 +61,9 @@ def _hand_down(rights: DataFrame, children: DataFrame, parent: list[str]) -> Dat
 def read_access_drift(source: Catalog, replica: Catalog) -> DataFrame:
     """One row per shared table and grantee who can read it in just one catalog: 'LOST' or 'GAINED'."""
     tables = source.tables.where(in_user_schema()).join(replica.tables, TABLE, "semi").select(TABLE)
+    tables = materialize(tables, "shared-tables")
     grants = _granted(source, _SOURCE_SHIFT).unionByName(_granted(replica, _REPLICA_SHIFT))
+    grants = materialize(_combined(grants, ["object_type", *TABLE]), "read-grants")
     schema = ["table_schema"]
     on_catalog = _combined(grants.where("object_type = 'CATALOG'"), [])
     on_schemas = _combined(grants.where("object_type = 'SCHEMA'"), schema)

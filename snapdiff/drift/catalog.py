@@ -6,16 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from snapdiff.backup.captures import external_tables
+from snapdiff.backup.captures import LOOKUP_FAILURE, capture_failures
 from snapdiff.backup.catalog import open_backup
 from snapdiff.drift.coverage import leftovers
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.model import INFORMATION_SCHEMA, PLACEHOLDER, TABLE
-from snapdiff.operators.combine import run_together, union_all
+from snapdiff.operators.combine import run_together, union_all, union_named
 from snapdiff.operators.diff import diff, normalize, same_layout, summarize, surplus, tally, totals, verdict
 from snapdiff.operators.joins import exclude, lookup
 from snapdiff.sources.metastore import Catalog, Relations
-from snapdiff.sources.schemas import METADATA_RELATIONS
+from snapdiff.sources.schemas import catalog_column
 from snapdiff.sources.stored import save
 
 # Columns that a faithful restore is expected to change, in whichever relation they occur.
@@ -47,37 +47,41 @@ class Rule:
 
 
 RULES = {
-    "meta_tables": Rule(("ddl",), information_schema=True, views=True),
+    "meta_tables": Rule(("ddl", LOOKUP_FAILURE), information_schema=True, views=True),
     "meta_views": Rule(("ddl",), information_schema=True),
-    "meta_columns": Rule(("ordinal_position", "full_data_type"), information_schema=True, views=True, failed_lookups=True),
+    "meta_columns": Rule(
+        ("ordinal_position", "full_data_type"), information_schema=True, views=True, failed_lookups=True
+    ),
 }
 
 
-def comparable_sides(
-    relation: str, backup: Catalog, catalog: Catalog, volatile: Sequence[str] = VOLATILE
-) -> tuple[DataFrame, DataFrame]:
-    """A relation of the backup and of the catalog, both reduced by its rule and with null texts as 'None'."""
-    rule = RULES.get(relation, Rule())
-    unwanted = []
+def _compared_rows(relation: str, side: Catalog, volatile: Sequence[str]) -> DataFrame:
+    """One side's rows of a relation, without the ignored columns and with null texts as 'None'."""
+    rule, rows = RULES.get(relation, Rule()), side.read_whole(relation)
+    if rule.information_schema:
+        rows = rows.where(in_user_schema())
+    if own_catalog := catalog_column(rows.columns):
+        rows = rows.drop(own_catalog)
+    return normalize(rows, ignore=[*volatile, *rule.columns], null_text=PLACEHOLDER)
+
+
+def _without_excluded_objects(rows: DataFrame, relation: str, backup: Catalog) -> DataFrame:
+    """Leave out the rows of objects that a restore does not bring back, as far as the relation's rule says so.
+
+    Both sides lose the same objects, so this can wait until they are compared and far fewer rows are left.
+    """
+    rule, unwanted = RULES.get(relation, Rule()), []
     if rule.views:
         unwanted.append(backup.views.select(TABLE))
     if rule.failed_lookups:
-        unwanted.append(external_tables(backup).where("NOT captured").select(TABLE))
-
-    def prepare(side: Catalog) -> DataFrame:
-        rows = side.read_whole(relation)
-        if rule.information_schema:
-            rows = rows.where(in_user_schema())
-        if unwanted:
-            rows = exclude(rows, union_all(unwanted), TABLE)
-        return normalize(rows, ignore=[*volatile, *rule.columns], null_text=PLACEHOLDER)
+        unwanted.append(capture_failures(backup).select(TABLE))
+    return exclude(rows, union_all(unwanted), TABLE) if unwanted else rows
 
-    return prepare(backup), prepare(catalog)
 
-
-def relation_drift(relation: str, backup: Catalog, catalog: Catalog) -> DataFrame:
+def relation_drift(relation: str, backup: Catalog, catalog: Catalog, volatile: Sequence[str] = VOLATILE) -> DataFrame:
     """The rows of one relation that the catalog lacks or has in excess, `n` times each."""
-    return diff(*comparable_sides(relation, backup, catalog))
+    differences = diff(*(_compared_rows(relation, side, volatile) for side in (backup, catalog)))
+    return _without_excluded_objects(differences, relation, backup)
 
 
 def _relation_names(relations: Relations) -> DataFrame:
@@ -100,14 +104,24 @@ def compare_relation_names(backup: Catalog, metastore: Relations) -> DataFrame:
     return lookup(names, verdicts, ["catalog_name"], "inner")
 
 
-def _deliver_differences(saved: DataFrame, live: DataFrame, path: str) -> DataFrame:
-    """Write the differing rows, and return one row of totals that were counted in the same pass."""
-    if not same_layout(saved, live):
-        return summarize(saved, live)
+def _same_relations(backup: Catalog, catalog: Catalog) -> bool:
+    """Whether both have the same metadata relations, and list the same ones in their information schema."""
+    listed = (_relation_names(side).select("relation") for side in (backup, catalog))
+    return backup.metadata_names() == catalog.metadata_names() and diff(*listed).isEmpty()
+
+
+def _compare_relation(
+    relation: str, backup: Catalog, catalog: Catalog, volatile: Sequence[str], path: str
+) -> DataFrame:
+    """Write a relation's differing rows to `path`, and return one row of totals counted in the same pass."""
+    sides = [_compared_rows(relation, side, volatile) for side in (backup, catalog)]
+    if not same_layout(*sides):
+        return summarize(*(_without_excluded_objects(rows, relation, backup) for rows in sides))
     counted = Observation()
-    save(surplus(tally(saved, live).observe(counted, *totals())), path)
+    tallied = _without_excluded_objects(tally(*sides), relation, backup)
+    save(surplus(tallied.observe(counted, *totals())), path)
     figures = (F.lit(value).cast("bigint").alias(name) for name, value in counted.get.items())
-    return saved.sparkSession.range(1, numPartitions=1).select(*figures).select("*", verdict())
+    return backup.spark.range(1, numPartitions=1).select(*figures).select("*", verdict())
 
 
 def compare_with_backup(
@@ -116,21 +130,22 @@ def compare_with_backup(
     """Compare a catalog with a complete backup and return the report: counts and a `status` per relation.
 
     Under `output` go the `report`, each compared relation's `differences/<relation>`, and the `leftovers` that
-    a restore does not cover. If the two do not list the same relations, no rows are compared.
+    a restore does not cover. If the two do not list the same relations, no rows are compared. The catalog may
+    itself be opened from a backup, which shows what changed between the two.
     """
     spark = catalog.spark
     backup = open_backup(spark, backup_location)
 
     def compare(relation: str) -> DataFrame:
-        sides = comparable_sides(relation, backup, catalog, volatile)
-        return _deliver_differences(*sides, f"{output}/differences/{relation}")
+        return _compare_relation(relation, backup, catalog, volatile, f"{output}/differences/{relation}")
 
-    if diff(*(_relation_names(side).select("relation") for side in (backup, catalog))).isEmpty():
-        results = run_together(spark, compare, METADATA_RELATIONS)
+    if _same_relations(backup, catalog):
+        results = run_together(spark, compare, backup.metadata_names())
     else:
         unknown = (f"bigint(NULL) AS {name}" for name in ("n_left", "n_right", "missing", "unexpected"))
         refused = spark.range(1, numPartitions=1).selectExpr(*unknown, "'NAMES_DIFFER' AS status")
-        results = dict.fromkeys(METADATA_RELATIONS, refused)
+        results = dict.fromkeys(backup.metadata_names(), refused)
     save(leftovers(backup, catalog), f"{output}/leftovers")
-    report = union_all(result.select(F.lit(name).alias("relation"), "*") for name, result in results.items())
-    return save(report.withColumnsRenamed({"n_left": "n_backup", "n_right": "n_catalog"}).coalesce(1), f"{output}/report")
+    report = union_named(results).withColumnsRenamed({"n_left": "n_backup", "n_right": "n_catalog"})
+    # The report has one row per relation, which makes one small file.
+    return save(report.repartition(1), f"{output}/report")

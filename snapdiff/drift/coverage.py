@@ -19,7 +19,8 @@ def leftovers(source: Catalog, replica: Catalog) -> DataFrame:
 
 def coverage(source: Catalog, replica: Catalog) -> DataFrame:
     """The share of objects that the replica has, per schema and type, per schema, and in total."""
-    sides = (side.tables.where(in_user_schema()).select(*TABLE, "table_type", "table_owner") for side in (source, replica))
+    columns = [*TABLE, "table_type", "table_owner"]
+    sides = (side.tables.where(in_user_schema()).select(columns) for side in (source, replica))
     return (
         side_by_side(*sides, TABLE, "left")
         .withColumn("table_type", F.col("old.table_type"))

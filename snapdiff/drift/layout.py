@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.predicates import in_user_schema
+from snapdiff.functions.predicates import is_stored_table
 from snapdiff.model import TABLE
 from snapdiff.operators.changes import value_changes
 from snapdiff.operators.combine import union_all
@@ -22,11 +22,24 @@ _ATTRIBUTES = {
 }
 
 
-def _moved_columns(source: Catalog, replica: Catalog, tables: DataFrame) -> DataFrame:
-    """The columns of the given tables whose rank among the columns that both sides have has changed."""
-    sides = (lookup(side.columns.select(*_COLUMN, "ordinal_position"), tables, TABLE, "semi") for side in (source, replica))
-    ordinals = side_by_side(*sides, _COLUMN, "inner").selectExpr(
-        *_COLUMN, "stack(2, true, old.ordinal_position, false, new.ordinal_position) AS (is_old, ordinal)"
+def _paired_columns(source: Catalog, replica: Catalog) -> DataFrame:
+    """Every column with its `old_ordinal` and `new_ordinal`, and with `old` and `new` attributes where they differ."""
+    sides = (side.columns.select(*_COLUMN, "ordinal_position", *_ATTRIBUTES.values()) for side in (source, replica))
+    old, new = (F.col(side).dropFields("ordinal_position") for side in ("old", "new"))
+    differs = ~old.eqNullSafe(new)
+    return side_by_side(*sides, _COLUMN).select(
+        *_COLUMN,
+        F.col("old.ordinal_position").alias("old_ordinal"),
+        F.col("new.ordinal_position").alias("new_ordinal"),
+        F.when(differs, old).alias("old"),
+        F.when(differs, new).alias("new"),
+    )
+
+
+def _moved_columns(paired: DataFrame) -> DataFrame:
+    """The columns whose rank, among those of their table that both sides have, has changed."""
+    ordinals = paired.where("old_ordinal IS NOT NULL AND new_ordinal IS NOT NULL").selectExpr(
+        *_COLUMN, "stack(2, true, old_ordinal, false, new_ordinal) AS (is_old, ordinal)"
     )
     return (
         running_total(ordinals, [*TABLE, "is_old"], ["ordinal", "column_name"], F.lit(1), "place")
@@ -42,30 +55,37 @@ def _moved_columns(source: Catalog, replica: Catalog, tables: DataFrame) -> Data
 
 def column_changes(source: Catalog, replica: Catalog) -> DataFrame:
     """One row per column and `change`, with old and new value, for the tables that have columns on both sides."""
-    sides = (side.columns.select(*_COLUMN, "ordinal_position", *_ATTRIBUTES.values()) for side in (source, replica))
-    # All columns are shuffled once, here. The later steps work on the few that differ and on their tables.
-    differing = materialize(side_by_side(*sides, _COLUMN).where("NOT old <=> new"), "differing-columns")
-    paired = differing.where("old IS NOT NULL AND new IS NOT NULL")
-    shared_tables = source.columns.select(TABLE).distinct().intersect(replica.columns.select(TABLE).distinct())
-    unpaired = lookup(differing.where("old IS NULL OR new IS NULL"), shared_tables, TABLE, "semi").selectExpr(
+    paired = materialize(_paired_columns(source, replica), "paired-columns")
+    # The few tables whose list of columns changed; only their columns are looked at again.
+    reshaped = (
+        paired.groupBy(TABLE)
+        .agg(
+            F.expr("count(old_ordinal) > 0 AND count(new_ordinal) > 0 AS on_both_sides"),
+            F.expr("any(NOT old_ordinal <=> new_ordinal) AS reshaped"),
+            F.expr("any(old_ordinal <> new_ordinal) AS renumbered"),
+        )
+        .where("on_both_sides AND reshaped")
+    )
+    reshaped = materialize(reshaped, "reshaped-tables")
+    unpaired = lookup(paired.where("old_ordinal IS NULL OR new_ordinal IS NULL"), reshaped, TABLE, "semi").selectExpr(
         *_COLUMN,
         "if(old IS NULL, 'ADDED', 'DROPPED') AS change",
         "old.full_data_type AS old_value",
         "new.full_data_type AS new_value",
     )
-    renumbered = paired.where("old.ordinal_position <> new.ordinal_position").select(TABLE).distinct()
-    return union_all([unpaired, value_changes(paired, _ATTRIBUTES, "change"), _moved_columns(source, replica, renumbered)])
+    altered = paired.where("old IS NOT NULL AND new IS NOT NULL").select(*_COLUMN, "old", "new")
+    moved = _moved_columns(lookup(paired, reshaped.where("renumbered"), TABLE, "semi"))
+    return union_all([unpaired, value_changes(altered, _ATTRIBUTES, "change"), moved])
 
 
 def renamed_tables(source: Catalog, replica: Catalog, threshold: float = 0.8) -> DataFrame:
     """Every pair of a table only the source has and one only the replica has whose columns are nearly the same."""
 
-    def stored(catalog: Catalog) -> DataFrame:
-        return catalog.tables.where(in_user_schema() & (F.col("table_type") != "VIEW")).select(TABLE)
-
     def layouts(catalog: Catalog, other: Catalog) -> DataFrame:
-        columns = lookup(catalog.columns, exclude(stored(catalog), stored(other), TABLE), TABLE, "semi")
-        return columns.select(F.struct(*TABLE).alias("id"), F.to_json(F.array("column_name", "data_type")).alias("member"))
+        own, others = (side.tables.where(is_stored_table()).select(TABLE) for side in (catalog, other))
+        member = F.to_json(F.array("column_name", "data_type"))
+        columns = lookup(catalog.columns, exclude(own, others, TABLE), TABLE, "semi")
+        return columns.select(F.struct(*TABLE).alias("id"), member.alias("member"))
 
     return similar_sets(layouts(source, replica), layouts(replica, source), threshold).selectExpr(
         "left_id.table_schema AS source_schema",

@@ -46,7 +46,9 @@ def drift_constraints(spark: SparkSession, data_dir: str, settings: Settings = D
 def drift_grants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The grants that the sides hold a different number of times."""
     grants = catalog.relation_drift("meta_privileges", *settings.open_both(spark, data_dir))
-    return grants.select("side", "object_type", "schema_name", "table_name", "grantee", "privilege_type", "inherited_from", "n")
+    return grants.select(
+        "side", "object_type", "schema_name", "table_name", "grantee", "privilege_type", "inherited_from", "n"
+    )
 
 
 def drift_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,7 +1,6 @@
 """What the drift queries return under the default settings, stated independently in DuckDB SQL."""
 
-from snapdiff.backup.sql import COMMON
-from snapdiff.plans.sql import ascii_lower
+from snapdiff.backup.sql import COMMON, ascii_lower
 
 _WITH_EXCLUSIONS = f"""
 WITH {COMMON},
@@ -25,7 +24,8 @@ _COMPARED = {
         SELECT table_schema, table_name, {_texts("view_definition", "is_updatable")}
         FROM meta_views WHERE table_schema <> 'information_schema' AND table_catalog =""",
     "meta_columns": f"""
-        SELECT table_schema, table_name, column_name, {_texts("column_default")}, is_nullable, data_type, partition_index
+        SELECT table_schema, table_name, column_name, {_texts("column_default")},
+               is_nullable, data_type, partition_index
         FROM meta_columns
         ANTI JOIN source_views USING (table_schema, table_name)
         ANTI JOIN failed_lookups USING (table_schema, table_name)
@@ -82,7 +82,8 @@ SELECT *, bool_and(side = 'both') OVER (PARTITION BY catalog_name) AS lists_matc
 
 DRIFT_VIEWS = rf"""
 WITH v AS (
-    SELECT *, trim(regexp_replace({ascii_lower("replace(view_definition, '`', '')")}, '[ \t\r\n]+', ' ', 'g'), ' ') AS plain
+    SELECT *, trim(regexp_replace({ascii_lower("replace(view_definition, '`', '')")},
+                                  '[ \t\r\n]+', ' ', 'g'), ' ') AS plain
     FROM meta_views WHERE table_schema <> 'information_schema'
 )
 SELECT table_schema, table_name,
@@ -102,9 +103,10 @@ WITH old_columns AS (FROM meta_columns WHERE table_catalog = 'depot'),
 new_columns AS (FROM meta_columns WHERE table_catalog = 'depot_new'),
 paired AS (
     SELECT table_schema, table_name, column_name, o, n,
-           row_number() OVER (PARTITION BY table_schema, table_name ORDER BY o.ordinal_position, column_name) - 1 AS was,
-           row_number() OVER (PARTITION BY table_schema, table_name ORDER BY n.ordinal_position, column_name) - 1 AS now
+           row_number() OVER (one_table ORDER BY o.ordinal_position, column_name) - 1 AS was,
+           row_number() OVER (one_table ORDER BY n.ordinal_position, column_name) - 1 AS now
     FROM old_columns o JOIN new_columns n USING (table_schema, table_name, column_name)
+    WINDOW one_table AS (PARTITION BY table_schema, table_name)
 ), compared AS (
     SELECT table_schema, table_name, column_name,
            unnest(['TYPE', 'NULLABILITY', 'DEFAULT', 'PARTITION', 'POSITION']) AS change,

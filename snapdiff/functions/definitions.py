@@ -15,6 +15,13 @@ from snapdiff.functions.values import labels_where
 # Text in single quotes, up to the end if it is never closed; a backslash escapes the next character.
 _QUOTED = r"'(?:[^'\\]++|\\.?)*+'?"
 _BACKTICKED = r"`[^`]*+`"
+_NAME = rf"(?:{_BACKTICKED}|[^\s`'(),])++"
+_NAME_LIST = rf"\((?:{_BACKTICKED}|[^`)])*+\)"
+# A foreign key among the columns of a table, up to the end of options such as NOT ENFORCED.
+_FOREIGN_KEY = (
+    rf"(?:CONSTRAINT\s++{_NAME}\s++)?FOREIGN\s++KEY\s*+{_NAME_LIST}"
+    rf"\s*+REFERENCES\s++{_NAME}(?:\s*+{_NAME_LIST})?(?:\s++[A-Z]++)*+"
+)
 # Every line end that Unicode text can hold.
 _LINE_END = r"(?:\r\n|[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}])"
 
@@ -29,9 +36,10 @@ def _mention(catalog: str) -> str:
     return rf"(?:(?<![\w./]){name}(?=\.)|(?<=`)(?<![\w./]`){name}(?=`\.))"
 
 
-def _outside(opaque: str, wanted: str) -> str:
-    """Matches up to and including the next `wanted` that lies in no `opaque` span, capturing the text `before`."""
-    return rf"(?is)\G(?<before>(?:{opaque}|(?!{wanted}).)*+){wanted}"
+def _next_unquoted_mention(catalog: str) -> str:
+    """Matches up to and including the next mention that lies in no quoted text, capturing the text `before` it."""
+    mention = _mention(catalog)
+    return rf"(?is)\G(?<before>(?:{_QUOTED}|(?!{mention}).)*+){mention}"
 
 
 def retarget(ddl: Column, source: str, target: str) -> Column:
@@ -41,12 +49,12 @@ def retarget(ddl: Column, source: str, target: str) -> Column:
 
 def retarget_outside_quotes(ddl: Column, source: str, target: str) -> Column:
     """Like `retarget`, but comments, locations and other quoted text also stay as they are."""
-    return F.regexp_replace(ddl, _outside(_QUOTED, _mention(source)), "${before}" + _as_replacement(target))
+    return F.regexp_replace(ddl, _next_unquoted_mention(source), "${before}" + _as_replacement(target))
 
 
 def count_mentions(ddl: Column, catalog: str) -> Column:
     """How many names `retarget_outside_quotes` replaces."""
-    return F.regexp_count(ddl, F.lit(_outside(_QUOTED, _mention(catalog))))
+    return F.regexp_count(ddl, F.lit(_next_unquoted_mention(catalog)))
 
 
 def if_not_exists(ddl: Column, kind: str) -> Column:
@@ -70,8 +78,13 @@ def without_location_lines(ddl: Column) -> Column:
     return F.array_join(F.filter(lines, lambda line: ~line.contains("LOCATION '")), "\n")
 
 
+def _as_sql(clause: str) -> str:
+    """Matches a quoted text or name as group 1, or else the clause, which is thus only found where it is SQL."""
+    return rf"(?is)({_QUOTED}|{_BACKTICKED})|{clause}"
+
+
 def _without_clause(ddl: Column, clause: str) -> Column:
-    return F.regexp_replace(ddl, _outside(f"{_QUOTED}|{_BACKTICKED}", rf"(?<![\w.]){clause}\s*+"), "${before}")
+    return F.regexp_replace(ddl, _as_sql(rf"(?<![\w.]){clause}\s*+"), "$1")
 
 
 def rewrite_table_safely(ddl: Column, source: str, target: str) -> Column:
@@ -85,6 +98,16 @@ def without_location_clause(ddl: Column) -> Column:
     return _without_clause(ddl, rf"LOCATION\s*+{_QUOTED}")
 
 
+def foreign_key_clauses(ddl: Column) -> Column:
+    """The `CONSTRAINT ... FOREIGN KEY ... REFERENCES ...` entries of a table's definition, as they are written."""
+    return F.array_remove(F.regexp_extract_all(ddl, F.lit(_as_sql(rf",\s*+({_FOREIGN_KEY})")), 2), "")
+
+
+def without_foreign_keys(ddl: Column) -> Column:
+    """A table's definition without those entries, so that it can be created before the tables they reference."""
+    return F.regexp_replace(ddl, _as_sql(rf",\s*+{_FOREIGN_KEY}"), "$1")
+
+
 def rewrite_hazards(ddl: Column, source: str) -> Column:
     """The list of ways in which the literal edits would damage a definition or fail to retarget it."""
     name = re.escape(source)

@@ -11,6 +11,11 @@ def in_user_schema(schema: str = "table_schema") -> Column:
     return ~F.col(schema).eqNullSafe(INFORMATION_SCHEMA)
 
 
+def is_stored_table() -> Column:
+    """The object is a user's table of any type, and not a view."""
+    return in_user_schema() & (F.col("table_type") != "VIEW")
+
+
 def has_external_files() -> Column:
     """The table is external and not a foreign one. A table of unknown format does not pass."""
     return (F.col("table_type") == "EXTERNAL") & (F.col("data_source_format") != FOREIGN_FORMAT)

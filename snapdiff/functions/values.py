@@ -7,7 +7,7 @@ from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
 
 def column(name: str) -> Column:
@@ -49,12 +49,23 @@ def comparable(value: Column, kind: DataType) -> Column:
     return F.to_json(value)
 
 
+def _holds_only_text(kind: DataType) -> bool:
+    if isinstance(kind, ArrayType):
+        return _holds_only_text(kind.elementType)
+    if isinstance(kind, StructType):
+        return all(_holds_only_text(field.dataType) for field in kind)
+    return isinstance(kind, StringType)
+
+
 def hash_inputs(value: Column, kind: DataType) -> list[Column]:
     """What to hash so that different comparable values never give the hash function the same input.
 
     Spark's hashes skip nulls and ignore where a list ends, so ('a', null) would collide with (null, 'a').
     Null flags and list lengths close those gaps.
     """
+    if isinstance(kind, ArrayType) and _holds_only_text(kind):
+        # JSON is exact for text, and unlike a lambda it keeps the scan in generated code.
+        return [F.isnull(value), F.to_json(value, {"ignoreNullFields": "true"})]
     if isinstance(kind, ArrayType):
         elements = F.transform(value, lambda element: F.struct(*hash_inputs(element, kind.elementType)))
         return [F.isnull(value), F.array_size(value), elements]

@@ -87,7 +87,8 @@ def mismatch_counts(
             F.count_if(F.isnotnull(before) & F.isnull(after)).alias("n_nulled"),
         )
 
-    return pairs.groupBy(*groups).agg(F.array(*map(counts, values)).alias("_counts")).select(*groups, F.inline("_counts"))
+    counted = pairs.groupBy(*groups).agg(F.array(*map(counts, values)).alias("_counts"))
+    return counted.select(*groups, F.inline("_counts"))
 
 
 def sampled_differences(
@@ -107,5 +108,9 @@ def sampled_differences(
         .groupBy(identity)
         .agg(F.bool_or("_differs").alias("_differs"))
         .groupBy(*groups)
-        .agg(F.count("*").alias("n_keys"), F.count("_differs").alias("n_sampled"), F.count_if("_differs").alias("n_differing"))
+        .agg(
+            F.count("*").alias("n_keys"),
+            F.count("_differs").alias("n_sampled"),
+            F.count_if("_differs").alias("n_differing"),
+        )
     )

@@ -1,12 +1,14 @@
 """Working on several relations at once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -18,11 +20,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def union_named(frames: Mapping[str, DataFrame], label: str = "relation") -> DataFrame:
+    """Like `union_all`, with a first column that names the frame a row comes from."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+
+def count_relations(spark: SparkSession, relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Each `relation` with its `n_rows`, from a single aggregation; an empty one counts 0."""
+    rows = union_named({name: relation.selectExpr("true AS is_row") for name, relation in relations.items()})
+    names = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(relations))).alias("relation"))
+    return union_all([rows, names]).groupBy("relation").agg(F.count("is_row").alias("n_rows"))
+
+
 def run_together(spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
     """Submit one Spark job per name side by side, so that small relations do not leave the cluster idle.
 
-    If a job fails, the others still finish before its error is raised.
+    The jobs keep the caller's job group and context. If one fails, the others still finish before it is raised.
     """
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+        running = {name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), name) for name in names}
         return {name: future.result() for name, future in running.items()}

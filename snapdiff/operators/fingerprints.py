@@ -5,14 +5,15 @@ and, unlike XOR, do not forget a row that occurs twice. They are added up inside
 small row per group is shuffled, however large or skewed the groups are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.values import column, hash_inputs
+from snapdiff.operators.combine import union_named
 from snapdiff.operators.diff import comparable_rows, diff, require_same_layout, stack
-from snapdiff.operators.joins import lookup
+from snapdiff.operators.joins import broadcast_if_small, lookup
 from snapdiff.sources.scratch import materialize
 
 DIGEST = ["_hash_1", "_hash_2"]
@@ -41,6 +42,11 @@ def fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def fingerprint_relations(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """Each `relation`, whatever its columns, with its `n_rows` and the `fingerprint` of all its rows."""
+    return union_named({name: fingerprints(rows, []) for name, rows in relations.items()})
+
+
 def compare_fingerprints(source: DataFrame, replica: DataFrame) -> DataFrame:
     """Put two results of `fingerprints` next to each other and say per key whether it `matches`."""
     keys = [name for name in source.columns if name not in ("n_rows", "fingerprint")]
@@ -76,20 +82,18 @@ def verify_copy(source: DataFrame, copy: DataFrame, keys: Sequence[str] = ()) ->
     require_matches(compare_groups(source, copy, keys))
 
 
-def diff_changed_buckets(left: DataFrame, right: DataFrame, buckets: int = 1 << 16) -> DataFrame:
-    """The result of `diff`, at less cost when few rows differ.
+def diff_changed_buckets(
+    left: DataFrame, right: DataFrame, groups: Sequence[str] = (), buckets: int = 64
+) -> DataFrame:
+    """The result of `diff`, at less cost when the differences are few or lie in few groups.
 
-    Rows fall into buckets by their hash. A first scan fingerprints the buckets; a second shuffles only the rows
-    of those that differ.
+    The rows of each group fall into buckets by their hash. A first scan fingerprints the buckets; a second
+    shuffles only the rows of those that differ.
     """
-    order = sorted(left.columns)
-
-    def bucketed(rows: DataFrame) -> DataFrame:
-        return comparable_rows(rows).withColumn("_bucket", F.pmod(F.xxhash64(*map(column, order)), F.lit(buckets)))
-
     require_same_layout(left, right)
-    left, right = bucketed(left), bucketed(right)
-    changed = compare_groups(left, right, ["_bucket"]).where("NOT matches").select("_bucket")
-    # Written down, the list has a known size, so Spark can filter the scans with it instead of shuffling them.
-    changed = materialize(changed, "changed-buckets")
-    return diff(*(lookup(rows, changed, ["_bucket"], "semi").drop("_bucket") for rows in (left, right)))
+    keys = [*groups, "_bucket"]
+    bucket = F.pmod(F.xxhash64(*map(column, left.columns)), F.lit(buckets))
+    left, right = (comparable_rows(rows).withColumn("_bucket", bucket) for rows in (left, right))
+    changed = materialize(compare_groups(left, right, keys).where("NOT matches").select(keys), "changed-buckets")
+    changed = broadcast_if_small(changed)
+    return diff(*(lookup(rows, changed, keys, "semi").drop("_bucket") for rows in (left, right)))

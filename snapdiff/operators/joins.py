@@ -2,22 +2,39 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.values import column
 
+# The most that is ever broadcast on purpose: about a million table or partition names.
+BROADCAST_BYTES = 128 << 20
+# What an entry of a broadcast hash table takes on top of its values.
+_BYTES_PER_ENTRY = 64
 
-def _others(frame: DataFrame, keys: Sequence[str]) -> list:
+
+def _others(frame: DataFrame, keys: Sequence[str]) -> list[Column]:
     return [column(name) for name in frame.columns if name not in keys]
 
 
+def broadcast_if_small(names: DataFrame) -> DataFrame:
+    """Measure a list of keys and mark it for broadcast if it fits in `BROADCAST_BYTES`.
+
+    Filtering table data by such a list then needs no shuffle of the data, and skips whole folders where the data
+    is partitioned by the keys. A larger list is returned as it is and joined by shuffling. The list is computed
+    once for the measurement and again for the join, so it should be cheap to read.
+    """
+    entry = F.octet_length(F.concat_ws("", *(column(name).cast("string") for name in names.columns)))
+    size = names.agg(F.sum(entry + _BYTES_PER_ENTRY)).first()[0] or 0
+    return F.broadcast(names) if size <= BROADCAST_BYTES else names
+
+
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with facts about their key, when one key may hold much of the rows. Null keys match each other.
 
-    Spark splits a hot key over many tasks only if both sides of the join come straight from a shuffle. Facts
-    that were just aggregated by the same key would reuse that partitioning and so prevent the split. Joining on
-    the keys packed into a struct gives them an exchange of their own.
+    Adaptive execution splits a hot key over many tasks, but only if both sides of the join come straight from a
+    shuffle and no later step relies on the join's partitioning. An aggregation by the same key, just before or
+    after, would prevent the split. Joining on the keys packed into a struct gives the join exchanges of its own.
     """
     key = F.struct(*map(column, keys))
     packed = facts.select(key.alias("_key"), *_others(facts, keys))
@@ -25,7 +42,10 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def exclude(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not among the unwanted ones, with their columns in the same order."""
+    """The rows whose key is not among the unwanted ones, with their columns in the same order.
+
+    As in SQL, a null key matches nothing, so its rows stay.
+    """
     return rows.join(unwanted.select(*keys), list(keys), "anti").select(*map(column, rows.columns))
 
 

@@ -87,14 +87,18 @@ def nearest(links: DataFrame, labels: DataFrame, link_length: int = 1) -> DataFr
     return _shortest(links, labels, link_length, keep_all=False)
 
 
-def levels(links: DataFrame) -> DataFrame:
-    """The length of the longest chain from each node that has links, as `level`; null if it reaches a cycle."""
+def levels(links: DataFrame, up_to: int | None = None) -> DataFrame:
+    """The length of the longest chain from each node that has links, as `level`.
+
+    It is null if the node reaches a cycle, or if the chain is longer than `up_to`, which saves the later passes.
+    """
     # With links of length -1, the fewest hops belong to the longest chain.
     labels = links.selectExpr("node", "target", "-1 AS hops")
     remaining = None
-    for state, counts in _passes(links, labels, length=-1, keep_all=False):
-        # A pass that drops no link shows that every remaining link leads to a cycle.
-        if counts["links"] in (0, remaining):
+    for done, (state, counts) in enumerate(_passes(links, labels, length=-1, keep_all=False), start=1):
+        # Each pass settles at least one level. One that drops no link shows that all the rest lead to cycles.
+        if counts["links"] in (0, remaining) or (up_to is not None and done >= up_to):
             break
         remaining = counts["links"]
-    return state.groupBy("node").agg(F.expr("int(if(any(is_link), NULL, -min(hops))) AS level"))
+    found = state.groupBy("node").agg(F.expr("int(if(any(is_link), NULL, -min(hops))) AS level"))
+    return found if up_to is None else found.withColumn("level", F.when(F.col("level") <= up_to, F.col("level")))

@@ -3,6 +3,7 @@
 With every set sorted rarest member first, two sets can only be similar enough if they share one of their first
 few members. Only those members are joined on, and the candidates are then compared in full. Equal sets are
 merged beforehand, so a large group of copies costs no more than one set until the result is written out.
+A set stays one row per member throughout, so none has to fit in a task.
 """
 
 from fractions import Fraction
@@ -10,36 +11,50 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.operators.fingerprints import fingerprints
 from snapdiff.operators.joins import lookup
+from snapdiff.operators.ordering import running_total
 from snapdiff.sources.scratch import materialize
 
+_SET = ["is_left", "id"]
+# Members of like rarity are ordered by this many bits of their hash, which spreads a huge set over many blocks.
+_TIE_BITS = 24
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Each distinct set of each side once, its members sorted by how many distinct sets hold them."""
-    distinct = sets.select("is_left", "set_id", "members").dropDuplicates(["is_left", "set_id"])
-    members = distinct.select("is_left", "set_id", F.explode("members").alias("member"))
-    counted = lookup(members, members.groupBy("member").count(), ["member"], "inner")
-    ordered = F.sort_array(F.collect_list(F.struct("count", "member")))["member"]
-    return counted.groupBy("is_left", "set_id").agg(ordered.alias("members"))
 
+def _side(rows: DataFrame, side: str, *columns: str) -> DataFrame:
+    """The rows of the 'left' or 'right' side, with `fingerprint` named `<side>_set`."""
+    return rows.where(F.col("is_left") == (side == "left")).selectExpr(f"fingerprint AS {side}_set", *columns)
 
-def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets whose sizes and first shared member leave room for the threshold."""
+
+def _rarest_first(members: DataFrame) -> DataFrame:
+    """Add each member's `position` in its set, from 1. Members that would pair the fewest sets come first."""
+    rarity = members.groupBy("member").agg(F.expr("ceil(log2(1D + double(count_if(is_left)) * count_if(NOT is_left)))"))
+    rank = F.expr(f"shiftleft(rarity, {_TIE_BITS}) + pmod(hash(member), {1 << _TIE_BITS})")
+    ranked = lookup(members, rarity.toDF("member", "rarity"), ["member"], "inner").withColumn("rank", rank)
+    return running_total(ranked, ["is_left", "fingerprint"], ["rank", "member"], F.lit(1), "position")
+
+
+def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of sets, of sizes `m` and `n`, whose sizes, first shared member and bitmaps allow the threshold.
+
+    A set's bitmap flips one of 64 bits per member, so two bitmaps differ in no more bits than the sets do in
+    members (Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations").
+    """
     p, q = threshold.as_integer_ratio()
-    postings = ordered.selectExpr(
-        "is_left",
-        "set_id",
-        "bigint(size(members)) AS size",
-        f"posexplode(slice(members, 1, int(size(members) * {q - p}L div {q}) + 1)) AS (position, member)",
-    )
-    left = postings.where("is_left").selectExpr("set_id AS left_set", "member", "size AS m", "position AS i")
-    right = postings.where("NOT is_left").selectExpr("set_id AS right_set", "member", "size AS n", "position AS j")
+    bitmaps = members.groupBy("is_left", "fingerprint").agg(F.expr("bit_xor(shiftleft(1L, hash(member))) AS bitmap"))
+    prefixes = _rarest_first(members).where(f"(position - 1) * {q} <= size * {q - p}")
+    prefixes = materialize(lookup(prefixes, bitmaps, ["is_left", "fingerprint"], "inner"), "set-prefixes")
+    left = _side(prefixes, "left", "member", "size AS m", "position AS i", "bitmap AS left_bits")
+    right = _side(prefixes, "right", "member", "size AS n", "position AS j", "bitmap AS right_bits")
     # Sizes and positions are tested once per combination, before any sets are paired.
-    promising = lookup(left.drop("left_set").distinct(), right.drop("right_set").distinct(), ["member"], "inner").where(
-        f"least(m - i, n - j) * {p + q} >= (m + n) * {p}"
+    shapes = left.select("member", "m", "i").distinct(), right.select("member", "n", "j").distinct()
+    promising = lookup(*shapes, ["member"], "inner").where(f"(least(m - i, n - j) + 1) * {p + q} >= (m + n) * {p}")
+    return (
+        lookup(lookup(left, promising, ["member", "m", "i"], "inner"), right, ["member", "n", "j"], "inner")
+        .where(f"bit_count(left_bits ^ right_bits) * {p + q}L <= (m + n) * {q - p}")
+        .select("left_set", "right_set", "m", "n")
+        .distinct()
     )
-    halves = lookup(left, promising, ["member", "m", "i"], "inner")
-    return lookup(halves, right, ["member", "n", "j"], "inner").select("left_set", "right_set").distinct()
 
 
 def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -50,22 +65,19 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    members = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
-    sets = members.groupBy("is_left", "id").agg(F.sort_array(F.collect_set("member")).alias("members"))
-    sets = materialize(sets.withColumn("set_id", F.unhex(F.sha2(F.to_json("members"), 256))), "sets")
-    ordered = materialize(_rarest_first(sets), "ordered-sets")
-
-    def attach(pairs: DataFrame, source: DataFrame, name: str) -> DataFrame:
-        for side, condition in (("left", "is_left"), ("right", "NOT is_left")):
-            values = source.where(condition).selectExpr(f"set_id AS {side}_set", f"{name} AS {side}_{name}")
-            pairs = lookup(pairs, values, [f"{side}_set"], "inner")
-        return pairs
-
-    measured = attach(_candidates(ordered, ratio), ordered, "members").selectExpr(
-        "left_set",
-        "right_set",
-        "bigint(size(array_intersect(left_members, right_members))) AS shared",
-        "size(left_members) + size(right_members) AS sizes",
+    given = left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
+    given = materialize(given, "set-members")
+    sets = materialize(fingerprints(given, _SET).withColumnRenamed("n_rows", "size"), "sets")
+    one_of_each = sets.groupBy("is_left", "fingerprint", "size").agg(F.min("id").alias("id"))
+    members = materialize(lookup(given, one_of_each, _SET, "inner").drop("id"), "distinct-sets")
+
+    to_find = lookup(_candidates(members, ratio), _side(members, "left", "member"), ["left_set"], "inner")
+    similar = (
+        lookup(to_find, _side(members, "right", "member"), ["right_set", "member"], "semi")
+        .groupBy("left_set", "right_set", "m", "n")
+        .agg(F.count("*").alias("shared"))
+        .where(f"shared * {ratio.denominator} >= (m + n - shared) * {ratio.numerator}")
     )
-    similar = measured.where(f"shared * {ratio.denominator} >= (sizes - shared) * {ratio.numerator}")
-    return attach(similar, sets, "id").selectExpr("left_id", "right_id", "shared / (sizes - shared) AS similarity")
+    for side in ("left", "right"):
+        similar = lookup(similar, _side(sets, side, f"id AS {side}_id"), [f"{side}_set"], "inner")
+    return similar.selectExpr("left_id", "right_id", "shared / (m + n - shared) AS similarity")

@@ -27,7 +27,9 @@ def _summaries(
     return side_by_side(summarize(source), summarize(replica), keys)
 
 
-def distinct_estimates(source: DataFrame, replica: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def distinct_estimates(
+    source: DataFrame, replica: DataFrame, groups: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
     """Per group and `column_name`, a HyperLogLog estimate of each side's distinct non-null values."""
 
     def summarize(rows: DataFrame) -> DataFrame:
@@ -84,5 +86,8 @@ def overlap_estimates(source: DataFrame, replica: DataFrame, groups: Sequence[st
     both = F.theta_intersection(F.theta_intersection("old.sketch", "new.sketch"), either)
     overlap = F.coalesce(F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either), F.lit(0.0))
     return _summaries(summarize, source, replica, groups).select(
-        *groups, F.expr("coalesce(old.n, 0) AS n_source"), F.expr("coalesce(new.n, 0) AS n_replica"), overlap.alias("overlap")
+        *groups,
+        F.expr("coalesce(old.n, 0) AS n_source"),
+        F.expr("coalesce(new.n, 0) AS n_replica"),
+        overlap.alias("overlap"),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.predicates import in_user_schema
+from snapdiff.functions.predicates import in_user_schema, is_stored_table
 from snapdiff.functions.statements import backticked, set_owner, text
 from snapdiff.model import OBJECT, TABLE
 from snapdiff.plans.script import Target, about_tables
@@ -43,5 +43,5 @@ def column_lists(relations: Relations) -> DataFrame:
         _listed(declaration, "ordinal_position").alias("column_list"),
         _listed(name, "partition_index").alias("partition_list"),
     )
-    tables = relations.tables.where(in_user_schema() & (F.col("table_type") != "VIEW"))
+    tables = relations.tables.where(is_stored_table())
     return tables.join(lists, OBJECT, "left").fillna(0, ["n_columns"])

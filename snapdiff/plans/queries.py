@@ -7,7 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from snapdiff.backup.catalog import backup_catalog
 from snapdiff.backup.legacy import backup_legacy_views
 from snapdiff.model import OBJECT
-from snapdiff.plans import grants, managed, prerequisites, restore, rewrites, teardown, trial, views
+from snapdiff.plans import (
+    full_restore,
+    grants,
+    managed,
+    prerequisites,
+    repairs,
+    restore,
+    rewrites,
+    teardown,
+    trial,
+    views,
+)
 from snapdiff.plans.script import Target
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
@@ -37,6 +48,21 @@ def restore_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return script.select("step", "object_name", "principal", "privilege_type", "statement")
 
 
+def full_restore_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Script a restore that also brings back managed tables and views, and needs no retries for foreign keys."""
+    target = Target(settings.replica, settings.replica_managed_location, test=False)
+    source = settings.open_source(spark, data_dir)
+    script = full_restore.full_restore_script(source, target, settings.source_managed_root)
+    return script.select("step", "wave", "action", "object_name", "principal", "privilege_type", "statement")
+
+
+def deferred_foreign_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each restorable table's definition split into a CREATE without foreign keys and one ALTER per key."""
+    target = Target(settings.replica, test=False)
+    statements = full_restore.tables_then_keys(settings.open_source(spark, data_dir), target)
+    return statements.selectExpr("schema_name AS table_schema", "table_name", "action", "statement")
+
+
 def teardown_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Script the removal of the replica."""
     replica = Metastore(spark, data_dir).catalog(settings.replica)
@@ -68,7 +94,7 @@ def restore_table_definitions(spark: SparkSession, data_dir: str, settings: Sett
 
 
 def safe_table_definitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each restorable table's definition after the rewrite that spares comments and paths, with and without location."""
+    """Each restorable table's definition, rewritten with comments and paths spared, with and without location."""
     return restore.table_definitions(settings.open_source(spark, data_dir), Target(settings.replica))
 
 
@@ -90,7 +116,8 @@ def restore_view_definitions(spark: SparkSession, data_dir: str, settings: Setti
 def convert_legacy_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The older metastore's views rewritten for the replica, flagging names that are in use there."""
     metastore = Metastore(spark, data_dir)
-    return views.legacy_view_statements(backup_legacy_views(metastore.legacy_views), metastore.catalog(settings.replica))
+    dumped = backup_legacy_views(metastore.legacy_views)
+    return views.legacy_view_statements(dumped, metastore.catalog(settings.replica))
 
 
 def clone_managed_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -101,7 +128,8 @@ def clone_managed_script(spark: SparkSession, data_dir: str, settings: Settings
 
 def render_column_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column list and partition list of every stored table, as SQL text."""
-    return managed.column_lists(Metastore(spark, data_dir)).select(*OBJECT, "n_columns", "column_list", "partition_list")
+    lists = managed.column_lists(Metastore(spark, data_dir))
+    return lists.select(*OBJECT, "n_columns", "column_list", "partition_list")
 
 
 def grant_repair_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -109,6 +137,12 @@ def grant_repair_script(spark: SparkSession, data_dir: str, settings: Settings =
     return grants.grant_repairs(*settings.open_both(spark, data_dir), literal=True)
 
 
+def table_repair_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The statements that give the replica's tables the source's columns, properties, comments and owners."""
+    script = repairs.table_repairs(*settings.open_both(spark, data_dir))
+    return script.select("step", "action", "object_name", "statement")
+
+
 def restore_readiness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Split the source's objects into those a restore can recreate and the rest, with the reason."""
     return prerequisites.split_by_readiness(settings.open_source(spark, data_dir), new_folder(spark, "readiness"))

@@ -8,34 +8,41 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.backup.captures import restorable_tables
-from snapdiff.backup.catalog import FAILURES, open_backup
+from snapdiff.backup.captures import LOOKUP_FAILURE, restorable_tables
+from snapdiff.backup.catalog import open_backup
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.functions.statements import optional, set_owner, string_literal, text
-from snapdiff.model import DEFAULT_SCHEMA, FOREIGN_FORMAT, OBJECT, TABLE
-from snapdiff.operators.combine import union_all
+from snapdiff.model import DEFAULT_SCHEMA, FOREIGN_FORMAT, INFORMATION_SCHEMA, OBJECT, TABLE
+from snapdiff.operators.combine import union_all, union_named
 from snapdiff.plans.grants import grant_statements
-from snapdiff.plans.script import SUBJECT, Target, about_catalog, about_schemas, about_tables, save_script
+from snapdiff.plans.script import (
+    SUBJECT,
+    Step,
+    Target,
+    about_catalog,
+    about_schemas,
+    about_tables,
+    save_script,
+    step_number,
+)
 from snapdiff.sources.metastore import Catalog
 from snapdiff.sources.stored import save
 
 # The steps of a restore, numbered from 1.
-STEPS = [
-    "CREATE CATALOG",
-    "SET_OWNER CATALOG",
-    "GRANT CATALOG",
-    "CREATE SCHEMA",
-    "SET_OWNER SCHEMA",
-    "GRANT SCHEMA",
-    "CREATE TABLE",
-    "GRANT TABLE",
-    "SET_OWNER TABLE",
+NAMESPACE_STEPS = [
+    Step("CREATE", "CATALOG"),
+    Step("SET_OWNER", "CATALOG"),
+    Step("GRANT", "CATALOG"),
+    Step("CREATE", "SCHEMA"),
+    Step("SET_OWNER", "SCHEMA"),
+    Step("GRANT", "SCHEMA"),
 ]
+STEPS = [*NAMESPACE_STEPS, Step("CREATE", "TABLE"), Step("GRANT", "TABLE"), Step("SET_OWNER", "TABLE")]
 
 
 def _schemas_to_create(source: Catalog) -> DataFrame:
     """All schemas but the two that a new catalog comes with."""
-    return about_schemas(source.schemata.where(in_user_schema("schema_name") & (F.col("schema_name") != DEFAULT_SCHEMA)))
+    return about_schemas(source.schemata.where(~F.col("schema_name").isin(INFORMATION_SCHEMA, DEFAULT_SCHEMA)))
 
 
 def namespace_statements(source: Catalog, target: Target) -> DataFrame:
@@ -68,40 +75,43 @@ def table_definitions(source: Catalog, target: Target) -> DataFrame:
     )
 
 
+def namespace_owners(source: Catalog) -> DataFrame:
+    """The catalog and the schemas that a restore creates, each with its `owner` or null."""
+    catalog = about_catalog(source.catalogs).selectExpr(*SUBJECT, "catalog_owner AS owner")
+    return catalog.union(_schemas_to_create(source).selectExpr(*SUBJECT, "schema_owner AS owner"))
+
+
 def owner_statements(source: Catalog, target: Target) -> DataFrame:
     """The statements that hand the restored catalog, schemas and tables back to their owners, where known."""
-    owned = [
-        about_catalog(source.catalogs).selectExpr(*SUBJECT, "catalog_owner AS owner"),
-        _schemas_to_create(source).selectExpr(*SUBJECT, "schema_owner AS owner"),
-        about_tables(restorable_tables(source)).selectExpr(*SUBJECT, "table_owner AS owner"),
-    ]
+    tables = about_tables(restorable_tables(source)).selectExpr(*SUBJECT, "table_owner AS owner")
+    owned = namespace_owners(source).union(tables).where("owner IS NOT NULL")
     statement = set_owner(F.col("object_type"), target.sql_name(), F.col("owner"))
-    return union_all(owned).where("owner IS NOT NULL").select("*", target.object_name(), statement.alias("statement"))
+    return owned.select("*", target.object_name(), statement.alias("statement"))
 
 
 def restore_script(source: Catalog, target: Target) -> DataFrame:
     """All statements of a restore with their `step`, and the `principal` and `privilege_type` where they apply."""
-    parts = {
+    by_action = {
         "CREATE": namespace_statements(source, target).unionByName(table_statements(source, target)),
         "SET_OWNER": owner_statements(source, target).withColumnRenamed("owner", "principal"),
         "GRANT": grant_statements(source, target).withColumnRenamed("grantee", "principal"),
     }
-    script = union_all(part.withColumn("action", F.lit(action)) for action, part in parts.items())
-    step = F.array_position(F.lit(STEPS), F.concat_ws(" ", "action", "object_type")).cast("int")
-    return script.select(step.alias("step"), "action", *SUBJECT, "object_name", "principal", "privilege_type", "statement")
+    return union_named(by_action, "action").select(
+        step_number(STEPS), "action", *SUBJECT, "object_name", "principal", "privilege_type", "statement"
+    )
 
 
 def unscriptable_tables(backup: Catalog) -> DataFrame:
     """The external tables of a saved backup that get no CREATE statement, with the reason as `error`."""
-    failures = backup.read(FAILURES).select(*TABLE, "no_location", "no_definition", "error")
+    failure = F.col(LOOKUP_FAILURE)
     reason = (
         F.when(F.col("data_source_format") == FOREIGN_FORMAT, "the table is a foreign one")
         .when(F.isnull("data_source_format"), "the format is unknown")
-        .when(F.col("no_location"), "no location was captured")
-        .when(F.col("no_definition"), text("no definition was captured", optional(": ", F.col("error"))))
+        .when(failure["no_location"], "no location was captured")
+        .when(failure["no_definition"], text("no definition was captured", optional(": ", failure["error"])))
     )
     external = backup.tables.where(in_user_schema() & (F.col("table_type") == "EXTERNAL"))
-    return external.join(failures, TABLE, "left").select(*OBJECT, reason.alias("error")).where("error IS NOT NULL")
+    return external.select(*OBJECT, reason.alias("error")).where("error IS NOT NULL")
 
 
 def plan_restore(spark: SparkSession, backup_location: str, target: Target, output: str) -> DataFrame:

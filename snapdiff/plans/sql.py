@@ -1,22 +1,26 @@
 """What the script queries return under the default settings, stated independently in DuckDB SQL."""
 
-from snapdiff.backup.sql import COMMON
-
-
-def ascii_lower(text: str) -> str:
-    """SQL that lower-cases A to Z only."""
-    return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from snapdiff.backup.sql import COMMON, ascii_lower
+from snapdiff.drift.sql import TABLE_PROPERTY_CHANGES
 
 
 def _ticked(name: str) -> str:
     return f"'`' || replace({name}, '`', '``') || '`'"
 
 
+def _identifier(name: str) -> str:
+    return rf"if(regexp_full_match({name}, '[A-Za-z_]\w*'), {name}, {_ticked(name)})"
+
+
+def _quoted(text: str) -> str:
+    return rf"chr(39) || replace(replace({text}, '\', '\\'), chr(39), '\' || chr(39)) || chr(39)"
+
+
 LITERAL_REWRITE = """split_part(
     replace(replace(ddl, 'depot.', 'depot_new.'), 'CREATE TABLE', 'CREATE TABLE IF NOT EXISTS'), 'TBLPROPERTIES', 1)"""
 
 _LINE_END = r"(\r\n|[\x0a-\x0d\x1c-\x1e\x{85}\x{2028}\x{2029}])"
-_COMMENT = r"coalesce(' COMMENT ''' || replace(replace(comment, '\', '\\'), '''', '\''') || '''', '')"
+_COMMENT = f"coalesce(' COMMENT ' || {_quoted('comment')}, '')"
 
 _GRANTS = """
 grants AS (
@@ -176,7 +180,8 @@ WITH {_GRANTS}, present AS (
     UNION SELECT 'TABLE', 'depot_new.' || table_schema || '.' || table_name FROM meta_tables
           WHERE table_catalog = 'depot_new'
 ), one_sided AS (
-    SELECT if(min(catalog_name) = 'depot', 'GRANT', 'REVOKE') AS action, object_type, object_name, grantee, privilege_type
+    SELECT if(min(catalog_name) = 'depot', 'GRANT', 'REVOKE') AS action,
+           object_type, object_name, grantee, privilege_type
     FROM grants JOIN present USING (object_type, object_name)
     WHERE catalog_name IN ('depot', 'depot_new') GROUP BY ALL HAVING count(*) = 1
 )
@@ -185,6 +190,43 @@ SELECT *, concat_ws(' ', action, privilege_type, 'ON', object_type, object_name,
 FROM one_sided
 """
 
+TABLE_REPAIR_SCRIPT = f"""
+WITH {COMMON}, shared AS (
+    SELECT table_schema, table_name, o AS was, n AS now,
+           'depot_new.' || table_schema || '.' || table_name AS object_name,
+           'depot_new.' || {_identifier("table_schema")} || '.' || {_identifier("table_name")} AS t
+    FROM source_objects o JOIN replica_objects n USING (table_schema, table_name)
+    WHERE o.table_type <> 'VIEW' AND n.table_type <> 'VIEW'
+), columns AS (
+    SELECT object_name, t, {_ticked("column_name")} AS c, o, n
+    FROM shared JOIN (FROM meta_columns WHERE table_catalog = 'depot') o USING (table_schema, table_name)
+    LEFT JOIN (FROM meta_columns WHERE table_catalog = 'depot_new') n USING (table_schema, table_name, column_name)
+)
+SELECT 1 AS step, 'ADD_COLUMN' AS action, object_name,
+       concat_ws(' ', 'ALTER TABLE', t, 'ADD COLUMN', c, o.full_data_type) AS statement
+FROM columns WHERE n.table_catalog IS NULL
+UNION ALL
+SELECT 2, 'DEFAULT', object_name,
+       concat_ws(' ', 'ALTER TABLE', t, 'ALTER COLUMN', c, coalesce('SET DEFAULT ' || o.column_default, 'DROP DEFAULT'))
+FROM columns WHERE o.column_default IS DISTINCT FROM n.column_default
+UNION ALL
+SELECT 3, 'NULLABILITY', object_name,
+       concat_ws(' ', 'ALTER TABLE', t, 'ALTER COLUMN', c, if(o.is_nullable = 'NO', 'SET', 'DROP'), 'NOT NULL')
+FROM columns WHERE o.is_nullable <> n.is_nullable
+UNION ALL
+SELECT 4, 'PROPERTY', object_name, 'ALTER TABLE ' || t || if(
+           change = 'ADDED',
+           ' UNSET TBLPROPERTIES IF EXISTS (' || {_quoted("property")} || ')',
+           ' SET TBLPROPERTIES (' || {_quoted("property")} || ' = ' || {_quoted("old_value")} || ')')
+FROM shared JOIN ({TABLE_PROPERTY_CHANGES}) USING (table_schema, table_name)
+UNION ALL
+SELECT 5, 'COMMENT', object_name, 'COMMENT ON TABLE ' || t || ' IS ' || coalesce({_quoted("was.comment")}, 'NULL')
+FROM shared WHERE was.comment IS DISTINCT FROM now.comment
+UNION ALL
+SELECT 6, 'OWNER', object_name, 'ALTER TABLE ' || t || ' SET OWNER to ' || {_ticked("was.table_owner")}
+FROM shared WHERE was.table_owner IS NOT NULL AND was.table_owner IS DISTINCT FROM now.table_owner
+"""
+
 RESTORE_READINESS = f"""
 WITH {COMMON}
 SELECT table_schema, table_name,

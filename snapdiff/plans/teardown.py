@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.messages import is_denied
-from snapdiff.functions.predicates import in_user_schema
+from snapdiff.functions.predicates import in_user_schema, is_stored_table
 from snapdiff.functions.statements import backticked, text
 from snapdiff.model import OBJECT
 from snapdiff.operators.combine import union_all
@@ -13,23 +13,27 @@ from snapdiff.sources.metastore import Catalog
 
 
 def teardown_script(catalog: Catalog, user: str, literal: bool = False) -> DataFrame:
-    """Four steps: `user` takes over the tables whose drop was once refused, then tables, schemas and catalog go."""
+    """Four steps: `user` takes over the tables whose drop was once refused, then tables, schemas and catalog go.
+
+    Every table also carries its `take_over` statement, in case its drop is refused for the first time now.
+    """
     target = Target(catalog.name, literal=literal)
     name = target.sql_name()
-    tables = about_tables(catalog.tables.where(in_user_schema() & (F.col("table_type") != "VIEW")))
+    take_over = F.when(F.col("object_type") == "TABLE", text("ALTER TABLE ", name, " SET OWNER TO ", backticked(user)))
+    tables = about_tables(catalog.tables.where(is_stored_table()))
     refused = catalog.log.where((F.col("statement_type") == "DROP_TABLE") & is_denied(F.col("error")))
-    blocked = tables.join(refused.select(OBJECT).distinct(), OBJECT, "semi")
     schemas = about_schemas(catalog.schemata.where(in_user_schema("schema_name")))
     steps = [
-        (blocked, text("ALTER TABLE ", name, " SET OWNER TO ", backticked(user))),
-        (tables, text("DROP TABLE IF EXISTS ", name)),
-        (schemas, text("DROP SCHEMA IF EXISTS ", name, " CASCADE")),
-        (about_catalog(catalog.spark.range(1, numPartitions=1)), text("DROP CATALOG ", name)),
+        ("SET_OWNER", tables.join(refused.select(OBJECT).distinct(), OBJECT, "semi"), take_over),
+        ("DROP", tables, text("DROP TABLE IF EXISTS ", name)),
+        ("DROP", schemas, text("DROP SCHEMA IF EXISTS ", name, " CASCADE")),
+        ("DROP", about_catalog(catalog.spark.range(1, numPartitions=1)), text("DROP CATALOG ", name)),
     ]
-    return union_all(
-        subjects.select(F.lit(step).alias("step"), *SUBJECT, target.object_name(), statement.alias("statement"))
-        for step, (subjects, statement) in enumerate(steps, start=1)
+    script = union_all(
+        rows.select(F.lit(step).alias("step"), F.lit(action).alias("action"), *SUBJECT, statement.alias("statement"))
+        for step, (action, rows, statement) in enumerate(steps, start=1)
     )
+    return script.select("*", target.object_name(), take_over.alias("take_over"))
 
 
 def plan_teardown(catalog: Catalog, user: str, output: str, literal: bool = False) -> DataFrame:

@@ -34,7 +34,9 @@ def _location_clause(path: str) -> str:
     return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def prepare_trial_catalog(rows: DataFrame, catalog: str, location: str, owner: str, schema: str = "test_schema") -> DataFrame:
+def prepare_trial_catalog(
+    rows: DataFrame, catalog: str, location: str, owner: str, schema: str = "test_schema"
+) -> DataFrame:
     """Register a partitioned external table under `location`, append `rows` to it by column name, and return it.
 
     The session must know `catalog`. Spark has no statements for catalogs, owners and grants, so those are written

@@ -1,86 +1,91 @@
-"""Applying a restore script step by step, to a live catalog or as a dry run."""
+"""Applying a script to a catalog step by step. The statements of one step go out in parallel."""
 
+import logging
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from snapdiff.dependencies.links import foreign_key_links
-from snapdiff.functions.statements import text
-from snapdiff.model import DEFAULT_SCHEMA, INFORMATION_SCHEMA, RETRIES
+from snapdiff.functions.messages import is_denied
+from snapdiff.model import RETRIES
 from snapdiff.operators.combine import union_all
-from snapdiff.operators.joins import lookup
-from snapdiff.plans.restore import STEPS
-from snapdiff.plans.script import SUBJECT
+from snapdiff.plans.script import Step, order_columns
 from snapdiff.sources.endpoint import Endpoint
-from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.scratch import materialize
 
-# Takes some statements and the subjects created so far, and returns the statements with an `error` column.
-Sender = Callable[[DataFrame, DataFrame], DataFrame]
+_log = logging.getLogger(__name__)
+
+# Takes some statements of one step and returns them with an `error` column that is null where they worked.
+Sender = Callable[[DataFrame, Step], DataFrame]
+
+
+def live(endpoint: Endpoint) -> Sender:
+    """A sender that executes the statements on a catalog."""
+
+    def send(statements: DataFrame, step: Step) -> DataFrame:
+        _log.info("sending the statements that %s %s", *step)
+        return endpoint.send(statements).drop("answer")
+
+    return send
+
+
+def _in_steps(script: DataFrame) -> list[tuple[Step, DataFrame]]:
+    """The groups of statements that may run at the same time, in the order in which they must run."""
+    # One row per step and wave, however many statements the script has.
+    headings = sorted(script.select(*order_columns(script), *Step._fields).distinct().collect())
+
+    def under(heading: Row) -> DataFrame:
+        return script.where(reduce(and_, (F.col(name) == value for name, value in heading.asDict().items())))
+
+    return [(Step(heading["action"], heading["object_type"]), under(heading)) for heading in headings]
+
+
+def _as_log(script: DataFrame, attempts: list[DataFrame]) -> DataFrame:
+    nothing_sent = script.limit(0).selectExpr("*", "string(NULL) AS error", "0 AS attempt")
+    return union_all([nothing_sent, *attempts])
 
 
 def apply_script(script: DataFrame, send: Sender, retries: int = RETRIES) -> DataFrame:
-    """Send a restore script and return one row per statement and `attempt`, with its `error` or null.
+    """Send a restore or repair script and return one row per statement and `attempt`, with its `error` or null.
 
-    The statements of one step go out in parallel, and a failure stops nothing. Tables that fail are sent again
-    up to `retries` times, since the table that a foreign key needs may have been created meanwhile.
+    A failure stops nothing. Tables that fail are sent again up to `retries` times, since the table that a foreign
+    key needs may have been created meanwhile. A script that drops objects is refused.
     """
-    created = script.select(SUBJECT).limit(0)
-    log = []
-    for step, purpose in enumerate(STEPS, start=1):
-        pending = script.where(F.col("step") == step)
-        for attempt in range(1 + retries if purpose == "CREATE TABLE" else 1):
+    steps = _in_steps(script)
+    if any(step.action == "DROP" for step, _ in steps):
+        raise ValueError("this is a teardown script; it must be applied as one")
+    attempts = []
+    for step, pending in steps:
+        for attempt in range(1 + retries if step == Step("CREATE", "TABLE") else 1):
             if attempt and pending.isEmpty():
                 break
-            answered = send(pending, created)
-            log.append(answered.withColumn("attempt", F.lit(attempt)))
-            if purpose.startswith("CREATE"):
-                created = created.union(answered.where("error IS NULL").select(SUBJECT))
+            answered = send(pending, step)
+            attempts.append(answered.withColumn("attempt", F.lit(attempt)))
             pending = answered.where("error IS NOT NULL").select(script.columns)
-    return union_all(log)
+    return _as_log(script, attempts)
+
+
+def apply_teardown(script: DataFrame, send: Sender) -> DataFrame:
+    """Send a teardown script and return one row per statement and `attempt`, with its `error` or null.
+
+    A table whose drop is refused for lack of permission is taken over and dropped again. Other failures are only
+    recorded.
+    """
+    if "take_over" not in script.columns:
+        raise ValueError("this is not a teardown script")
+    attempts = []
+    for step, statements in _in_steps(script):
+        answered = send(statements, step)
+        attempts.append(answered.withColumn("attempt", F.lit(0)))
+        if step == Step("DROP", "TABLE"):
+            refused = answered.where(is_denied(F.col("error"))).select(script.columns)
+            taken_over = send(refused.withColumn("statement", F.col("take_over")), Step("SET_OWNER", "TABLE"))
+            attempts.append(taken_over.unionByName(send(refused, step)).withColumn("attempt", F.lit(1)))
+    return _as_log(script, attempts)
 
 
 def unresolved(log: DataFrame) -> DataFrame:
     """The statements in a log whose last attempt failed, with that attempt's error."""
     last = log.groupBy("step", "object_name", "statement").agg(F.max_by("error", "attempt").alias("error"))
     return last.where("error IS NOT NULL")
-
-
-def live(endpoint: Endpoint) -> Sender:
-    """A sender that executes the statements on a catalog."""
-    return lambda statements, _: endpoint.send(statements).drop("answer")
-
-
-def dry_run(source: Catalog) -> Sender:
-    """A sender that executes nothing, and fails each statement that needs an object not created before it.
-
-    A schema needs its catalog, a table its schema and the tables that its foreign keys reference, and a grant or
-    owner its object. What only the catalog itself can know, such as syntax or access to storage, is not judged.
-    """
-    links = foreign_key_links(source.constraints).where("node <> target")
-    references = materialize(
-        links.selectExpr(
-            "'CREATE' AS action",
-            "node.table_schema AS schema_name",
-            "node.table_name",
-            "struct('TABLE' AS object_type, target.table_schema AS schema_name, target.table_name) AS need",
-        ),
-        "references",
-    )
-    container = """struct(if(object_type = 'TABLE', 'SCHEMA', 'CATALOG') AS object_type,
-                          if(object_type = 'TABLE', schema_name, NULL) AS schema_name, string(NULL) AS table_name)"""
-    built_in = (F.col("need.schema_name") == INFORMATION_SCHEMA) | (
-        (F.col("need.object_type") == "SCHEMA") & (F.col("need.schema_name") == DEFAULT_SCHEMA)
-    )
-    error = text("[", F.col("need.object_type"), "_NOT_FOUND] ", F.concat_ws(".", "need.schema_name", "need.table_name"))
-    key = ["action", *SUBJECT]
-
-    def check(statements: DataFrame, created: DataFrame) -> DataFrame:
-        subjects = statements.where("NOT (action = 'CREATE' AND object_type = 'CATALOG')").select(key).distinct()
-        direct = subjects.withColumn("need", F.when(F.col("action") == "CREATE", F.expr(container)).otherwise(F.struct(*SUBJECT)))
-        needs = direct.unionByName(lookup(subjects, references, ["action", "schema_name", "table_name"], "inner"))
-        unmet = lookup(needs.where(~built_in.eqNullSafe(True)), created.select(F.struct(*SUBJECT).alias("need")), ["need"], "anti")
-        return materialize(lookup(statements, unmet.groupBy(key).agg(F.min(error).alias("error")), key), "dry-run")
-
-    return check

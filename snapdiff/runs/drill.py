@@ -1,62 +1,63 @@
 """A rehearsal of disaster recovery that touches no live catalog and shows what a real one would lose."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.backup.catalog import backup_catalog, open_backup
 from snapdiff.drift.catalog import compare_with_backup
-from snapdiff.model import DEFAULT_SCHEMA, INFORMATION_SCHEMA, NOT_INHERITED, SYSTEM_GRANTOR, TABLE
+from snapdiff.functions.predicates import is_direct_grant
+from snapdiff.model import SYSTEM_GRANTOR, TABLE
 from snapdiff.operators.diff import verdict
 from snapdiff.operators.joins import flag_present
 from snapdiff.plans.restore import plan_restore
-from snapdiff.plans.script import SUBJECT, Target
+from snapdiff.plans.script import Target, subject
 from snapdiff.plans.teardown import plan_teardown
-from snapdiff.runs.apply import apply_script, dry_run
+from snapdiff.runs.apply import apply_script
+from snapdiff.runs.dry_run import DryRun, comes_with_catalog
 from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.schemas import catalog_column
+from snapdiff.sources.schemas import METADATA_RELATIONS, catalog_column
 from snapdiff.sources.stored import save
 
-# For each relation, the type, schema and table name of the object that a row belongs to.
-_BELONGS_TO = {
-    "meta_catalogs": ("'CATALOG'", "NULL", "NULL"),
-    "meta_schemata": ("'SCHEMA'", "schema_name", "NULL"),
-    "meta_tables": ("'TABLE'", *TABLE),
-    "meta_views": ("'TABLE'", *TABLE),
-    "meta_columns": ("'TABLE'", *TABLE),
-    "meta_constraints": ("'TABLE'", "constraint_schema", "table_name"),
-    "meta_privileges": tuple(SUBJECT),
-}
 
-
-def _subject(level: str, schema: str, table: str) -> str:
-    """A struct that names an object, as a SQL expression; names below its level are dropped."""
-    return f"""struct({level} AS object_type,
-                      string(if({level} = 'CATALOG', NULL, {schema})) AS schema_name,
-                      string(if({level} = 'TABLE', {table}, NULL)) AS table_name) AS subject"""
+def _described_object(relation: str) -> Column:
+    """The object that a row of a standard metadata relation belongs to."""
+    match relation:
+        case "meta_catalogs":
+            return subject(F.lit("CATALOG"), F.lit(None), F.lit(None))
+        case "meta_schemata":
+            return subject(F.lit("SCHEMA"), table=F.lit(None))
+        case "meta_constraints":
+            return subject(F.lit("TABLE"), "constraint_schema")
+        case "meta_privileges":
+            return subject()
+    return subject(F.lit("TABLE"), "table_schema")
 
 
 def recovered_catalog(backup: Catalog, log: DataFrame, name: str) -> Catalog:
     """The part of a backup that the successful statements in a restore's log bring back, as catalog `name`.
 
     Built-in schemas and grants come with any catalog. Another grant on a recovered object comes back if it was
-    replayed at the level where it was made.
+    replayed at the level where it was made. Nothing of the further relations, such as tags, comes back.
     """
-    done = log.where("error IS NULL").selectExpr(_subject(*SUBJECT), "action", "principal AS grantee", "privilege_type")
-    built_in = f"""subject.schema_name = '{INFORMATION_SCHEMA}'
-                   OR (subject.object_type = 'SCHEMA' AND subject.schema_name = '{DEFAULT_SCHEMA}')"""
+    done = log.where("error IS NULL").select(subject().alias("subject"), "action", "principal", "privilege_type")
+    done = done.withColumnRenamed("principal", "grantee")
 
-    def keep(rows: DataFrame, subject: str, action: str, keys: list[str], or_else: str) -> DataFrame:
-        flagged = flag_present(rows.selectExpr("*", subject), done.where(F.col("action") == action), keys, "replayed")
-        return flagged.where(f"replayed OR {or_else}").drop("subject", "replayed")
+    def keep(rows: DataFrame, about: Column, action: str, keys: list[str], or_else: Column) -> DataFrame:
+        replayed = done.where(F.col("action") == action)
+        flagged = flag_present(rows.withColumn("subject", about), replayed, ["subject", *keys], "replayed")
+        return flagged.where(F.col("replayed") | or_else).drop("subject", "replayed")
 
     def read(relation: str) -> DataFrame:
-        rows = keep(backup.read(relation), _subject(*_BELONGS_TO[relation]), "CREATE", ["subject"], built_in)
+        rows = backup.read(relation)
+        if relation not in METADATA_RELATIONS:
+            return rows.limit(0)
+        rows = keep(rows, _described_object(relation), "CREATE", [], comes_with_catalog(F.col("subject")))
         if relation == "meta_privileges":
-            made_on = _subject(f"if(inherited_from = '{NOT_INHERITED}', object_type, inherited_from)", *SUBJECT[1:])
-            rows = keep(rows, made_on, "GRANT", ["subject", "grantee", "privilege_type"], f"grantor = '{SYSTEM_GRANTOR}'")
-        return rows.drop("ddl").withColumn(catalog_column(relation), F.lit(name))
+            made_on = subject(F.when(is_direct_grant(), F.col("object_type")).otherwise(F.col("inherited_from")))
+            rows = keep(rows, made_on, "GRANT", ["grantee", "privilege_type"], F.col("grantor") == SYSTEM_GRANTOR)
+        return rows.withColumn(catalog_column(rows.columns), F.lit(name))
 
-    return Catalog(backup.spark, name, read)
+    return Catalog(backup.spark, name, read, backup.metadata_names)
 
 
 def _data_report(source: Catalog, recovered: Catalog) -> DataFrame:
@@ -83,7 +84,7 @@ def recovery_drill(source: Catalog, target: Target, user: str, location: str) ->
     # From here on the source counts as gone: the restore may use nothing but the backup.
     backup = open_backup(spark, f"{location}/backup")
     script = plan_restore(spark, f"{location}/backup", target, f"{location}/restore")
-    log = save(apply_script(script, dry_run(backup)), f"{location}/log")
+    log = save(apply_script(script, DryRun(backup)), f"{location}/log")
     recovered = recovered_catalog(backup, log, target.catalog)
     report = compare_with_backup(recovered, f"{location}/backup", f"{location}/comparison")
     return report.unionByName(_data_report(source, recovered))

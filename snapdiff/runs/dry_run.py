@@ -1,0 +1,66 @@
+"""Finding, without executing anything, the statements of a restore that need an object it does not create first."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from snapdiff.dependencies.links import foreign_key_links
+from snapdiff.functions.statements import text
+from snapdiff.model import DEFAULT_SCHEMA, INFORMATION_SCHEMA
+from snapdiff.operators.joins import flag_present, lookup
+from snapdiff.plans.script import Step, subject
+from snapdiff.sources.metastore import Catalog
+from snapdiff.sources.scratch import materialize
+
+_CONTAINERS = {"SCHEMA": "CATALOG", "TABLE": "SCHEMA"}
+
+
+def comes_with_catalog(named: Column) -> Column:
+    """Whether a `subject` exists in every new catalog: the default schema, or anything of the information schema."""
+    schema = named["schema_name"]
+    is_default = (named["object_type"] == "SCHEMA") & schema.eqNullSafe(DEFAULT_SCHEMA)
+    return is_default | schema.eqNullSafe(INFORMATION_SCHEMA)
+
+
+def _not_found(need: Column) -> Column:
+    return text("[", need["object_type"], "_NOT_FOUND] ", F.concat_ws(".", need["schema_name"], need["table_name"]))
+
+
+class DryRun:
+    """A sender for `apply_script` that fails each statement whose prerequisites were not created before it.
+
+    A schema needs its catalog, a table its schema and the tables that its foreign keys reference, and a grant or
+    owner its object. What only the catalog itself can know, such as syntax or access to storage, is not judged.
+    """
+
+    def __init__(self, source: Catalog):
+        def table(end: str) -> Column:
+            return subject(F.lit("TABLE"), F.col(f"{end}.table_schema"), F.col(f"{end}.table_name"))
+
+        links = foreign_key_links(source.constraints).where("node <> target")
+        references = links.select(table("node").alias("subject"), table("target").alias("need"))
+        self._references = materialize(references.where(~comes_with_catalog(F.col("need"))), "references")
+        self._created = self._references.select("need").limit(0)
+
+    def __call__(self, statements: DataFrame, step: Step) -> DataFrame:
+        checked = statements.withColumns({"subject": subject(), "error": F.lit(None).cast("string")})
+        if step.action != "CREATE":
+            checked = self._require(checked, subject())
+        elif step.object_type in _CONTAINERS:
+            checked = self._require(checked, subject(F.lit(_CONTAINERS[step.object_type])))
+        if step == Step("CREATE", "TABLE"):
+            checked = self._require_referenced_tables(checked)
+        checked = materialize(checked, "dry-run")
+        if step.action == "CREATE":
+            self._created = self._created.union(checked.where("error IS NULL").select("subject"))
+        return checked.drop("subject")
+
+    def _require(self, statements: DataFrame, need: Column) -> DataFrame:
+        flagged = flag_present(statements.withColumn("need", need), self._created, ["need"], "created")
+        lacking = ~F.col("created") & ~comes_with_catalog(F.col("need"))
+        return flagged.withColumn("error", F.when(lacking, _not_found(F.col("need")))).drop("need", "created")
+
+    def _require_referenced_tables(self, statements: DataFrame) -> DataFrame:
+        unmet = lookup(self._references, self._created, ["need"], "anti")
+        errors = unmet.groupBy("subject").agg(F.min(_not_found(F.col("need"))).alias("key_error"))
+        checked = statements.join(errors, "subject", "left")
+        return checked.withColumn("error", F.coalesce("error", "key_error")).drop("key_error")

@@ -14,12 +14,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.backup.captures import look_up_tables
+from snapdiff.backup.captures import external_tables
 from snapdiff.dependencies.links import as_node, foreign_key_links
 from snapdiff.functions.definitions import rewrite_hazards
 from snapdiff.functions.locations import storage_root
 from snapdiff.functions.values import instant
-from snapdiff.model import TABLE
+from snapdiff.model import OBJECT, TABLE
 from snapdiff.operators.joins import flag_present
 from snapdiff.runs.log import SENT, create_statements
 from snapdiff.sources.metastore import Catalog
@@ -33,7 +33,8 @@ _MAX_LOG_MS = 44.0
 
 def _layout_predictors(source: Catalog) -> DataFrame:
     """Each table's format, width and number of partition columns."""
-    layouts = source.columns.groupBy(TABLE).agg(F.count("*").alias("n"), F.count("partition_index").alias("n_partitions"))
+    widths = F.count("*").alias("n"), F.count("partition_index").alias("n_partitions")
+    layouts = source.columns.groupBy(TABLE).agg(*widths)
     return source.tables.join(layouts, TABLE, "left").selectExpr(
         *TABLE, "created", "data_source_format", "ln(n) AS log_width", "n IS NULL AS no_columns", "n_partitions"
     )
@@ -41,9 +42,18 @@ def _layout_predictors(source: Catalog) -> DataFrame:
 
 def _definition_predictors(source: Catalog) -> DataFrame:
     """Each external table's bucket, the hazards in its definition, and how sound its foreign keys' targets are."""
-    looked_up = look_up_tables(source)
+    hazards = rewrite_hazards(F.col("ddl"), source.name)
+    tables = external_tables(source).select(
+        *OBJECT,
+        "captured",
+        storage_root(F.col("storage_sub_directory")).alias("root"),
+        F.arrays_overlap(hazards, F.lit(["DOUBLED_CLAUSE", "EARLY_CUT"])).alias("breaks_syntax"),
+        F.array_join(hazards, ",").alias("hazards"),
+    )
+    tables = materialize(tables, "external-tables")
     links = foreign_key_links(source.constraints, keep_dangling=True).where("NOT node <=> target")
-    targets = flag_present(links, looked_up.where("captured").select(as_node().alias("target")), ["target"], "restorable")
+    restorable = tables.where("captured").select(as_node().alias("target"))
+    targets = flag_present(links, restorable, ["target"], "restorable")
     targets = flag_present(targets, links.selectExpr("node AS target").distinct(), ["target"], "has_keys")
     keys = targets.groupBy("node.table_schema", "node.table_name").agg(
         F.expr("log1p(count(*)) AS log_keys"),
@@ -51,13 +61,7 @@ def _definition_predictors(source: Catalog) -> DataFrame:
         F.expr("any(target IS NOT NULL AND NOT restorable) AS needs_lost_table"),
         F.expr("any(has_keys) AS needs_chain"),
     )
-    hazards = rewrite_hazards(F.col("ddl"), source.name)
-    return looked_up.select(
-        *TABLE,
-        storage_root(F.col("location")).alias("root"),
-        F.arrays_overlap(hazards, F.lit(["DOUBLED_CLAUSE", "EARLY_CUT"])).alias("breaks_syntax"),
-        F.array_join(hazards, ",").alias("hazards"),
-    ).join(keys, TABLE, "left")
+    return tables.drop("table_catalog", "captured").join(keys, TABLE, "left")
 
 
 def _split_with_features(

@@ -9,6 +9,7 @@ from snapdiff.model import OBJECT, RETRIES, TABLE
 from snapdiff.operators.ordering import exact_percentile
 from snapdiff.plans.script import Target
 from snapdiff.sources.metastore import Catalog
+from snapdiff.sources.scratch import materialize
 from snapdiff.sources.stored import save
 
 # The order in which statements were sent, as a SQL expression.
@@ -23,7 +24,8 @@ def create_statements(log: DataFrame) -> DataFrame:
 def run_summary(log: DataFrame) -> DataFrame:
     """Volume, failures and time taken per run, statement type and attempt, with an exact 95th percentile."""
     keys = ["run_id", "statement_type", "attempt"]
-    statements = log.withColumn("failed", F.isnotnull("error")).drop("error").distinct()
+    each_once = log.withColumn("failed", F.isnotnull("error")).drop("error").distinct()
+    statements = materialize(each_once.drop("statement_id"), "statements")
     figures = statements.groupBy(keys).agg(
         F.count("*").alias("n_statements"),
         F.count_if("failed").alias("n_failed"),
@@ -32,8 +34,7 @@ def run_summary(log: DataFrame) -> DataFrame:
         F.min("started_at").alias("first_at"),
         F.max("started_at").alias("last_at"),
     )
-    durations = log.select(*keys, "statement_id", "duration_ms").distinct()
-    return figures.join(exact_percentile(durations, keys, "duration_ms", 95, "p95_ms"), keys, "left").select(
+    return figures.join(exact_percentile(statements, keys, "duration_ms", 95, "p95_ms"), keys, "left").select(
         *keys, "n_statements", "n_failed", "n_tables", "total_ms", "p95_ms", "first_at", "last_at"
     )
 
@@ -42,7 +43,11 @@ def error_patterns(log: DataFrame) -> DataFrame:
     """The failure messages of each statement type, reduced to patterns and counted."""
     error = F.col("error")
     failures = log.where(F.isnotnull(error)).select(
-        "statement_id", "statement_type", *OBJECT, message_pattern(error).alias("pattern"), is_denied(error).alias("denied")
+        "statement_id",
+        "statement_type",
+        *OBJECT,
+        message_pattern(error).alias("pattern"),
+        is_denied(error).alias("denied"),
     )
     return (
         failures.distinct()
@@ -57,12 +62,13 @@ def error_patterns(log: DataFrame) -> DataFrame:
 
 def save_error_table(log: DataFrame, source: Catalog, target: Target, path: str) -> DataFrame:
     """Save, per run, each table whose first creation failed: the error, its statement, and the retry that worked."""
+    retry_worked = F.col("attempt").between(1, RETRIES) & F.isnull("error")
     failed = (
         create_statements(log)
         .groupBy("run_id", *OBJECT)
         .agg(
             F.expr(f"min_by(error, {SENT}) FILTER (WHERE attempt = 0 AND error IS NOT NULL) AS error"),
-            F.expr(f"min(attempt) FILTER (WHERE attempt BETWEEN 1 AND {RETRIES} AND error IS NULL) AS recovered_attempt"),
+            F.min(F.when(retry_worked, F.col("attempt"))).alias("recovered_attempt"),
         )
         .where("error IS NOT NULL")
     )
@@ -82,9 +88,11 @@ def save_remaining_tables(log: DataFrame, source: Catalog, target: Target, path:
 
     `state` is 'NOT_TRIED', 'FAILED' if the last attempt failed, or 'DROPPED' if it was created and dropped again.
     """
-    statements = log.where((F.col("table_catalog") == target.catalog) & F.expr("statement_type IN ('CREATE_TABLE', 'DROP_TABLE')"))
+    kind = F.col("statement_type")
     history = (
-        statements.selectExpr(*TABLE, "started_at", "statement_id", "statement_type = 'CREATE_TABLE' AS creates", "error IS NULL AS worked")
+        log.where((F.col("table_catalog") == target.catalog) & kind.isin("CREATE_TABLE", "DROP_TABLE"))
+        .withColumns({"creates": kind == "CREATE_TABLE", "worked": F.isnull("error")})
+        .select(*TABLE, "started_at", "statement_id", "creates", "worked")
         .distinct()
         .groupBy(TABLE)
         .agg(
@@ -93,13 +101,14 @@ def save_remaining_tables(log: DataFrame, source: Catalog, target: Target, path:
             F.expr("count_if(creates AND NOT worked) AS n_failed"),
         )
     )
+    state = F.when(F.col("last_worked"), "DROPPED").when(~F.col("last_worked"), "FAILED").otherwise("NOT_TRIED")
     remaining = (
         restorable_tables(source)
         .join(history, TABLE, "left")
         .where("standing IS NOT TRUE")
         .select(
             *TABLE,
-            F.expr("CASE last_worked WHEN true THEN 'DROPPED' WHEN false THEN 'FAILED' ELSE 'NOT_TRIED' END AS state"),
+            state.alias("state"),
             F.expr("coalesce(n_failed, 0) AS n_failed"),
             target.create_table(F.col("ddl"), source.name).alias("statement"),
         )

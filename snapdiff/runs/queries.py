@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapdiff.plans.restore import restore_script
 from snapdiff.plans.script import Target
 from snapdiff.runs import apply, drill, forecast, log
+from snapdiff.runs.dry_run import DryRun
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.scratch import materialize, new_folder
@@ -50,7 +51,7 @@ def apply_restore_script(spark: SparkSession, data_dir: str, settings: Settings
     """Apply the restore script with retries and list every attempt. Without an endpoint this is a dry run."""
     source = settings.open_source(spark, data_dir)
     script = materialize(restore_script(source, Target(settings.replica, settings.replica_managed_location)), "script")
-    send = apply.live(settings.endpoint) if settings.endpoint else apply.dry_run(source)
+    send = apply.live(settings.endpoint) if settings.endpoint else DryRun(source)
     attempts = apply.apply_script(script, send)
     return attempts.select("step", "object_name", "principal", "privilege_type", "statement", "attempt", "error")
 

@@ -1,4 +1,4 @@
-"""Small numbered JSON records on any file system that Spark can write to."""
+"""The few file operations that Spark's readers and writers do not offer, on any file system that Spark can reach."""
 
 import json
 import uuid
@@ -14,6 +14,15 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names of a folder's entries that match a glob pattern; none if the folder does not exist."""
+    file_system, located = hadoop_path(spark, folder)
+    if not file_system.exists(located):
+        return []
+    entries = file_system.listStatus(located, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def numbered(folder: str, number: int, prefix: str = "") -> str:
     """The path of a numbered entry; padding makes the names sort by number."""
     return f"{folder}/{prefix}{number:0{_DIGITS}d}"
@@ -21,26 +30,23 @@ def numbered(folder: str, number: int, prefix: str = "") -> str:
 
 def last_number(spark: SparkSession, folder: str, prefix: str = "") -> int:
     """The highest number among a folder's numbered entries, or 0 without any."""
-    file_system, located = hadoop_path(spark, folder)
-    if not file_system.exists(located):
-        return 0
-    entries = file_system.listStatus(located, spark._jvm.org.apache.hadoop.fs.GlobFilter(prefix + "[0-9]" * _DIGITS))
-    return max((int(entry.getPath().getName().removeprefix(prefix)) for entry in entries), default=0)
+    names = list_names(spark, folder, prefix + "[0-9]" * _DIGITS)
+    return int(names[-1].removeprefix(prefix)) if names else 0
 
 
-class RecordLog:
-    """A folder of records numbered from 1. A record appears whole or not at all, and never changes."""
+class Markers:
+    """A folder of small JSON files numbered from 1. Each appears whole or not at all, and never changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
     def last_number(self) -> int:
-        """The number of the newest record, or 0 without any."""
+        """The number of the newest marker, or 0 without any."""
         return last_number(self.spark, self.folder)
 
     def read(self, number: int | None = None) -> dict | None:
-        """The record with the given number, by default the newest; None if the log is empty."""
+        """The marker with the given number, by default the newest; None if there is none yet."""
         number = number or self.last_number()
         if not number:
             return None
@@ -51,16 +57,16 @@ class RecordLog:
         finally:
             stream.close()
 
-    def add(self, record: dict) -> int:
-        """Publish a record and return its number."""
+    def add(self, marker: dict) -> int:
+        """Publish a marker and return its number."""
         number = self.last_number() + 1
         file_system, final = hadoop_path(self.spark, numbered(self.folder, number))
         draft = final.suffix(f".{uuid.uuid4().hex}")
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(record).encode())
+            stream.write(json.dumps(marker).encode())
         finally:
             stream.close()
         if file_system.exists(final) or not file_system.rename(draft, final):
-            raise OSError(f"another writer added record {number} to {self.folder}")
+            raise OSError(f"another writer added marker {number} to {self.folder}")
         return number

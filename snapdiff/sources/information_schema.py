@@ -1,28 +1,60 @@
-"""The metadata relations as read from an `information_schema` that the session can query."""
+"""The metadata relations as read from the views of an `information_schema`, live or dumped to folders."""
+
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.model import INFORMATION_SCHEMA
 from snapdiff.operators.combine import union_all
-from snapdiff.sources.metastore import Relations
+from snapdiff.sources.files import list_names
+from snapdiff.sources.metastore import Reader, Relations
+from snapdiff.sources.schemas import METADATA_PREFIX
 
 _CONSTRAINT = ["constraint_catalog", "constraint_schema", "constraint_name"]
+# The views that are joined into `meta_constraints`, and those that are stacked into `meta_privileges`, by level.
+_CONSTRAINT_VIEWS = ("table_constraints", "referential_constraints")
+_GRANT_VIEWS = {"TABLE": "table_privileges", "SCHEMA": "schema_privileges", "CATALOG": "catalog_privileges"}
 
 
-def information_schema(spark: SparkSession, schema: str) -> Relations:
-    """The seven metadata relations, built from the standard views in a schema such as `sales.information_schema`."""
+def _from_views(spark: SparkSession, read_view: Reader, views: Collection[str]) -> Relations:
+    """Every view becomes the relation `meta_<view>`, except that grants and constraints are one relation each."""
+
+    def privileges() -> DataFrame:
+        names = {"table_catalog": "catalog_name", "table_schema": "schema_name"}
+        return union_all(
+            read_view(view).withColumnsRenamed(names).withColumn("object_type", F.lit(level))
+            for level, view in _GRANT_VIEWS.items()
+        )
 
-    def grants(level: str) -> DataFrame:
-        rows = spark.table(f"{schema}.{level.lower()}_privileges").withColumn("object_type", F.lit(level))
-        return rows.withColumnsRenamed({"table_catalog": "catalog_name", "table_schema": "schema_name"})
+    def constraints() -> DataFrame:
+        listed, references = map(read_view, _CONSTRAINT_VIEWS)
+        targets = references.select(*_CONSTRAINT, *(f"unique_{name}" for name in _CONSTRAINT))
+        return listed.join(targets, _CONSTRAINT, "left")
 
     def read(relation: str) -> DataFrame:
-        if relation == "meta_privileges":
-            return union_all(map(grants, ["TABLE", "SCHEMA", "CATALOG"]))
-        if relation == "meta_constraints":
-            references = spark.table(f"{schema}.referential_constraints")
-            targets = references.select(*_CONSTRAINT, *(f"unique_{name}" for name in _CONSTRAINT))
-            return spark.table(f"{schema}.table_constraints").join(targets, _CONSTRAINT, "left")
-        return spark.table(f"{schema}.{relation.removeprefix('meta_')}")
-
-    return Relations(spark, read)
+        combined = {"meta_privileges": privileges, "meta_constraints": constraints}
+        return combined[relation]() if relation in combined else read_view(relation.removeprefix(METADATA_PREFIX))
+
+    own = [METADATA_PREFIX + view for view in views if view not in (*_CONSTRAINT_VIEWS, *_GRANT_VIEWS.values())]
+    return Relations(spark, read, lambda: own)
+
+
+def information_schema(spark: SparkSession, schema: str) -> Relations:
+    """The metadata in a schema that the session can query, such as `sales.information_schema`."""
+    views = [view.name for view in spark.catalog.listTables(schema) if not view.isTemporary]
+    return _from_views(spark, lambda view: spark.table(f"{schema}.{view}"), views)
+
+
+def dumped_information_schema(spark: SparkSession, folder: str, data_format: str = "parquet") -> Relations:
+    """The metadata in a dump with one subfolder per view, in any format that the session can read.
+
+    Further subfolders count only if the dump's own `tables` lists them as views of the information schema.
+    """
+
+    def read_view(view: str) -> DataFrame:
+        return spark.read.format(data_format).load(f"{folder}/{view}")
+
+    dumped = (F.col("table_schema") == INFORMATION_SCHEMA) & F.col("table_name").isin(list_names(spark, folder))
+    [views] = read_view("tables").where(dumped).agg(F.collect_set("table_name")).first()
+    return _from_views(spark, read_view, views)

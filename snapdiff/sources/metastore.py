@@ -1,14 +1,16 @@
 """A metastore, or one catalog of it, as a set of named DataFrames."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.sources.schemas import METADATA_RELATIONS, SCHEMAS, catalog_column
+from snapdiff.sources.files import list_names
+from snapdiff.sources.schemas import METADATA_PREFIX, METADATA_RELATIONS, SCHEMAS, catalog_column
 
 Reader = Callable[[str], DataFrame]
+Lister = Callable[[], Iterable[str]]
 
 
 def _relation(name: str) -> property:
@@ -34,21 +36,47 @@ class Relations:
     log = _relation("statement_log")
     rows = _relation("table_rows")
 
-    def __init__(self, spark: SparkSession, read: Reader, read_whole: Reader | None = None):
+    def __init__(self, spark: SparkSession, read: Reader, list_relations: Lister, read_whole: Reader | None = None):
         self.spark = spark
         self.read = cache(read)
         self.read_whole = cache(read_whole) if read_whole else self.read
+        self._list_relations = list_relations
+
+    def metadata_names(self) -> list[str]:
+        """The seven standard metadata relations, followed by any further ones, such as tags or routines."""
+        found = {name for name in self._list_relations() if name.startswith(METADATA_PREFIX)}
+        return [*METADATA_RELATIONS, *sorted(found.difference(METADATA_RELATIONS))]
 
     def metadata(self) -> dict[str, DataFrame]:
-        """The seven metadata relations with all their columns."""
-        return {name: self.read_whole(name) for name in METADATA_RELATIONS}
+        """Every metadata relation with all its columns."""
+        return {name: self.read_whole(name) for name in self.metadata_names()}
+
+    def catalog(self, name: str) -> "Catalog":
+        """One catalog's rows of every relation; the filter is pushed into the scans.
+
+        A relation that names no catalog concerns all of them, and stays whole.
+        """
+
+        def own_rows(rows: DataFrame) -> DataFrame:
+            key = catalog_column(rows.columns)
+            return rows.where(F.col(key) == name) if key else rows
+
+        return Catalog(
+            self.spark,
+            name,
+            read=lambda relation: own_rows(self.read(relation)),
+            list_relations=self._list_relations,
+            read_whole=lambda relation: own_rows(self.read_whole(relation)),
+        )
 
 
 class Catalog(Relations):
     """The rows that belong to one catalog, live or read from a backup."""
 
-    def __init__(self, spark: SparkSession, name: str, read: Reader, read_whole: Reader | None = None):
-        super().__init__(spark, read, read_whole)
+    def __init__(
+        self, spark: SparkSession, name: str, read: Reader, list_relations: Lister, read_whole: Reader | None = None
+    ):
+        super().__init__(spark, read, list_relations, read_whole)
         self.name = name
 
     def data(self) -> DataFrame:
@@ -65,18 +93,11 @@ class Metastore(Relations):
         super().__init__(
             spark,
             read=lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"),
+            list_relations=lambda: [name.removesuffix(".parquet") for name in list_names(spark, folder, "*.parquet")],
             read_whole=lambda name: spark.read.parquet(f"{folder}/{name}.parquet"),
         )
         self.folder = folder
 
-    def catalog(self, name: str) -> Catalog:
-        """One catalog's rows of every relation; the filter is pushed into the Parquet scans."""
-
-        def scoped(read: Reader) -> Reader:
-            return lambda relation: read(relation).where(F.col(catalog_column(relation)) == name)
-
-        return Catalog(self.spark, name, scoped(self.read), scoped(self.read_whole))
-
     def stream(self, relation: str, files_per_batch: int = 1000) -> DataFrame:
         """A relation as a stream of arriving files, with its declared schema."""
         reader = self.spark.readStream.schema(SCHEMAS[relation]).option("maxFilesPerTrigger", files_per_batch)

@@ -6,7 +6,8 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.operators.joins import lookup
+from snapdiff.operators.combine import union_all
+from snapdiff.operators.joins import broadcast_if_small, lookup
 from snapdiff.sources.stored import VERSION, Content, StoredTable
 
 
@@ -26,27 +27,20 @@ class PartitionedTable:
         """Whether any write has completed."""
         return self.data.content() is not None
 
-    def _entries(self, content: Content) -> DataFrame:
-        return self._index.read(Content(**content.notes["index"])).withColumnRenamed("data_version", VERSION)
-
-    def _content(self) -> Content:
-        content = self.data.content()
-        if content is None:
-            raise FileNotFoundError(f"no table has been written to {self.data.path}")
-        return content
-
     def partitions(self) -> DataFrame:
-        """The complete partitions: their keys, `n_rows` as read back, and the `_version` that holds them."""
-        return self._entries(self._content()).where("current").drop("current")
+        """The complete partitions: their keys, the `_version` that holds them, and `n_rows` as read back."""
+        entries = self._index.read(Content(**self.data.notes()["index"]))
+        return entries.where("n_rows > 0").withColumnRenamed("data_version", VERSION)
 
-    def read(self) -> DataFrame:
-        """The rows of all complete partitions."""
-        content = self._content()
-        if not content.notes["n_outdated"]:
-            return self.data.read(content)
-        place = [*self.keys, VERSION]
-        outdated = self._entries(content).where("NOT current").select(place)
-        return lookup(self.data.read(content, with_version=True), outdated, place, "anti").drop(VERSION)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows of all complete partitions, or of those that match a row of `only` in its partition columns."""
+        rows = self.data.read(with_version=True)
+        if only is None and not self.data.notes()["has_outdated_files"]:
+            return rows.drop(VERSION)
+        wanted = self.partitions() if only is None else lookup(self.partitions(), only, only.columns, "semi")
+        folder = [*self.keys, VERSION]
+        # Dynamic partition pruning turns this join into a choice of folders, so outdated files are not opened.
+        return lookup(rows, broadcast_if_small(wanted.select(folder)), folder, "semi").drop(VERSION)
 
     def write(
         self,
@@ -60,23 +54,36 @@ class PartitionedTable:
         """
         before = self.data.content()
         staged = self.data.stage(before.conform(rows) if before else rows, self.keys)
-        written = self.data.read(staged, with_version=True)
+        written = self.data.read(staged)
         if check:
-            check(written.drop(VERSION))
-        entries = written.groupBy(*self.keys, VERSION).agg(F.count("*").alias("n_rows"), F.lit(True).alias("current"))
+            check(written)
+
+        [version] = staged.versions
+        changes = [written.groupBy(self.keys).agg(F.count("*").alias("n_rows"))]
+        if remove is not None:
+            changes.append(remove.select(*self.keys, F.lit(0).alias("n_rows")))
+        entries = union_all(changes).withColumn(VERSION, F.lit(version))
         if before:
-            gone = entries.select(self.keys)
-            gone = gone if remove is None else gone.union(remove.select(self.keys)).distinct()
-            earlier = self._entries(before).where(F.col(VERSION).isin(before.versions))
-            earlier = lookup(earlier, gone.withColumn("gone", F.lit(True)), self.keys)
-            entries = entries.unionByName(earlier.withColumn("current", F.expr("current AND gone IS NULL")).drop("gone"))
+            entries = entries.unionByName(self.partitions())
+        index, versions, outdates = self._write_index(entries)
+        self.data.commit(
+            replace(staged, versions=sorted({*versions, version})),
+            index=asdict(index),
+            has_outdated_files=outdates or (before is not None and before.notes["has_outdated_files"]),
+        )
+
+    def _write_index(self, entries: DataFrame) -> tuple[Content, list[int], bool]:
+        """Stage each partition's newest entry. Also tell which versions are in use, and if an entry was outdated."""
+        newest = entries.groupBy(self.keys).agg(
+            F.max(VERSION).alias(VERSION),
+            F.max_by("n_rows", F.struct(VERSION, "n_rows")).alias("n_rows"),
+            (F.min(VERSION) < F.max(VERSION)).alias("_outdates"),
+        )
         summary = Observation()
-        index = self._index.stage(
-            entries.observe(
-                summary,
-                F.collect_set(F.when(F.col("current"), F.col(VERSION))).alias("versions"),
-                F.count_if(~F.col("current")).alias("n_outdated"),
-            ).withColumnRenamed(VERSION, "data_version")
+        observed = newest.observe(
+            summary,
+            F.collect_set(F.when(F.col("n_rows") > 0, F.col(VERSION))).alias("versions"),
+            F.count_if("_outdates").alias("n_outdated"),
         )
-        versions = sorted({*summary.get["versions"], *staged.versions})
-        self.data.commit(replace(staged, versions=versions), index=asdict(index), n_outdated=summary.get["n_outdated"])
+        index = self._index.stage(observed.drop("_outdates").withColumnRenamed(VERSION, "data_version"))
+        return index, list(summary.get["versions"]), summary.get["n_outdated"] > 0

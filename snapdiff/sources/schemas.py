@@ -1,5 +1,7 @@
 """Declared schemas of the relations that describe a metastore."""
 
+from collections.abc import Sequence
+
 _NAME = "table_catalog string, table_schema string, table_name string"
 _AUDIT = "created timestamp_ntz, created_by string, last_altered timestamp_ntz, last_altered_by string"
 
@@ -37,17 +39,14 @@ SCHEMAS = {
     ),
 }
 
-# The relations through which a catalog describes itself; a backup saves each of them.
-METADATA_RELATIONS = tuple(name for name in SCHEMAS if name.startswith("meta_"))
-
-_CATALOG_COLUMNS = {
-    "meta_catalogs": "catalog_name",
-    "meta_schemata": "catalog_name",
-    "meta_privileges": "catalog_name",
-    "meta_constraints": "constraint_catalog",
-}
+# The relations through which a catalog describes itself start with this prefix; a backup saves each of them.
+METADATA_PREFIX = "meta_"
+# Those of them that every metastore must have.
+METADATA_RELATIONS = tuple(name for name in SCHEMAS if name.startswith(METADATA_PREFIX))
 
 
-def catalog_column(relation: str) -> str:
-    """The column that says which catalog a row of the relation belongs to."""
-    return _CATALOG_COLUMNS.get(relation, "table_catalog")
+def catalog_column(columns: Sequence[str]) -> str | None:
+    """The one among a relation's columns that says which catalog a row belongs to, if there is any."""
+    usual = [name for name in ("catalog_name", "constraint_catalog", "table_catalog") if name in columns]
+    others = [name for name in columns if name.endswith("_catalog")]
+    return next(iter(usual + others), None)

@@ -1,11 +1,20 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from snapdiff.sources.records import hadoop_path
+from snapdiff.sources.files import hadoop_path
+
+_log = logging.getLogger(__name__)
+
+# The folders handed out inside the innermost `cleaning_up` block, if there is one.
+_made: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -13,11 +22,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in ("local", "local-cluster"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="snapdiff-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/snapdiff-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/snapdiff-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    if (made := _made.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `new_folder` named earlier in this run."""
+    file_system, located = hadoop_path(spark, folder)
+    file_system.delete(located, True)
+
+
+@contextmanager
+def cleaning_up(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders made in it. Save any results elsewhere before that."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for folder in made:
+            _remove_own(spark, folder)
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +77,8 @@ class LoopState:
             rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
         saved = _write_and_read(rows, folder)
         if self._folder:
-            file_system, earlier = hadoop_path(spark, self._folder)
-            file_system.delete(earlier, True)
+            _remove_own(spark, self._folder)
         self._folder = folder
-        return saved, observation.get if metrics else {}
+        measured = observation.get if metrics else {}
+        _log.info("saved the next state of %s: %s", self._label, measured)
+        return saved, measured

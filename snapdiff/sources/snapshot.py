@@ -1,96 +1,119 @@
-"""A set of relations saved together, with a manifest that marks the set complete."""
+"""A set of relations saved together, with a manifest that marks the set complete.
 
-from collections.abc import Callable, Mapping
+A run is announced first, each relation is then committed with the run's number, and the manifest comes last.
+So a restart can tell finished relations from half-written ones, and readers never mix two runs.
+"""
+
+import logging
+from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.operators.combine import run_together, union_all
-from snapdiff.sources.records import RecordLog
+from snapdiff.operators.combine import count_relations, run_together
+from snapdiff.sources.files import Markers
 from snapdiff.sources.stored import Content, StoredTable
 
-# Takes a relation's source rows and its rows as read back, and gives its one row of the manifest.
-Describe = Callable[[DataFrame, DataFrame], DataFrame]
+_log = logging.getLogger(__name__)
 
 
 class IncompleteSnapshotError(RuntimeError):
     """The snapshot was never written, or its last run stopped before the manifest."""
 
 
-def _count_saved(source: DataFrame, saved: DataFrame) -> DataFrame:
-    return saved.agg(F.count("*").alias("n_rows"))
-
-
-class Snapshot:
-    """One folder per relation under a location.
-
-    A run is announced first, each relation is then committed with the run's number, and the manifest comes
-    last. So a restart can tell finished relations from half-written ones, and readers never mix two runs.
-    """
+class _Folders:
+    """Where the parts of a snapshot lie: one folder per relation, the announced runs, and the manifest."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
-        self._runs = RecordLog(spark, f"{self.location}/_runs")
+        self._runs = Markers(spark, f"{self.location}/_runs")
         self._manifest = StoredTable(spark, f"{self.location}/_manifest")
+        self._contents: dict[str, Content] = {}
 
     def table(self, relation: str) -> StoredTable:
         """The stored table of a relation, whatever state the snapshot is in."""
         return StoredTable(self.spark, f"{self.location}/{relation}")
 
-    def begin(self, subject: str, resume: bool = False) -> int:
-        """Announce a run and return its number. With `resume`, an unfinished run goes on instead."""
-        last = self._runs.last_number()
-        if not (resume and last and self._manifest.notes().get("run") != last):
-            return self._runs.add({"subject": subject})
-        unfinished = self._runs.read(last)["subject"]
-        if unfinished != subject:
+    def names(self) -> list[str]:
+        """The relations that this run has saved."""
+        return list(self._contents)
+
+    def read(self, relation: str) -> DataFrame:
+        """A relation as this run saved it."""
+        return self.table(relation).read(self._contents[relation])
+
+    def relations(self) -> dict[str, DataFrame]:
+        """All relations as this run saved them."""
+        return run_together(self.spark, self.read, self.names())
+
+
+class SnapshotWriter(_Folders):
+    """One run that replaces the snapshot at a location. With `resume`, an unfinished run goes on instead."""
+
+    def __init__(self, spark: SparkSession, location: str, subject: str, resume: bool = False):
+        super().__init__(spark, location)
+        self._subject = subject
+        self._reused: list[str] = []
+        self._run = self._runs.last_number()
+        if not (resume and self._run and self._manifest.notes().get("run") != self._run):
+            self._run = self._runs.add({"subject": subject})
+        elif (unfinished := self._runs.read(self._run)["subject"]) != subject:
             raise ValueError(f"the unfinished snapshot at {self.location} is of {unfinished}, not of {subject}")
-        return last
 
-    def save_relations(self, run: int, relations: Mapping[str, DataFrame]) -> dict[str, bool]:
-        """Save those relations that the run has not finished yet, and tell for each whether it was reused."""
+    def save(self, relations: Mapping[str, DataFrame]) -> None:
+        """Save relations side by side, except those that this run finished before it was stopped."""
 
-        def save_unless_finished(name: str) -> bool:
+        def save_unless_finished(name: str) -> Content:
             table = self.table(name)
-            finished = table.notes().get("run") == run
-            if not finished:
-                table.commit(table.stage(relations[name]), run=run)
-            return finished
-
-        return run_together(self.spark, save_unless_finished, relations)
-
-    def save(
-        self,
-        subject: str,
-        relations: Mapping[str, DataFrame],
-        resume: bool = False,
-        describe: Describe = _count_saved,
-    ) -> DataFrame:
-        """Replace the snapshot and return its manifest: `relation`, the columns of `describe`, and `reused`."""
-        run = self.begin(subject, resume)
-        reused = self.save_relations(run, relations)
-        contents = {name: self.table(name).content() for name in relations}
-
-        def entry(name: str) -> DataFrame:
-            described = describe(relations[name], self.table(name).read(contents[name]))
-            return described.select(F.lit(name).alias("relation"), "*", F.lit(reused[name]).alias("reused"))
-
-        manifest = union_all(run_together(self.spark, entry, relations).values()).coalesce(1)
-        pinned = {name: asdict(content) for name, content in contents.items()}
-        return self._manifest.overwrite(manifest, run=run, subject=subject, relations=pinned)
-
-    def open(self, last_complete: bool = False) -> tuple[str, Callable[[str], DataFrame]]:
-        """The snapshot's subject and a function that reads its relations by name.
-
-        An incomplete snapshot is refused, unless `last_complete` asks for the last run that did finish.
+            content = table.content()
+            if content and content.notes.get("run") == self._run:
+                self._reused.append(name)
+                _log.info("kept %s, which was finished before the restart", table.path)
+                return content
+            content = table.stage(relations[name])
+            table.commit(content, run=self._run)
+            _log.info("saved %s", table.path)
+            return content
+
+        self._contents |= run_together(self.spark, save_unless_finished, relations)
+
+    def finish(self, figures: DataFrame | None = None) -> DataFrame:
+        """Write the manifest, which completes the snapshot, and return it.
+
+        It holds each `relation` with its `figures`, by default `n_rows` as read back, and whether it was `reused`.
         """
-        notes = self._manifest.notes()
-        if not notes or not (last_complete or notes["run"] == self._runs.last_number()):
+        if figures is None:
+            figures = count_relations(self.spark, self.relations())
+        manifest = figures.withColumn("reused", F.col("relation").isin(self._reused))
+        pinned = {name: asdict(content) for name, content in self._contents.items()}
+        return self._manifest.overwrite(manifest, run=self._run, subject=self._subject, relations=pinned)
+
+
+class Snapshot(_Folders):
+    """A complete snapshot, opened for reading.
+
+    If the last run is unfinished it is refused, unless `last_complete` asks for the last run that did finish.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, last_complete: bool = False):
+        super().__init__(spark, location)
+        self._completed = self._manifest.content()
+        if not self._completed or not (last_complete or self._completed.notes["run"] == self._runs.last_number()):
             raise IncompleteSnapshotError(f"there is no complete snapshot at {self.location}")
-        return notes["subject"], lambda name: self.table(name).read(Content(**notes["relations"][name]))
+        self.subject: str = self._completed.notes["subject"]
+        self._contents = {name: Content(**pinned) for name, pinned in self._completed.notes["relations"].items()}
 
     def manifest(self) -> DataFrame:
-        """The manifest of the last complete run."""
-        return self._manifest.read()
+        """What was recorded about each relation when the snapshot was completed."""
+        return self._manifest.read(self._completed)
+
+
+def save_snapshot(
+    spark: SparkSession, relations: Mapping[str, DataFrame], location: str, subject: str, resume: bool = False
+) -> DataFrame:
+    """Save relations as they are and return the manifest."""
+    writer = SnapshotWriter(spark, location, subject, resume)
+    writer.save(relations)
+    return writer.finish()

@@ -1,7 +1,7 @@
 """Parquet tables whose content is replaced in one step.
 
 Plain Parquet cannot be updated in place, and overwriting a folder destroys the old rows before the new ones
-exist. Here each write goes to a new `_version=N` folder, and a small record then names the folders that count.
+exist. Here each write goes to a new `_version=N` folder, and a small marker then names the folders that count.
 A write that fails is never seen, and nothing is deleted. A table has one writer at a time.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from snapdiff.functions.values import column
-from snapdiff.sources.records import RecordLog, last_number, numbered
+from snapdiff.sources.files import Markers, last_number, numbered
 
 VERSION = "_version"
 COMPACT_AFTER = 16
@@ -56,7 +56,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._commits = RecordLog(spark, f"{self.path}/_commits")
+        self._commits = Markers(spark, f"{self.path}/_commits")
 
     def folder(self, version: int) -> str:
         """Where a version's files lie; any Parquet reader can open it."""

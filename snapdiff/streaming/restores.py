@@ -54,7 +54,8 @@ class ProgressStream(StreamJob):
 def _since_last_success(statements: DataFrame) -> DataFrame:
     """Each table's last successful statement and all that were sent after it, once each."""
     successes = statements.where("error IS NULL").groupBy(OBJECT).agg(F.expr(f"max({SENT}) AS success"))
-    return lookup(statements, successes, OBJECT).where(f"success IS NULL OR {SENT} >= success").drop("success").distinct()
+    still_relevant = lookup(statements, successes, OBJECT).where(f"success IS NULL OR {SENT} >= success")
+    return still_relevant.drop("success").distinct()
 
 
 class OpenFailureStream(StreamJob):

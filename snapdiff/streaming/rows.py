@@ -23,25 +23,32 @@ _FIGURES = ["n_source", "n_replica", "missing", "unexpected"]
 class CopyStream(StreamJob):
     """Appends a catalog's rows to a partitioned store. Spark's file sink logs each batch, so none counts twice."""
 
-    def __init__(self, spark: SparkSession, location: str, source: str, partition_by: Sequence[str] = ("year", "month")):
+    def __init__(
+        self, spark: SparkSession, location: str, source: str, partition_by: Sequence[str] = ("year", "month")
+    ):
         super().__init__(spark, location)
         self._source = source
         self._partition_by = partition_by
+        self._rows = f"{location}/rows"
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = stream.where(F.col("table_catalog") == self._source).drop("table_catalog")
-        return rows.writeStream.format("parquet").partitionBy(*self._partition_by).option("path", f"{self.location}/rows")
+        return rows.writeStream.format("parquet").partitionBy(*self._partition_by).option("path", self._rows)
 
     def read(self) -> DataFrame:
         """The copied rows."""
-        return self.spark.read.schema(SCHEMAS["table_rows"]).parquet(f"{self.location}/rows").drop("table_catalog")
+        return self.spark.read.schema(SCHEMAS["table_rows"]).parquet(self._rows).drop("table_catalog")
 
     def describe(self) -> DataFrame:
         """Rows, distinct ids and the last update in each partition of each copied table."""
         return (
             self.read()
             .groupBy(*TABLE, *self._partition_by)
-            .agg(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_ids"), F.max("updated_at").alias("last_updated"))
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count_distinct("id").alias("n_ids"),
+                F.max("updated_at").alias("last_updated"),
+            )
         )
 
 

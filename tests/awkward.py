@@ -12,15 +12,34 @@ SCHEMAS = ["a", "a_1", "A", "default", "x y", "007"]
 TABLES = ["t", "t_1", "t2", "u", "v", "w", "T", "größe", "it`s", "a-b", "None", "p/q=r"]
 PRINCIPALS = ["ann", "Ann", "b`b", "all staff", "Ünal", "None"]
 TEXTS = [None, "", "None", "it's", "back\\slash", "two\nlines", " padded ", "集計😀"]
-LOCATIONS = ["s3://b", "s3://b/", "s3://b/x", "s3://b/x//", "s3://b/x/y", "s3://b/x//y", "s3://b/x_2", "s3://B/x", "/x", "s3://", ""]
+LOCATIONS = [f"s3://{path}" for path in ("", "b", "b/", "b/x", "b/x//", "b/x/y", "b/x//y", "b/x_2", "B/x")] + ["/x", ""]
 PROPERTIES = ["[]", "[a=1,b=2]", "[a=1,a=2]", "a=,b", "[[a=1=2, b=2]]", "[=x,A=1]", "", "[b=2,a=1]\n"]
 DDL_PIECES = [
-    "depot.a.t", "`depot`.a.t", "DEPOT.a", "old_depot.a", "/depot.x", "x.depot.y", "'depot.a'", "'it\\'s depot.'", "'\\\\'",
-    "'", "TBLPROPERTIES ('k' = 'v')", "LOCATION 's3://depot.x/y'", "CREATE TABLE", "IF NOT EXISTS", "édepot.a", "😀",
+    "depot.a.t",
+    "`depot`.a.t",
+    "DEPOT.a",
+    "old_depot.a",
+    "/depot.x",
+    "x.depot.y",
+    "'depot.a'",
+    "'it\\'s depot.'",
+    "'\\\\'",
+    "'",
+    "TBLPROPERTIES ('k' = 'v')",
+    "LOCATION 's3://depot.x/y'",
+    "CREATE TABLE",
+    "IF NOT EXISTS",
+    "édepot.a",
+    "😀",
 ]
 BREAKS = [" ", " ", "\n", "\n", "\r\n", "\r", "\t", "\u2028", "\x1c", "\x85"]
 ERRORS = [
-    None, None, None, "", "PERMISSION_DENIED: `a`.`t` 12", "permission denied 'x1' 7 it's", "line 3\nPERMISSION_DENIED", "`a'b`c' ٣",
+    *[None] * 3,
+    "",
+    "PERMISSION_DENIED: `a`.`t` 12",
+    "permission denied 'x1' 7 it's",
+    "line 3\nPERMISSION_DENIED",
+    "`a'b`c' ٣",
 ]
 
 
@@ -43,7 +62,9 @@ class _Builder:
         return common if self.random.random() < 0.8 else self.pick(rare)
 
     def audit(self) -> tuple:
-        return datetime(self.pick([2022, 2023, 2024]), 1, 1), self.pick(PRINCIPALS), None, None
+        year = self.pick([2022, 2023, 2024])
+        altered = {2022: None, 2023: datetime(2025, 6, 20), 2024: datetime(2025, 11, 3, 1, 30)}[year]
+        return datetime(year, 1, 1), self.pick(PRINCIPALS), altered, None
 
     def owner(self):
         return self.pick([None, *PRINCIPALS[:3]])
@@ -80,9 +101,12 @@ class _Builder:
         queries = {name[1:]: self.query(3) for name in self.objects + self.built_in}
 
         def variant(query):
-            return query and self.pick([query, query, query.upper() + "\n", query.replace("depot.", "depot_new."), self.query(3)])
+            if not query:
+                return query
+            return self.pick([query, query, query.upper() + "\n", query.replace("depot.", "depot_new."), self.query(3)])
 
-        return [(*name, variant(queries[name[1:]]), "NO", None) for name in self.some(self.objects + self.built_in, 0.5)]
+        names = self.some(self.objects + self.built_in, 0.5)
+        return [(*name, variant(queries[name[1:]]), "NO", None) for name in names]
 
     def columns(self) -> list:
         return [
@@ -118,9 +142,13 @@ class _Builder:
         return self.with_repeats([grant(level) for level, size in sizes.items() for _ in range(size)])
 
     def constraints(self) -> list:
+        def referenced(catalog: str, schema: str) -> tuple:
+            place = self.usually(catalog, catalog, "depot", None), self.usually(schema, *SCHEMAS)
+            return *place, f"pk_{self.pick(TABLES)}"
+
         primary = [(c, s, f"pk_{t}", t, "PRIMARY KEY", None, None, None) for c, s, t in self.some(self.objects, 0.9)]
         foreign = [
-            (c, s, f"fk_{t}_{n}", t, "FOREIGN KEY", self.usually(c, c, "depot", None), self.usually(s, *SCHEMAS), f"pk_{self.pick(TABLES)}")
+            (c, s, f"fk_{t}_{n}", t, "FOREIGN KEY", *referenced(c, s))
             for n, share in enumerate((0.7, 0.2))
             for c, s, t in self.some(self.objects, share)
         ]
@@ -129,7 +157,8 @@ class _Builder:
     def descriptions(self) -> list:
         rows = []
         for name in self.some(self.objects + self.built_in, 0.9):
-            columns = self.some([("id", "int"), ("Location", "string"), ("Owner", "string"), ("Table Properties", "c=1")], 0.3)
+            confusing = [("id", "int"), ("Location", "string"), ("Owner", "string"), ("Table Properties", "c=1")]
+            columns = self.some(confusing, 0.3)
             columns += [(f"c{n}", "int") for n in range(self.usually(0, 0, 62, 130))]
             details = [
                 ("# Partition Information", ""),
@@ -151,7 +180,10 @@ class _Builder:
         self.random.shuffle(names)
         texts = {name: [self.ddl(), self.ddl()] for name in names}
         times = [datetime(2025, 6, day) + timedelta(microseconds=shift) for day in (16, 20) for shift in (-1, 0, 1)]
-        rows = [(n - 50, *name, self.pick(times), self.pick(texts[name]), self.pick(ERRORS)) for n, name in enumerate(names)]
+        rows = [
+            (capture_id, *name, self.pick(times), self.pick(texts[name]), self.pick(ERRORS))
+            for capture_id, name in enumerate(names, start=-50)
+        ]
         return self.with_repeats(rows)
 
     def log(self) -> list:
@@ -191,19 +223,24 @@ class _Builder:
         for table in [("a", "t"), ("A", "t"), ("007", "größe"), ("x y", "p/q=r"), ("a", ""), ("a_1", "u")]:
             for _ in range(30):
                 values = [self.pick(options) for options in choices]
-                changed = [value if self.random.random() < 0.9 else self.pick(options) for value, options in zip(values, choices, strict=True)]
-                rows += self.some([("depot", *table, *values), ("depot_new", *table, *changed), ("old_depot", *table, *values)], 0.9)
+                changed = [
+                    value if self.random.random() < 0.9 else self.pick(options)
+                    for value, options in zip(values, choices, strict=True)
+                ]
+                copies = [("depot", *table, *values), ("depot_new", *table, *changed), ("old_depot", *table, *values)]
+                rows += self.some(copies, 0.9)
         equal = [(catalog, "a", "u", *row[3:]) for row in rows[:20] for catalog in CATALOGS[:2]]
-        one_sided = [(catalog, "a", name, *row[3:]) for row in rows[:5] for catalog, name in zip(CATALOGS, "vw", strict=False)]
+        one_sided = [(*name, *row[3:]) for row in rows[:5] for name in [("depot", "a", "v"), ("depot_new", "a", "w")]]
         return self.with_repeats(rows) + equal + one_sided
 
 
 def awkward_relations(seed: int) -> dict[str, list]:
     build = _Builder(seed)
     schemas = build.some(itertools.product(CATALOGS, [*SCHEMAS, "information_schema"]), 0.8)
+    listed = [*CATALOGS[:3], "", "1"]
     legacy_names = build.some(itertools.product(SCHEMAS, TABLES, (True, False)), 0.5)
     return {
-        "meta_catalogs": [(name, build.owner(), build.pick(TEXTS), *build.audit()) for name in [*CATALOGS[:3], "", "1"]],
+        "meta_catalogs": [(name, build.owner(), build.pick(TEXTS), *build.audit()) for name in listed],
         "meta_schemata": [(*name, build.owner(), build.pick(TEXTS), *build.audit()) for name in schemas],
         "meta_tables": build.tables(),
         "meta_views": build.views(),

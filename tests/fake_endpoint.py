@@ -1,34 +1,56 @@
-"""A made-up catalog behind a DB-API connection. It keeps one file per created object, which all tasks can see."""
+"""Made-up catalogs behind DB-API connections. Each connection is its own cursor."""
 
 import re
 from pathlib import Path
 
 
-class FakeConnection:
-    """Accepts a CREATE if all it references exists, and anything else if its object does. It is its own cursor."""
+class AcceptingConnection:
+    """Accepts every statement and answers none."""
 
-    def __init__(self, folder: str | None = None, answers: dict[str, list] | None = None):
-        self.folder = folder
-        self.answers = answers
-        self.description = None
-        self._rows = []
+    description = None
 
     def cursor(self):
         return self
 
     def execute(self, statement: str) -> None:
-        if self.answers is not None:
-            self._rows, self.description = self.answers[statement], [("answer",)]
-        elif self.folder:
-            name = re.search(r"(?:CATALOG|SCHEMA|TABLE) (?:IF NOT EXISTS )?([\w.]+)", statement)[1]
-            creates = statement.startswith("CREATE")
-            for needed in re.findall(r"REFERENCES ([\w.]+)", statement) if creates else [name]:
-                if not Path(self.folder, needed).exists():
-                    raise RuntimeError(f"{needed} not found")
-            Path(self.folder, name).touch()
+        pass
+
+    def close(self) -> None:
+        pass
+
+
+class AnsweringConnection(AcceptingConnection):
+    """Gives the prepared answer to a statement, and refuses any other."""
+
+    description = [("answer",)]
+
+    def __init__(self, answers: dict[str, list]):
+        self._answers = answers
+        self._rows = []
+
+    def execute(self, statement: str) -> None:
+        self._rows = self._answers[statement]
 
     def fetchall(self) -> list:
         return self._rows
 
-    def close(self) -> None:
-        pass
+
+class FolderConnection(AcceptingConnection):
+    """Keeps one file per object, which all tasks can see. An object whose file says 'locked' needs a new owner."""
+
+    def __init__(self, folder: str):
+        self._folder = Path(folder)
+
+    def execute(self, statement: str) -> None:
+        name = re.search(r"(?:CATALOG|SCHEMA|TABLE|VIEW) (?:IF (?:NOT )?EXISTS )?([\w.]+)", statement)[1]
+        file = self._folder / name
+        needs = re.findall(r"(?:REFERENCES|FROM|JOIN) ([\w.]+)", statement)
+        for needed in needs if statement.startswith("CREATE") else [name, *needs]:
+            if not (self._folder / needed).exists():
+                raise RuntimeError(f"{needed} not found")
+        if not statement.startswith("DROP"):
+            file.write_text("")
+        elif file.read_text() == "locked":
+            raise RuntimeError(f"PERMISSION_DENIED: {name}")
+        else:
+            file.unlink()

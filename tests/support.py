@@ -22,7 +22,8 @@ JUNE = datetime(2025, 6, 1)
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows given as tuples, or as dicts that may leave out null columns."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([r if isinstance(r, dict) else dict(zip(fields.names, r, strict=True)) for r in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark, schema: str, rows) -> DataFrame:
@@ -48,23 +49,26 @@ def named(full_name: str, /, **columns) -> dict:
 
 def external_tables(ddls: dict[str, str]) -> dict[str, list]:
     """The listing, description and capture of restorable tables with the given names and definitions."""
+    listed = {"table_type": "EXTERNAL", "data_source_format": "PARQUET", "table_owner": "ann", "created": JUNE}
     return {
-        "meta_tables": [
-            named(name, table_type="EXTERNAL", data_source_format="PARQUET", table_owner="ann", created=JUNE) for name in ddls
-        ],
+        "meta_tables": [named(name, **listed) for name in ddls],
         "describe_rows": [named(name, line_no=1, col_name="Location", data_type=f"s3://b/{name}") for name in ddls],
-        "ddl_captures": [named(name, capture_id=n, captured_at=JUNE, ddl=ddl) for n, (name, ddl) in enumerate(ddls.items())],
+        "ddl_captures": [named(name, capture_id=n, captured_at=JUNE, ddl=ddls[name]) for n, name in enumerate(ddls)],
     }
 
 
 def foreign_keys(*links: tuple[str, str]) -> list[tuple]:
     """The constraint rows by which each first table references the second."""
-    primary = {(*target.split(".")[:2], f"pk_{target}", target.split(".")[2], "PRIMARY KEY", None, None, None) for _, target in links}
+
+    def constraint(table: str, name: str) -> tuple:
+        catalog, schema, table_name = table.split(".")
+        return catalog, schema, name, table_name
+
+    primary = {target: constraint(target, f"pk_{target}") for _, target in links}
     foreign = [
-        (*table.split(".")[:2], f"fk_{n}", table.split(".")[2], "FOREIGN KEY", *target.split(".")[:2], f"pk_{target}")
-        for n, (table, target) in enumerate(links)
+        (*constraint(table, f"fk_{n}"), "FOREIGN KEY", *primary[target][:3]) for n, (table, target) in enumerate(links)
     ]
-    return [*primary, *foreign]
+    return [(*key, "PRIMARY KEY", None, None, None) for key in primary.values()] + foreign
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

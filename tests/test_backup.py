@@ -2,16 +2,21 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from snapdiff.backup.all_catalogs import backup_catalogs, open_saved_catalog
+from snapdiff.backup.captures import LOOKUP_FAILURE
 from snapdiff.backup.catalog import FAILURES, backup_catalog, open_backup, update_view_definitions, with_placeholder
 from snapdiff.backup.history import DefinitionBackup
+from snapdiff.backup.integrity import audit
 from snapdiff.backup.legacy import backup_legacy_views
+from snapdiff.drift.catalog import compare_with_backup
 from snapdiff.model import TABLE
 from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.schemas import SCHEMAS
-from snapdiff.sources.snapshot import IncompleteSnapshotError
+from snapdiff.sources.snapshot import IncompleteSnapshotError, Snapshot
 from snapdiff.sources.stored import StoredTable, load
 from tests.support import JUNE, bag, failing, frame, metastore, named
 
@@ -24,7 +29,7 @@ def test_a_backup_keeps_every_relation_and_is_the_same_after_a_rerun(spark, smal
     backup = open_backup(spark, str(tmp_path))
     assert backup.name == "depot"
     for name, rows in source.metadata().items():
-        saved = backup.read(name).drop("ddl")
+        saved = backup.read(name).drop("ddl", LOOKUP_FAILURE)
         assert saved.dtypes == rows.dtypes
         assert bag(saved.drop("storage_sub_directory")) == bag(rows.drop("storage_sub_directory"))
     marked = bag(backup.tables.where("storage_sub_directory = 'ERROR'").select(TABLE))
@@ -33,11 +38,42 @@ def test_a_backup_keeps_every_relation_and_is_the_same_after_a_rerun(spark, smal
 
 def test_a_backup_keeps_columns_that_are_not_declared(spark, tmp_path):
     store = metastore(spark, tmp_path / "in")
-    spark.sql("SELECT 'depot' AS catalog_name, 42 AS quota").toPandas().to_parquet(tmp_path / "in/meta_catalogs.parquet")
+    pq.write_table(pa.table({"catalog_name": ["depot"], "quota": [42]}), tmp_path / "in/meta_catalogs.parquet")
     backup_catalog(store.catalog("depot"), f"{tmp_path}/out")
     assert bag(open_backup(spark, f"{tmp_path}/out").catalogs) == bag([("depot", 42)])
 
 
+def test_further_metadata_relations_are_saved_and_compared(spark, tmp_path):
+    store = metastore(spark, tmp_path / "in", meta_catalogs=[{"catalog_name": name} for name in "ab"])
+    routines = pa.table({"routine_catalog": ["a", "a", "b"], "routine_name": ["f", "g", "f"]})
+    pq.write_table(routines, tmp_path / "in/meta_routines.parquet")
+    pq.write_table(pa.table({"region": ["north"]}), tmp_path / "in/meta_sites.parquet")
+
+    backup_catalog(store.catalog("a"), f"{tmp_path}/backup")
+    report = compare_with_backup(store.catalog("b"), f"{tmp_path}/backup", f"{tmp_path}/report")
+    assert bag([("meta_routines", 2, 1, 1, 0, "ERROR"), ("meta_sites", 1, 1, 0, 0, "PASSED")]) < bag(report)
+    without = compare_with_backup(metastore(spark, tmp_path / "bare").catalog("b"), f"{tmp_path}/backup", str(tmp_path))
+    assert {row.status for row in without.collect()} == {"NAMES_DIFFER"}
+
+    backup_catalogs(store, f"{tmp_path}/all")
+    assert bag(open_saved_catalog(spark, f"{tmp_path}/all", "b").read("meta_routines")) == bag([("b", "f")])
+
+
+@pytest.mark.parametrize(
+    ("fingerprint", "damaged"), [(False, {"meta_schemata"}), (True, {"meta_schemata", "meta_catalogs"})]
+)
+def test_an_audit_finds_doubled_rows_and_with_fingerprints_altered_values(spark, tmp_path, fingerprint, damaged):
+    row = [{"catalog_name": "c"}]
+    source = metastore(spark, tmp_path / "in", meta_catalogs=row, meta_schemata=row).catalog("c")
+    backup_catalog(source, f"{tmp_path}/backup", fingerprint=fingerprint)
+    snapshot = Snapshot(spark, f"{tmp_path}/backup")
+
+    # Damage made up for the test.
+    source.schemata.write.mode("append").parquet(snapshot.table("meta_schemata").folder(1))
+    source.catalogs.fillna("altered").write.mode("overwrite").parquet(snapshot.table("meta_catalogs").folder(1))
+    assert {row.relation for row in audit(snapshot).collect() if row.status == "DAMAGED"} == damaged
+
+
 def test_merging_view_definitions_is_repeatable_and_safe_to_fail(spark, awkward_tables, tmp_path):
     source, views = Metastore(spark, awkward_tables).catalog("depot"), StoredTable(spark, str(tmp_path))
     views.overwrite(with_placeholder(source.views))
@@ -50,7 +86,8 @@ def test_merging_view_definitions_is_repeatable_and_safe_to_fail(spark, awkward_
 
 def test_saving_one_catalog_again_leaves_the_others_alone(spark, tmp_path):
     catalogs, location = [{"catalog_name": "a"}, {"catalog_name": "b"}], f"{tmp_path}/out"
-    before = metastore(spark, tmp_path / "1", meta_catalogs=catalogs, meta_tables=[named("a.s.t"), named("b.s.t"), named("c.s.t")])
+    tables = [named(f"{catalog}.s.t") for catalog in "abc"]
+    before = metastore(spark, tmp_path / "1", meta_catalogs=catalogs, meta_tables=tables)
     after = metastore(spark, tmp_path / "2", meta_catalogs=catalogs, meta_tables=[named("b.s.later")])
     backup_catalogs(before, location)
     manifest = backup_catalogs(after, location, only=["a"])
@@ -64,14 +101,15 @@ def test_saving_one_catalog_again_leaves_the_others_alone(spark, tmp_path):
 
 def test_upserts_of_definitions_ignore_repeated_older_and_failed_captures(spark, tmp_path):
     def captures(*entries):
-        rows = [named(f"c.s.{name}", capture_id=n, captured_at=JUNE + timedelta(n), ddl=ddl) for n, name, ddl in entries]
+        rows = [named(f"c.s.{t}", capture_id=n, captured_at=JUNE + timedelta(n), ddl=ddl) for n, t, ddl in entries]
         return frame(spark, SCHEMAS["ddl_captures"], rows)
 
     def stored():
         return bag(backup.read().select("table_name", "capture_id", "change"))
 
     backup = DefinitionBackup(spark, str(tmp_path))
-    first, second = captures((1, "t", "A"), (2, "u", "A")), captures((3, "t", "A"), (4, "u", "B"), (5, "v", "A"), (6, "v", None))
+    first = captures((1, "t", "A"), (2, "u", "A"))
+    second = captures((3, "t", "A"), (4, "u", "B"), (5, "v", "A"), (6, "v", None))
     backup.upsert(first)
     backup.upsert(second)
     with pytest.raises(Exception, match="made up"):

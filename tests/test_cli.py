@@ -4,13 +4,15 @@ import shlex
 
 import pytest
 
-from snapdiff.cli import main, ready_made_queries
+from snapdiff.cli import main
+from snapdiff.queries import ready_made_queries
 from snapdiff.sources.stored import load
 
 
 @pytest.fixture
 def run(spark, small_tables, tmp_path):
-    return lambda command: main(shlex.split(command.format(store=f"--metastore {small_tables}", tmp=tmp_path)))
+    shared = {"store": f"--metastore {small_tables}", "live": "--connect tests.fake_endpoint:AcceptingConnection"}
+    return lambda command: main(shlex.split(command.format(tmp=tmp_path, **shared)))
 
 
 def test_back_up_restore_apply_and_compare(run, tmp_path):
@@ -19,11 +21,30 @@ def test_back_up_restore_apply_and_compare(run, tmp_path):
     assert run("script-text --script {tmp}/plan/script --output {tmp}/sql") == 0
     text = "".join(path.read_text() for path in sorted(tmp_path.glob("sql/part-*")))
     assert text.startswith("CREATE CATALOG IF NOT EXISTS standby COMMENT") and "\nLOCATION '" not in text
-    assert run("apply --script {tmp}/plan/script --connect tests.fake_endpoint:FakeConnection --output {tmp}/log") == 0
+    assert run("apply --script {tmp}/plan/script {live} --output {tmp}/log") == 0
     assert run("compare {store} --catalog depot --backup {tmp}/backup --output {tmp}/report") == 0
     assert run("compare {store} --catalog depot_new --backup {tmp}/backup --output {tmp}/report") == 1
 
 
+def test_audit_compare_and_fully_restore_backups(run):
+    assert run("backup {store} --catalog depot --backup {tmp}/earlier --fingerprint") == 0
+    assert run("backup {store} --catalog depot_new --backup {tmp}/later") == 0
+    assert run("audit --backup {tmp}/earlier") == 0
+    assert run("compare-backups --backup {tmp}/earlier --later-backup {tmp}/later --output {tmp}/changes") == 1
+    assert run("restore-all --backup {tmp}/earlier --replica standby --managed-root s3://m/ --output {tmp}/plan") == 0
+
+
+def test_a_teardown_is_executed_only_by_its_own_job(run):
+    assert run("teardown {store} --catalog sandbox --user ann --output {tmp}/teardown") == 0
+    assert run("repair {store} --catalog depot --replica depot_new --output {tmp}/repair") == 0
+    with pytest.raises(ValueError, match="is a teardown script"):
+        run("apply --script {tmp}/teardown/script {live} --output {tmp}/log")
+    with pytest.raises(ValueError, match="not a teardown script"):
+        run("apply-teardown --script {tmp}/repair/script {live} --output {tmp}/log")
+    assert run("apply-teardown --script {tmp}/teardown/script {live} --output {tmp}/log") == 0
+    assert run("apply --script {tmp}/repair/script {live} --connections 2 --output {tmp}/log") == 0
+
+
 def test_copy_then_resync(run, capsys):
     assert run("copy {store} --catalog depot_new --location {tmp}/copy") == 0
     assert run("resync {store} --catalog depot --location {tmp}/copy") == 0
@@ -45,7 +66,7 @@ def test_a_query_runs_on_other_catalogs_and_replaces_its_result(spark, run, tmp_
         "prepare {store} --catalog spark_catalog --location {tmp}/out --user ann",
         "backup-all {store} --backup {tmp}/out --only sandbox",
         "backup-legacy {store} --save-to {tmp}/out",
-        "teardown {store} --catalog sandbox --user ann --output {tmp}/out",
+        "teardown {store} --catalog sandbox --user ann --output {tmp}/out --literal",
         "drill {store} --catalog depot --replica standby --user ann --output {tmp}/out",
         "copy-managed {store} --catalog depot --replica standby --location {tmp}/out",
         "stream failures {store} --location {tmp}/out",

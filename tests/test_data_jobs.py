@@ -4,7 +4,7 @@ import pytest
 
 from snapdiff.data.repair import merge_matched, resync
 from snapdiff.data.transfer import copy_managed_tables, copy_unfinished, resume_copy, snapshot_tables
-from snapdiff.operators.fingerprints import CopyMismatchError
+from snapdiff.operators.fingerprints import CopyMismatchError, fingerprints
 from snapdiff.sources.partitioned import PartitionedTable
 from snapdiff.sources.stored import StoredTable, load
 from tests.support import bag, data_files, failing, frame, metastore, named
@@ -16,7 +16,11 @@ ROWS = "part int, id int, value string"
 def lose_repeats(monkeypatch):
     """Call it to make every later write drop repeated rows, as faulty storage might."""
     stage = StoredTable.stage
-    return lambda: monkeypatch.setattr(StoredTable, "stage", lambda self, rows, *rest: stage(self, rows.distinct(), *rest))
+
+    def stage_each_once(table, rows, *layout):
+        return stage(table, rows.distinct(), *layout)
+
+    return lambda: monkeypatch.setattr(StoredTable, "stage", stage_each_once)
 
 
 def test_managed_tables_get_a_folder_each_and_a_bad_copy_replaces_nothing(spark, tmp_path, lose_repeats):
@@ -32,15 +36,17 @@ def test_managed_tables_get_a_folder_each_and_a_bad_copy_replaces_nothing(spark,
     lose_repeats()
     with pytest.raises(CopyMismatchError):
         copy("third", [named("c.s.t", year=2024)] * 2)
-    assert bag(load(spark, f"{tmp_path}/out").select("table_catalog", "table_name", "year")) == bag([("new", "t", 2023)])
+    kept = load(spark, f"{tmp_path}/out")
+    assert bag(kept.select("table_catalog", "table_name", "year")) == bag([("new", "t", 2023)])
 
 
 def test_the_manifest_counts_rows_that_a_snapshot_got_wrong(spark, tmp_path, lose_repeats):
     tables = {"repeats": frame(spark, "b int, a array<int>", [(1, [None])] * 3), "empty": frame(spark, ROWS, [])}
-    empty = ("empty", 0, "part,id,value", 0, False)
-    assert bag(snapshot_tables(spark, tables, str(tmp_path))) == bag([("repeats", 3, "b,a", 0, False), empty])
+    of_three, of_one = (fingerprints(tables["repeats"].limit(n), []).first().fingerprint for n in (3, 1))
+    empty = ("empty", 0, "part,id,value", 0, "0", False)
+    assert bag(snapshot_tables(spark, tables, str(tmp_path))) == bag([("repeats", 3, "b,a", 0, of_three, False), empty])
     lose_repeats()
-    assert bag(snapshot_tables(spark, tables, str(tmp_path))) == bag([("repeats", 1, "b,a", 2, False), empty])
+    assert bag(snapshot_tables(spark, tables, str(tmp_path))) == bag([("repeats", 1, "b,a", 2, of_one, False), empty])
 
 
 @pytest.mark.parametrize("waves", [1, 3])
@@ -52,7 +58,8 @@ def test_a_stopped_copy_keeps_finished_partitions_and_doubles_nothing(spark, tmp
     finished = data_files(tmp_path)
 
     target = PartitionedTable(spark, str(tmp_path), ["part"])
-    assert bag(resume_copy(source, target, waves)) == bag([(1, 4, True), (2, 4, False), (3, 4, False), (None, 4, False)])
+    partitions = resume_copy(source, target, waves)
+    assert bag(partitions) == bag([(1, 4, True), (2, 4, False), (3, 4, False), (None, 4, False)])
     assert bag(target.read()) == bag(source)
     assert finished.items() <= data_files(tmp_path).items() and len(list(tmp_path.glob("data/*/part=1"))) == 1
 
@@ -68,7 +75,9 @@ def test_resync_writes_only_differing_partitions_and_then_has_nothing_to_do(spar
     source = frame(spark, ROWS, [(1, 1, "same"), (None, 1, "twice"), (None, 1, "twice"), (3, 1, "new")])
     replica = PartitionedTable(spark, str(tmp_path), ["part"])
     replica.write(frame(spark, ROWS, [(1, 1, "same"), (None, 1, "twice"), (4, 1, "extra")]))
-    assert bag(resync(source, replica)) == bag([(1, "KEPT", 1, 1), (None, "REPLACED", 1, 2), (3, "ADDED", 0, 1), (4, "REMOVED", 1, 0)])
+    assert bag(resync(source, replica)) == bag(
+        [(1, "KEPT", 1, 1), (None, "REPLACED", 1, 2), (3, "ADDED", 0, 1), (4, "REMOVED", 1, 0)]
+    )
     assert bag(replica.read()) == bag(source)
     assert len(list(tmp_path.glob("data/*/part=1"))) == 1
 
@@ -77,6 +86,15 @@ def test_resync_writes_only_differing_partitions_and_then_has_nothing_to_do(spar
     assert data_files(tmp_path / "data") == files
 
 
+def test_a_faulty_rewrite_is_noticed_before_it_replaces_a_partition(spark, tmp_path, lose_repeats):
+    replica = PartitionedTable(spark, str(tmp_path), ["part"])
+    replica.write(frame(spark, ROWS, [(1, 1, "old")]))
+    lose_repeats()
+    with pytest.raises(CopyMismatchError):
+        resync(frame(spark, ROWS, [(1, 1, "new")] * 2), replica)
+    assert bag(replica.read()) == bag([(1, 1, "old")])
+
+
 def test_merge_quarantines_ambiguous_keys_and_skips_unmatched_partitions(spark, tmp_path):
     before = [(1, 1, "a"), (1, 1, "b"), (1, 2, "c"), (2, 1, "d")]
     source = frame(spark, ROWS, [(1, 1, None), (1, 1, None), (1, 2, "x"), (1, 2, "y"), (1, 3, "z")])

@@ -17,7 +17,8 @@ WORD = string.ascii_letters + string.digits + "_"
 
 
 def apply(spark, function, texts):
-    return [row[0] for row in frame(spark, "text string", [(text,) for text in texts]).select(function(F.col("text"))).collect()]
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    return [row[0] for row in rows.select(function(F.col("text"))).collect()]
 
 
 def random_texts(extra=()):
@@ -59,13 +60,16 @@ def test_location_lines_are_split_at_every_unicode_line_end(spark):
 
 
 def test_very_long_definitions_are_rewritten_to_their_end(spark):
-    text = "CREATE TABLE t (" + "c INT COMMENT 'it\\'s depot.x', " * 60_000 + ") REFERENCES depot.a.b TBLPROPERTIES ('a' = 'b')"
+    columns = "c INT COMMENT 'it\\'s depot.x', " * 60_000
+    text = f"CREATE TABLE t ({columns}) REFERENCES depot.a.b TBLPROPERTIES ('a' = 'b')"
     [result] = apply(spark, lambda ddl: definitions.rewrite_table_safely(ddl, "depot", "new"), [text])
     assert result.endswith(") REFERENCES new.a.b ") and result.count("depot.x") == 60_000
 
 
 def test_literal_rewrite_hits_comments_paths_and_longer_names(spark):
-    text = "CREATE TABLE IF NOT EXISTS old_depot.a.t LOCATION 's3://depot.x' COMMENT 'see TBLPROPERTIES' TBLPROPERTIES ()"
+    text = (
+        "CREATE TABLE IF NOT EXISTS old_depot.a.t LOCATION 's3://depot.x' COMMENT 'see TBLPROPERTIES' TBLPROPERTIES ()"
+    )
     assert apply(spark, lambda ddl: definitions.rewrite_table_literally(ddl, "depot", "new"), [text, None]) == [
         "CREATE TABLE IF NOT EXISTS IF NOT EXISTS old_new.a.t LOCATION 's3://new.x' COMMENT 'see ",
         None,
@@ -78,7 +82,8 @@ def test_safe_rewrite_edits_only_real_clauses(spark):
 
     def both(ddl):
         real = definitions.rewrite_table_safely(ddl, "depot", "new")
-        return F.array(real, definitions.without_location_clause(real), definitions.rewrite_table_safely(real, "depot", "new"))
+        again = definitions.rewrite_table_safely(real, "depot", "new")
+        return F.array(real, definitions.without_location_clause(real), again)
 
     start = f"CREATE TABLE IF NOT EXISTS `new`.a.t {kept}"
     real = f"{start}LOCATION 's3://depot.x'\n"
@@ -102,7 +107,8 @@ def test_legacy_names_get_a_catalog_once(spark):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (definitions.names_read, {"from `A`.b.c JOIN\na.b.C, x.y.z join a.b valid_from q.r.s": ["a.b.c"], "": [], None: None}),
+        (definitions.names_read, {"from `A`.b.c JOIN\na.b.C, x.y.z join a.b valid_from q.r.s": ["a.b.c"]}),
+        (definitions.names_read, {"": [], None: None}),
         (definitions.plain_form, {" SELECT\t`É`\r\n X ": "select É x"}),
         (message_pattern, {"`a'1` 22 'b`' it's 3\nmore": "? # ? it's #", "": "", "\rx": ""}),
         (storage_root, {"s3://b/x://y": "s3://b", "s3://b": "s3://b", "file:///x": "file://", "/x": None, None: None}),

@@ -18,7 +18,7 @@ from tests.support import bag, frame
 NAN = float("nan")
 MIXED = "a string, b double, c array<string>"
 mixed_rows = st.lists(
-    st.tuples(st.sampled_from([None, "", "None"]), st.sampled_from([None, 1.5, NAN]), st.sampled_from([None, [], [None]])),
+    st.tuples(*map(st.sampled_from, ([None, "", "None"], [None, 1.5, NAN], [None, [], [None]]))),
     max_size=25,
 )
 
@@ -31,6 +31,7 @@ def test_diff_equals_counter_subtraction(spark, left, right):
     sides = frame(spark, MIXED, left), frame(spark, MIXED, right)
     assert bag(diff(*sides)) == expected
     assert bag(diff_changed_buckets(*sides, buckets=4)) == expected
+    assert bag(diff_changed_buckets(*sides, ["a"], buckets=2)) == expected
 
 
 def test_columns_are_paired_by_name_however_odd(spark):
@@ -48,9 +49,12 @@ def test_differing_layouts_are_refused(spark, other):
 
 def test_maps_at_any_depth_and_signed_zeros_compare_by_value(spark):
     def rows(entries, zero):
-        return spark.sql(f"SELECT map({entries}) m, array(struct(map(1, map({entries})) AS n)) s, array({zero}) z, {zero} d")
+        nested = f"array(struct(map(1, map({entries})) AS n))"
+        return spark.sql(f"SELECT map({entries}) m, {nested} s, array({zero}) z, {zero} d")
 
-    left, same, other = rows("'a', 1, 'b', NULL", "0D"), rows("'b', NULL, 'a', 1", "-0D"), rows("'a', NULL, 'b', 1", "0D")
+    left = rows("'a', 1, 'b', NULL", "0D")
+    same = rows("'b', NULL, 'a', 1", "-0D")
+    other = rows("'a', NULL, 'b', 1", "0D")
     assert diff(left, same).isEmpty()
     verify_copy(left, same)
     assert diff(left, other).count() == 2
@@ -91,10 +95,13 @@ def test_fingerprints_tell_apart_what_plain_hashes_confuse(spark):
         [{"c": [(None, None)]}],
         [{"c": [("x", None)]}],
         [{"c": [(None, "x")]}],
+        [{"c": [("null", None)]}],
+        [{"d": [1, None]}],
+        [{"d": [None, 1]}],
         [{"t": time}],
         [{"t": time.replace(microsecond=1)}],
     ]
-    schema = "g int, a string, b string, c array<struct<k:string,v:string>>, t timestamp_ntz"
+    schema = "g int, a string, b string, c array<struct<k:string,v:string>>, d array<int>, t timestamp_ntz"
     rows = frame(spark, schema, [row | {"g": g} for g, group in enumerate(groups) for row in group])
     assert fingerprints(rows, ["g"]).select("fingerprint").distinct().count() == len(groups)
     shuffled = rows.select(rows.columns[::-1]).orderBy(F.desc("a")).repartition(3)

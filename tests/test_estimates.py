@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from snapdiff.data import queries
 from snapdiff.runs.forecast import duration_forecast, failure_risk
 from snapdiff.settings import DEFAULTS
-from snapdiff.sources.metastore import Metastore
 from tests.support import bag, named, write_metastore
 
 
@@ -104,7 +103,7 @@ def test_the_sample_holds_about_a_tenth_of_the_keys_and_of_their_differences(spa
 
 
 def with_other_outcomes_for_new_tables(source, log):
-    newer = source.tables.where("created >= timestamp_ntz'2024-01-01'").selectExpr("table_schema", "table_name", "true AS newer")
+    newer = source.tables.where("year(created) >= 2024").selectExpr("table_schema", "table_name", "true AS newer")
     return log.join(newer, ["table_schema", "table_name"], "left").withColumns(
         {"error": F.expr("if(newer, NULL, error)"), "duration_ms": F.expr("if(newer, 5, duration_ms)")}
     )
@@ -122,7 +121,8 @@ def test_durations_are_forecast_better_than_by_any_constant(spark, medium_tables
     source, replica = DEFAULTS.open_both(spark, medium_tables)
     scored = duration_forecast(source, replica.log, DEFAULTS.train_before).collect()
     median = statistics.median(row.actual_ms for row in scored)
-    model, constant = (sum(abs(math.log((guess or r.predicted_ms) / r.actual_ms)) for r in scored) for guess in (None, median))
+    model = sum(abs(math.log(row.predicted_ms / row.actual_ms)) for row in scored)
+    constant = sum(abs(math.log(median / row.actual_ms)) for row in scored)
     assert len(scored) >= 50 and model <= 0.6 * constant
 
 
@@ -130,13 +130,15 @@ def test_durations_are_forecast_better_than_by_any_constant(spark, medium_tables
 def test_the_log_of_scored_tables_does_not_influence_their_forecast(spark, medium_tables, forecast):
     source, replica = DEFAULTS.open_both(spark, medium_tables)
     logs = replica.log, with_other_outcomes_for_new_tables(source, replica.log)
-    real, altered = ({row[:2]: row[3] for row in forecast(source, log, DEFAULTS.train_before).collect()} for log in logs)
+    results = (forecast(source, log, DEFAULTS.train_before).collect() for log in logs)
+    real, altered = ({row[:2]: row[3] for row in rows} for rows in results)
     assert {table: altered[table] for table in real} == pytest.approx(real)
 
 
 @pytest.mark.parametrize("train_before", [DEFAULTS.train_before, datetime(2000, 1, 1)], ids=["trained", "untrained"])
 def test_forecasts_cope_with_missing_values_and_missing_history(spark, awkward_tables, train_before):
-    source, log = Metastore(spark, awkward_tables).catalog("depot"), Metastore(spark, awkward_tables).catalog("depot_new").log
+    source, replica = DEFAULTS.open_both(spark, awkward_tables)
+    log = replica.log
     risks = [row.risk for row in failure_risk(source, log, train_before).collect()]
     durations = [row.predicted_ms for row in duration_forecast(source, log, train_before).collect()]
     assert risks and all(0 <= risk <= 1 for risk in risks)

@@ -58,9 +58,13 @@ def graph(spark, links):
 
 def test_reachable_and_nearest_targets(graph, links):
     labels = graph.where("target % 5 = 0").selectExpr("*", "1 AS hops")
-    reached = {node: sorted((hops, t) for t, hops in found.items() if t % 5 == 0) for node, found in distances(links).items()}
+    reached = {
+        node: sorted((hops, target) for target, hops in found.items() if target % 5 == 0)
+        for node, found in distances(links).items()
+    }
     assert bag(paths.reachable(graph, labels)) == bag((n, t, hops) for n, found in reached.items() for hops, t in found)
-    assert bag(paths.nearest(graph, labels)) == bag((n, t, hops) for n, found in reached.items() for hops, t in found[:1])
+    closest = [(node, target, hops) for node, found in reached.items() for hops, target in found[:1]]
+    assert bag(paths.nearest(graph, labels)) == bag(closest)
 
 
 def test_levels_are_longest_chains_and_null_before_cycles(graph, links):
@@ -71,7 +75,11 @@ def test_levels_are_longest_chains_and_null_before_cycles(graph, links):
     def level(node):
         return 1 + max(map(level, neighbours[node])) if node in neighbours else 0
 
-    assert bag(paths.levels(graph)) == bag((n, None if on_cycle & found.keys() else level(n)) for n, found in reached.items())
+    expected = [(node, None if on_cycle & found.keys() else level(node)) for node, found in reached.items()]
+    assert bag(paths.levels(graph)) == bag(expected)
+    for limit in (0, 4):
+        capped = [(node, found if found and found <= limit else None) for node, found in expected]
+        assert bag(paths.levels(graph, up_to=limit)) == bag(capped)
 
 
 def test_connected_components(graph, links):

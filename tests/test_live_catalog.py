@@ -5,17 +5,21 @@ from functools import partial
 import pytest
 
 from snapdiff.backup.captures import capture_failures, restorable_tables
+from snapdiff.backup.catalog import FAILURES, open_backup
 from snapdiff.backup.export import export_metastore, list_legacy_views
+from snapdiff.cli import main
 from snapdiff.dependencies.links import foreign_key_links
-from snapdiff.plans.restore import restore_script
+from snapdiff.plans.restore import restore_script, table_statements
 from snapdiff.plans.script import Target
-from snapdiff.runs.apply import apply_script, live, unresolved
+from snapdiff.plans.teardown import teardown_script
+from snapdiff.runs.apply import apply_script, apply_teardown, live, unresolved
 from snapdiff.runs.queries import apply_restore_script
 from snapdiff.sources.endpoint import Endpoint
 from snapdiff.sources.information_schema import information_schema
 from snapdiff.sources.metastore import Metastore
-from tests.fake_endpoint import FakeConnection
-from tests.support import bag, external_tables, metastore
+from snapdiff.sources.schemas import SCHEMAS
+from tests.fake_endpoint import AnsweringConnection, FolderConnection
+from tests.support import bag, external_tables, frame, metastore, named
 
 
 def test_failures_are_recorded_and_tables_retried_four_times(spark, tmp_path):
@@ -27,7 +31,7 @@ def test_failures_are_recorded_and_tables_retried_four_times(spark, tmp_path):
         meta_catalogs=[{"catalog_name": "c", "catalog_owner": "ann"}],
         meta_privileges=[("c", "s", name, "TABLE", "bo", "SELECT", "ann", "NONE") for name in ("t1", "absent")],
     )
-    endpoint = Endpoint(partial(FakeConnection, str(tmp_path)), connections=2)
+    endpoint = Endpoint(partial(FolderConnection, str(tmp_path)), connections=2)
     log = apply_script(restore_script(store.catalog("c"), Target("new")), live(endpoint))
 
     assert {path.name for path in tmp_path.glob("new*")} == {"new", "new.s.t1", "new.s.t2", "new.s.t3", "new.s.t4"}
@@ -38,11 +42,30 @@ def test_failures_are_recorded_and_tables_retried_four_times(spark, tmp_path):
     )
 
 
+def test_a_refused_drop_is_repeated_after_taking_the_table_over(spark, tmp_path):
+    for name, state in {"c": "", "c.s": "", "c.s.mine": "", "c.s.theirs": "locked"}.items():
+        (tmp_path / name).write_text(state)
+    store = metastore(
+        spark,
+        tmp_path / "in",
+        meta_schemata=[{"catalog_name": "c", "schema_name": "s"}],
+        meta_tables=[named(f"c.s.{name}", table_type="MANAGED") for name in ("mine", "theirs", "gone")],
+    )
+    endpoint = Endpoint(partial(FolderConnection, str(tmp_path)), connections=2)
+    log = apply_teardown(teardown_script(store.catalog("c"), "ann"), live(endpoint))
+
+    assert not list(tmp_path.glob("c*"))
+    assert bag(log.where("attempt = 1").select("statement", "error")) == bag(
+        [("ALTER TABLE c.s.theirs SET OWNER TO `ann`", None), ("DROP TABLE IF EXISTS c.s.theirs", None)]
+    )
+    assert bag(unresolved(log).select("error")) == bag([("c.s.gone not found",)])
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
 def test_the_dry_run_equals_a_statement_by_statement_replay(spark, request, tables):
     folder = request.getfixturevalue(tables)
     source = Metastore(spark, folder).catalog("depot")
-    links = [(node[1:], target[1:]) for node, target in foreign_key_links(source.constraints).collect() if node != target]
+    links = [(node[1:], to[1:]) for node, to in foreign_key_links(source.constraints).collect() if node != to]
     script = restore_script(source, Target("depot_new")).collect()
 
     def path(row):
@@ -53,11 +76,14 @@ def test_the_dry_run_equals_a_statement_by_statement_replay(spark, request, tabl
             return [path(row)]
         return [path(row)[:-1], *(target for node, target in links if node == path(row))] if path(row) else []
 
+    def exists(name):
+        return name in existing or name[:1] == ("information_schema",)
+
     existing, expected = {("default",)}, []
     for step in range(1, 10):
         pending = [row for row in script if row.step == step]
         for attempt in range(5 if step == 7 else 1):
-            failed = [row for row in pending if any(n not in existing and n[:1] != ("information_schema",) for n in needs(row))]
+            failed = [row for row in pending if not all(map(exists, needs(row)))]
             expected += [(step, row.object_name, row.principal, attempt, row in failed) for row in pending]
             existing |= {path(row) for row in pending if row not in failed}
             pending = failed
@@ -65,25 +91,34 @@ def test_the_dry_run_equals_a_statement_by_statement_replay(spark, request, tabl
     assert bag(log.selectExpr("step", "object_name", "principal", "attempt", "error IS NOT NULL")) == bag(expected)
 
 
-def test_a_live_metastore_is_exported_in_the_form_that_backups_read(spark, tmp_path):
+@pytest.fixture(scope="module")
+def described(spark):
+    """The name of a schema that holds the views of a small information schema."""
     name = "'c' table_catalog, 's' table_schema"
     key = "'c' constraint_catalog, 's' constraint_schema"
     granted = "'bo' grantee, 'SELECT' privilege_type"
+    external = "'EXTERNAL' table_type, 'CSV' data_source_format, 'ann' table_owner"
+    referenced = "'c' unique_constraint_catalog, 's' unique_constraint_schema, 'pk' unique_constraint_name"
     views = {
         "catalogs": "'c' catalog_name, timestamp'2025-01-01 00:00:00Z' created",
         "schemata": "'c' catalog_name, 's' schema_name",
-        "tables": f"{name}, explode(array('a-b', 'locked')) table_name, 'EXTERNAL' table_type, 'CSV' data_source_format",
+        "tables": f"{name}, explode(array('a-b', 'locked')) table_name, {external}",
         "views": f"{name}, 'v' table_name",
         "columns": f"{name}, 'a-b' table_name",
         "catalog_privileges": f"'c' catalog_name, {granted}",
         "schema_privileges": f"'c' catalog_name, 's' schema_name, {granted}",
         "table_privileges": f"{name}, 'a-b' table_name, {granted}",
         "table_constraints": f"{key}, explode(array('pk', 'fk')) constraint_name",
-        "referential_constraints": f"{key}, 'fk' constraint_name, {key.replace(' con', ' unique_con')}, 'pk' unique_constraint_name",
+        "referential_constraints": f"{key}, 'fk' constraint_name, {referenced}",
+        "table_tags": "'c' catalog_name, 'gold' tag_name",
     }
     spark.sql("CREATE SCHEMA described")
     for view, columns in views.items():
         spark.sql(f"CREATE VIEW described.{view} AS SELECT {columns}")
+    return "described"
+
+
+def test_a_live_metastore_is_exported_in_the_form_that_backups_read(spark, described, tmp_path):
     answers = {
         "DESCRIBE EXTENDED c.s.`a-b`": [("id", "int", None), ("", None, None), ("Location", "s3://b/t", "")],
         "SHOW CREATE TABLE c.s.`a-b`": [("CREATE TABLE t",)],
@@ -92,17 +127,40 @@ def test_a_live_metastore_is_exported_in_the_form_that_backups_read(spark, tmp_p
         "SHOW VIEWS IN old.empty": [],
         "SHOW CREATE TABLE old.d.v": [("CREATE VIEW d.v",)],
     }
-    endpoint = Endpoint(partial(FakeConnection, answers=answers), connections=2)
-    exported = export_metastore(information_schema(spark, "described"), endpoint, str(tmp_path), legacy_catalog="old")
+    endpoint = Endpoint(partial(AnsweringConnection, answers), connections=2)
+    exported = export_metastore(information_schema(spark, described), endpoint, str(tmp_path), legacy_catalog="old")
 
     catalog = exported.catalog("c")
-    assert bag(restorable_tables(catalog).select("storage_sub_directory", "ddl")) == bag([("s3://b/t", "CREATE TABLE t")])
+    restorable = restorable_tables(catalog).select("storage_sub_directory", "ddl")
+    assert bag(restorable) == bag([("s3://b/t", "CREATE TABLE t")])
     assert bag(capture_failures(catalog).selectExpr("table_name", "error IS NOT NULL")) == bag([("locked", True)])
     assert bag(catalog.catalogs.selectExpr("string(created)")) == bag([("2025-01-01 00:00:00",)])
     assert bag(catalog.privileges.select("object_type", "schema_name", "table_name")) == bag(
         [("CATALOG", None, None), ("SCHEMA", "s", None), ("TABLE", "s", "a-b")]
     )
-    assert bag(catalog.constraints.select("constraint_name", "unique_constraint_name")) == bag([("pk", None), ("fk", "pk")])
+    keys = catalog.constraints.select("constraint_name", "unique_constraint_name")
+    assert bag(keys) == bag([("pk", None), ("fk", "pk")])
+    assert bag(catalog.metadata()["meta_table_tags"]) == bag([("c", "gold")])
     assert bag(exported.legacy_views) == bag([("d", "v", False, "CREATE VIEW d.v"), ("d", "scratch", True, None)])
     with pytest.raises(Exception, match="SHOW DATABASES IN unknown"):
         list_legacy_views(spark, endpoint, "unknown")
+
+
+def test_a_dump_in_another_format_becomes_a_backup_that_can_be_restored(spark, described, tmp_path):
+    dump = {view.name: spark.table(f"{described}.{view.name}") for view in spark.catalog.listTables(described)}
+    external = {"table_type": "EXTERNAL", "data_source_format": "CSV", "ddl": "CREATE TABLE c.s.t (a INT)"}
+    tables = [
+        named("c.s.t", storage_sub_directory="s3://b/t", **external),
+        named("c.s.locked", storage_sub_directory="ERROR", **external),
+        named("c.information_schema.table_tags", table_type="VIEW", ddl="None"),
+    ]
+    dump["tables"] = dump["unrelated"] = frame(spark, f"{SCHEMAS['meta_tables']}, ddl string", tables)
+    for view, rows in dump.items():
+        rows.write.orc(f"{tmp_path}/dump/{view}")
+
+    assert main(f"import-backup --dump {tmp_path}/dump --format orc --catalog c --backup {tmp_path}/out".split()) == 0
+    backup = open_backup(spark, f"{tmp_path}/out")
+    assert backup.metadata_names()[7:] == ["meta_table_tags"]
+    assert bag(backup.read(FAILURES).select("table_name")) == bag([("locked",)])
+    statements = table_statements(backup, Target("new")).select("statement")
+    assert bag(statements) == bag([("CREATE TABLE IF NOT EXISTS new.s.t (a INT)",)])

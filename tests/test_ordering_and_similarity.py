@@ -28,7 +28,8 @@ def test_runs_do_not_depend_on_where_blocks_are_cut(spark, blocks):
         for number, (group, following) in enumerate(itertools.zip_longest(groups, groups[1:]), start=1):
             expected.append((key, *group[0], number, len(group), following and (following[0][0],)))
     rng.shuffle(rows)
-    with spark_settings(spark, {"spark.sql.shuffle.partitions": blocks, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    settings = {"spark.sql.shuffle.partitions": blocks, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with spark_settings(spark, settings):
         result = runs(frame(spark, "key string, time int, value string", rows), ["key"], ["time"], "value")
     assert bag(result) == bag(expected)
 
@@ -36,10 +37,12 @@ def test_runs_do_not_depend_on_where_blocks_are_cut(spark, blocks):
 @pytest.mark.parametrize("percent", [1, 50, 95, 100])
 def test_exact_percentile(spark, percent):
     rng = random.Random(5)
-    groups = {size: [rng.choice([0, 7, rng.randrange(-(10**6), 10**6)]) for _ in range(size)] for size in (1, 19, 20, 21, 400)}
+    sizes = (1, 19, 20, 21, 400)
+    groups = {size: [rng.choice([0, 7, rng.randrange(-(10**6), 10**6)]) for _ in range(size)] for size in sizes}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(0, None)]
     result = exact_percentile(frame(spark, "key int, value bigint", rows), ["key"], "value", percent, "p")
-    assert dict(result.collect()) == {n: sorted(v)[math.ceil(Fraction(n * percent, 100)) - 1] for n, v in groups.items()}
+    expected = {size: sorted(groups[size])[math.ceil(Fraction(size * percent, 100)) - 1] for size in sizes}
+    assert dict(result.collect()) == expected
 
 
 @pytest.mark.parametrize("threshold", ["0.5", "0.8", "1"])
@@ -47,14 +50,16 @@ def test_similar_sets_finds_exactly_the_similar_pairs(spark, threshold):
     rng = random.Random(9)
     templates = [set(rng.sample(range(60), size)) for size in (1, 4, 5, 9, 10, 40)]
 
-    def variants():
-        return [{m for m in rng.choice(templates) if rng.random() < 0.9} | set(rng.sample(range(60), rng.randrange(2))) for _ in range(70)]
+    def variant():
+        kept = {member for member in rng.choice(templates) if rng.random() < 0.9}
+        return kept | set(rng.sample(range(60), rng.randrange(2)))
 
-    left, right = variants(), variants()
+    left, right = [variant() for _ in range(70)], [variant() for _ in range(70)]
     expected = [
         (i, j, len(a & b) / len(a | b))
         for (i, a), (j, b) in itertools.product(enumerate(left), enumerate(right))
         if a and Fraction(len(a & b), len(a | b)) >= Fraction(threshold)
     ]
-    sides = (frame(spark, "id int, member int", [(i, m) for i, s in enumerate(side) for m in s]) for side in (left, right))
+    rows = ([(n, member) for n, members in enumerate(side) for member in members] for side in (left, right))
+    sides = (frame(spark, "id int, member int", side) for side in rows)
     assert expected and bag(similar_sets(*sides, float(threshold))) == bag(expected)

@@ -1,17 +1,37 @@
-"""Every query that SQL can state must agree with that SQL, on ordinary, awkward and empty tables."""
+"""Every query that SQL can state must agree with that SQL, on ordinary, awkward and empty tables.
 
+The SQL of a query is the constant of the same name, in capitals, in the `sql` module beside the query's module.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark import inheritable_thread_target
 
-from snapdiff.cli import ready_made_queries
+from snapdiff.queries import ready_made_queries
 from tests.support import bag, duck
 
 QUERIES = ready_made_queries()
+# These have no single right result, or none that SQL states well; other test files check them.
+WITHOUT_SQL = {
+    "apply_restore_script",
+    "approx_distinct_check",
+    "approx_quantile_check",
+    "approx_row_overlap",
+    "deferred_foreign_keys",
+    "full_restore_script",
+    "partition_fingerprints",
+    "recovery_drill",
+    "restore_duration_forecast",
+    "restore_failure_risk",
+    "safe_table_definitions",
+    "sampled_copy_check",
+}
 STATEMENTS = {
-    name: statement
+    name: getattr(import_module(query.__module__.replace(".queries", ".sql")), name.upper())
     for name, query in QUERIES.items()
-    if (statement := getattr(import_module(query.__module__.replace(".queries", ".sql")), name.upper(), None))
+    if name not in WITHOUT_SQL
 }
 CASES = [
     (name, tables)
@@ -22,11 +42,29 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def running(spark, request):
+    """Starts the selected cases side by side, since one alone is too small to keep Spark busy."""
+
+    def run(name, folder):
+        result = QUERIES[name](spark, folder)
+        return result.columns, bag(result)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            inheritable_thread_target(spark)(run), case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("name", "tables"), CASES)
-def test_query_agrees_with_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder)
-    with duck(folder) as connection:
+def test_query_agrees_with_its_sql(request, running, name, tables):
+    columns, rows = running[name, tables].result()
+    with duck(request.getfixturevalue(tables)) as connection:
         expected = connection.sql(STATEMENTS[name])
-        assert result.columns == expected.columns
-        assert bag(result) == bag(expected.fetchall())
+        assert columns == expected.columns
+        assert rows == bag(expected.fetchall())

@@ -8,8 +8,8 @@ import pytest
 
 from snapdiff.backup.catalog import backup_catalog, open_backup
 from snapdiff.drift.catalog import VOLATILE, compare_with_backup
-from snapdiff.plans.queries import safe_table_definitions
 from snapdiff.plans.prerequisites import split_by_readiness
+from snapdiff.plans.queries import safe_table_definitions
 from snapdiff.plans.restore import plan_restore, restore_script, table_statements
 from snapdiff.plans.script import Target
 from snapdiff.plans.teardown import teardown_script
@@ -17,7 +17,7 @@ from snapdiff.plans.trial import prepare_trial_catalog
 from snapdiff.plans.views import view_statements
 from snapdiff.runs.drill import recovery_drill
 from snapdiff.sources.metastore import Metastore
-from snapdiff.sources.snapshot import IncompleteSnapshotError, Snapshot
+from snapdiff.sources.snapshot import IncompleteSnapshotError, SnapshotWriter
 from snapdiff.sources.stored import StoredTable, load
 from tests.support import bag, external_tables, foreign_keys, frame, metastore, named, spark_settings
 
@@ -54,7 +54,7 @@ def test_the_script_is_saved_in_step_order_and_the_other_tables_as_errors(spark,
 
 
 def test_an_incomplete_backup_is_neither_restored_nor_compared(spark, source, tmp_path):
-    Snapshot(spark, str(tmp_path)).begin("depot")
+    SnapshotWriter(spark, str(tmp_path), "depot")
     with pytest.raises(IncompleteSnapshotError):
         plan_restore(spark, str(tmp_path), Target("new"), f"{tmp_path}/out")
     with pytest.raises(IncompleteSnapshotError):
@@ -70,7 +70,8 @@ def test_safe_definitions_lose_only_their_properties_and_location(spark, medium_
     for schema, name, statement, test_statement in rows:
         original = re.sub(r"(?ms)^TBLPROPERTIES \(.*", "", originals[schema, name])
         assert re.match(r"CREATE TABLE IF NOT EXISTS `?depot_new`?\.", statement)
-        assert statement.replace("depot_new", "depot").replace("IF NOT EXISTS ", "") == original.replace("IF NOT EXISTS ", "")
+        undone = statement.replace("depot_new", "depot").replace("IF NOT EXISTS ", "")
+        assert undone == original.replace("IF NOT EXISTS ", "")
         assert test_statement == re.sub(r"(?m)^LOCATION '.*'\s*", "", statement)
 
 
@@ -84,7 +85,8 @@ def test_a_definition_shown_by_spark_recreates_the_table_over_the_same_files(spa
     schema, ddl = spark.table("round_trip.t").schema, spark.sql("SHOW CREATE TABLE round_trip.t").first()[0]
     spark.sql("DROP TABLE round_trip.t")
 
-    store = metastore(spark, tmp_path / "in", **external_tables({"depot.round_trip.t": ddl.replace("spark_catalog", "depot")}))
+    captured = external_tables({"depot.round_trip.t": ddl.replace("spark_catalog", "depot")})
+    store = metastore(spark, tmp_path / "in", **captured)
     [row] = table_statements(store.catalog("depot"), Target("spark_catalog", test=False)).collect()
     for _ in range(2):
         spark.sql(row.statement)
@@ -93,9 +95,14 @@ def test_a_definition_shown_by_spark_recreates_the_table_over_the_same_files(spa
 
 def test_teardown_quotes_awkward_names_by_default(spark, tmp_path):
     refusal = named("c.s.a-b", statement_type="DROP_TABLE", error="PERMISSION_DENIED")
-    store = metastore(spark, tmp_path, meta_tables=[named("c.s.a-b", table_type="MANAGED")], statement_log=[refusal] * 2)
+    tables = [named("c.s.a-b", table_type="MANAGED")]
+    store = metastore(spark, tmp_path, meta_tables=tables, statement_log=[refusal] * 2)
     assert bag(teardown_script(store.catalog("c"), "o`neil").select("step", "statement")) == bag(
-        [(1, "ALTER TABLE c.s.`a-b` SET OWNER TO `o``neil`"), (2, "DROP TABLE IF EXISTS c.s.`a-b`"), (4, "DROP CATALOG c")]
+        [
+            (1, "ALTER TABLE c.s.`a-b` SET OWNER TO `o``neil`"),
+            (2, "DROP TABLE IF EXISTS c.s.`a-b`"),
+            (4, "DROP CATALOG c"),
+        ]
     )
 
 
@@ -107,11 +114,13 @@ def test_the_quarantine_is_written_even_when_all_is_ready(spark, tmp_path):
 
 
 def test_the_trial_table_is_external_partitioned_and_filled_by_name(spark, tmp_path):
-    rows = frame(spark, "month int, year int, age int, other int, name string, id bigint", [(13, None, 30, 0, "", 1)] * 2)
+    columns = "month int, year int, age int, other int, name string, id bigint"
+    rows = frame(spark, columns, [(13, None, 30, 0, "", 1)] * 2)
     table = prepare_trial_catalog(rows, "spark_catalog", str(tmp_path), "ann", schema="trial")
     assert bag(table) == bag([(1, "", 30, None, 13)] * 2)
     assert spark.catalog.getTable("trial.test_external_table").tableType == "EXTERNAL"
-    assert [c.name for c in spark.catalog.listColumns("trial.test_external_table") if c.isPartition] == ["year", "month"]
+    declared = spark.catalog.listColumns("trial.test_external_table")
+    assert [column.name for column in declared if column.isPartition] == ["year", "month"]
     assert [row.statement for row in load(spark, f"{tmp_path}/script").orderBy("step").collect()] == [
         "CREATE CATALOG IF NOT EXISTS spark_catalog",
         "ALTER CATALOG spark_catalog SET OWNER to `ann`",

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from snapdiff.operators.combine import run_together
 from snapdiff.sources import stored
 from snapdiff.sources.keyed import KeyedTable
 from snapdiff.sources.partitioned import PartitionedTable
-from snapdiff.sources.scratch import LoopState, new_folder
-from snapdiff.sources.snapshot import IncompleteSnapshotError, Snapshot
+from snapdiff.sources.scratch import LoopState, cleaning_up, materialize, new_folder
+from snapdiff.sources.snapshot import IncompleteSnapshotError, Snapshot, save_snapshot
 from snapdiff.sources.stored import StoredTable
 from tests.support import bag, data_files, failing, frame
 
@@ -47,7 +48,8 @@ def test_append_matches_columns_by_name_and_refuses_other_types(spark, tmp_path)
 
 
 def test_any_text_survives_as_a_partition_value(spark, tmp_path):
-    keys = [None, "", "~", "~~", "__HIVE_DEFAULT_PARTITION__", "007", "a/b=c", "a%2Fb", "a+b c", "集計", "A", "a", "\n", "*"]
+    like_null = [None, "", "~", "~~", "__HIVE_DEFAULT_PARTITION__"]
+    keys = [*like_null, "007", "a/b=c", "a%2Fb", "a+b c", "集計", "A", "a", "\n", "*"]
     rows = [(key, n) for n, key in enumerate(keys)]
     assert bag(stored.save(frame(spark, PAIRS, rows), str(tmp_path), partition_by=["k"])) == bag(rows)
 
@@ -71,6 +73,16 @@ def test_partitions_are_replaced_added_and_removed_without_touching_others(spark
     assert table.data.superseded() == [table.data.folder(1)]
 
 
+def test_the_files_of_a_replaced_partition_are_not_opened(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), ["k"])
+    table.write(frame(spark, PAIRS, [("kept", 1), ("replaced", 2)]))
+    [outdated] = tmp_path.glob("data/*/k=replaced/*.parquet")
+    table.write(frame(spark, PAIRS, [("replaced", 3)]))
+    outdated.write_text("corruption made up for the test")
+    assert bag(table.read()) == bag([("kept", 1), ("replaced", 3)])
+    assert bag(table.read(only=frame(spark, "k string", [("kept",)]))) == bag([("kept", 1)])
+
+
 def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
     table, expected = KeyedTable(spark, str(tmp_path), ["k"], keep="v > 0"), {}
@@ -83,30 +95,41 @@ def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
 
 def test_a_stopped_snapshot_is_refused_and_then_resumed(spark, tmp_path):
     old, new = frame(spark, PAIRS, [("a", 1)]), frame(spark, PAIRS, [("b", 2), ("b", 2)])
-    snapshot = Snapshot(spark, str(tmp_path))
+    location = str(tmp_path)
     with pytest.raises(IncompleteSnapshotError):
-        snapshot.open()
-    snapshot.save("shop", {"first": old, "second": old})
+        Snapshot(spark, location)
+    save_snapshot(spark, {"first": old, "second": old}, location, "shop")
     with pytest.raises(Exception, match="made up"):
-        snapshot.save("shop", {"first": new, "second": failing(new, "v")})
+        save_snapshot(spark, {"first": new, "second": failing(new, "v")}, location, "shop")
 
     with pytest.raises(IncompleteSnapshotError):
-        snapshot.open()
-    assert bag(snapshot.open(last_complete=True)[1]("first")) == bag(old)
+        Snapshot(spark, location)
+    assert bag(Snapshot(spark, location, last_complete=True).read("first")) == bag(old)
     with pytest.raises(ValueError):
-        snapshot.save("another", {"first": old}, resume=True)
+        save_snapshot(spark, {"first": old}, location, "another", resume=True)
 
     finished = data_files(tmp_path / "first")
-    manifest = Snapshot(spark, str(tmp_path)).save("shop", {"first": new, "second": new}, resume=True)
+    manifest = save_snapshot(spark, {"first": new, "second": new}, location, "shop", resume=True)
     assert bag(manifest) == bag([("first", 2, True), ("second", 2, False)])
     assert data_files(tmp_path / "first") == finished
-    assert bag(snapshot.open()[1]("second")) == bag(new)
+    assert bag(Snapshot(spark, location).read("second")) == bag(new)
 
 
 def test_resuming_a_complete_snapshot_takes_a_new_one(spark, tmp_path):
-    snapshot = Snapshot(spark, str(tmp_path))
-    snapshot.save("shop", {"only": spark.range(1)})
-    assert bag(snapshot.save("shop", {"only": spark.range(3)}, resume=True)) == bag([("only", 3, False)])
+    save_snapshot(spark, {"only": spark.range(1)}, str(tmp_path), "shop")
+    manifest = save_snapshot(spark, {"only": spark.range(3)}, str(tmp_path), "shop", resume=True)
+    assert bag(manifest) == bag([("only", 3, False)])
+
+
+def test_cleaning_up_removes_just_the_scratch_folders_made_in_its_block(spark):
+    def files_of_new_table(label):
+        return [Path(name.removeprefix("file://")) for name in materialize(spark.range(1), label).inputFiles()]
+
+    earlier = files_of_new_table("earlier")
+    with cleaning_up(spark):
+        inside = files_of_new_table("inside") + run_together(spark, files_of_new_table, ["thread"])["thread"]
+        assert all(file.exists() for file in inside)
+    assert all(file.exists() for file in earlier) and not any(file.exists() for file in inside)
 
 
 def test_a_loop_keeps_only_its_last_state(spark):
@@ -123,6 +146,7 @@ def test_scratch_folders_on_a_cluster_need_the_shared_setting():
         context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
         return SimpleNamespace(conf=settings, sparkContext=context)
 
-    assert new_folder(cluster({"spark.checkpoint.dir": "hdfs://shared/"}), "x").startswith("hdfs://shared/snapdiff-app/x-")
+    folder = new_folder(cluster({"spark.checkpoint.dir": "hdfs://shared/"}), "x")
+    assert folder.startswith("hdfs://shared/snapdiff-app/x-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         new_folder(cluster({}), "x")
