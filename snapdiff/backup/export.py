@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.functions.statements import dotted, identifier, text
 from snapdiff.model import OBJECT
-from snapdiff.operators.combine import run_together, union_all
+from snapdiff.operators.combine import union_all
 from snapdiff.sources.endpoint import Endpoint
 from snapdiff.sources.metastore import Metastore, Relations
-from snapdiff.sources.schemas import SCHEMAS
+from snapdiff.sources.schemas import SCHEMAS, no_rows
 
 
 def _ask(endpoint: Endpoint, rows: DataFrame, question: str, *levels: Column | str) -> DataFrame:
@@ -66,18 +66,14 @@ def export_metastore(live: Relations, endpoint: Endpoint, folder: str, legacy_ca
     """Write the metadata relations and the answers about their objects to a new folder, with an empty log."""
     spark = live.spark
     exported = Metastore(spark, folder)
-
-    def write(relations: dict[str, DataFrame]) -> None:
-        run_together(spark, lambda name: relations[name].write.parquet(f"{folder}/{name}.parquet"), relations)
-
-    write(live.metadata())
+    exported.add(live.metadata())
     objects = exported.read_whole("meta_tables").where(in_user_schema())
     answers = {
         "describe_rows": describe_tables(objects.where("table_type <> 'VIEW'"), endpoint),
         "ddl_captures": capture_definitions(objects, endpoint),
-        "statement_log": spark.createDataFrame([], SCHEMAS["statement_log"]),
+        "statement_log": no_rows(spark, SCHEMAS["statement_log"]),
     }
     if legacy_catalog:
         answers["legacy_views"] = list_legacy_views(spark, endpoint, legacy_catalog)
-    write(answers)
+    exported.add(answers)
     return exported

@@ -13,6 +13,11 @@ from snapdiff.operators.joins import side_by_side
 from snapdiff.operators.ordering import runs
 from snapdiff.sources.keyed import KeyedTable
 from snapdiff.sources.metastore import Catalog
+from snapdiff.sources.schemas import OBJECT_COLUMNS
+
+_STORED_DEFINITION = (
+    f"{OBJECT_COLUMNS}, captured_at timestamp_ntz, capture_id bigint, ddl string, change string, upsert int"
+)
 
 
 def _successful(captures: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ class DefinitionBackup:
     """The latest definition of every object. An upsert writes only those that are new or have changed."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, OBJECT)
+        self.table = KeyedTable(spark, path, _STORED_DEFINITION, OBJECT)
 
     def _upserts_done(self) -> int:
         return self.table.stored.notes().get("upserts", 0)
@@ -84,7 +89,7 @@ class DefinitionBackup:
         columns = [*OBJECT, *CAPTURE_ORDER, "ddl"]
         arriving = latest_captures(_successful(captures)).select(columns)
         number = self._upserts_done() + 1
-        stored = self.table.read().select(columns) if number > 1 else arriving.limit(0)
+        stored = self.table.read().select(columns)
         newer = "(new.captured_at, new.capture_id) > (old.captured_at, old.capture_id)"
         changes = (
             side_by_side(stored, arriving, OBJECT, "right")

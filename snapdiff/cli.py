@@ -52,7 +52,7 @@ _OPTIONS = {
     "--location": {"required": True, "help": "folder in which the job keeps its data"},
     "--output": {"required": True, "help": "folder for the results"},
     "--script": {"required": True, "help": "folder of a saved script"},
-    "--user": {"required": True, "help": "the user on whose behalf statements run"},
+    "--user": {"help": "the user on whose behalf statements run (default: the session's user)"},
     "--information-schema": {"required": True, "help": "the schema in which the metastore describes itself"},
     "--dump": {"required": True, "help": "folder with one subfolder per view of an information schema"},
     "--format": {"default": "parquet", "help": "the format of the dump, such as delta (default: %(default)s)"},
@@ -93,6 +93,10 @@ def _catalog(spark: SparkSession, args: Arguments) -> Catalog:
     return Metastore(spark, args.metastore).catalog(args.catalog)
 
 
+def _user(spark: SparkSession, args: Arguments) -> str:
+    return args.user or spark.sql("SELECT current_user()").first()[0]
+
+
 def _endpoint(args: Arguments) -> Endpoint:
     return Endpoint(resolve_name(args.connect), args.connections)
 
@@ -117,7 +121,8 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 @_job("prepare", "--metastore", "--catalog", "--location", "--user")
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Set up a test schema with a partitioned external table."""
-    _show(prepare_trial_catalog(Metastore(spark, args.metastore).rows, args.catalog, args.location, args.user))
+    rows = Metastore(spark, args.metastore).rows
+    _show(prepare_trial_catalog(rows, args.catalog, args.location, _user(spark, args)))
 
 
 @_job("backup", "--metastore", "--catalog", "--backup", "--resume", "--fingerprint")
@@ -155,7 +160,7 @@ def _audit(spark: SparkSession, args: Arguments) -> int:
 @_job("teardown", "--metastore", "--catalog", "--user", "--output", "--literal")
 def _teardown(spark: SparkSession, args: Arguments) -> None:
     """Script the removal of a catalog."""
-    _show(plan_teardown(_catalog(spark, args), args.user, args.output, args.literal))
+    _show(plan_teardown(_catalog(spark, args), _user(spark, args), args.output, args.literal))
 
 
 @_job("restore", "--backup", "--replica", "--output", "--managed-location", "--with-locations", "--literal")
@@ -216,7 +221,7 @@ def _compare_backups(spark: SparkSession, args: Arguments) -> int:
 def _drill(spark: SparkSession, args: Arguments) -> None:
     """Rehearse losing and recovering a catalog."""
     target = Target(args.replica, args.managed_location, test=False)
-    _show(recovery_drill(_catalog(spark, args), target, args.user, args.output))
+    _show(recovery_drill(_catalog(spark, args), target, _user(spark, args), args.output))
 
 
 @_job("copy-managed", "--metastore", "--catalog", "--replica", "--location")

@@ -9,6 +9,7 @@ from snapdiff.data import compare, repair, transfer
 from snapdiff.data.transfer import PARTITION
 from snapdiff.model import OBJECT, PLACEHOLDER, TABLE
 from snapdiff.operators import changes, diff, fingerprints, profile, sketches
+from snapdiff.operators.combine import run_together
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.partitioned import PartitionedTable
@@ -103,8 +104,7 @@ def copy_managed_tables(spark: SparkSession, data_dir: str, settings: Settings =
 
 def backup_data_tables(spark: SparkSession, data_dir: str, tables: Sequence[str] = DATA_TABLES) -> DataFrame:
     """Snapshot some tables of the folder, check each against its source, and show the manifest."""
-    folder = Metastore(spark, data_dir)
-    sources = {name: folder.read_whole(name) for name in tables}
+    sources = run_together(spark, Metastore(spark, data_dir).read_whole, tables)
     manifest = transfer.snapshot_tables(spark, sources, new_folder(spark, "tables"))
     return manifest.select("relation", "n_rows", "column_names", "n_different")
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from snapdiff.model import TABLE
 from snapdiff.operators.combine import run_together, union_named
 from snapdiff.operators.diff import summarize
-from snapdiff.operators.fingerprints import compare_groups, verify_copy
+from snapdiff.operators.fingerprints import compare_groups, require_matches, verify_copy
 from snapdiff.operators.joins import broadcast_if_small, lookup
 from snapdiff.plans.managed import managed_tables
 from snapdiff.sources.metastore import Catalog
 from snapdiff.sources.partitioned import PartitionedTable
+from snapdiff.sources.scratch import materialize
 from snapdiff.sources.snapshot import SnapshotWriter
 from snapdiff.sources.stored import VERSION, StoredTable
 
@@ -52,9 +53,11 @@ def resume_copy(source: DataFrame, target: PartitionedTable, waves: int = 1) ->
     wave_of_row = F.pmod(F.xxhash64(*target.keys), F.lit(waves))
     for wave in range(waves):
         copy_unfinished(source.where(wave_of_row == wave), target)
-    verify_copy(source, target.read(), target.keys)
+    verified = materialize(compare_groups(source, target.read(), target.keys), "verified-partitions")
+    require_matches(verified)
     reused = F.col(VERSION) <= (max(earlier.versions) if earlier else 0)
-    return target.partitions().select(*target.keys, "n_rows", reused.alias("reused"))
+    listed = lookup(verified, target.partitions(), target.keys)
+    return listed.select(*target.keys, F.col("n_replica").alias("n_rows"), reused.alias("reused"))
 
 
 def snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> DataFrame:

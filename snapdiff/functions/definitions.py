@@ -39,7 +39,8 @@ def _mention(catalog: str) -> str:
 def _next_unquoted_mention(catalog: str) -> str:
     """Matches up to and including the next mention that lies in no quoted text, capturing the text `before` it."""
     mention = _mention(catalog)
-    return rf"(?is)\G(?<before>(?:{_QUOTED}|(?!{mention}).)*+){mention}"
+    harmless = f"[^'{re.escape(catalog[0])}]++"
+    return rf"(?is)\G(?<before>(?:{harmless}|{_QUOTED}|(?!{mention}).)*+){mention}"
 
 
 def retarget(ddl: Column, source: str, target: str) -> Column:

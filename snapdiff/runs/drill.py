@@ -14,11 +14,24 @@ from snapdiff.plans.script import Target, subject
 from snapdiff.plans.teardown import plan_teardown
 from snapdiff.runs.apply import apply_script
 from snapdiff.runs.dry_run import DryRun, comes_with_catalog
-from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.schemas import METADATA_RELATIONS, catalog_column
+from snapdiff.sources.metastore import Catalog, Metastore
+from snapdiff.sources.schemas import METADATA_RELATIONS, SCHEMAS, catalog_column, no_rows
+from snapdiff.sources.scratch import cleaning_up, new_folder
 from snapdiff.sources.stored import save
 
 
+def _prepare_sandbox(source: Catalog) -> Catalog:
+    """A copy of the catalog's metadata, descriptions and captures in a scratch folder, with an empty log."""
+    relations = source.metadata() | {
+        "describe_rows": source.descriptions,
+        "ddl_captures": source.captures,
+        "statement_log": no_rows(source.spark, SCHEMAS["statement_log"]),
+    }
+    sandbox = Metastore(source.spark, new_folder(source.spark, "sandbox"))
+    sandbox.add(relations)
+    return sandbox.catalog(source.name)
+
+
 def _described_object(relation: str) -> Column:
     """The object that a row of a standard metadata relation belongs to."""
     match relation:
@@ -73,15 +86,17 @@ def _data_report(source: Catalog, recovered: Catalog) -> DataFrame:
 
 
 def recovery_drill(source: Catalog, target: Target, user: str, location: str) -> DataFrame:
-    """Back up a catalog, script its removal and its restore, dry-run the restore and compare what comes back.
+    """Prepare a copy of a catalog, back it up, destroy it, dry-run its restore and compare what comes back.
 
     Returns the comparison, with one more row for the table data. The backup, both scripts, the log and the lost
     rows stay under `location`.
     """
     spark = source.spark
-    backup_catalog(source, f"{location}/backup")
-    plan_teardown(source, user, f"{location}/teardown")
-    # From here on the source counts as gone: the restore may use nothing but the backup.
+    with cleaning_up(spark):
+        sandbox = _prepare_sandbox(source)
+        backup_catalog(sandbox, f"{location}/backup")
+        plan_teardown(sandbox, user, f"{location}/teardown")
+    # The sandbox is gone now, so the restore can use nothing but the backup.
     backup = open_backup(spark, f"{location}/backup")
     script = plan_restore(spark, f"{location}/backup", target, f"{location}/restore")
     log = save(apply_script(script, DryRun(backup)), f"{location}/log")

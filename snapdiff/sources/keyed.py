@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.operators.joins import lookup
+from snapdiff.sources.schemas import no_rows
 from snapdiff.sources.stored import VERSION, StoredTable
 
 
 class KeyedTable:
     """An upsert writes only the changed rows; readers take each key's newest row.
 
-    `keep` is an optional SQL condition. A key whose newest row fails it counts as deleted.
+    `schema` declares the columns, so that the table reads as empty before its first upsert. `keep` is an optional
+    SQL condition; a key whose newest row fails it counts as deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], keep: str = "true"):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], keep: str = "true"):
         self.keys = list(keys)
         self.stored = StoredTable(spark, path)
+        self._schema = schema
         self._keep = keep
 
     def _newest(self, rows: DataFrame) -> DataFrame:
@@ -28,6 +31,8 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows. `only` narrows them to some keys before the versions are merged."""
         content = self.stored.content()
+        if content is None:
+            return no_rows(self.stored.spark, self._schema)
         rows = self.stored.read(content, with_version=True)
         if only is not None:
             rows = lookup(rows, only.select(self.keys).distinct(), self.keys, "semi")

@@ -1,11 +1,12 @@
 """A metastore, or one catalog of it, as a set of named DataFrames."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.operators.combine import run_together
 from snapdiff.sources.files import list_names
 from snapdiff.sources.schemas import METADATA_PREFIX, METADATA_RELATIONS, SCHEMAS, catalog_column
 
@@ -49,7 +50,7 @@ class Relations:
 
     def metadata(self) -> dict[str, DataFrame]:
         """Every metadata relation with all its columns."""
-        return {name: self.read_whole(name) for name in self.metadata_names()}
+        return run_together(self.spark, self.read_whole, self.metadata_names())
 
     def catalog(self, name: str) -> "Catalog":
         """One catalog's rows of every relation; the filter is pushed into the scans.
@@ -92,12 +93,19 @@ class Metastore(Relations):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(
             spark,
-            read=lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"),
+            read=lambda name: spark.read.schema(SCHEMAS[name]).parquet(self._path(name)),
             list_relations=lambda: [name.removesuffix(".parquet") for name in list_names(spark, folder, "*.parquet")],
-            read_whole=lambda name: spark.read.parquet(f"{folder}/{name}.parquet"),
+            read_whole=lambda name: spark.read.parquet(self._path(name)),
         )
         self.folder = folder
 
+    def _path(self, relation: str) -> str:
+        return f"{self.folder}/{relation}.parquet"
+
+    def add(self, relations: Mapping[str, DataFrame]) -> None:
+        """Write relations to the folder. One that is there already is not replaced: its write fails."""
+        run_together(self.spark, lambda name: relations[name].write.parquet(self._path(name)), relations)
+
     def stream(self, relation: str, files_per_batch: int = 1000) -> DataFrame:
         """A relation as a stream of arriving files, with its declared schema."""
         reader = self.spark.readStream.schema(SCHEMAS[relation]).option("maxFilesPerTrigger", files_per_batch)

@@ -7,8 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from snapdiff.backup.captures import latest
 from snapdiff.model import OBJECT
 from snapdiff.sources.keyed import KeyedTable
+from snapdiff.sources.schemas import OBJECT_COLUMNS
 from snapdiff.streaming.job import StreamJob
 
+_DEFINITION = f"{OBJECT_COLUMNS}, capture_id bigint, captured_at timestamp_ntz, ddl string, stale boolean"
+
 
 class DefinitionStream(StreamJob):
     """Keeps each object's latest successful capture, and whether a later one failed.
@@ -19,7 +22,7 @@ class DefinitionStream(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._definitions = KeyedTable(spark, f"{location}/definitions", OBJECT)
+        self._definitions = KeyedTable(spark, f"{location}/definitions", _DEFINITION, OBJECT)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         good = latest(F.struct("capture_id", "captured_at", "ddl"), among=F.isnotnull("ddl"))

@@ -9,9 +9,16 @@ from snapdiff.model import OBJECT
 from snapdiff.operators.joins import lookup
 from snapdiff.runs.log import SENT, create_statements
 from snapdiff.sources.keyed import KeyedTable
+from snapdiff.sources.schemas import OBJECT_COLUMNS
 from snapdiff.sources.stored import StoredTable
 from snapdiff.streaming.job import StreamJob
 
+_HOUR = (
+    "run_id bigint, statement_type string, hour_start timestamp_ntz, "
+    "n_statements bigint, n_failed bigint, n_denied bigint, total_ms bigint"
+)
+_FAILING_TABLE = f"{OBJECT_COLUMNS}, n_failures bigint, failing_since timestamp_ntz, last_error string"
+
 
 class ProgressStream(StreamJob):
     """Counts statements per run, type and clock hour.
@@ -21,7 +28,7 @@ class ProgressStream(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._hours = KeyedTable(spark, f"{location}/hours", ["run_id", "statement_type", "hour_start"])
+        self._hours = KeyedTable(spark, f"{location}/hours", _HOUR, ["run_id", "statement_type", "hour_start"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         # date_trunc would pass through the session's time zone and misplace an hour that the clocks skip.
@@ -68,7 +75,7 @@ class OpenFailureStream(StreamJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self._journal = StoredTable(spark, f"{location}/journal")
-        self._failing = KeyedTable(spark, f"{location}/failing", OBJECT, keep="n_failures > 0")
+        self._failing = KeyedTable(spark, f"{location}/failing", _FAILING_TABLE, OBJECT, keep="n_failures > 0")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda log, _: self.add_batch(log))

@@ -18,6 +18,7 @@ from snapdiff.streaming.job import StreamJob
 
 _ROW = [*TABLE, *DIGEST]
 _FIGURES = ["n_source", "n_replica", "missing", "unexpected"]
+_REPORT = "table_schema string, table_name string, n_source bigint, n_replica bigint, missing bigint, unexpected bigint"
 
 
 class CopyStream(StreamJob):
@@ -69,7 +70,7 @@ class DriftStream(StreamJob):
         super().__init__(spark, location)
         self._source, self._replica = source, replica
         self._ledger = StoredTable(spark, f"{location}/ledger")
-        self._report = KeyedTable(spark, f"{location}/report", TABLE)
+        self._report = KeyedTable(spark, f"{location}/report", _REPORT, TABLE)
         self._arrived = LoopState("arrived-rows")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -85,7 +85,7 @@ def test_the_files_of_a_replaced_partition_are_not_opened(spark, tmp_path):
 
 def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
-    table, expected = KeyedTable(spark, str(tmp_path), ["k"], keep="v > 0"), {}
+    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], keep="v > 0"), {}
     for changes in [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"b": 0}, {"c": 3}, {}, {"b": 4, None: 0}, {"a": 0}]:
         table.upsert(frame(spark, PAIRS, changes.items()))
         expected |= changes

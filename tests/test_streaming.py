@@ -36,11 +36,14 @@ def test_the_result_is_current_after_every_restart(spark, awkward_tables, tmp_pa
     rows = pq.read_table(f"{awkward_tables}/{relation}.parquet")
     inbox, location = tmp_path / "in" / f"{relation}.parquet", tmp_path / "job"
     inbox.mkdir(parents=True)
+    stream = Metastore(spark, str(inbox.parent)).stream(relation, files_per_batch=1)
+    before_any_file = job_class(spark, str(location), *arguments).catch_up(stream)
+    assert before_any_file.isEmpty()
     for arrivals in ([0, 1], [2], [3, 4]):
         for n in arrivals:
             pq.write_table(rows.take(list(range(n, len(rows), 5))), inbox / f"{n}.parquet")
         job = job_class(spark, str(location), *arguments)
-        job.catch_up(Metastore(spark, str(inbox.parent)).stream(relation, files_per_batch=1))
+        assert job.catch_up(stream).dtypes == before_any_file.dtypes
         with duck(inbox.parent) as connection:
             assert bag(getattr(job, result)()) == bag(connection.sql(statement).fetchall())
         forget_last_commit(location)
