@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.backup.captures import CAPTURE_ORDER, latest, latest_captures
+from snapdiff.functions.definitions import lines_of
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.functions.values import instant
 from snapdiff.model import OBJECT, TABLE
@@ -44,6 +45,22 @@ def definition_history(captures: DataFrame) -> DataFrame:
     )
 
 
+def line_changes(history: DataFrame) -> DataFrame:
+    """The lines that each version in a `definition_history` 'ADDED' to or 'REMOVED' from the one before, `n` times."""
+    # A line counts for its own version and against the next one, so versions need not be joined.
+    votes = history.withColumn("line", F.explode(lines_of(F.col("ddl")))).selectExpr(
+        *OBJECT, "line", "stack(2, version, valid_from, 1, version + 1, valid_to, -1) AS (version, changed_at, vote)"
+    )
+    key = [*OBJECT, "version", "changed_at", "line"]
+    return (
+        votes.where("version > 1 AND changed_at IS NOT NULL")
+        .groupBy(key)
+        .agg(F.sum("vote").alias("balance"))
+        .where("balance <> 0")
+        .selectExpr(*key, "if(balance > 0, 'ADDED', 'REMOVED') AS change", "abs(balance) AS n")
+    )
+
+
 def definitions_as_of(captures: DataFrame, time: datetime) -> DataFrame:
     """Each object's definition as last captured by `time`, and whether it has `changed_since`."""
     by_then = F.col("captured_at") <= instant(time)

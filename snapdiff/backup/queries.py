@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from snapdiff.backup import all_catalogs, captures, catalog, descriptions, history, integrity, legacy
 from snapdiff.functions.values import instant
 from snapdiff.model import OBJECT
+from snapdiff.scratch import new_folder
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
-from snapdiff.sources.scratch import new_folder
 from snapdiff.sources.snapshot import Snapshot
 from snapdiff.sources.stored import StoredTable
 
@@ -83,6 +83,11 @@ def definition_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.definition_history(Metastore(spark, data_dir).captures)
 
 
+def definition_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that each new version of a definition added or removed."""
+    return history.line_changes(history.definition_history(Metastore(spark, data_dir).captures))
+
+
 def definitions_as_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The source's definitions at the recovery point, marking those that have changed since."""
     source = settings.open_source(spark, data_dir)

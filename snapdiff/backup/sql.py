@@ -41,6 +41,12 @@ def ascii_lower(text: str) -> str:
     return f"translate({text}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 
+def lines_of(text: str) -> str:
+    """SQL for the list of a text's lines."""
+    line_end = r"(\r\n|[\x0a-\x0d\x1c-\x1e\x{85}\x{2028}\x{2029}])"
+    return f"regexp_split_to_array(regexp_replace({text}, '{line_end}$', ''), '{line_end}')"
+
+
 BACKUP_CATALOG = f"""
 WITH {COMMON}
 SELECT table_catalog, table_schema, table_name, t.table_type, t.data_source_format, t.table_owner,
@@ -165,6 +171,22 @@ SELECT table_catalog, table_schema, table_name, version, valid_from,
 FROM versions
 """
 
+DEFINITION_LINE_CHANGES = f"""
+WITH steps AS (
+    SELECT table_catalog, table_schema, table_name, version, valid_from AS changed_at, ddl,
+           lag(ddl) OVER (PARTITION BY table_catalog, table_schema, table_name ORDER BY version) AS earlier
+    FROM ({DEFINITION_HISTORY}) QUALIFY earlier IS NOT NULL
+), old_lines AS (
+    SELECT * EXCLUDE (ddl, earlier), unnest({lines_of("earlier")}) AS line FROM steps
+), new_lines AS (
+    SELECT * EXCLUDE (ddl, earlier), unnest({lines_of("ddl")}) AS line FROM steps
+)
+SELECT *, count(*) AS n FROM (
+    SELECT *, 'ADDED' AS change FROM (FROM new_lines EXCEPT ALL FROM old_lines)
+    UNION ALL SELECT *, 'REMOVED' FROM (FROM old_lines EXCEPT ALL FROM new_lines)
+) GROUP BY ALL
+"""
+
 DEFINITIONS_AS_OF = f"""
 SELECT table_schema, table_name, o.captured_at, o.ddl, o.ddl <> n.ddl AS changed_since
 FROM {_latest_good("captured_at <= TIMESTAMP '2025-06-20'")} o

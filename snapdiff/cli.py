@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import time
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pkgutil import resolve_name
@@ -11,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.backup.all_catalogs import backup_catalogs
 from snapdiff.backup.catalog import FAILURES, backup_catalog, import_backup, open_backup
-from snapdiff.backup.export import export_metastore
+from snapdiff.backup.export import capture_definitions, export_metastore
 from snapdiff.backup.integrity import audit
 from snapdiff.backup.legacy import backup_legacy_views
+from snapdiff.data.compare import compare_tables
 from snapdiff.data.repair import resync
-from snapdiff.data.transfer import PARTITION, copy_managed_tables, resume_copy
+from snapdiff.data.transfer import PARTITION, copy_managed_tables, resume_copy, snapshot_tables
 from snapdiff.drift.catalog import compare_with_backup
+from snapdiff.functions.predicates import in_user_schema
 from snapdiff.plans.full_restore import plan_full_restore
 from snapdiff.plans.repairs import plan_repair
 from snapdiff.plans.restore import plan_restore
@@ -24,8 +27,10 @@ from snapdiff.plans.script import Target, export_sql
 from snapdiff.plans.teardown import plan_teardown
 from snapdiff.plans.trial import prepare_trial_catalog
 from snapdiff.queries import ready_made_queries
-from snapdiff.runs.apply import apply_script, apply_teardown, live, unresolved
+from snapdiff.runs.apply import apply_script, apply_teardown, as_statement_log, live, unresolved
 from snapdiff.runs.drill import recovery_drill
+from snapdiff.runs.log import save_remaining_tables
+from snapdiff.scratch import cleaning_up, materialize
 from snapdiff.session import build_session
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources import stored
@@ -33,7 +38,6 @@ from snapdiff.sources.endpoint import Endpoint
 from snapdiff.sources.information_schema import dumped_information_schema, information_schema
 from snapdiff.sources.metastore import Catalog, Metastore
 from snapdiff.sources.partitioned import PartitionedTable
-from snapdiff.sources.scratch import cleaning_up, materialize
 from snapdiff.sources.snapshot import Snapshot
 from snapdiff.streaming.definitions import DefinitionStream
 from snapdiff.streaming.restores import OpenFailureStream, ProgressStream
@@ -66,6 +70,8 @@ _OPTIONS = {
     "--resume": {"action": "store_true", "help": "keep the relations that a stopped backup finished"},
     "--fingerprint": {"action": "store_true", "help": "record fingerprints, so that an audit finds altered values"},
     "--only": {"nargs": "+", "metavar": "CATALOG", "help": "save just these catalogs again"},
+    "--tables": {"required": True, "nargs": "+", "metavar": "TABLE", "help": "the tables to save"},
+    "--log-to": {"metavar": "METASTORE", "help": "add the run to the statement log in this metastore folder"},
     "--save-to": {"help": "folder to save the list in"},
     "--waves": {"type": int, "default": 1, "help": "record progress this many times during the copy"},
     "--source": {"default": DEFAULTS.source, "help": "the source catalog (default: %(default)s)"},
@@ -89,8 +95,12 @@ def _job(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-def _catalog(spark: SparkSession, args: Arguments) -> Catalog:
-    return Metastore(spark, args.metastore).catalog(args.catalog)
+def _catalog(spark: SparkSession, args: Arguments, name: str | None = None) -> Catalog:
+    """The catalog that a job is about. A mistyped name must not pass for an empty catalog and replace good results."""
+    catalog = Metastore(spark, args.metastore).catalog(name or args.catalog)
+    if catalog.catalogs.isEmpty():
+        raise SystemExit(f"there is no catalog {catalog.name} in {args.metastore}")
+    return catalog
 
 
 def _user(spark: SparkSession, args: Arguments) -> str:
@@ -118,6 +128,13 @@ def _export(spark: SparkSession, args: Arguments) -> None:
     _show(export_metastore(live_relations, _endpoint(args), args.metastore, args.legacy_catalog).catalogs)
 
 
+@_job("capture", "--metastore", "--catalog", "--connect", "--connections")
+def _capture(spark: SparkSession, args: Arguments) -> None:
+    """Ask again for the definitions of a catalog's objects, and add the answers to the exported captures."""
+    objects = _catalog(spark, args).tables.where(in_user_schema())
+    Metastore(spark, args.metastore).append("ddl_captures", capture_definitions(objects, _endpoint(args)))
+
+
 @_job("prepare", "--metastore", "--catalog", "--location", "--user")
 def _prepare(spark: SparkSession, args: Arguments) -> None:
     """Set up a test schema with a partitioned external table."""
@@ -177,11 +194,18 @@ def _restore_all(spark: SparkSession, args: Arguments) -> None:
     _show(plan_full_restore(spark, args.backup, target, args.managed_root, args.output))
 
 
+@_job("restore-rest", "--metastore", "--backup", "--replica", "--output", "--with-locations", "--literal")
+def _restore_rest(spark: SparkSession, args: Arguments) -> None:
+    """Script the tables that the logged runs have not created yet."""
+    target = Target(args.replica, test=not args.with_locations, literal=args.literal)
+    log = Metastore(spark, args.metastore).log
+    _show(save_remaining_tables(log, open_backup(spark, args.backup), target, f"{args.output}/script"))
+
+
 @_job("repair", "--metastore", "--catalog", "--replica", "--output")
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Script the changes that bring a replica's grants and tables back in line with the catalog."""
-    metastore = Metastore(spark, args.metastore)
-    _show(plan_repair(metastore.catalog(args.catalog), metastore.catalog(args.replica), args.output))
+    _show(plan_repair(_catalog(spark, args), _catalog(spark, args, args.replica), args.output))
 
 
 @_job("script-text", "--script", "--output")
@@ -190,18 +214,24 @@ def _script_text(spark: SparkSession, args: Arguments) -> None:
     export_sql(stored.load(spark, args.script), args.output)
 
 
-@_job("apply", "--script", "--connect", "--connections", "--output")
+def _record(spark: SparkSession, args: Arguments, attempts: DataFrame) -> int:
+    """Save the attempts of a live run, show what failed for good, and return the exit status."""
+    log = stored.save(attempts, args.output)
+    if args.log_to:
+        Metastore(spark, args.log_to).append("statement_log", as_statement_log(log, run_id=time.time_ns() // 1000))
+    return _show_and_judge(unresolved(log), "true")
+
+
+@_job("apply", "--script", "--connect", "--connections", "--output", "--log-to")
 def _apply(spark: SparkSession, args: Arguments) -> int:
     """Execute a restore or repair script on a live catalog; exit with 1 if a statement fails for good."""
-    log = apply_script(stored.load(spark, args.script), live(_endpoint(args)))
-    return _show_and_judge(unresolved(stored.save(log, args.output)), "true")
+    return _record(spark, args, apply_script(stored.load(spark, args.script), live(_endpoint(args))))
 
 
-@_job("apply-teardown", "--script", "--connect", "--connections", "--output")
+@_job("apply-teardown", "--script", "--connect", "--connections", "--output", "--log-to")
 def _apply_teardown(spark: SparkSession, args: Arguments) -> int:
     """Execute a teardown script, which drops a live catalog; exit with 1 if a statement fails for good."""
-    log = apply_teardown(stored.load(spark, args.script), live(_endpoint(args)))
-    return _show_and_judge(unresolved(stored.save(log, args.output)), "true")
+    return _record(spark, args, apply_teardown(stored.load(spark, args.script), live(_endpoint(args))))
 
 
 @_job("compare", "--metastore", "--catalog", "--backup", "--output")
@@ -224,6 +254,21 @@ def _drill(spark: SparkSession, args: Arguments) -> None:
     _show(recovery_drill(_catalog(spark, args), target, _user(spark, args), args.output))
 
 
+@_job("backup-tables", "--tables", "--backup", "--resume")
+def _backup_tables(spark: SparkSession, args: Arguments) -> int:
+    """Snapshot the data of tables that the session can read; exit with 1 if a copy differs from its source."""
+    manifest = snapshot_tables(spark, {name: spark.table(name) for name in args.tables}, args.backup, args.resume)
+    return _show_and_judge(manifest, "n_different > 0")
+
+
+@_job("compare-tables", "--backup", "--output")
+def _compare_tables(spark: SparkSession, args: Arguments) -> int:
+    """Compare the tables of a data snapshot with their current versions; exit with 1 if any differs."""
+    saved = Snapshot(spark, args.backup).relations()
+    report = compare_tables(saved, {name: spark.table(name) for name in saved})
+    return _show_and_judge(stored.save(report, args.output), "status <> 'PASSED'")
+
+
 @_job("copy-managed", "--metastore", "--catalog", "--replica", "--location")
 def _copy_managed(spark: SparkSession, args: Arguments) -> None:
     """Copy and verify the data of a catalog's managed tables."""

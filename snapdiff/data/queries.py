@@ -10,10 +10,10 @@ from snapdiff.data.transfer import PARTITION
 from snapdiff.model import OBJECT, PLACEHOLDER, TABLE
 from snapdiff.operators import changes, diff, fingerprints, profile, sketches
 from snapdiff.operators.combine import run_together
+from snapdiff.scratch import new_folder
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.partitioned import PartitionedTable
-from snapdiff.sources.scratch import new_folder
 
 # The tables that `backup_data_tables` saves unless it is given others.
 DATA_TABLES = (

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from snapdiff.operators.fingerprints import compare_fingerprints, compare_groups, fingerprints, require_matches
 from snapdiff.operators.joins import broadcast_if_small, lookup
 from snapdiff.operators.merge import agreed_values, update_matched
+from snapdiff.scratch import materialize
 from snapdiff.sources.partitioned import PartitionedTable
-from snapdiff.sources.scratch import materialize
 from snapdiff.sources.stored import save
 
 

@@ -11,9 +11,9 @@ from snapdiff.operators.diff import summarize
 from snapdiff.operators.fingerprints import compare_groups, require_matches, verify_copy
 from snapdiff.operators.joins import broadcast_if_small, lookup
 from snapdiff.plans.managed import managed_tables
+from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog
 from snapdiff.sources.partitioned import PartitionedTable
-from snapdiff.sources.scratch import materialize
 from snapdiff.sources.snapshot import SnapshotWriter
 from snapdiff.sources.stored import VERSION, StoredTable
 
@@ -60,13 +60,15 @@ def resume_copy(source: DataFrame, target: PartitionedTable, waves: int = 1) ->
     return listed.select(*target.keys, F.col("n_replica").alias("n_rows"), reused.alias("reused"))
 
 
-def snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], location: str) -> DataFrame:
+def snapshot_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], location: str, resume: bool = False
+) -> DataFrame:
     """Save tables of any schema, compare each with its source, and return the manifest.
 
     It gives each table's `n_rows`, `column_names` and `fingerprint` as read back, and `n_different`, the number
     of rows that source and copy do not share. Only a table whose fingerprints differ is shuffled to count those.
     """
-    writer = SnapshotWriter(spark, location, "data tables")
+    writer = SnapshotWriter(spark, location, "data tables", resume)
     writer.save(tables)
 
     def check(name: str) -> DataFrame:

@@ -8,8 +8,8 @@ from snapdiff.dependencies.links import all_links, as_node, full_name, internal_
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.operators.joins import exclude, flag_present, lookup
 from snapdiff.operators.paths import nearest, reachable
+from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog, Relations
-from snapdiff.sources.scratch import materialize
 
 
 def _one_hop(links: DataFrame) -> DataFrame:

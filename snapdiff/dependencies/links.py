@@ -12,8 +12,8 @@ from snapdiff.functions.statements import dotted
 from snapdiff.model import OBJECT
 from snapdiff.operators.combine import union_named
 from snapdiff.operators.joins import flag_present, lookup
+from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog, Relations
-from snapdiff.sources.scratch import materialize
 
 
 def as_node(*levels: Column | str) -> Column:

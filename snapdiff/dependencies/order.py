@@ -9,8 +9,8 @@ from snapdiff.model import RETRIES
 from snapdiff.operators.components import connected_components, strong_components
 from snapdiff.operators.joins import flag_present, lookup
 from snapdiff.operators.paths import levels
+from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.scratch import materialize
 
 _TABLE = ["node.table_schema", "node.table_name"]
 

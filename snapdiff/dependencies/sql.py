@@ -26,7 +26,7 @@ key_links AS (
 )"""
 
 
-def _distances(links: str, last_links: str) -> str:
+def distances_over(links: str, last_links: str) -> str:
     """A breadth-first search: the fewest `hops` from each `a` to each `b` that one of the last links leads to."""
     return f"""
     distances(a, b, hops) USING KEY (a, b) AS (
@@ -67,7 +67,7 @@ FROM candidates c LEFT JOIN after_5 USING (node)
 """
 
 RESTORE_ORDER_LEVELS = f"""
-WITH RECURSIVE {LINKS}, {_distances("internal", "internal")},
+WITH RECURSIVE {LINKS}, {distances_over("internal", "internal")},
 endless AS (SELECT a FROM distances WHERE b IN (SELECT a FROM distances WHERE a = b)),
 chains(node, length) AS (
     SELECT node, 0 FROM nodes WHERE node NOT IN (FROM endless)
@@ -93,7 +93,7 @@ FROM groups
 """
 
 FOREIGN_KEY_CYCLES = f"""
-WITH RECURSIVE {LINKS}, resolved AS (FROM key_links WHERE a <> b), {_distances("resolved", "resolved")}
+WITH RECURSIVE {LINKS}, resolved AS (FROM key_links WHERE a <> b), {distances_over("resolved", "resolved")}
 SELECT there.a[1] AS table_catalog, there.a[2] AS table_schema, there.a[3] AS table_name,
        min(array_to_string(there.b, '.')) AS group_name, count(*) AS group_size
 FROM distances there JOIN distances back ON back.a = there.b AND back.b = there.a GROUP BY there.a
@@ -102,7 +102,7 @@ FROM distances there JOIN distances back ON back.a = there.b AND back.b = there.
 BLOCKED_BY_FAILED_CAPTURE = f"""
 WITH RECURSIVE {LINKS},
 undefined AS (FROM nodes EXCEPT SELECT [table_catalog, table_schema, table_name] FROM latest WHERE ddl IS NOT NULL),
-direct AS (FROM internal WHERE b IN (FROM undefined)), {_distances("internal", "direct")}
+direct AS (FROM internal WHERE b IN (FROM undefined)), {distances_over("internal", "direct")}
 SELECT node[2] AS table_schema, node[3] AS table_name, count(*) FILTER (hops = 1) AS n_direct, count(hops) AS n_blocked,
        coalesce(max(hops), 0) AS max_distance
 FROM undefined LEFT JOIN distances ON b = node AND a <> b GROUP BY node
@@ -111,14 +111,14 @@ FROM undefined LEFT JOIN distances ON b = node AND a <> b GROUP BY node
 VIEW_BASE_TABLES = f"""
 WITH RECURSIVE {LINKS},
 direct AS (FROM view_links WHERE b NOT IN (SELECT [table_catalog, table_schema, table_name] FROM meta_views)),
-{_distances("view_links", "direct")}
+{distances_over("view_links", "direct")}
 SELECT a[2] AS table_schema, a[3] AS table_name, array_to_string(b, '.') AS base_name, hops AS depth,
        [if(b[1] = 'depot', 'depot_new', b[1]), b[2], b[3]] IN (FROM listed) AS available
 FROM distances WHERE a[1] = 'depot' AND a[2] <> 'information_schema'
 """
 
 TEARDOWN_IMPACT = f"""
-WITH RECURSIVE {LINKS}, direct AS (FROM links WHERE b[1] = 'depot'), {_distances("links", "direct")}
+WITH RECURSIVE {LINKS}, direct AS (FROM links WHERE b[1] = 'depot'), {distances_over("links", "direct")}
 SELECT a[1] AS table_catalog, a[2] AS table_schema, a[3] AS table_name, hops AS distance,
        array_to_string(b, '.') AS source_name
 FROM distances WHERE a[1] <> 'depot'

@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.predicates import in_user_schema, is_direct_grant
 from snapdiff.model import TABLE
-from snapdiff.operators.joins import lookup
+from snapdiff.operators.joins import fan_out, lookup
+from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.scratch import materialize
 
 _SELECT, _USE_SCHEMA = 1, 2
 _READ = _SELECT | _USE_SCHEMA
 _SOURCE_SHIFT, _REPLICA_SHIFT = 0, 2
-# The objects below one parent are salted this many ways, so that handing down to a large schema is shared work.
-_SALTS = 32
 
 
 def _can_read(shift: int) -> Column:
@@ -53,9 +51,7 @@ def _inherit(rights: DataFrame, above: DataFrame, parent: list[str]) -> DataFram
 
 def _hand_down(rights: DataFrame, children: DataFrame, parent: list[str]) -> DataFrame:
     """Repeat the disputed rights on a parent for each object in it."""
-    salted = children.withColumn("salt", F.pmod(F.hash(*children.columns), F.lit(_SALTS)))
-    disputed = _disputed(rights).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(disputed, [*parent, "salt"]).drop("salt")
+    return fan_out(children, _disputed(rights), parent)
 
 
 def read_access_drift(source: Catalog, replica: Catalog) -> DataFrame:

@@ -10,8 +10,8 @@ from snapdiff.operators.combine import union_all
 from snapdiff.operators.joins import exclude, lookup, side_by_side
 from snapdiff.operators.ordering import running_total
 from snapdiff.operators.similarity import similar_sets
+from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.scratch import materialize
 
 _COLUMN = [*TABLE, "column_name"]
 _ATTRIBUTES = {

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.backup.catalog import backup_catalog
 from snapdiff.drift import access, attributes, catalog, coverage, layout, views
+from snapdiff.scratch import new_folder
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
-from snapdiff.sources.scratch import new_folder
 
 
 def compare_catalog_with_backup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -73,10 +73,14 @@ def rewrite_table_literally(ddl: Column, source: str, target: str) -> Column:
     return F.substring_index(repeatable, "TBLPROPERTIES", 1)
 
 
+def lines_of(text: Column) -> Column:
+    """The lines of a text; a line end at its very end starts no further line."""
+    return F.split(F.regexp_replace(text, rf"{_LINE_END}\z", ""), _LINE_END)
+
+
 def without_location_lines(ddl: Column) -> Column:
     """Drop every line that contains `LOCATION '`, and join the others by line feeds."""
-    lines = F.split(F.regexp_replace(ddl, rf"{_LINE_END}\z", ""), _LINE_END)
-    return F.array_join(F.filter(lines, lambda line: ~line.contains("LOCATION '")), "\n")
+    return F.array_join(F.filter(lines_of(ddl), lambda line: ~line.contains("LOCATION '")), "\n")
 
 
 def _as_sql(clause: str) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from snapdiff.operators.combine import union_all
 from snapdiff.operators.joins import lookup
 from snapdiff.operators.paths import levels, nearest
-from snapdiff.sources.scratch import LoopState
+from snapdiff.scratch import LoopState
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.values import can_be_grouped, column, comparable
+from snapdiff.session import full_parallelism
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -110,7 +111,7 @@ def repeat_rows(rows: DataFrame, count: str = "n") -> DataFrame:
     chunks = (
         rows.where(n > _COPIES_PER_CHUNK)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), n - 1, F.lit(_COPIES_PER_CHUNK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_start", count)
+        .repartition(full_parallelism(rows.sparkSession), "_start", count)
         .withColumn(count, F.least(n - F.col("_start"), F.lit(_COPIES_PER_CHUNK)))
         .drop("_start")
     )

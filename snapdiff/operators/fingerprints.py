@@ -14,7 +14,7 @@ from snapdiff.functions.values import column, hash_inputs
 from snapdiff.operators.combine import union_named
 from snapdiff.operators.diff import comparable_rows, diff, require_same_layout, stack
 from snapdiff.operators.joins import broadcast_if_small, lookup
-from snapdiff.sources.scratch import materialize
+from snapdiff.scratch import materialize
 
 DIGEST = ["_hash_1", "_hash_2"]
 

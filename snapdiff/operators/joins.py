@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.values import column
+from snapdiff.session import full_parallelism
 
 # The most that is ever broadcast on purpose: about a million table or partition names.
 BROADCAST_BYTES = 128 << 20
 # What an entry of a broadcast hash table takes on top of its values.
 _BYTES_PER_ENTRY = 64
+# Over how many tasks `fan_out` spreads one key.
+_SALTS = 32
 
 
 def _others(frame: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -41,6 +44,20 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(packed, key == F.col("_key"), how).drop("_key")
 
 
+def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for when a key can have many rows on both sides, and so far more in the result.
+
+    Adaptive execution sees only the inputs and would leave such a key to one task. Here the rows are salted, the
+    partners are repeated for each salt, and a fixed number of partitions keeps the pieces apart.
+    """
+    salted_keys = [*keys, "_salt"]
+    partitions = full_parallelism(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*map(column, rows.columns)), F.lit(_SALTS)))
+    repeated = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted, repeated = (side.repartition(partitions, *salted_keys) for side in (salted, repeated))
+    return salted.join(repeated, salted_keys).drop("_salt")
+
+
 def exclude(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not among the unwanted ones, with their columns in the same order.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.operators.joins import lookup
-from snapdiff.sources.scratch import materialize
+from snapdiff.scratch import materialize
 
 _VALUES_PER_BLOCK = 65_536
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.operators.joins import lookup
-from snapdiff.sources.scratch import LoopState
+from snapdiff.scratch import LoopState
 
 # Links on a cycle double in length with every pass. No real chain is this long, and the bound prevents overflow.
 _ENDLESS = 1 << 40

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.operators.fingerprints import fingerprints
-from snapdiff.operators.joins import lookup
+from snapdiff.operators.joins import fan_out, lookup
 from snapdiff.operators.ordering import running_total
-from snapdiff.sources.scratch import materialize
+from snapdiff.scratch import materialize
 
 _SET = ["is_left", "id"]
 # Members of like rarity are ordered by this many bits of their hash, which spreads a huge set over many blocks.
@@ -78,6 +78,9 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
         .agg(F.count("*").alias("shared"))
         .where(f"shared * {ratio.denominator} >= (m + n - shared) * {ratio.numerator}")
     )
-    for side in ("left", "right"):
-        similar = lookup(similar, _side(sets, side, f"id AS {side}_id"), [f"{side}_set"], "inner")
-    return similar.selectExpr("left_id", "right_id", "shared / (m + n - shared) AS similarity")
+    similar = materialize(similar, "similar-sets")
+    lefts = lookup(_side(sets, "left", "id AS left_id"), similar, ["left_set"], "inner")
+    matched = similar.select("right_set").distinct()
+    rights = lookup(_side(sets, "right", "id AS right_id"), matched, ["right_set"], "semi")
+    pairs = fan_out(lefts, rights, ["right_set"])
+    return pairs.selectExpr("left_id", "right_id", "shared / (m + n - shared) AS similarity")

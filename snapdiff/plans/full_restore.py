@@ -21,8 +21,8 @@ from snapdiff.plans.managed import clone_statements
 from snapdiff.plans.restore import NAMESPACE_STEPS, namespace_owners, namespace_statements, unscriptable_tables
 from snapdiff.plans.script import SUBJECT, Step, Target, about_tables, save_script, step_number
 from snapdiff.plans.views import view_statements
+from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.scratch import materialize
 from snapdiff.sources.stored import save
 
 STEPS = [

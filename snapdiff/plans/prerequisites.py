@@ -10,8 +10,8 @@ from snapdiff.functions.predicates import has_external_files, in_user_schema, is
 from snapdiff.model import DEFAULT_SCHEMA, FOREIGN_FORMAT, OBJECT, TABLE
 from snapdiff.operators.combine import union_all
 from snapdiff.operators.joins import flag_present, lookup
+from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.scratch import materialize
 from snapdiff.sources.stored import save
 
 

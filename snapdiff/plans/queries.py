@@ -20,9 +20,9 @@ from snapdiff.plans import (
     views,
 )
 from snapdiff.plans.script import Target
+from snapdiff.scratch import new_folder
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
-from snapdiff.sources.scratch import new_folder
 
 
 def _literal_target(settings: Settings) -> Target:

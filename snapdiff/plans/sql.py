@@ -1,6 +1,6 @@
 """What the script queries return under the default settings, stated independently in DuckDB SQL."""
 
-from snapdiff.backup.sql import COMMON, ascii_lower
+from snapdiff.backup.sql import COMMON, ascii_lower, lines_of
 from snapdiff.drift.sql import TABLE_PROPERTY_CHANGES
 
 
@@ -19,7 +19,6 @@ def _quoted(text: str) -> str:
 LITERAL_REWRITE = """split_part(
     replace(replace(ddl, 'depot.', 'depot_new.'), 'CREATE TABLE', 'CREATE TABLE IF NOT EXISTS'), 'TBLPROPERTIES', 1)"""
 
-_LINE_END = r"(\r\n|[\x0a-\x0d\x1c-\x1e\x{85}\x{2028}\x{2029}])"
 _COMMENT = f"coalesce(' COMMENT ' || {_quoted('comment')}, '')"
 
 _GRANTS = """
@@ -67,8 +66,7 @@ RESTORE_TABLE_DEFINITIONS = f"""
 WITH {COMMON}
 SELECT table_schema, table_name, {LITERAL_REWRITE} AS statement,
        coalesce(array_to_string(list_filter(
-           regexp_split_to_array(regexp_replace(statement, '{_LINE_END}$', ''), '{_LINE_END}'),
-           lambda line: NOT contains(line, 'LOCATION ''')), chr(10)), '') AS test_statement
+           {lines_of("statement")}, lambda line: NOT contains(line, 'LOCATION ''')), chr(10)), '') AS test_statement
 FROM restorable
 """
 

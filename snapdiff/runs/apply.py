@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from snapdiff.functions.messages import is_denied
+from snapdiff.functions.statements import text
 from snapdiff.model import RETRIES
 from snapdiff.operators.combine import union_all
 from snapdiff.plans.script import Step, order_columns
@@ -89,3 +90,20 @@ def unresolved(log: DataFrame) -> DataFrame:
     """The statements in a log whose last attempt failed, with that attempt's error."""
     last = log.groupBy("step", "object_name", "statement").agg(F.max_by("error", "attempt").alias("error"))
     return last.where("error IS NOT NULL")
+
+
+def as_statement_log(log: DataFrame, run_id: int) -> DataFrame:
+    """The statements about tables in a live run's log, as rows of the `statement_log` that the reports read."""
+    action = F.col("action")
+    return log.where("object_type = 'TABLE'").select(
+        F.xxhash64(F.lit(run_id), "step", "attempt", "statement").alias("statement_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        "started_at",
+        F.when(action.isin("CREATE", "DROP"), text(action, "_TABLE")).otherwise(action).alias("statement_type"),
+        F.substring_index("object_name", ".", 1).alias("table_catalog"),
+        F.col("schema_name").alias("table_schema"),
+        "table_name",
+        "attempt",
+        "duration_ms",
+        "error",
+    )

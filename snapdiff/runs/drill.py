@@ -14,9 +14,9 @@ from snapdiff.plans.script import Target, subject
 from snapdiff.plans.teardown import plan_teardown
 from snapdiff.runs.apply import apply_script
 from snapdiff.runs.dry_run import DryRun, comes_with_catalog
+from snapdiff.scratch import cleaning_up, new_folder
 from snapdiff.sources.metastore import Catalog, Metastore
 from snapdiff.sources.schemas import METADATA_RELATIONS, SCHEMAS, catalog_column, no_rows
-from snapdiff.sources.scratch import cleaning_up, new_folder
 from snapdiff.sources.stored import save
 
 

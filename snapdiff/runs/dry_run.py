@@ -8,8 +8,8 @@ from snapdiff.functions.statements import text
 from snapdiff.model import DEFAULT_SCHEMA, INFORMATION_SCHEMA
 from snapdiff.operators.joins import flag_present, lookup
 from snapdiff.plans.script import Step, subject
+from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.scratch import materialize
 
 _CONTAINERS = {"SCHEMA": "CATALOG", "TABLE": "SCHEMA"}
 

@@ -22,8 +22,8 @@ from snapdiff.functions.values import instant
 from snapdiff.model import OBJECT, TABLE
 from snapdiff.operators.joins import flag_present
 from snapdiff.runs.log import SENT, create_statements
+from snapdiff.scratch import materialize, new_folder
 from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.scratch import materialize, new_folder
 
 # What is predicted when there is nothing to learn from.
 _DEFAULT_MS = 1000.0

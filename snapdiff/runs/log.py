@@ -7,9 +7,10 @@ from snapdiff.backup.captures import latest_captures, restorable_tables
 from snapdiff.functions.messages import is_denied, message_pattern
 from snapdiff.model import OBJECT, RETRIES, TABLE
 from snapdiff.operators.ordering import exact_percentile
-from snapdiff.plans.script import Target
+from snapdiff.plans.restore import STEPS
+from snapdiff.plans.script import SUBJECT, Target, about_tables, step_number
+from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.scratch import materialize
 from snapdiff.sources.stored import save
 
 # The order in which statements were sent, as a SQL expression.
@@ -84,7 +85,7 @@ def save_error_table(log: DataFrame, source: Catalog, target: Target, path: str)
 
 
 def save_remaining_tables(log: DataFrame, source: Catalog, target: Target, path: str) -> DataFrame:
-    """Save the restorable tables that the log does not show as standing in the target, with their statements.
+    """Save the script that creates the restorable tables which the log does not show as standing in the target.
 
     `state` is 'NOT_TRIED', 'FAILED' if the last attempt failed, or 'DROPPED' if it was created and dropped again.
     """
@@ -102,15 +103,15 @@ def save_remaining_tables(log: DataFrame, source: Catalog, target: Target, path:
         )
     )
     state = F.when(F.col("last_worked"), "DROPPED").when(~F.col("last_worked"), "FAILED").otherwise("NOT_TRIED")
-    remaining = (
-        restorable_tables(source)
-        .join(history, TABLE, "left")
-        .where("standing IS NOT TRUE")
-        .select(
-            *TABLE,
-            state.alias("state"),
-            F.expr("coalesce(n_failed, 0) AS n_failed"),
-            target.create_table(F.col("ddl"), source.name).alias("statement"),
-        )
-    )
-    return save(remaining, path)
+    remaining = restorable_tables(source).join(history, TABLE, "left").where("standing IS NOT TRUE")
+    script = about_tables(remaining).withColumn("action", F.lit("CREATE"))
+    columns = [
+        step_number(STEPS),
+        "action",
+        *SUBJECT,
+        target.object_name(),
+        target.create_table(F.col("ddl"), source.name).alias("statement"),
+        state.alias("state"),
+        F.expr("coalesce(n_failed, 0) AS n_failed"),
+    ]
+    return save(script.select(columns), path)

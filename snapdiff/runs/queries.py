@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.plans.restore import restore_script
 from snapdiff.plans.script import Target
-from snapdiff.runs import apply, drill, forecast, log
+from snapdiff.runs import apply, causes, drill, forecast, log
 from snapdiff.runs.dry_run import DryRun
+from snapdiff.scratch import materialize, new_folder
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
-from snapdiff.sources.scratch import materialize, new_folder
 
 
 def restore_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,14 @@ def resume_restore(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """The tables that a stopped restore must still create."""
     metastore = Metastore(spark, data_dir)
     source, target = metastore.catalog(settings.source), Target(settings.replica, test=False)
-    return log.save_remaining_tables(metastore.log, source, target, new_folder(spark, "remaining")).drop("statement")
+    script = log.save_remaining_tables(metastore.log, source, target, new_folder(spark, "remaining"))
+    return script.selectExpr("schema_name AS table_schema", "table_name", "state", "n_failed")
+
+
+def restore_root_causes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each table whose creation last failed, the missing table at the end of its chain of foreign keys."""
+    source, replica = settings.open_both(spark, data_dir)
+    return causes.root_causes(source, replica.log)
 
 
 def restore_failure_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

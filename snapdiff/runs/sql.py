@@ -1,6 +1,7 @@
 """What the log queries return under the default settings, stated independently in DuckDB SQL."""
 
 from snapdiff.backup.sql import COMMON
+from snapdiff.dependencies.sql import LINKS, distances_over
 from snapdiff.plans.sql import LITERAL_REWRITE
 
 RESTORE_RUN_SUMMARY = """
@@ -55,3 +56,20 @@ SELECT table_schema, table_name,
 FROM restorable LEFT JOIN sent USING (table_schema, table_name) GROUP BY ALL
 HAVING last(statement_type ORDER BY started_at, statement_id) FILTER (worked) IS DISTINCT FROM 'CREATE_TABLE'
 """
+
+RESTORE_ROOT_CAUSES = f"""
+WITH RECURSIVE {LINKS}, outcomes AS (
+    SELECT ['depot', table_schema, table_name] AS node, last(error ORDER BY started_at, statement_id) AS error
+    FROM statement_log WHERE table_catalog = 'depot_new' AND statement_type = 'CREATE_TABLE' GROUP BY ALL
+), failed AS (
+    SELECT node FROM outcomes WHERE error IS NOT NULL
+), waits AS (
+    FROM key_links WHERE a <> b AND a IN (FROM failed) AND b NOT IN (SELECT node FROM outcomes WHERE error IS NULL)
+), {distances_over("waits", "waits")}, causes AS (
+    FROM (FROM distances UNION ALL SELECT node, node, 0 FROM failed) WHERE b NOT IN (SELECT a FROM waits)
+    QUALIFY row_number() OVER (PARTITION BY a ORDER BY hops, b) = 1
+)
+SELECT f.node[2] AS table_schema, f.node[3] AS table_name, b[2] AS cause_schema, b[3] AS cause_table,
+       hops AS distance, error AS cause_error
+FROM failed f LEFT JOIN causes ON a = f.node LEFT JOIN outcomes o ON o.node = b
+"""

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from snapdiff.sources.files import hadoop_path
+from snapdiff.files import hadoop_path
 
 _log = logging.getLogger(__name__)
 

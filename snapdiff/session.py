@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""Building a Spark session for the jobs, and reading its settings."""
 
 from collections.abc import Mapping
 
@@ -29,3 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         if not deployed.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def full_parallelism(spark: SparkSession) -> int:
+    """How many partitions to give a step that produces far more rows than it reads."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from snapdiff.sources.scratch import materialize
+from snapdiff.scratch import materialize
 
 _ANSWER_COLUMNS = "started_at timestamp_ntz, duration_ms bigint, error string, answer array<array<string>>"
 

@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.files import list_names
 from snapdiff.model import INFORMATION_SCHEMA
 from snapdiff.operators.combine import union_all
-from snapdiff.sources.files import list_names
 from snapdiff.sources.metastore import Reader, Relations
 from snapdiff.sources.schemas import METADATA_PREFIX
 

@@ -5,9 +5,10 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from snapdiff.files import list_names
 from snapdiff.operators.combine import run_together
-from snapdiff.sources.files import list_names
 from snapdiff.sources.schemas import METADATA_PREFIX, METADATA_RELATIONS, SCHEMAS, catalog_column
 
 Reader = Callable[[str], DataFrame]
@@ -106,6 +107,10 @@ class Metastore(Relations):
         """Write relations to the folder. One that is there already is not replaced: its write fails."""
         run_together(self.spark, lambda name: relations[name].write.parquet(self._path(name)), relations)
 
+    def append(self, relation: str, rows: DataFrame) -> None:
+        """Add rows with the declared columns to a relation that is a folder, such as new captures or log entries."""
+        rows.to(StructType.fromDDL(SCHEMAS[relation])).write.mode("append").parquet(self._path(relation))
+
     def stream(self, relation: str, files_per_batch: int = 1000) -> DataFrame:
         """A relation as a stream of arriving files, with its declared schema."""
         reader = self.spark.readStream.schema(SCHEMAS[relation]).option("maxFilesPerTrigger", files_per_batch)

@@ -11,8 +11,8 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.files import Markers
 from snapdiff.operators.combine import count_relations, run_together
-from snapdiff.sources.files import Markers
 from snapdiff.sources.stored import Content, StoredTable
 
 _log = logging.getLogger(__name__)

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from snapdiff.files import Markers, last_number, numbered
 from snapdiff.functions.values import column
-from snapdiff.sources.files import Markers, last_number, numbered
 
 VERSION = "_version"
 COMPACT_AFTER = 16

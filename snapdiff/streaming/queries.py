@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapdiff.scratch import new_folder
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
-from snapdiff.sources.scratch import new_folder
 from snapdiff.streaming.definitions import DefinitionStream
 from snapdiff.streaming.restores import OpenFailureStream, ProgressStream
 from snapdiff.streaming.rows import CopyStream, DriftStream

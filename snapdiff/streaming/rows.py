@@ -10,9 +10,9 @@ from snapdiff.model import TABLE
 from snapdiff.operators.diff import count_sides, verdict
 from snapdiff.operators.fingerprints import DIGEST, digests
 from snapdiff.operators.joins import lookup
+from snapdiff.scratch import LoopState
 from snapdiff.sources.keyed import KeyedTable
 from snapdiff.sources.schemas import SCHEMAS
-from snapdiff.sources.scratch import LoopState
 from snapdiff.sources.stored import StoredTable
 from snapdiff.streaming.job import StreamJob
 

@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # The suite runs thousands of tiny queries, whose time goes into describing and compiling their plans.
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with a half-hour offset and summer time shows up any result that depends on the zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")

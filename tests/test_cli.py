@@ -6,7 +6,9 @@ import pytest
 
 from snapdiff.cli import main
 from snapdiff.queries import ready_made_queries
+from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.stored import load
+from tests.support import bag, external_tables, metastore, named
 
 
 @pytest.fixture
@@ -45,6 +47,44 @@ def test_a_teardown_is_executed_only_by_its_own_job(run):
     assert run("apply --script {tmp}/repair/script {live} --connections 2 --output {tmp}/log") == 0
 
 
+def test_a_logged_run_feeds_the_reports_and_the_next_run(spark, run, tmp_path):
+    tables = external_tables({f"c.s.{name}": f"CREATE TABLE c.s.{name} (id INT)" for name in "tu"})
+    store = metastore(spark, tmp_path / "in", **tables, meta_catalogs=[{"catalog_name": "c"}])
+    Metastore(spark, f"{tmp_path}/logs").append("statement_log", store.log)
+    rest = "restore-rest --metastore {tmp}/logs --backup {tmp}/backup --replica new --output {tmp}/rest"
+
+    assert run("backup --metastore {tmp}/in --catalog c --backup {tmp}/backup") == 0
+    assert run(rest) == 0
+    assert run("apply --script {tmp}/rest/script {live} --output {tmp}/log --log-to {tmp}/logs") == 0
+    summary = ready_made_queries()["restore_run_summary"](spark, f"{tmp_path}/logs")
+    assert bag(summary.select("statement_type", "n_statements", "n_failed")) == bag([("CREATE_TABLE", 2, 0)])
+    assert run(rest) == 0
+    assert load(spark, f"{tmp_path}/rest/script").isEmpty()
+
+
+def test_capturing_again_adds_to_the_captures(spark, run, tmp_path):
+    store = metastore(spark, tmp_path / "in", meta_catalogs=[{"catalog_name": "c"}], meta_tables=[named("c.s.t")])
+    Metastore(spark, f"{tmp_path}/export").add(store.metadata())
+    for _ in range(2):
+        assert run("capture --metastore {tmp}/export --catalog c {live} --connections 1") == 0
+    assert Metastore(spark, f"{tmp_path}/export").captures.select("capture_id").distinct().count() == 2
+
+
+def test_a_mistyped_catalog_is_refused_before_anything_is_written(run, tmp_path):
+    with pytest.raises(SystemExit, match="no catalog dpeot"):
+        run("backup {store} --catalog dpeot --backup {tmp}/backup")
+    assert not any(tmp_path.iterdir())
+
+
+def test_session_tables_are_saved_and_compared_with_their_later_state(spark, run):
+    spark.range(5).createOrReplaceTempView("stock")
+    assert run("backup-tables --tables stock --backup {tmp}/backup") == 0
+    assert run("audit --backup {tmp}/backup") == 0
+    assert run("compare-tables --backup {tmp}/backup --output {tmp}/report") == 0
+    spark.range(6).createOrReplaceTempView("stock")
+    assert run("compare-tables --backup {tmp}/backup --output {tmp}/report") == 1
+
+
 def test_copy_then_resync(run, capsys):
     assert run("copy {store} --catalog depot_new --location {tmp}/copy") == 0
     assert run("resync {store} --catalog depot --location {tmp}/copy") == 0

@@ -8,7 +8,7 @@ import pytest
 
 from snapdiff.operators import paths
 from snapdiff.operators.components import connected_components, strong_components
-from snapdiff.sources.scratch import LoopState
+from snapdiff.scratch import LoopState
 from tests.support import bag, frame
 
 

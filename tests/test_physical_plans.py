@@ -1,13 +1,14 @@
 """Properties of the plans that decide how the jobs behave on large or skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.data import queries as data
 from snapdiff.operators import joins
-from snapdiff.operators.joins import broadcast_if_small, lookup
+from snapdiff.operators.joins import broadcast_if_small, fan_out, lookup
 from snapdiff.plans import queries as plans
 from tests.support import spark_settings
 
@@ -70,3 +71,10 @@ def test_a_hot_key_is_split_even_between_two_aggregations_by_that_key(spark, pla
         largest = sizes.agg(F.max("n"))
         assert largest.collect() == [(60_001,)]
         assert "skew=true" in plan_of(largest)
+
+
+def test_a_key_with_many_rows_on_both_sides_is_paired_in_several_tasks(spark):
+    rows, partners = (spark.range(200, numPartitions=1).selectExpr("0 AS k", f"id AS {name}") for name in "ab")
+    pairs = fan_out(rows, partners, ["k"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len(pairs) == len({(pair.a, pair.b) for pair in pairs}) == 40_000
+    assert max(Counter(pair.task for pair in pairs).values()) < 40_000 / 3

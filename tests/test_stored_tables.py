@@ -6,10 +6,10 @@ from types import SimpleNamespace
 import pytest
 
 from snapdiff.operators.combine import run_together
+from snapdiff.scratch import LoopState, cleaning_up, materialize, new_folder
 from snapdiff.sources import stored
 from snapdiff.sources.keyed import KeyedTable
 from snapdiff.sources.partitioned import PartitionedTable
-from snapdiff.sources.scratch import LoopState, cleaning_up, materialize, new_folder
 from snapdiff.sources.snapshot import IncompleteSnapshotError, Snapshot, save_snapshot
 from snapdiff.sources.stored import StoredTable
 from tests.support import bag, data_files, failing, frame
