@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from snapdiff.operators.combine import run_together, union_named
 from snapdiff.operators.diff import repeat_rows, summarize, tally
+from snapdiff.operators.sides import LEFT
 from snapdiff.sources.stored import save
 
 
-def row_counts(source: DataFrame, replica: DataFrame, groups: Sequence[str]) -> DataFrame:
+def row_counts(stacked: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each group's number of rows on both sides, and a `status`. Only the group columns are read."""
-    return tally(source.select(*groups), replica.select(*groups)).selectExpr(
+    return tally(stacked.select(*groups, LEFT)).selectExpr(
         *groups, "_n_left AS n_source", "_n_right AS n_replica", "if(_n_left = _n_right, 'PASSED', 'ERROR') AS status"
     )
 

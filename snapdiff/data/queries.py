@@ -10,6 +10,7 @@ from snapdiff.data.transfer import PARTITION
 from snapdiff.model import OBJECT, PLACEHOLDER, TABLE
 from snapdiff.operators import changes, diff, fingerprints, profile, sketches
 from snapdiff.operators.combine import run_together
+from snapdiff.operators.sides import stack_parts
 from snapdiff.scratch import new_folder
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
@@ -35,45 +36,51 @@ def _rows(spark: SparkSession, data_dir: str, settings: Settings) -> list[DataFr
     return [catalog.rows.drop("table_catalog") for catalog in settings.open_both(spark, data_dir)]
 
 
+def _stacked(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The same rows stacked for a comparison, from a single scan."""
+    return stack_parts(Metastore(spark, data_dir).rows, "table_catalog", settings.source, settings.replica)
+
+
 def row_count_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each table has as many rows in the replica as in the source."""
-    return compare.row_counts(*_rows(spark, data_dir, settings), TABLE)
+    return compare.row_counts(_stacked(spark, data_dir, settings), TABLE)
 
 
 def diff_rows_two_sided(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every row that source and replica hold a different number of times."""
-    return compare.deliver_differences(diff.diff(*_rows(spark, data_dir, settings)), new_folder(spark, "differences"))
+    differences = diff.surplus(diff.tally(_stacked(spark, data_dir, settings)))
+    return compare.deliver_differences(differences, new_folder(spark, "differences"))
 
 
 def diff_rows_in_changed_buckets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every differing row, found by shuffling only those parts of partitions whose fingerprints differ."""
-    return fingerprints.diff_changed_buckets(*_rows(spark, data_dir, settings), PARTITION)
+    return fingerprints.diff_changed_buckets(_stacked(spark, data_dir, settings), PARTITION)
 
 
 def diff_rows_normalized(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The differences that remain when update times, 'None' for null and the order of attributes are ignored."""
-    sides = _rows(spark, data_dir, settings)
-    return diff.diff(*(diff.normalize(rows, ["updated_at"], PLACEHOLDER, unordered=["attrs"]) for rows in sides))
+    rows = diff.normalize(_stacked(spark, data_dir, settings), ["updated_at"], PLACEHOLDER, unordered=["attrs"])
+    return diff.surplus(diff.tally(rows))
 
 
 def partition_fingerprints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each partition's fingerprint on both sides, and whether they match."""
-    return fingerprints.compare_groups(*_rows(spark, data_dir, settings), PARTITION)
+    return fingerprints.compare_groups(_stacked(spark, data_dir, settings), PARTITION)
 
 
 def keyed_row_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The records that were inserted, deleted or updated in the replica, with the changed columns."""
-    return changes.keyed_changes(*_rows(spark, data_dir, settings), [*TABLE, "id"])
+    return changes.keyed_changes(_stacked(spark, data_dir, settings), [*TABLE, "id"])
 
 
 def column_mismatch_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per table and column, how many paired records disagree beyond floating-point noise."""
-    return changes.mismatch_counts(*_rows(spark, data_dir, settings), TABLE, ["id"])
+    return changes.mismatch_counts(_stacked(spark, data_dir, settings), TABLE, ["id"])
 
 
 def sampled_copy_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare a repeatable tenth of each table's records in full."""
-    return changes.sampled_differences(*_rows(spark, data_dir, settings), TABLE, ["id"], fraction=0.1)
+    return changes.sampled_differences(_stacked(spark, data_dir, settings), TABLE, ["id"], fraction=0.1)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,17 +90,17 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimates of each table's distinct ids and names on both sides."""
-    return sketches.distinct_estimates(*_rows(spark, data_dir, settings), TABLE, ["id", "name"])
+    return sketches.distinct_estimates(_stacked(spark, data_dir, settings), TABLE, ["id", "name"])
 
 
 def approx_quantile_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimates of the low, middle and high ages and scores of each table on both sides."""
-    return sketches.quantile_estimates(*_rows(spark, data_dir, settings), TABLE, ["age", "score"], [5, 50, 95])
+    return sketches.quantile_estimates(_stacked(spark, data_dir, settings), TABLE, ["age", "score"], [5, 50, 95])
 
 
 def approx_row_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """An estimate of the share of each table's distinct rows that both sides hold."""
-    return sketches.overlap_estimates(*_rows(spark, data_dir, settings), TABLE)
+    return sketches.overlap_estimates(_stacked(spark, data_dir, settings), TABLE)
 
 
 def copy_managed_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

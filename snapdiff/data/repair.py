@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from snapdiff.operators.fingerprints import compare_fingerprints, compare_groups, fingerprints, require_matches
 from snapdiff.operators.joins import broadcast_if_small, lookup
 from snapdiff.operators.merge import agreed_values, update_matched
+from snapdiff.operators.sides import stack
 from snapdiff.scratch import materialize
 from snapdiff.sources.partitioned import PartitionedTable
 from snapdiff.sources.stored import save
@@ -26,13 +27,14 @@ def resync(source: DataFrame, replica: PartitionedTable) -> DataFrame:
         .when(F.col("n_source") == 0, "REMOVED")
         .otherwise("REPLACED")
     )
-    plan = materialize(compare_groups(source, replica.read(), keys).withColumn("action", action), "resync-plan")
+    compared = compare_groups(stack(source, replica.read()), keys)
+    plan = materialize(compared.withColumn("action", action), "resync-plan")
     to_write = plan.where("action IN ('ADDED', 'REPLACED')")
     expected = to_write.selectExpr(*keys, "n_source AS n_rows", "source_fingerprint AS fingerprint")
     replica.write(
         lookup(source, broadcast_if_small(to_write.select(keys)), keys, "semi"),
         remove=plan.where("action = 'REMOVED'"),
-        check=lambda written: require_matches(compare_fingerprints(expected, fingerprints(written, keys))),
+        check=lambda written: require_matches(compare_fingerprints(stack(expected, fingerprints(written, keys)))),
     )
     outcome = lookup(plan, replica.read().groupBy(keys).count(), keys).selectExpr(
         *keys, "action", "n_replica AS n_before", "coalesce(count, 0) AS n_after", "n_source"

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from snapdiff.model import TABLE
 from snapdiff.operators.combine import run_together, union_named
 from snapdiff.operators.diff import summarize
-from snapdiff.operators.fingerprints import compare_groups, require_matches, verify_copy
+from snapdiff.operators.fingerprints import compare_groups, fingerprints, require_matches, verify_copy
 from snapdiff.operators.joins import broadcast_if_small, lookup
+from snapdiff.operators.sides import pair_up, stack
 from snapdiff.plans.managed import managed_tables
 from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog
@@ -53,7 +54,7 @@ def resume_copy(source: DataFrame, target: PartitionedTable, waves: int = 1) ->
     wave_of_row = F.pmod(F.xxhash64(*target.keys), F.lit(waves))
     for wave in range(waves):
         copy_unfinished(source.where(wave_of_row == wave), target)
-    verified = materialize(compare_groups(source, target.read(), target.keys), "verified-partitions")
+    verified = materialize(compare_groups(stack(source, target.read()), target.keys), "verified-partitions")
     require_matches(verified)
     reused = F.col(VERSION) <= (max(earlier.versions) if earlier else 0)
     listed = lookup(verified, target.partitions(), target.keys)
@@ -73,15 +74,15 @@ def snapshot_tables(
 
     def check(name: str) -> DataFrame:
         source, saved = tables[name], writer.read(name)
-        compared = compare_groups(source, saved, []).first()
+        wanted, found = pair_up(stack(fingerprints(source, []), fingerprints(saved, [])), []).first()
         surplus = F.lit(0)
-        if not compared["matches"]:
+        if found != wanted:
             surplus = summarize(source, saved).selectExpr("missing + unexpected").scalar()
         return spark.range(1, numPartitions=1).select(
-            F.lit(compared["n_replica"]).cast("bigint").alias("n_rows"),
+            F.lit(found["n_rows"]).cast("bigint").alias("n_rows"),
             F.lit(",".join(saved.columns)).alias("column_names"),
             surplus.cast("bigint").alias("n_different"),
-            F.lit(compared["replica_fingerprint"]).alias("fingerprint"),
+            F.lit(found["fingerprint"]).alias("fingerprint"),
         )
 
     return writer.finish(union_named(run_together(spark, check, tables)))

@@ -12,8 +12,9 @@ from snapdiff.drift.coverage import leftovers
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.model import INFORMATION_SCHEMA, PLACEHOLDER, TABLE
 from snapdiff.operators.combine import run_together, union_all, union_named
-from snapdiff.operators.diff import diff, normalize, same_layout, summarize, surplus, tally, totals, verdict
+from snapdiff.operators.diff import diff, normalize, summarize, surplus, tally, totals, verdict
 from snapdiff.operators.joins import exclude, lookup
+from snapdiff.operators.sides import same_layout, stack
 from snapdiff.sources.metastore import Catalog, Relations
 from snapdiff.sources.schemas import catalog_column
 from snapdiff.sources.stored import save
@@ -95,7 +96,8 @@ def compare_relation_names(backup: Catalog, metastore: Relations) -> DataFrame:
     # These are the handful of relations that a metastore defines; their number does not grow with the data.
     wanted = _relation_names(backup).agg(F.collect_set("relation")).scalar()
     expected = others.withColumn("names", wanted).select("catalog_name", F.explode("names").alias("relation"))
-    names = tally(expected, _relation_names(metastore).join(others, "catalog_name", "semi")).selectExpr(
+    listed = _relation_names(metastore).join(others, "catalog_name", "semi")
+    names = tally(stack(expected, listed)).selectExpr(
         "catalog_name",
         "relation",
         "CASE WHEN _n_right = 0 THEN 'backup' WHEN _n_left = 0 THEN 'catalog' ELSE 'both' END AS side",
@@ -118,7 +120,7 @@ def _compare_relation(
     if not same_layout(*sides):
         return summarize(*(_without_excluded_objects(rows, relation, backup) for rows in sides))
     counted = Observation()
-    tallied = _without_excluded_objects(tally(*sides), relation, backup)
+    tallied = _without_excluded_objects(tally(stack(*sides)), relation, backup)
     save(surplus(tallied.observe(counted, *totals())), path)
     figures = (F.lit(value).cast("bigint").alias(name) for name, value in counted.get.items())
     return backup.spark.range(1, numPartitions=1).select(*figures).select("*", verdict())

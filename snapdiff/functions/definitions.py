@@ -16,7 +16,7 @@ from snapdiff.functions.values import labels_where
 _QUOTED = r"'(?:[^'\\]++|\\.?)*+'?"
 _BACKTICKED = r"`[^`]*+`"
 _NAME = rf"(?:{_BACKTICKED}|[^\s`'(),])++"
-_NAME_LIST = rf"\((?:{_BACKTICKED}|[^`)])*+\)"
+_NAME_LIST = rf"\((?:{_BACKTICKED}|[^`()])*+\)"
 # A foreign key among the columns of a table, up to the end of options such as NOT ENFORCED.
 _FOREIGN_KEY = (
     rf"(?:CONSTRAINT\s++{_NAME}\s++)?FOREIGN\s++KEY\s*+{_NAME_LIST}"
@@ -95,7 +95,7 @@ def _without_clause(ddl: Column, clause: str) -> Column:
 def rewrite_table_safely(ddl: Column, source: str, target: str) -> Column:
     """The edits of `rewrite_table_literally`, made only where the words are SQL and not part of a text or name."""
     repeatable = if_not_exists(retarget_outside_quotes(ddl, source, target), "TABLE")
-    return _without_clause(repeatable, rf"TBLPROPERTIES\s*+\((?:{_QUOTED}|[^)])*+\)")
+    return _without_clause(repeatable, rf"TBLPROPERTIES\s*+\((?:{_QUOTED}|[^()])*+\)")
 
 
 def without_location_clause(ddl: Column) -> Column:
@@ -139,7 +139,7 @@ def names_read(query: Column) -> Column:
     """The distinct `catalog.schema.table` names after FROM or JOIN in a query, in lower case."""
     pattern = r"(?i)(?<!\w)(?:from|join)\s++(?=(\w++\.\w++\.\w++))"
     names = F.regexp_extract_all(F.replace(query, F.lit("`")), F.lit(pattern), 1)
-    return F.array_distinct(F.transform(names, lambda name: F.lower(name)))
+    return F.array_distinct(F.transform(names, ascii_lower))
 
 
 def ascii_lower(text: Column) -> Column:

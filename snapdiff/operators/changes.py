@@ -1,4 +1,4 @@
-"""Comparing two relations record by record, where a key says which rows belong together."""
+"""Comparing two sides record by record, where a key says which rows belong together."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,7 +8,8 @@ from pyspark.sql.types import DoubleType, FloatType
 
 from snapdiff.functions.values import all_present, column, nearly_equal
 from snapdiff.operators.combine import union_all
-from snapdiff.operators.diff import count_sides, stack, tally
+from snapdiff.operators.diff import tally
+from snapdiff.operators.sides import count_sides, data_columns, row_of_each_side
 
 
 def value_changes(paired: DataFrame, labels: Mapping[str, str], label_column: str) -> DataFrame:
@@ -27,16 +28,16 @@ def value_changes(paired: DataFrame, labels: Mapping[str, str], label_column: st
     return differing.where("NOT old_value <=> new_value").drop("old", "new")
 
 
-def keyed_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keyed_changes(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The non-null keys whose sets of distinct rows differ, with the kind of `change` and the `changed_columns`.
 
     A key is 'DELETED', 'INSERTED', 'UPDATED' if each side has one distinct row for it, or else 'AMBIGUOUS'.
     """
-    values = [name for name in old.columns if name not in keys]
+    values = data_columns(stacked, besides=keys)
     row = F.struct(*map(column, values))
     # Only rows found on one side carry their values into the second shuffle.
     per_key = (
-        tally(old.where(all_present(keys)), new.where(all_present(keys)))
+        tally(stacked.where(all_present(keys)))
         .groupBy(*keys)
         .agg(
             F.expr("count_if(_n_left > 0) AS _n_old"),
@@ -55,30 +56,20 @@ def keyed_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def mismatch_counts(
-    old: DataFrame, new: DataFrame, groups: Sequence[str], keys: Sequence[str], tolerance: float = 1e-9
+    stacked: DataFrame, groups: Sequence[str], keys: Sequence[str], tolerance: float = 1e-9
 ) -> DataFrame:
     """Per group and `column_name`: how many paired records there are, differ, and have lost their value.
 
     A pair is a non-null key with exactly one row on each side. Floats may differ by a relative `tolerance`.
     """
     identity = [*groups, *keys]
-    values = [name for name in old.columns if name not in identity]
-    row, is_old = F.struct(*map(column, values)), F.col("_left")
-    pairs = (
-        stack(old, new)
-        .where(all_present(keys))
-        .groupBy(identity)
-        .agg(
-            *count_sides(),
-            F.any_value(F.when(is_old, row), True).alias("_old"),
-            F.any_value(F.when(~is_old, row), True).alias("_new"),
-        )
-        .where("_n_left = 1 AND _n_right = 1")
-    )
+    values = data_columns(stacked, besides=identity)
+    per_key = stacked.where(all_present(keys)).groupBy(identity).agg(*count_sides(), *row_of_each_side(values))
+    pairs = per_key.where("_n_left = 1 AND _n_right = 1")
 
     def counts(name: str) -> Column:
         before, after = F.col("_old")[name], F.col("_new")[name]
-        is_float = isinstance(old.schema[name].dataType, DoubleType | FloatType)
+        is_float = isinstance(stacked.schema[name].dataType, DoubleType | FloatType)
         equal = nearly_equal(before, after, tolerance) if is_float else F.equal_null(before, after)
         return F.struct(
             F.lit(name).alias("column_name"),
@@ -92,7 +83,7 @@ def mismatch_counts(
 
 
 def sampled_differences(
-    left: DataFrame, right: DataFrame, groups: Sequence[str], keys: Sequence[str], fraction: float, seed: int = 0
+    stacked: DataFrame, groups: Sequence[str], keys: Sequence[str], fraction: float, seed: int = 0
 ) -> DataFrame:
     """Per group: its `n_keys`, how many of them a repeatable sample holds, and how many of those differ.
 
@@ -101,10 +92,10 @@ def sampled_differences(
     """
     identity = [*groups, *keys]
     sampled = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(1 << 32)) < fraction * (1 << 32)
-    left, right = left.where(all_present(keys)), right.where(all_present(keys))
-    compared = tally(left.where(sampled), right.where(sampled)).selectExpr(*identity, "_n_left <> _n_right AS _differs")
+    records = stacked.where(all_present(keys))
+    compared = tally(records.where(sampled)).selectExpr(*identity, "_n_left <> _n_right AS _differs")
     return (
-        union_all([compared, *(side.where(~sampled).select(identity) for side in (left, right))])
+        union_all([compared, records.where(~sampled).select(identity)])
         .groupBy(identity)
         .agg(F.bool_or("_differs").alias("_differs"))
         .groupBy(*groups)

@@ -9,47 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.values import can_be_grouped, column, comparable
+from snapdiff.functions.values import column
+from snapdiff.operators.sides import count_sides, data_columns, same_layout, stack
 from snapdiff.session import full_parallelism
 
 _COPIES_PER_CHUNK = 10_000
 
 
-class LayoutError(ValueError):
-    """Two relations differ in column names or types, so their rows cannot be compared."""
-
-
-def same_layout(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two relations have the same column names and types, in any order."""
-    return sorted(left.dtypes) == sorted(right.dtypes)
-
-
-def require_same_layout(left: DataFrame, right: DataFrame) -> None:
-    """Raise `LayoutError` rather than let Spark pair columns by position or widen their types."""
-    if not same_layout(left, right):
-        raise LayoutError(f"columns found on one side only: {sorted(set(left.dtypes) ^ set(right.dtypes))}")
-
-
-def comparable_rows(rows: DataFrame) -> DataFrame:
-    """The rows with every column in a form that Spark can group by."""
-    awkward = [field for field in rows.schema if not can_be_grouped(field.dataType)]
-    return rows.withColumns({field.name: comparable(column(field.name), field.dataType) for field in awkward})
-
-
-def stack(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows of both relations in comparable form, with `_left` true on those of the first."""
-    require_same_layout(left, right)
-    return comparable_rows(left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False))))
-
-
-def count_sides() -> list[Column]:
-    """Aggregates over stacked rows: how many come from each side, as `_n_left` and `_n_right`."""
-    return [F.count_if("_left").alias("_n_left"), F.count_if(~F.col("_left")).alias("_n_right")]
-
-
-def tally(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each distinct row with how often the sides hold it, as `_n_left` and `_n_right`."""
-    return stack(left, right).groupBy(*map(column, left.columns)).agg(*count_sides())
+def tally(stacked: DataFrame) -> DataFrame:
+    """Each distinct one of the stacked rows with how often the sides hold it, as `_n_left` and `_n_right`."""
+    return stacked.groupBy(*map(column, data_columns(stacked))).agg(*count_sides())
 
 
 def surplus(tallied: DataFrame) -> DataFrame:
@@ -62,7 +31,7 @@ def surplus(tallied: DataFrame) -> DataFrame:
 
 def diff(left: DataFrame, right: DataFrame) -> DataFrame:
     """What the right relation lacks (`side` is 'missing') or has in excess ('unexpected'), `n` times each."""
-    return surplus(tally(left, right))
+    return surplus(tally(stack(left, right)))
 
 
 def totals() -> list[Column]:
@@ -84,8 +53,8 @@ def verdict() -> Column:
 def summarize(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row of totals and a status. Relations of different layouts are only counted: 'SCHEMA_DIFFERS'."""
     if same_layout(left, right):
-        return tally(left, right).agg(*totals()).select("*", verdict())
-    counts = tally(left.select(), right.select()).agg(*totals())
+        return tally(stack(left, right)).agg(*totals()).select("*", verdict())
+    counts = tally(stack(left.select(), right.select())).agg(*totals())
     unknown = F.lit(None).cast("bigint")
     return counts.withColumns({"missing": unknown, "unexpected": unknown, "status": F.lit("SCHEMA_DIFFERS")})
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.values import column, hash_inputs
 from snapdiff.operators.combine import union_named
-from snapdiff.operators.diff import comparable_rows, diff, require_same_layout, stack
+from snapdiff.operators.diff import surplus, tally
 from snapdiff.operators.joins import broadcast_if_small, lookup
+from snapdiff.operators.sides import LEFT, comparable_rows, data_columns, pair_up, stack
 from snapdiff.scratch import materialize
 
 DIGEST = ["_hash_1", "_hash_2"]
@@ -33,7 +34,7 @@ def digests(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, `n_rows` and a `fingerprint` text of the other columns."""
+    """Per key, `n_rows` and a `fingerprint` text of the other columns. Each site can compute its own."""
     sums = (F.sum(F.col(name).cast("decimal(38,0)")) for name in DIGEST)
     return (
         digests(rows, keys)
@@ -47,30 +48,26 @@ def fingerprint_relations(relations: Mapping[str, DataFrame]) -> DataFrame:
     return union_named({name: fingerprints(rows, []) for name, rows in relations.items()})
 
 
-def compare_fingerprints(source: DataFrame, replica: DataFrame) -> DataFrame:
-    """Put two results of `fingerprints` next to each other and say per key whether it `matches`."""
-    keys = [name for name in source.columns if name not in ("n_rows", "fingerprint")]
-    paired = (
-        stack(source, replica)
-        .groupBy(*keys)
-        .agg(
-            F.expr("sum(if(_left, n_rows, 0))").alias("n_source"),
-            F.expr("sum(if(_left, 0, n_rows))").alias("n_replica"),
-            F.expr("max(fingerprint) FILTER (WHERE _left)").alias("source_fingerprint"),
-            F.expr("max(fingerprint) FILTER (WHERE NOT _left)").alias("replica_fingerprint"),
-        )
+def compare_fingerprints(stacked_fingerprints: DataFrame) -> DataFrame:
+    """Put the two sides' results of `fingerprints` next to each other and say per key whether it `matches`."""
+    keys = data_columns(stacked_fingerprints, besides=["n_rows", "fingerprint"])
+    return pair_up(stacked_fingerprints, keys).selectExpr(
+        *keys,
+        "coalesce(_old.n_rows, 0) AS n_source",
+        "coalesce(_new.n_rows, 0) AS n_replica",
+        "_old.fingerprint AS source_fingerprint",
+        "_new.fingerprint AS replica_fingerprint",
+        "_old <=> _new AS matches",
     )
-    return paired.withColumn("matches", F.expr("source_fingerprint <=> replica_fingerprint"))
 
 
-def compare_groups(source: DataFrame, replica: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fingerprint two relations by the same keys and compare the results."""
-    require_same_layout(source, replica)
-    return compare_fingerprints(fingerprints(source, keys), fingerprints(replica, keys))
+def compare_groups(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Fingerprint each side of stacked rows by the keys, and compare the results."""
+    return compare_fingerprints(fingerprints(stacked, [*keys, LEFT]))
 
 
 def require_matches(comparison: DataFrame) -> None:
-    """Raise `CopyMismatchError`, naming one differing group, unless all compared fingerprints match."""
+    """Raise `CopyMismatchError`, naming one differing group, unless every row of a comparison `matches`."""
     differing = comparison.where("NOT matches").drop("matches", "source_fingerprint", "replica_fingerprint")
     count, example = differing.agg(F.count("*"), F.min(F.struct("*"))).first()
     if count:
@@ -79,21 +76,16 @@ def require_matches(comparison: DataFrame) -> None:
 
 def verify_copy(source: DataFrame, copy: DataFrame, keys: Sequence[str] = ()) -> None:
     """Raise `CopyMismatchError` unless the copy holds exactly the source's rows."""
-    require_matches(compare_groups(source, copy, keys))
+    require_matches(compare_groups(stack(source, copy), keys))
 
 
-def diff_changed_buckets(
-    left: DataFrame, right: DataFrame, groups: Sequence[str] = (), buckets: int = 64
-) -> DataFrame:
-    """The result of `diff`, at less cost when the differences are few or lie in few groups.
+def diff_changed_buckets(stacked: DataFrame, groups: Sequence[str] = (), buckets: int = 64) -> DataFrame:
+    """The `diff` of stacked rows, at less cost when the differences are few or lie in few groups.
 
     The rows of each group fall into buckets by their hash. A first scan fingerprints the buckets; a second
     shuffles only the rows of those that differ.
     """
-    require_same_layout(left, right)
     keys = [*groups, "_bucket"]
-    bucket = F.pmod(F.xxhash64(*map(column, left.columns)), F.lit(buckets))
-    left, right = (comparable_rows(rows).withColumn("_bucket", bucket) for rows in (left, right))
-    changed = materialize(compare_groups(left, right, keys).where("NOT matches").select(keys), "changed-buckets")
-    changed = broadcast_if_small(changed)
-    return diff(*(lookup(rows, changed, keys, "semi").drop("_bucket") for rows in (left, right)))
+    bucketed = stacked.withColumn("_bucket", F.pmod(F.xxhash64(*map(column, data_columns(stacked))), F.lit(buckets)))
+    changed = materialize(compare_groups(bucketed, keys).where("NOT matches").select(keys), "changed-buckets")
+    return surplus(tally(lookup(bucketed, broadcast_if_small(changed), keys, "semi").drop("_bucket")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.values import column
-from snapdiff.operators.diff import comparable_rows
+from snapdiff.operators.sides import comparable_rows
 
 
 def column_profile(rows: DataFrame, groups: Sequence[str]) -> DataFrame:

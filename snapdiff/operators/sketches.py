@@ -1,17 +1,17 @@
-"""Comparing two relations through summaries of bounded size.
+"""Comparing stacked rows through summaries of bounded size.
 
 Each summary is built from one side alone, inside the scan tasks. Only the summaries are shuffled, and only they
 would have to travel between two sites.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.values import column
 from snapdiff.operators.fingerprints import DIGEST, digests
-from snapdiff.operators.joins import side_by_side
+from snapdiff.operators.sides import LEFT, pair_up
 
 # 2^14 registers give distinct counts a standard error of about 0.8%.
 _HLL_LG_K = 14
@@ -21,73 +21,59 @@ _THETA_LG_K = 12
 _QUANTILE_ACCURACY = 1000
 
 
-def _summaries(
-    summarize: Callable[[DataFrame], DataFrame], source: DataFrame, replica: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    return side_by_side(summarize(source), summarize(replica), keys)
-
-
-def distinct_estimates(
-    source: DataFrame, replica: DataFrame, groups: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
+def distinct_estimates(stacked: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and `column_name`, a HyperLogLog estimate of each side's distinct non-null values."""
-
-    def summarize(rows: DataFrame) -> DataFrame:
-        # Hashing first admits every type, and the empty text, which the sketch would skip.
-        hashed = {name: F.when(F.isnotnull(column(name)), F.xxhash64(column(name))) for name in columns}
-        estimates = (F.hll_sketch_estimate(F.hll_sketch_agg(value, _HLL_LG_K)).alias(n) for n, value in hashed.items())
-        return rows.groupBy(*groups).agg(*estimates).unpivot(list(groups), None, "column_name", "estimate")
-
+    # Hashing first admits every type, and the empty text, which the sketch would skip.
+    hashed = {name: F.when(F.isnotnull(column(name)), F.xxhash64(column(name))) for name in columns}
+    estimates = (F.hll_sketch_estimate(F.hll_sketch_agg(hashed[name], _HLL_LG_K)).alias(name) for name in columns)
+    per_side = stacked.groupBy(*groups, LEFT).agg(*estimates).unpivot([*groups, LEFT], None, "column_name", "estimate")
     keys = [*groups, "column_name"]
-    return _summaries(summarize, source, replica, keys).selectExpr(
-        *keys, "coalesce(old.estimate, 0) AS source_estimate", "coalesce(new.estimate, 0) AS replica_estimate"
+    return pair_up(per_side, keys).selectExpr(
+        *keys, "coalesce(_old.estimate, 0) AS source_estimate", "coalesce(_new.estimate, 0) AS replica_estimate"
     )
 
 
 def quantile_estimates(
-    source: DataFrame, replica: DataFrame, groups: Sequence[str], columns: Sequence[str], percents: Sequence[int]
+    stacked: DataFrame, groups: Sequence[str], columns: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """Per group, `column_name` and `percent`: each side's count of numbers, and its estimate of that percentile."""
-
-    def summarize(rows: DataFrame) -> DataFrame:
-        numbers = (F.nanvl(column(name).cast("double"), F.lit(None)).alias(name) for name in columns)
-        quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
-        return (
-            rows.select(*groups, *numbers)
-            .unpivot(list(groups), None, "column_name", "value")
-            .groupBy(*groups, "column_name")
-            .agg(F.count("value").alias("n"), quantiles.alias("quantiles"))
-        )
-
     keys = [*groups, "column_name"]
+    numbers = (F.nanvl(column(name).cast("double"), F.lit(None)).alias(name) for name in columns)
+    quantiles = F.percentile_approx("value", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    per_side = (
+        stacked.select(*groups, LEFT, *numbers)
+        .unpivot([*groups, LEFT], None, "column_name", "value")
+        .groupBy(*keys, LEFT)
+        .agg(F.count("value").alias("n"), quantiles.alias("quantiles"))
+    )
     return (
-        _summaries(summarize, source, replica, keys)
+        pair_up(per_side, keys)
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
         .selectExpr(
             *keys,
             "percent",
-            "coalesce(old.n, 0) AS n_source",
-            "coalesce(new.n, 0) AS n_replica",
-            "old.quantiles[position] AS source_value",
-            "new.quantiles[position] AS replica_value",
+            "coalesce(_old.n, 0) AS n_source",
+            "coalesce(_new.n, 0) AS n_replica",
+            "_old.quantiles[position] AS source_value",
+            "_new.quantiles[position] AS replica_value",
         )
     )
 
 
-def overlap_estimates(source: DataFrame, replica: DataFrame, groups: Sequence[str]) -> DataFrame:
+def overlap_estimates(stacked: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group: the row counts, and a theta-sketch estimate of the share of distinct rows that both sides hold."""
-
-    def summarize(rows: DataFrame) -> DataFrame:
-        sketch = F.theta_sketch_agg(DIGEST[0], _THETA_LG_K)
-        return digests(rows, groups).groupBy(*groups).agg(F.count("*").alias("n"), sketch.alias("sketch"))
-
-    either = F.theta_union("old.sketch", "new.sketch", _THETA_LG_K)
+    per_side = (
+        digests(stacked, [*groups, LEFT])
+        .groupBy(*groups, LEFT)
+        .agg(F.count("*").alias("n"), F.theta_sketch_agg(DIGEST[0], _THETA_LG_K).alias("sketch"))
+    )
+    either = F.theta_union("_old.sketch", "_new.sketch", _THETA_LG_K)
     # Intersecting with the union puts both counts on the same sample, so that equal sets give exactly 1.
-    both = F.theta_intersection(F.theta_intersection("old.sketch", "new.sketch"), either)
+    both = F.theta_intersection(F.theta_intersection("_old.sketch", "_new.sketch"), either)
     overlap = F.coalesce(F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either), F.lit(0.0))
-    return _summaries(summarize, source, replica, groups).select(
+    return pair_up(per_side, groups).select(
         *groups,
-        F.expr("coalesce(old.n, 0) AS n_source"),
-        F.expr("coalesce(new.n, 0) AS n_replica"),
+        F.expr("coalesce(_old.n, 0) AS n_source"),
+        F.expr("coalesce(_new.n, 0) AS n_replica"),
         overlap.alias("overlap"),
     )

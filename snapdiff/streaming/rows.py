@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from snapdiff.model import TABLE
-from snapdiff.operators.diff import count_sides, verdict
+from snapdiff.operators.diff import tally, verdict
 from snapdiff.operators.fingerprints import DIGEST, digests
 from snapdiff.operators.joins import lookup
+from snapdiff.operators.sides import LEFT, stack_parts
 from snapdiff.scratch import LoopState
 from snapdiff.sources.keyed import KeyedTable
 from snapdiff.sources.schemas import SCHEMAS
@@ -77,9 +78,8 @@ class DriftStream(StreamJob):
         return stream.writeStream.foreachBatch(self.add_batch)
 
     def _count_rows(self, rows: DataFrame) -> DataFrame:
-        catalog = F.col("table_catalog")
-        sided = rows.where(catalog.isin(self._source, self._replica)).withColumn("_left", catalog == self._source)
-        return digests(sided.drop("table_catalog"), [*TABLE, "_left"]).groupBy(_ROW).agg(*count_sides())
+        stacked = stack_parts(rows, "table_catalog", self._source, self._replica)
+        return tally(digests(stacked, [*TABLE, LEFT]))
 
     def add_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Apply one batch. Report and ledger each note their last batch, so a replay skips what is done."""

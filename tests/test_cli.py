@@ -76,7 +76,8 @@ def test_a_mistyped_catalog_is_refused_before_anything_is_written(run, tmp_path)
     assert not any(tmp_path.iterdir())
 
 
-def test_session_tables_are_saved_and_compared_with_their_later_state(spark, run):
+def test_session_tables_are_saved_and_compared_with_their_later_state(spark, run, request):
+    request.addfinalizer(lambda: spark.catalog.dropTempView("stock"))
     spark.range(5).createOrReplaceTempView("stock")
     assert run("backup-tables --tables stock --backup {tmp}/backup") == 0
     assert run("audit --backup {tmp}/backup") == 0

@@ -2,6 +2,7 @@
 
 import random
 import string
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,17 @@ def test_very_long_definitions_are_rewritten_to_their_end(spark):
     assert result.endswith(") REFERENCES new.a.b ") and result.count("depot.x") == 60_000
 
 
+@pytest.mark.parametrize("opening", [" TBLPROPERTIES (", ", FOREIGN KEY (a"])
+def test_clauses_that_are_never_closed_do_not_take_quadratic_time(spark, opening):
+    def rewrite(ddl):
+        return definitions.without_foreign_keys(definitions.rewrite_table_safely(ddl, "depot", "new"))
+
+    # A corrupted definition made up for the test; reading to its end from every opening would take minutes.
+    text, start = opening * 30_000, time.monotonic()
+    assert apply(spark, rewrite, [text]) == [text]
+    assert time.monotonic() - start < 30
+
+
 def test_literal_rewrite_hits_comments_paths_and_longer_names(spark):
     text = (
         "CREATE TABLE IF NOT EXISTS old_depot.a.t LOCATION 's3://depot.x' COMMENT 'see TBLPROPERTIES' TBLPROPERTIES ()"

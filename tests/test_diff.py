@@ -8,10 +8,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from snapdiff.data.compare import compare_tables, deliver_differences
-from snapdiff.operators.diff import LayoutError, diff, normalize, repeat_rows
+from snapdiff.operators.diff import diff, normalize, repeat_rows
 from snapdiff.operators.fingerprints import CopyMismatchError, diff_changed_buckets, fingerprints, verify_copy
 from snapdiff.operators.joins import exclude
 from snapdiff.operators.merge import agreed_values, update_matched
+from snapdiff.operators.sides import LayoutError, stack, stack_parts
 from snapdiff.sources.stored import load
 from tests.support import bag, frame
 
@@ -30,8 +31,15 @@ def test_diff_equals_counter_subtraction(spark, left, right):
     expected = bag((side, *row, n) for side, rows in surplus.items() for row, n in rows.items())
     sides = frame(spark, MIXED, left), frame(spark, MIXED, right)
     assert bag(diff(*sides)) == expected
-    assert bag(diff_changed_buckets(*sides, buckets=4)) == expected
-    assert bag(diff_changed_buckets(*sides, ["a"], buckets=2)) == expected
+    assert bag(diff_changed_buckets(stack(*sides), buckets=4)) == expected
+    assert bag(diff_changed_buckets(stack(*sides), ["a"], buckets=2)) == expected
+
+
+@pytest.mark.parametrize("right", ["a", "b", "absent"])
+def test_stacking_parts_of_one_relation_equals_stacking_them_one_by_one(spark, right):
+    rows = frame(spark, "part string, v int", [("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)])
+    parts = (rows.where(F.col("part") == name).drop("part") for name in ("a", right))
+    assert bag(stack_parts(rows, "part", "a", right)) == bag(stack(*parts))
 
 
 def test_columns_are_paired_by_name_however_odd(spark):

@@ -31,14 +31,15 @@ def shuffles(plan):
 
 def test_counting_rows_reads_only_the_names_and_filters_in_the_scan(spark, small_tables, plan_of):
     plan = plan_of(data.row_count_check(spark, small_tables))
-    assert "EqualTo(table_catalog,depot)" in plan
+    assert "In(table_catalog, [depot,depot_new])" in plan
     assert set(re.findall("ReadSchema: struct<(.*)>", plan)) == {
         "table_catalog:string,table_schema:string,table_name:string"
     }
 
 
-def test_both_directions_of_a_diff_take_one_shuffle(spark, small_tables, plan_of):
-    assert len(shuffles(plan_of(data.diff_rows_normalized(spark, small_tables)))) == 1
+def test_both_directions_of_a_diff_take_one_scan_and_one_shuffle(spark, small_tables, plan_of):
+    plan = plan_of(data.diff_rows_normalized(spark, small_tables))
+    assert plan.count("ReadSchema") == len(shuffles(plan)) == 1
 
 
 def test_fingerprints_shuffle_no_data_column(spark, small_tables, plan_of):
