@@ -73,6 +73,7 @@ _OPTIONS = {
     "--tables": {"required": True, "nargs": "+", "metavar": "TABLE", "help": "the tables to save"},
     "--log-to": {"metavar": "METASTORE", "help": "add the run to the statement log in this metastore folder"},
     "--save-to": {"help": "folder to save the list in"},
+    "--clustered": {"action": "store_true", "help": "the source's files are grouped by partition: do not shuffle"},
     "--waves": {"type": int, "default": 1, "help": "record progress this many times during the copy"},
     "--source": {"default": DEFAULTS.source, "help": "the source catalog (default: %(default)s)"},
     "--against": {"default": DEFAULTS.replica, "help": "its replica (default: %(default)s)"},
@@ -103,6 +104,10 @@ def _catalog(spark: SparkSession, args: Arguments, name: str | None = None) -> C
     return catalog
 
 
+def _data_copy(spark: SparkSession, args: Arguments) -> PartitionedTable:
+    return PartitionedTable(spark, args.location, PARTITION, args.clustered)
+
+
 def _user(spark: SparkSession, args: Arguments) -> str:
     return args.user or spark.sql("SELECT current_user()").first()[0]
 
@@ -269,22 +274,22 @@ def _compare_tables(spark: SparkSession, args: Arguments) -> int:
     return _show_and_judge(stored.save(report, args.output), "status <> 'PASSED'")
 
 
-@_job("copy-managed", "--metastore", "--catalog", "--replica", "--location")
+@_job("copy-managed", "--metastore", "--catalog", "--replica", "--location", "--clustered")
 def _copy_managed(spark: SparkSession, args: Arguments) -> None:
     """Copy and verify the data of a catalog's managed tables."""
-    _show(copy_managed_tables(_catalog(spark, args), args.replica, args.location))
+    _show(copy_managed_tables(_catalog(spark, args), args.replica, args.location, args.clustered))
 
 
-@_job("copy", "--metastore", "--catalog", "--location", "--waves")
+@_job("copy", "--metastore", "--catalog", "--location", "--waves", "--clustered")
 def _copy(spark: SparkSession, args: Arguments) -> None:
     """Copy all of a catalog's data, going on from where an earlier run stopped."""
-    _show(resume_copy(_catalog(spark, args).data(), PartitionedTable(spark, args.location, PARTITION), args.waves))
+    _show(resume_copy(_catalog(spark, args).data(), _data_copy(spark, args), args.waves))
 
 
-@_job("resync", "--metastore", "--catalog", "--location")
+@_job("resync", "--metastore", "--catalog", "--location", "--clustered")
 def _resync(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the partitions of a copy that differ from the catalog's data."""
-    _show(resync(_catalog(spark, args).data(), PartitionedTable(spark, args.location, PARTITION)))
+    _show(resync(_catalog(spark, args).data(), _data_copy(spark, args)))
 
 
 @_job("stream", "kind", "--metastore", "--location", "--source", "--against", "--every")
@@ -319,6 +324,7 @@ def _superseded(spark: SparkSession, args: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snapdiff", description="Back up, restore and reconcile data catalogs.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     parser.add_argument("--verbose", action="store_true", help="log the progress of the job")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, (run, options) in _JOBS.items():
@@ -335,6 +341,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.verbose:
         logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
         logging.getLogger("snapdiff").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master)
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(s.split("=", 1) for s in args.conf))
     with cleaning_up(spark):
         return args.run(spark, args) or 0

@@ -1,6 +1,6 @@
 """Copying table data. Every copy is read back and verified."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +22,16 @@ from snapdiff.sources.stored import VERSION, StoredTable
 PARTITION = [*TABLE, "year", "month"]
 
 
-def copy_managed_tables(source: Catalog, replica: str, location: str, layout: Sequence[str] = PARTITION) -> DataFrame:
+def copy_managed_tables(source: Catalog, replica: str, location: str, clustered: bool = False) -> DataFrame:
     """Copy the rows of all managed tables for catalog `replica`, and return them as read back.
 
     The new copies replace those under `location` only after each has been verified against its source.
+    If the source's files are `clustered` by table, year and month, no row is shuffled.
     """
     managed = broadcast_if_small(managed_tables(source).select(TABLE))
     rows = lookup(source.read_whole("table_rows"), managed, TABLE, "semi").withColumn("table_catalog", F.lit(replica))
-    copies = StoredTable(source.spark, location)
-    staged = copies.stage(rows, layout)
+    copies = StoredTable(source.spark, location, clustered)
+    staged = copies.stage(rows, PARTITION)
     written = copies.read(staged)
     verify_copy(rows, written, TABLE)
     copies.commit(staged)
@@ -48,7 +49,8 @@ def copy_unfinished(source: DataFrame, target: PartitionedTable) -> None:
 def resume_copy(source: DataFrame, target: PartitionedTable, waves: int = 1) -> DataFrame:
     """Finish a copy that may have been stopped, verify it, and list its partitions with `n_rows` and `reused`.
 
-    The partitions are dealt into `waves` that are recorded one by one, so a stop costs at most one wave.
+    The partitions are dealt into `waves` that are recorded one by one, so a stop costs at most one wave. A wave
+    reads only its own folders of a source that is partitioned alike; any other source is scanned once per wave.
     """
     earlier = target.data.content()
     wave_of_row = F.pmod(F.xxhash64(*target.keys), F.lit(waves))

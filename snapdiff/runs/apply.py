@@ -26,7 +26,9 @@ def live(endpoint: Endpoint) -> Sender:
 
     def send(statements: DataFrame, step: Step) -> DataFrame:
         _log.info("sending the statements that %s %s", *step)
-        return endpoint.send(statements).drop("answer")
+        # Changes to one table would conflict if made at the same time. Grants do not, and a table may have many.
+        serial_by = "statement" if step.action in ("GRANT", "REVOKE") else "object_name"
+        return endpoint.send(statements, serial_by).drop("answer")
 
     return send
 

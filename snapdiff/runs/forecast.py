@@ -1,7 +1,7 @@
 """Learning from the log which tables will fail to be created, and how long creating one takes.
 
 Predictors come from the source catalog alone, so a table can be scored before any restore has touched it. Models
-learn from the tables created before a given time and score the others.
+learn from the tables created before a given time; the newer ones with a logged outcome show how good they are.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.backup.captures import external_tables
+from snapdiff.backup.captures import external_tables, restorable_tables
 from snapdiff.dependencies.links import as_node, foreign_key_links
 from snapdiff.functions.definitions import rewrite_hazards
 from snapdiff.functions.locations import storage_root
@@ -64,52 +64,85 @@ def _definition_predictors(source: Catalog) -> DataFrame:
     return tables.drop("table_catalog", "captured").join(keys, TABLE, "left")
 
 
-def _split_with_features(
-    examples: DataFrame, categories: Sequence[str], slots: int, train_before: datetime
-) -> tuple[DataFrame, DataFrame]:
-    """The examples to learn from and those to score, with all their predictors in one `features` vector.
+def _with_features(tables: DataFrame, categories: Sequence[str], slots: int) -> DataFrame:
+    """Put all predictors of the tables in one `features` vector, a missing number counting as 0.
 
     Categories are hashed into a fixed number of slots, so the model stays small however many buckets there are.
     """
-    numbers = [name for name in examples.columns if name not in (*TABLE, "created", "outcome", *categories)]
-    examples = examples.withColumns({name: F.expr(f"coalesce(double({name}), 0)") for name in numbers})
-    examples = materialize(examples, "examples")
-    hashed = FeatureHasher(numFeatures=slots, inputCols=list(categories), outputCol="categories").transform(examples)
-    featured = VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features").transform(hashed)
-    old_enough = F.col("created") < instant(train_before)
-    return featured.where(old_enough), featured.where(~old_enough)
+    numbers = [name for name in tables.columns if name not in (*TABLE, "created", "outcome", *categories)]
+    tables = tables.withColumns({name: F.expr(f"coalesce(double({name}), 0)") for name in numbers})
+    hasher = FeatureHasher(numFeatures=slots, inputCols=list(categories), outputCol="categories")
+    assembler = VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features")
+    return assembler.transform(hasher.transform(materialize(tables, "predictors")))
 
 
-def failure_risk(source: Catalog, log: DataFrame, train_before: datetime) -> DataFrame:
-    """The newer tables with the learned `risk` that their first creation fails, and whether it last `failed`."""
+def _to_learn_from(tables: DataFrame, train_before: datetime) -> DataFrame:
+    return tables.where(F.isnotnull("outcome") & (F.col("created") < instant(train_before)))
+
+
+def _held_out(tables: DataFrame, train_before: datetime) -> DataFrame:
+    return tables.where(F.isnotnull("outcome") & (F.col("created") >= instant(train_before)))
+
+
+def score_risks(source: Catalog, log: DataFrame, train_before: datetime) -> DataFrame:
+    """Every table with the learned `risk` that its first creation fails, and as `outcome` whether it last did."""
     first_tries = create_statements(log).where("attempt = 0")
     outcomes = first_tries.groupBy(TABLE).agg(F.expr(f"max_by(error IS NOT NULL, {SENT}) AS outcome"))
-    examples = _layout_predictors(source).join(outcomes, TABLE).join(_definition_predictors(source), TABLE, "left")
-    train, scored = _split_with_features(examples, ["data_source_format", "root", "hazards"], 4096, train_before)
-    train = train.withColumn("label", F.col("outcome").cast("double"))
+    tables = _layout_predictors(source).join(_definition_predictors(source), TABLE, "left")
+    tables = _with_features(tables.join(outcomes, TABLE, "left"), ["data_source_format", "root", "hazards"], slots=4096)
+    train = _to_learn_from(tables, train_before).withColumn("label", F.col("outcome").cast("double"))
     total, failures = train.agg(F.count("*"), F.count_if("outcome")).first()
-    if 0 < failures < total:
-        # A freshly fitted model holds on to the session, which cannot always be sent to tasks; a loaded one does not.
-        model_path = new_folder(source.spark, "risk-model")
-        LogisticRegression(maxIter=20, regParam=0.02, tol=1e-4).fit(train).save(model_path)
-        scored = LogisticRegressionModel.load(model_path).transform(scored)
-        risk = vector_to_array(F.col("probability"))[1]
-    else:
-        risk = F.lit((failures + 1) / (total + 2))
-    return scored.select(*TABLE, F.col("outcome").alias("failed"), risk.alias("risk"))
+    if failures in (0, total):
+        return tables.withColumn("risk", F.lit((failures + 1) / (total + 2)))
+    # A freshly fitted model holds on to the session, which cannot always be sent to tasks; a loaded one does not.
+    model_path = new_folder(source.spark, "risk-model")
+    LogisticRegression(maxIter=20, regParam=0.02, tol=1e-4).fit(train).save(model_path)
+    scored = LogisticRegressionModel.load(model_path).transform(tables)
+    return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
 
 
-def duration_forecast(source: Catalog, log: DataFrame, train_before: datetime) -> DataFrame:
-    """The newer tables with the `predicted_ms` for creating them, and the `actual_ms` of their last creation."""
+def score_durations(source: Catalog, log: DataFrame, train_before: datetime) -> DataFrame:
+    """Every table with the `predicted_ms` for creating it, and as `outcome` the time that its last creation took."""
     timed = create_statements(log).where("error IS NULL AND duration_ms > 0")
     outcomes = timed.groupBy(TABLE).agg(F.expr(f"max_by(duration_ms, {SENT}) AS outcome"))
-    examples = _layout_predictors(source).join(outcomes, TABLE)
-    train, scored = _split_with_features(examples, ["data_source_format"], 256, train_before)
+    tables = _with_features(_layout_predictors(source).join(outcomes, TABLE, "left"), ["data_source_format"], slots=256)
+    train = _to_learn_from(tables, train_before)
     if train.isEmpty():
-        predicted = F.lit(_DEFAULT_MS)
-    else:
-        # Width, format and partitioning multiply the time, so its logarithm is linear in them.
-        model = LinearRegression(solver="normal", regParam=0.001).fit(train.withColumn("label", F.log("outcome")))
-        scored = model.transform(scored)
-        predicted = F.expr(f"exp(greatest(0, least(prediction, {_MAX_LOG_MS})))")
-    return scored.select(*TABLE, F.col("outcome").alias("actual_ms"), predicted.alias("predicted_ms"))
+        return tables.withColumn("predicted_ms", F.lit(_DEFAULT_MS))
+    # Width, format and partitioning multiply the time, so its logarithm is linear in them.
+    model = LinearRegression(solver="normal", regParam=0.001).fit(train.withColumn("label", F.log("outcome")))
+    predicted = F.expr(f"exp(greatest(0, least(prediction, {_MAX_LOG_MS})))")
+    return model.transform(tables).withColumn("predicted_ms", predicted)
+
+
+def failure_risk(source: Catalog, log: DataFrame, train_before: datetime) -> DataFrame:
+    """The held-out tables with their `risk`, and whether their first creation last `failed`."""
+    scored = _held_out(score_risks(source, log, train_before), train_before)
+    return scored.selectExpr(*TABLE, "outcome AS failed", "risk")
+
+
+def duration_forecast(source: Catalog, log: DataFrame, train_before: datetime) -> DataFrame:
+    """The held-out tables with their `predicted_ms`, and the `actual_ms` of their last creation."""
+    scored = _held_out(score_durations(source, log, train_before), train_before)
+    return scored.selectExpr(*TABLE, "outcome AS actual_ms", "predicted_ms")
+
+
+def recovery_estimate(source: Catalog, log: DataFrame, train_before: datetime = datetime.max) -> DataFrame:
+    """What to expect from the first pass of a restore, per schema and, under a null schema, in total.
+
+    `expected_ms` is the time that one connection would need; several connections share it.
+    """
+    risks = score_risks(source, log, train_before).select(*TABLE, "risk")
+    durations = score_durations(source, log, train_before).select(*TABLE, "predicted_ms")
+    return (
+        restorable_tables(source)
+        .select(TABLE)
+        .join(risks, TABLE)
+        .join(durations, TABLE)
+        .rollup(F.col("table_schema"))
+        .agg(
+            F.count("*").alias("n_tables"),
+            F.sum("risk").alias("expected_failures"),
+            F.sum("predicted_ms").alias("expected_ms"),
+        )
+    )

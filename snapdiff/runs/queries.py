@@ -54,6 +54,12 @@ def restore_duration_forecast(spark: SparkSession, data_dir: str, settings: Sett
     return forecast.duration_forecast(source, replica.log, settings.train_before)
 
 
+def recovery_estimate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The failures and the time to expect from restoring each schema, learned from all logged runs."""
+    source, replica = settings.open_both(spark, data_dir)
+    return forecast.recovery_estimate(source, replica.log)
+
+
 def apply_restore_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply the restore script with retries and list every attempt. Without an endpoint this is a dry run."""
     source = settings.open_source(spark, data_dir)

@@ -19,8 +19,11 @@ RECOMMENDED = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Recommended settings apply only where the deployment has none of its own."""
-    conf = SparkConf().setAppName("snapdiff").setAll(list((settings or {}).items()))
+    """Start or reuse a session. Recommended settings apply only where the deployment has none of its own.
+
+    The web page shows plans with catalog and storage names to anyone, so it is off unless `settings` turn it on.
+    """
+    conf = SparkConf().setAppName("snapdiff").set("spark.ui.enabled", "false").setAll(list((settings or {}).items()))
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()

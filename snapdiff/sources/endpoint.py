@@ -27,11 +27,12 @@ class Endpoint:
     connect: Callable[[], Any]
     connections: int = 16
 
-    def send(self, statements: DataFrame) -> DataFrame:
+    def send(self, statements: DataFrame, serial_by: str = "statement") -> DataFrame:
         """Execute each row's `statement`, adding `started_at`, `duration_ms`, its `error` or its `answer` rows.
 
-        A refused statement stops nothing. The results are written down at once, so reading them never sends
-        anything again; but a task that Spark retries does, so statements should be repeatable.
+        Rows with the same value in `serial_by` go over one connection, one after another. A refused statement
+        stops nothing. The results are written down at once, so reading them never sends anything again; but a task
+        that Spark retries does, so statements should be repeatable.
         """
         connect = self.connect
 
@@ -61,4 +62,4 @@ class Endpoint:
                 yield pa.RecordBatch.from_arrays([*batch.columns, *added], [*batch.schema.names, *types])
 
         schema = StructType([*statements.schema.toNullable(), *StructType.fromDDL(_ANSWER_COLUMNS)])
-        return materialize(statements.repartition(self.connections, "statement").mapInArrow(ask_all, schema), "answers")
+        return materialize(statements.repartition(self.connections, serial_by).mapInArrow(ask_all, schema), "answers")

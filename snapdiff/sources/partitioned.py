@@ -16,11 +16,12 @@ class PartitionedTable:
 
     The index is a Parquet table itself, so it can list millions of partitions. A change writes only the
     partitions it touches; the files of all others stay as they are. Null is a partition value like any other.
+    `clustered` is as for `StoredTable`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], clustered: bool = False):
         self.keys = list(keys)
-        self.data = StoredTable(spark, f"{path}/data")
+        self.data = StoredTable(spark, f"{path}/data", clustered)
         self._index = StoredTable(spark, f"{path}/index")
 
     def exists(self) -> bool:

@@ -51,11 +51,16 @@ def _text_columns(schema: StructType, names: Sequence[str]) -> list[str]:
 
 
 class StoredTable:
-    """A folder of Parquet versions, of which the last commit says which are current."""
+    """A folder of Parquet versions, of which the last commit says which are current.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Rows for a partitioned table are shuffled by partition before they are written. `clustered` says that they come
+    grouped that way already, as they do from a source with the same layout, and saves that shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, clustered: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._clustered = clustered
         self._commits = Markers(spark, f"{self.path}/_commits")
 
     def folder(self, version: int) -> str:
@@ -90,8 +95,8 @@ class StoredTable:
         if VERSION in schema.names:
             raise ValueError(f"the column name {VERSION} is reserved")
         version = last_number(self.spark, self.path, f"{VERSION}=") + 1
-        if partition_by:
-            rows = rows.withColumns({name: _escape(column(name)) for name in _text_columns(schema, partition_by)})
+        rows = rows.withColumns({name: _escape(column(name)) for name in _text_columns(schema, partition_by)})
+        if partition_by and not self._clustered:
             # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(self.folder(version))

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from snapdiff.functions.messages import is_denied
 from snapdiff.model import OBJECT
-from snapdiff.operators.joins import lookup
+from snapdiff.operators.joins import broadcast_if_small, lookup
 from snapdiff.runs.log import SENT, create_statements
 from snapdiff.sources.keyed import KeyedTable
 from snapdiff.sources.schemas import OBJECT_COLUMNS
@@ -84,7 +84,8 @@ class OpenFailureStream(StreamJob):
         """Journal a batch and renew the entries of the tables in it. Doing so twice changes nothing."""
         self._journal.compact(_since_last_success)
         arrived = self._journal.append(create_statements(log).select(*OBJECT, "started_at", "statement_id", "error"))
-        touched = lookup(self._journal.read(), arrived.select(OBJECT).distinct(), OBJECT, "semi")
+        tables = broadcast_if_small(arrived.select(OBJECT).distinct())
+        touched = lookup(self._journal.read(), tables, OBJECT, "semi")
         entries = (
             _since_last_success(touched)
             .groupBy(OBJECT)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from snapdiff.model import TABLE
 from snapdiff.operators.diff import tally, verdict
 from snapdiff.operators.fingerprints import DIGEST, digests
-from snapdiff.operators.joins import lookup
+from snapdiff.operators.joins import broadcast_if_small, lookup
 from snapdiff.operators.sides import LEFT, stack_parts
 from snapdiff.scratch import LoopState
 from snapdiff.sources.keyed import KeyedTable
@@ -97,7 +97,7 @@ class DriftStream(StreamJob):
         """The new report rows of the tables in a batch."""
         resumed = self._ledger.content() is not None
         if resumed:
-            earlier = _settle(lookup(self._ledger.read(), arrived.select(_ROW), _ROW, "semi"))
+            earlier = _settle(lookup(self._ledger.read(), broadcast_if_small(arrived.select(_ROW)), _ROW, "semi"))
             balances = lookup(arrived, earlier, _ROW).fillna(0, ["balance"])
         else:
             balances = arrived.withColumn("balance", F.lit(0))

@@ -88,7 +88,7 @@ def test_session_tables_are_saved_and_compared_with_their_later_state(spark, run
 
 def test_copy_then_resync(run, capsys):
     assert run("copy {store} --catalog depot_new --location {tmp}/copy") == 0
-    assert run("resync {store} --catalog depot --location {tmp}/copy") == 0
+    assert run("resync {store} --catalog depot --location {tmp}/copy --clustered") == 0
     assert "REPLACED" in capsys.readouterr().out
 
 

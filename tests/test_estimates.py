@@ -10,8 +10,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from snapdiff.backup.captures import restorable_tables
 from snapdiff.data import queries
-from snapdiff.runs.forecast import duration_forecast, failure_risk
+from snapdiff.runs.forecast import duration_forecast, failure_risk, recovery_estimate
 from snapdiff.settings import DEFAULTS
 from tests.support import bag, named, write_metastore
 
@@ -143,3 +144,22 @@ def test_forecasts_cope_with_missing_values_and_missing_history(spark, awkward_t
     durations = [row.predicted_ms for row in duration_forecast(source, log, train_before).collect()]
     assert risks and all(0 <= risk <= 1 for risk in risks)
     assert durations and all(0 < duration < math.inf for duration in durations)
+
+
+def test_the_estimate_for_schemas_left_out_of_the_log_is_close_to_what_happened(spark, medium_tables):
+    source, replica = DEFAULTS.open_both(spark, medium_tables)
+    unseen = F.crc32("table_schema") % 2 == 0
+    estimate = recovery_estimate(source, replica.log.where(~unseen)).where(unseen)
+    failures, ms, n_tables = estimate.agg(*map(F.sum, ["expected_failures", "expected_ms", "n_tables"])).first()
+
+    creations = replica.log.where(unseen & (F.col("statement_type") == "CREATE_TABLE")).orderBy("started_at").collect()
+    failed = {(row.table_schema, row.table_name): row.error is not None for row in creations if row.attempt == 0}
+    durations = [row.duration_ms for row in creations if row.error is None and row.duration_ms]
+    assert n_tables == restorable_tables(source).where(unseen).count()
+    assert failures / n_tables == pytest.approx(statistics.mean(failed.values()), abs=0.1)
+    assert ms / n_tables == pytest.approx(statistics.mean(durations), rel=0.25)
+
+
+def test_there_is_nothing_to_estimate_for_an_empty_catalog(spark, empty_tables):
+    source, replica = DEFAULTS.open_both(spark, empty_tables)
+    assert recovery_estimate(source, replica.log).isEmpty()

@@ -23,6 +23,7 @@ WITHOUT_SQL = {
     "full_restore_script",
     "partition_fingerprints",
     "recovery_drill",
+    "recovery_estimate",
     "restore_duration_forecast",
     "restore_failure_risk",
     "safe_table_definitions",
