@@ -90,6 +90,7 @@ def capture_failures(catalog: Catalog) -> DataFrame:
 def repeated_captures(captures: DataFrame) -> DataFrame:
     """The objects with several capture rows, which would make a merge ambiguous, and how those rows differ."""
     each_once = captures.groupBy(*OBJECT, *CAPTURE_ORDER, F.sha2("ddl", 256).alias("definition")).count()
+    # `~` reverses the order of ids, so this is the lowest id at the latest time; `latest` finds the highest.
     lowest_id = F.expr("max_by(capture_id, struct(captured_at, ~capture_id))")
     return (
         each_once.groupBy(OBJECT)

@@ -14,7 +14,11 @@ from snapdiff.sources.stored import StoredTable
 
 
 def backup_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Back up the source and show its saved tables, with locations and definitions merged in."""
+    """Back up the source and show its saved tables, with locations and definitions merged in.
+
+    This is what a restore starts from. An external table whose lookup failed has 'ERROR' as its location and no ddl;
+    objects that are not looked up have the text 'None' as ddl.
+    """
     location = new_folder(spark, "backup")
     catalog.backup_catalog(settings.open_source(spark, data_dir), location)
     tables = catalog.open_backup(spark, location).tables
@@ -22,14 +26,21 @@ def backup_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def audit_backup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Back up the source with fingerprints, then check the saved files against the manifest."""
+    """Back up the source with fingerprints, then check the saved files against the manifest.
+
+    One row per saved relation. Run on an older backup, the same check finds lost or altered files before a recovery
+    depends on them.
+    """
     location = new_folder(spark, "backup")
     catalog.backup_catalog(settings.open_source(spark, data_dir), location, fingerprint=True)
     return integrity.audit(Snapshot(spark, location))
 
 
 def backup_view_definitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Save the source's views, then merge each one's captured definition into the saved rows."""
+    """Save the source's views, then merge each one's captured definition into the saved rows.
+
+    The latest capture wins even if it failed, which leaves a null. A view that was never captured keeps 'None'.
+    """
     source = settings.open_source(spark, data_dir)
     views = StoredTable(spark, new_folder(spark, "views"))
     views.overwrite(catalog.with_placeholder(source.read_whole("meta_views")))
@@ -37,39 +48,63 @@ def backup_view_definitions(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def backup_all_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back up the metadata of every catalog and show how many rows each saved relation holds."""
+    """Back up the metadata of every catalog and show how many rows each saved relation holds.
+
+    One row per listed catalog and relation. Each catalog can later be opened, or saved again, on its own.
+    """
     manifest = all_catalogs.backup_catalogs(Metastore(spark, data_dir), new_folder(spark, "catalogs"))
     return manifest.select("catalog_name", "relation", "n_rows")
 
 
 def backup_legacy_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the definitions of the older metastore's permanent views."""
+    """Save the definitions of the older metastore's permanent views.
+
+    They lie outside every catalog, so no catalog backup covers them. Temporary views are left out.
+    """
     listing = Metastore(spark, data_dir).legacy_views
     return legacy.backup_legacy_views(listing, save=True, location=new_folder(spark, "legacy"))
 
 
 def capture_failures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The external tables that a backup cannot capture, and why."""
+    """The external tables that a backup cannot capture, and why.
+
+    A restore skips these tables, so their owners should hear of it in time. Only the latest capture counts.
+    """
     return captures.capture_failures(settings.open_source(spark, data_dir))
 
 
 def table_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every described table as one row, with type, location, provider and owner."""
+    """Every described table as one row, with type, location, provider and owner.
+
+    Attributes are read only below the heading of the details, so a table column named Location or Owner is not
+    mistaken for one.
+    """
     return descriptions.table_details(Metastore(spark, data_dir).descriptions)
 
 
 def merge_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objects captured more than once, for which a merge must choose among several rows."""
+    """The objects captured more than once, for which a merge must choose among several rows.
+
+    The counts tell harmless repeats from differing texts, and `tied` marks objects for which time alone cannot
+    decide.
+    """
     return captures.repeated_captures(Metastore(spark, data_dir).captures)
 
 
 def orphan_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objects on which the metadata relations disagree."""
+    """The objects on which the metadata relations disagree.
+
+    One row per object and kind of gap, such as columns without a table or a table without a schema. Gaps suggest that
+    the catalog changed while it was being read.
+    """
     return integrity.orphan_metadata(Metastore(spark, data_dir))
 
 
 def incremental_definition_backup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the earlier captures, upsert the later ones, and show what the upsert changed."""
+    """Store the earlier captures, upsert the later ones, and show what the upsert changed.
+
+    Only new and changed definitions are written, which keeps frequent backups small. Nothing is ever deleted.
+    """
     all_captures = Metastore(spark, data_dir).captures
     earlier = F.col("captured_at") < instant(settings.incremental_from)
     backup = history.DefinitionBackup(spark, new_folder(spark, "definitions"))
@@ -79,21 +114,34 @@ def incremental_definition_backup(spark: SparkSession, data_dir: str, settings:
 
 
 def definition_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every definition, with the period in which it held."""
+    """Every version of every definition, with the period in which it held.
+
+    Successive captures with the same text are one version, and failed captures are skipped. The current version has
+    no end.
+    """
     return history.definition_history(Metastore(spark, data_dir).captures)
 
 
 def definition_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that each new version of a definition added or removed."""
+    """The lines that each new version of a definition added or removed.
+
+    It shows what a change was without two long texts having to be read. Lines that only moved do not count.
+    """
     return history.line_changes(history.definition_history(Metastore(spark, data_dir).captures))
 
 
 def definitions_as_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The source's definitions at the recovery point, marking those that have changed since."""
+    """The source's definitions at the recovery point, marking those that have changed since.
+
+    This is the state to go back to after a bad change. Objects that have been dropped since are included.
+    """
     source = settings.open_source(spark, data_dir)
     return history.definitions_as_of(source.captures, settings.recovery_point).drop("table_catalog")
 
 
 def outdated_definitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The source's objects whose last change no successful capture has seen."""
+    """The source's objects whose last change no successful capture has seen.
+
+    These are the changes that would be lost if the catalog had to be recovered now.
+    """
     return history.outdated_definitions(settings.open_source(spark, data_dir))

@@ -42,82 +42,129 @@ def _stacked(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
 
 
 def row_count_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whether each table has as many rows in the replica as in the source."""
+    """Whether each table has as many rows in the replica as in the source.
+
+    The cheapest check of a copy: it reads no values, and so cannot see edited rows.
+    """
     return compare.row_counts(_stacked(spark, data_dir, settings), TABLE)
 
 
 def diff_rows_two_sided(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every row that source and replica hold a different number of times."""
+    """Every row that source and replica hold a different number of times.
+
+    This is the exact answer to what a copy got wrong. The missing and the unexpected rows are also saved apart, ready
+    to be inserted or deleted.
+    """
     differences = diff.surplus(diff.tally(_stacked(spark, data_dir, settings)))
     return compare.deliver_differences(differences, new_folder(spark, "differences"))
 
 
 def diff_rows_in_changed_buckets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every differing row, found by shuffling only those parts of partitions whose fingerprints differ."""
+    """Every differing row, found by shuffling only those parts of partitions whose fingerprints differ.
+
+    It reads the data twice but moves little of it, which pays when most of a large copy is right.
+    """
     return fingerprints.diff_changed_buckets(_stacked(spark, data_dir, settings), PARTITION)
 
 
 def diff_rows_normalized(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The differences that remain when update times, 'None' for null and the order of attributes are ignored."""
+    """The differences that remain when update times, 'None' for null and the order of attributes are ignored.
+
+    Reloading a table changes those without changing its meaning, and they would drown the real differences.
+    """
     rows = diff.normalize(_stacked(spark, data_dir, settings), ["updated_at"], PLACEHOLDER, unordered=["attrs"])
     return diff.surplus(diff.tally(rows))
 
 
 def partition_fingerprints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each partition's fingerprint on both sides, and whether they match."""
+    """Each partition's fingerprint on both sides, and whether they match.
+
+    It narrows a difference down to partitions while only a short text per partition has to cross between sites.
+    """
     return fingerprints.compare_groups(_stacked(spark, data_dir, settings), PARTITION)
 
 
 def keyed_row_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The records that were inserted, deleted or updated in the replica, with the changed columns."""
+    """The records that were inserted, deleted or updated in the replica, with the changed columns.
+
+    Records are matched by id. An id with several different rows on one side is 'AMBIGUOUS', and rows without an id
+    are skipped.
+    """
     return changes.keyed_changes(_stacked(spark, data_dir, settings), [*TABLE, "id"])
 
 
 def column_mismatch_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per table and column, how many paired records disagree beyond floating-point noise."""
+    """Per table and column, how many paired records disagree beyond floating-point noise.
+
+    A fault in a conversion shows as one column that is wrong, or empty, throughout a table.
+    """
     return changes.mismatch_counts(_stacked(spark, data_dir, settings), TABLE, ["id"])
 
 
 def sampled_copy_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Compare a repeatable tenth of each table's records in full."""
+    """Compare a repeatable tenth of each table's records in full.
+
+    One row per table. The share of differing records in the sample estimates that of the whole table.
+    """
     return changes.sampled_differences(_stacked(spark, data_dir, settings), TABLE, ["id"], fraction=0.1)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of filled and distinct values in every column of every table."""
+    """The numbers of filled and distinct values in every column of every table.
+
+    Saved before a move, these exact figures are a baseline to check the copy against.
+    """
     return profile.column_profile(Metastore(spark, data_dir).rows, OBJECT)
 
 
 def approx_distinct_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimates of each table's distinct ids and names on both sides."""
+    """Estimates of each table's distinct ids and names on both sides.
+
+    Unlike row counts, they do not rise when a table is loaded twice, and they fall when values are lost.
+    """
     return sketches.distinct_estimates(_stacked(spark, data_dir, settings), TABLE, ["id", "name"])
 
 
 def approx_quantile_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimates of the low, middle and high ages and scores of each table on both sides."""
+    """Estimates of the low, middle and high ages and scores of each table on both sides.
+
+    Values that were rescaled or cut off shift these percentiles even when all counts agree.
+    """
     return sketches.quantile_estimates(_stacked(spark, data_dir, settings), TABLE, ["age", "score"], [5, 50, 95])
 
 
 def approx_row_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """An estimate of the share of each table's distinct rows that both sides hold."""
+    """An estimate of the share of each table's distinct rows that both sides hold.
+
+    It is 1 for equal tables and 0 for unrelated ones, and so ranks tables by how badly they need repair.
+    """
     return sketches.overlap_estimates(_stacked(spark, data_dir, settings), TABLE)
 
 
 def copy_managed_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Copy and verify the data of the source's managed tables, and show the copies."""
+    """Copy and verify the data of the source's managed tables, and show the copies.
+
+    Each table gets a folder, partitioned by year and month. The job fails if a copy differs from its source.
+    """
     source = settings.open_source(spark, data_dir)
     return transfer.copy_managed_tables(source, settings.replica, new_folder(spark, "managed"))
 
 
 def backup_data_tables(spark: SparkSession, data_dir: str, tables: Sequence[str] = DATA_TABLES) -> DataFrame:
-    """Snapshot some tables of the folder, check each against its source, and show the manifest."""
+    """Snapshot some tables of the folder, check each against its source, and show the manifest.
+
+    The tables may have any schemas. `n_different` is 0 for every faithful copy.
+    """
     sources = run_together(spark, Metastore(spark, data_dir).read_whole, tables)
     manifest = transfer.snapshot_tables(spark, sources, new_folder(spark, "tables"))
     return manifest.select("relation", "n_rows", "column_names", "n_different")
 
 
 def resync_changed_partitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the replica's data, rewrite the partitions that differ from the source, and show what was done."""
+    """Store the replica's data, rewrite the partitions that differ from the source, and show what was done.
+
+    One row per partition. Matching partitions keep their files, so the writing is in proportion to the drift.
+    """
     source, replica = _rows(spark, data_dir, settings)
     store = PartitionedTable(spark, new_folder(spark, "resync"), PARTITION)
     store.write(replica)
@@ -125,7 +172,11 @@ def resync_changed_partitions(spark: SparkSession, data_dir: str, settings: Sett
 
 
 def merge_matched_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the replica's data, repair its names, ages and scores from the source by id, and show the result."""
+    """Store the replica's data, repair its names, ages and scores from the source by id, and show the result.
+
+    Only existing rows change, and a null in the source overwrites. An id on which the source contradicts itself is
+    set aside.
+    """
     source, replica = _rows(spark, data_dir, settings)
     folder = new_folder(spark, "merge")
     target = PartitionedTable(spark, f"{folder}/target", TABLE)

@@ -8,40 +8,65 @@ from snapdiff.sources.metastore import Metastore
 
 
 def object_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every foreign key and view refers to, marking links that are broken or leave their catalog."""
+    """What every foreign key and view refers to, marking links that are broken or leave their catalog.
+
+    A broken link fails in a restore, and one into another catalog needs that catalog at the recovery site.
+    """
     return links.object_references(Metastore(spark, data_dir))
 
 
 def restore_retry_passes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """In which of the first pass and the four retries each restorable table can be created."""
+    """In which of the first pass and the four retries each restorable table can be created.
+
+    A table has to wait for those that its foreign keys reference. A null pass means that the retries will not be
+    enough.
+    """
     return order.retry_passes(settings.open_source(spark, data_dir))
 
 
 def restore_order_levels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The source's tables and views in waves, each of which needs only earlier ones."""
+    """The source's tables and views in waves, each of which needs only earlier ones.
+
+    All objects of one `level` can be created at the same time. Objects on or behind a cycle have no level.
+    """
     return order.restore_levels(settings.open_source(spark, data_dir))
 
 
 def independent_restore_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The groups of tables and views that can be moved or restored on their own."""
+    """The groups of tables and views that can be moved or restored on their own.
+
+    A large migration can go group by group without breaking a key or view. A group is named after its first member.
+    """
     return order.independent_groups(settings.open_source(spark, data_dir))
 
 
 def foreign_key_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of tables whose foreign keys form cycles."""
+    """The groups of tables whose foreign keys form cycles.
+
+    Each member waits for another, so no retry creates them; their keys must be added afterwards.
+    """
     return order.foreign_key_cycles(Metastore(spark, data_dir).constraints)
 
 
 def blocked_by_failed_capture(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How many objects cannot be restored for want of each missing definition."""
+    """How many objects cannot be restored for want of each missing definition.
+
+    It ranks the failed captures by the harm they do, counting dependents at any distance.
+    """
     return impact.blocked_by_missing_definitions(settings.open_source(spark, data_dir))
 
 
 def view_base_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The base tables behind each view, and whether the replica has them."""
+    """The base tables behind each view, and whether the replica has them.
+
+    One row per view and table, through any nesting of views. A view works only if all its tables are `available`.
+    """
     return impact.view_bases(Metastore(spark, data_dir), settings.source, settings.replica)
 
 
 def teardown_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Everything in other catalogs that would break if the source were dropped."""
+    """Everything in other catalogs that would break if the source were dropped.
+
+    Look here before a teardown: replica views that still read the source show up too.
+    """
     return impact.outside_dependents(Metastore(spark, data_dir), settings.source)

@@ -10,7 +10,11 @@ from snapdiff.sources.metastore import Metastore
 
 
 def compare_catalog_with_backup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Back up the source to a scratch folder and report, per relation, how the replica differs from it."""
+    """Back up the source to a scratch folder and report, per relation, how the replica differs from it.
+
+    This is the acceptance test of a restore. A relation has 'PASSED' if no row is missing or unexpected once the
+    columns that a restore always changes are ignored.
+    """
     source, replica = settings.open_both(spark, data_dir)
     folder = new_folder(spark, "compare")
     backup_catalog(source, f"{folder}/backup")
@@ -18,33 +22,52 @@ def compare_catalog_with_backup(spark: SparkSession, data_dir: str, settings: Se
 
 
 def relation_name_compare(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whether each other catalog exposes the same metadata relations as the source."""
+    """Whether each other catalog exposes the same metadata relations as the source.
+
+    Rows can only be compared between catalogs that describe themselves alike. One row per catalog and relation.
+    """
     metastore = Metastore(spark, data_dir)
     return catalog.compare_relation_names(metastore.catalog(settings.source), metastore)
 
 
 def drift_schemas(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The schemas, with their owners, that only one side has."""
+    """The schemas, with their owners, that only one side has.
+
+    A schema with a new owner shows twice: as 'missing' in its old form and as 'unexpected' in its new one.
+    """
     return catalog.relation_drift("meta_schemata", *settings.open_both(spark, data_dir)).drop("n")
 
 
 def drift_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The tables, with format and owner, that only one side has."""
+    """The tables, with format and owner, that only one side has.
+
+    These are the rows behind the standard comparison's counts. A changed table shows once on each side, and views are
+    left out.
+    """
     return catalog.relation_drift("meta_tables", *settings.open_both(spark, data_dir)).drop("n")
 
 
 def drift_columns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The columns that only one side has in this form, leaving out views and tables that were not captured."""
+    """The columns that only one side has in this form, leaving out views and tables that were not captured.
+
+    Position, comment and the details of a type are ignored here; `column_changes` reports position and type.
+    """
     return catalog.relation_drift("meta_columns", *settings.open_both(spark, data_dir)).drop("n")
 
 
 def drift_constraints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The primary and foreign keys that only one side has in this form."""
+    """The primary and foreign keys that only one side has in this form.
+
+    The catalog that a key points to is ignored, since a restore is meant to change it.
+    """
     return catalog.relation_drift("meta_constraints", *settings.open_both(spark, data_dir)).drop("n")
 
 
 def drift_grants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The grants that the sides hold a different number of times."""
+    """The grants that the sides hold a different number of times.
+
+    Inherited and built-in grants count too. Who made a grant is ignored, as a restore makes them all anew.
+    """
     grants = catalog.relation_drift("meta_privileges", *settings.open_both(spark, data_dir))
     return grants.select(
         "side", "object_type", "schema_name", "table_name", "grantee", "privilege_type", "inherited_from", "n"
@@ -52,40 +75,67 @@ def drift_grants(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def drift_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whether each view is missing, identical, merely reformatted or really changed."""
+    """Whether each view is missing, identical, merely reformatted or really changed.
+
+    A restored view differs from its source in the catalog name at least, so comparing the texts alone would flag
+    every one. `reads_source` marks replica views that still depend on the source.
+    """
     return views.view_drift(*settings.open_both(spark, data_dir))
 
 
 def column_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The columns that were added, dropped, retyped, moved or otherwise altered."""
+    """The columns that were added, dropped, retyped, moved or otherwise altered.
+
+    One row per column and kind of change. A column counts as moved only if its order among the shared columns
+    changed.
+    """
     return layout.column_changes(*settings.open_both(spark, data_dir))
 
 
 def renamed_table_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The missing tables that seem to live on in the replica under another name."""
+    """The missing tables that seem to live on in the replica under another name.
+
+    One row per pair that shares at least four fifths of its columns, by name and type. A missing table without a
+    match is probably lost.
+    """
     return layout.renamed_tables(*settings.open_both(spark, data_dir))
 
 
 def table_attribute_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The changes of type, format, owner, comment and location."""
+    """The changes of type, format, owner, comment and location.
+
+    The standard comparison ignores most of these, so it passes an external table that came back as a managed one.
+    """
     return attributes.attribute_changes(*settings.open_both(spark, data_dir))
 
 
 def table_property_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The table properties that were lost, added or changed."""
+    """The table properties that were lost, added or changed.
+
+    A restore cuts the properties off every definition; this shows what that cost.
+    """
     return attributes.property_changes(*settings.open_both(spark, data_dir))
 
 
 def restore_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How much of each schema and object type the replica has, with subtotals."""
+    """How much of each schema and object type the replica has, with subtotals.
+
+    A null type marks the subtotal of a schema, and a null schema the grand total.
+    """
     return coverage.coverage(*settings.open_both(spark, data_dir))
 
 
 def non_external_leftovers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The stored tables that a restore leaves behind, and whether the replica has them anyway."""
+    """The stored tables that a restore leaves behind, and whether the replica has them anyway.
+
+    Managed and streaming tables must be cloned or rebuilt separately; this is the list to work through.
+    """
     return coverage.leftovers(*settings.open_both(spark, data_dir))
 
 
 def read_access_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Who lost or gained the right to read each restored table."""
+    """Who lost or gained the right to read each restored table.
+
+    Comparing grants alone misleads, because the right to read can come from the table, its schema or the catalog.
+    """
     return access.read_access_drift(*settings.open_both(spark, data_dir))

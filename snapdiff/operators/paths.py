@@ -19,21 +19,28 @@ from snapdiff.scratch import LoopState
 _ENDLESS = 1 << 40
 
 
+def _exits(links: DataFrame) -> DataFrame:
+    """Per node with links, where a link that arrives there goes next: on along its only link, or nowhere."""
+    ends = links.groupBy("node").agg(
+        F.min("target").alias("low"), F.max("target").alias("high"), F.min("hops").alias("hops")
+    )
+    return ends.selectExpr(
+        "node",
+        "if(low = high, low, node) AS target",
+        "if(low = high, hops, 0) AS hops",
+        "true AS is_link",
+        "low = high AS fresh",
+    )
+
+
 def _one_pass(state: DataFrame, keep_all: bool) -> DataFrame:
-    """Carry labels across the links, shorten the links, and keep the fewest hops of each."""
+    """Carry labels across the links, shorten the links, and keep the fewest hops of each.
+
+    The state holds links and labels together, told apart by `is_link`, so that one join moves both. A row is
+    `fresh` if the last pass changed it; an unchanged label need not cross an unchanged link again.
+    """
     links, labels = state.where("is_link"), state.where("NOT is_link")
-    exits = (
-        links.groupBy("node")
-        .agg(F.min("target").alias("low"), F.max("target").alias("high"), F.min("hops").alias("hops"))
-        .selectExpr(
-            "node",
-            "if(low = high, low, node) AS target",
-            "if(low = high, hops, 0) AS hops",
-            "true AS is_link",
-            "low = high AS fresh",
-        )
-    )
-    offers = labels.unionByName(exits).withColumnRenamed("node", "via")
+    offers = labels.unionByName(_exits(links)).withColumnRenamed("node", "via")
     crossing = links.selectExpr("node", "target AS via", "hops AS length", "fresh AS moved")
     carried = (
         lookup(crossing, offers, ["via"], "inner")
@@ -47,6 +54,7 @@ def _one_pass(state: DataFrame, keep_all: bool) -> DataFrame:
         )
     )
     candidates = labels.withColumn("fresh", F.lit(False)).unionByName(carried)
+    # Rows compete with those for the same target; when only the closest is wanted, all labels of a node compete.
     rival_group = F.expr("target" if keep_all else "if(is_link, target, NULL)").alias("rivals")
     # On a tie the row that is not fresh wins, so `fresh` marks real improvements only.
     best = candidates.groupBy("node", "is_link", rival_group).agg(F.expr("min(struct(hops, target, fresh)) AS best"))

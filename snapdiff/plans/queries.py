@@ -30,7 +30,10 @@ def _literal_target(settings: Settings) -> Target:
 
 
 def prepare_test_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load all table rows into a new partitioned external table in the session's catalog."""
+    """Load all table rows into a new partitioned external table in the session's catalog.
+
+    It gives backups and restores something to be tried on. Returns the table as read back.
+    """
     return trial.prepare_trial_catalog(
         Metastore(spark, data_dir).rows,
         catalog=spark.catalog.currentCatalog(),
@@ -41,7 +44,11 @@ def prepare_test_catalog(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def restore_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Back up the source, then script a test restore of that backup as the replica."""
+    """Back up the source, then script a test restore of that backup as the replica.
+
+    One row per statement. Steps 1 to 3 set up the catalog, 4 to 6 its schemas, and 7 to 9 the external tables with
+    their grants and owners.
+    """
     folder = new_folder(spark, "restore")
     backup_catalog(settings.open_source(spark, data_dir), f"{folder}/backup")
     script = restore.plan_restore(spark, f"{folder}/backup", _literal_target(settings), f"{folder}/plan")
@@ -49,7 +56,10 @@ def restore_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def full_restore_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Script a restore that also brings back managed tables and views, and needs no retries for foreign keys."""
+    """Script a restore that also brings back managed tables and views, and needs no retries for foreign keys.
+
+    One row per statement, to be run by `step` and then by `wave`.
+    """
     target = Target(settings.replica, settings.replica_managed_location, test=False)
     source = settings.open_source(spark, data_dir)
     script = full_restore.full_restore_script(source, target, settings.source_managed_root)
@@ -57,107 +67,166 @@ def full_restore_script(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def deferred_foreign_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each restorable table's definition split into a CREATE without foreign keys and one ALTER per key."""
+    """Each restorable table's definition split into a CREATE without foreign keys and one ALTER per key.
+
+    Run that way, all tables can be created at once, whatever chains and cycles their keys form.
+    """
     target = Target(settings.replica, test=False)
     statements = full_restore.tables_then_keys(settings.open_source(spark, data_dir), target)
     return statements.selectExpr("schema_name AS table_schema", "table_name", "action", "statement")
 
 
 def teardown_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Script the removal of the replica."""
+    """Script the removal of the replica.
+
+    A failed or trial restore is cleared away with it. Tables whose drop was refused before are first handed to the
+    acting user. Nothing is executed.
+    """
     replica = Metastore(spark, data_dir).catalog(settings.replica)
     script = teardown.plan_teardown(replica, settings.acting_user, new_folder(spark, "teardown"), literal=True)
     return script.select("step", "object_name", "statement")
 
 
 def restore_namespaces(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The statements that create the replica (step 1) and its schemas (step 2)."""
+    """The statements that create the replica (step 1) and its schemas (step 2).
+
+    They keep the source's comments and can be run twice. The two schemas that every catalog has are left out.
+    """
     statements = restore.namespace_statements(settings.open_source(spark, data_dir), _literal_target(settings))
     return statements.selectExpr("if(object_type = 'CATALOG', 1, 2) AS step", "object_name", "statement")
 
 
 def restore_grants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The statements that repeat the source's direct, user-made grants on the replica."""
+    """The statements that repeat the source's direct, user-made grants on the replica.
+
+    Inherited and built-in grants come back by themselves, and a grant made by several people is needed only once.
+    """
     statements = grants.grant_statements(settings.open_source(spark, data_dir), _literal_target(settings))
     return statements.select("object_type", "object_name", "grantee", "privilege_type", "statement")
 
 
 def restore_owners(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The statements that give the restored objects their owners."""
+    """The statements that give the restored objects their owners.
+
+    Without them, everything would belong to whoever ran the restore. An unknown owner gives no statement.
+    """
     statements = restore.owner_statements(settings.open_source(spark, data_dir), _literal_target(settings))
     return statements.select("object_type", "object_name", "owner", "statement")
 
 
 def restore_table_definitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each restorable table's definition after the literal rewrite, with and without its location."""
+    """Each restorable table's definition after the literal rewrite, with and without its location.
+
+    The version without a location is for trials, which must not point at the source's files.
+    """
     return restore.table_definitions(settings.open_source(spark, data_dir), _literal_target(settings))
 
 
 def safe_table_definitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each restorable table's definition, rewritten with comments and paths spared, with and without location."""
+    """Each restorable table's definition, rewritten with comments and paths spared, with and without location.
+
+    This is what a restore uses by default; it avoids everything that `rewrite_hazards` reports.
+    """
     return restore.table_definitions(settings.open_source(spark, data_dir), Target(settings.replica))
 
 
 def retarget_definitions_safely(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every definition of the source with its names, and nothing else, pointed at the replica."""
+    """Every definition of the source with its names, and nothing else, pointed at the replica.
+
+    Quoted text, paths and longer names stay, while names in backticks or capitals are found. `n_replaced` counts the
+    edits.
+    """
     return rewrites.retargeted_definitions(settings.open_source(spark, data_dir), settings.replica)
 
 
 def rewrite_hazards(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The table definitions that the literal rewrite would get wrong, and how."""
+    """The table definitions that the literal rewrite would get wrong, and how.
+
+    One row per table and hazard. Check these by hand, or use the safe rewrite.
+    """
     return rewrites.hazardous_definitions(settings.open_source(spark, data_dir))
 
 
 def restore_view_definitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The statements that recreate the source's views in the replica."""
+    """The statements that recreate the source's views in the replica.
+
+    One row per view; one without a captured definition has no statement and says so in its `status`.
+    """
     return views.view_statements(settings.open_source(spark, data_dir), settings.replica)
 
 
 def convert_legacy_views(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The older metastore's views rewritten for the replica, flagging names that are in use there."""
+    """The older metastore's views rewritten for the replica, flagging names that are in use there.
+
+    Two-level names get the catalog in front, so that the views can move into it.
+    """
     metastore = Metastore(spark, data_dir)
     dumped = backup_legacy_views(metastore.legacy_views)
     return views.legacy_view_statements(dumped, metastore.catalog(settings.replica))
 
 
 def clone_managed_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The statements that clone the source's managed tables into the replica and set their owners."""
+    """The statements that clone the source's managed tables into the replica and set their owners.
+
+    Managed files belong to the source catalog, so the replica needs copies of its own.
+    """
     source = settings.open_source(spark, data_dir)
     return managed.clone_statements(source, settings.source_managed_root, _literal_target(settings))
 
 
 def render_column_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column list and partition list of every stored table, as SQL text."""
+    """The column list and partition list of every stored table, as SQL text.
+
+    A CREATE statement can be put together from them where no definition was captured.
+    """
     lists = managed.column_lists(Metastore(spark, data_dir))
     return lists.select(*OBJECT, "n_columns", "column_list", "partition_list")
 
 
 def grant_repair_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The grants and revokes that align the replica's direct privileges with the source's."""
+    """The grants and revokes that align the replica's direct privileges with the source's.
+
+    Grants on objects that the replica does not have are left out, since they could only fail.
+    """
     return grants.grant_repairs(*settings.open_both(spark, data_dir), literal=True)
 
 
 def table_repair_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The statements that give the replica's tables the source's columns, properties, comments and owners."""
+    """The statements that give the replica's tables the source's columns, properties, comments and owners.
+
+    They undo drift without a new restore, and never drop or retype a column.
+    """
     script = repairs.table_repairs(*settings.open_both(spark, data_dir))
     return script.select("step", "action", "object_name", "statement")
 
 
 def restore_readiness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Split the source's objects into those a restore can recreate and the rest, with the reason."""
+    """Split the source's objects into those a restore can recreate and the rest, with the reason.
+
+    One row per object. The ready ones and the others are saved apart, so that the others can be dealt with first.
+    """
     return prerequisites.split_by_readiness(settings.open_source(spark, data_dir), new_folder(spark, "readiness"))
 
 
 def required_storage_roots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The buckets that the recovery site must be able to reach."""
+    """The buckets that the recovery site must be able to reach.
+
+    One row per bucket with the tables and schemas that use it. Access must be set up before the restore.
+    """
     return prerequisites.storage_roots(settings.open_source(spark, data_dir))
 
 
 def required_principals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The users and groups that the recovery site must know."""
+    """The users and groups that the recovery site must know.
+
+    A grant or change of owner fails for an unknown name. One row per name, with how much depends on it.
+    """
     return prerequisites.required_principals(*settings.open_both(spark, data_dir))
 
 
 def overlapping_locations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The external tables whose folders coincide or nest, and so would clash in a restore."""
+    """The external tables whose folders coincide or nest, and so would clash in a restore.
+
+    One row per affected table, with how many others lie at, above and below its folder.
+    """
     return prerequisites.overlapping_locations(settings.open_source(spark, data_dir))

@@ -17,7 +17,7 @@ def root_causes(source: Catalog, log: DataFrame) -> DataFrame:
 
     A failed table waits for the tables that its foreign keys reference and that were not created. The cause is the
     closest such table that waits for none, which may be the failed table itself; its error is null if it was never
-    tried. A table that waits only for a cycle has no cause.
+    tried. A table that waits only for a cycle has no cause. Keys into other catalogs are not waited for.
     """
     outcomes = create_statements(log).groupBy(TABLE).agg(F.expr(f"max_by(error, {SENT}) AS error"))
     outcomes = materialize(outcomes.select(as_node(F.lit(source.name), *TABLE), "error"), "outcomes")

@@ -12,24 +12,36 @@ from snapdiff.sources.metastore import Metastore
 
 
 def restore_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, failures and time taken for each run, statement type and attempt."""
+    """Volume, failures and time taken for each run, statement type and attempt.
+
+    It shows whether retries still achieve anything and where the time goes. Repeated log rows count once.
+    """
     return log.run_summary(Metastore(spark, data_dir).log)
 
 
 def error_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failure messages of all runs, reduced to patterns with counts."""
+    """The failure messages of all runs, reduced to patterns with counts.
+
+    Names and numbers are masked, so that thousands of messages fall into a few causes.
+    """
     return log.error_patterns(Metastore(spark, data_dir).log)
 
 
 def restore_error_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each table whose first creation failed, with the literal statement and the retry that recovered it."""
+    """Each table whose first creation failed, with the literal statement and the retry that recovered it.
+
+    One row per run and table. Those without a `recovered_attempt` still need attention.
+    """
     metastore = Metastore(spark, data_dir)
     target = Target(settings.replica, test=False, literal=True)
     return log.save_error_table(metastore.log, metastore.catalog(settings.source), target, new_folder(spark, "errors"))
 
 
 def resume_restore(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The tables that a stopped restore must still create."""
+    """The tables that a stopped restore must still create.
+
+    The `state` says whether a table was never tried, failed, or was created and dropped again.
+    """
     metastore = Metastore(spark, data_dir)
     source, target = metastore.catalog(settings.source), Target(settings.replica, test=False)
     script = log.save_remaining_tables(metastore.log, source, target, new_folder(spark, "remaining"))
@@ -37,31 +49,47 @@ def resume_restore(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def restore_root_causes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each table whose creation last failed, the missing table at the end of its chain of foreign keys."""
+    """For each table whose creation last failed, the missing table at the end of its chain of foreign keys.
+
+    One refused table can fail many others; grouping by the cause shows what to fix first.
+    """
     source, replica = settings.open_both(spark, data_dir)
     return causes.root_causes(source, replica.log)
 
 
 def restore_failure_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The learned chance that each newer table fails on its first creation."""
+    """The learned chance that each newer table fails on its first creation.
+
+    The model learns from older tables only, so the true outcome beside each `risk` shows how far to trust it.
+    """
     source, replica = settings.open_both(spark, data_dir)
     return forecast.failure_risk(source, replica.log, settings.train_before)
 
 
 def restore_duration_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The learned time that creating each newer table takes."""
+    """The learned time that creating each newer table takes.
+
+    The model learns from older tables only, so the actual time beside each forecast shows how far to trust it.
+    """
     source, replica = settings.open_both(spark, data_dir)
     return forecast.duration_forecast(source, replica.log, settings.train_before)
 
 
 def recovery_estimate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The failures and the time to expect from restoring each schema, learned from all logged runs."""
+    """The failures and the time to expect from restoring each schema, learned from all logged runs.
+
+    It covers tables that no run has tried yet, and so can be checked against a recovery time objective.
+    """
     source, replica = settings.open_both(spark, data_dir)
     return forecast.recovery_estimate(source, replica.log)
 
 
 def apply_restore_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Apply the restore script with retries and list every attempt. Without an endpoint this is a dry run."""
+    """Apply the restore script with retries and list every attempt. Without an endpoint this is a dry run.
+
+    One row per statement and attempt, with its error or null. A dry run fails the statements that need an object
+    which the script has not created by then.
+    """
     source = settings.open_source(spark, data_dir)
     script = materialize(restore_script(source, Target(settings.replica, settings.replica_managed_location)), "script")
     send = apply.live(settings.endpoint) if settings.endpoint else DryRun(source)
@@ -70,7 +98,10 @@ def apply_restore_script(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def recovery_drill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rehearse losing and recovering the source, and report per relation what would not come back."""
+    """Rehearse losing and recovering the source, and report per relation what would not come back.
+
+    It finds the gaps in a backup while the source is still there to close them. No live catalog is touched.
+    """
     target = Target(settings.replica, settings.replica_managed_location, test=False)
     source = settings.open_source(spark, data_dir)
     return drill.recovery_drill(source, target, settings.acting_user, new_folder(spark, "drill"))

@@ -64,7 +64,8 @@ WITH RECURSIVE {LINKS}, outcomes AS (
 ), failed AS (
     SELECT node FROM outcomes WHERE error IS NOT NULL
 ), waits AS (
-    FROM key_links WHERE a <> b AND a IN (FROM failed) AND b NOT IN (SELECT node FROM outcomes WHERE error IS NULL)
+    FROM key_links WHERE a <> b AND b[1] = 'depot' AND a IN (FROM failed)
+                     AND b NOT IN (SELECT node FROM outcomes WHERE error IS NULL)
 ), {distances_over("waits", "waits")}, causes AS (
     FROM (FROM distances UNION ALL SELECT node, node, 0 FROM failed) WHERE b NOT IN (SELECT a FROM waits)
     QUALIFY row_number() OVER (PARTITION BY a ORDER BY hops, b) = 1

@@ -11,31 +11,46 @@ from snapdiff.streaming.rows import CopyStream, DriftStream
 
 
 def stream_definition_backup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each object's latest good definition, kept current as captures arrive."""
+    """Each object's latest good definition, kept current as captures arrive.
+
+    A failed or late capture never replaces a newer good one; `stale` says that the very latest capture failed.
+    """
     job = DefinitionStream(spark, new_folder(spark, "definition-stream"))
     return job.catch_up(Metastore(spark, data_dir).stream("ddl_captures"))
 
 
 def stream_restore_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statements sent, failed and refused in each hour of each run."""
+    """The statements sent, failed and refused in each hour of each run.
+
+    It lets a long restore be watched as it runs. Late statements count in the hour in which they started.
+    """
     job = ProgressStream(spark, new_folder(spark, "progress-stream"))
     return job.catch_up(Metastore(spark, data_dir).stream("statement_log"))
 
 
 def stream_open_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tables whose creation is still failing."""
+    """The tables whose creation is still failing.
+
+    A success clears the failures sent before it, in whatever order the log rows arrive.
+    """
     job = OpenFailureStream(spark, new_folder(spark, "failure-stream"))
     return job.catch_up(Metastore(spark, data_dir).stream("statement_log"))
 
 
 def stream_table_copy(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Copy the source's arriving rows exactly once, and describe the copy's partitions."""
+    """Copy the source's arriving rows exactly once, and describe the copy's partitions.
+
+    It keeps a replica close behind its source between bulk copies.
+    """
     job = CopyStream(spark, new_folder(spark, "copy-stream"), settings.source)
     job.start(Metastore(spark, data_dir).stream("table_rows")).awaitTermination()
     return job.describe()
 
 
 def stream_row_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """A running count, per table, of the rows that source and replica do not share."""
+    """A running count, per table, of the rows that source and replica do not share.
+
+    A row that arrives on one side counts as a difference until its partner arrives on the other.
+    """
     job = DriftStream(spark, new_folder(spark, "drift-stream"), settings.source, settings.replica)
     return job.catch_up(Metastore(spark, data_dir).stream("table_rows"))

@@ -143,7 +143,7 @@ class _Builder:
 
     def constraints(self) -> list:
         def referenced(catalog: str, schema: str) -> tuple:
-            place = self.usually(catalog, catalog, "depot", None), self.usually(schema, *SCHEMAS)
+            place = self.usually(catalog, *CATALOGS[:3], None), self.usually(schema, *SCHEMAS)
             return *place, f"pk_{self.pick(TABLES)}"
 
         primary = [(c, s, f"pk_{t}", t, "PRIMARY KEY", None, None, None) for c, s, t in self.some(self.objects, 0.9)]
