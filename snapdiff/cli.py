@@ -321,6 +321,12 @@ def _superseded(spark: SparkSession, args: Arguments) -> None:
     print(*stored.StoredTable(spark, args.location).superseded(), sep="\n")
 
 
+@_job("superseded-in-backup", "--backup")
+def _superseded_in_backup(spark: SparkSession, args: Arguments) -> None:
+    """List the version folders that are older than the last complete run of a backup."""
+    print(*Snapshot(spark, args.backup, last_complete=True).superseded(), sep="\n")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snapdiff", description="Back up, restore and reconcile data catalogs.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")

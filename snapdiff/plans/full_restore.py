@@ -12,9 +12,11 @@ from snapdiff.backup.captures import restorable_tables
 from snapdiff.backup.catalog import open_backup
 from snapdiff.dependencies.links import view_links
 from snapdiff.functions.definitions import foreign_key_clauses, without_foreign_keys
+from snapdiff.functions.predicates import in_user_schema
 from snapdiff.functions.statements import set_owner, text
-from snapdiff.model import TABLE
+from snapdiff.model import OBJECT, TABLE
 from snapdiff.operators.combine import union_all, union_named
+from snapdiff.operators.joins import exclude
 from snapdiff.operators.paths import levels
 from snapdiff.plans.grants import grant_statements
 from snapdiff.plans.managed import clone_statements
@@ -56,8 +58,8 @@ def _clones(source: Catalog, target: Target, managed_root: str) -> DataFrame:
 def _views_in_waves(source: Catalog, target: Target) -> DataFrame:
     """The views with a definition. Those that read each other in a cycle, or read such a view, cannot be created."""
     depths = levels(view_links(source.views)).selectExpr("node.*", "level", "level IS NULL AS endless")
-    views = view_statements(source, target.catalog).where("statement IS NOT NULL").join(depths, TABLE, "left")
-    return about_tables(views.where("endless IS NOT TRUE")).selectExpr(
+    views = view_statements(source, target.catalog, spare_quoted=True).join(depths, TABLE, "left")
+    return about_tables(views.where("statement IS NOT NULL AND endless IS NOT TRUE")).selectExpr(
         *SUBJECT, "'CREATE_VIEW' AS action", "statement", "level AS wave"
     )
 
@@ -92,13 +94,27 @@ def full_restore_script(source: Catalog, target: Target, managed_root: str) -> D
     )
 
 
+def unscripted_objects(backup: Catalog, script: DataFrame) -> DataFrame:
+    """The user objects of a saved backup that its full script does not create, with the reason as `error`."""
+    created = script.where("action IN ('CLONE', 'CREATE_VIEW')").selectExpr("schema_name AS table_schema", "table_name")
+    kind = F.col("table_type")
+    reason = (
+        F.when(kind == "VIEW", "the view has no definition, or reads a cycle of views")
+        .when(kind == "MANAGED", "the folder is unknown")
+        .otherwise("a table of this type cannot be recreated from a backup")
+    )
+    others = exclude(backup.tables.where(in_user_schema() & (kind != "EXTERNAL")), created, TABLE)
+    return unscriptable_tables(backup).union(others.select(*OBJECT, reason))
+
+
 def plan_full_restore(
     spark: SparkSession, backup_location: str, target: Target, managed_root: str, output: str
 ) -> DataFrame:
     """Script the full restore of a complete backup to `output/script`, and return the script as read back.
 
-    The external tables that cannot be scripted are listed in `output/errors`.
+    Every object that the script does not create is listed in `output/errors`.
     """
     backup = open_backup(spark, backup_location)
-    save(unscriptable_tables(backup), f"{output}/errors")
-    return save_script(full_restore_script(backup, target, managed_root), f"{output}/script")
+    script = save_script(full_restore_script(backup, target, managed_root), f"{output}/script")
+    save(unscripted_objects(backup, script), f"{output}/errors")
+    return script

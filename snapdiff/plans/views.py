@@ -4,16 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.backup.captures import views_with_ddl
-from snapdiff.functions.definitions import add_catalog_level, ascii_lower, if_not_exists, retarget
+from snapdiff.functions.definitions import (
+    add_catalog_level,
+    ascii_lower,
+    if_not_exists,
+    retarget,
+    retarget_outside_quotes,
+)
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.model import TABLE
 from snapdiff.operators.joins import flag_present
 from snapdiff.sources.metastore import Catalog
 
 
-def view_statements(source: Catalog, target_catalog: str) -> DataFrame:
-    """A repeatable statement per view. Properties are kept, because the view's query comes after them."""
-    statement = if_not_exists(retarget(F.col("ddl"), source.name, target_catalog), "VIEW")
+def view_statements(source: Catalog, target_catalog: str, spare_quoted: bool = False) -> DataFrame:
+    """A repeatable statement per view. Properties are kept, because the view's query comes after them.
+
+    The catalog is also renamed inside quoted text, such as a value that the query compares with, unless
+    `spare_quoted` is set.
+    """
+    rename = retarget_outside_quotes if spare_quoted else retarget
+    statement = if_not_exists(rename(F.col("ddl"), source.name, target_catalog), "VIEW")
     status = F.expr("if(ddl IS NULL, 'NO_DEFINITION', 'READY') AS status")
     return views_with_ddl(source).where(in_user_schema()).select(*TABLE, status, statement.alias("statement"))
 

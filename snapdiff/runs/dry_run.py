@@ -26,7 +26,7 @@ def _not_found(need: Column) -> Column:
 
 
 class DryRun:
-    """A sender for `apply_script` that fails each statement whose prerequisites were not created before it.
+    """A sender for the standard restore script that fails each statement whose prerequisites are not there yet.
 
     A schema needs its catalog, a table its schema and the tables that its foreign keys reference, and a grant or
     owner its object. What only the catalog itself can know, such as syntax or access to storage, is not judged.

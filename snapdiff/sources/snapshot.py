@@ -109,6 +109,10 @@ class Snapshot(_Folders):
         """What was recorded about each relation when the snapshot was completed."""
         return self._manifest.read(self._completed)
 
+    def superseded(self) -> list[str]:
+        """The version folders of its relations that are older than this snapshot, for a retention policy to remove."""
+        return [folder for name, content in self._contents.items() for folder in self.table(name).superseded(content)]
+
 
 def save_snapshot(
     spark: SparkSession, relations: Mapping[str, DataFrame], location: str, subject: str, resume: bool = False

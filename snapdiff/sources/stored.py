@@ -127,9 +127,9 @@ class StoredTable:
         if current and len(current.versions) >= COMPACT_AFTER:
             self.overwrite(condense(self.read(current, with_version)), current.partition_by, **current.notes)
 
-    def superseded(self) -> list[str]:
-        """Older version folders that the current content no longer uses, for a retention policy to remove."""
-        content = self.content()
+    def superseded(self, content: Content | None = None) -> list[str]:
+        """Older version folders that the current, or the given, content does not use and that can be removed."""
+        content = content or self.content()
         used = set(content.versions) if content else set()
         return [self.folder(version) for version in range(1, max(used, default=0)) if version not in used]
 

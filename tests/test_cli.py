@@ -32,6 +32,7 @@ def test_audit_compare_and_fully_restore_backups(run):
     assert run("backup {store} --catalog depot --backup {tmp}/earlier --fingerprint") == 0
     assert run("backup {store} --catalog depot_new --backup {tmp}/later") == 0
     assert run("audit --backup {tmp}/earlier") == 0
+    assert run("superseded-in-backup --backup {tmp}/earlier") == 0
     assert run("compare-backups --backup {tmp}/earlier --later-backup {tmp}/later --output {tmp}/changes") == 1
     assert run("restore-all --backup {tmp}/earlier --replica standby --managed-root s3://m/ --output {tmp}/plan") == 0
 

@@ -6,15 +6,17 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from snapdiff.backup.catalog import backup_catalog
 from snapdiff.dependencies.links import view_links
 from snapdiff.functions.definitions import foreign_key_clauses, without_foreign_keys
 from snapdiff.plans import queries
-from snapdiff.plans.full_restore import full_restore_script
+from snapdiff.plans.full_restore import full_restore_script, plan_full_restore
 from snapdiff.plans.repairs import table_repairs
 from snapdiff.plans.script import Target, in_step_order
 from snapdiff.runs.apply import apply_script, live, unresolved
 from snapdiff.sources.endpoint import Endpoint
 from snapdiff.sources.metastore import Metastore
+from snapdiff.sources.stored import load
 from tests.fake_endpoint import FolderConnection
 from tests.support import JUNE, bag, external_tables, frame, metastore, named
 
@@ -87,6 +89,18 @@ def test_the_full_script_extends_the_standard_one_and_orders_its_views(spark, re
             assert waves[read] < waves[view]
 
 
+def test_every_object_is_either_scripted_or_listed_with_a_reason(spark, small_tables, tmp_path):
+    source = Metastore(spark, small_tables).catalog("depot")
+    backup_catalog(source, f"{tmp_path}/backup")
+    script = plan_full_restore(spark, f"{tmp_path}/backup", Target("new"), "s3://managed/", str(tmp_path))
+
+    creations = script.where("action IN ('CREATE', 'CLONE', 'CREATE_VIEW') AND object_type = 'TABLE'")
+    scripted = bag(creations.select("schema_name", "table_name"))
+    listed = bag(load(spark, f"{tmp_path}/errors").select("table_schema", "table_name"))
+    objects = bag(source.tables.where("table_schema <> 'information_schema'").select("table_schema", "table_name"))
+    assert listed and objects - scripted == listed
+
+
 def test_repair_statements_run_in_spark_and_restore_columns_and_properties(spark, tmp_path):
     spark.sql(f"CREATE SCHEMA repaired LOCATION '{tmp_path}/schema'")
     spark.sql("CREATE TABLE repaired.t (a INT, extra INT) USING parquet TBLPROPERTIES ('added' = '1')")

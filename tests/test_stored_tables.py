@@ -105,6 +105,7 @@ def test_a_stopped_snapshot_is_refused_and_then_resumed(spark, tmp_path):
     with pytest.raises(IncompleteSnapshotError):
         Snapshot(spark, location)
     assert bag(Snapshot(spark, location, last_complete=True).read("first")) == bag(old)
+    assert Snapshot(spark, location, last_complete=True).superseded() == []
     with pytest.raises(ValueError):
         save_snapshot(spark, {"first": old}, location, "another", resume=True)
 
@@ -113,6 +114,7 @@ def test_a_stopped_snapshot_is_refused_and_then_resumed(spark, tmp_path):
     assert bag(manifest) == bag([("first", 2, True), ("second", 2, False)])
     assert data_files(tmp_path / "first") == finished
     assert bag(Snapshot(spark, location).read("second")) == bag(new)
+    assert f"{location}/first/_version=00000001" in Snapshot(spark, location).superseded()
 
 
 def test_resuming_a_complete_snapshot_takes_a_new_one(spark, tmp_path):
