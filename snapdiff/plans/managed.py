@@ -9,6 +9,8 @@ from snapdiff.model import OBJECT, TABLE
 from snapdiff.plans.script import Target, about_tables
 from snapdiff.sources.metastore import Catalog, Relations
 
+_POSITIONS_PER_PIECE = 1024
+
 
 def managed_tables(catalog: Catalog) -> DataFrame:
     """The user tables whose files lie in the catalog's own storage."""
@@ -27,21 +29,33 @@ def clone_statements(source: Catalog, managed_root: str, target: Target) -> Data
     return tables.select(*TABLE, clone.alias("clone_statement"), owner.alias("owner_statement"))
 
 
-def _listed(entry: Column, position: str) -> Column:
-    """Aggregate: the entries that have a position, in its order and joined by commas; null without any."""
-    placed = F.when(F.isnotnull(position), F.struct(position, "column_name", entry.alias("entry")))
-    return F.nullif(F.array_join(F.sort_array(F.collect_list(placed))["entry"], ", "), F.lit(""))
+def _entries(entry: Column, *order: str) -> Column:
+    """Aggregate: the entries whose first `order` column is not null, each with its place in that order."""
+    return F.collect_list(F.when(F.isnotnull(order[0]), F.struct(*order, entry.alias("entry"))))
+
+
+def _joined(entries: Column) -> Column:
+    """Such entries in their order, joined by commas; null without any."""
+    return F.when(F.size(entries) > 0, F.array_join(F.sort_array(entries)["entry"], ", "))
 
 
 def column_lists(relations: Relations) -> DataFrame:
-    """Every stored user table with `n_columns`, and its `column_list` and `partition_list` as SQL text."""
+    """Every stored user table with `n_columns`, and its `column_list` and `partition_list` as SQL text.
+
+    The columns of a very wide table are sorted and rendered in pieces, by many tasks. All that then meets in one
+    task is the finished text of one result row.
+    """
     name = backticked(F.col("column_name"))
     declaration = text(name, " ", F.col("full_data_type"), F.expr("if(is_nullable = 'NO', ' NOT NULL', '')"))
-    # What is collected here is exactly the text of one result row.
-    lists = relations.columns.groupBy(OBJECT).agg(
+    pieces = relations.columns.groupBy(*OBJECT, F.expr(f"ordinal_position div {_POSITIONS_PER_PIECE} AS piece")).agg(
         F.count("*").alias("n_columns"),
-        _listed(declaration, "ordinal_position").alias("column_list"),
-        _listed(name, "partition_index").alias("partition_list"),
+        _joined(_entries(declaration, "ordinal_position", "column_name")).alias("declarations"),
+        _entries(name, "partition_index", "column_name").alias("partition_columns"),
+    )
+    lists = pieces.groupBy(OBJECT).agg(
+        F.sum("n_columns").alias("n_columns"),
+        _joined(_entries(F.col("declarations"), "piece")).alias("column_list"),
+        _joined(F.flatten(F.collect_list("partition_columns"))).alias("partition_list"),
     )
     tables = relations.tables.where(is_stored_table())
     return tables.join(lists, OBJECT, "left").fillna(0, ["n_columns"])

@@ -38,12 +38,13 @@ class Content:
 
 
 def _escape(text: Column) -> Column:
-    """Mark the texts that Spark would read back from a folder name as null."""
-    return F.regexp_replace(text, r"\A(?=~|\z|__HIVE_DEFAULT_PARTITION__\z)", "~")
+    """Put `~` before the texts that Spark would read back from a folder name as null, and before `~` itself."""
+    ambiguous = text.isin("", "__HIVE_DEFAULT_PARTITION__") | text.startswith("~")
+    return F.when(ambiguous, F.concat(F.lit("~"), text)).otherwise(text)
 
 
 def _unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"\A~", "")
+    return F.when(text.startswith("~"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def _text_columns(schema: StructType, names: Sequence[str]) -> list[str]:
