@@ -20,6 +20,8 @@ from snapdiff.data.repair import resync
 from snapdiff.data.transfer import PARTITION, copy_managed_tables, resume_copy, snapshot_tables
 from snapdiff.drift.catalog import compare_with_backup
 from snapdiff.functions.predicates import in_user_schema
+from snapdiff.operators.fingerprints import compare_fingerprints, fingerprints
+from snapdiff.operators.sides import stack
 from snapdiff.plans.full_restore import plan_full_restore
 from snapdiff.plans.repairs import plan_repair
 from snapdiff.plans.restore import plan_restore
@@ -36,7 +38,7 @@ from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources import stored
 from snapdiff.sources.endpoint import Endpoint
 from snapdiff.sources.information_schema import dumped_information_schema, information_schema
-from snapdiff.sources.metastore import Catalog, Metastore
+from snapdiff.sources.metastore import Catalog, Metastore, Relations
 from snapdiff.sources.partitioned import PartitionedTable
 from snapdiff.sources.snapshot import Snapshot
 from snapdiff.streaming.definitions import DefinitionStream
@@ -55,6 +57,8 @@ _OPTIONS = {
     "--later-backup": {"required": True, "help": "folder of the backup to compare with it"},
     "--location": {"required": True, "help": "folder in which the job keeps its data"},
     "--output": {"required": True, "help": "folder for the results"},
+    "--of-source": {"required": True, "help": "folder of the source's fingerprints"},
+    "--of-replica": {"required": True, "help": "folder of the replica's fingerprints"},
     "--script": {"required": True, "help": "folder of a saved script"},
     "--user": {"help": "the user on whose behalf statements run (default: the session's user)"},
     "--information-schema": {"required": True, "help": "the schema in which the metastore describes itself"},
@@ -96,14 +100,18 @@ def _job(name: str, *options: str) -> Callable[[Job], Job]:
     return register
 
 
-def _catalog(spark: SparkSession, args: Arguments, name: str | None = None) -> Catalog:
-    """The catalog that a job is about. A mistyped name must not pass for an empty catalog and replace good results."""
-    catalog = Metastore(spark, args.metastore).catalog(name or args.catalog)
+def _listed(relations: Relations, name: str) -> Catalog:
+    """A catalog that must exist. A mistyped name would otherwise pass for an empty one and replace good results."""
+    catalog = relations.catalog(name)
     if catalog.catalogs.isEmpty():
-        raise SystemExit(f"there is no catalog {catalog.name} in {args.metastore}")
+        raise SystemExit(f"there is no catalog {name}")
     return catalog
 
 
+def _catalog(spark: SparkSession, args: Arguments, name: str | None = None) -> Catalog:
+    return _listed(Metastore(spark, args.metastore), name or args.catalog)
+
+
 def _data_copy(spark: SparkSession, args: Arguments) -> PartitionedTable:
     return PartitionedTable(spark, args.location, PARTITION, args.clustered)
 
@@ -120,8 +128,8 @@ def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=100)
 
 
-def _show_and_judge(rows: DataFrame, problem: str) -> int:
-    """Show a result and return the exit status: 1 if any row meets the SQL condition `problem`."""
+def _exit_status(rows: DataFrame, problem: str = "true") -> int:
+    """Show a result and give the job's exit status: 1 if it has a row that meets the SQL condition `problem`."""
     _show(rows)
     return 0 if rows.where(problem).isEmpty() else 1
 
@@ -169,14 +177,14 @@ def _backup_legacy(spark: SparkSession, args: Arguments) -> None:
 @_job("import-backup", "--dump", "--format", "--catalog", "--backup", "--fingerprint")
 def _import_backup(spark: SparkSession, args: Arguments) -> None:
     """Turn a dumped information schema whose tables and views have a ddl column into a backup."""
-    dump = dumped_information_schema(spark, args.dump, args.format).catalog(args.catalog)
+    dump = _listed(dumped_information_schema(spark, args.dump, args.format), args.catalog)
     _show(import_backup(dump, args.backup, args.fingerprint))
 
 
 @_job("audit", "--backup")
 def _audit(spark: SparkSession, args: Arguments) -> int:
     """Check a backup's files against its manifest; exit with 1 if any relation is damaged."""
-    return _show_and_judge(materialize(audit(Snapshot(spark, args.backup)), "audit"), "status <> 'INTACT'")
+    return _exit_status(materialize(audit(Snapshot(spark, args.backup)), "audit"), "status <> 'INTACT'")
 
 
 @_job("teardown", "--metastore", "--catalog", "--user", "--output", "--literal")
@@ -224,7 +232,7 @@ def _record(spark: SparkSession, args: Arguments, attempts: DataFrame) -> int:
     log = stored.save(attempts, args.output)
     if args.log_to:
         Metastore(spark, args.log_to).append("statement_log", as_statement_log(log, run_id=time.time_ns() // 1000))
-    return _show_and_judge(unresolved(log), "true")
+    return _exit_status(unresolved(log))
 
 
 @_job("apply", "--script", "--connect", "--connections", "--output", "--log-to")
@@ -242,14 +250,14 @@ def _apply_teardown(spark: SparkSession, args: Arguments) -> int:
 @_job("compare", "--metastore", "--catalog", "--backup", "--output")
 def _compare(spark: SparkSession, args: Arguments) -> int:
     """Compare a catalog with a backup; exit with 1 if they differ."""
-    return _show_and_judge(compare_with_backup(_catalog(spark, args), args.backup, args.output), "status <> 'PASSED'")
+    return _exit_status(compare_with_backup(_catalog(spark, args), args.backup, args.output), "status <> 'PASSED'")
 
 
 @_job("compare-backups", "--backup", "--later-backup", "--output")
 def _compare_backups(spark: SparkSession, args: Arguments) -> int:
     """Show what changed between two backups; exit with 1 if anything did."""
     later = open_backup(spark, args.later_backup)
-    return _show_and_judge(compare_with_backup(later, args.backup, args.output), "status <> 'PASSED'")
+    return _exit_status(compare_with_backup(later, args.backup, args.output), "status <> 'PASSED'")
 
 
 @_job("drill", "--metastore", "--catalog", "--replica", "--user", "--output", "--managed-location")
@@ -263,7 +271,7 @@ def _drill(spark: SparkSession, args: Arguments) -> None:
 def _backup_tables(spark: SparkSession, args: Arguments) -> int:
     """Snapshot the data of tables that the session can read; exit with 1 if a copy differs from its source."""
     manifest = snapshot_tables(spark, {name: spark.table(name) for name in args.tables}, args.backup, args.resume)
-    return _show_and_judge(manifest, "n_different > 0")
+    return _exit_status(manifest, "n_different > 0")
 
 
 @_job("compare-tables", "--backup", "--output")
@@ -271,7 +279,7 @@ def _compare_tables(spark: SparkSession, args: Arguments) -> int:
     """Compare the tables of a data snapshot with their current versions; exit with 1 if any differs."""
     saved = Snapshot(spark, args.backup).relations()
     report = compare_tables(saved, {name: spark.table(name) for name in saved})
-    return _show_and_judge(stored.save(report, args.output), "status <> 'PASSED'")
+    return _exit_status(stored.save(report, args.output), "status <> 'PASSED'")
 
 
 @_job("copy-managed", "--metastore", "--catalog", "--replica", "--location", "--clustered")
@@ -292,6 +300,19 @@ def _resync(spark: SparkSession, args: Arguments) -> None:
     _show(resync(_catalog(spark, args).data(), _data_copy(spark, args)))
 
 
+@_job("fingerprint", "--metastore", "--catalog", "--output")
+def _fingerprint(spark: SparkSession, args: Arguments) -> None:
+    """Save one fingerprint per partition of a catalog's data, to be compared at another site."""
+    _show(stored.save(fingerprints(_catalog(spark, args).data(), PARTITION), args.output))
+
+
+@_job("compare-fingerprints", "--of-source", "--of-replica", "--output")
+def _compare_fingerprints(spark: SparkSession, args: Arguments) -> int:
+    """List the partitions whose saved fingerprints differ, without reading any data; exit with 1 if there are any."""
+    compared = compare_fingerprints(stack(stored.load(spark, args.of_source), stored.load(spark, args.of_replica)))
+    return _exit_status(stored.save(compared.where("NOT matches"), args.output))
+
+
 @_job("stream", "kind", "--metastore", "--location", "--source", "--against", "--every")
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a streaming job."""

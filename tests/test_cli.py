@@ -87,6 +87,15 @@ def test_session_tables_are_saved_and_compared_with_their_later_state(spark, run
     assert run("compare-tables --backup {tmp}/backup --output {tmp}/report") == 1
 
 
+def test_fingerprints_taken_apart_find_the_partitions_that_differ(spark, small_tables, run, tmp_path):
+    for catalog in ("depot", "depot_new"):
+        assert run(f"fingerprint {{store}} --catalog {catalog} --output {{tmp}}/{catalog}") == 0
+    assert run("compare-fingerprints --of-source {tmp}/depot --of-replica {tmp}/depot --output {tmp}/out") == 0
+    assert run("compare-fingerprints --of-source {tmp}/depot --of-replica {tmp}/depot_new --output {tmp}/out") == 1
+    together = ready_made_queries()["partition_fingerprints"](spark, small_tables)
+    assert bag(load(spark, f"{tmp_path}/out")) == bag(together.where("NOT matches"))
+
+
 def test_copy_then_resync(run, capsys):
     assert run("copy {store} --catalog depot_new --location {tmp}/copy") == 0
     assert run("resync {store} --catalog depot --location {tmp}/copy --clustered") == 0

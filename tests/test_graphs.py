@@ -7,6 +7,7 @@ from functools import cache
 import pytest
 
 from snapdiff.operators import paths
+from snapdiff.operators.combine import run_together
 from snapdiff.operators.components import connected_components, strong_components
 from snapdiff.scratch import LoopState
 from tests.support import bag, frame
@@ -46,28 +47,39 @@ def distances(links):
     return result
 
 
-@pytest.fixture(params=[mixed_graph(1), []], ids=["mixed", "empty"])
+@pytest.fixture(scope="module", params=[mixed_graph(1), []], ids=["mixed", "empty"])
 def links(request):
     return request.param
 
 
-@pytest.fixture
-def graph(spark, links):
-    return frame(spark, "node int, target int", links)
+@pytest.fixture(scope="module")
+def results(spark, links):
+    """The rows of every search. They run side by side, since one alone is too small to keep Spark busy."""
+    graph = frame(spark, "node int, target int", links)
+    labels = graph.where("target % 5 = 0").selectExpr("*", "1 AS hops")
+    searches = {
+        "reachable": lambda: paths.reachable(graph, labels),
+        "nearest": lambda: paths.nearest(graph, labels),
+        "levels": lambda: paths.levels(graph),
+        "levels up to 0": lambda: paths.levels(graph, up_to=0),
+        "levels up to 4": lambda: paths.levels(graph, up_to=4),
+        "connected": lambda: connected_components(graph),
+        "strong": lambda: strong_components(graph),
+    }
+    return run_together(spark, lambda name: searches[name]().collect(), searches)
 
 
-def test_reachable_and_nearest_targets(graph, links):
-    labels = graph.where("target % 5 = 0").selectExpr("*", "1 AS hops")
+def test_reachable_and_nearest_targets(results, links):
     reached = {
         node: sorted((hops, target) for target, hops in found.items() if target % 5 == 0)
         for node, found in distances(links).items()
     }
-    assert bag(paths.reachable(graph, labels)) == bag((n, t, hops) for n, found in reached.items() for hops, t in found)
+    assert bag(results["reachable"]) == bag((n, t, hops) for n, found in reached.items() for hops, t in found)
     closest = [(node, target, hops) for node, found in reached.items() for hops, target in found[:1]]
-    assert bag(paths.nearest(graph, labels)) == bag(closest)
+    assert bag(results["nearest"]) == bag(closest)
 
 
-def test_levels_are_longest_chains_and_null_before_cycles(graph, links):
+def test_levels_are_longest_chains_and_null_before_cycles(results, links):
     neighbours, reached = neighbours_of(links), distances(links)
     on_cycle = {node for node, found in reached.items() if node in found}
 
@@ -76,22 +88,22 @@ def test_levels_are_longest_chains_and_null_before_cycles(graph, links):
         return 1 + max(map(level, neighbours[node])) if node in neighbours else 0
 
     expected = [(node, None if on_cycle & found.keys() else level(node)) for node, found in reached.items()]
-    assert bag(paths.levels(graph)) == bag(expected)
+    assert bag(results["levels"]) == bag(expected)
     for limit in (0, 4):
         capped = [(node, found if found and found <= limit else None) for node, found in expected]
-        assert bag(paths.levels(graph, up_to=limit)) == bag(capped)
+        assert bag(results[f"levels up to {limit}"]) == bag(capped)
 
 
-def test_connected_components(graph, links):
+def test_connected_components(results, links):
     reached = distances([pair for a, b in links if a != b for pair in [(a, b), (b, a)]])
-    assert bag(connected_components(graph)) == bag((node, min(found)) for node, found in reached.items())
+    assert bag(results["connected"]) == bag((node, min(found)) for node, found in reached.items())
 
 
-def test_strong_components(graph, links):
+def test_strong_components(results, links):
     reached = distances(links)
     groups = {frozenset(other for other in found if node in reached.get(other, ())) for node, found in reached.items()}
     members = defaultdict(list)
-    for node, component in strong_components(graph).collect():
+    for node, component in results["strong"]:
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(sorted(group) for group in groups if len(group) > 1)
 
