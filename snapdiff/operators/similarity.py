@@ -57,6 +57,26 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that do reach the threshold, with their exact `similarity`."""
+    to_find = lookup(candidates, _side(members, "left", "member"), ["left_set"], "inner")
+    return (
+        lookup(to_find, _side(members, "right", "member"), ["right_set", "member"], "semi")
+        .groupBy("left_set", "right_set", "m", "n")
+        .agg(F.count("*").alias("shared"))
+        .where(f"shared * {threshold.denominator} >= (m + n - shared) * {threshold.numerator}")
+        .selectExpr("left_set", "right_set", "shared / (m + n - shared) AS similarity")
+    )
+
+
+def _with_all_copies(similar: DataFrame, sets: DataFrame) -> DataFrame:
+    """Turn each pair of distinct sets back into the pairs of ids that have those sets."""
+    lefts = lookup(_side(sets, "left", "id AS left_id"), similar, ["left_set"], "inner")
+    matched = similar.select("right_set").distinct()
+    rights = lookup(_side(sets, "right", "id AS right_id"), matched, ["right_set"], "semi")
+    return fan_out(lefts, rights, ["right_set"]).select("left_id", "right_id", "similarity")
+
+
 def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
     """Every pair of a left and a right set with a Jaccard `similarity` of at least `threshold`.
 
@@ -70,17 +90,5 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFra
     sets = materialize(fingerprints(given, _SET).withColumnRenamed("n_rows", "size"), "sets")
     one_of_each = sets.groupBy("is_left", "fingerprint", "size").agg(F.min("id").alias("id"))
     members = materialize(lookup(given, one_of_each, _SET, "inner").drop("id"), "distinct-sets")
-
-    to_find = lookup(_candidates(members, ratio), _side(members, "left", "member"), ["left_set"], "inner")
-    similar = (
-        lookup(to_find, _side(members, "right", "member"), ["right_set", "member"], "semi")
-        .groupBy("left_set", "right_set", "m", "n")
-        .agg(F.count("*").alias("shared"))
-        .where(f"shared * {ratio.denominator} >= (m + n - shared) * {ratio.numerator}")
-    )
-    similar = materialize(similar, "similar-sets")
-    lefts = lookup(_side(sets, "left", "id AS left_id"), similar, ["left_set"], "inner")
-    matched = similar.select("right_set").distinct()
-    rights = lookup(_side(sets, "right", "id AS right_id"), matched, ["right_set"], "semi")
-    pairs = fan_out(lefts, rights, ["right_set"])
-    return pairs.selectExpr("left_id", "right_id", "shared / (m + n - shared) AS similarity")
+    similar = materialize(_verified(_candidates(members, ratio), members, ratio), "similar-sets")
+    return _with_all_copies(similar, sets)
