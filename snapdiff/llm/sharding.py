@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.llm.documents import KEY, WORD, keyed_rows, keyed_texts, with_facts
+from snapdiff.llm.documents import KEY, WORD, keyed_rows, keyed_texts
 from snapdiff.llm.tables import outcome, saved
 from snapdiff.operators.combine import union_all
 from snapdiff.operators.joins import lookup
@@ -26,21 +26,27 @@ _GROUP = ["text_hash", "piece"]
 _PLACED = "text_hash long, piece long, bytes long, tokens long, rows long, shard int"
 # The groups of a tier are up to this many times lighter than those of the tier before.
 _TIER_RATIO = 4096
-# The share by which a shard's bytes may exceed the mean, so that the last small texts can even out the rows.
-_SLACK = 0.001
+_FILLERS_PER_BIN = 16
 _PIECES_PER_SHARD = 8
 _ROWS_PER_SLOT_BLOCK = 100_000
 
 
-def pack(loads: np.ndarray, capacities: np.ndarray, slack: float = 0.0) -> np.ndarray:
+def _placing_order(loads: np.ndarray, bins: int) -> np.ndarray:
+    """Heaviest first, by any dimension; but the last few by the first dimension alone, to fill it to the brim."""
+    order = np.argsort(-loads.max(axis=1), kind="stable")
+    last = order[-_FILLERS_PER_BIN * bins :]
+    last[:] = last[np.argsort(-loads[last, 0], kind="stable")]
+    return order
+
+
+def pack(loads: np.ndarray, capacities: np.ndarray) -> np.ndarray:
     """The bin of each load. Rows of both arrays are vectors, in comparable units, whose first entry is a hard limit.
 
-    That limit may be exceeded by `slack`. A load that fits nowhere goes to the bin with the most room in the first
-    dimension. Ties go to the first bin.
+    A load that fits nowhere goes to the bin with the most room in that first dimension. Ties go to the first bin.
     """
     room, bins = capacities.astype(float), np.empty(len(loads), np.int32)
-    for item in np.argsort(-loads.max(axis=1), kind="stable"):
-        fits = room[:, 0] + slack >= loads[item, 0]
+    for item in _placing_order(loads, len(room)):
+        fits = room[:, 0] >= loads[item, 0]
         bins[item] = np.where(fits, room @ loads[item], -np.inf).argmax() if fits.any() else room[:, 0].argmax()
         room[bins[item]] -= loads[item]
     return bins
@@ -48,10 +54,10 @@ def pack(loads: np.ndarray, capacities: np.ndarray, slack: float = 0.0) -> np.nd
 
 def _pack_in_lanes(groups: DataFrame, lanes: int, room: np.ndarray, totals: np.ndarray) -> DataFrame:
     def pack_lane(lane: pd.DataFrame) -> pd.DataFrame:
-        lane = lane.sort_values([*_LOAD, *_GROUP], ascending=False)
+        lane = lane.sort_values(_GROUP)
         # Each lane counts the shards from another one, so that ties do not favour the same shard everywhere.
         shards = np.roll(np.arange(len(room), dtype=np.int32), int(lane["lane"].iloc[0]))
-        bins = pack(lane[_LOAD].to_numpy() / totals, room[shards] / lanes / totals, _SLACK / len(room) / lanes)
+        bins = pack(lane[_LOAD].to_numpy() / totals, room[shards] / lanes / totals)
         return lane[[*_GROUP, *_LOAD]].assign(shard=shards[bins])
 
     in_lanes = groups.withColumn("lane", F.pmod(F.xxhash64(*_GROUP), F.lit(lanes)))
@@ -122,8 +128,12 @@ def assign_shards(docs: DataFrame, shards: int, lane_size: int = 20_000) -> Data
 
 
 def write_shards(docs: DataFrame, assignment: DataFrame, folder: str) -> None:
-    """Write one Parquet folder `shard=N` per shard, with the `slot` and the whole `row` of each document in order."""
-    slots = assignment.groupBy(*KEY).agg(F.first("shard").alias("shard"), F.min("slot").alias("slot"))
-    rows = with_facts(keyed_rows(docs), slots, "inner").select("shard", "slot", "row")
+    """Write a new Parquet folder `shard=N` per shard, with the `slot` and the whole `row` of each document in order.
+
+    Where rows repeat a document, one of them fills all its slots.
+    """
+    key = F.struct(*KEY).alias("key")
+    distinct = keyed_rows(docs).select(key, "row").dropDuplicates(["key"])
+    rows = distinct.join(assignment.select(key, "shard", "slot"), "key").select("shard", "slot", "row")
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
