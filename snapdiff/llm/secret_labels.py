@@ -21,6 +21,7 @@ _CREDENTIAL_WORDS = r"(?i)pass|pwd|secret|token|key|auth|bearer|credential"
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
+_CONSONANTS, _VOWELS = "bcdfghklmnprstvwy", "aeiou"
 _TOKEN_PREFIXES = ("ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xoxb-", "AIza", "npm_", "hf_", "SG.")
 _SECRET_LEADS = ("pwd=", "Bearer ", "key: ", 'auth = "', "credential: '", "my password is ", "--key ", "PASS=")
 _HARMLESS_LEADS = ("id: ", 'name = "', "version ", "see ", "file=", "order ", "build: '", "user=")
@@ -32,8 +33,8 @@ class _Inventor(random.Random):
         return "".join(self.choices(alphabet, k=self.randint(shortest, longest)))
 
     def word(self) -> str:
-        syllables = (self.run("bcdfghklmnprstvw", 1, 2) + self.run("aeiou", 1, 1) for _ in range(self.randint(1, 3)))
-        return self.run("aeiou", 0, 1) + "".join(syllables) + self.run("dglnrstx", 0, 1)
+        syllables = (self.run(_CONSONANTS, 1, 2) + self.run(_VOWELS, 1, 2) for _ in range(self.randint(1, 2)))
+        return self.run(_VOWELS, 0, 1) + "".join(syllables) + self.run(_CONSONANTS, 0, 2)
 
     def words(self, fewest: int, most: int) -> list[str]:
         return [self.word() for _ in range(self.randint(fewest, most))]
