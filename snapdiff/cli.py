@@ -30,7 +30,6 @@ from snapdiff.plans.teardown import plan_teardown
 from snapdiff.plans.trial import prepare_trial_catalog
 from snapdiff.queries import ready_made_queries
 from snapdiff.runs.apply import apply_script, apply_teardown, as_statement_log, live, unresolved
-from snapdiff.runs.drill import recovery_drill
 from snapdiff.runs.log import save_remaining_tables
 from snapdiff.scratch import cleaning_up, materialize
 from snapdiff.session import build_session
@@ -260,13 +259,6 @@ def _compare_backups(spark: SparkSession, args: Arguments) -> int:
     return _exit_status(compare_with_backup(later, args.backup, args.output), "status <> 'PASSED'")
 
 
-@_job("drill", "--metastore", "--catalog", "--replica", "--user", "--output", "--managed-location")
-def _drill(spark: SparkSession, args: Arguments) -> None:
-    """Rehearse losing and recovering a catalog."""
-    target = Target(args.replica, args.managed_location, test=False)
-    _show(recovery_drill(_catalog(spark, args), target, _user(spark, args), args.output))
-
-
 @_job("backup-tables", "--tables", "--backup", "--resume")
 def _backup_tables(spark: SparkSession, args: Arguments) -> int:
     """Snapshot the data of tables that the session can read; exit with 1 if a copy differs from its source."""

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapdiff.plans.restore import restore_script
 from snapdiff.plans.script import Target
-from snapdiff.runs import apply, causes, drill, forecast, log
-from snapdiff.runs.dry_run import DryRun
-from snapdiff.scratch import materialize, new_folder
+from snapdiff.runs import causes, forecast, log
+from snapdiff.scratch import new_folder
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources.metastore import Metastore
 
@@ -82,26 +80,3 @@ def recovery_estimate(spark: SparkSession, data_dir: str, settings: Settings = D
     """
     source, replica = settings.open_both(spark, data_dir)
     return forecast.recovery_estimate(source, replica.log)
-
-
-def apply_restore_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Apply the restore script with retries and list every attempt. Without an endpoint this is a dry run.
-
-    One row per statement and attempt, with its error or null. A dry run fails the statements that need an object
-    which the script has not created by then.
-    """
-    source = settings.open_source(spark, data_dir)
-    script = materialize(restore_script(source, Target(settings.replica, settings.replica_managed_location)), "script")
-    send = apply.live(settings.endpoint) if settings.endpoint else DryRun(source)
-    attempts = apply.apply_script(script, send)
-    return attempts.select("step", "object_name", "principal", "privilege_type", "statement", "attempt", "error")
-
-
-def recovery_drill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rehearse losing and recovering the source, and report per relation what would not come back.
-
-    It finds the gaps in a backup while the source is still there to close them. No live catalog is touched.
-    """
-    target = Target(settings.replica, settings.replica_managed_location, test=False)
-    source = settings.open_source(spark, data_dir)
-    return drill.recovery_drill(source, target, settings.acting_user, new_folder(spark, "drill"))

@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from snapdiff.sources.endpoint import Endpoint
 from snapdiff.sources.metastore import Catalog, Metastore
 
 
@@ -24,8 +23,6 @@ class Settings:
     recovery_point: datetime = datetime(2025, 6, 20)
     # Forecasts learn from tables created before this time and score the others.
     train_before: datetime = datetime(2024, 1, 1)
-    # Where a restore script is executed. Without one, applying a script is a dry run.
-    endpoint: Endpoint | None = None
 
     def open_source(self, spark: SparkSession, data_dir: str) -> Catalog:
         """The catalog that is backed up."""

@@ -118,7 +118,6 @@ def test_a_query_runs_on_other_catalogs_and_replaces_its_result(spark, run, tmp_
         "backup-all {store} --backup {tmp}/out --only sandbox",
         "backup-legacy {store} --save-to {tmp}/out",
         "teardown {store} --catalog sandbox --output {tmp}/out --literal",
-        "drill {store} --catalog depot --replica standby --user ann --output {tmp}/out",
         "copy-managed {store} --catalog depot --replica standby --location {tmp}/out",
         "stream failures {store} --location {tmp}/out",
     ],

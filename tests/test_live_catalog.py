@@ -1,4 +1,4 @@
-"""Applying scripts and exporting a metastore, through a made-up endpoint and as a dry run."""
+"""Applying scripts and exporting a metastore, through a made-up endpoint."""
 
 from functools import partial
 
@@ -8,15 +8,12 @@ from snapdiff.backup.captures import capture_failures, restorable_tables
 from snapdiff.backup.catalog import FAILURES, open_backup
 from snapdiff.backup.export import export_metastore, list_legacy_views
 from snapdiff.cli import main
-from snapdiff.dependencies.links import foreign_key_links
 from snapdiff.plans.restore import restore_script, table_statements
 from snapdiff.plans.script import Target
 from snapdiff.plans.teardown import teardown_script
 from snapdiff.runs.apply import apply_script, apply_teardown, live, unresolved
-from snapdiff.runs.queries import apply_restore_script
 from snapdiff.sources.endpoint import Endpoint
 from snapdiff.sources.information_schema import information_schema
-from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.schemas import SCHEMAS
 from tests.fake_endpoint import AnsweringConnection, FolderConnection
 from tests.support import bag, external_tables, frame, metastore, named
@@ -61,36 +58,6 @@ def test_a_refused_drop_is_repeated_after_taking_the_table_over(spark, tmp_path)
     assert bag(unresolved(log).select("error")) == bag([("c.s.gone not found",)])
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
-def test_the_dry_run_equals_a_statement_by_statement_replay(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    source = Metastore(spark, folder).catalog("depot")
-    links = [(node[1:], to[1:]) for node, to in foreign_key_links(source.constraints).collect() if node != to]
-    script = restore_script(source, Target("depot_new")).collect()
-
-    def path(row):
-        return (row.schema_name, row.table_name)[: ["CATALOG", "SCHEMA", "TABLE"].index(row.object_type)]
-
-    def needs(row):
-        if row.action != "CREATE":
-            return [path(row)]
-        return [path(row)[:-1], *(target for node, target in links if node == path(row))] if path(row) else []
-
-    def exists(name):
-        return name in existing or name[:1] == ("information_schema",)
-
-    existing, expected = {("default",)}, []
-    for step in range(1, 10):
-        pending = [row for row in script if row.step == step]
-        for attempt in range(5 if step == 7 else 1):
-            failed = [row for row in pending if not all(map(exists, needs(row)))]
-            expected += [(step, row.object_name, row.principal, attempt, row in failed) for row in pending]
-            existing |= {path(row) for row in pending if row not in failed}
-            pending = failed
-    log = apply_restore_script(spark, folder)
-    assert bag(log.selectExpr("step", "object_name", "principal", "attempt", "error IS NOT NULL")) == bag(expected)
-
-
 @pytest.fixture(scope="module")
 def described(spark):
     """The name of a schema that holds the views of a small information schema."""

@@ -15,14 +15,12 @@ from tests.support import bag, duck
 QUERIES = ready_made_queries()
 # These have no single right result, or none that SQL states well; other test files check them.
 WITHOUT_SQL = {
-    "apply_restore_script",
     "approx_distinct_check",
     "approx_quantile_check",
     "approx_row_overlap",
     "deferred_foreign_keys",
     "full_restore_script",
     "partition_fingerprints",
-    "recovery_drill",
     "recovery_estimate",
     "restore_duration_forecast",
     "restore_failure_risk",

@@ -1,4 +1,4 @@
-"""Scripts made from saved backups, the comparison with a backup, and the drill."""
+"""Scripts made from saved backups, and the comparison with a backup."""
 
 import re
 from pathlib import Path
@@ -15,11 +15,10 @@ from snapdiff.plans.script import Target
 from snapdiff.plans.teardown import teardown_script
 from snapdiff.plans.trial import prepare_trial_catalog
 from snapdiff.plans.views import view_statements
-from snapdiff.runs.drill import recovery_drill
 from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.snapshot import IncompleteSnapshotError, SnapshotWriter
 from snapdiff.sources.stored import StoredTable, load
-from tests.support import bag, external_tables, foreign_keys, frame, metastore, named, spark_settings
+from tests.support import bag, external_tables, frame, metastore, named, spark_settings
 
 
 @pytest.fixture(scope="module")
@@ -151,36 +150,3 @@ def test_nothing_is_compared_when_the_relation_lists_differ(spark, awkward_table
     report = compare_with_backup(Metastore(spark, awkward_tables).catalog("old_depot"), backup_location, str(tmp_path))
     assert bag(report.drop("relation")) == bag([(None, None, None, None, "NAMES_DIFFER")] * 7)
     assert not (tmp_path / "differences").exists()
-
-
-def test_the_drill_shows_what_a_recovery_loses(spark, tmp_path):
-    names = ["c.s.parent", "c.s.child", "c.s.needs_managed"]
-    relations = external_tables({name: f"CREATE TABLE {name} (id INT)" for name in names})
-    relations["meta_tables"].append(named("c.s.managed", table_type="MANAGED"))
-    store = metastore(
-        spark,
-        tmp_path / "in",
-        **relations,
-        meta_catalogs=[{"catalog_name": "c", "catalog_owner": "ann"}],
-        meta_schemata=[{"catalog_name": "c", "schema_name": name} for name in ("s", "default")],
-        meta_columns=[named(name, column_name="id") for name in [*names, "c.s.managed"]],
-        meta_constraints=foreign_keys(("c.s.child", "c.s.parent"), ("c.s.needs_managed", "c.s.managed")),
-        meta_privileges=[
-            ("c", "s", None, "SCHEMA", "bo", "SELECT", "ann", "NONE"),
-            ("c", "s", "child", "TABLE", "bo", "SELECT", "ann", "SCHEMA"),
-            ("c", "s", "managed", "TABLE", "bo", "SELECT", "ann", "SCHEMA"),
-            ("c", "s", None, "SCHEMA", "bo", "CREATE_VIEW", "ann", "NONE"),
-        ],
-        table_rows=[named("c.s.parent"), named("c.s.managed"), named("c.s.managed")],
-    )
-    report = recovery_drill(store.catalog("c"), Target("new", test=False), "ann", f"{tmp_path}/drill")
-    assert {row.relation: (row.n_backup, row.missing, row.unexpected) for row in report.collect()} == {
-        "meta_catalogs": (1, 0, 0),
-        "meta_schemata": (2, 0, 0),
-        "meta_tables": (4, 2, 0),
-        "meta_views": (0, 0, 0),
-        "meta_columns": (4, 2, 0),
-        "meta_constraints": (4, 2, 0),
-        "meta_privileges": (4, 2, 0),
-        "table_rows": (3, 2, 0),
-    }
