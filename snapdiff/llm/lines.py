@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.llm.arrays import as_lists, changes, portions, ranges, text_chunks, whole_groups, word_hashes
 from snapdiff.llm.documents import KEY, edited, keyed_texts, place, words
-from snapdiff.llm.tables import counted, outcome, saved, side_table
+from snapdiff.llm.tables import counted, outcome, saved, scanned, side_table
 from snapdiff.operators.combine import union_all
 from snapdiff.operators.joins import lookup
 
@@ -208,7 +208,7 @@ def _similar_to_earlier(sets: DataFrame, texts: DataFrame, threshold: Fraction,
 
 def _repeated_lines(texts: DataFrame, threshold: Fraction, cell_size: int) -> DataFrame:
     frequencies = texts.sparkSession.sparkContext.broadcast(_word_frequencies(texts))
-    lines = saved(texts.mapInArrow(partial(_summarize, frequencies, threshold), _SUMMARIES), "lines")
+    lines = scanned(texts.mapInArrow(partial(_summarize, frequencies, threshold), _SUMMARIES), "lines")
     frequencies.destroy()
     lines = lines.select("*", place(), _slot())
     first = F.min(F.struct(*_LINE, "doc_id", "line_no", "prefix")).alias("first")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from snapdiff.llm.arrays import changes, offsets_of, ranges, scramble, text_chunks, whole_groups
 from snapdiff.llm.compact_windows import compact_windows, covered, shingle_hashes
 from snapdiff.llm.documents import KEY, WORD, edited, keyed_texts, place, words
-from snapdiff.llm.tables import outcome, saved, side_table
+from snapdiff.llm.tables import outcome, saved, scanned, side_table
 from snapdiff.operators.joins import lookup
 
 _WINDOWS = "signature long, place long, start int, stop int, origin int, after_origin int"
@@ -90,7 +90,7 @@ def _windows(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The windows whose signature repeats, each with the signature's first holder and the `shift` to it."""
-    windows = saved(texts.select("place", "text").mapInArrow(partial(_windows, search), _WINDOWS), "windows")
+    windows = scanned(texts.select("place", "text").mapInArrow(partial(_windows, search), _WINDOWS), "windows")
     firsts = windows.groupBy("signature").agg(
         F.min("place").alias("source_place"),
         F.min_by("origin", "place").alias("source_origin"),
@@ -261,7 +261,7 @@ def _sequences(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _exact_repeats(excerpts: DataFrame, min_words: int) -> DataFrame:
     """Passages made of sequences of `min_words` words that an earlier excerpt has too."""
-    sequences = saved(excerpts.mapInArrow(partial(_sequences, min_words), _SEQUENCES), "sequences")
+    sequences = scanned(excerpts.mapInArrow(partial(_sequences, min_words), _SEQUENCES), "sequences")
     sequences = sequences.withColumn("at", F.struct(place(), "text_hash", "position", "doc_id"))
     repeated = side_table(sequences.groupBy("content").count().where("count > 1").drop("count"), "repeated-contents")
     sequences = saved(sequences.join(repeated, "content", "semi"), "repeated-sequences")

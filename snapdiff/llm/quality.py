@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.llm.documents import KEY, WORD, keyed_texts, without, words
-from snapdiff.llm.tables import saved, side_table
+from snapdiff.llm.tables import scanned, side_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -104,8 +104,9 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_short_words": F.size(F.filter("words", lambda word: F.length(word).between(2, 3))),
         "n_letter_words": F.size(F.filter("words", lambda word: word.rlike(r"\p{L}"))),
     }
+    counts = (value.cast("long").alias(name) for name, value in signals.items())
     # Saved, because a filter pushed into these expressions would compute the arrays anew for every element.
-    return saved(parts.select(*KEY, *(value.cast("long").alias(name) for name, value in signals.items())), "signals")
+    return scanned(parts.select(*KEY, *counts), "signals")
 
 
 @dataclass(frozen=True)

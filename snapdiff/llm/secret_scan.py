@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from snapdiff.llm.arrays import as_lists, code_points, offsets_of, portions
 from snapdiff.llm.char_cnn import Network, platt_scaling, recall_threshold, sigmoid, train
 from snapdiff.llm.documents import keyed_texts
-from snapdiff.llm.tables import saved
+from snapdiff.llm.tables import scanned
 
 PATTERN_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "model"
@@ -79,7 +79,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     def candidates(texts: pa.Array) -> pa.Array:
         return pa.array([_candidates(text.as_py()) for text in texts], pa.list_(_CANDIDATE))
 
-    return saved(keyed_texts(docs).select("doc_id", candidates("text").alias("candidates")), "secret-candidates")
+    return scanned(keyed_texts(docs).select("doc_id", candidates("text").alias("candidates")), "secret-candidates")
 
 
 def _frames(excerpts: Iterable[tuple[str, str, str]]) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.llm.documents import KEY, WORD, keyed_rows, keyed_texts
-from snapdiff.llm.tables import outcome, saved
+from snapdiff.llm.tables import outcome, saved, scanned
 from snapdiff.operators.combine import union_all
 from snapdiff.operators.joins import lookup
 
@@ -117,7 +117,7 @@ def assign_shards(docs: DataFrame, shards: int, lane_size: int = 20_000) -> Data
             F.regexp_count("text", F.lit(WORD)).cast("long").alias("tokens"),
             F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         )
-        rows = saved(measured, "row-loads").withColumn("rows", F.lit(1))
+        rows = scanned(measured, "row-loads").withColumn("rows", F.lit(1))
         totals = np.array([total or 1 for total in rows.agg(*_sums()).first()], dtype=float)
         rows = _with_pieces(rows, totals[0] / shards)
         groups = saved(rows.groupBy(*_GROUP).agg(*_sums()), "group-loads")

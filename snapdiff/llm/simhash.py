@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from snapdiff.llm.arrays import whole_groups
 from snapdiff.llm.documents import KEY, keyed_rows, keyed_texts, place, with_facts, without
-from snapdiff.llm.tables import counted, outcome, saved, side_table
+from snapdiff.llm.tables import counted, outcome, saved, scanned, side_table
 from snapdiff.operators.combine import union_all
 from snapdiff.operators.components import connected_components
 from snapdiff.operators.joins import lookup
@@ -155,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     def label() -> DataFrame:
         value = fingerprint(F.col("text"), shingle_words)
-        prints = saved(keyed_texts(docs).select(*KEY, value.alias("fingerprint")), "simhashes")
+        prints = scanned(keyed_texts(docs).select(*KEY, value.alias("fingerprint")), "simhashes")
         members = connected_components(link_fingerprints(prints, max_distance))
         labelled = lookup(prints, members.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
         return labelled.withColumn("component", F.coalesce("component", "fingerprint"))

@@ -32,9 +32,19 @@ def _write(rows: DataFrame, folder: str, measure: Column) -> tuple[DataFrame, in
     return spark.read.schema(rows.schema).parquet(folder), observation.get["total"] or 0
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """One file per core. These tables are a small part of the corpus, and a file per task would be mostly overhead."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def scanned(rows: DataFrame, label: str) -> DataFrame:
+    """Save what a scan of the corpus yields, from the scan's own tasks, and return it without lineage."""
+    return _write(rows, new_folder(rows.sparkSession, label), F.count("*"))[0]
+
+
 def counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Compute rows once; return them without lineage, and their number."""
-    return _write(rows, new_folder(rows.sparkSession, label), F.count("*"))
+    return _write(_in_few_files(rows), new_folder(rows.sparkSession, label), F.count("*"))
 
 
 def saved(rows: DataFrame, label: str) -> DataFrame:
@@ -49,7 +59,7 @@ def side_table(rows: DataFrame, label: str) -> DataFrame:
     the join shuffles both sides.
     """
     entry = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY
-    table, size = _write(rows, new_folder(rows.sparkSession, label), F.sum(entry))
+    table, size = _write(_in_few_files(rows), new_folder(rows.sparkSession, label), F.sum(entry))
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
@@ -57,4 +67,4 @@ def outcome(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> Da
     """Run a job of several steps, save what it returns, and remove the tables that it saved on the way."""
     folder = new_folder(spark, label)
     with cleaning_up(spark):
-        return _write(job(), folder, F.count("*"))[0]
+        return _write(_in_few_files(job()), folder, F.count("*"))[0]
