@@ -1,78 +1,56 @@
 """Backing up many catalogs at once, with one write per relation however many catalogs there are."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.operators.combine import run_together, union_all, union_named
 from snapdiff.operators.joins import broadcast_if_small, exclude
+from snapdiff.sources import stored
 from snapdiff.sources.metastore import Catalog, Relations
 from snapdiff.sources.schemas import catalog_column
-from snapdiff.sources.snapshot import IncompleteSnapshotError
-from snapdiff.sources.stored import StoredTable
+from snapdiff.sources.snapshot import MANIFEST, IncompleteSnapshotError
 
 
-def _save_by_catalog(rows: DataFrame, catalogs: DataFrame, table: StoredTable) -> int:
-    """Save some catalogs' rows of a relation, each in a folder of its own, and return the number of the commit."""
+def _save_by_catalog(rows: DataFrame, catalogs: DataFrame, path: str) -> DataFrame:
+    """Save some catalogs' rows of a relation, each in a folder of its own; return each saved row's catalog."""
     key = catalog_column(rows.columns)
-    staged = table.stage(rows.join(catalogs.toDF(key), key, "semi").select(rows.columns), [key])
-    earlier = table.content()
-    # Earlier versions stay in use for the catalogs that are not saved now.
-    return table.commit(replace(staged, versions=(earlier.versions if earlier else []) + staged.versions))
-
-
-def _saved_by(table: StoredTable, commit: int) -> DataFrame:
-    """The rows that one commit added."""
-    content = table.content(commit)
-    return table.read(replace(content, versions=content.versions[-1:]))
+    catalogs = catalogs.toDF(key)
+    stored.save_partitions(rows.join(catalogs, key, "semi").select(rows.columns), path, [key], remove=catalogs)
+    return stored.load(rows.sparkSession, path).join(catalogs, key, "semi").select(F.col(key).alias("catalog_name"))
 
 
 def backup_catalogs(metastore: Relations, location: str, only: Sequence[str] | None = None) -> DataFrame:
     """Save the metadata of all listed catalogs, or of `only` some, in one folder per relation and catalog.
 
-    The manifest is written last and returned. It gives `n_rows` per `catalog_name` and `relation`, and the
-    `commit` that holds them; the entries and files of catalogs not saved this time stay as they are.
+    The manifest gives `n_rows` per `catalog_name` and `relation`, and is returned. A catalog is missing from it
+    while it is being saved. The entries and files of catalogs not saved this time stay as they are.
     """
-    spark = metastore.spark
+    spark, manifest = metastore.spark, f"{location}/{MANIFEST}"
     catalogs = metastore.catalogs.select("catalog_name")
     if only is not None:
         catalogs = catalogs.where(F.col("catalog_name").isin(*only))
+    others = []
+    if stored.layout(spark, manifest):
+        others.append(stored.save(exclude(stored.load(spark, manifest), catalogs, ["catalog_name"]), manifest))
     relations = {name: rows for name, rows in metastore.metadata().items() if catalog_column(rows.columns)}
-    tables = {name: StoredTable(spark, f"{location}/{name}") for name in relations}
     wanted = broadcast_if_small(catalogs)
-    commits = run_together(spark, lambda name: _save_by_catalog(relations[name], wanted, tables[name]), relations)
-
-    def catalog_of_each_row(name: str) -> DataFrame:
-        saved = _saved_by(tables[name], commits[name])
-        return saved.select(F.col(catalog_column(saved.columns)).alias("catalog_name"))
-
+    saved = run_together(spark, lambda name: _save_by_catalog(relations[name], wanted, f"{location}/{name}"), relations)
     # Every catalog gets an entry for every relation, also where it has no rows.
-    committed = F.map_from_arrays(F.lit(list(commits)), F.lit(list(commits.values())))
-    expected = catalogs.select("*", F.explode(committed).alias("relation", "commit"))
-    entries = (
-        union_all([expected, union_named(run_together(spark, catalog_of_each_row, relations))])
-        .groupBy("catalog_name", "relation")
-        .agg(F.count_if(F.isnull("commit")).alias("n_rows"), F.max("commit").alias("commit"))
-    )
-    manifest = StoredTable(spark, f"{location}/manifest")
-    if manifest.content():
-        entries = entries.unionByName(exclude(manifest.read(), catalogs, ["catalog_name"]))
-    return manifest.overwrite(entries)
+    expected = catalogs.withColumn("relation", F.explode(F.lit(list(relations))))
+    rows = union_all([expected, union_named(saved).withColumn("is_row", F.lit(True))])
+    entries = rows.groupBy("catalog_name", "relation").agg(F.count("is_row").alias("n_rows"))
+    return stored.save(union_all([entries, *others]), manifest)
 
 
 def open_saved_catalog(spark: SparkSession, location: str, name: str) -> Catalog:
     """One catalog of such a backup; only its own files are read."""
-    manifest = StoredTable(spark, f"{location}/manifest")
-    commits = {}
-    if manifest.content():
-        # A catalog has one entry per relation.
-        commits = dict(manifest.read().where(F.col("catalog_name") == name).select("relation", "commit").collect())
-    if not commits:
+    manifest, relations = f"{location}/{MANIFEST}", []
+    if stored.layout(spark, manifest):
+        entries = stored.load(spark, manifest).where(F.col("catalog_name") == name)
+        [relations] = entries.agg(F.collect_list("relation")).first()
+    if not relations:
         raise IncompleteSnapshotError(f"there is no complete backup of {name} at {location}")
-
-    def read(relation: str) -> DataFrame:
-        return _saved_by(StoredTable(spark, f"{location}/{relation}"), commits[relation])
-
-    return Relations(spark, read, commits.keys).catalog(name)
+    saved = Relations(spark, lambda relation: stored.load(spark, f"{location}/{relation}"), lambda: relations)
+    return saved.catalog(name)

@@ -13,6 +13,10 @@ from snapdiff.sources.metastore import Catalog
 CAPTURE_ORDER = ["captured_at", "capture_id"]
 # The column in which saved tables say why their lookup failed.
 LOOKUP_FAILURE = "lookup_failure"
+# The column that keeps a managed table's definition. The table is restored by cloning, and its keys from this text.
+MANAGED_DDL = "managed_ddl"
+# What a backup adds to the relations that it saves.
+CAPTURED_COLUMNS = ("ddl", LOOKUP_FAILURE, MANAGED_DDL)
 
 
 def latest(value: Column | str, among: Column | None = None) -> Column:
@@ -51,10 +55,11 @@ def with_lookups(tables: DataFrame, catalog: Catalog) -> DataFrame:
         "storage_sub_directory": F.when(looked_up, location).otherwise(F.col("storage_sub_directory")),
         "ddl": F.when(looked_up, F.when(captured, F.col("_ddl"))).otherwise(PLACEHOLDER),
         LOOKUP_FAILURE: F.when(looked_up, lookup_failure(no_location, no_definition, F.col("_error"))),
+        MANAGED_DDL: F.when(F.col("table_type") == "MANAGED", F.col("_ddl")),
     }
     # All three inputs have one row per object, so the two joins share one partitioning and cannot be skewed.
     answered = tables.join(found, OBJECT, "left").join(defined, OBJECT, "left")
-    return answered.withColumns(merged).select(*map(column, tables.columns), "ddl", LOOKUP_FAILURE)
+    return answered.withColumns(merged).select(*map(column, tables.columns), *CAPTURED_COLUMNS)
 
 
 def external_tables(catalog: Catalog) -> DataFrame:
@@ -70,6 +75,14 @@ def restorable_tables(catalog: Catalog) -> DataFrame:
     return external_tables(catalog).where(in_user_schema() & F.col("captured"))
 
 
+def managed_tables_with_ddl(catalog: Catalog) -> DataFrame:
+    """The names of a live or a saved catalog's managed tables with their `ddl`, null where none was captured."""
+    tables = catalog.tables.where(in_user_schema() & (F.col("table_type") == "MANAGED"))
+    if MANAGED_DDL in tables.columns:
+        return tables.select(*OBJECT, F.col(MANAGED_DDL).alias("ddl"))
+    return tables.select(OBJECT).join(latest_captures(catalog.captures).select(*OBJECT, "ddl"), OBJECT, "left")
+
+
 def views_with_ddl(catalog: Catalog) -> DataFrame:
     """The views of a live or a saved catalog with their `ddl`, null where none was captured."""
     if "ddl" not in catalog.views.columns:

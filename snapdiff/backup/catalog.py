@@ -5,13 +5,22 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.backup.captures import LOOKUP_FAILURE, failed_lookups, latest_captures, lookup_failure, with_lookups
+from snapdiff.backup.captures import (
+    LOOKUP_FAILURE,
+    MANAGED_DDL,
+    failed_lookups,
+    latest_captures,
+    lookup_failure,
+    with_lookups,
+)
 from snapdiff.model import LOOKUP_FAILED, OBJECT, PLACEHOLDER
-from snapdiff.operators.fingerprints import fingerprint_relations
+from snapdiff.operators.fingerprints import compare_fingerprints, fingerprint_relations, require_matches
 from snapdiff.operators.merge import update_matched
+from snapdiff.operators.sides import stack
+from snapdiff.scratch import materialize
+from snapdiff.sources import stored
 from snapdiff.sources.metastore import Catalog
 from snapdiff.sources.snapshot import Snapshot, SnapshotWriter
-from snapdiff.sources.stored import StoredTable
 
 # The relation in which a backup lists the tables that it could not capture.
 FAILURES = "capture_failures"
@@ -29,11 +38,13 @@ def _merge_view_definitions(views: DataFrame, captures: DataFrame) -> DataFrame:
 def _save(writer: SnapshotWriter, relations: Mapping[str, DataFrame], fingerprint: bool) -> DataFrame:
     """Save the relations, then the list of failed lookups, and last the manifest."""
     writer.save(relations)
-    writer.save({FAILURES: failed_lookups(writer.read("meta_tables"))})
-    return writer.finish(fingerprint_relations(writer.relations()) if fingerprint else None)
+    writer.save({FAILURES: failed_lookups(writer.relations["meta_tables"])})
+    return writer.finish(fingerprint_relations(writer.relations) if fingerprint else None)
 
 
-def backup_catalog(catalog: Catalog, location: str, resume: bool = False, fingerprint: bool = False) -> DataFrame:
+def backup_catalog(
+    catalog: Catalog, location: str, resume: bool = False, fingerprint: bool = False, data_format: str = "parquet"
+) -> DataFrame:
     """Save a catalog under `location`, replacing the backup there, and return the manifest.
 
     A table that cannot be looked up does not stop the backup: it is marked, and listed in `capture_failures`.
@@ -43,7 +54,21 @@ def backup_catalog(catalog: Catalog, location: str, resume: bool = False, finger
     relations = catalog.metadata()
     relations["meta_tables"] = with_lookups(relations["meta_tables"], catalog)
     relations["meta_views"] = _merge_view_definitions(with_placeholder(relations["meta_views"]), catalog.captures)
-    return _save(SnapshotWriter(catalog.spark, location, catalog.name, resume), relations, fingerprint)
+    return _save(SnapshotWriter(catalog.spark, location, catalog.name, resume, data_format), relations, fingerprint)
+
+
+def backup_with_data(catalog: Catalog, location: str, data_format: str = "parquet") -> DataFrame:
+    """Save a catalog's metadata and table rows as they are, in any format that the session can write.
+
+    Each relation is read back and must have its source's fingerprint; if the format loses anything, the job fails
+    and the backup stays incomplete. Returns the manifest.
+    """
+    relations = catalog.metadata() | {"table_rows": catalog.read_whole("table_rows")}
+    writer = SnapshotWriter(catalog.spark, location, catalog.name, data_format=data_format)
+    writer.save(relations)
+    found = materialize(fingerprint_relations(writer.relations), "saved-fingerprints")
+    require_matches(compare_fingerprints(stack(fingerprint_relations(relations), found)))
+    return writer.finish(found)
 
 
 def import_backup(dump: Catalog, location: str, fingerprint: bool = False) -> DataFrame:
@@ -53,18 +78,19 @@ def import_backup(dump: Catalog, location: str, fingerprint: bool = False) -> Da
     """
     relations = dump.metadata()
     failed = F.col("storage_sub_directory").eqNullSafe(LOOKUP_FAILED)
-    failure = lookup_failure(no_location=failed, no_definition=failed, error=F.lit(None).cast("string"))
-    marks = {"ddl": F.when(~failed, F.col("ddl")), LOOKUP_FAILURE: failure}
+    unknown = F.lit(None).cast("string")
+    failure = lookup_failure(no_location=failed, no_definition=failed, error=unknown)
+    marks = {"ddl": F.when(~failed, F.col("ddl")), LOOKUP_FAILURE: failure, MANAGED_DDL: unknown}
     relations["meta_tables"] = relations["meta_tables"].withColumns(marks)
     return _save(SnapshotWriter(dump.spark, location, dump.name), relations, fingerprint)
 
 
-def open_backup(spark: SparkSession, location: str, last_complete: bool = False) -> Catalog:
-    """The catalog saved under `location`. An incomplete backup is refused, unless `last_complete` is set."""
-    snapshot = Snapshot(spark, location, last_complete)
+def open_backup(spark: SparkSession, location: str) -> Catalog:
+    """The catalog saved under `location`. An incomplete backup is refused."""
+    snapshot = Snapshot(spark, location)
     return Catalog(spark, snapshot.subject, snapshot.read, snapshot.names)
 
 
-def update_view_definitions(saved_views: StoredTable, captures: DataFrame) -> DataFrame:
+def update_view_definitions(saved_views: str, captures: DataFrame) -> DataFrame:
     """Give each saved view the ddl of its latest capture, even a null one, and return the views as read back."""
-    return saved_views.overwrite(_merge_view_definitions(saved_views.read(), captures))
+    return stored.save(_merge_view_definitions(stored.load(captures.sparkSession, saved_views), captures), saved_views)

@@ -59,12 +59,16 @@ def table_details(descriptions: DataFrame) -> DataFrame:
 
 
 def property_lists(descriptions: DataFrame) -> DataFrame:
-    """The text `[key=value,...]` as `properties` for each table whose description reaches its details, or null."""
+    """The text `[key=value,...]` as `properties` for each table whose description reaches its details, or null.
+
+    The description `is_whole` if it goes on to the owner or the properties, which are its last lines.
+    """
     return (
-        descriptions.where(F.col("col_name").isin(DETAIL_HEADING, "Table Properties"))
+        descriptions.where(F.col("col_name").isin(DETAIL_HEADING, "Owner", "Table Properties"))
         .groupBy(OBJECT)
         .agg(
             F.bool_or(F.col("col_name") == DETAIL_HEADING).alias("detailed"),
+            (F.max_by("col_name", "line_no") != DETAIL_HEADING).alias("is_whole"),
             F.expr("max_by(data_type, line_no) FILTER (WHERE col_name = 'Table Properties') AS properties"),
         )
         .where("detailed")

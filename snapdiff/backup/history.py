@@ -1,6 +1,8 @@
 """Definitions over time: their versions, their state at a past time, and an incremental backup of them."""
 
+import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,13 @@ from snapdiff.functions.values import instant
 from snapdiff.model import OBJECT, TABLE
 from snapdiff.operators.joins import side_by_side
 from snapdiff.operators.ordering import runs
-from snapdiff.sources.keyed import KeyedTable
+from snapdiff.sources.bucketed import BUCKETS, BucketedTable
 from snapdiff.sources.metastore import Catalog
 from snapdiff.sources.schemas import OBJECT_COLUMNS
 
 _STORED_DEFINITION = (
-    f"{OBJECT_COLUMNS}, captured_at timestamp_ntz, capture_id bigint, ddl string, change string, upsert int"
+    f"{OBJECT_COLUMNS}, captured_at timestamp_ntz, capture_id bigint, ddl string, change string, upsert string, "
+    "last_seen struct<captured_at: timestamp_ntz, capture_id: bigint>"
 )
 
 
@@ -92,30 +95,29 @@ def outdated_definitions(catalog: Catalog) -> DataFrame:
     )
 
 
+def _take_in(upsert: str, stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """The stored rows after an upsert. `last_seen` moves on even if the text stays, which keeps late captures out."""
+    paired = side_by_side(stored, arriving, OBJECT).withColumn("seen", F.struct("new.captured_at", "new.capture_id"))
+    replaces = F.expr("old IS NULL OR (new.ddl <> old.ddl AND seen > old.last_seen)")
+    fresh = {name: F.col(f"new.{name}") for name in (*CAPTURE_ORDER, "ddl")}
+    fresh |= {"change": F.expr("if(old IS NULL, 'INSERTED', 'UPDATED')"), "upsert": F.lit(upsert)}
+    kept = (F.when(replaces, value).otherwise(F.col(f"old.{name}")).alias(name) for name, value in fresh.items())
+    return paired.select(*OBJECT, *kept, F.greatest("seen", "old.last_seen").alias("last_seen"))
+
+
 class DefinitionBackup:
-    """The latest definition of every object. An upsert writes only those that are new or have changed."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _STORED_DEFINITION, OBJECT)
-
-    def _upserts_done(self) -> int:
-        return self.table.stored.notes().get("upserts", 0)
-
-    def upsert(self, captures: DataFrame) -> None:
-        """Take in captures. Failed ones, and those that repeat or precede the stored definition, change nothing."""
-        columns = [*OBJECT, *CAPTURE_ORDER, "ddl"]
-        arriving = latest_captures(_successful(captures)).select(columns)
-        number = self._upserts_done() + 1
-        stored = self.table.read().select(columns)
-        newer = "(new.captured_at, new.capture_id) > (old.captured_at, old.capture_id)"
-        changes = (
-            side_by_side(stored, arriving, OBJECT, "right")
-            .where(f"old IS NULL OR (new.ddl <> old.ddl AND {newer})")
-            .selectExpr(*OBJECT, "new.*", "if(old IS NULL, 'INSERTED', 'UPDATED') AS change", f"{number} AS upsert")
-        )
-        self.table.upsert(changes, upserts=number)
+    """The latest definition of every object, with the capture that first showed it."""
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self.table = BucketedTable(spark, path, _STORED_DEFINITION, OBJECT, buckets)
+
+    def upsert(self, captures: DataFrame) -> DataFrame:
+        """Take in captures, and return all stored definitions with the `change` that this made to each.
 
-    def read(self) -> DataFrame:
-        """The stored definitions, with the `change` that the last upsert made to each."""
-        change = F.when(F.col("upsert") == self._upserts_done(), F.col("change")).otherwise("UNCHANGED")
-        return self.table.read().withColumn("change", change).drop("upsert")
+        Failed captures change nothing, nor do those that repeat the stored text or precede a capture seen before.
+        """
+        upsert = uuid.uuid4().hex
+        arriving = latest_captures(_successful(captures)).select(*OBJECT, *CAPTURE_ORDER, "ddl")
+        self.table.update(arriving, partial(_take_in, upsert))
+        change = F.when(F.col("upsert") == upsert, F.col("change")).otherwise("UNCHANGED")
+        return self.table.read().withColumn("change", change).drop("upsert", "last_seen")

@@ -3,18 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapdiff.data import compare, repair, transfer
-from snapdiff.data.transfer import PARTITION
+from snapdiff.data.transfer import PARTITION, Copy
 from snapdiff.model import OBJECT, PLACEHOLDER, TABLE
 from snapdiff.operators import changes, diff, fingerprints, profile, sketches
 from snapdiff.operators.combine import run_together
+from snapdiff.operators.joins import SALT, flag_present, salt_hot_keys
 from snapdiff.operators.sides import stack_parts
 from snapdiff.scratch import new_folder
 from snapdiff.settings import DEFAULTS, Settings
+from snapdiff.sources import stored
 from snapdiff.sources.metastore import Metastore
-from snapdiff.sources.partitioned import PartitionedTable
 
 # The tables that `backup_data_tables` saves unless it is given others.
 DATA_TABLES = (
@@ -38,7 +38,8 @@ def _rows(spark: SparkSession, data_dir: str, settings: Settings) -> list[DataFr
 
 def _stacked(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The same rows stacked for a comparison, from a single scan."""
-    return stack_parts(Metastore(spark, data_dir).rows, "table_catalog", settings.source, settings.replica)
+    source, replica = settings.open_both(spark, data_dir)
+    return stack_parts(Metastore(spark, data_dir).rows, "table_catalog", source.name, replica.name)
 
 
 def row_count_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,7 +63,7 @@ def diff_rows_two_sided(spark: SparkSession, data_dir: str, settings: Settings =
 def diff_rows_in_changed_buckets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every differing row, found by shuffling only those parts of partitions whose fingerprints differ.
 
-    It reads the data twice but moves little of it, which pays when most of a large copy is right.
+    It reads the data several times but moves little of it, which pays when most of a large copy is right.
     """
     return fingerprints.diff_changed_buckets(_stacked(spark, data_dir, settings), PARTITION)
 
@@ -166,8 +167,8 @@ def resync_changed_partitions(spark: SparkSession, data_dir: str, settings: Sett
     One row per partition. Matching partitions keep their files, so the writing is in proportion to the drift.
     """
     source, replica = _rows(spark, data_dir, settings)
-    store = PartitionedTable(spark, new_folder(spark, "resync"), PARTITION)
-    store.write(replica)
+    store = Copy(f"{new_folder(spark, 'resync')}/store", PARTITION)
+    stored.save(replica, store.path, store.keys)
     return repair.resync(source, store)
 
 
@@ -179,9 +180,10 @@ def merge_matched_rows(spark: SparkSession, data_dir: str, settings: Settings =
     """
     source, replica = _rows(spark, data_dir, settings)
     folder = new_folder(spark, "merge")
-    target = PartitionedTable(spark, f"{folder}/target", TABLE)
-    target.write(replica.withColumn("matched", F.lit(False)))
-    repair.merge_matched(target, source, [*TABLE, "id"], ["name", "age", "score"], f"{folder}/quarantine", "matched")
-    return target.read().selectExpr(
+    target, key = Copy(f"{folder}/target", PARTITION), [*TABLE, "id"]
+    stored.save(replica, target.path, target.keys)
+    used = repair.merge_matched(target, source, key, ["name", "age", "score"], f"{folder}/quarantine")
+    merged = flag_present(*salt_hot_keys(stored.load(spark, target.path), used, key), [*key, SALT], "matched")
+    return merged.selectExpr(
         *TABLE, "id", "name", "age", "year", "month", "if(score = 0, 0D, score) AS score", "matched"
     )

@@ -1,71 +1,85 @@
 """Bringing a replica's stored data back in line with the source, rewriting as little as possible."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.data.transfer import Copy
+from snapdiff.functions.values import all_present, column
 from snapdiff.operators.fingerprints import compare_fingerprints, compare_groups, fingerprints, require_matches
-from snapdiff.operators.joins import broadcast_if_small, lookup
+from snapdiff.operators.joins import SALT, broadcast_if_small, lookup, salt_hot_keys
 from snapdiff.operators.merge import agreed_values, update_matched
-from snapdiff.operators.sides import stack
-from snapdiff.scratch import materialize
-from snapdiff.sources.partitioned import PartitionedTable
-from snapdiff.sources.stored import save
+from snapdiff.operators.sides import same_layout, stack
+from snapdiff.scratch import LoopState, materialize
+from snapdiff.sources import stored
 
+_ACTION = """CASE WHEN matches THEN 'KEPT' WHEN n_replica = 0 THEN 'ADDED' WHEN n_source = 0 THEN 'REMOVED'
+                  ELSE 'REPLACED' END AS action"""
 
-def resync(source: DataFrame, replica: PartitionedTable) -> DataFrame:
-    """Make the replica equal to the source by rewriting the partitions whose fingerprints differ.
 
-    Rewritten partitions are read back and must have the source's fingerprints before they replace the old ones.
-    At the end the whole replica is counted again. Returns each partition's `action`, `n_before` and `n_after`.
+def _verify(plan: DataFrame, keys: Sequence[str], written: DataFrame) -> None:
+    expected = plan.where("n_source > 0").selectExpr(*keys, "n_source AS n_rows", "source_fingerprint AS fingerprint")
+    require_matches(compare_fingerprints(stack(expected, fingerprints(written, keys).where("n_rows > 0"))))
+
+
+def resync(source: DataFrame, replica: Copy) -> DataFrame:
+    """Make a copy equal to its source by rewriting the partitions whose fingerprints differ.
+
+    Rewritten partitions are read back and must have the source's counts and fingerprints before they replace the
+    old ones. A copy without partition columns is one partition. One that does not exist yet, or has other columns
+    or partition columns, is written whole. Returns each partition's `action`, `n_before` and `n_after`.
     """
-    keys = replica.keys
-    action = (
-        F.when(F.col("matches"), "KEPT")
-        .when(F.col("n_replica") == 0, "ADDED")
-        .when(F.col("n_source") == 0, "REMOVED")
-        .otherwise("REPLACED")
-    )
-    compared = compare_groups(stack(source, replica.read()), keys)
-    plan = materialize(compared.withColumn("action", action), "resync-plan")
-    to_write = plan.where("action IN ('ADDED', 'REPLACED')")
-    expected = to_write.selectExpr(*keys, "n_source AS n_rows", "source_fingerprint AS fingerprint")
-    replica.write(
-        lookup(source, broadcast_if_small(to_write.select(keys)), keys, "semi"),
-        remove=plan.where("action = 'REMOVED'"),
-        check=lambda written: require_matches(compare_fingerprints(stack(expected, fingerprints(written, keys)))),
-    )
-    outcome = lookup(plan, replica.read().groupBy(keys).count(), keys).selectExpr(
-        *keys, "action", "n_replica AS n_before", "coalesce(count, 0) AS n_after", "n_source"
-    )
-    outcome = materialize(outcome, "resync-outcome")
-    require_matches(outcome.withColumn("matches", F.col("n_after") == F.col("n_source")))
-    return outcome.drop("n_source")
+    spark, keys = source.sparkSession, list(replica.keys)
+    saved = stored.layout(spark, replica.path)
+    before = stored.load(spark, replica.path) if saved else None
+    fits = saved and saved["partition_by"] == keys and same_layout(source, before)
+    compared = compare_groups(stack(source, before if fits else source.limit(0)), keys)
+    actions = compared.where("n_source + n_replica > 0").selectExpr("*", _ACTION)
+    plan, counts = LoopState("resync-plan").save(actions, stale=F.count_if(~F.col("matches")))
+    stale = plan.where("NOT matches")
+    options = {"check": partial(_verify, stale, keys), "clustered": replica.clustered}
+    if fits and keys and counts["stale"]:
+        rows = lookup(source, broadcast_if_small(stale.select(keys)), keys, "semi")
+        stored.save_partitions(rows, replica.path, keys, remove=stale.where("n_source = 0"), **options)
+        if stored.layout(spark, replica.record):
+            stored.save(plan.where("n_source > 0").select(keys), replica.record)
+    elif counts["stale"] or not fits:
+        stored.save(source, replica.path, keys, **options)
+    # Every partition has been read back, to plan or to verify, and found to have the source's count.
+    return plan.selectExpr(*keys, "action", "n_replica AS n_before", "n_source AS n_after")
+
+
+def _outdated(rows: DataFrame, updates: DataFrame, keys: Sequence[str], partition: Sequence[str]) -> DataFrame:
+    """The partitions, each with an update, in which that update changes a value. A key's rows are summed up first."""
+    values = F.struct(*(column(name) for name in updates.columns if name not in keys))
+    present = rows.where(all_present(keys)).groupBy(F.struct(*partition).alias("_partition"), *keys)
+    ranges = present.agg(F.min(values).alias("_low"), F.max(values).alias("_high"))
+    unchanged = values.eqNullSafe(F.col("_low")) & values.eqNullSafe(F.col("_high"))
+    return lookup(ranges, updates, keys, "inner").where(~unchanged).drop("_low", "_high")
 
 
 def merge_matched(
-    target: PartitionedTable,
-    source: DataFrame,
-    keys: Sequence[str],
-    values: Sequence[str],
-    quarantine: str,
-    flag: str | None = None,
-) -> None:
-    """Give every target row the source's `values` for its key, nulls included; insert and delete nothing.
+    target: Copy, source: DataFrame, keys: Sequence[str], values: Sequence[str], quarantine: str
+) -> DataFrame:
+    """Give every row of a partitioned copy the source's `values` for its key, nulls included; return the keys used.
 
-    A key whose source rows disagree updates nothing, and those rows are saved to `quarantine`. `flag` names a
-    boolean column of the target that is set on the matched rows. As far as the keys include partition columns,
-    partitions for which the source has no update are neither read nor rewritten.
+    Nothing is inserted or deleted. A key whose source rows disagree updates nothing, and those rows are saved to
+    `quarantine`. Only the partitions in which a value changes are rewritten.
     """
     checked = materialize(agreed_values(source, keys, values), "merge-source")
-    save(lookup(source, broadcast_if_small(checked.where("ambiguous").select(*keys)), keys, "semi"), quarantine)
-
+    stored.save(lookup(source, broadcast_if_small(checked.where("ambiguous").select(*keys)), keys, "semi"), quarantine)
     updates = checked.where("NOT ambiguous").drop("ambiguous")
-    if flag:
-        updates = updates.withColumn(flag, F.lit(True))
-    shared = [key for key in target.keys if key in keys]
-    rows = target.read(only=materialize(updates.select(shared).distinct(), "merge-partitions") if shared else None)
-    # An update of a partition column can leave the row's old partition empty.
-    moves_rows = any(name in target.keys for name in values)
-    target.write(update_matched(rows, updates, keys), remove=rows if moves_rows else None)
+
+    rows = stored.load(source.sparkSession, target.path)
+    outdated, counts = LoopState("merge-changes").save(_outdated(rows, updates, keys, target.keys), n=F.count("*"))
+    if counts["n"]:
+        # An update of a partition column also changes the partition that the row goes to, and may empty its old one.
+        destination = [column(name) if name in values else F.col("_partition")[name] for name in target.keys]
+        partitions = outdated.select("_partition.*").union(outdated.select(destination)).distinct()
+        rows = lookup(rows, broadcast_if_small(partitions), target.keys, "semi")
+        merged = update_matched(*salt_hot_keys(rows, outdated.drop("_partition").distinct(), keys), [*keys, SALT])
+        emptied = partitions if set(values) & set(target.keys) else None
+        stored.save_partitions(merged.drop(SALT), target.path, target.keys, remove=emptied)
+    return updates.select(*keys)

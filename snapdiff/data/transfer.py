@@ -1,6 +1,8 @@
 """Copying table data. Every copy is read back and verified."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,73 +11,92 @@ from snapdiff.model import TABLE
 from snapdiff.operators.combine import run_together, union_named
 from snapdiff.operators.diff import summarize
 from snapdiff.operators.fingerprints import compare_groups, fingerprints, require_matches, verify_copy
-from snapdiff.operators.joins import broadcast_if_small, lookup
+from snapdiff.operators.joins import broadcast_if_small, flag_present, lookup
 from snapdiff.operators.sides import pair_up, stack
 from snapdiff.plans.managed import managed_tables
 from snapdiff.scratch import materialize
+from snapdiff.sources import stored
 from snapdiff.sources.metastore import Catalog
-from snapdiff.sources.partitioned import PartitionedTable
 from snapdiff.sources.snapshot import SnapshotWriter
-from snapdiff.sources.stored import VERSION, StoredTable
 
-# How table data is laid out in storage: one folder per table, and within it one per year and month.
+# How the rows of an exported catalog are laid out: one folder per table, and within it one per year and month.
 PARTITION = [*TABLE, "year", "month"]
 
 
+@dataclass(frozen=True)
+class Copy:
+    """The folder of a copy and its partition columns.
+
+    If the source's files are `clustered` by those columns already, no row is shuffled on the way.
+    """
+
+    path: str
+    keys: Sequence[str] = ()
+    clustered: bool = False
+
+    @property
+    def record(self) -> str:
+        """Where a copy made in steps lists its complete partitions. Readers of the folder skip it."""
+        return f"{self.path}/_progress/complete"
+
+
 def copy_managed_tables(source: Catalog, replica: str, location: str, clustered: bool = False) -> DataFrame:
     """Copy the rows of all managed tables for catalog `replica`, and return them as read back.
 
     The new copies replace those under `location` only after each has been verified against its source.
-    If the source's files are `clustered` by table, year and month, no row is shuffled.
     """
     managed = broadcast_if_small(managed_tables(source).select(TABLE))
     rows = lookup(source.read_whole("table_rows"), managed, TABLE, "semi").withColumn("table_catalog", F.lit(replica))
-    copies = StoredTable(source.spark, location, clustered)
-    staged = copies.stage(rows, PARTITION)
-    written = copies.read(staged)
-    verify_copy(rows, written, TABLE)
-    copies.commit(staged)
-    return written
+    return stored.save(rows, location, PARTITION, check=partial(verify_copy, rows, keys=TABLE), clustered=clustered)
+
+
+def _complete_partitions(source: DataFrame, target: Copy) -> DataFrame:
+    recorded = stored.layout(source.sparkSession, target.record)
+    return stored.load(source.sparkSession, target.record) if recorded else source.select(*target.keys).limit(0)
 
 
-def copy_unfinished(source: DataFrame, target: PartitionedTable) -> None:
-    """Copy those partitions of the source that the target has no record of as complete."""
-    if target.exists():
-        finished = broadcast_if_small(target.partitions().select(target.keys))
-        source = lookup(source, finished, target.keys, "anti")
-    target.write(source)
+def copy_unfinished(source: DataFrame, target: Copy) -> None:
+    """Copy the partitions that are not recorded as complete, replacing any unfinished output, and record them."""
+    finished = _complete_partitions(source, target)
+    rest = lookup(source, broadcast_if_small(finished), target.keys, "anti")
+    stored.save_partitions(rest, target.path, target.keys, clustered=target.clustered)
+    stored.save(finished.union(rest.select(*target.keys).distinct()), target.record)
 
 
-def resume_copy(source: DataFrame, target: PartitionedTable, waves: int = 1) -> DataFrame:
+def resume_copy(source: DataFrame, target: Copy, waves: int = 1) -> DataFrame:
     """Finish a copy that may have been stopped, verify it, and list its partitions with `n_rows` and `reused`.
 
     The partitions are dealt into `waves` that are recorded one by one, so a stop costs at most one wave. A wave
     reads only its own folders of a source that is partitioned alike; any other source is scanned once per wave.
     """
-    earlier = target.data.content()
+    earlier = materialize(_complete_partitions(source, target), "finished-earlier")
     wave_of_row = F.pmod(F.xxhash64(*target.keys), F.lit(waves))
     for wave in range(waves):
         copy_unfinished(source.where(wave_of_row == wave), target)
-    verified = materialize(compare_groups(stack(source, target.read()), target.keys), "verified-partitions")
+    copied = stored.load(source.sparkSession, target.path)
+    verified = materialize(compare_groups(stack(source, copied), target.keys), "verified-partitions")
     require_matches(verified)
-    reused = F.col(VERSION) <= (max(earlier.versions) if earlier else 0)
-    listed = lookup(verified, target.partitions(), target.keys)
-    return listed.select(*target.keys, F.col("n_replica").alias("n_rows"), reused.alias("reused"))
+    listed = flag_present(verified, earlier, target.keys, "reused")
+    return listed.select(*target.keys, F.col("n_replica").alias("n_rows"), "reused")
 
 
 def snapshot_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], location: str, resume: bool = False
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    location: str,
+    resume: bool = False,
+    data_format: str = "parquet",
 ) -> DataFrame:
     """Save tables of any schema, compare each with its source, and return the manifest.
 
     It gives each table's `n_rows`, `column_names` and `fingerprint` as read back, and `n_different`, the number
     of rows that source and copy do not share. Only a table whose fingerprints differ is shuffled to count those.
     """
-    writer = SnapshotWriter(spark, location, "data tables", resume)
+    writer = SnapshotWriter(spark, location, "data tables", resume, data_format)
     writer.save(tables)
 
     def check(name: str) -> DataFrame:
-        source, saved = tables[name], writer.read(name)
+        source, saved = tables[name], writer.relations[name]
         wanted, found = pair_up(stack(fingerprints(source, []), fingerprints(saved, [])), []).first()
         surplus = F.lit(0)
         if found != wanted:

@@ -1,72 +1,56 @@
 """The few file operations that Spark's readers and writers do not offer, on any file system that Spark can reach."""
 
 import json
-import uuid
 
 from pyspark.sql import SparkSession
 
-_DIGITS = 8
-
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.exists(located)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names of a folder's entries that match a glob pattern; none if the folder does not exist."""
     file_system, located = hadoop_path(spark, folder)
     if not file_system.exists(located):
         return []
-    entries = file_system.listStatus(located, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    entries = file_system.listStatus(located, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def numbered(folder: str, number: int, prefix: str = "") -> str:
-    """The path of a numbered entry; padding makes the names sort by number."""
-    return f"{folder}/{prefix}{number:0{_DIGITS}d}"
-
-
-def last_number(spark: SparkSession, folder: str, prefix: str = "") -> int:
-    """The highest number among a folder's numbered entries, or 0 without any."""
-    names = list_names(spark, folder, prefix + "[0-9]" * _DIGITS)
-    return int(names[-1].removeprefix(prefix)) if names else 0
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that is still free."""
+    file_system, located = hadoop_path(spark, target)
+    file_system.mkdirs(located.getParent())
+    if file_system.exists(located) or not file_system.rename(hadoop_path(spark, source)[1], located):
+        raise OSError(f"cannot move {source} to {target}")
 
 
-class Markers:
-    """A folder of small JSON files numbered from 1. Each appears whole or not at all, and never changes."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def last_number(self) -> int:
-        """The number of the newest marker, or 0 without any."""
-        return last_number(self.spark, self.folder)
-
-    def read(self, number: int | None = None) -> dict | None:
-        """The marker with the given number, by default the newest; None if there is none yet."""
-        number = number or self.last_number()
-        if not number:
-            return None
-        file_system, located = hadoop_path(self.spark, numbered(self.folder, number))
-        stream = file_system.open(located)
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
-
-    def add(self, marker: dict) -> int:
-        """Publish a marker and return its number."""
-        number = self.last_number() + 1
-        file_system, final = hadoop_path(self.spark, numbered(self.folder, number))
-        draft = final.suffix(f".{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(marker).encode())
-        finally:
-            stream.close()
-        if file_system.exists(final) or not file_system.rename(draft, final):
-            raise OSError(f"another writer added marker {number} to {self.folder}")
-        return number
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The content of a small JSON file, or None if there is no such file."""
+    file_system, located = hadoop_path(spark, path)
+    if not file_system.exists(located):
+        return None
+    stream = file_system.open(located)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, path: str, content: dict) -> None:
+    """Write a small JSON file."""
+    file_system, located = hadoop_path(spark, path)
+    stream = file_system.create(located)
+    try:
+        stream.write(json.dumps(content).encode())
+    finally:
+        stream.close()

@@ -15,9 +15,11 @@ from snapdiff.operators.combine import union_named
 from snapdiff.operators.diff import surplus, tally
 from snapdiff.operators.joins import broadcast_if_small, lookup
 from snapdiff.operators.sides import LEFT, comparable_rows, data_columns, pair_up, stack
-from snapdiff.scratch import materialize
+from snapdiff.scratch import LoopState
 
 DIGEST = ["_hash_1", "_hash_2"]
+# Fingerprinting smaller buckets than this would shuffle about as much as comparing their rows.
+_ROWS_PER_BUCKET = 16
 
 
 class CopyMismatchError(RuntimeError):
@@ -79,13 +81,24 @@ def verify_copy(source: DataFrame, copy: DataFrame, keys: Sequence[str] = ()) ->
     require_matches(compare_groups(stack(source, copy), keys))
 
 
-def diff_changed_buckets(stacked: DataFrame, groups: Sequence[str] = (), buckets: int = 64) -> DataFrame:
-    """The `diff` of stacked rows, at less cost when the differences are few or lie in few groups.
+def diff_changed_buckets(
+    stacked: DataFrame, groups: Sequence[str] = (), buckets: int = 1024, few_rows: int = 1_000_000
+) -> DataFrame:
+    """The `diff` of stacked rows, at a cost in shuffled rows that follows the number of differences.
 
-    The rows of each group fall into buckets by their hash. A first scan fingerprints the buckets; a second
-    shuffles only the rows of those that differ.
+    A scan fingerprints the groups. Each further scan divides what still differs into up to `buckets` parts by the
+    rows' hash, until only `few_rows` are left or the parts would be nearly single rows. Those rows are compared.
     """
-    keys = [*groups, "_bucket"]
-    bucketed = stacked.withColumn("_bucket", F.pmod(F.xxhash64(*map(column, data_columns(stacked))), F.lit(buckets)))
-    changed = materialize(compare_groups(bucketed, keys).where("NOT matches").select(keys), "changed-buckets")
-    return surplus(tally(lookup(bucketed, broadcast_if_small(changed), keys, "semi").drop("_bucket")))
+    keys, row_hash = [*groups, "_bucket"], F.xxhash64(*map(column, data_columns(stacked)))
+    suspects, parts = stacked, 1
+    while True:
+        bucket = F.pmod(row_hash, F.lit(parts)) if parts > 1 else F.lit(0)
+        differing = compare_groups(suspects.withColumn("_bucket", bucket), keys).where("NOT matches")
+        sizes = differing.selectExpr(*keys, "n_source + n_replica AS n_rows")
+        changed, left = LoopState("changed-buckets").save(sizes, buckets=F.count("*"), n_rows=F.sum("n_rows"))
+        bucketed = stacked.withColumn("_bucket", bucket)
+        suspects = lookup(bucketed, broadcast_if_small(changed.select(keys)), keys, "semi").drop("_bucket")
+        split = min(buckets, left["n_rows"] // (left["buckets"] * _ROWS_PER_BUCKET)) if left["buckets"] else 0
+        if split < 2 or left["n_rows"] <= few_rows:
+            return surplus(tally(suspects))
+        parts *= split

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.functions.values import column
+from snapdiff.functions.values import can_be_grouped, column
 from snapdiff.session import full_parallelism
 
 # The most that is ever broadcast on purpose: about a million table or partition names.
@@ -14,6 +14,7 @@ BROADCAST_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 64
 # Over how many tasks `fan_out` spreads one key.
 _SALTS = 32
+SALT = "_salt"
 
 
 def _others(frame: DataFrame, keys: Sequence[str]) -> list[Column]:
@@ -50,12 +51,29 @@ def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFr
     Adaptive execution sees only the inputs and would leave such a key to one task. Here the rows are salted, the
     partners are repeated for each salt, and a fixed number of partitions keeps the pieces apart.
     """
-    salted_keys = [*keys, "_salt"]
+    salted_keys = [*keys, SALT]
     partitions = full_parallelism(rows.sparkSession)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*map(column, rows.columns)), F.lit(_SALTS)))
-    repeated = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salted = rows.withColumn(SALT, F.pmod(F.hash(*map(column, rows.columns)), F.lit(_SALTS)))
+    repeated = partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     salted, repeated = (side.repartition(partitions, *salted_keys) for side in (salted, repeated))
-    return salted.join(repeated, salted_keys).drop("_salt")
+    return salted.join(repeated, salted_keys).drop(SALT)
+
+
+def salt_hot_keys(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `SALT` column that, joined on too, divides each key with more rows than a task's share.
+
+    There are fewer such keys than tasks, so their list is always small enough to broadcast. Only their facts are
+    repeated, and their rows are dealt out by a hash of all columns.
+    """
+    counts = rows.groupBy(*keys).count()
+    shares = F.col("count") * full_parallelism(rows.sparkSession) / rows.groupBy().count().scalar()
+    hot = F.broadcast(counts.select(*keys, F.ceil(shares).alias(SALT)).where(F.col(SALT) > 1))
+    salts = F.coalesce(SALT, F.lit(1))
+    content = F.hash(*(column(field.name) for field in rows.schema if can_be_grouped(field.dataType)))
+    return (
+        lookup(rows, hot, keys).withColumn(SALT, F.pmod(content, salts)),
+        lookup(facts, hot, keys).withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
 def exclude(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapdiff.functions.values import can_be_grouped, column, comparable
 
@@ -23,6 +24,13 @@ def same_layout(left: DataFrame, right: DataFrame) -> bool:
     return sorted(left.dtypes) == sorted(right.dtypes)
 
 
+def require_same_layout(left: StructType, right: StructType) -> None:
+    """Raise `LayoutError` unless two schemas have the same column names and types, in any order."""
+    one, other = (sorted((field.name, field.dataType.simpleString()) for field in side) for side in (left, right))
+    if one != other:
+        raise LayoutError(f"columns found on one side only: {sorted(set(one) ^ set(other))}")
+
+
 def comparable_rows(rows: DataFrame) -> DataFrame:
     """The rows with every column in a form that Spark can group by."""
     awkward = [field for field in rows.schema if not can_be_grouped(field.dataType)]
@@ -31,8 +39,7 @@ def comparable_rows(rows: DataFrame) -> DataFrame:
 
 def stack(left: DataFrame, right: DataFrame) -> DataFrame:
     """Stack two relations. Raises `LayoutError` rather than pair columns by position or widen their types."""
-    if not same_layout(left, right):
-        raise LayoutError(f"columns found on one side only: {sorted(set(left.dtypes) ^ set(right.dtypes))}")
+    require_same_layout(left.schema, right.schema)
     return comparable_rows(left.withColumn(LEFT, F.lit(True)).unionByName(right.withColumn(LEFT, F.lit(False))))
 
 

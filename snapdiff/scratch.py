@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import logging
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -8,8 +9,9 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from snapdiff.files import hadoop_path
+from snapdiff.files import exists, hadoop_path
 
 _log = logging.getLogger(__name__)
 
@@ -33,7 +35,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def _remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that `new_folder` named earlier in this run."""
+    """Remove a folder to which this module gave a fresh name earlier in this run."""
     file_system, located = hadoop_path(spark, folder)
     file_system.delete(located, True)
 
@@ -51,6 +53,16 @@ def cleaning_up(spark: SparkSession) -> Iterator[None]:
             _remove_own(spark, folder)
 
 
+@contextmanager
+def working_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """A new folder on the same file system as a path. What is still in it at the end of the block is removed."""
+    folder = posixpath.join(posixpath.dirname(beside), f"staging-{uuid.uuid4().hex}")
+    try:
+        yield folder
+    finally:
+        _remove_own(spark, folder)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
@@ -82,3 +94,31 @@ class LoopState:
         measured = observation.get if metrics else {}
         _log.info("saved the next state of %s: %s", self._label, measured)
         return saved, measured
+
+
+class ShrinkingState:
+    """The state of an iterative job whose rows leave it one by one. A row that is `done` is not written again."""
+
+    def __init__(self, start: DataFrame, label: str):
+        self._spark, self._schema = start.sparkSession, start.schema
+        self._folder = new_folder(self._spark, label)
+        self._passes = 0
+
+    def _read(self, number: int) -> DataFrame:
+        part = f"{self._folder}/pass={number}"
+        return self._spark.read.schema(self._schema).parquet(*[part] * exists(self._spark, part))
+
+    def save(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """Write a pass; return its rows that are not `done`, and aggregates over all, measured during the write."""
+        observation = Observation()
+        self._passes += 1
+        rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+        numbered = rows.withColumn("pass", F.when(F.col("done"), 0).otherwise(self._passes)).drop("done")
+        numbered.write.mode("append").partitionBy("pass").parquet(self._folder)
+        if self._passes > 1:
+            _remove_own(self._spark, f"{self._folder}/pass={self._passes - 1}")
+        return self._read(self._passes), observation.get
+
+    def done(self) -> DataFrame:
+        """The rows that have left the state."""
+        return self._read(0)

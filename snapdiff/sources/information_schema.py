@@ -33,11 +33,11 @@ def _from_views(spark: SparkSession, read_view: Reader, views: Collection[str])
         return listed.join(targets, _CONSTRAINT, "left")
 
     def read(relation: str) -> DataFrame:
-        combined = {"meta_privileges": privileges, "meta_constraints": constraints}
-        return combined[relation]() if relation in combined else read_view(relation.removeprefix(METADATA_PREFIX))
+        view, combined = relation.removeprefix(METADATA_PREFIX), {"privileges": privileges, "constraints": constraints}
+        return combined[view]() if view in combined and view not in views else read_view(view)
 
-    own = [METADATA_PREFIX + view for view in views if view not in (*_CONSTRAINT_VIEWS, *_GRANT_VIEWS.values())]
-    return Relations(spark, read, lambda: own)
+    part_of = dict.fromkeys(_CONSTRAINT_VIEWS, "constraints") | dict.fromkeys(_GRANT_VIEWS.values(), "privileges")
+    return Relations(spark, read, lambda: {METADATA_PREFIX + part_of.get(view, view) for view in views})
 
 
 def information_schema(spark: SparkSession, schema: str) -> Relations:

@@ -44,10 +44,13 @@ class Relations:
         self.read_whole = cache(read_whole) if read_whole else self.read
         self._list_relations = list_relations
 
+    def found_metadata(self) -> set[str]:
+        """The metadata relations that are there."""
+        return {name for name in self._list_relations() if name.startswith(METADATA_PREFIX)}
+
     def metadata_names(self) -> list[str]:
         """The seven standard metadata relations, followed by any further ones, such as tags or routines."""
-        found = {name for name in self._list_relations() if name.startswith(METADATA_PREFIX)}
-        return [*METADATA_RELATIONS, *sorted(found.difference(METADATA_RELATIONS))]
+        return [*METADATA_RELATIONS, *sorted(self.found_metadata().difference(METADATA_RELATIONS))]
 
     def metadata(self) -> dict[str, DataFrame]:
         """Every metadata relation with all its columns."""

@@ -1,117 +1,116 @@
-"""A set of relations saved together, with a manifest that marks the set complete.
+"""A set of relations saved together, one folder each, with a manifest that marks the set complete.
 
-A run is announced first, each relation is then committed with the run's number, and the manifest comes last.
-So a restart can tell finished relations from half-written ones, and readers never mix two runs.
+A run is announced first, each relation is then saved with the run's id, and the manifest comes last. So a restart
+can tell finished relations from half-written ones, and readers never mix two runs.
 """
 
 import logging
+import uuid
 from collections.abc import Mapping
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.files import Markers
+from snapdiff.files import list_names, read_json, write_json
 from snapdiff.operators.combine import count_relations, run_together
-from snapdiff.sources.stored import Content, StoredTable
+from snapdiff.sources import stored
 
 _log = logging.getLogger(__name__)
 
+MANIFEST = "manifest"
+_RUN = "_run.json"
+
 
 class IncompleteSnapshotError(RuntimeError):
     """The snapshot was never written, or its last run stopped before the manifest."""
 
 
-class _Folders:
-    """Where the parts of a snapshot lie: one folder per relation, the announced runs, and the manifest."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self._runs = Markers(spark, f"{self.location}/_runs")
-        self._manifest = StoredTable(spark, f"{self.location}/_manifest")
-        self._contents: dict[str, Content] = {}
-
-    def table(self, relation: str) -> StoredTable:
-        """The stored table of a relation, whatever state the snapshot is in."""
-        return StoredTable(self.spark, f"{self.location}/{relation}")
-
-    def names(self) -> list[str]:
-        """The relations that this run has saved."""
-        return list(self._contents)
+def _saved_by(spark: SparkSession, path: str, run: dict | None) -> dict | None:
+    """The notes of the folder at `path` if the given run saved it."""
+    saved = stored.layout(spark, path)
+    return saved["notes"] if run and saved and saved["notes"].get("run") == run["id"] else None
 
-    def read(self, relation: str) -> DataFrame:
-        """A relation as this run saved it."""
-        return self.table(relation).read(self._contents[relation])
 
-    def relations(self) -> dict[str, DataFrame]:
-        """All relations as this run saved them."""
-        return run_together(self.spark, self.read, self.names())
-
-
-class SnapshotWriter(_Folders):
+class SnapshotWriter:
     """One run that replaces the snapshot at a location. With `resume`, an unfinished run goes on instead."""
 
-    def __init__(self, spark: SparkSession, location: str, subject: str, resume: bool = False):
-        super().__init__(spark, location)
-        self._subject = subject
+    def __init__(
+        self, spark: SparkSession, location: str, subject: str, resume: bool = False, data_format: str = "parquet"
+    ):
+        self.spark, self.location = spark, location.rstrip("/")
+        self.relations: dict[str, DataFrame] = {}
         self._reused: list[str] = []
-        self._run = self._runs.last_number()
-        if not (resume and self._run and self._manifest.notes().get("run") != self._run):
-            self._run = self._runs.add({"subject": subject})
-        elif (unfinished := self._runs.read(self._run)["subject"]) != subject:
-            raise ValueError(f"the unfinished snapshot at {self.location} is of {unfinished}, not of {subject}")
+        self._run = read_json(spark, f"{self.location}/{_RUN}")
+        if not (resume and self._run) or _saved_by(spark, f"{self.location}/{MANIFEST}", self._run):
+            self._run = {"id": uuid.uuid4().hex, "subject": subject, "format": data_format}
+            write_json(spark, f"{self.location}/{_RUN}", self._run)
+        elif self._run["subject"] != subject:
+            raise ValueError(f"the unfinished snapshot at {location} is of {self._run['subject']}, not of {subject}")
 
     def save(self, relations: Mapping[str, DataFrame]) -> None:
         """Save relations side by side, except those that this run finished before it was stopped."""
+        if MANIFEST in relations:
+            raise ValueError(f"the name {MANIFEST} is reserved")
 
-        def save_unless_finished(name: str) -> Content:
-            table = self.table(name)
-            content = table.content()
-            if content and content.notes.get("run") == self._run:
+        def save_unless_finished(name: str) -> DataFrame:
+            path = f"{self.location}/{name}"
+            if _saved_by(self.spark, path, self._run):
                 self._reused.append(name)
-                _log.info("kept %s, which was finished before the restart", table.path)
-                return content
-            content = table.stage(relations[name])
-            table.commit(content, run=self._run)
-            _log.info("saved %s", table.path)
-            return content
+                _log.info("kept %s, which was finished before the restart", path)
+                return stored.load(self.spark, path)
+            _log.info("saving %s", path)
+            return stored.save(relations[name], path, data_format=self._run["format"], notes={"run": self._run["id"]})
 
-        self._contents |= run_together(self.spark, save_unless_finished, relations)
+        self.relations |= run_together(self.spark, save_unless_finished, relations)
 
     def finish(self, figures: DataFrame | None = None) -> DataFrame:
-        """Write the manifest, which completes the snapshot, and return it.
+        """Retire the relations that only earlier runs had, write the manifest, and return it.
 
-        It holds each `relation` with its `figures`, by default `n_rows` as read back, and whether it was `reused`.
+        It holds each `relation` with its `figures` (by default `n_rows` as read back), whether it was `reused`, its
+        `storage_format` and its `columns` with their types.
         """
-        if figures is None:
-            figures = count_relations(self.spark, self.relations())
-        manifest = figures.withColumn("reused", F.col("relation").isin(self._reused))
-        pinned = {name: asdict(content) for name, content in self._contents.items()}
-        return self._manifest.overwrite(manifest, run=self._run, subject=self._subject, relations=pinned)
+        for name in set(list_names(self.spark, self.location, "[!_.]*")) - {MANIFEST, *self.relations}:
+            if "run" in (stored.layout(self.spark, f"{self.location}/{name}") or {}).get("notes", {}):
+                stored.retire(self.spark, f"{self.location}/{name}")
+        declarations = [rows.schema.toDDL() for rows in self.relations.values()]
+        columns = F.map_from_arrays(F.lit(list(self.relations)), F.lit(declarations))
+        manifest = (count_relations(self.spark, self.relations) if figures is None else figures).withColumns(
+            {
+                "reused": F.col("relation").isin(self._reused),
+                "storage_format": F.lit(self._run["format"]),
+                "columns": columns[F.col("relation")],
+            }
+        )
+        notes = {"run": self._run["id"], "relations": list(self.relations)}
+        return stored.save(manifest, f"{self.location}/{MANIFEST}", notes=notes)
+
+
+class Snapshot:
+    """A complete snapshot, opened for reading. One whose last run is unfinished is refused."""
 
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark, self.location = spark, location.rstrip("/")
+        run = read_json(spark, f"{self.location}/{_RUN}")
+        if not (notes := _saved_by(spark, f"{self.location}/{MANIFEST}", run)):
+            raise IncompleteSnapshotError(f"there is no complete snapshot at {location}")
+        self.subject: str = run["subject"]
+        self._names: list[str] = notes["relations"]
 
-class Snapshot(_Folders):
-    """A complete snapshot, opened for reading.
+    def names(self) -> list[str]:
+        """The relations that it holds."""
+        return list(self._names)
 
-    If the last run is unfinished it is refused, unless `last_complete` asks for the last run that did finish.
-    """
+    def read(self, relation: str) -> DataFrame:
+        """One of its relations."""
+        return stored.load(self.spark, f"{self.location}/{relation}")
 
-    def __init__(self, spark: SparkSession, location: str, last_complete: bool = False):
-        super().__init__(spark, location)
-        self._completed = self._manifest.content()
-        if not self._completed or not (last_complete or self._completed.notes["run"] == self._runs.last_number()):
-            raise IncompleteSnapshotError(f"there is no complete snapshot at {self.location}")
-        self.subject: str = self._completed.notes["subject"]
-        self._contents = {name: Content(**pinned) for name, pinned in self._completed.notes["relations"].items()}
+    def relations(self) -> dict[str, DataFrame]:
+        """All its relations."""
+        return run_together(self.spark, self.read, self._names)
 
     def manifest(self) -> DataFrame:
         """What was recorded about each relation when the snapshot was completed."""
-        return self._manifest.read(self._completed)
-
-    def superseded(self) -> list[str]:
-        """The version folders of its relations that are older than this snapshot, for a retention policy to remove."""
-        return [folder for name, content in self._contents.items() for folder in self.table(name).superseded(content)]
+        return self.read(MANIFEST)
 
 
 def save_snapshot(

@@ -1,145 +1,176 @@
-"""Parquet tables whose content is replaced in one step.
+"""Saved results: plain folders that hold the current rows only, and that any reader of their format can open.
 
-Plain Parquet cannot be updated in place, and overwriting a folder destroys the old rows before the new ones
-exist. Here each write goes to a new `_version=N` folder, and a small marker then names the folders that count.
-A write that fails is never seen, and nothing is deleted. A table has one writer at a time.
+Spark writes new rows to a folder beside the old one, which then takes its place by a rename. So the new rows may
+be derived from the old, can be verified first, and replace nothing if the write fails. What they replace is not
+deleted but kept under `_superseded` in the parent folder. A folder has one writer at a time.
 """
 
+import posixpath
+import time
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from snapdiff.files import Markers, last_number, numbered
+from snapdiff.files import exists, list_names, move, read_json, write_json
 from snapdiff.functions.values import column
+from snapdiff.operators.combine import run_together
+from snapdiff.operators.sides import require_same_layout
+from snapdiff.scratch import working_folder
 
-VERSION = "_version"
-COMPACT_AFTER = 16
+# Readers skip this file. It holds what data files cannot say: column order, partition types, an empty table's columns.
+LAYOUT = "_layout.json"
+_SUPERSEDED = "_superseded"
+# Spark reads these two partition values back as null, so their folders get a prefix that `load` takes off again.
+_READ_AS_NULL, _AS_TEXT = ("", "__HIVE_DEFAULT_PARTITION__"), "__TEXT__"
+# Text formats cut times to milliseconds without these options.
+EXACT_TIMES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+}
 
+# Gets new rows as read back, and raises if they must not replace the old ones.
+Check = Callable[[DataFrame], None]
 
-@dataclass(frozen=True)
-class Content:
-    """Which version folders make up a table, how to read them, and the writer's notes."""
 
-    versions: list[int]
-    schema: dict
-    partition_by: list[str]
-    notes: dict = field(default_factory=dict)
+def layout(spark: SparkSession, path: str) -> dict | None:
+    """The `format`, `schema`, `partition_by` and `notes` of a saved folder; None if nothing was saved there."""
+    return read_json(spark, f"{path}/{LAYOUT}")
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The rows with their columns in this table's order. Other names or types are refused."""
-        fields = StructType.fromJson(self.schema)
-        expected = [(column_field.name, column_field.dataType.simpleString()) for column_field in fields]
-        if sorted(expected) != sorted(rows.dtypes):
-            raise ValueError(f"the table has columns {expected}, the new rows have {rows.dtypes}")
-        return rows.select(*map(column, fields.names))
 
+def _respelled(rows: DataFrame, partition_by: Sequence[str], spell: Callable[[Column], Column]) -> DataFrame:
+    texts = [name for name in partition_by if isinstance(rows.schema[name].dataType, StringType)]
+    return rows.withColumns({name: spell(column(name)) for name in texts})
 
-def _escape(text: Column) -> Column:
-    """Put `~` before the texts that Spark would read back from a folder name as null, and before `~` itself."""
-    ambiguous = text.isin("", "__HIVE_DEFAULT_PARTITION__") | text.startswith("~")
-    return F.when(ambiguous, F.concat(F.lit("~"), text)).otherwise(text)
 
+def _for_folder(text: Column) -> Column:
+    ambiguous = text.isin(*_READ_AS_NULL) | text.startswith(_AS_TEXT)
+    return F.when(ambiguous, F.concat(F.lit(_AS_TEXT), text)).otherwise(text)
 
-def _unescape(text: Column) -> Column:
-    return F.when(text.startswith("~"), F.substr(text, F.lit(2))).otherwise(text)
 
-
-def _text_columns(schema: StructType, names: Sequence[str]) -> list[str]:
-    return [name for name in names if isinstance(schema[name].dataType, StringType)]
-
-
-class StoredTable:
-    """A folder of Parquet versions, of which the last commit says which are current.
-
-    Rows for a partitioned table are shuffled by partition before they are written. `clustered` says that they come
-    grouped that way already, as they do from a source with the same layout, and saves that shuffle.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, clustered: bool = False):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._clustered = clustered
-        self._commits = Markers(spark, f"{self.path}/_commits")
-
-    def folder(self, version: int) -> str:
-        """Where a version's files lie; any Parquet reader can open it."""
-        return numbered(self.path, version, f"{VERSION}=")
-
-    def content(self, commit: int | None = None) -> Content | None:
-        """What a commit published, by default the last; None if there has been none."""
-        record = self._commits.read(commit)
-        return Content(**record) if record else None
-
-    def notes(self) -> dict:
-        """The notes of the last commit."""
-        content = self.content()
-        return content.notes if content else {}
-
-    def read(self, content: Content | None = None, with_version: bool = False) -> DataFrame:
-        """The current rows, or those of the given content, with the columns in the order they were written in."""
-        content = content or self.content()
-        if content is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(content.schema)
-        reader = self.spark.read.schema(StructType(list(schema)).add(VERSION, "integer"))
-        rows = reader.option("basePath", self.path).parquet(*map(self.folder, content.versions))
-        escaped = _text_columns(schema, content.partition_by)
-        columns = [_unescape(column(name)).alias(name) if name in escaped else column(name) for name in schema.names]
-        return rows.select(*columns, VERSION) if with_version else rows.select(*columns)
-
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Content:
-        """Write a new version that readers do not see until it is committed."""
-        schema = rows.schema
-        if VERSION in schema.names:
-            raise ValueError(f"the column name {VERSION} is reserved")
-        version = last_number(self.spark, self.path, f"{VERSION}=") + 1
-        rows = rows.withColumns({name: _escape(column(name)) for name in _text_columns(schema, partition_by)})
-        if partition_by and not self._clustered:
-            # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(self.folder(version))
-        return Content([version], schema.jsonValue(), list(partition_by))
-
-    def commit(self, content: Content, **notes) -> int:
-        """Make the content current and return the number of the commit."""
-        return self._commits.add(asdict(replace(content, notes=notes)))
-
-    def overwrite(self, rows: DataFrame, partition_by: Sequence[str] = (), **notes) -> DataFrame:
-        """Replace the table's rows, which `rows` may be derived from, and return them as read back."""
-        staged = self.stage(rows, partition_by)
-        self.commit(staged, **notes)
-        return self.read(staged)
-
-    def append(self, rows: DataFrame, **notes) -> DataFrame:
-        """Add rows, matching their columns to the table's by name, and return the added rows as read back."""
-        current = self.content()
-        if current is None:
-            return self.overwrite(rows, **notes)
-        staged = self.stage(current.conform(rows), current.partition_by)
-        self.commit(replace(current, versions=current.versions + staged.versions), **notes)
-        return self.read(staged)
-
-    def compact(self, condense: Callable[[DataFrame], DataFrame], with_version: bool = False) -> None:
-        """Once appends have left many version folders, replace them by one that holds the condensed rows."""
-        current = self.content()
-        if current and len(current.versions) >= COMPACT_AFTER:
-            self.overwrite(condense(self.read(current, with_version)), current.partition_by, **current.notes)
-
-    def superseded(self, content: Content | None = None) -> list[str]:
-        """Older version folders that the current, or the given, content does not use and that can be removed."""
-        content = content or self.content()
-        used = set(content.versions) if content else set()
-        return [self.folder(version) for version in range(1, max(used, default=0)) if version not in used]
-
-
-def save(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the rows of the table at `path`, even by none, and return them as read back."""
-    return StoredTable(rows.sparkSession, path).overwrite(rows, partition_by)
+def _from_folder(text: Column) -> Column:
+    return F.when(text.startswith(_AS_TEXT), F.substr(text, F.lit(len(_AS_TEXT) + 1))).otherwise(text)
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the table at `path`."""
-    return StoredTable(spark, path).read()
+    """The rows of a saved folder, with the columns and types that they were saved with."""
+    if not (saved := layout(spark, path)):
+        raise FileNotFoundError(f"nothing has been saved to {path}")
+    schema = StructType.fromJson(saved["schema"])
+    rows = spark.read.load(path, saved["format"], schema).select(*map(column, schema.names))
+    return _respelled(rows, saved["partition_by"], _from_folder)
+
+
+def _history(path: str) -> str:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return posixpath.join(parent, _SUPERSEDED, name)
+
+
+def superseded(spark: SparkSession, path: str) -> list[str]:
+    """The folders that keep what was replaced or removed at `path`, or in the saved folders directly under it."""
+    inner = f"{path.rstrip('/')}/{_SUPERSEDED}"
+    histories = [_history(path), *(f"{inner}/{name}" for name in list_names(spark, inner))]
+    return [f"{history}/{moment}" for history in histories for moment in list_names(spark, history)]
+
+
+def _switch(spark: SparkSession, path: str, new_parts: dict[str, str | None]) -> None:
+    """Put a new folder, or none, in the place of each part of `path`. If a move fails, all are undone."""
+    kept_in = f"{_history(path)}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}.{time.time_ns() % 10**9:09d}"
+    moved = []
+
+    def switch_part(part: str) -> None:
+        old = path + part if exists(spark, path + part) else None
+        for source, target in ((old, kept_in + part), (new_parts[part], path + part)):
+            if source:
+                move(spark, source, target)
+                moved.append((source, target))
+
+    try:
+        run_together(spark, switch_part, new_parts)
+    except Exception:
+        for source, target in reversed(moved):
+            move(spark, target, source)
+        raise
+
+
+def retire(spark: SparkSession, path: str) -> None:
+    """Take a saved folder out of use; `superseded` lists it from then on."""
+    if layout(spark, path):
+        _switch(spark, path, {"": None})
+
+
+def _write(rows: DataFrame, folder: str, saved: dict, clustered: bool, check: Check | None) -> None:
+    rows = _respelled(rows, saved["partition_by"], _for_folder)
+    if saved["partition_by"] and not clustered:
+        # Rebalancing gives small partitions one file each and spreads a large one over many tasks.
+        rows = rows.hint("rebalance", *saved["partition_by"])
+    rows.write.save(folder, saved["format"], partitionBy=saved["partition_by"], **EXACT_TIMES)
+    write_json(rows.sparkSession, f"{folder}/{LAYOUT}", saved)
+    if check:
+        check(load(rows.sparkSession, folder))
+
+
+def save(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    *,
+    data_format: str = "parquet",
+    check: Check | None = None,
+    clustered: bool = False,
+    notes: dict | None = None,
+) -> DataFrame:
+    """Make `rows`, even none, the whole content of a folder, and return them as read back.
+
+    A folder with other content than an earlier result is refused. Partitioned rows are shuffled first, unless they
+    come `clustered` by partition.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    if not exists(spark, f"{path}/{LAYOUT}") and list_names(spark, path):
+        raise FileExistsError(f"{path} holds files that are no earlier result")
+    saved = {"format": data_format, "schema": rows.schema.jsonValue(), "partition_by": list(partition_by)}
+    with working_folder(spark, beside=path) as staged:
+        _write(rows, staged, saved | {"notes": notes or {}}, clustered, check)
+        _switch(spark, path, {"": staged})
+    return load(spark, path)
+
+
+def _partition_folders(spark: SparkSession, folder: str, depth: int) -> list[str]:
+    parts = [""]
+    for _ in range(depth):
+        below = run_together(spark, lambda part: list_names(spark, folder + part, "*=*"), parts)
+        parts = [f"{part}/{name}" for part, names in below.items() for name in names]
+    return parts
+
+
+def save_partitions(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    *,
+    remove: DataFrame | None = None,
+    check: Check | None = None,
+    clustered: bool = False,
+) -> None:
+    """Add or replace the partitions that occur in `rows`, and take out the others that occur in `remove`.
+
+    The files of all other partitions stay untouched. Null is a partition value like any other.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    if not (saved := layout(spark, path)):
+        save(rows, path, partition_by, check=check, clustered=clustered)
+        return
+    if saved["partition_by"] != list(partition_by):
+        raise ValueError(f"{path} is partitioned by {saved['partition_by']}")
+    schema = StructType.fromJson(saved["schema"])
+    require_same_layout(schema, rows.schema)
+    with working_folder(spark, beside=path) as staged:
+        _write(rows.select(*map(column, schema.names)), f"{staged}/rows", saved, clustered, check)
+        if remove is not None:
+            # Spark's writer knows best how it spells a partition's folder.
+            names = _respelled(remove.select(*partition_by).distinct(), partition_by, _for_folder)
+            names.withColumn(uuid.uuid4().hex, F.lit("")).write.partitionBy(*partition_by).text(f"{staged}/names")
+        gone, new = (_partition_folders(spark, f"{staged}/{kind}", len(partition_by)) for kind in ("names", "rows"))
+        _switch(spark, path, dict.fromkeys(gone) | {part: f"{staged}/rows{part}" for part in new})

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from snapdiff.backup.captures import latest
 from snapdiff.model import OBJECT
-from snapdiff.sources.keyed import KeyedTable
+from snapdiff.sources.bucketed import BUCKETS, BucketedTable
 from snapdiff.sources.schemas import OBJECT_COLUMNS
 from snapdiff.streaming.job import StreamJob
 
@@ -20,9 +20,9 @@ class DefinitionStream(StreamJob):
     new rows of the objects it touches, so a replayed batch only writes them again.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = BUCKETS):
         super().__init__(spark, location)
-        self._definitions = KeyedTable(spark, f"{location}/definitions", _DEFINITION, OBJECT)
+        self._definitions = BucketedTable(spark, f"{location}/definitions", _DEFINITION, OBJECT, buckets)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         good = latest(F.struct("capture_id", "captured_at", "ddl"), among=F.isnotnull("ddl"))

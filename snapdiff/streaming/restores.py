@@ -6,17 +6,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from snapdiff.functions.messages import is_denied
 from snapdiff.model import OBJECT
-from snapdiff.operators.joins import broadcast_if_small, lookup
+from snapdiff.operators.joins import lookup
 from snapdiff.runs.log import SENT, create_statements
-from snapdiff.sources.keyed import KeyedTable
+from snapdiff.sources.bucketed import BUCKETS, BucketedTable
 from snapdiff.sources.schemas import OBJECT_COLUMNS
-from snapdiff.sources.stored import StoredTable
 from snapdiff.streaming.job import StreamJob
 
 _HOUR = (
     "run_id bigint, statement_type string, hour_start timestamp_ntz, "
     "n_statements bigint, n_failed bigint, n_denied bigint, total_ms bigint"
 )
+_STATEMENT = f"{OBJECT_COLUMNS}, started_at timestamp_ntz, statement_id bigint, error string"
 _FAILING_TABLE = f"{OBJECT_COLUMNS}, n_failures bigint, failing_since timestamp_ntz, last_error string"
 
 
@@ -28,7 +28,8 @@ class ProgressStream(StreamJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self._hours = KeyedTable(spark, f"{location}/hours", _HOUR, ["run_id", "statement_type", "hour_start"])
+        keys = ["run_id", "statement_type", "hour_start"]
+        self._hours = BucketedTable(spark, f"{location}/hours", _HOUR, keys, buckets=1)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         # date_trunc would pass through the session's time zone and misplace an hour that the clocks skip.
@@ -69,33 +70,29 @@ class OpenFailureStream(StreamJob):
     """Lists the tables whose creation is still failing.
 
     A late success clears only the failures sent before it, so single failures must be remembered. They are rows
-    of a journal table and not a list in one key's state, which lets a table fail any number of times.
+    of a journal table and not a list in one key's state, which lets a table fail any number of times. A batch
+    reads and rewrites only the buckets of the tables in it.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = BUCKETS):
         super().__init__(spark, location)
-        self._journal = StoredTable(spark, f"{location}/journal")
-        self._failing = KeyedTable(spark, f"{location}/failing", _FAILING_TABLE, OBJECT, keep="n_failures > 0")
+        self._journal = BucketedTable(spark, f"{location}/journal", _STATEMENT, OBJECT, buckets)
+        self._failing = BucketedTable(spark, f"{location}/failing", _FAILING_TABLE, OBJECT, buckets)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(lambda log, _: self.add_batch(log))
 
     def add_batch(self, log: DataFrame) -> None:
         """Journal a batch and renew the entries of the tables in it. Doing so twice changes nothing."""
-        self._journal.compact(_since_last_success)
-        arrived = self._journal.append(create_statements(log).select(*OBJECT, "started_at", "statement_id", "error"))
-        tables = broadcast_if_small(arrived.select(OBJECT).distinct())
-        touched = lookup(self._journal.read(), tables, OBJECT, "semi")
-        entries = (
-            _since_last_success(touched)
-            .groupBy(OBJECT)
-            .agg(
-                F.count("error").alias("n_failures"),
-                F.expr("min(started_at) FILTER (WHERE error IS NOT NULL) AS failing_since"),
-                F.expr(f"max_by(error, {SENT}) AS last_error"),
-            )
+        arriving = create_statements(log).select(*OBJECT, "started_at", "statement_id", "error")
+        touched = self._journal.update(arriving, lambda old, new: _since_last_success(old.unionByName(new)))
+        failures = self._journal.read(touched).where("error IS NOT NULL")
+        entries = failures.groupBy(OBJECT).agg(
+            F.count("*").alias("n_failures"),
+            F.min("started_at").alias("failing_since"),
+            F.expr(f"max_by(error, {SENT}) AS last_error"),
         )
-        self._failing.upsert(entries)
+        self._failing.replace(entries, emptied=touched)
 
     def read(self) -> DataFrame:
         """The failing tables, with how often and since when they have failed, and their last error."""

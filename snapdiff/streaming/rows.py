@@ -7,35 +7,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from snapdiff.model import TABLE
-from snapdiff.operators.diff import tally, verdict
+from snapdiff.operators.diff import verdict
 from snapdiff.operators.fingerprints import DIGEST, digests
-from snapdiff.operators.joins import broadcast_if_small, lookup
-from snapdiff.operators.sides import LEFT, stack_parts
-from snapdiff.scratch import LoopState
-from snapdiff.sources.keyed import KeyedTable
+from snapdiff.operators.joins import lookup
+from snapdiff.operators.sides import LEFT, count_sides, stack_parts
+from snapdiff.sources.bucketed import BUCKETS, BucketedTable
 from snapdiff.sources.schemas import SCHEMAS
-from snapdiff.sources.stored import StoredTable
 from snapdiff.streaming.job import StreamJob
 
 _ROW = [*TABLE, *DIGEST]
 _FIGURES = ["n_source", "n_replica", "missing", "unexpected"]
-_REPORT = "table_schema string, table_name string, n_source bigint, n_replica bigint, missing bigint, unexpected bigint"
+_REPORT = "table_schema string, table_name string, " + ", ".join(f"{name} bigint" for name in [*_FIGURES, "batch"])
 
 
 class CopyStream(StreamJob):
-    """Appends a catalog's rows to a partitioned store. Spark's file sink logs each batch, so none counts twice."""
+    """Appends a catalog's rows to a partitioned store. Spark's file sink logs each batch, so none counts twice.
+
+    A batch writes at most `files_per_partition` files to a partition, from as many tasks.
+    """
 
     def __init__(
-        self, spark: SparkSession, location: str, source: str, partition_by: Sequence[str] = ("year", "month")
+        self,
+        spark: SparkSession,
+        location: str,
+        source: str,
+        partition_by: Sequence[str] = ("year", "month"),
+        files_per_partition: int = 4,
     ):
         super().__init__(spark, location)
         self._source = source
         self._partition_by = partition_by
+        self._files = files_per_partition
         self._rows = f"{location}/rows"
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = stream.where(F.col("table_catalog") == self._source).drop("table_catalog")
-        return rows.writeStream.format("parquet").partitionBy(*self._partition_by).option("path", self._rows)
+        grouped = rows.repartition(*self._partition_by, F.pmod(F.hash(*rows.columns), F.lit(self._files)))
+        return grouped.writeStream.format("parquet").partitionBy(*self._partition_by).option("path", self._rows)
 
     def read(self) -> DataFrame:
         """The copied rows."""
@@ -54,64 +62,55 @@ class CopyStream(StreamJob):
         )
 
 
-def _settle(ledger: DataFrame) -> DataFrame:
-    """Sum up the ledger, forgetting the rows that have found their partner."""
-    return ledger.groupBy(_ROW).agg(F.expr("sum(balance) AS balance")).where("balance <> 0")
+def _moved_by(counts: DataFrame) -> DataFrame:
+    """How a batch changes each table's figures, from its rows' counts in this batch and in all batches so far."""
+    in_batch = "FILTER (WHERE batch_time IS NOT NULL)"
+    balances = counts.groupBy(_ROW).agg(
+        F.expr(f"sum(_n_left) {in_batch} AS n_source"),
+        F.expr(f"sum(_n_right) {in_batch} AS n_replica"),
+        F.expr("sum(_n_left - _n_right) FILTER (WHERE batch_time IS NULL) AS after"),
+    )
+    return (
+        balances.withColumn("before", F.expr("after - n_source + n_replica"))
+        .groupBy(TABLE)
+        .agg(
+            F.sum("n_source").alias("n_source"),
+            F.sum("n_replica").alias("n_replica"),
+            F.expr("sum(greatest(after, 0) - greatest(before, 0)) AS missing"),
+            F.expr("sum(least(before, 0) - least(after, 0)) AS unexpected"),
+        )
+    )
+
+
+def _add_once(report: DataFrame, moves: DataFrame) -> DataFrame:
+    """Add a batch's moves to the report, except where a replay finds them added already."""
+    both = report.unionByName(lookup(moves, report, [*TABLE, "batch"], "anti"))
+    return both.groupBy(TABLE).agg(*(F.sum(name).alias(name) for name in _FIGURES), F.max("batch").alias("batch"))
 
 
 class DriftStream(StreamJob):
     """Keeps per-table counts of the rows that source and replica do not share.
 
-    A ledger holds, per row digest, how many more times the source has had the row than the replica. A batch
-    moves the report by the change in those balances. Rows that have met their partner leave the ledger when it
-    is compacted, so it grows with the open differences and not with the data.
+    Spark's state store holds, per row digest, how often each side has had the row. A batch reads and writes only
+    the entries of its own rows, and moves the report by the change in their balances. A partner may come at any
+    distance, so the entries never expire.
     """
 
-    def __init__(self, spark: SparkSession, location: str, source: str, replica: str):
+    def __init__(self, spark: SparkSession, location: str, source: str, replica: str, buckets: int = BUCKETS):
         super().__init__(spark, location)
         self._source, self._replica = source, replica
-        self._ledger = StoredTable(spark, f"{location}/ledger")
-        self._report = KeyedTable(spark, f"{location}/report", _REPORT, TABLE)
-        self._arrived = LoopState("arrived-rows")
+        self._report = BucketedTable(spark, f"{location}/report", _REPORT, TABLE, buckets)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self.add_batch)
-
-    def _count_rows(self, rows: DataFrame) -> DataFrame:
-        stacked = stack_parts(rows, "table_catalog", self._source, self._replica)
-        return tally(digests(stacked, [*TABLE, LEFT]))
-
-    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Apply one batch. Report and ledger each note their last batch, so a replay skips what is done."""
-        if self._ledger.notes().get("batch") == batch_id:
-            return
-        arrived, _ = self._arrived.save(self._count_rows(rows))
-        # The report goes first, while the ledger still shows the balances from before this batch.
-        if self._report.stored.notes().get("batch") != batch_id:
-            self._report.upsert(self._renewed_report(arrived), batch=batch_id)
-        self._ledger.compact(_settle)
-        balances = arrived.selectExpr(*_ROW, "_n_left - _n_right AS balance").where("balance <> 0")
-        self._ledger.append(balances, batch=batch_id)
-
-    def _renewed_report(self, arrived: DataFrame) -> DataFrame:
-        """The new report rows of the tables in a batch."""
-        resumed = self._ledger.content() is not None
-        if resumed:
-            earlier = _settle(lookup(self._ledger.read(), broadcast_if_small(arrived.select(_ROW)), _ROW, "semi"))
-            balances = lookup(arrived, earlier, _ROW).fillna(0, ["balance"])
-        else:
-            balances = arrived.withColumn("balance", F.lit(0))
-        changes = balances.selectExpr(
-            *TABLE,
-            "_n_left AS n_source",
-            "_n_right AS n_replica",
-            "greatest(balance + _n_left - _n_right, 0) - greatest(balance, 0) AS missing",
-            "least(balance, 0) - least(balance + _n_left - _n_right, 0) AS unexpected",
-        )
-        if resumed:
-            changes = changes.unionByName(self._report.read(only=arrived))
-        return changes.groupBy(TABLE).agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        rows = digests(stack_parts(stream, "table_catalog", self._source, self._replica), [*TABLE, LEFT])
+        # Each row is counted twice: for good under a null time, and under the batch's time, which soon expires.
+        twice = rows.withColumn("batch_time", F.explode(F.array(F.current_timestamp(), F.lit(None))))
+        counts = twice.withWatermark("batch_time", "1 hour").groupBy(*_ROW, "batch_time").agg(*count_sides())
+        return counts.writeStream.outputMode("update").foreachBatch(self._add_batch)
+
+    def _add_batch(self, counts: DataFrame, batch_id: int) -> None:
+        self._report.update(_moved_by(counts).withColumn("batch", F.lit(batch_id).cast("bigint")), _add_once)
 
     def read(self) -> DataFrame:
         """Each table's row counts, its missing and unexpected rows, and a `status`."""
-        return self._report.read().select("*", verdict())
+        return self._report.read().select(*TABLE, *_FIGURES, verdict())

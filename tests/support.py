@@ -92,6 +92,11 @@ def bag(rows) -> Counter:
     return Counter(map(_hashable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def plainly(spark, folder, *columns: str) -> Counter:
+    """The rows that a reader finds in a Parquet folder without this library."""
+    return bag(spark.read.parquet(str(folder)).select(*columns or ["*"]))
+
+
 def failing(rows: DataFrame, name: str) -> DataFrame:
     """The same rows, except that computing them fails inside a task."""
     broken = F.when(F.spark_partition_id() >= 0, F.raise_error("failure made up for the test")).otherwise(F.col(name))

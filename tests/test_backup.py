@@ -7,18 +7,29 @@ import pyarrow.parquet as pq
 import pytest
 
 from snapdiff.backup.all_catalogs import backup_catalogs, open_saved_catalog
-from snapdiff.backup.captures import LOOKUP_FAILURE
-from snapdiff.backup.catalog import FAILURES, backup_catalog, open_backup, update_view_definitions, with_placeholder
+from snapdiff.backup.captures import CAPTURED_COLUMNS
+from snapdiff.backup.catalog import (
+    FAILURES,
+    backup_catalog,
+    backup_with_data,
+    open_backup,
+    update_view_definitions,
+    with_placeholder,
+)
 from snapdiff.backup.history import DefinitionBackup
 from snapdiff.backup.integrity import audit
 from snapdiff.backup.legacy import backup_legacy_views
 from snapdiff.drift.catalog import compare_with_backup
 from snapdiff.model import TABLE
+from snapdiff.operators.fingerprints import CopyMismatchError
+from snapdiff.plans.script import Target
+from snapdiff.runs.log import save_error_table
+from snapdiff.sources import stored
 from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.schemas import SCHEMAS
 from snapdiff.sources.snapshot import IncompleteSnapshotError, Snapshot
-from snapdiff.sources.stored import StoredTable, load
-from tests.support import JUNE, bag, failing, frame, metastore, named
+from snapdiff.sources.stored import save
+from tests.support import JUNE, bag, failing, frame, metastore, named, plainly
 
 
 def test_a_backup_keeps_every_relation_and_is_the_same_after_a_rerun(spark, small_tables, tmp_path):
@@ -29,7 +40,7 @@ def test_a_backup_keeps_every_relation_and_is_the_same_after_a_rerun(spark, smal
     backup = open_backup(spark, str(tmp_path))
     assert backup.name == "depot"
     for name, rows in source.metadata().items():
-        saved = backup.read(name).drop("ddl", LOOKUP_FAILURE)
+        saved = spark.read.parquet(f"{tmp_path}/{name}").drop(*CAPTURED_COLUMNS)
         assert saved.dtypes == rows.dtypes
         assert bag(saved.drop("storage_sub_directory")) == bag(rows.drop("storage_sub_directory"))
     marked = bag(backup.tables.where("storage_sub_directory = 'ERROR'").select(TABLE))
@@ -52,7 +63,8 @@ def test_further_metadata_relations_are_saved_and_compared(spark, tmp_path):
     backup_catalog(store.catalog("a"), f"{tmp_path}/backup")
     report = compare_with_backup(store.catalog("b"), f"{tmp_path}/backup", f"{tmp_path}/report")
     assert bag([("meta_routines", 2, 1, 1, 0, "ERROR"), ("meta_sites", 1, 1, 0, 0, "PASSED")]) < bag(report)
-    without = compare_with_backup(metastore(spark, tmp_path / "bare").catalog("b"), f"{tmp_path}/backup", str(tmp_path))
+    bare = metastore(spark, tmp_path / "bare").catalog("b")
+    without = compare_with_backup(bare, f"{tmp_path}/backup", f"{tmp_path}/report")
     assert {row.status for row in without.collect()} == {"NAMES_DIFFER"}
 
     backup_catalogs(store, f"{tmp_path}/all")
@@ -69,18 +81,18 @@ def test_an_audit_finds_doubled_rows_and_with_fingerprints_altered_values(spark,
     snapshot = Snapshot(spark, f"{tmp_path}/backup")
 
     # Damage made up for the test.
-    source.schemata.write.mode("append").parquet(snapshot.table("meta_schemata").folder(1))
-    source.catalogs.fillna("altered").write.mode("overwrite").parquet(snapshot.table("meta_catalogs").folder(1))
+    source.schemata.write.mode("append").parquet(f"{tmp_path}/backup/meta_schemata")
+    save(source.catalogs.fillna("altered"), f"{tmp_path}/backup/meta_catalogs")
     assert {row.relation for row in audit(snapshot).collect() if row.status == "DAMAGED"} == damaged
 
 
 def test_merging_view_definitions_is_repeatable_and_safe_to_fail(spark, awkward_tables, tmp_path):
-    source, views = Metastore(spark, awkward_tables).catalog("depot"), StoredTable(spark, str(tmp_path))
-    views.overwrite(with_placeholder(source.views))
+    source, views = Metastore(spark, awkward_tables).catalog("depot"), f"{tmp_path}/views"
+    save(with_placeholder(source.views), views)
     merged = bag(update_view_definitions(views, source.captures))
     with pytest.raises(Exception, match="made up"):
         update_view_definitions(views, failing(source.captures, "ddl"))
-    assert bag(views.read()) == merged
+    assert plainly(spark, views) == merged
     assert bag(update_view_definitions(views, source.captures)) == merged
 
 
@@ -93,10 +105,13 @@ def test_saving_one_catalog_again_leaves_the_others_alone(spark, tmp_path):
     manifest = backup_catalogs(after, location, only=["a"])
 
     assert bag(manifest.where("relation = 'meta_tables'").select("catalog_name", "n_rows")) == bag([("a", 0), ("b", 1)])
+    assert plainly(spark, f"{location}/meta_tables", "table_catalog", "table_name") == bag([("b", "t")])
     assert open_saved_catalog(spark, location, "a").tables.isEmpty()
     assert bag(open_saved_catalog(spark, location, "b").tables) == bag(before.catalog("b").tables)
     with pytest.raises(IncompleteSnapshotError):
         open_saved_catalog(spark, location, "c")
+    backup_catalogs(after, location)
+    assert plainly(spark, f"{location}/meta_tables/table_catalog=b", "table_name") == bag([("later",)])
 
 
 def test_upserts_of_definitions_ignore_repeated_older_and_failed_captures(spark, tmp_path):
@@ -104,20 +119,19 @@ def test_upserts_of_definitions_ignore_repeated_older_and_failed_captures(spark,
         rows = [named(f"c.s.{t}", capture_id=n, captured_at=JUNE + timedelta(n), ddl=ddl) for n, t, ddl in entries]
         return frame(spark, SCHEMAS["ddl_captures"], rows)
 
-    def stored():
-        return bag(backup.read().select("table_name", "capture_id", "change"))
+    def after(arriving):
+        return bag(backup.upsert(arriving).select("table_name", "capture_id", "change"))
 
-    backup = DefinitionBackup(spark, str(tmp_path))
+    backup = DefinitionBackup(spark, f"{tmp_path}/definitions")
     first = captures((1, "t", "A"), (2, "u", "A"))
     second = captures((3, "t", "A"), (4, "u", "B"), (5, "v", "A"), (6, "v", None))
     backup.upsert(first)
-    backup.upsert(second)
+    assert after(second) == bag([("t", 1, "UNCHANGED"), ("u", 4, "UPDATED"), ("v", 5, "INSERTED")])
     with pytest.raises(Exception, match="made up"):
         backup.upsert(failing(second, "ddl"))
-    assert stored() == bag([("t", 1, "UNCHANGED"), ("u", 4, "UPDATED"), ("v", 5, "INSERTED")])
-    for again in (second, first):
-        backup.upsert(again)
-        assert stored() == bag([("t", 1, "UNCHANGED"), ("u", 4, "UNCHANGED"), ("v", 5, "UNCHANGED")])
+    between_two_equal_captures = captures((2, "t", "B"))
+    for late in (second, first, between_two_equal_captures):
+        assert after(late) == bag([("t", 1, "UNCHANGED"), ("u", 4, "UNCHANGED"), ("v", 5, "UNCHANGED")])
 
 
 def test_legacy_views_are_saved_only_on_request(spark, tmp_path):
@@ -128,4 +142,32 @@ def test_legacy_views_are_saved_only_on_request(spark, tmp_path):
     assert not any(tmp_path.iterdir())
     for _ in range(2):
         backup_legacy_views(listing, save=True, location=str(tmp_path))
-    assert bag(load(spark, f"{tmp_path}/legacy_views")) == bag([("d", "v", None)])
+    assert plainly(spark, tmp_path / "legacy_views") == bag([("d", "v", None)])
+
+
+def test_the_error_table_is_replaced_even_by_no_errors(spark, tmp_path):
+    failure = named("new.s.t", run_id=1, statement_type="CREATE_TABLE", attempt=0, started_at=JUNE, error="refused")
+    for runs, log in enumerate([[failure], [failure], []]):
+        store = metastore(spark, tmp_path / str(runs), statement_log=log)
+        save_error_table(store.log, store.catalog("c"), Target("new"), f"{tmp_path}/errors")
+        assert plainly(spark, tmp_path / "errors", "table_name", "error") == bag([("t", "refused")] * len(log))
+
+
+@pytest.mark.parametrize("data_format", ["orc", "json"])
+def test_a_backup_in_another_format_keeps_every_value(spark, awkward_tables, tmp_path, data_format):
+    source = Metastore(spark, awkward_tables).catalog("depot")
+    backup_with_data(Metastore(spark, awkward_tables).catalog("depot_new"), str(tmp_path), data_format)
+    for entry in backup_with_data(source, str(tmp_path), data_format).collect():
+        saved = spark.read.load(f"{tmp_path}/{entry.relation}", entry.storage_format, entry.columns)
+        assert bag(saved) == bag(source.read_whole(entry.relation))
+    assert bag(open_backup(spark, str(tmp_path)).columns) == bag(source.columns)
+
+
+def test_a_format_that_loses_values_fails_the_backup(spark, tmp_path, monkeypatch):
+    row = named("c.s.t", updated_at=JUNE + timedelta(microseconds=1))
+    source = metastore(spark, tmp_path / "in", table_rows=[row]).catalog("c")
+    monkeypatch.setattr(stored, "EXACT_TIMES", {})
+    with pytest.raises(CopyMismatchError, match="table_rows"):
+        backup_with_data(source, f"{tmp_path}/backup", "json")
+    with pytest.raises(IncompleteSnapshotError):
+        open_backup(spark, f"{tmp_path}/backup")

@@ -3,11 +3,10 @@
 import pytest
 
 from snapdiff.data.repair import merge_matched, resync
-from snapdiff.data.transfer import copy_managed_tables, copy_unfinished, resume_copy, snapshot_tables
+from snapdiff.data.transfer import Copy, copy_managed_tables, copy_unfinished, resume_copy, snapshot_tables
 from snapdiff.operators.fingerprints import CopyMismatchError, fingerprints
-from snapdiff.sources.partitioned import PartitionedTable
-from snapdiff.sources.stored import StoredTable, load
-from tests.support import bag, data_files, failing, frame, metastore, named
+from snapdiff.sources import stored
+from tests.support import bag, data_files, failing, frame, metastore, named, plainly
 
 ROWS = "part int, id int, value string"
 
@@ -15,12 +14,21 @@ ROWS = "part int, id int, value string"
 @pytest.fixture
 def lose_repeats(monkeypatch):
     """Call it to make every later write drop repeated rows, as faulty storage might."""
-    stage = StoredTable.stage
+    write = stored._write
+    return lambda: monkeypatch.setattr(stored, "_write", lambda rows, *how: write(rows.distinct(), *how))
 
-    def stage_each_once(table, rows, *layout):
-        return stage(table, rows.distinct(), *layout)
 
-    return lambda: monkeypatch.setattr(StoredTable, "stage", stage_each_once)
+@pytest.fixture
+def target(tmp_path):
+    return Copy(f"{tmp_path}/copy", ["part"])
+
+
+def fill(spark, target, rows):
+    stored.save(frame(spark, ROWS, rows), target.path, target.keys)
+
+
+def content(spark, target):
+    return plainly(spark, target.path, "part", "id", "value")
 
 
 def test_managed_tables_get_a_folder_each_and_a_bad_copy_replaces_nothing(spark, tmp_path, lose_repeats):
@@ -32,87 +40,88 @@ def test_managed_tables_get_a_folder_each_and_a_bad_copy_replaces_nothing(spark,
 
     copy("first", [named("c.s.t", year=2022, month=1)])
     copy("second", [named("c.s.t", year=2023, month=4), named("c.s.x")])
-    assert list(tmp_path.glob("out/*/table_schema=s/table_name=t/year=2023/month=4/*.parquet"))
+    assert list(tmp_path.glob("out/table_schema=s/table_name=t/year=2023/month=4/*.parquet"))
     lose_repeats()
     with pytest.raises(CopyMismatchError):
         copy("third", [named("c.s.t", year=2024)] * 2)
-    kept = load(spark, f"{tmp_path}/out")
-    assert bag(kept.select("table_catalog", "table_name", "year")) == bag([("new", "t", 2023)])
+    assert plainly(spark, tmp_path / "out", "table_catalog", "table_name", "year") == bag([("new", "t", 2023)])
 
 
 def test_the_manifest_counts_rows_that_a_snapshot_got_wrong(spark, tmp_path, lose_repeats):
     tables = {"repeats": frame(spark, "b int, a array<int>", [(1, [None])] * 3), "empty": frame(spark, ROWS, [])}
     of_three, of_one = (fingerprints(tables["repeats"].limit(n), []).first().fingerprint for n in (3, 1))
     empty = ("empty", 0, "part,id,value", 0, "0", False)
-    assert bag(snapshot_tables(spark, tables, str(tmp_path))) == bag([("repeats", 3, "b,a", 0, of_three, False), empty])
+
+    def manifest():
+        return bag(snapshot_tables(spark, tables, str(tmp_path)).drop("storage_format", "columns"))
+
+    assert manifest() == manifest() == bag([("repeats", 3, "b,a", 0, of_three, False), empty])
+    assert plainly(spark, tmp_path / "repeats") == bag(tables["repeats"])
     lose_repeats()
-    assert bag(snapshot_tables(spark, tables, str(tmp_path))) == bag([("repeats", 1, "b,a", 2, of_one, False), empty])
+    assert manifest() == bag([("repeats", 1, "b,a", 2, of_one, False), empty])
 
 
 @pytest.mark.parametrize("waves", [1, 3])
-def test_a_stopped_copy_keeps_finished_partitions_and_doubles_nothing(spark, tmp_path, waves):
+def test_a_stopped_copy_keeps_finished_partitions_and_doubles_nothing(spark, target, waves):
     source = frame(spark, ROWS, [(part, n // 2, "x") for part in (1, 2, 3, None) for n in range(4)])
-    stopped = PartitionedTable(spark, str(tmp_path), ["part"])
-    copy_unfinished(source.where("part = 1"), stopped)
-    stopped.data.stage(source.where("part = 2 AND id = 0"), ["part"])
-    finished = data_files(tmp_path)
+    copy_unfinished(source.where("part = 1"), target)
+    stored.save_partitions(source.where("part = 2 AND id = 0"), target.path, target.keys)
+    finished = data_files(f"{target.path}/part=1")
 
-    target = PartitionedTable(spark, str(tmp_path), ["part"])
     partitions = resume_copy(source, target, waves)
     assert bag(partitions) == bag([(1, 4, True), (2, 4, False), (3, 4, False), (None, 4, False)])
-    assert bag(target.read()) == bag(source)
-    assert finished.items() <= data_files(tmp_path).items() and len(list(tmp_path.glob("data/*/part=1"))) == 1
+    assert content(spark, target) == bag(source)
+    assert finished == data_files(f"{target.path}/part=1")
 
 
-def test_resuming_fails_if_a_finished_partition_no_longer_matches(spark, tmp_path):
-    target = PartitionedTable(spark, str(tmp_path), ["part"])
+def test_resuming_fails_if_a_finished_partition_no_longer_matches(spark, target):
     copy_unfinished(frame(spark, ROWS, [(1, 1, "old")]), target)
     with pytest.raises(CopyMismatchError):
         resume_copy(frame(spark, ROWS, [(1, 1, "new")]), target)
 
 
-def test_resync_writes_only_differing_partitions_and_then_has_nothing_to_do(spark, tmp_path):
+def test_resync_writes_only_differing_partitions_and_then_has_nothing_to_do(spark, target):
     source = frame(spark, ROWS, [(1, 1, "same"), (None, 1, "twice"), (None, 1, "twice"), (3, 1, "new")])
-    replica = PartitionedTable(spark, str(tmp_path), ["part"])
-    replica.write(frame(spark, ROWS, [(1, 1, "same"), (None, 1, "twice"), (4, 1, "extra")]))
-    assert bag(resync(source, replica)) == bag(
+    copy_unfinished(frame(spark, ROWS, [(1, 1, "same"), (None, 1, "twice"), (4, 1, "extra")]), target)
+    same = data_files(f"{target.path}/part=1")
+    assert bag(resync(source, target)) == bag(
         [(1, "KEPT", 1, 1), (None, "REPLACED", 1, 2), (3, "ADDED", 0, 1), (4, "REMOVED", 1, 0)]
     )
-    assert bag(replica.read()) == bag(source)
-    assert len(list(tmp_path.glob("data/*/part=1"))) == 1
+    assert content(spark, target) == bag(source)
+    assert plainly(spark, target.record) == bag([(1,), (None,), (3,)])
+    assert same == data_files(f"{target.path}/part=1")
 
-    files = data_files(tmp_path / "data")
-    assert {row.action for row in resync(source, replica).collect()} == {"KEPT"}
-    assert data_files(tmp_path / "data") == files
+    files = data_files(target.path)
+    assert {row.action for row in resync(source, target).collect()} == {"KEPT"}
+    assert data_files(target.path) == files
 
 
-def test_a_faulty_rewrite_is_noticed_before_it_replaces_a_partition(spark, tmp_path, lose_repeats):
-    replica = PartitionedTable(spark, str(tmp_path), ["part"])
-    replica.write(frame(spark, ROWS, [(1, 1, "old")]))
+def test_a_faulty_rewrite_is_noticed_before_it_replaces_a_partition(spark, target, lose_repeats):
+    fill(spark, target, [(1, 1, "old")])
     lose_repeats()
     with pytest.raises(CopyMismatchError):
-        resync(frame(spark, ROWS, [(1, 1, "new")] * 2), replica)
-    assert bag(replica.read()) == bag([(1, 1, "old")])
+        resync(frame(spark, ROWS, [(1, 1, "new")] * 2), target)
+    assert content(spark, target) == bag([(1, 1, "old")])
 
 
-def test_merge_quarantines_ambiguous_keys_and_skips_unmatched_partitions(spark, tmp_path):
-    before = [(1, 1, "a"), (1, 1, "b"), (1, 2, "c"), (2, 1, "d")]
-    source = frame(spark, ROWS, [(1, 1, None), (1, 1, None), (1, 2, "x"), (1, 2, "y"), (1, 3, "z")])
-    target = PartitionedTable(spark, f"{tmp_path}/target", ["part"])
-    target.write(frame(spark, ROWS, before))
+def test_merge_quarantines_ambiguous_keys_and_rewrites_only_partitions_that_change(spark, tmp_path, target):
+    before = [(1, 1, "a"), (1, 1, "b"), (1, 2, "c"), (2, 4, "right")]
+    source = frame(spark, ROWS, [(0, 1, None), (0, 1, None), (0, 2, "x"), (0, 2, "y"), (0, 3, "z"), (0, 4, "right")])
+    fill(spark, target, before)
     with pytest.raises(Exception, match="made up"):
-        merge_matched(target, failing(source, "value"), ["part", "id"], ["value"], f"{tmp_path}/quarantine")
-    assert bag(target.read()) == bag(before)
+        merge_matched(target, failing(source, "value"), ["id"], ["value"], f"{tmp_path}/quarantine")
+    assert content(spark, target) == bag(before)
 
-    for _ in range(2):
-        merge_matched(target, source, ["part", "id"], ["value"], f"{tmp_path}/quarantine")
-        assert bag(target.read()) == bag([(1, 1, None), (1, 1, None), (1, 2, "c"), (2, 1, "d")])
-    assert bag(load(spark, f"{tmp_path}/quarantine")) == bag([(1, 2, "x"), (1, 2, "y")])
-    assert len(list(tmp_path.glob("target/data/*/part=2"))) == 1
+    for rewritten in ({"part=1"}, set()):
+        files = data_files(target.path)
+        used = merge_matched(target, source, ["id"], ["value"], f"{tmp_path}/quarantine")
+        assert content(spark, target) == bag([(1, 1, None), (1, 1, None), (1, 2, "c"), (2, 4, "right")])
+        assert {file.parent.name for file in data_files(target.path).keys() - files.keys()} == rewritten
+    assert bag(used) == bag([(1,), (3,), (4,)])
+    assert plainly(spark, tmp_path / "quarantine") == bag([(0, 2, "x"), (0, 2, "y")])
 
 
-def test_merge_can_move_a_row_out_of_its_partition(spark, tmp_path):
-    target = PartitionedTable(spark, f"{tmp_path}/target", ["part"])
-    target.write(frame(spark, ROWS, [(1, 1, "moves"), (2, 2, "stays")]))
+def test_merge_can_move_a_row_out_of_its_partition(spark, tmp_path, target):
+    fill(spark, target, [(1, 1, "moves"), (2, 2, "stays")])
     merge_matched(target, frame(spark, ROWS, [(2, 1, "ignored")]), ["id"], ["part"], f"{tmp_path}/quarantine")
-    assert bag(target.read()) == bag([(2, 1, "moves"), (2, 2, "stays")])
+    assert content(spark, target) == bag([(2, 1, "moves"), (2, 2, "stays")])

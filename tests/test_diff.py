@@ -31,8 +31,8 @@ def test_diff_equals_counter_subtraction(spark, left, right):
     expected = bag((side, *row, n) for side, rows in surplus.items() for row, n in rows.items())
     sides = frame(spark, MIXED, left), frame(spark, MIXED, right)
     assert bag(diff(*sides)) == expected
-    assert bag(diff_changed_buckets(stack(*sides), buckets=4)) == expected
-    assert bag(diff_changed_buckets(stack(*sides), ["a"], buckets=2)) == expected
+    assert bag(diff_changed_buckets(stack(*sides), buckets=4, few_rows=0)) == expected
+    assert bag(diff_changed_buckets(stack(*sides), ["a"], buckets=2, few_rows=0)) == expected
 
 
 @pytest.mark.parametrize("right", ["a", "b", "absent"])

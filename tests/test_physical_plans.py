@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapdiff.data import queries as data
-from snapdiff.operators import joins
-from snapdiff.operators.joins import broadcast_if_small, fan_out, lookup
+from snapdiff.operators import fingerprints, joins
+from snapdiff.operators.joins import SALT, broadcast_if_small, fan_out, lookup, salt_hot_keys
+from snapdiff.operators.sides import stack
 from snapdiff.plans import queries as plans
 from tests.support import spark_settings
 
@@ -79,3 +80,20 @@ def test_a_key_with_many_rows_on_both_sides_is_paired_in_several_tasks(spark):
     pairs = fan_out(rows, partners, ["k"]).withColumn("task", F.spark_partition_id()).collect()
     assert len(pairs) == len({(pair.a, pair.b) for pair in pairs}) == 40_000
     assert max(Counter(pair.task for pair in pairs).values()) < 40_000 / 3
+
+
+def test_only_a_hot_key_is_salted_and_no_row_loses_its_fact(spark):
+    rows = spark.range(9000, numPartitions=1).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    salted, facts = salt_hot_keys(rows, rows.select("k").distinct(), ["k"])
+    assert salted.groupBy("k", SALT).count().agg(F.max("count")).first()[0] < 9000 / 7
+    assert facts.where("k > 0").count() == 6000
+    assert lookup(salted, facts, ["k", SALT], "inner").count() == 9000
+
+
+def test_a_few_changes_in_one_large_group_shuffle_a_small_part_of_it(spark, monkeypatch):
+    compared, tally = [], fingerprints.tally
+    monkeypatch.setattr(fingerprints, "tally", lambda rows: compared.append(rows.count()) or tally(rows))
+    rows = spark.range(500_000).selectExpr("0 AS day", "id")
+    changed = rows.withColumn("id", F.expr("if(id % 2000 = 0, -id - 1, id)"))
+    assert fingerprints.diff_changed_buckets(stack(rows, changed), ["day"], few_rows=1000).count() == 500
+    assert compared[0] < 20_000

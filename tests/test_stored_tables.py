@@ -1,4 +1,4 @@
-"""Stored tables change in one step, survive failed writes, and never touch files that are not theirs to write."""
+"""Saved folders hold the current rows only, survive failed writes, and lose no file that is not theirs to lose."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,91 +6,102 @@ from types import SimpleNamespace
 import pytest
 
 from snapdiff.operators.combine import run_together
+from snapdiff.operators.sides import LayoutError
 from snapdiff.scratch import LoopState, cleaning_up, materialize, new_folder
 from snapdiff.sources import stored
-from snapdiff.sources.keyed import KeyedTable
-from snapdiff.sources.partitioned import PartitionedTable
+from snapdiff.sources.bucketed import BucketedTable
 from snapdiff.sources.snapshot import IncompleteSnapshotError, Snapshot, save_snapshot
-from snapdiff.sources.stored import StoredTable
-from tests.support import bag, data_files, failing, frame
+from tests.support import bag, data_files, failing, frame, plainly
 
 PAIRS = "k string, v int"
 
 
-def test_overwrite_replaces_rows_even_with_rows_derived_from_them(spark, tmp_path):
+@pytest.fixture
+def path(tmp_path):
+    return str(tmp_path / "table")
+
+
+def test_saving_replaces_rows_even_with_rows_derived_from_them_and_keeps_the_old_apart(spark, path):
+    first = stored.save(frame(spark, PAIRS, [("a", 1)]), path)
+    stored.save(first.selectExpr("k", "v + 1 AS v"), path)
+    assert plainly(spark, path) == bag([("a", 2)])
+    [earlier] = stored.superseded(spark, path)
+    assert bag(stored.load(spark, earlier)) == bag([("a", 1)])
+
+
+def test_a_folder_with_other_files_is_refused(spark, tmp_path):
     (tmp_path / "unrelated.txt").write_text("kept")
-    table = StoredTable(spark, str(tmp_path))
-    table.overwrite(frame(spark, PAIRS, [("a", 1)]))
-    table.overwrite(table.read().selectExpr("k", "v + 1 AS v"))
-    assert bag(table.read()) == bag([("a", 2)])
-    assert table.superseded() == [table.folder(1)]
-    assert (tmp_path / "unrelated.txt").read_text() == "kept"
+    with pytest.raises(FileExistsError):
+        stored.save(spark.range(1), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["unrelated.txt"]
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table, rows = StoredTable(spark, str(tmp_path)), frame(spark, PAIRS, [("a", 1)])
+def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, path):
+    rows = frame(spark, PAIRS, [("a", 1)])
     with pytest.raises(FileNotFoundError):
-        table.read()
-    table.overwrite(rows)
-    for write in (table.overwrite, table.append):
+        stored.load(spark, path)
+    stored.save(rows, path, ["k"])
+    for write in (stored.save, stored.save_partitions):
         with pytest.raises(Exception, match="made up"):
-            write(failing(rows, "v"))
-    assert bag(table.read()) == bag([("a", 1)])
+            write(failing(rows, "v"), path, ["k"])
+    assert plainly(spark, path, "k", "v") == bag([("a", 1)])
+    assert [folder.name for folder in tmp_path.iterdir()] == ["table"]
 
 
-def test_append_matches_columns_by_name_and_refuses_other_types(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    table.append(frame(spark, PAIRS, [("a", 1)]))
-    table.append(frame(spark, "v int, k string", [(2, "b")]))
-    with pytest.raises(ValueError):
-        table.append(frame(spark, "k string, v double", [("c", 2.5)]))
-    assert bag(table.read()) == bag([("a", 1), ("b", 2)])
+def test_a_failed_move_puts_every_partition_back(spark, path, monkeypatch):
+    def fail_once(session, source, target):
+        if "/rows/k=b" in source:
+            raise OSError("made up for the test")
+        move(session, source, target)
 
+    rows, move = frame(spark, PAIRS, [(key, 1) for key in "abc"]), stored.move
+    stored.save(rows, path, ["k"])
+    monkeypatch.setattr(stored, "move", fail_once)
+    with pytest.raises(OSError, match="made up"):
+        stored.save_partitions(rows.selectExpr("k", "2 AS v"), path, ["k"])
+    assert plainly(spark, path, "k", "v") == bag(rows)
 
-def test_any_text_survives_as_a_partition_value(spark, tmp_path):
-    like_null = [None, "", "~", "~~", "__HIVE_DEFAULT_PARTITION__"]
-    keys = [*like_null, "007", "a/b=c", "a%2Fb", "a+b c", "集計", "A", "a", "\n", "*"]
-    rows = [(key, n) for n, key in enumerate(keys)]
-    assert bag(stored.save(frame(spark, PAIRS, rows), str(tmp_path), partition_by=["k"])) == bag(rows)
 
+def test_new_partitions_match_columns_by_name_and_other_types_are_refused(spark, path):
+    stored.save_partitions(frame(spark, PAIRS, [("a", 1)]), path, ["k"])
+    stored.save_partitions(frame(spark, "v int, k string", [(2, "b")]), path, ["k"])
+    with pytest.raises(LayoutError):
+        stored.save_partitions(frame(spark, "k string, v double", [("c", 2.5)]), path, ["k"])
+    assert bag(stored.load(spark, path)) == bag([("a", 1), ("b", 2)])
 
-def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
-    stored.save(frame(spark, PAIRS, []), str(tmp_path), partition_by=["k"])
-    assert stored.load(spark, str(tmp_path)).dtypes == [("k", "string"), ("v", "int")]
 
+def test_any_text_survives_as_a_partition_value_and_can_be_removed(spark, path):
+    like_null = [None, "", "__TEXT__", "__HIVE_DEFAULT_PARTITION__"]
+    keys = [*like_null, "007", "a/b=c", "a%2Fb", "a+b c", "集計", "A", "a", "\n", "*"]
+    rows = frame(spark, PAIRS, [(key, n) for n, key in enumerate(keys)])
+    assert bag(stored.save(rows, path, ["k"])) == bag(rows)
+    stored.save_partitions(rows.where("v = 4"), path, ["k"], remove=rows)
+    assert bag(stored.load(spark, path)) == bag([("007", 4)])
 
-def test_partitions_are_replaced_added_and_removed_without_touching_others(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), ["k"])
-    table.write(frame(spark, PAIRS, [("kept", 1), ("kept", 1), (None, 2), ("gone", 3)]))
-    before = data_files(tmp_path)
-    table.write(frame(spark, PAIRS, [(None, 4), ("new", 5)]), remove=frame(spark, "k string", [("gone",)]))
-    assert bag(table.read()) == bag([("kept", 1), ("kept", 1), (None, 4), ("new", 5)])
-    assert bag(table.partitions()) == bag([("kept", 1, 2), (None, 2, 1), ("new", 2, 1)])
-    assert before.items() <= data_files(tmp_path).items()
 
-    table.write(frame(spark, PAIRS, [("kept", 6), ("gone", 7)]))
-    assert bag(table.read()) == bag([("kept", 6), (None, 4), ("new", 5), ("gone", 7)])
-    assert table.data.superseded() == [table.data.folder(1)]
+def test_an_empty_partitioned_table_keeps_its_columns(spark, path):
+    assert stored.save(frame(spark, PAIRS, []), path, ["k"]).dtypes == [("k", "string"), ("v", "int")]
 
 
-def test_the_files_of_a_replaced_partition_are_not_opened(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), ["k"])
-    table.write(frame(spark, PAIRS, [("kept", 1), ("replaced", 2)]))
-    [outdated] = tmp_path.glob("data/*/k=replaced/*.parquet")
-    table.write(frame(spark, PAIRS, [("replaced", 3)]))
-    outdated.write_text("corruption made up for the test")
-    assert bag(table.read()) == bag([("kept", 1), ("replaced", 3)])
-    assert bag(table.read(only=frame(spark, "k string", [("kept",)]))) == bag([("kept", 1)])
+def test_partitions_are_replaced_added_and_removed_without_touching_others(spark, path):
+    stored.save(frame(spark, PAIRS, [("kept", 1), ("kept", 1), (None, 2), ("gone", 3)]), path, ["k"])
+    before = data_files(f"{path}/k=kept")
+    gone = frame(spark, "k string", [("gone",)])
+    stored.save_partitions(frame(spark, PAIRS, [(None, 4), ("new", 5)]), path, ["k"], remove=gone)
+    assert plainly(spark, path, "k", "v") == bag([("kept", 1), ("kept", 1), (None, 4), ("new", 5)])
+    assert before == data_files(f"{path}/k=kept")
+    assert plainly(spark, *stored.superseded(spark, path), "k", "v") == bag([(None, 2), ("gone", 3)])
 
 
-def test_upserts_and_deletions_survive_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
-    table, expected = KeyedTable(spark, str(tmp_path), PAIRS, ["k"], keep="v > 0"), {}
-    for changes in [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"b": 0}, {"c": 3}, {}, {"b": 4, None: 0}, {"a": 0}]:
+def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, path):
+    expected = {str(n): n for n in range(40)} | {None: 0}
+    BucketedTable(spark, path, PAIRS, ["k"], buckets=4).upsert(frame(spark, PAIRS, expected.items()))
+    for changes in [{"7": -1}, {}, {None: 5}, {"new": 1}]:
+        before, table = data_files(path), BucketedTable(spark, path, PAIRS, ["k"])
         table.upsert(frame(spark, PAIRS, changes.items()))
         expected |= changes
-        assert bag(table.read()) == bag(item for item in expected.items() if item[1])
-        assert len(table.stored.content().versions) <= 3
+        assert bag(table.read()) == plainly(spark, path, "k", "v") == bag(expected.items())
+        assert len(before) == 4 and len(before.keys() - data_files(path).keys()) == len(changes)
 
 
 def test_a_stopped_snapshot_is_refused_and_then_resumed(spark, tmp_path):
@@ -98,29 +109,30 @@ def test_a_stopped_snapshot_is_refused_and_then_resumed(spark, tmp_path):
     location = str(tmp_path)
     with pytest.raises(IncompleteSnapshotError):
         Snapshot(spark, location)
-    save_snapshot(spark, {"first": old, "second": old}, location, "shop")
+    save_snapshot(spark, {"first": old, "second": old, "dropped": old}, location, "shop")
     with pytest.raises(Exception, match="made up"):
         save_snapshot(spark, {"first": new, "second": failing(new, "v")}, location, "shop")
 
     with pytest.raises(IncompleteSnapshotError):
         Snapshot(spark, location)
-    assert bag(Snapshot(spark, location, last_complete=True).read("first")) == bag(old)
-    assert Snapshot(spark, location, last_complete=True).superseded() == []
     with pytest.raises(ValueError):
         save_snapshot(spark, {"first": old}, location, "another", resume=True)
 
     finished = data_files(tmp_path / "first")
     manifest = save_snapshot(spark, {"first": new, "second": new}, location, "shop", resume=True)
-    assert bag(manifest) == bag([("first", 2, True), ("second", 2, False)])
+    described = ("parquet", "k STRING,v INT")
+    assert bag(manifest) == bag([("first", 2, True, *described), ("second", 2, False, *described)])
     assert data_files(tmp_path / "first") == finished
-    assert bag(Snapshot(spark, location).read("second")) == bag(new)
-    assert f"{location}/first/_version=00000001" in Snapshot(spark, location).superseded()
+    assert plainly(spark, f"{location}/second") == bag(new)
+    assert not (tmp_path / "dropped").exists()
+    kept = {Path(folder).parent.name for folder in stored.superseded(spark, location)}
+    assert kept == {"first", "second", "dropped", "manifest"}
 
 
 def test_resuming_a_complete_snapshot_takes_a_new_one(spark, tmp_path):
     save_snapshot(spark, {"only": spark.range(1)}, str(tmp_path), "shop")
     manifest = save_snapshot(spark, {"only": spark.range(3)}, str(tmp_path), "shop", resume=True)
-    assert bag(manifest) == bag([("only", 3, False)])
+    assert bag(manifest.select("relation", "n_rows", "reused")) == bag([("only", 3, False)])
 
 
 def test_cleaning_up_removes_just_the_scratch_folders_made_in_its_block(spark):

@@ -1,16 +1,15 @@
-"""Streaming results must not depend on batch boundaries, restarts, replayed batches or compaction."""
+"""Streaming results must not depend on batch boundaries, restarts or replayed batches."""
 
 import pyarrow.parquet as pq
 import pytest
 
-from snapdiff.sources import stored
 from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.schemas import SCHEMAS
 from snapdiff.streaming import sql
 from snapdiff.streaming.definitions import DefinitionStream
 from snapdiff.streaming.restores import OpenFailureStream, ProgressStream
 from snapdiff.streaming.rows import CopyStream, DriftStream
-from tests.support import bag, duck, frame, named
+from tests.support import JUNE, arrow_table, bag, data_files, duck, frame, named, spark_settings
 
 JOBS = {
     "definitions": ("ddl_captures", DefinitionStream, (), "read", sql.STREAM_DEFINITION_BACKUP),
@@ -30,8 +29,7 @@ def forget_last_commit(location):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_the_result_is_current_after_every_restart(spark, awkward_tables, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
+def test_the_result_is_current_after_every_restart(spark, awkward_tables, tmp_path, name):
     relation, job_class, arguments, result, statement = JOBS[name]
     rows = pq.read_table(f"{awkward_tables}/{relation}.parquet")
     inbox, location = tmp_path / "in" / f"{relation}.parquet", tmp_path / "job"
@@ -49,19 +47,40 @@ def test_the_result_is_current_after_every_restart(spark, awkward_tables, tmp_pa
         forget_last_commit(location)
 
 
-def test_drift_survives_a_stop_between_its_report_and_its_ledger(spark, tmp_path, monkeypatch):
-    def batch(catalog):
-        return frame(spark, SCHEMAS["table_rows"], [named(f"{catalog}.s.t", id=1)] * 2)
+def arrive(folder, number, rows):
+    (folder / "table_rows.parquet").mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(SCHEMAS["table_rows"], rows), folder / "table_rows.parquet" / f"{number}.parquet")
 
-    def stop_at_the_ledger(table, rows, **notes):
-        if table.path.endswith("ledger"):
-            raise InterruptedError
-        return append(table, rows, **notes)
 
-    job, append = DriftStream(spark, str(tmp_path), "a", "b"), stored.StoredTable.append
-    for batch_id, catalog in enumerate("ab"):
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(stored.StoredTable, "append", stop_at_the_ledger)
-            job.add_batch(batch(catalog), batch_id)
-        job.add_batch(batch(catalog), batch_id)
-    assert bag(job.read()) == bag([("s", "t", 2, 2, 0, 0, "PASSED")])
+def test_a_replayed_batch_moves_the_drift_report_once(spark, tmp_path):
+    stream = Metastore(spark, f"{tmp_path}/in").stream("table_rows")
+    job = DriftStream(spark, f"{tmp_path}/job", "a", "b")
+    # Without this, the last batch would be one that only expires state, and no rows would be replayed.
+    with spark_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": False}):
+        for catalog, figures in (("a", (2, 0, 2, 0, "ERROR")), ("b", (2, 2, 0, 0, "PASSED"))):
+            arrive(tmp_path / "in", catalog, [named(f"{catalog}.s.t", id=1)] * 2)
+            job.catch_up(stream)
+            forget_last_commit(tmp_path / "job")
+            assert bag(job.catch_up(stream)) == bag([("s", "t", *figures)])
+
+
+def test_a_copied_batch_has_few_files_per_partition_however_many_arrive(spark, tmp_path):
+    for number in range(16):
+        arrive(tmp_path / "in", number, [named("a.s.t", id=number, year=2024, month=month) for month in (1, 2, 3)])
+    job = CopyStream(spark, f"{tmp_path}/job", "a", files_per_partition=2)
+    assert job.catch_up(Metastore(spark, f"{tmp_path}/in").stream("table_rows")).count() == 48
+    assert len(data_files(tmp_path / "job" / "rows")) <= 6
+
+
+def test_a_batch_of_failures_reads_only_its_own_buckets_of_the_journal(spark, tmp_path):
+    def log(tables, statement_id, error):
+        sent = {"statement_type": "CREATE_TABLE", "started_at": JUNE, "statement_id": statement_id, "error": error}
+        return frame(spark, SCHEMAS["statement_log"], [named(f"c.s.t{table}", **sent) for table in tables])
+
+    job = OpenFailureStream(spark, str(tmp_path), buckets=4)
+    job.add_batch(log(range(30), 1, "refused"))
+    for file in data_files(tmp_path / "journal"):
+        if "t0" not in pq.ParquetFile(file).read()["table_name"].to_pylist():
+            file.write_text("corruption made up for the test")
+    job.add_batch(log([0], 2, None))
+    assert bag(job.read().select("table_name")) == bag((f"t{table}",) for table in range(1, 30))
