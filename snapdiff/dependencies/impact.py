@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from snapdiff.backup.captures import latest_captures
 from snapdiff.dependencies.links import all_links, as_node, full_name, internal_links, user_objects, view_links
 from snapdiff.functions.predicates import in_user_schema
+from snapdiff.operators.dependents import count_dependents
 from snapdiff.operators.joins import exclude, flag_present, lookup
-from snapdiff.operators.paths import nearest, reachable
+from snapdiff.operators.paths import nearest, reachable, reached_from
 from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog, Relations
 
@@ -21,19 +22,11 @@ def blocked_by_missing_definitions(catalog: Catalog) -> DataFrame:
     defined = latest_captures(catalog.captures).where("defined").select(as_node())
     undefined = materialize(exclude(user_objects(catalog), defined, ["node"]).toDF("target"), "undefined")
     links = internal_links(catalog)
-    blocked = (
-        reachable(links, _one_hop(lookup(links, undefined, ["target"], "semi")))
-        .where("node <> target")
-        .groupBy("target")
-        .agg(
-            F.count_if(F.col("hops") == 1).alias("n_direct"),
-            F.count("*").alias("n_blocked"),
-            F.max("hops").cast("int").alias("max_distance"),
-        )
-    )
+    direct = links.groupBy("target").agg(F.count("*").alias("n_direct"))
     return (
-        undefined.join(blocked, "target", "left")
-        .select("target.table_schema", "target.table_name", "n_direct", "n_blocked", "max_distance")
+        undefined.join(direct, "target", "left")
+        .join(count_dependents(links, undefined), "target", "left")
+        .selectExpr("target.table_schema", "target.table_name", "n_direct", "n_dependents AS n_blocked", "max_distance")
         .fillna(0)
     )
 
@@ -42,8 +35,12 @@ def view_bases(metastore: Relations, source: str, replica: str) -> DataFrame:
     """The tables that each of the source's views finally reads, how deep, and whether a restored view finds them."""
     views = metastore.views.select(as_node().alias("target"))
     reads = materialize(flag_present(view_links(metastore.views), views, ["target"], "is_view"), "reads")
-    bases = reachable(reads.where("is_view"), _one_hop(reads.where("NOT is_view")))
-    bases = bases.where((F.col("node.table_catalog") == source) & in_user_schema("node.table_schema"))
+    is_wanted = (F.col("node.table_catalog") == source) & in_user_schema("node.table_schema")
+    own, foreign = reads.where(is_wanted), reads.where(~is_wanted)
+    # Of all other views, only those that the source's views lead to are resolved.
+    entries = own.where("is_view").selectExpr("target AS node").where(~is_wanted)
+    reads = own.unionByName(lookup(foreign, reached_from(foreign.where("is_view"), entries), ["node"], "semi"))
+    bases = reachable(reads.where("is_view"), _one_hop(reads.where("NOT is_view"))).where(is_wanted)
 
     home = F.col("target.table_catalog")
     after_restore = F.col("target").withField("table_catalog", F.when(home == source, replica).otherwise(home))

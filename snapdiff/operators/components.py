@@ -24,6 +24,12 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that starts a link has no other, so that there is nothing left to merge."""
+    ends = links.selectExpr("stack(2, node, true, target, false) AS (node, starts)")
+    return ends.groupBy("node").agg(F.expr("any(starts) AND count(*) > 1 AS joins")).where("joins").isEmpty()
+
+
 def _members(stars: DataFrame) -> DataFrame:
     """Turn links that all lead to the centre of their component into a list of members, the centres included."""
     centres = stars.selectExpr("target AS node", "target AS component").distinct()
@@ -39,10 +45,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     loop = LoopState("components")
     links = links.where("node <> target").selectExpr("greatest(node, target) AS node", "least(node, target) AS target")
-    links, counts = loop.save(links, moved=F.count("*"))
-    while counts["moved"]:
+    links, _ = loop.save(links)
+    done = _are_stars(links)
+    while not done:
         stars = _small_star(_large_star(links)).groupBy("node", "target").agg(F.bool_or("moved").alias("moved"))
         links, counts = loop.save(stars, moved=F.count_if("moved"))
+        done = not counts["moved"]
     return _members(links)
 
 

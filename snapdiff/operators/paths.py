@@ -7,16 +7,20 @@ without links has delivered all it can and is dropped. So a chain of n links tak
 the number of links never grows. The state of each pass is written to shared storage.
 """
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.operators.joins import lookup
-from snapdiff.scratch import LoopState
+from snapdiff.scratch import LoopState, ShrinkingState, materialize
 
 # Links on a cycle double in length with every pass. No real chain is this long, and the bound prevents overflow.
 _ENDLESS = 1 << 40
+_STEPWISE_PASSES = 5
+
+
+def reverse(links: DataFrame) -> DataFrame:
+    """The same links, pointing the other way."""
+    return links.selectExpr("target AS node", "node AS target")
 
 
 def _exits(links: DataFrame) -> DataFrame:
@@ -46,11 +50,7 @@ def _one_pass(state: DataFrame, keep_all: bool) -> DataFrame:
         lookup(crossing, offers, ["via"], "inner")
         .where("is_link OR fresh OR moved")
         .selectExpr(
-            "node",
-            "target",
-            f"greatest(-{_ENDLESS}, least(length + hops, {_ENDLESS})) AS hops",
-            "is_link",
-            "fresh OR NOT is_link AS fresh",
+            "node", "target", f"least(length + hops, {_ENDLESS}) AS hops", "is_link", "fresh OR NOT is_link AS fresh"
         )
     )
     candidates = labels.withColumn("fresh", F.lit(False)).unionByName(carried)
@@ -61,52 +61,98 @@ def _one_pass(state: DataFrame, keep_all: bool) -> DataFrame:
     return best.select("node", "best.target", "best.hops", "is_link", "best.fresh")
 
 
-def _passes(links: DataFrame, labels: DataFrame, length: int, keep_all: bool) -> Iterator[tuple[DataFrame, dict]]:
-    """The state after each pass, with its numbers of `links` and of `improved` labels."""
+def _shortest(links: DataFrame, labels: DataFrame, length: Column | int, keep_all: bool) -> DataFrame:
     state = (
-        links.selectExpr("node", "target", f"{length}L AS hops", "true AS is_link")
+        links.select("node", "target", F.lit(length).cast("bigint").alias("hops"), F.lit(True).alias("is_link"))
         .unionByName(labels.selectExpr("node", "target", "bigint(hops) AS hops", "false AS is_link"))
         .withColumn("fresh", F.lit(True))
     )
     loop = LoopState("paths")
     metrics = {"links": F.count_if("is_link"), "improved": F.expr("count_if(fresh AND NOT is_link)")}
-    state, _ = loop.save(state, **metrics)
-    while True:
+    state, counts = loop.save(state, **metrics)
+    while counts["links"] and counts["improved"]:
         state, counts = loop.save(_one_pass(state, keep_all), **metrics)
-        yield state, counts
-
+    return state.where("NOT is_link").select("node", "target", "hops")
 
-def _shortest(links: DataFrame, labels: DataFrame, length: int, keep_all: bool) -> DataFrame:
-    passes = _passes(links, labels, length, keep_all)
-    settled = next(state for state, counts in passes if not (counts["links"] and counts["improved"]))
-    return settled.where("NOT is_link").select("node", "target", "hops")
 
-
-def reachable(links: DataFrame, labels: DataFrame) -> DataFrame:
+def reachable(links: DataFrame, labels: DataFrame, link_length: Column | int = 1) -> DataFrame:
     """Every labelled target that each node can reach, with the fewest `hops`.
 
-    `labels` (`node`, `target`, `hops`) are the known last stretches; each link before them adds one hop.
+    `labels` (`node`, `target`, `hops`) are the known last stretches, each once; a link before them adds its length.
     """
-    return _shortest(links, labels, length=1, keep_all=True)
+    return _shortest(links, labels, link_length, keep_all=True)
 
 
 def nearest(links: DataFrame, labels: DataFrame, link_length: int = 1) -> DataFrame:
     """Like `reachable`, but only each node's closest target; of several, the smallest."""
-    return _shortest(links, labels, link_length, keep_all=False)
+    closest = labels.groupBy("node").agg(F.expr("min(struct(hops, target)) AS best")).select("node", "best.*")
+    return _shortest(links, closest, link_length, keep_all=False)
+
+
+def reached_from(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each `node` that is one of the `starts` or can be reached from one.
+
+    The first steps go link by link and write only what they reach. If that does not end soon, the rest is left to
+    a search that shortens all chains.
+    """
+    loop, seen = LoopState("reached"), starts.selectExpr("node", "true AS fresh")
+    for _ in range(_STEPWISE_PASSES):
+        seen, counts = loop.save(seen.groupBy("node").agg(F.every("fresh").alias("fresh")), fresh=F.count_if("fresh"))
+        if not counts["fresh"]:
+            return seen.select("node")
+        onward = lookup(links, seen.where("fresh").select("node"), ["node"], "semi")
+        seen = seen.selectExpr("node", "false AS fresh").union(onward.selectExpr("target", "true"))
+    return nearest(reverse(links), seen.selectExpr("node", "node AS target", "0 AS hops")).select("node")
+
+
+def _per_node(state: DataFrame) -> DataFrame:
+    """Per node, its longest `finished` chain, and the lowest and highest target and the length of its open links."""
+    return state.groupBy("node").agg(
+        F.expr("max(hops) FILTER (WHERE target IS NULL) AS finished"),
+        F.min("target").alias("low"),
+        F.max("target").alias("high"),
+        F.expr("max(hops) FILTER (WHERE target IS NOT NULL) AS onward"),
+    )
+
+
+def _follow_links(state: DataFrame, skip_ahead: bool) -> DataFrame:
+    """Finish the links to nodes that have no open link left; with `skip_ahead`, pass through nodes that have one.
+
+    A row with a null target is a finished chain of so many hops.
+    """
+    ahead = _per_node(state).withColumnRenamed("node", "target")
+    through = "low = high" if skip_ahead else "false"
+    followed = lookup(state.where("target IS NOT NULL"), ahead, ["target"]).selectExpr(
+        "node",
+        f"""stack(2,
+            NULL, if(low IS NULL OR {through}, hops + coalesce(finished, 0), NULL),
+            if({through}, low, target), if(low IS NULL, NULL, hops + if({through}, onward, 0))) AS (target, hops)""",
+    )
+    chains = followed.where("hops IS NOT NULL").unionByName(state.where("target IS NULL"))
+    return chains.groupBy("node", "target").agg(F.least(F.max("hops"), F.lit(_ENDLESS)).alias("hops"))
+
+
+def _two_levels(state: DataFrame) -> DataFrame:
+    """Settle at least two more levels. Nodes that nothing waits for any more are marked `done`."""
+    state = _follow_links(state, skip_ahead=True)
+    waiting = state.groupBy("node").agg(F.expr("count(target) = 0 AS done"))
+    return lookup(_follow_links(state, skip_ahead=False), waiting, ["node"], "inner")
 
 
 def levels(links: DataFrame, up_to: int | None = None) -> DataFrame:
     """The length of the longest chain from each node that has links, as `level`.
 
     It is null if the node reaches a cycle, or if the chain is longer than `up_to`, which saves the later passes.
+    A settled node leaves the state, so later passes neither shuffle nor write it.
     """
-    # With links of length -1, the fewest hops belong to the longest chain.
-    labels = links.selectExpr("node", "target", "-1 AS hops")
-    remaining = None
-    for done, (state, counts) in enumerate(_passes(links, labels, length=-1, keep_all=False), start=1):
-        # Each pass settles at least one level. One that drops no link shows that all the rest lead to cycles.
-        if counts["links"] in (0, remaining) or (up_to is not None and done >= up_to):
+    state = materialize(links.selectExpr("node", "target", "1L AS hops"), "chains")
+    loop, remaining, settled_levels = ShrinkingState(state, "levels"), None, 0
+    while True:
+        state, counts = loop.save(_two_levels(state), links=F.count("target"))
+        settled_levels += 2
+        # A pass that drops no link shows that all the rest lead to cycles.
+        if counts["links"] in (0, remaining) or (up_to is not None and settled_levels >= up_to):
             break
         remaining = counts["links"]
-    found = state.groupBy("node").agg(F.expr("int(if(any(is_link), NULL, -min(hops))) AS level"))
-    return found if up_to is None else found.withColumn("level", F.when(F.col("level") <= up_to, F.col("level")))
+    level = F.when(F.isnull("low") & (F.col("finished") <= (_ENDLESS if up_to is None else up_to)), F.col("finished"))
+    return _per_node(state.unionByName(loop.done())).select("node", level.cast("int").alias("level"))

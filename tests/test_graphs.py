@@ -5,12 +5,15 @@ from collections import defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
+from snapdiff.dependencies.impact import blocked_by_missing_definitions, view_bases
 from snapdiff.operators import paths
 from snapdiff.operators.combine import run_together
 from snapdiff.operators.components import connected_components, strong_components
-from snapdiff.scratch import LoopState
-from tests.support import bag, frame
+from snapdiff.operators.dependents import count_dependents
+from snapdiff.scratch import LoopState, ShrinkingState
+from tests.support import bag, frame, metastore, named
 
 
 def mixed_graph(seed):
@@ -56,13 +59,16 @@ def links(request):
 def results(spark, links):
     """The rows of every search. They run side by side, since one alone is too small to keep Spark busy."""
     graph = frame(spark, "node int, target int", links)
-    labels = graph.where("target % 5 = 0").selectExpr("*", "1 AS hops")
+    labels = graph.where("target % 5 = 0").selectExpr("*", "1 AS hops").distinct()
+    wanted = graph.select("target").where("target % 3 > 0").distinct()
     searches = {
         "reachable": lambda: paths.reachable(graph, labels),
         "nearest": lambda: paths.nearest(graph, labels),
         "levels": lambda: paths.levels(graph),
         "levels up to 0": lambda: paths.levels(graph, up_to=0),
         "levels up to 4": lambda: paths.levels(graph, up_to=4),
+        "reached": lambda: paths.reached_from(graph, graph.select("node").where("node % 50 = 0")),
+        "dependents": lambda: count_dependents(graph.distinct(), wanted),
         "connected": lambda: connected_components(graph),
         "strong": lambda: strong_components(graph),
     }
@@ -79,6 +85,19 @@ def test_reachable_and_nearest_targets(results, links):
     assert bag(results["nearest"]) == bag(closest)
 
 
+def test_nodes_reached_from_some_starts(results, links):
+    reached = {other for node, found in distances(links).items() if node % 50 == 0 for other in (node, *found)}
+    assert bag(results["reached"]) == bag((node,) for node in reached)
+
+
+def test_dependents_are_counted_once_each(results, links):
+    hops_to = defaultdict(list)
+    for node, found in distances(links).items():
+        for target in found.keys() - {node}:
+            hops_to[target].append(found[target])
+    assert bag(results["dependents"]) == bag((t, len(hops), max(hops)) for t, hops in hops_to.items() if t % 3)
+
+
 def test_levels_are_longest_chains_and_null_before_cycles(results, links):
     neighbours, reached = neighbours_of(links), distances(links)
     on_cycle = {node for node, found in reached.items() if node in found}
@@ -108,10 +127,54 @@ def test_strong_components(results, links):
     assert sorted(map(sorted, members.values())) == sorted(sorted(group) for group in groups if len(group) > 1)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The number of rows that each pass of any loop has written."""
+    sizes = []
+
+    def counting(save):
+        def save_and_count(loop, rows, **metrics):
+            state, measured = save(loop, rows, all_rows=F.count("*"), **metrics)
+            sizes.append(measured["all_rows"])
+            return state, measured
+
+        return save_and_count
+
+    for kind in (LoopState, ShrinkingState):
+        monkeypatch.setattr(kind, "save", counting(kind.save))
+    return sizes
+
+
 @pytest.mark.parametrize("search", [paths.levels, connected_components])
-def test_a_long_chain_takes_logarithmically_many_passes(spark, monkeypatch, search):
-    saves, save = [], LoopState.save
-    monkeypatch.setattr(LoopState, "save", lambda *args, **metrics: saves.append(1) or save(*args, **metrics))
+def test_a_long_chain_takes_logarithmically_many_passes(spark, written, search):
     result = dict(search(spark.range(3000).selectExpr("id + 1 AS node", "id AS target")).collect())
     assert result[3000] == (3000 if search is paths.levels else 0)
-    assert len(saves) <= 16
+    assert len(written) <= 16
+
+
+def test_settled_nodes_are_not_written_again_and_a_pass_takes_several_levels(spark, written):
+    ladder = [(n, n - step) for n in range(2, 22) for step in (1, 2)]
+    shallow = [(n, 0) for n in range(100, 1100)]
+    result = dict(paths.levels(frame(spark, "node int, target int", ladder + shallow)).collect())
+    assert (result[21], result[100], len(result)) == (20, 1, 1020)
+    assert len(written) <= 10 and max(written[1:]) < 100
+
+
+def chain_of_views(catalog, length, base):
+    reads = [base, *(f"{catalog}.s.v{n}" for n in range(length - 1))]
+    return [named(f"{catalog}.s.v{n}", view_definition=f"FROM {read} JOIN far.s.t{n}") for n, read in enumerate(reads)]
+
+
+def test_a_chain_of_undefined_views_is_counted_without_its_pairs(spark, tmp_path, written):
+    views = chain_of_views("c", 1000, "far.s.base")
+    store = metastore(spark, tmp_path, meta_tables=views, meta_views=views)
+    blocked = blocked_by_missing_definitions(store.catalog("c"))
+    assert bag(blocked) == bag(("s", f"v{n}", int(n < 999), 999 - n, 999 - n) for n in range(1000))
+    assert max(written) <= 2000
+
+
+def test_views_that_the_source_does_not_read_are_not_resolved(spark, tmp_path, written):
+    views = chain_of_views("other", 1000, "far.s.base") + chain_of_views("c", 1, "other.s.v1")
+    bases = view_bases(metastore(spark, tmp_path, meta_views=views), "c", "new").select("base_name", "depth")
+    assert bag(bases) == bag([("far.s.t0", 1), ("far.s.t1", 2), ("far.s.base", 3)])
+    assert max(written) < 20
