@@ -26,7 +26,7 @@ def attribute_changes(source: Catalog, replica: Catalog) -> DataFrame:
 
 def property_changes(source: Catalog, replica: Catalog) -> DataFrame:
     """The properties that were 'LOST', 'ADDED' or 'CHANGED', for the tables fully described on both sides."""
-    sides = (property_lists(side.descriptions).drop("table_catalog") for side in (source, replica))
+    sides = (property_lists(side.descriptions).select(*TABLE, "properties") for side in (source, replica))
     entries = F.split(F.regexp_replace("properties", r"\A\[|\]\z", ""), ",")
     return (
         side_by_side(*sides, TABLE, "inner")

@@ -22,6 +22,8 @@ _FOREIGN_KEY = (
     rf"(?:CONSTRAINT\s++{_NAME}\s++)?FOREIGN\s++KEY\s*+{_NAME_LIST}"
     rf"\s*+REFERENCES\s++{_NAME}(?:\s*+{_NAME_LIST})?(?:\s++[A-Z]++)*+"
 )
+_PROPERTIES = rf"TBLPROPERTIES\s*+\((?:{_QUOTED}|[^()])*+\)"
+_LEVEL = rf"(?:(?:{_BACKTICKED})++|[\p{{L}}\p{{N}}_]++)"
 # Every line end that Unicode text can hold.
 _LINE_END = r"(?:\r\n|[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}])"
 
@@ -92,10 +94,24 @@ def _without_clause(ddl: Column, clause: str) -> Column:
     return F.regexp_replace(ddl, _as_sql(rf"(?<![\w.]){clause}\s*+"), "$1")
 
 
-def rewrite_table_safely(ddl: Column, source: str, target: str) -> Column:
+def rewrite_table_safely(ddl: Column, source: str, target: str, keep_properties: bool = False) -> Column:
     """The edits of `rewrite_table_literally`, made only where the words are SQL and not part of a text or name."""
     repeatable = if_not_exists(retarget_outside_quotes(ddl, source, target), "TABLE")
-    return _without_clause(repeatable, rf"TBLPROPERTIES\s*+\((?:{_QUOTED}|[^()])*+\)")
+    return repeatable if keep_properties else _without_clause(repeatable, _PROPERTIES)
+
+
+def table_properties(ddl: Column) -> Column:
+    """The `'key' = 'value'` entries of a definition's TBLPROPERTIES clause, as structs of `key` and `value`."""
+    clause = F.array_join(F.regexp_extract_all(ddl, F.lit(_as_sql(rf"(?<![\w.])({_PROPERTIES})")), 2), "")
+    entry = rf"(?s)({_QUOTED})\s*+=\s*+({_QUOTED})"
+
+    def unquoted(text: Column, group: int) -> Column:
+        return F.regexp_replace(F.regexp_extract(text, entry, group), r"(?s)\\(.)|'", "$1")
+
+    return F.transform(
+        F.regexp_extract_all(clause, F.lit(entry), 0),
+        lambda text: F.struct(unquoted(text, 1).alias("key"), unquoted(text, 2).alias("value")),
+    )
 
 
 def without_location_clause(ddl: Column) -> Column:
@@ -142,6 +158,13 @@ def names_read(query: Column) -> Column:
     return F.array_distinct(F.transform(names, ascii_lower))
 
 
+def names_needed(statement: Column) -> Column:
+    """The three-level names that a statement reads or references outside quoted text, unquoted and in lower case."""
+    pattern = _as_sql(rf"(?<![\w.])(?:from|join|references)\s++({_LEVEL}\.{_LEVEL}\.{_LEVEL})")
+    names = F.array_remove(F.regexp_extract_all(statement, F.lit(pattern), 2), "")
+    return F.array_distinct(F.transform(names, lambda name: F.lower(F.regexp_replace(name, "`(`?)", "$1"))))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -2,26 +2,34 @@
 
 The standard restore creates external tables only, each with its foreign keys, and relies on retries to get them
 in order; it loses long chains and cycles. Here tables are created without their keys, which are added once all
-tables exist. Views follow in waves, each of which reads only earlier ones.
+tables exist. Views follow in waves, each of which reads only earlier ones. A statement that needs an object of the
+new catalog which the script does not create is held back, with the reason.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.backup.captures import restorable_tables
+from snapdiff.backup.captures import managed_tables_with_ddl, restorable_tables
 from snapdiff.backup.catalog import open_backup
-from snapdiff.dependencies.links import view_links
-from snapdiff.functions.definitions import foreign_key_clauses, without_foreign_keys
+from snapdiff.dependencies.links import full_name, view_links
+from snapdiff.functions.definitions import (
+    foreign_key_clauses,
+    names_needed,
+    retarget_outside_quotes,
+    without_foreign_keys,
+)
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.functions.statements import set_owner, text
-from snapdiff.model import OBJECT, TABLE
+from snapdiff.model import DEFAULT_SCHEMA, INFORMATION_SCHEMA, TABLE
 from snapdiff.operators.combine import union_all, union_named
-from snapdiff.operators.joins import exclude
-from snapdiff.operators.paths import levels
+from snapdiff.operators.joins import exclude, flag_present
+from snapdiff.operators.paths import levels, nearest
 from snapdiff.plans.grants import grant_statements
 from snapdiff.plans.managed import clone_statements
 from snapdiff.plans.restore import NAMESPACE_STEPS, namespace_owners, namespace_statements, unscriptable_tables
-from snapdiff.plans.script import SUBJECT, Step, Target, about_tables, save_script, step_number
+from snapdiff.plans.script import SUBJECT, Step, Target, about_schemas, about_tables, save_script, step_number
 from snapdiff.plans.views import view_statements
 from snapdiff.scratch import materialize
 from snapdiff.sources.metastore import Catalog
@@ -38,49 +46,103 @@ STEPS = [
 ]
 
 
+def _key_statements(ddl: Column, target: Target) -> Column:
+    return F.transform(foreign_key_clauses(ddl), lambda key: text("ALTER TABLE ", target.sql_name(), " ADD ", key))
+
+
 def tables_then_keys(source: Catalog, target: Target) -> DataFrame:
     """Per restorable table, a 'CREATE' statement without foreign keys and an 'ADD_KEY' statement for each key."""
     defined = about_tables(restorable_tables(source)).withColumn("ddl", target.create_table(F.col("ddl"), source.name))
-    add_keys = F.transform(
-        foreign_key_clauses(F.col("ddl")), lambda clause: text("ALTER TABLE ", target.sql_name(), " ADD ", clause)
-    )
-    statements = F.array_prepend(add_keys, without_foreign_keys(F.col("ddl")))
+    statements = F.array_prepend(_key_statements(F.col("ddl"), target), without_foreign_keys(F.col("ddl")))
     return defined.select(*SUBJECT, F.posexplode(statements).alias("position", "statement")).selectExpr(
         *SUBJECT, "if(position = 0, 'CREATE', 'ADD_KEY') AS action", "statement"
     )
 
 
-def _clones(source: Catalog, target: Target, managed_root: str) -> DataFrame:
-    clones = clone_statements(source, managed_root, target).where("clone_statement IS NOT NULL")
-    return about_tables(clones).selectExpr(*SUBJECT, "'CLONE' AS action", "clone_statement AS statement")
+def _objects_and_keys(source: Catalog, target: Target, managed_root: str) -> DataFrame:
+    """The statements for every table, key and view that has a definition or a folder, whatever else it needs."""
+    clones = clone_statements(source, managed_root, target).withColumnRenamed("clone_statement", "statement")
+    # A clone has its source's data and properties, but not its keys.
+    keys = _key_statements(retarget_outside_quotes(F.col("ddl"), source.name, target.catalog), target)
+    by_action = {
+        "CLONE": about_tables(clones),
+        "ADD_KEY": about_tables(managed_tables_with_ddl(source)).withColumn("statement", F.explode(keys)),
+        "CREATE_VIEW": about_tables(view_statements(source, target.catalog, spare_quoted=True)),
+    }
+    others = union_named({action: rows.select(*SUBJECT, "statement") for action, rows in by_action.items()}, "action")
+    tables = tables_then_keys(source, replace(target, keep_properties=True))
+    return tables.unionByName(others.where("statement IS NOT NULL"))
+
+
+def _listed_reads(source: Catalog, target: Target) -> DataFrame:
+    """What the catalog says its views read within it, by their new names. A captured text may be hard to read."""
+    ends = {end: F.col(end).withField("table_catalog", F.lit(target.catalog)) for end in ("node", "target")}
+    renamed = view_links(source.views).where("target.table_catalog = node.table_catalog").withColumns(ends)
+    return renamed.select(*(F.lower(full_name(end)).alias(end) for end in ends))
+
+
+def _with_prerequisites(statements: DataFrame, source: Catalog, target: Target) -> DataFrame:
+    """Give views their `wave`, and an `error` to each view and key that needs an object which will not exist."""
+    name = F.lower(target.object_name())
+    # Other statements can wait for an object by its name. Nothing waits for a key.
+    node = F.when(F.col("action") == "ADD_KEY", F.col("statement")).otherwise(name)
+    statements = materialize(statements.withColumn("node", node), "restored-objects")
+    catalog, needed = f"{target.catalog.lower()}.", F.col("target")
+    needs = (
+        statements.where("action IN ('ADD_KEY', 'CREATE_VIEW')")
+        .withColumn("own_table", F.when(F.col("action") == "ADD_KEY", F.array(name)).otherwise(F.array()))
+        .select("node", F.explode(F.concat("own_table", names_needed(F.col("statement")))).alias("target"))
+        .where(needed.startswith(catalog) & ~needed.startswith(f"{catalog}{INFORMATION_SCHEMA}."))
+    )
+    needs = materialize(flag_present(needs, statements.selectExpr("node AS target"), ["target"], "is_created"), "needs")
+    lacking = nearest(needs, needs.where("NOT is_created").withColumn("hops", F.lit(1))).drop("hops")
+    depths = levels(needs.drop("is_created").union(_listed_reads(source, target)))
+    depths = depths.withColumn("endless", F.isnull("level"))
+    error = F.coalesce(
+        text("it needs ", needed, ", which is not restored"), F.when(F.col("endless"), "it reads a cycle of views")
+    )
+    wave = F.expr("if(action = 'CREATE_VIEW', level, NULL)")
+    checked = statements.join(lacking, "node", "left").join(depths, "node", "left")
+    return checked.select(*SUBJECT, "action", "statement", wave.alias("wave"), error.alias("error"))
 
 
-def _views_in_waves(source: Catalog, target: Target) -> DataFrame:
-    """The views with a definition. Those that read each other in a cycle, or read such a view, cannot be created."""
-    depths = levels(view_links(source.views)).selectExpr("node.*", "level", "level IS NULL AS endless")
-    views = view_statements(source, target.catalog, spare_quoted=True).join(depths, TABLE, "left")
-    return about_tables(views.where("statement IS NOT NULL AND endless IS NOT TRUE")).selectExpr(
-        *SUBJECT, "'CREATE_VIEW' AS action", "statement", "level AS wave"
-    )
+def _namespaces(source: Catalog, target: Target, created: DataFrame) -> DataFrame:
+    """The source's namespaces, and any schema that holds restored objects although the source does not list it."""
+    used = created.select("schema_name").where(F.col("schema_name") != DEFAULT_SCHEMA).distinct()
+    unlisted = about_schemas(exclude(used, source.schemata, ["schema_name"]))
+    statement = text("CREATE SCHEMA IF NOT EXISTS ", target.sql_name())
+    return union_all([namespace_statements(source, target), unlisted.withColumn("statement", statement)])
 
 
-def _owners(source: Catalog, target: Target, objects: DataFrame) -> DataFrame:
-    """The statements that hand the namespaces and the scripted objects back to their owners."""
-    created = objects.where("action <> 'ADD_KEY'").selectExpr(*SUBJECT, "action = 'CREATE_VIEW' AS is_view")
+def _owners(source: Catalog, target: Target, created: DataFrame) -> DataFrame:
+    """The statements that hand the namespaces and the restored objects back to their owners."""
+    objects = created.selectExpr(*SUBJECT, "action = 'CREATE_VIEW' AS is_view")
     owners = about_tables(source.tables).selectExpr(*SUBJECT, "table_owner AS owner")
-    owned = union_all([namespace_owners(source), created.join(owners, SUBJECT)]).where("owner IS NOT NULL")
+    owned = union_all([namespace_owners(source), objects.join(owners, SUBJECT)]).where("owner IS NOT NULL")
     statement = set_owner(F.expr("if(is_view, 'VIEW', object_type)"), target.sql_name(), F.col("owner"))
     return owned.select(*SUBJECT, F.col("owner").alias("principal"), statement.alias("statement"))
 
 
-def full_restore_script(source: Catalog, target: Target, managed_root: str) -> DataFrame:
-    """All statements in order of `step` and `wave`. Managed tables are cloned from under `managed_root`."""
-    objects = [tables_then_keys(source, target), _clones(source, target, managed_root), _views_in_waves(source, target)]
-    objects = materialize(union_all(objects), "restored-objects")
+def _grants(source: Catalog, target: Target, created: DataFrame) -> DataFrame:
+    """The source's grants, with an `error` where their object is neither restored nor part of any new catalog."""
+    grants = grant_statements(source, target).withColumnRenamed("grantee", "principal")
+    checked = flag_present(grants, created.select(target.object_name()).distinct(), ["object_name"], "is_created")
+    built_in = F.expr(
+        f"object_type = 'CATALOG' OR schema_name = '{INFORMATION_SCHEMA}' "
+        f"OR (object_type = 'SCHEMA' AND schema_name = '{DEFAULT_SCHEMA}')"
+    )
+    return checked.withColumn("error", F.when(~(F.col("is_created") | built_in), "its object is not restored"))
+
+
+def _all_statements(source: Catalog, target: Target, managed_root: str) -> DataFrame:
+    objects = _with_prerequisites(_objects_and_keys(source, target, managed_root), source, target)
+    objects = materialize(objects, "checked-objects")
+    created = objects.where("error IS NULL AND action <> 'ADD_KEY'")
+    namespaces = _namespaces(source, target, created)
     others = {
-        "CREATE": namespace_statements(source, target),
-        "SET_OWNER": _owners(source, target, objects),
-        "GRANT": grant_statements(source, target).withColumnRenamed("grantee", "principal"),
+        "CREATE": namespaces,
+        "SET_OWNER": _owners(source, target, created),
+        "GRANT": _grants(source, target, union_all([created, namespaces])),
     }
     return union_all([objects, union_named(others, "action")]).select(
         step_number(STEPS),
@@ -91,20 +153,26 @@ def full_restore_script(source: Catalog, target: Target, managed_root: str) -> D
         "principal",
         "privilege_type",
         "statement",
+        "error",
     )
 
 
-def unscripted_objects(backup: Catalog, script: DataFrame) -> DataFrame:
-    """The user objects of a saved backup that its full script does not create, with the reason as `error`."""
-    created = script.where("action IN ('CLONE', 'CREATE_VIEW')").selectExpr("schema_name AS table_schema", "table_name")
+def full_restore_script(source: Catalog, target: Target, managed_root: str) -> DataFrame:
+    """All statements that can run, by `step` and `wave`. Managed tables are cloned from under `managed_root`."""
+    return _all_statements(source, target, managed_root).where("error IS NULL").drop("error")
+
+
+def _without_statement(backup: Catalog, statements: DataFrame) -> DataFrame:
+    """The user objects of a saved backup for which no statement can be written, with the reason as `error`."""
     kind = F.col("table_type")
     reason = (
-        F.when(kind == "VIEW", "the view has no definition, or reads a cycle of views")
+        F.when(kind == "VIEW", "the view has no definition")
         .when(kind == "MANAGED", "the folder is unknown")
         .otherwise("a table of this type cannot be recreated from a backup")
     )
-    others = exclude(backup.tables.where(in_user_schema() & (kind != "EXTERNAL")), created, TABLE)
-    return unscriptable_tables(backup).union(others.select(*OBJECT, reason))
+    written = statements.where("action IN ('CLONE', 'CREATE_VIEW')")
+    others = exclude(backup.tables.where(in_user_schema() & (kind != "EXTERNAL")), written, TABLE)
+    return unscriptable_tables(backup).drop("table_catalog").union(others.select(*TABLE, reason))
 
 
 def plan_full_restore(
@@ -112,9 +180,10 @@ def plan_full_restore(
 ) -> DataFrame:
     """Script the full restore of a complete backup to `output/script`, and return the script as read back.
 
-    Every object that the script does not create is listed in `output/errors`.
+    `output/errors` lists every object that the script does not create, and every `statement` that it holds back.
     """
     backup = open_backup(spark, backup_location)
-    script = save_script(full_restore_script(backup, target, managed_root), f"{output}/script")
-    save(unscripted_objects(backup, script), f"{output}/errors")
-    return script
+    statements = _all_statements(backup, target, managed_root)
+    named = statements.withColumnRenamed("schema_name", "table_schema").select(*TABLE, "action", "statement", "error")
+    save(union_all([named.where("error IS NOT NULL"), _without_statement(backup, named)]), f"{output}/errors")
+    return save_script(statements.where("error IS NULL").drop("error"), f"{output}/script")

@@ -51,14 +51,16 @@ def restore_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """
     folder = new_folder(spark, "restore")
     backup_catalog(settings.open_source(spark, data_dir), f"{folder}/backup")
-    script = restore.plan_restore(spark, f"{folder}/backup", _literal_target(settings), f"{folder}/plan")
+    target = Target(settings.replica, settings.replica_managed_location)
+    script = restore.plan_restore(spark, f"{folder}/backup", target, f"{folder}/plan")
     return script.select("step", "object_name", "principal", "privilege_type", "statement")
 
 
 def full_restore_script(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Script a restore that also brings back managed tables and views, and needs no retries for foreign keys.
 
-    One row per statement, to be run by `step` and then by `wave`.
+    One row per statement, to be run by `step` and then by `wave`. Tables keep their properties. Views, keys and
+    grants that need an object which cannot be restored are left out.
     """
     target = Target(settings.replica, settings.replica_managed_location, test=False)
     source = settings.open_source(spark, data_dir)
@@ -82,7 +84,7 @@ def teardown_catalog(spark: SparkSession, data_dir: str, settings: Settings = DE
     A failed or trial restore is cleared away with it. Tables whose drop was refused before are first handed to the
     acting user. Nothing is executed.
     """
-    replica = Metastore(spark, data_dir).catalog(settings.replica)
+    _, replica = settings.open_both(spark, data_dir)
     script = teardown.plan_teardown(replica, settings.acting_user, new_folder(spark, "teardown"), literal=True)
     return script.select("step", "object_name", "statement")
 

@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapdiff.backup.captures import latest_captures
+from snapdiff.backup.descriptions import property_lists
 from snapdiff.drift.attributes import property_changes
+from snapdiff.functions.definitions import table_properties
 from snapdiff.functions.predicates import is_stored_table
 from snapdiff.functions.statements import backticked, set_owner, string_literal, text
 from snapdiff.model import TABLE
@@ -58,10 +61,23 @@ def _column_repairs(source: Catalog, replica: Catalog, table: Column) -> DataFra
 
 
 def _property_repairs(source: Catalog, replica: Catalog, table: Column) -> DataFrame:
-    name = string_literal(F.col("property"))
-    restore = text(" SET TBLPROPERTIES (", name, " = ", string_literal(F.col("old_value")), ")")
-    change = F.coalesce(restore, text(" UNSET TBLPROPERTIES IF EXISTS (", name, ")"))
-    return _scripted(property_changes(source, replica), {"PROPERTY": text("ALTER TABLE ", table, change)})
+    """Descriptions show which properties differ, but join them by commas and may be cut short.
+
+    So a value is set only as the source's captured definition has it, and only if the description agrees. A
+    property is unset only if the source's description is whole and its definition lacks the property too.
+    """
+    defined = latest_captures(source.captures).select(*TABLE, table_properties(F.col("ddl")).alias("defined"))
+    described = property_lists(source.descriptions).drop("table_catalog")
+    changes = property_changes(source, replica).join(described, TABLE).join(defined, TABLE)
+    key, name = F.col("property"), string_literal(F.col("property"))
+    value = F.try_element_at(F.filter("defined", lambda entry: entry.key == key), F.lit(-1))["value"]
+    listed = F.regexp_replace(F.coalesce("properties", F.lit("")), r"\A\[|\]\z", "")
+    agrees = text(",", listed, ",").contains(text(",", key, "=", value, ","))
+    is_surplus = F.isnull("old_value") & F.isnull(value) & F.isnotnull("defined") & F.col("is_whole")
+    change = F.when(agrees, text(" SET TBLPROPERTIES (", name, " = ", string_literal(value), ")")).when(
+        is_surplus, text(" UNSET TBLPROPERTIES IF EXISTS (", name, ")")
+    )
+    return _scripted(changes, {"PROPERTY": text("ALTER TABLE ", table, change)})
 
 
 def table_repairs(source: Catalog, replica: Catalog) -> DataFrame:

@@ -70,21 +70,6 @@ SELECT table_schema, table_name, {LITERAL_REWRITE} AS statement,
 FROM restorable
 """
 
-RESTORE_CATALOG = f"""
-SELECT if(step = 1, 1, 4) AS step, object_name, NULL::TEXT AS principal, NULL::TEXT AS privilege_type, statement
-FROM ({RESTORE_NAMESPACES})
-UNION ALL
-SELECT CASE object_type WHEN 'CATALOG' THEN 2 WHEN 'SCHEMA' THEN 5 ELSE 9 END, object_name, owner, NULL, statement
-FROM ({RESTORE_OWNERS})
-UNION ALL
-SELECT CASE object_type WHEN 'CATALOG' THEN 3 WHEN 'SCHEMA' THEN 6 ELSE 8 END,
-       object_name, grantee, privilege_type, statement
-FROM ({RESTORE_GRANTS})
-UNION ALL
-SELECT 7, 'depot_new.' || table_schema || '.' || table_name, NULL, NULL, test_statement
-FROM ({RESTORE_TABLE_DEFINITIONS})
-"""
-
 TEARDOWN_CATALOG = f"""
 WITH {COMMON}, doomed AS (
     SELECT *, 'depot_new.' || table_schema || '.' || table_name AS n FROM replica_objects WHERE table_type <> 'VIEW'
@@ -199,6 +184,12 @@ WITH {COMMON}, shared AS (
     SELECT object_name, t, {_ticked("column_name")} AS c, o, n
     FROM shared JOIN (FROM meta_columns WHERE table_catalog = 'depot') o USING (table_schema, table_name)
     LEFT JOIN (FROM meta_columns WHERE table_catalog = 'depot_new') n USING (table_schema, table_name, column_name)
+), evidence AS (
+    SELECT table_schema, table_name, regexp_extract(ddl, '(?s).*TBLPROPERTIES [(](.*)', 1) AS defined,
+           arg_max(col_name, line_no) <> '# Detailed Table Information' AS is_whole
+    FROM describe_rows JOIN latest USING (table_catalog, table_schema, table_name)
+    WHERE table_catalog = 'depot' AND col_name IN ('# Detailed Table Information', 'Owner', 'Table Properties')
+    GROUP BY ALL
 )
 SELECT 1 AS step, 'ADD_COLUMN' AS action, object_name,
        concat_ws(' ', 'ALTER TABLE', t, 'ADD COLUMN', c, o.full_data_type) AS statement
@@ -217,6 +208,9 @@ SELECT 4, 'PROPERTY', object_name, 'ALTER TABLE ' || t || if(
            ' UNSET TBLPROPERTIES IF EXISTS (' || {_quoted("property")} || ')',
            ' SET TBLPROPERTIES (' || {_quoted("property")} || ' = ' || {_quoted("old_value")} || ')')
 FROM shared JOIN ({TABLE_PROPERTY_CHANGES}) USING (table_schema, table_name)
+JOIN evidence USING (table_schema, table_name)
+WHERE if(change = 'ADDED', is_whole AND NOT contains(defined, {_quoted("property")} || ' = '),
+         contains(defined, {_quoted("property")} || ' = ' || {_quoted("old_value")}))
 UNION ALL
 SELECT 5, 'COMMENT', object_name, 'COMMENT ON TABLE ' || t || ' IS ' || coalesce({_quoted("was.comment")}, 'NULL')
 FROM shared WHERE was.comment IS DISTINCT FROM now.comment

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.statements import grant, set_owner, text
 from snapdiff.plans.script import Target, save_script
+from snapdiff.sources.database import quoted
 
 TRIAL_TABLE = "test_external_table"
 _COLUMNS = "id BIGINT, name STRING, age INT, year INT, month INT"
@@ -26,10 +27,6 @@ def governance_script(spark: SparkSession, catalog: str, schema: str, owner: str
     return subjects.select("step", target.object_name(), statement.alias("statement"))
 
 
-def _quoted(*levels: str) -> str:
-    return ".".join("`" + level.replace("`", "``") + "`" for level in levels)
-
-
 def _location_clause(path: str) -> str:
     return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -43,9 +40,9 @@ def prepare_trial_catalog(
     to `location/script` for the catalog's own SQL client.
     """
     spark = rows.sparkSession
-    table = _quoted(catalog, schema, TRIAL_TABLE)
+    table = quoted(catalog, schema, TRIAL_TABLE)
     save_script(governance_script(spark, catalog, schema, owner), f"{location}/script")
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(catalog, schema)} {_location_clause(f'{location}/managed')}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(catalog, schema)} {_location_clause(f'{location}/managed')}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({_COLUMNS}) USING parquet PARTITIONED BY (year, month) "
         + _location_clause(f"{location}/{TRIAL_TABLE}")

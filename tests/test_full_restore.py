@@ -80,7 +80,8 @@ def test_the_full_script_extends_the_standard_one_and_orders_its_views(spark, re
     folder = request.getfixturevalue(tables)
     full, standard = queries.full_restore_script(spark, folder), queries.restore_catalog(spark, folder)
     about = ["object_name", "principal", "privilege_type"]
-    assert bag(standard.select(about)) <= bag(full.select(about))
+    assert bag(standard.join(full, "object_name", "semi").select(about)) <= bag(full.select(about))
+    assert bag(standard.where("privilege_type IS NULL").select(about)) <= bag(full.select(about))
 
     waves = dict(full.where("action = 'CREATE_VIEW'").select("object_name", "wave").collect())
     for view, read in view_links(Metastore(spark, folder).catalog("depot").views).collect():
@@ -96,19 +97,99 @@ def test_every_object_is_either_scripted_or_listed_with_a_reason(spark, small_ta
 
     creations = script.where("action IN ('CREATE', 'CLONE', 'CREATE_VIEW') AND object_type = 'TABLE'")
     scripted = bag(creations.select("schema_name", "table_name"))
-    listed = bag(load(spark, f"{tmp_path}/errors").select("table_schema", "table_name"))
+    errors = load(spark, f"{tmp_path}/errors").where("action IS NULL OR action = 'CREATE_VIEW'")
+    listed = bag(errors.select("table_schema", "table_name"))
     objects = bag(source.tables.where("table_schema <> 'information_schema'").select("table_schema", "table_name"))
     assert listed and objects - scripted == listed
 
 
+def test_every_statement_needs_only_what_an_earlier_one_created(spark, medium_tables):
+    created = {"depot_new.default": (0, 0), "depot_new.information_schema": (0, 0)}
+    script = sorted(queries.full_restore_script(spark, medium_tables).collect(), key=lambda row: row[:2])
+    for row in script:
+        sql = re.sub(r"(?s)'(?:[^'\\]|\\.)*'", "", row.statement).replace("`", "").lower()
+        needed = re.findall(r"\b(?:from|join|references)\s+(depot_new\.[^\s(),]+)", sql)
+        name = row.object_name.lower()
+        if row.action in ("CREATE", "CLONE", "CREATE_VIEW"):
+            created[name] = row[:2]
+            name = name.rpartition(".")[0]
+        for other in filter(None, [name, *needed]):
+            assert ".information_schema." in other or created[other] < row[:2]
+
+
+def test_properties_and_managed_keys_come_back_and_what_cannot_work_is_held_back(spark, tmp_path):
+    keys = "FOREIGN KEY (a) REFERENCES c.s.t, FOREIGN KEY (a) REFERENCES c.s.gone, FOREIGN KEY (a) REFERENCES far.s.t"
+    ddls = {
+        "m": f"CREATE TABLE c.s.m (a INT, {keys})",
+        "low": "CREATE VIEW c.s.low AS FROM c.s.gone",
+        "high": "CREATE VIEW c.s.high AS FROM `c`.s.LOW",
+        "fine": "CREATE VIEW c.s.fine AS SELECT 'from c.s.gone' FROM far.s.t",
+    }
+    relations = external_tables({"c.s.t": "CREATE TABLE c.s.t (a INT) TBLPROPERTIES ('k' = 'v')"})
+    relations["meta_tables"].append(named("c.s.m", table_type="MANAGED", storage_sub_directory="m"))
+    relations["meta_views"] = [named(f"c.s.{name}") for name in ("low", "high", "fine")]
+    relations["ddl_captures"] += [named(f"c.s.{name}", capture_id=9, captured_at=JUNE, ddl=ddls[name]) for name in ddls]
+    relations["meta_privileges"] = [("c", "s", "gone", "TABLE", "bo", "SELECT", "ann", "NONE")]
+    backup_catalog(metastore(spark, tmp_path / "in", **relations).catalog("c"), f"{tmp_path}/backup")
+
+    script = plan_full_restore(spark, f"{tmp_path}/backup", Target("new"), "s3://managed/", str(tmp_path))
+    assert [row.statement for row in in_step_order(script).collect()] == [
+        "CREATE SCHEMA IF NOT EXISTS new.s",
+        "CREATE TABLE IF NOT EXISTS new.s.t (a INT) TBLPROPERTIES ('k' = 'v')",
+        "CREATE OR REPLACE TABLE new.s.m CLONE delta.`s3://managed/m`",
+        "ALTER TABLE new.s.m ADD FOREIGN KEY (a) REFERENCES far.s.t",
+        "ALTER TABLE new.s.m ADD FOREIGN KEY (a) REFERENCES new.s.t",
+        "CREATE VIEW IF NOT EXISTS new.s.fine AS SELECT 'from c.s.gone' FROM far.s.t",
+        "ALTER TABLE new.s.t SET OWNER to `ann`",
+    ]
+    lacking = "it needs new.s.gone, which is not restored"
+    assert bag(load(spark, f"{tmp_path}/errors").select("table_name", "action", "error")) == bag(
+        [
+            ("m", "ADD_KEY", lacking),
+            ("low", "CREATE_VIEW", lacking),
+            ("high", "CREATE_VIEW", lacking),
+            ("gone", "GRANT", "its object is not restored"),
+        ]
+    )
+
+
+def test_properties_are_repaired_only_on_sure_evidence(spark, tmp_path):
+    heading, kept = ("# Detailed Table Information", ""), ("Table Properties", "[k=1]")
+    # Per table: the source's definition and the last line of its description. The replica always has k=1.
+    cases = {
+        "cut_short": ("", ("Provider", "delta")),
+        "has_none": ("", ("Owner", "ann")),
+        "not_captured": (None, ("Owner", "ann")),
+        "stale_capture": ("TBLPROPERTIES ('k' = '2')", ("Table Properties", "[k=3]")),
+        "with_commas": ("TBLPROPERTIES ('k' = 'a,b=c')", ("Table Properties", "[k=a,b=c]")),
+    }
+    store = metastore(
+        spark,
+        tmp_path,
+        meta_tables=[named(f"{catalog}.s.{name}", table_type="MANAGED") for catalog in "cr" for name in cases],
+        ddl_captures=[named(f"c.s.{name}", capture_id=1, captured_at=JUNE, ddl=cases[name][0]) for name in cases],
+        describe_rows=[
+            named(f"{catalog}.s.{name}", line_no=n, col_name=label, data_type=value)
+            for name, (_, last) in cases.items()
+            for catalog in "cr"
+            for n, (label, value) in enumerate([("Owner", "string"), heading, last if catalog == "c" else kept])
+        ],
+    )
+    assert {row.statement for row in table_repairs(store.catalog("c"), store.catalog("r")).collect()} == {
+        "ALTER TABLE r.s.has_none UNSET TBLPROPERTIES IF EXISTS ('k')",
+        "ALTER TABLE r.s.with_commas SET TBLPROPERTIES ('k' = 'a,b=c')",
+    }
+
+
 def test_repair_statements_run_in_spark_and_restore_columns_and_properties(spark, tmp_path):
     spark.sql(f"CREATE SCHEMA repaired LOCATION '{tmp_path}/schema'")
     spark.sql("CREATE TABLE repaired.t (a INT, extra INT) USING parquet TBLPROPERTIES ('added' = '1')")
-    tables = {"c.repaired.t": ("b`c", "[tier=it's gold]"), "spark_catalog.repaired.t": ("extra", "[added=1]")}
+    tables = {"c.repaired.t": ("b`c", "[tier=it's a,b]"), "spark_catalog.repaired.t": ("extra", "[added=1]")}
     store = metastore(
         spark,
         tmp_path / "in",
         meta_tables=[named(name, table_type="MANAGED") for name in tables],
+        ddl_captures=[named("c.repaired.t", capture_id=1, captured_at=JUNE, ddl=r"TBLPROPERTIES ('tier'='it\'s a,b')")],
         meta_columns=[
             named(name, column_name=column, full_data_type="int", is_nullable="YES", column_default=default)
             for name, (own, _) in tables.items()
@@ -125,4 +206,4 @@ def test_repair_statements_run_in_spark_and_restore_columns_and_properties(spark
 
     spark.sql("INSERT INTO repaired.t (a) VALUES (1)")
     assert spark.table("repaired.t").first().asDict() == {"a": 1, "extra": None, "b`c": 7}
-    assert dict(spark.sql("SHOW TBLPROPERTIES repaired.t").collect()) == {"tier": "it's gold"}
+    assert dict(spark.sql("SHOW TBLPROPERTIES repaired.t").collect()) == {"tier": "it's a,b"}
