@@ -4,6 +4,7 @@ Predictors come from the source catalog alone, so a table can be scored before a
 learn from the tables created before a given time; the newer ones with a logged outcome show how good they are.
 """
 
+import warnings
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -31,6 +32,15 @@ _DEFAULT_MS = 1000.0
 _MAX_LOG_MS = 44.0
 
 
+class UnlearnedForecastWarning(UserWarning):
+    """The log has too little to learn from, so every table gets the same guess."""
+
+
+def _guessed(tables: DataFrame, name: str, value: float, reason: str) -> DataFrame:
+    warnings.warn(f"{reason}; {name} is a guess of {value:g} for every table", UnlearnedForecastWarning, stacklevel=3)
+    return tables.withColumns({name: F.lit(value), "learned": F.lit(False)})
+
+
 def _layout_predictors(source: Catalog) -> DataFrame:
     """Each table's format, width and number of partition columns."""
     widths = F.count("*").alias("n"), F.count("partition_index").alias("n_partitions")
@@ -93,12 +103,12 @@ def score_risks(source: Catalog, log: DataFrame, train_before: datetime) -> Data
     train = _to_learn_from(tables, train_before).withColumn("label", F.col("outcome").cast("double"))
     total, failures = train.agg(F.count("*"), F.count_if("outcome")).first()
     if failures in (0, total):
-        return tables.withColumn("risk", F.lit((failures + 1) / (total + 2)))
+        return _guessed(tables, "risk", (failures + 1) / (total + 2), f"{failures} of {total} creations failed")
     # A freshly fitted model holds on to the session, which cannot always be sent to tasks; a loaded one does not.
     model_path = new_folder(source.spark, "risk-model")
     LogisticRegression(maxIter=20, regParam=0.02, tol=1e-4).fit(train).save(model_path)
     scored = LogisticRegressionModel.load(model_path).transform(tables)
-    return scored.withColumn("risk", vector_to_array(F.col("probability"))[1])
+    return scored.withColumns({"risk": vector_to_array(F.col("probability"))[1], "learned": F.lit(True)})
 
 
 def score_durations(source: Catalog, log: DataFrame, train_before: datetime) -> DataFrame:
@@ -108,11 +118,11 @@ def score_durations(source: Catalog, log: DataFrame, train_before: datetime) ->
     tables = _with_features(_layout_predictors(source).join(outcomes, TABLE, "left"), ["data_source_format"], slots=256)
     train = _to_learn_from(tables, train_before)
     if train.isEmpty():
-        return tables.withColumn("predicted_ms", F.lit(_DEFAULT_MS))
+        return _guessed(tables, "predicted_ms", _DEFAULT_MS, "no creation was timed")
     # Width, format and partitioning multiply the time, so its logarithm is linear in them.
     model = LinearRegression(solver="normal", regParam=0.001).fit(train.withColumn("label", F.log("outcome")))
     predicted = F.expr(f"exp(greatest(0, least(prediction, {_MAX_LOG_MS})))")
-    return model.transform(tables).withColumn("predicted_ms", predicted)
+    return model.transform(tables).withColumns({"predicted_ms": predicted, "learned": F.lit(True)})
 
 
 def failure_risk(source: Catalog, log: DataFrame, train_before: datetime) -> DataFrame:
@@ -130,10 +140,11 @@ def duration_forecast(source: Catalog, log: DataFrame, train_before: datetime) -
 def recovery_estimate(source: Catalog, log: DataFrame, train_before: datetime = datetime.max) -> DataFrame:
     """What to expect from the first pass of a restore, per schema and, under a null schema, in total.
 
-    `expected_ms` is the time that one connection would need; several connections share it.
+    `expected_ms` is the time that one connection would need; several connections share it. `is_guess` is true if
+    the log had too little to learn either figure from.
     """
-    risks = score_risks(source, log, train_before).select(*TABLE, "risk")
-    durations = score_durations(source, log, train_before).select(*TABLE, "predicted_ms")
+    risks = score_risks(source, log, train_before).selectExpr(*TABLE, "risk", "learned AS risk_learned")
+    durations = score_durations(source, log, train_before).select(*TABLE, "predicted_ms", "learned")
     return (
         restorable_tables(source)
         .select(TABLE)
@@ -144,5 +155,6 @@ def recovery_estimate(source: Catalog, log: DataFrame, train_before: datetime =
             F.count("*").alias("n_tables"),
             F.sum("risk").alias("expected_failures"),
             F.sum("predicted_ms").alias("expected_ms"),
+            F.expr("NOT every(learned AND risk_learned) AS is_guess"),
         )
     )

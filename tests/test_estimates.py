@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.backup.captures import restorable_tables
 from snapdiff.data import queries
-from snapdiff.runs.forecast import duration_forecast, failure_risk, recovery_estimate
+from snapdiff.runs.forecast import UnlearnedForecastWarning, duration_forecast, failure_risk, recovery_estimate
 from snapdiff.settings import DEFAULTS
 from tests.support import bag, named, write_metastore
 
@@ -137,6 +137,7 @@ def test_the_log_of_scored_tables_does_not_influence_their_forecast(spark, mediu
 
 
 @pytest.mark.parametrize("train_before", [DEFAULTS.train_before, datetime(2000, 1, 1)], ids=["trained", "untrained"])
+@pytest.mark.filterwarnings("ignore:.*is a guess")
 def test_forecasts_cope_with_missing_values_and_missing_history(spark, awkward_tables, train_before):
     source, replica = DEFAULTS.open_both(spark, awkward_tables)
     log = replica.log
@@ -150,6 +151,7 @@ def test_the_estimate_for_schemas_left_out_of_the_log_is_close_to_what_happened(
     source, replica = DEFAULTS.open_both(spark, medium_tables)
     unseen = F.crc32("table_schema") % 2 == 0
     estimate = recovery_estimate(source, replica.log.where(~unseen)).where(unseen)
+    assert estimate.where("is_guess").isEmpty()
     failures, ms, n_tables = estimate.agg(*map(F.sum, ["expected_failures", "expected_ms", "n_tables"])).first()
 
     creations = replica.log.where(unseen & (F.col("statement_type") == "CREATE_TABLE")).orderBy("started_at").collect()
@@ -160,6 +162,15 @@ def test_the_estimate_for_schemas_left_out_of_the_log_is_close_to_what_happened(
     assert ms / n_tables == pytest.approx(statistics.mean(durations), rel=0.25)
 
 
+def test_an_estimate_without_history_is_marked_as_a_guess(spark, small_tables):
+    source, replica = DEFAULTS.open_both(spark, small_tables)
+    with pytest.warns(UnlearnedForecastWarning) as warned:
+        estimate = recovery_estimate(source, replica.log.limit(0))
+    assert sum(warning.category is UnlearnedForecastWarning for warning in warned) == 2
+    assert {row.is_guess for row in estimate.collect()} == {True}
+
+
+@pytest.mark.filterwarnings("ignore:.*is a guess")
 def test_there_is_nothing_to_estimate_for_an_empty_catalog(spark, empty_tables):
     source, replica = DEFAULTS.open_both(spark, empty_tables)
     assert recovery_estimate(source, replica.log).isEmpty()
