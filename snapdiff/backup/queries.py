@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from snapdiff.backup import all_catalogs, captures, catalog, descriptions, history, integrity, legacy
 from snapdiff.functions.values import instant
 from snapdiff.model import OBJECT
+from snapdiff.operators.combine import run_together, union_named
+from snapdiff.operators.profile import relation_profiles
 from snapdiff.scratch import new_folder
 from snapdiff.settings import DEFAULTS, Settings
+from snapdiff.sources.later import LATER_PREFIX, later_state
 from snapdiff.sources.metastore import Metastore
+from snapdiff.sources.schemas import METADATA_PREFIX
 from snapdiff.sources.snapshot import Snapshot
-from snapdiff.sources.stored import StoredTable
+from snapdiff.sources.stored import save
 
 
 def backup_catalog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -36,14 +40,31 @@ def audit_backup(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return integrity.audit(Snapshot(spark, location))
 
 
+def backup_in_format(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Back up the source's later metadata and its data twice in each storage format, and profile what is read back.
+
+    One row per format, relation and column, with its numbers of rows, filled and distinct values. They equal the
+    source's, which shows that the format loses nothing and that the second backup replaced the first.
+    """
+    source, folder = later_state(Metastore(spark, data_dir)).catalog(settings.source), new_folder(spark, "formats")
+
+    def back_up(data_format: str) -> DataFrame:
+        for _ in range(2):
+            catalog.backup_with_data(source, f"{folder}/{data_format}", data_format)
+        saved = Snapshot(spark, f"{folder}/{data_format}").relations()
+        return relation_profiles({name.replace(METADATA_PREFIX, LATER_PREFIX): rows for name, rows in saved.items()})
+
+    return union_named(run_together(spark, back_up, settings.storage_formats), "storage_format")
+
+
 def backup_view_definitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the source's views, then merge each one's captured definition into the saved rows.
 
     The latest capture wins even if it failed, which leaves a null. A view that was never captured keeps 'None'.
     """
     source = settings.open_source(spark, data_dir)
-    views = StoredTable(spark, new_folder(spark, "views"))
-    views.overwrite(catalog.with_placeholder(source.read_whole("meta_views")))
+    views = f"{new_folder(spark, 'backup')}/meta_views"
+    save(catalog.with_placeholder(source.read_whole("meta_views")), views)
     return catalog.update_view_definitions(views, source.captures).select(*OBJECT, "view_definition", "ddl")
 
 
@@ -103,14 +124,13 @@ def orphan_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_definition_backup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the earlier captures, upsert the later ones, and show what the upsert changed.
 
-    Only new and changed definitions are written, which keeps frequent backups small. Nothing is ever deleted.
+    Only the buckets of captured objects are rewritten, which keeps frequent backups small. Nothing is ever deleted.
     """
     all_captures = Metastore(spark, data_dir).captures
     earlier = F.col("captured_at") < instant(settings.incremental_from)
-    backup = history.DefinitionBackup(spark, new_folder(spark, "definitions"))
+    backup = history.DefinitionBackup(spark, f"{new_folder(spark, 'backup')}/definitions")
     backup.upsert(all_captures.where(earlier))
-    backup.upsert(all_captures.where(~earlier))
-    return backup.read().select(*OBJECT, "capture_id", "ddl", "change")
+    return backup.upsert(all_captures.where(~earlier)).select(*OBJECT, "capture_id", "ddl", "change")
 
 
 def definition_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the backup queries return under the default settings, stated independently in DuckDB SQL."""
 
+from snapdiff.sources.sql import LATER
+
 # Each metadata relation with the column that names a row's catalog.
 CATALOG_COLUMNS = {
     "meta_catalogs": "catalog_name",
@@ -200,3 +202,22 @@ SELECT table_schema, table_name, table_type, captured_at, greatest(created, last
 FROM source_objects LEFT JOIN {_latest_good("true")} USING (table_catalog, table_schema, table_name)
 WHERE (captured_at >= changed_at) IS NOT TRUE
 """
+
+
+def _profile(name: str, rows: str) -> str:
+    def per_column(aggregate: str) -> str:
+        return f"unnest((SELECT list_value(*COLUMNS(*)) FROM (SELECT {aggregate} FROM saved)))"
+
+    return f"""(
+    WITH saved AS (FROM {rows} WHERE #1 = 'depot'), names AS (SELECT list(column_name) AS l FROM (DESCRIBE FROM {rows}))
+    SELECT '{name}' AS relation, unnest(l) AS column_name, generate_subscripts(l, 1) - 1 AS ordinal_position,
+           (SELECT count(*) FROM saved) AS n_rows, {per_column("count(COLUMNS(*))")} AS n_filled,
+           {per_column("count(DISTINCT COLUMNS(*))")} AS n_distinct
+    FROM names)"""
+
+
+_PROFILES = [_profile("table_rows", "table_rows"), *(_profile(f"later_{name}", rows) for name, rows in LATER.items())]
+
+BACKUP_IN_FORMAT = f"""
+SELECT unnest(['parquet', 'orc', 'json']) AS storage_format, * FROM ({" UNION ALL ".join(_PROFILES)})
+"""

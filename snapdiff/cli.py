@@ -11,14 +11,17 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.backup.all_catalogs import backup_catalogs
-from snapdiff.backup.catalog import FAILURES, backup_catalog, import_backup, open_backup
+from snapdiff.backup.catalog import FAILURES, backup_catalog, backup_with_data, import_backup, open_backup
 from snapdiff.backup.export import capture_definitions, export_metastore
 from snapdiff.backup.integrity import audit
 from snapdiff.backup.legacy import backup_legacy_views
-from snapdiff.data.compare import compare_tables
+from snapdiff.data.compare import compare_tables, diff_tables, open_table
+from snapdiff.data.migration import migrate_database
 from snapdiff.data.repair import resync
-from snapdiff.data.transfer import PARTITION, copy_managed_tables, resume_copy, snapshot_tables
-from snapdiff.drift.catalog import compare_with_backup
+from snapdiff.data.replication import replicate_database
+from snapdiff.data.transfer import PARTITION, Copy, copy_managed_tables, resume_copy, snapshot_tables
+from snapdiff.drift.catalog import compare_live, compare_with_backup
+from snapdiff.drift.history import compare_backups, plan_catch_up
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.operators.fingerprints import compare_fingerprints, fingerprints
 from snapdiff.operators.sides import stack
@@ -31,14 +34,13 @@ from snapdiff.plans.trial import prepare_trial_catalog
 from snapdiff.queries import ready_made_queries
 from snapdiff.runs.apply import apply_script, apply_teardown, as_statement_log, live, unresolved
 from snapdiff.runs.log import save_remaining_tables
-from snapdiff.scratch import cleaning_up, materialize
+from snapdiff.scratch import cleaning_up
 from snapdiff.session import build_session
 from snapdiff.settings import DEFAULTS, Settings
 from snapdiff.sources import stored
 from snapdiff.sources.endpoint import Endpoint
 from snapdiff.sources.information_schema import dumped_information_schema, information_schema
 from snapdiff.sources.metastore import Catalog, Metastore, Relations
-from snapdiff.sources.partitioned import PartitionedTable
 from snapdiff.sources.snapshot import Snapshot
 from snapdiff.streaming.definitions import DefinitionStream
 from snapdiff.streaming.restores import OpenFailureStream, ProgressStream
@@ -62,7 +64,13 @@ _OPTIONS = {
     "--user": {"help": "the user on whose behalf statements run (default: the session's user)"},
     "--information-schema": {"required": True, "help": "the schema in which the metastore describes itself"},
     "--dump": {"required": True, "help": "folder with one subfolder per view of an information schema"},
-    "--format": {"default": "parquet", "help": "the format of the dump, such as delta (default: %(default)s)"},
+    "--format": {"default": "parquet", "help": "the storage format, such as orc or delta (default: %(default)s)"},
+    "--database": {"required": True, "help": "a database of the session's catalog"},
+    "--new-name": {"required": True, "help": "the name of the new database"},
+    "--table": {"required": True, "help": "a table of the session, or a folder"},
+    "--with-table": {"required": True, "help": "the table or folder to compare with it"},
+    "--partition-by": {"nargs": "+", "default": [], "metavar": "COLUMN", "help": "the copy's partition columns"},
+    "--live-catalog": {"help": "the live catalog to compare (default: the one that was backed up)"},
     "--legacy-catalog": {"help": "the catalog name under which an older metastore is reached"},
     "--connect": {"required": True, "metavar": "MODULE:FUNCTION", "help": "returns a DB-API connection"},
     "--connections": {"type": int, "default": 16, "help": "how many connections to use at once"},
@@ -75,7 +83,7 @@ _OPTIONS = {
     "--only": {"nargs": "+", "metavar": "CATALOG", "help": "save just these catalogs again"},
     "--tables": {"required": True, "nargs": "+", "metavar": "TABLE", "help": "the tables to save"},
     "--log-to": {"metavar": "METASTORE", "help": "add the run to the statement log in this metastore folder"},
-    "--save-to": {"help": "folder to save the list in"},
+    "--save-to": {"required": True, "help": "folder to save the list in"},
     "--clustered": {"action": "store_true", "help": "the source's files are grouped by partition: do not shuffle"},
     "--waves": {"type": int, "default": 1, "help": "record progress this many times during the copy"},
     "--source": {"default": DEFAULTS.source, "help": "the source catalog (default: %(default)s)"},
@@ -111,8 +119,11 @@ def _catalog(spark: SparkSession, args: Arguments, name: str | None = None) -> C
     return _listed(Metastore(spark, args.metastore), name or args.catalog)
 
 
-def _data_copy(spark: SparkSession, args: Arguments) -> PartitionedTable:
-    return PartitionedTable(spark, args.location, PARTITION, args.clustered)
+class _CheckedSettings(Settings):
+    """Refuses an unknown replica where a query reads it. A query that scripts a new one needs only its name."""
+
+    def open_both(self, spark: SparkSession, data_dir: str) -> tuple[Catalog, Catalog]:
+        return self.open_source(spark, data_dir), _listed(Metastore(spark, data_dir), self.replica)
 
 
 def _user(spark: SparkSession, args: Arguments) -> str:
@@ -124,6 +135,7 @@ def _endpoint(args: Arguments) -> Endpoint:
 
 
 def _show(rows: DataFrame) -> None:
+    """Print a preview of a result that has been saved whole."""
     rows.show(50, truncate=100)
 
 
@@ -154,13 +166,19 @@ def _prepare(spark: SparkSession, args: Arguments) -> None:
     _show(prepare_trial_catalog(rows, args.catalog, args.location, _user(spark, args)))
 
 
-@_job("backup", "--metastore", "--catalog", "--backup", "--resume", "--fingerprint")
+@_job("backup", "--metastore", "--catalog", "--backup", "--resume", "--fingerprint", "--format")
 def _backup(spark: SparkSession, args: Arguments) -> None:
     """Back up one catalog's metadata, locations and definitions, and show the tables that could not be captured."""
-    _show(backup_catalog(_catalog(spark, args), args.backup, args.resume, args.fingerprint))
+    _show(backup_catalog(_catalog(spark, args), args.backup, args.resume, args.fingerprint, args.format))
     _show(open_backup(spark, args.backup).read(FAILURES))
 
 
+@_job("backup-with-data", "--metastore", "--catalog", "--backup", "--format")
+def _backup_with_data(spark: SparkSession, args: Arguments) -> None:
+    """Back up a catalog's metadata and table rows as they are, and verify that the format has kept every value."""
+    _show(backup_with_data(_catalog(spark, args), args.backup, args.format))
+
+
 @_job("backup-all", "--metastore", "--backup", "--only")
 def _backup_all(spark: SparkSession, args: Arguments) -> None:
     """Back up the metadata of all catalogs."""
@@ -169,8 +187,8 @@ def _backup_all(spark: SparkSession, args: Arguments) -> None:
 
 @_job("backup-legacy", "--metastore", "--save-to")
 def _backup_legacy(spark: SparkSession, args: Arguments) -> None:
-    """List the views of the older metastore, and save them if asked to."""
-    _show(backup_legacy_views(Metastore(spark, args.metastore).legacy_views, args.save_to is not None, args.save_to))
+    """Save the definitions of the older metastore's views."""
+    _show(backup_legacy_views(Metastore(spark, args.metastore).legacy_views, save=True, location=args.save_to))
 
 
 @_job("import-backup", "--dump", "--format", "--catalog", "--backup", "--fingerprint")
@@ -180,10 +198,10 @@ def _import_backup(spark: SparkSession, args: Arguments) -> None:
     _show(import_backup(dump, args.backup, args.fingerprint))
 
 
-@_job("audit", "--backup")
+@_job("audit", "--backup", "--output")
 def _audit(spark: SparkSession, args: Arguments) -> int:
     """Check a backup's files against its manifest; exit with 1 if any relation is damaged."""
-    return _exit_status(materialize(audit(Snapshot(spark, args.backup)), "audit"), "status <> 'INTACT'")
+    return _exit_status(stored.save(audit(Snapshot(spark, args.backup)), args.output), "status <> 'INTACT'")
 
 
 @_job("teardown", "--metastore", "--catalog", "--user", "--output", "--literal")
@@ -252,18 +270,31 @@ def _compare(spark: SparkSession, args: Arguments) -> int:
     return _exit_status(compare_with_backup(_catalog(spark, args), args.backup, args.output), "status <> 'PASSED'")
 
 
+@_job("compare-live", "--information-schema", "--backup", "--output", "--live-catalog")
+def _compare_live(spark: SparkSession, args: Arguments) -> int:
+    """Compare a backup straight with a live information schema; exit with 1 if they differ."""
+    report = compare_live(spark, args.information_schema, args.backup, args.output, args.live_catalog)
+    return _exit_status(report, "status <> 'PASSED'")
+
+
 @_job("compare-backups", "--backup", "--later-backup", "--output")
 def _compare_backups(spark: SparkSession, args: Arguments) -> int:
-    """Show what changed between two backups; exit with 1 if anything did."""
-    later = open_backup(spark, args.later_backup)
-    return _exit_status(compare_with_backup(later, args.backup, args.output), "status <> 'PASSED'")
+    """Report what changed between two backups; exit with 1 if anything did."""
+    return _exit_status(compare_backups(spark, args.backup, args.later_backup, args.output))
 
 
-@_job("backup-tables", "--tables", "--backup", "--resume")
+@_job("catch-up", "--backup", "--later-backup", "--metastore", "--replica", "--output")
+def _catch_up(spark: SparkSession, args: Arguments) -> int:
+    """Sort the changes between two backups by whether a replica can take them; exit with 1 if it cannot take all."""
+    plan = plan_catch_up(args.backup, args.later_backup, _catalog(spark, args, args.replica), args.output)
+    return _exit_status(plan, "status IN ('CONFLICT', 'NO_TARGET')")
+
+
+@_job("backup-tables", "--tables", "--backup", "--resume", "--format")
 def _backup_tables(spark: SparkSession, args: Arguments) -> int:
     """Snapshot the data of tables that the session can read; exit with 1 if a copy differs from its source."""
-    manifest = snapshot_tables(spark, {name: spark.table(name) for name in args.tables}, args.backup, args.resume)
-    return _exit_status(manifest, "n_different > 0")
+    tables = {name: spark.table(name) for name in args.tables}
+    return _exit_status(snapshot_tables(spark, tables, args.backup, args.resume, args.format), "n_different > 0")
 
 
 @_job("compare-tables", "--backup", "--output")
@@ -280,16 +311,44 @@ def _copy_managed(spark: SparkSession, args: Arguments) -> None:
     _show(copy_managed_tables(_catalog(spark, args), args.replica, args.location, args.clustered))
 
 
-@_job("copy", "--metastore", "--catalog", "--location", "--waves", "--clustered")
+@_job("copy", "--metastore", "--catalog", "--location", "--output", "--waves", "--clustered")
 def _copy(spark: SparkSession, args: Arguments) -> None:
     """Copy all of a catalog's data, going on from where an earlier run stopped."""
-    _show(resume_copy(_catalog(spark, args).data(), _data_copy(spark, args), args.waves))
+    outcome = resume_copy(_catalog(spark, args).data(), Copy(args.location, PARTITION, args.clustered), args.waves)
+    _show(stored.save(outcome, args.output))
 
 
-@_job("resync", "--metastore", "--catalog", "--location", "--clustered")
+@_job("resync", "--metastore", "--catalog", "--location", "--output", "--clustered")
 def _resync(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the partitions of a copy that differ from the catalog's data."""
-    _show(resync(_catalog(spark, args).data(), _data_copy(spark, args)))
+    outcome = resync(_catalog(spark, args).data(), Copy(args.location, PARTITION, args.clustered))
+    _show(stored.save(outcome, args.output))
+
+
+@_job("sync-table", "--table", "--location", "--partition-by", "--output", "--clustered")
+def _sync_table(spark: SparkSession, args: Arguments) -> None:
+    """Copy any table, or rewrite the partitions of its copy that differ."""
+    outcome = resync(open_table(spark, args.table), Copy(args.location, args.partition_by, args.clustered))
+    _show(stored.save(outcome, args.output))
+
+
+@_job("replicate", "--database", "--location", "--output")
+def _replicate(spark: SparkSession, args: Arguments) -> None:
+    """Copy a database's managed tables, or rewrite the partitions of their copies that differ."""
+    _show(stored.save(replicate_database(spark, args.database, args.location), args.output))
+
+
+@_job("migrate", "--database", "--new-name", "--location")
+def _migrate(spark: SparkSession, args: Arguments) -> int:
+    """Recreate a database's external tables and views under a new name; exit with 1 if they come out differently."""
+    migrate_database(spark, args.database, args.location, args.new_name)
+    return _exit_status(stored.load(spark, f"{args.location}/differences"))
+
+
+@_job("diff", "--table", "--with-table", "--output")
+def _diff(spark: SparkSession, args: Arguments) -> int:
+    """Save the rows that two tables do not share; exit with 1 if there are any."""
+    return _exit_status(diff_tables(open_table(spark, args.table), open_table(spark, args.with_table), args.output))
 
 
 @_job("fingerprint", "--metastore", "--catalog", "--output")
@@ -315,6 +374,8 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         "copy": ("table_rows", CopyStream(spark, args.location, args.source)),
         "drift": ("table_rows", DriftStream(spark, args.location, args.source, args.against)),
     }[args.kind]
+    for name in {"copy": [args.source], "drift": [args.source, args.against]}.get(args.kind, []):
+        _catalog(spark, args, name)
     job.start(Metastore(spark, args.metastore).stream(relation), args.every).awaitTermination()
     _show(job.read())
 
@@ -323,21 +384,18 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query and save its result."""
     query = ready_made_queries()[args.name]
-    settings = Settings(source=args.source, replica=args.against, recovery_point=args.as_of)
-    options = {"settings": settings} if "settings" in inspect.signature(query).parameters else {}
+    options = {}
+    if "settings" in inspect.signature(query).parameters:
+        _catalog(spark, args, args.source)
+        options["settings"] = _CheckedSettings(args.source, args.against, recovery_point=args.as_of)
     _show(stored.save(query(spark, args.metastore, **options), args.output))
 
 
 @_job("superseded", "--location")
 def _superseded(spark: SparkSession, args: Arguments) -> None:
-    """List the version folders that a stored table no longer uses."""
-    print(*stored.StoredTable(spark, args.location).superseded(), sep="\n")
-
-
-@_job("superseded-in-backup", "--backup")
-def _superseded_in_backup(spark: SparkSession, args: Arguments) -> None:
-    """List the version folders that are older than the last complete run of a backup."""
-    print(*Snapshot(spark, args.backup, last_complete=True).superseded(), sep="\n")
+    """List the folders that keep what was replaced at a location, or in the results directly under it."""
+    for folder in stored.superseded(spark, args.location):
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.functions.values import can_be_grouped, column, comparable
 from snapdiff.operators.combine import run_together, union_named
-from snapdiff.operators.diff import repeat_rows, summarize, tally
-from snapdiff.operators.sides import LEFT
-from snapdiff.sources.stored import save
+from snapdiff.operators.diff import repeat_rows, summarize, surplus, tally
+from snapdiff.operators.sides import LEFT, count_sides, require_same_layout
+from snapdiff.sources.stored import layout, load, save
 
 
 def row_counts(stacked: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -18,12 +19,13 @@ def row_counts(stacked: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def deliver_differences(differences: DataFrame, output: str) -> DataFrame:
+def deliver_differences(differences: DataFrame, output: str, columns: str = "*") -> DataFrame:
     """Save a diff as `differences`, and its rows, `n` times each, as `missing` and `unexpected`; return the first."""
     saved = save(differences, f"{output}/differences")
 
     def save_side(side: str) -> DataFrame:
-        return save(repeat_rows(saved.where(F.col("side") == side).drop("side")), f"{output}/{side}")
+        rows = repeat_rows(saved.where(F.col("side") == side).drop("side"))
+        return save(rows.select(columns), f"{output}/{side}")
 
     run_together(saved.sparkSession, save_side, ["missing", "unexpected"])
     return saved
@@ -33,3 +35,27 @@ def compare_tables(backups: Mapping[str, DataFrame], current: Mapping[str, DataF
     """One row of counts and a `status` for each backed-up table against its current version, whatever its schema."""
     results = {name: summarize(backup, current[name]) for name, backup in backups.items()}
     return union_named(results).withColumnsRenamed({"n_left": "n_backup", "n_right": "n_current"})
+
+
+def open_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table of the session or, if the name has a slash, a folder that this library saved or that holds Parquet."""
+    if "/" not in name:
+        return spark.table(name)
+    return load(spark, name) if layout(spark, name) else spark.read.parquet(name)
+
+
+def diff_tables(backup: DataFrame, current: DataFrame, output: str) -> DataFrame:
+    """Deliver the rows that two tables of any one layout do not share, and return them as `side`, `row` and `n`.
+
+    `output/missing` and `output/unexpected` get them in the tables' own columns and types, maps included, and are
+    replaced even if there are none. Columns are paired by name, and may have any names.
+    """
+    require_same_layout(backup.schema, current.schema)
+    row = F.struct(*map(column, backup.columns)).alias("row")
+    stacked = backup.select(row, F.lit(True).alias(LEFT)).union(current.select(row, F.lit(False)))
+    if can_be_grouped(backup.schema):
+        tallied = tally(stacked)
+    else:
+        alike = stacked.groupBy(comparable(F.col("row"), backup.schema).alias("form"))
+        tallied = alike.agg(F.any_value("row").alias("row"), *count_sides()).drop("form")
+    return deliver_differences(surplus(tallied), output, columns="row.*")

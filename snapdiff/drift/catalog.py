@@ -1,23 +1,25 @@
 """The standard comparison of a catalog with a backup, relation by relation."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.backup.captures import LOOKUP_FAILURE, capture_failures
+from snapdiff.backup.captures import CAPTURED_COLUMNS, capture_failures
 from snapdiff.backup.catalog import open_backup
 from snapdiff.drift.coverage import leftovers
+from snapdiff.files import list_names
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.model import INFORMATION_SCHEMA, PLACEHOLDER, TABLE
 from snapdiff.operators.combine import run_together, union_all, union_named
 from snapdiff.operators.diff import diff, normalize, summarize, surplus, tally, totals, verdict
 from snapdiff.operators.joins import exclude, lookup
 from snapdiff.operators.sides import same_layout, stack
+from snapdiff.sources.information_schema import information_schema
 from snapdiff.sources.metastore import Catalog, Relations
 from snapdiff.sources.schemas import catalog_column
-from snapdiff.sources.stored import save
+from snapdiff.sources.stored import retire, save
 
 # Columns that a faithful restore is expected to change, in whichever relation they occur.
 VOLATILE = (
@@ -48,7 +50,7 @@ class Rule:
 
 
 RULES = {
-    "meta_tables": Rule(("ddl", LOOKUP_FAILURE), information_schema=True, views=True),
+    "meta_tables": Rule(CAPTURED_COLUMNS, information_schema=True, views=True),
     "meta_views": Rule(("ddl",), information_schema=True),
     "meta_columns": Rule(
         ("ordinal_position", "full_data_type"), information_schema=True, views=True, failed_lookups=True
@@ -106,10 +108,13 @@ def compare_relation_names(backup: Catalog, metastore: Relations) -> DataFrame:
     return lookup(names, verdicts, ["catalog_name"], "inner")
 
 
-def _same_relations(backup: Catalog, catalog: Catalog) -> bool:
-    """Whether both have the same metadata relations, and list the same ones in their information schema."""
-    listed = (_relation_names(side).select("relation") for side in (backup, catalog))
-    return backup.metadata_names() == catalog.metadata_names() and diff(*listed).isEmpty()
+def relation_sides(spark: SparkSession, **sides: Collection[str]) -> DataFrame:
+    """Each `relation` of two named lists with its `side`: 'both', or the name of the only list that has it."""
+    found = {}
+    for side, names in sides.items():
+        found |= {name: "both" if name in found else side for name in names}
+    entries = F.map_from_arrays(F.lit(list(found)), F.lit(list(found.values())))
+    return spark.range(1, numPartitions=1).select(F.explode(entries).alias("relation", "side"))
 
 
 def _compare_relation(
@@ -118,6 +123,7 @@ def _compare_relation(
     """Write a relation's differing rows to `path`, and return one row of totals counted in the same pass."""
     sides = [_compared_rows(relation, side, volatile) for side in (backup, catalog)]
     if not same_layout(*sides):
+        retire(backup.spark, path)
         return summarize(*(_without_excluded_objects(rows, relation, backup) for rows in sides))
     counted = Observation()
     tallied = _without_excluded_objects(tally(stack(*sides)), relation, backup)
@@ -126,28 +132,55 @@ def _compare_relation(
     return backup.spark.range(1, numPartitions=1).select(*figures).select("*", verdict())
 
 
-def compare_with_backup(
-    catalog: Catalog, backup_location: str, output: str, volatile: Sequence[str] = VOLATILE
-) -> DataFrame:
-    """Compare a catalog with a complete backup and return the report: counts and a `status` per relation.
-
-    Under `output` go the `report`, each compared relation's `differences/<relation>`, and the `leftovers` that
-    a restore does not cover. If the two do not list the same relations, no rows are compared. The catalog may
-    itself be opened from a backup, which shows what changed between the two.
-    """
-    spark = catalog.spark
-    backup = open_backup(spark, backup_location)
+def _compare(backup: Catalog, catalog: Catalog, names: DataFrame, output: str, volatile: Sequence[str]) -> DataFrame:
+    """Compare all relations unless some of the `names` are on one side only, and replace the saved results."""
+    spark, differences = catalog.spark, f"{output}/differences"
+    relations = sorted(backup.found_metadata() | catalog.found_metadata())
+    lists_match = save(names.where("side <> 'both'"), f"{output}/differing_names").isEmpty()
 
     def compare(relation: str) -> DataFrame:
-        return _compare_relation(relation, backup, catalog, volatile, f"{output}/differences/{relation}")
+        return _compare_relation(relation, backup, catalog, volatile, f"{differences}/{relation}")
 
-    if _same_relations(backup, catalog):
-        results = run_together(spark, compare, backup.metadata_names())
+    for stale in set(list_names(spark, differences, "[!_.]*")).difference(relations if lists_match else ()):
+        retire(spark, f"{differences}/{stale}")
+    if lists_match:
+        results = run_together(spark, compare, relations)
+        save(leftovers(backup, catalog), f"{output}/leftovers")
     else:
         unknown = (f"bigint(NULL) AS {name}" for name in ("n_left", "n_right", "missing", "unexpected"))
         refused = spark.range(1, numPartitions=1).selectExpr(*unknown, "'NAMES_DIFFER' AS status")
-        results = dict.fromkeys(backup.metadata_names(), refused)
-    save(leftovers(backup, catalog), f"{output}/leftovers")
+        results = dict.fromkeys(relations, refused)
+        retire(spark, f"{output}/leftovers")
     report = union_named(results).withColumnsRenamed({"n_left": "n_backup", "n_right": "n_catalog"})
     # The report has one row per relation, which makes one small file.
     return save(report.repartition(1), f"{output}/report")
+
+
+def compare_with_backup(
+    catalog: Catalog, backup_location: str, output: str, volatile: Sequence[str] = VOLATILE
+) -> DataFrame:
+    """Compare a catalog with a complete backup and return the report: counts and a `status` per relation.
+
+    Under `output` go the `report`, each compared relation's `differences/<relation>`, and the `leftovers` that
+    a restore does not cover. If the two do not have the same relations, or do not list the same ones in their
+    information schema, those go to `differing_names` and no rows are compared. Nothing of an earlier run stays.
+    """
+    backup = open_backup(catalog.spark, backup_location)
+    found = relation_sides(catalog.spark, backup=backup.found_metadata(), catalog=catalog.found_metadata())
+    listed = diff(*(_relation_names(side).select("relation") for side in (backup, catalog)))
+    names = found.union(listed.selectExpr("relation", "if(side = 'missing', 'backup', 'catalog')"))
+    return _compare(backup, catalog, names, output, volatile)
+
+
+def compare_live(
+    spark: SparkSession, schema: str, backup_location: str, output: str, catalog: str | None = None
+) -> DataFrame:
+    """Like `compare_with_backup`, straight against the views of a live information schema, which are only read.
+
+    `catalog` picks the live rows and defaults to the backup's catalog. The relation lists are those that listing
+    the schema and the backup give, and the returned report also says on which `side` each relation is found.
+    """
+    backup = open_backup(spark, backup_location)
+    live = information_schema(spark, schema).catalog(catalog or backup.name)
+    names = relation_sides(spark, backup=backup.found_metadata(), catalog=live.found_metadata())
+    return names.join(_compare(backup, live, names, output, VOLATILE), "relation")

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snapdiff.backup.catalog import backup_catalog
-from snapdiff.drift import access, attributes, catalog, coverage, layout, views
+from snapdiff.drift import access, attributes, catalog, coverage, history, layout, views
+from snapdiff.operators.combine import run_together
 from snapdiff.scratch import new_folder
 from snapdiff.settings import DEFAULTS, Settings
+from snapdiff.sources.later import later_state
 from snapdiff.sources.metastore import Metastore
+from snapdiff.sources.snapshot import save_snapshot
 
 
 def compare_catalog_with_backup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -21,6 +24,39 @@ def compare_catalog_with_backup(spark: SparkSession, data_dir: str, settings: Se
     return catalog.compare_with_backup(replica, f"{folder}/backup", f"{folder}/result")
 
 
+def _back_up_both_states(metastore: Metastore, name: str, folder: str) -> tuple[str, str]:
+    """Save a catalog's earlier and later metadata as they are, and return the two locations."""
+    states = {f"{folder}/old": metastore, f"{folder}/new": later_state(metastore)}
+
+    def back_up(location: str) -> None:
+        save_snapshot(metastore.spark, states[location].catalog(name).metadata(), location, name)
+
+    return tuple(run_together(metastore.spark, back_up, states))
+
+
+def compare_two_backups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Back up the source's earlier and later state, and report what was added, removed or changed in between.
+
+    It is the catalog's change log for that period, over every relation. Who changed something and when is ignored,
+    and a rename shows as a removal and an addition.
+    """
+    folder = new_folder(spark, "history")
+    old, new = _back_up_both_states(Metastore(spark, data_dir), settings.source, folder)
+    return history.compare_backups(spark, old, new, f"{folder}/result")
+
+
+def catch_up_replica(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sort the source's changes since the earlier backup by whether the replica can take them over.
+
+    One row per changed attribute. Those that the replica has changed its own way, or whose table it never got, are
+    held back for a person to decide on.
+    """
+    source, replica = settings.open_both(spark, data_dir)
+    folder = new_folder(spark, "catch-up")
+    old, new = _back_up_both_states(Metastore(spark, data_dir), source.name, folder)
+    return history.plan_catch_up(old, new, replica, f"{folder}/plan")
+
+
 def relation_name_compare(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each other catalog exposes the same metadata relations as the source.
 

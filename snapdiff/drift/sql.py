@@ -1,8 +1,9 @@
 """What the drift queries return under the default settings, stated independently in DuckDB SQL."""
 
 from snapdiff.backup.sql import COMMON, ascii_lower
+from snapdiff.sources.sql import LATER
 
-_WITH_EXCLUSIONS = f"""
+WITH_EXCLUSIONS = f"""
 WITH {COMMON},
 source_views AS (SELECT table_schema, table_name FROM meta_views WHERE table_catalog = 'depot'),
 failed_lookups AS (SELECT table_schema, table_name FROM looked_up WHERE NOT captured)"""
@@ -13,7 +14,7 @@ def _texts(*names: str) -> str:
 
 
 # The compared rows of each relation; the catalog's name is appended.
-_COMPARED = {
+COMPARED = {
     "meta_catalogs": f"SELECT {_texts('catalog_owner')} FROM meta_catalogs WHERE catalog_name =",
     "meta_schemata": f"SELECT {_texts('schema_name', 'schema_owner')} FROM meta_schemata WHERE catalog_name =",
     "meta_tables": f"""
@@ -48,11 +49,11 @@ def two_sided(rows_of_catalog: str) -> str:
     UNION ALL SELECT 'unexpected', * FROM ({replica} EXCEPT ALL {source})"""
 
 
-DRIFT_SCHEMAS = two_sided(_COMPARED["meta_schemata"])
-DRIFT_TABLES = _WITH_EXCLUSIONS + two_sided(_COMPARED["meta_tables"])
-DRIFT_COLUMNS = _WITH_EXCLUSIONS + two_sided(_COMPARED["meta_columns"])
-DRIFT_CONSTRAINTS = two_sided(_COMPARED["meta_constraints"])
-DRIFT_GRANTS = f"SELECT *, count(*) AS n FROM ({two_sided(_COMPARED['meta_privileges'])}) GROUP BY ALL"
+DRIFT_SCHEMAS = two_sided(COMPARED["meta_schemata"])
+DRIFT_TABLES = WITH_EXCLUSIONS + two_sided(COMPARED["meta_tables"])
+DRIFT_COLUMNS = WITH_EXCLUSIONS + two_sided(COMPARED["meta_columns"])
+DRIFT_CONSTRAINTS = two_sided(COMPARED["meta_constraints"])
+DRIFT_GRANTS = f"SELECT *, count(*) AS n FROM ({two_sided(COMPARED['meta_privileges'])}) GROUP BY ALL"
 
 _FIGURES = " UNION ALL ".join(
     f"""SELECT '{relation}' AS relation,
@@ -60,11 +61,11 @@ _FIGURES = " UNION ALL ".join(
                (SELECT count(*) FROM ({rows} 'depot_new')) AS n_catalog,
                count(*) FILTER (side = 'missing') AS missing, count(*) FILTER (side = 'unexpected') AS unexpected
         FROM ({two_sided(rows)})"""
-    for relation, rows in _COMPARED.items()
+    for relation, rows in COMPARED.items()
 )
 _RELATION_NAMES = "SELECT table_name FROM meta_tables WHERE table_schema = 'information_schema' AND table_catalog ="
 
-COMPARE_CATALOG_WITH_BACKUP = f"""{_WITH_EXCLUSIONS},
+COMPARE_CATALOG_WITH_BACKUP = f"""{WITH_EXCLUSIONS},
 figures AS ({_FIGURES}), differing_names AS ({two_sided(_RELATION_NAMES)})
 SELECT *, if(missing + unexpected = 0, 'PASSED', 'ERROR') AS status FROM figures WHERE NOT EXISTS (FROM differing_names)
 UNION ALL SELECT relation, NULL, NULL, NULL, NULL, 'NAMES_DIFFER' FROM figures WHERE EXISTS (FROM differing_names)
@@ -211,3 +212,78 @@ WITH {COMMON}, shared AS (
 SELECT table_schema, table_name, grantee, if(min(catalog_name) = 'depot', 'LOST', 'GAINED') AS change
 FROM readers GROUP BY ALL HAVING count(*) = 1
 """
+
+_GRANT = "object_type || '|' || grantee || '|' || privilege_type"
+# Per relation: the catalog column; schema, table and item of an entry; and the attributes that are compared.
+_ENTRIES = {
+    "catalogs": ("catalog_name", "NULL, NULL, NULL", "catalog_owner comment"),
+    "schemata": ("catalog_name", "schema_name, NULL, NULL", "schema_owner comment"),
+    "tables": (
+        "table_catalog",
+        "table_schema, table_name, NULL",
+        "table_type data_source_format storage_sub_directory table_owner is_insertable_into comment",
+    ),
+    "views": ("table_catalog", "table_schema, table_name, NULL", "view_definition is_updatable is_insertable_into"),
+    "columns": (
+        "table_catalog",
+        "table_schema, table_name, column_name",
+        "ordinal_position column_default is_nullable full_data_type data_type partition_index comment",
+    ),
+    "privileges": ("catalog_name", f"schema_name, table_name, {_GRANT} || '|' || inherited_from", ""),
+    "constraints": (
+        "constraint_catalog",
+        "constraint_schema, table_name, constraint_name",
+        "constraint_type unique_constraint_catalog unique_constraint_schema unique_constraint_name",
+    ),
+    "table_tags": ("table_catalog", "table_schema, table_name, tag_name", "tag_value"),
+}
+_ENTRY = "relation, schema_name, table_name, item"
+
+
+def _attribute_rows(state: str, catalog: str) -> list[str]:
+    """SQL for one row per entry and attribute of a state; that the entry is there is its attribute `exists`."""
+    return [
+        f"SELECT '{state}', '{relation}', {entry}, '{name}', {repr('YES') if name == 'exists' else name}::TEXT "
+        f"FROM {LATER[relation] if state == 'new' else 'meta_' + relation} WHERE {key} = '{catalog}'"
+        for relation, (key, entry, attributes) in _ENTRIES.items()
+        for name in ["exists", *attributes.split()]
+        if state == "new" or relation != "table_tags"
+    ]
+
+
+_STATES = {"old": "depot", "new": "depot", "replica": "depot_new"}
+_ALL_STATES = [rows for state in _STATES.items() for rows in _attribute_rows(*state)]
+_ATTRIBUTE_VALUES = f"""
+    SELECT {_ENTRY}, attribute, max(value) FILTER (state = 'old') AS old_value,
+           max(value) FILTER (state = 'new') AS new_value, max(value) FILTER (state = 'replica') AS replica_value
+    FROM ({" UNION ALL ".join(_ALL_STATES)}) AS cells(state, {_ENTRY}, attribute, value) GROUP BY ALL"""
+
+COMPARE_TWO_BACKUPS = f"""
+WITH cells AS (
+    SELECT *, bool_or(attribute = 'exists' AND old_value = new_value) OVER (PARTITION BY {_ENTRY}) AS in_both
+    FROM ({_ATTRIBUTE_VALUES}) QUALIFY old_value IS DISTINCT FROM new_value)
+SELECT {_ENTRY}, 'CHANGED' AS change, attribute, old_value, new_value FROM cells WHERE in_both
+UNION ALL
+SELECT {_ENTRY}, if(old_value IS NULL, 'ADDED', 'REMOVED'), NULL, NULL, NULL FROM cells WHERE attribute = 'exists'
+"""
+
+_AS_IN_SOURCE = ", ".join(
+    f"if(attribute = 'view_definition', replace({name}, 'depot_new.', 'depot.'), {name}) AS {name}"
+    for name in ("old_value", "new_value", "replica_value")
+)
+
+CATCH_UP_REPLICA = f"""
+WITH cells AS (
+    SELECT * REPLACE (if(relation = 'privileges', item[:-6], item) AS item, {_AS_IN_SOURCE})
+    FROM ({_ATTRIBUTE_VALUES})
+    WHERE schema_name IS DISTINCT FROM 'information_schema' AND relation <> 'table_tags'
+      AND (relation <> 'privileges' OR ends_with(item, '|NONE'))
+      AND attribute NOT IN ('unique_constraint_catalog', 'storage_sub_directory', 'ordinal_position')
+), lost AS (
+    FROM cells WHERE attribute = 'exists' AND old_value IS NOT NULL AND replica_value IS NULL)
+SELECT *, CASE WHEN replica_value IS NOT DISTINCT FROM new_value THEN 'DONE'
+               WHEN EXISTS (FROM lost WHERE lost.schema_name = cells.schema_name AND (lost.relation = 'schemata'
+                            OR lost.relation = 'tables' AND lost.table_name = cells.table_name)) THEN 'NO_TARGET'
+               WHEN replica_value IS NOT DISTINCT FROM old_value THEN 'APPLY' ELSE 'CONFLICT' END AS status
+FROM cells WHERE old_value IS DISTINCT FROM new_value
+"""

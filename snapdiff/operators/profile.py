@@ -1,11 +1,12 @@
 """Exact per-column counts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.functions.values import column
+from snapdiff.operators.combine import union_named
 from snapdiff.operators.sides import comparable_rows
 
 
@@ -28,3 +29,8 @@ def column_profile(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
     profiled = comparable_rows(rows).groupBy(*groups).agg(F.array(*profiles).alias("_profiles"))
     return profiled.select(*groups, F.inline("_profiles"))
+
+
+def relation_profiles(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """The `column_profile` of each whole `relation`, without the types. An empty relation has zeros."""
+    return union_named({name: column_profile(rows, []) for name, rows in relations.items()}).drop("data_type")

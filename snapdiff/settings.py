@@ -17,6 +17,7 @@ class Settings:
     acting_user: str = "restore_runner"
     source_managed_root: str = "s3://managed.example/"
     replica_managed_location: str = "s3://standby.example"
+    storage_formats: tuple[str, ...] = ("parquet", "orc", "json")
     # Captures before this time make the first backup of definitions; later ones are upserted.
     incremental_from: datetime = datetime(2025, 6, 16)
     # The time to which definitions are recovered.

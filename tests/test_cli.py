@@ -30,10 +30,11 @@ def test_back_up_restore_apply_and_compare(run, tmp_path):
 
 def test_audit_compare_and_fully_restore_backups(run):
     assert run("backup {store} --catalog depot --backup {tmp}/earlier --fingerprint") == 0
-    assert run("backup {store} --catalog depot_new --backup {tmp}/later") == 0
-    assert run("audit --backup {tmp}/earlier") == 0
-    assert run("superseded-in-backup --backup {tmp}/earlier") == 0
-    assert run("compare-backups --backup {tmp}/earlier --later-backup {tmp}/later --output {tmp}/changes") == 1
+    assert run("backup {store} --catalog depot_new --backup {tmp}/later --format orc") == 0
+    assert run("audit --backup {tmp}/earlier --output {tmp}/audit") == 0
+    both = "--backup {tmp}/earlier --later-backup {tmp}/later"
+    assert run(f"catch-up {both} {{store}} --replica depot_new --output {{tmp}}/catch-up") == 0
+    assert run(f"compare-backups {both} --output {{tmp}}/changes") == 1
     assert run("restore-all --backup {tmp}/earlier --replica standby --managed-root s3://m/ --output {tmp}/plan") == 0
 
 
@@ -71,9 +72,20 @@ def test_capturing_again_adds_to_the_captures(spark, run, tmp_path):
     assert Metastore(spark, f"{tmp_path}/export").captures.select("capture_id").distinct().count() == 2
 
 
-def test_a_mistyped_catalog_is_refused_before_anything_is_written(run, tmp_path):
+@pytest.mark.parametrize(
+    "command",
+    [
+        "backup {store} --catalog dpeot --backup {tmp}/out",
+        "stream copy {store} --source dpeot --location {tmp}/out",
+        "stream drift {store} --against dpeot --location {tmp}/out",
+        "query restore_owners {store} --source dpeot --output {tmp}/out",
+        "query drift_tables {store} --against dpeot --output {tmp}/out",
+        "query row_count_check {store} --against dpeot --output {tmp}/out",
+    ],
+)
+def test_a_mistyped_catalog_is_refused_before_anything_is_written(run, tmp_path, command):
     with pytest.raises(SystemExit, match="no catalog dpeot"):
-        run("backup {store} --catalog dpeot --backup {tmp}/backup")
+        run(command)
     assert not any(tmp_path.iterdir())
 
 
@@ -81,7 +93,7 @@ def test_session_tables_are_saved_and_compared_with_their_later_state(spark, run
     request.addfinalizer(lambda: spark.catalog.dropTempView("stock"))
     spark.range(5).createOrReplaceTempView("stock")
     assert run("backup-tables --tables stock --backup {tmp}/backup") == 0
-    assert run("audit --backup {tmp}/backup") == 0
+    assert run("audit --backup {tmp}/backup --output {tmp}/audit") == 0
     assert run("compare-tables --backup {tmp}/backup --output {tmp}/report") == 0
     spark.range(6).createOrReplaceTempView("stock")
     assert run("compare-tables --backup {tmp}/backup --output {tmp}/report") == 1
@@ -96,10 +108,13 @@ def test_fingerprints_taken_apart_find_the_partitions_that_differ(spark, small_t
     assert bag(load(spark, f"{tmp_path}/out")) == bag(together.where("NOT matches"))
 
 
-def test_copy_then_resync(run, capsys):
-    assert run("copy {store} --catalog depot_new --location {tmp}/copy") == 0
-    assert run("resync {store} --catalog depot --location {tmp}/copy --clustered") == 0
-    assert "REPLACED" in capsys.readouterr().out
+def test_copy_then_resync_saves_the_outcome_of_every_partition(spark, medium_tables, run, tmp_path):
+    places = f"--metastore {medium_tables} --location {tmp_path}/copy --output {tmp_path}/outcome"
+    assert run(f"copy --catalog depot_new {places}") == 0
+    assert run(f"resync --catalog depot {places} --clustered") == 0
+    outcome = load(spark, f"{tmp_path}/outcome")
+    assert outcome.count() > 50
+    assert outcome.groupBy().sum("n_after").first()[0] == Metastore(spark, medium_tables).catalog("depot").rows.count()
 
 
 def test_a_query_runs_on_other_catalogs_and_replaces_its_result(spark, run, tmp_path, capsys):
@@ -108,7 +123,7 @@ def test_a_query_runs_on_other_catalogs_and_replaces_its_result(spark, run, tmp_
     assert load(spark, f"{tmp_path}/drift").isEmpty()
     capsys.readouterr()
     run("superseded --location {tmp}/drift")
-    assert capsys.readouterr().out == f"{tmp_path}/drift/_version=00000001\n"
+    assert not load(spark, capsys.readouterr().out.strip()).isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -116,6 +131,7 @@ def test_a_query_runs_on_other_catalogs_and_replaces_its_result(spark, run, tmp_
     [
         "prepare {store} --catalog spark_catalog --location {tmp}/out --user ann",
         "backup-all {store} --backup {tmp}/out --only sandbox",
+        "backup-with-data {store} --catalog sandbox --backup {tmp}/out",
         "backup-legacy {store} --save-to {tmp}/out",
         "teardown {store} --catalog sandbox --output {tmp}/out --literal",
         "copy-managed {store} --catalog depot --replica standby --location {tmp}/out",

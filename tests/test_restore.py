@@ -1,7 +1,6 @@
 """Scripts made from saved backups, and the comparison with a backup."""
 
 import re
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +8,7 @@ import pytest
 from snapdiff.backup.catalog import backup_catalog, open_backup
 from snapdiff.drift.catalog import VOLATILE, compare_with_backup
 from snapdiff.plans.prerequisites import split_by_readiness
-from snapdiff.plans.queries import safe_table_definitions
+from snapdiff.plans.queries import restore_catalog, restore_grants, restore_owners, safe_table_definitions
 from snapdiff.plans.restore import plan_restore, restore_script, table_statements
 from snapdiff.plans.script import Target
 from snapdiff.plans.teardown import teardown_script
@@ -17,7 +16,7 @@ from snapdiff.plans.trial import prepare_trial_catalog
 from snapdiff.plans.views import view_statements
 from snapdiff.sources.metastore import Metastore
 from snapdiff.sources.snapshot import IncompleteSnapshotError, SnapshotWriter
-from snapdiff.sources.stored import StoredTable, load
+from snapdiff.sources.stored import load
 from tests.support import bag, external_tables, frame, metastore, named, spark_settings
 
 
@@ -42,7 +41,7 @@ def test_a_saved_backup_gives_the_same_statements_as_the_live_catalog(spark, sou
 def test_the_script_is_saved_in_step_order_and_the_other_tables_as_errors(spark, source, backup_location, tmp_path):
     with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         script = plan_restore(spark, backup_location, Target("new"), str(tmp_path))
-    files = sorted(Path(StoredTable(spark, f"{tmp_path}/script").folder(1)).glob("*.parquet"))
+    files = sorted(tmp_path.glob("script/*.parquet"))
     steps = [step for file in files for step in pq.ParquetFile(file).read()["step"].to_pylist()]
     assert len(files) > 1 and steps == sorted(steps)
 
@@ -74,6 +73,21 @@ def test_safe_definitions_lose_only_their_properties_and_location(spark, medium_
         assert test_statement == re.sub(r"(?m)^LOCATION '.*'\s*", "", statement)
 
 
+@pytest.mark.parametrize("tables", ["medium_tables", "odd_tables"])
+def test_the_restore_creates_each_table_once_and_only_in_the_new_catalog(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    script = restore_catalog(spark, folder)
+    creations = script.where("step = 7").collect()
+    assert len(creations) == safe_table_definitions(spark, folder).count()
+    for row in creations:
+        assert row.statement.replace("`", "").startswith(f"CREATE TABLE IF NOT EXISTS {row.object_name} ")
+        assert not re.search(r"(?m)^(LOCATION|TBLPROPERTIES)", row.statement)
+    grants = restore_grants(spark, folder).select("object_name", "grantee", "privilege_type")
+    assert bag(script.where("step IN (3, 6, 8)").select("object_name", "principal", "privilege_type")) == bag(grants)
+    owners = restore_owners(spark, folder).select("object_name", "owner")
+    assert bag(script.where("step IN (2, 5, 9)").select("object_name", "principal")) == bag(owners)
+
+
 def test_a_definition_shown_by_spark_recreates_the_table_over_the_same_files(spark, tmp_path):
     spark.sql(f"CREATE SCHEMA round_trip LOCATION '{tmp_path}/schema'")
     spark.sql(
@@ -146,7 +160,14 @@ def test_a_catalog_equals_its_own_backup_unless_locations_are_compared(source, b
     assert failed([name for name in VOLATILE if name != "storage_sub_directory"]) == ["meta_tables"]
 
 
-def test_nothing_is_compared_when_the_relation_lists_differ(spark, awkward_tables, backup_location, tmp_path):
-    report = compare_with_backup(Metastore(spark, awkward_tables).catalog("old_depot"), backup_location, str(tmp_path))
+def test_differing_relation_lists_are_saved_and_no_earlier_differences_stay(spark, tmp_path):
+    tables = [named("a.information_schema.tags"), named("b.information_schema.routines")]
+    store, output = metastore(spark, tmp_path / "in", meta_tables=tables), tmp_path / "out"
+    backup_catalog(store.catalog("a"), f"{tmp_path}/backup")
+    compare_with_backup(store.catalog("a"), f"{tmp_path}/backup", str(output))
+    assert len(list(output.glob("differences/meta_*"))) == 7
+
+    report = compare_with_backup(store.catalog("b"), f"{tmp_path}/backup", str(output))
     assert bag(report.drop("relation")) == bag([(None, None, None, None, "NAMES_DIFFER")] * 7)
-    assert not (tmp_path / "differences").exists()
+    assert bag(load(spark, f"{output}/differing_names")) == bag([("tags", "backup"), ("routines", "catalog")])
+    assert not list(output.glob("differences/meta_*"))
