@@ -39,6 +39,13 @@ def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(medium_tables):
+    """The sample with nulls and repeated rows and keys, where there is one."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return folder if os.path.isdir(folder) else medium_tables
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(spark, tmp_path_factory):
     return write_awkward_metastore(tmp_path_factory.mktemp("awkward"), seed=1)

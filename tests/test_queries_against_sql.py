@@ -1,4 +1,4 @@
-"""Every query that SQL can state must agree with that SQL, on ordinary, awkward and empty tables.
+"""Every query that SQL can state must agree with that SQL, on sample, awkward and empty tables.
 
 The SQL of a query is the constant of the same name, in capitals, in the `sql` module beside the query's module.
 """
@@ -22,11 +22,14 @@ WITHOUT_SQL = {
     "full_restore_script",
     "partition_fingerprints",
     "recovery_estimate",
+    "restore_catalog",
     "restore_duration_forecast",
     "restore_failure_risk",
     "safe_table_definitions",
     "sampled_copy_check",
 }
+# Only the given folders hold the general-purpose tables and a later reading of the metadata.
+NEEDS_MORE_TABLES = {"backup_data_tables", "backup_in_format", "catch_up_replica", "compare_two_backups"}
 STATEMENTS = {
     name: getattr(import_module(query.__module__.replace(".queries", ".sql")), name.upper())
     for name, query in QUERIES.items()
@@ -35,9 +38,8 @@ STATEMENTS = {
 CASES = [
     (name, tables)
     for name in STATEMENTS
-    for tables in ("small_tables", "awkward_tables", "empty_tables")
-    # Only the given folders hold the general-purpose tables.
-    if name != "backup_data_tables" or tables == "small_tables"
+    for tables in ("odd_tables", "awkward_tables", "empty_tables")
+    if name not in NEEDS_MORE_TABLES or tables == "odd_tables"
 ]
 
 
