@@ -62,7 +62,7 @@ def test_deep_and_long_pages_stay_whole():
     assert extract_main_text("<article>" + "<p>line</p>" * 30_000) == "\n\n".join(["line"] * 30_000)
 
 
-FRAGMENTS = "<p> </p> <a href=x> </a> <div> </div> <li> <td> <h1> </h2> <svg> <br/> <nav> <![x <!-- < & &#x; text".split()
+FRAGMENTS = "<p> </p> </a> <div> </div> <li> <td> <h1> </h2> <svg> <br/> <nav> <![x <!-- < & &#x; text".split()
 
 
 @given(st.lists(st.sampled_from([*FRAGMENTS, " ", "<a href=x>", "<b class>"]), max_size=30))

@@ -13,7 +13,8 @@ def jaccard(one, other):
 def varied_lines(seed):
     """Documents whose lines are edits of a few long and short ones, many of them close to any threshold."""
     draw = random.Random(seed)
-    bases = [prose(number, size, vocabulary=max(60, 3 * size)) for number, size in enumerate([1, 2, 5, 5, 9, 10, 24, 400])]
+    sizes = [1, 2, 5, 5, 9, 10, 24, 400]
+    bases = [prose(number, size, vocabulary=max(60, 3 * size)) for number, size in enumerate(sizes)]
 
     def line():
         words = list(draw.choice(bases))
@@ -28,7 +29,8 @@ def varied_lines(seed):
 @pytest.mark.parametrize(("threshold", "cell_size"), [(0.8, 1024), (0.8, 5), (0.5, 30), (1.0, 1024)])
 def test_repeated_lines_equal_brute_force(spark, threshold, cell_size):
     rows = varied_lines(cell_size)
-    sets = {(doc_id, no): set(line.split()) for doc_id, text in rows for no, line in enumerate(text.split("\n")) if line}
+    lines = {(doc_id, number): line for doc_id, text in rows for number, line in enumerate(text.split("\n"))}
+    sets = {at: set(line.split()) for at, line in lines.items() if line}
     expected = [at for at in sets if any(other < at and jaccard(sets[at], sets[other]) >= threshold for other in sets)]
     found = repeated_lines(frame(spark, rows), threshold, cell_size).collect()
     assert sorted((row.doc_id, row.line_no) for row in found) == sorted(expected)

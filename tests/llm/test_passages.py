@@ -70,7 +70,7 @@ def test_no_long_sequence_is_left_twice_and_every_passage_has_an_earlier_source(
 
 def test_near_copies_are_found_whole(spark):
     originals = [prose(number, 160) for number in range(40)]
-    copies = [prose(f"lead{n}", n) + words[:45] + ["new"] + words[45:88] + words[89:] for n, words in enumerate(originals)]
+    copies = [prose(f"lead{n}", n) + old[:45] + ["new"] + old[45:88] + old[89:] for n, old in enumerate(originals)]
     found = passages_of(spark, originals + copies)
     assert sorted((r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found) == [
         (40 + n, n, n, n + 160) for n in range(40)

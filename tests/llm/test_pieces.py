@@ -26,7 +26,8 @@ def best_scores(text, scores, count):
     for end in range(1, len(text) + 1):
         steps = [(start, scores.get(text[start:end])) for start in range(max(end - 16, 0), end - 1)]
         steps.append((end - 1, scores.get(text[end - 1], unknown)))
-        best.append(heapq.nlargest(count, (so_far + s for start, s in steps if s is not None for so_far in best[start])))
+        totals = (so_far + score for start, score in steps if score is not None for so_far in best[start])
+        best.append(heapq.nlargest(count, totals))
     return best[-1]
 
 

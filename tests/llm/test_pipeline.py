@@ -4,7 +4,7 @@ from tests.llm.corpus import ODD_ROWS, frame, sentences, with_clashing_columns
 
 
 def write_tables(spark, folder, rows, items):
-    docs = frame(spark, rows).selectExpr("*", "'aa' AS lang", "string(NULL) AS source", "bigint(length(text)) AS n_chars")
+    docs = frame(spark, rows).selectExpr("*", "'aa' lang", "string(NULL) source", "bigint(length(text)) n_chars")
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)

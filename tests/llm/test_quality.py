@@ -67,4 +67,5 @@ def test_the_query_matches_its_sql_and_the_labels(spark, medium_tables):
     database.read_parquet(f"{medium_tables}/documents.parquet").create_view("documents")
     assert by_repr(judged.select("doc_id", *COUNTS).collect()) == by_repr(database.sql(sql.QUALITY_COUNTS).fetchall())
     labels = queries.table(spark, medium_tables, "labels").selectExpr("doc_id", "quality = 1 AS is_good")
-    assert judged.where("NOT base_failed").join(labels, "doc_id").selectExpr("avg(int(kept = is_good))").first()[0] > 0.98
+    decided = judged.where("NOT base_failed").join(labels, "doc_id")
+    assert decided.selectExpr("avg(int(kept = is_good))").first()[0] > 0.98
