@@ -5,10 +5,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh64_intdigest
 
 # How much text a task works on at once. Its working arrays are some tens of times that.
 CHUNK_BYTES = 2 << 20
+# A smaller amount for work that passes over its arrays many times, which is faster while they stay in the CPU cache.
+CACHED_CHUNK_BYTES = 1 << 19
+# The fraction of the golden ratio in 64 bits, the usual odd multiplier for spreading numbers.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -70,19 +74,37 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, least: int = 100_0
         yield columns(pa.Table.from_batches(held))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Split texts at ASCII white space.
-
-    Returns the 64-bit hashes of the distinct words, and for every word in reading order its index among those and
-    the number of its text.
-    """
-    split = pc.ascii_split_whitespace(texts)
-    found = split.flatten()
-    real = pc.not_equal(found, "")
-    encoded = found.filter(real).dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes, encoded.indices.to_numpy(), pc.list_parent_indices(split).filter(real).to_numpy()
+def _word_bounds(data: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of bytes other than ASCII white space starts, and its length. No run crosses into another text."""
+    solid = np.zeros(len(data) + 2, dtype=bool)
+    solid[1:-1] = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    opens, closes = solid[1:] > solid[:-1], solid[1:] < solid[:-1]
+    opens[text_starts], closes[text_starts] = solid[text_starts + 1], solid[text_starts]
+    starts = np.flatnonzero(opens)
+    return starts, np.flatnonzero(closes) - starts
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all words in reading order, and how many words each of the non-null texts has."""
+    texts = texts.cast(pa.large_binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    size, text_starts = offsets[-1] - offsets[0], offsets - offsets[0]
+    padded = np.zeros(size + 8, np.uint8)
+    padded[:size] = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    starts, lengths = _word_bounds(padded[:size], text_starts)
+    eight_bytes_from = np.ndarray(size + 1, "<u8", padded, strides=1)
+
+    def blocks(at: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        """Hashes of up to eight bytes of a word, together with how far they are from its end."""
+        content = eight_bytes_from[at] & _LOW_BYTES[np.minimum(bytes_left, 8)]
+        return scramble(content + bytes_left.view(np.uint64) * GOLDEN_RATIO)
+
+    hashes, longer = blocks(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[longer] - 1) // 8
+    word, skipped = np.repeat(longer, further), 8 * ranges(np.ones_like(further), further)
+    np.add.at(hashes, word, blocks(starts[word] + skipped, lengths[word] - skipped))
+    hashes[longer] = scramble(hashes[longer])
+    return hashes, np.diff(np.searchsorted(starts, text_starts))
 
 
 def code_points(text: str) -> np.ndarray:

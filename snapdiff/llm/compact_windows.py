@@ -11,9 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from snapdiff.llm.arrays import changes, offsets_of, ranges, scramble, word_hashes
-
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+from snapdiff.llm.arrays import GOLDEN_RATIO, changes, offsets_of, ranges, scramble, word_hashes
 
 
 class Windows(NamedTuple):
@@ -33,14 +31,14 @@ class Windows(NamedTuple):
 
 def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of `width` words, text after text, and how many each text has."""
-    hashes, word, text = word_hashes(texts)
-    tokens, count = hashes[word], max(len(word) - width + 1, 0)
+    tokens, n_words = word_hashes(texts)
+    count = max(len(tokens) - width + 1, 0)
     shingles = tokens[:count].copy()
     for skip in range(1, width):
-        shingles *= _MULTIPLIER
+        shingles *= GOLDEN_RATIO
         shingles += tokens[skip : skip + count]
-    within_text = text[:count] == text[width - 1 : width - 1 + count]
-    return scramble(shingles[within_text]), np.bincount(text[:count][within_text], minlength=len(texts))
+    n_shingles = np.maximum(n_words - width + 1, 0)
+    return scramble(shingles[ranges(offsets_of(n_words)[:-1], n_shingles)]), n_shingles
 
 
 def compact_windows(values: np.ndarray, counts: np.ndarray, min_length: int) -> Windows:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapdiff.llm.documents import KEY, keyed_texts, whole_text, without
-from snapdiff.llm.tables import outcome, saved, side_table
+from snapdiff.llm.tables import outcome, saved, small_side
 from snapdiff.operators.joins import lookup
 from snapdiff.session import full_parallelism
 
@@ -151,7 +151,7 @@ def _window_fingerprints(runs: DataFrame, lengths: list[int], min_similarity: fl
 def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Each window with each item of its `length` whose `item_fingerprint` is near its `fingerprint`."""
     near_keys = _block_keys("item_fingerprint", matching.blocks, matching.radius // matching.blocks)
-    index = side_table(items.select("item", "item_fingerprint", near_keys), "block-index")
+    index = small_side(items.select("item", "item_fingerprint", near_keys))
     probes = windows.select("*", _block_keys("fingerprint", matching.blocks, flips=0))
     found = probes.join(index, "block_key").withColumn("distance", F.expr("bit_count(fingerprint ^ item_fingerprint)"))
     return found.where(F.col("distance") <= matching.radius).drop("block_key", "item_fingerprint").distinct()
@@ -225,4 +225,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_leaks` finds no item."""
-    return without(docs, side_table(find_leaks(docs, benchmark, matching).select(*KEY), "contaminated"))
+    return without(docs, small_side(find_leaks(docs, benchmark, matching).select(*KEY)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.llm.arrays import changes, code_points, text_chunks
 from snapdiff.llm.documents import keyed_texts, whole_text
-from snapdiff.llm.tables import side_table
+from snapdiff.llm.tables import saved, small_side
 
 UNDETERMINED = "und"
 _FEATURE_BITS = 16
@@ -155,7 +155,7 @@ def train_language_model(
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
-    sizes = side_table(sizes, "language-sizes")
+    sizes = small_side(saved(sizes, "language-sizes"))
     idf = _idf(labelled, sizes.agg(F.sum("rows")).first()[0] or 0)
 
     def cluster(texts: pd.DataFrame) -> pd.DataFrame:

@@ -9,6 +9,8 @@ One earlier match is enough to remove a line, so pairs are never all listed. A l
 candidates; only one that finds no match, and has candidates left, tries again with more, until none has.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -16,21 +18,22 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.llm.arrays import as_lists, changes, portions, ranges, text_chunks, whole_groups, word_hashes
+from snapdiff.llm.arrays import CACHED_CHUNK_BYTES, as_lists, changes, portions, ranges, text_chunks, word_hashes
 from snapdiff.llm.documents import KEY, edited, keyed_texts, place, words
-from snapdiff.llm.tables import counted, outcome, saved, scanned, side_table
+from snapdiff.llm.tables import counted, outcome, saved, scanned, small_side, use_small_batches
 from snapdiff.operators.combine import union_all
 from snapdiff.operators.joins import lookup
 
 # Words are counted in this many hashed counters, which bounds what is collected and broadcast. Words that share a
 # counter only seem less rare: any order that all lines agree on gives the same result.
 _COUNTERS = 1 << 21
-_PAIRS_AT_ONCE = 1 << 18
-_MORE_TRIES = 32
+_STRIPES = 32
+_POSTINGS_PER_TASK = 250_000
+_PAIRS_AT_ONCE = 1 << 16
+_FIRST_TRIES, _MORE_TRIES = 1, 256
 # A line is known by its document's `place` and a `slot`, which is part of the text's hash and then the line number.
 _LINE = ["place", "slot"]
 _SET = ["set_hash", "size", "bitmap_low", "bitmap_high"]
@@ -38,25 +41,44 @@ _SUMMARIES = (
     "doc_id long, text_hash long, line_no int, set_hash long, size int, bitmap_low long, bitmap_high long,"
     "prefix array<int>"
 )
+_ASKS, _ANSWERS = 1, 2
 _CANDIDATES = "place long, slot long, source_place long, source_slot long"
 
 
+def _counter(hashes: np.ndarray) -> np.ndarray:
+    return (hashes & _COUNTERS - 1).view(np.int64)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_COUNTERS, np.int64)
-    for chunk in text_chunks(batches):
-        hashes, word, _ = word_hashes(chunk["text"])
-        np.add.at(counts, hashes % _COUNTERS, np.bincount(word, minlength=len(hashes)))
-    used = np.flatnonzero(counts)
-    yield pa.record_batch({"counter": used.astype(np.int32), "count": counts[used]})
+    for chunk in text_chunks(batches, CACHED_CHUNK_BYTES):
+        np.add.at(counts, _counter(word_hashes(chunk["text"])[0]), 1)
+    for stripe, values in enumerate(np.split(counts, _STRIPES)):
+        if values.any():
+            yield pa.record_batch({"stripe": [stripe], "counts": [values.tobytes()]})
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(int)
+    for batch in batches:
+        for stripe, counts in zip(batch["stripe"].to_pylist(), batch["counts"], strict=True):
+            totals[stripe] += np.frombuffer(counts.as_buffer(), np.int64)
+    for stripe, counts in totals.items():
+        yield pa.record_batch({"stripe": [stripe], "levels": [_level(counts).tobytes()]})
+
+
+def _level(counts: np.ndarray | int) -> np.ndarray:
+    """Counts on a logarithmic scale of one byte."""
+    return (4 * np.log2(counts + 1)).astype(np.uint8)
 
 
 def _word_frequencies(texts: DataFrame) -> np.ndarray:
-    """Per counter, how often its words occur in the whole corpus, on a logarithmic scale."""
-    partial_counts = texts.select("text").mapInArrow(_count_words, "counter int, count long")
-    counts = partial_counts.groupBy("counter").agg(F.expr("smallint(256 * log2(sum(count))) AS level")).toArrow()
-    levels = np.zeros(_COUNTERS, np.int16)
-    levels[counts["counter"].to_numpy()] = counts["level"].to_numpy()
-    return levels
+    """Per counter, the level of how often its words occur in the whole corpus. Stripes of counters travel as rows."""
+    counts = texts.select("text").mapInArrow(_count_words, "stripe long, counts binary").repartition("stripe")
+    levels = np.zeros((_STRIPES, _COUNTERS // _STRIPES), np.uint8)
+    for stripe, values in counts.mapInArrow(_add_counts, "stripe long, levels binary").collect():
+        levels[stripe] = np.frombuffer(values, np.uint8)
+    return levels.ravel()
 
 
 def _at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
@@ -64,23 +86,40 @@ def _at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
     return -(-sizes * share.numerator // share.denominator)
 
 
+def _ordered_sets(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of each line by level and then hash: their line's number, their hash and their level."""
+    hashes, counts = word_hashes(lines)
+    line, level = np.repeat(np.arange(len(lines)), counts), levels[_counter(hashes)]
+    line_and_level, leading_bits = (line << 8 | level).view(np.uint64), len(lines).bit_length() + 8
+    short_key = line_and_level << 64 - leading_bits | hashes >> leading_bits
+    order = np.argsort(short_key)
+    distinct = changes(line, hashes[order])
+    # One key sorts much faster than three, and will do unless two words differ only in the bits that it cuts off.
+    if not np.array_equal(distinct, changes(short_key[order])):
+        order = np.lexsort((hashes, line_and_level))
+        distinct = changes(line, hashes[order])
+    order = order[distinct]
+    return line[order], hashes[order], level[order]
+
+
 def _summarize(
-    frequencies: Broadcast, threshold: Fraction, batches: Iterator[pa.RecordBatch]
+    levels: np.ndarray, threshold: Fraction, cell_size: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each line with a word: the hash, size and bitmap of its set, and its rarest words."""
-    for chunk in text_chunks(batches):
+    """For each line with a word: the hash, size and bitmap of its set, and its rarest words.
+
+    Those are given as 31 bits of their hash and a last bit that is set if they are common enough to crowd a cell.
+    """
+    for chunk in text_chunks(batches, CACHED_CHUNK_BYTES):
         lines = pc.split_pattern(chunk["text"], "\n")
-        hashes, word, line = word_hashes(lines.flatten())
-        if not len(word):
+        line, tokens, level = _ordered_sets(lines.flatten(), levels)
+        if not len(line):
             continue
-        rarest_first = np.lexsort((hashes, frequencies.value[hashes % _COUNTERS]))
-        members = np.sort(line << 32 | np.argsort(rarest_first)[word])
-        members = members[changes(members)]
-        starts = np.flatnonzero(changes(members >> 32))
-        line, sizes = members[starts] >> 32, np.diff(starts, append=len(members))
-        tokens = hashes[rarest_first][members & 0xFFFFFFFF]
+        starts = np.flatnonzero(changes(line))
+        line, sizes = line[starts], np.diff(starts, append=len(line))
         bit, is_high = np.uint64(1) << (tokens >> 24 & 63), tokens >> 30 & 1
         prefix_sizes = sizes - _at_least(threshold, sizes) + 1
+        rarest = ranges(starts, prefix_sizes)
+        prefix = tokens[rarest] >> 33 << 1 | (level[rarest] >= _level(cell_size))
         document = pc.list_parent_indices(lines).to_numpy()[line]
         yield pa.record_batch(
             {
@@ -91,21 +130,23 @@ def _summarize(
                 "size": sizes.astype(np.int32),
                 "bitmap_low": np.bitwise_xor.reduceat(bit * (1 - is_high), starts).view(np.int64),
                 "bitmap_high": np.bitwise_xor.reduceat(bit * is_high, starts).view(np.int64),
-                "prefix": as_lists(prefix_sizes, (tokens[ranges(starts, prefix_sizes)] >> 32).astype(np.int32)),
+                "prefix": as_lists(prefix_sizes, prefix.astype(np.int32)),
             }
         )
 
 
 def _filtered_pairs(rows: dict[str, np.ndarray], threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each row that `asks` with the earlier rows of its cell that `answers` and pass all filters, closest first."""
+    """Each row that asks with the earlier rows of its cell that answer and pass all filters, closest first.
+
+    The rows must be sorted by cell and size.
+    """
     size, line_place, slot = rows["size"].astype(np.int64), rows["place"], rows["slot"]
     low, high = rows["bitmap_low"].view(np.uint64), rows["bitmap_high"].view(np.uint64)
     # If this is the first word that two lines share, only it and the words after it can be shared.
     remaining = size - rows["position"]
     overlap_share = threshold / (1 + threshold)
     cell = np.cumsum(changes(rows["cell"])) << 32
-    asking, answering = np.flatnonzero(rows["asks"]), np.flatnonzero(rows["answers"])
-    answering = answering[np.argsort((cell + size)[answering])]
+    asking, answering = np.flatnonzero(rows["role"] & _ASKS), np.flatnonzero(rows["role"] & _ANSWERS)
     by_size = (cell + size)[answering]
     largest = np.minimum(remaining * overlap_share.denominator // overlap_share.numerator - size, 1 << 31)
     first = np.searchsorted(by_size, (cell + _at_least(threshold, size))[asking])
@@ -127,14 +168,19 @@ def _filtered_pairs(rows: dict[str, np.ndarray], threshold: Fraction) -> Iterato
 
 def _closest(threshold: Fraction, tries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Up to `tries` candidates per line and cell, and a row without a source for a line that has more."""
-    for rows in whole_groups(batches, "cell"):
-        for own, other in _filtered_pairs(rows, threshold):
-            rank = np.arange(len(own)) - np.searchsorted(own, own)
-            own, other, untried = own[rank <= tries], other[rank <= tries], rank[rank <= tries] == tries
-            if len(own):
-                line = {name: rows[name][own] for name in _LINE}
-                source = {f"source_{name}": pa.array(rows[name][other], mask=untried) for name in _LINE}
-                yield pa.record_batch(line | source)
+    if not (held := list(batches)):
+        return
+    postings = pa.Table.from_batches(held)
+    cell_numbers = np.unique(postings["cell"].to_numpy(), return_inverse=True)[1]
+    order = np.argsort(cell_numbers << 32 | postings["size"].to_numpy())
+    rows = {name: postings[name].to_numpy()[order] for name in postings.column_names}
+    for own, other in _filtered_pairs(rows, threshold):
+        rank = np.arange(len(own)) - np.searchsorted(own, own)
+        own, other, untried = own[rank <= tries], other[rank <= tries], rank[rank <= tries] == tries
+        if len(own):
+            line = {name: rows[name][own] for name in _LINE}
+            source = {f"source_{name}": pa.array(rows[name][other], mask=untried) for name in _LINE}
+            yield pa.record_batch(line | source)
 
 
 def _text_tag() -> Column:
@@ -151,19 +197,23 @@ def _postings(sets: DataFrame, crowded: DataFrame) -> DataFrame:
     return listed.join(crowded, "word", "left").fillna({"cells": 1})
 
 
-def _in_cells(postings: DataFrame, asks: bool, answers: bool) -> DataFrame:
-    """A line that answers goes to one cell of each word. One that only asks goes to all of them."""
-    own = F.pmod(F.xxhash64(*_LINE), "cells")
-    placed = postings.withColumn("part", own if answers else F.explode(F.expr("sequence(0L, cells - 1)")))
-    roles = [F.lit(asks).alias("asks"), F.lit(answers).alias("answers")]
-    return placed.select(F.expr("shiftleft(part, 32) + word AS cell"), *_LINE, *_SET[1:], "position", *roles)
+def _in_cells(postings: DataFrame, role: int) -> DataFrame:
+    """Deal a word's lines over a grid of `cells` columns and `rows` rows, so that no task gets too many.
+
+    A line that answers goes to the cells of one column, and one that asks to those of one row.
+    """
+    column = F.pmod(F.xxhash64(*_LINE), "cells") if role & _ANSWERS else F.explode(F.expr("sequence(0L, cells - 1)"))
+    row = F.pmod(F.xxhash64(*_LINE), "rows") if role & _ASKS else F.explode(F.expr("sequence(0L, rows - 1)"))
+    placed = postings.withColumn("column", column).withColumn("row", row)
+    cell = "shiftleft(row * cells + column, 32) + word AS cell"
+    return placed.selectExpr(cell, *_LINE, *_SET[1:], "position", f"{role}Y AS role")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """Read the paired lines' words from the corpus, and keep each line's earliest source that is similar enough."""
     ends = F.array(F.struct(*_LINE), F.expr("struct(source_place AS place, source_slot AS slot)"))
     wanted = pairs.select(F.inline(ends)).groupBy("place", F.shiftright("slot", 32).alias("tag"))
-    wanted = side_table(wanted.agg(F.expr("collect_set(int(slot & 4294967295)) AS line_nos")), "wanted-lines")
+    wanted = small_side(wanted.agg(F.expr("collect_set(int(slot & 4294967295)) AS line_nos")))
     holders = texts.select("*", place(), _text_tag().alias("tag")).join(wanted, ["place", "tag"])
     lines = holders.withColumn("lines", F.split("text", "\n")).withColumn("line_no", F.explode("line_nos"))
     lines = lines.select("place", _slot(), *KEY, "line_no", F.get("lines", "line_no").alias("line")).distinct()
@@ -186,31 +236,36 @@ def _similar_to_earlier(sets: DataFrame, texts: DataFrame, threshold: Fraction,
     Lines under a crowded word first meet only those of their own cell, which settles nearly all members of a large
     group of near copies. The rest then ask in every cell.
     """
-    by_word = sets.select(F.explode("prefix").alias("word")).groupBy("word")
-    divided = by_word.agg(F.ceil(F.count("*") / cell_size).alias("cells"))
-    crowded = side_table(divided.where("cells > 1"), "crowded-words")
+    common = sets.select(F.explode("prefix").alias("word")).where("word & 1 = 1").groupBy("word")
+    divided = common.agg(F.ceil(F.count("*") / cell_size).alias("cells"))
+    crowded = small_side(saved(divided.where("cells > 1"), "crowded-words"))
     index = _postings(sets, crowded)
-    meeting, unseen = _in_cells(index, asks=True, answers=True), [index.where("cells > 1").select(*_LINE)]
-    matches, tries = [], 1
+    meeting = _in_cells(index.withColumn("rows", F.lit(1)), _ASKS | _ANSWERS)
+    unseen = [index.where("cells > 1").select(*_LINE)]
+    n_postings = sets.agg(F.sum(F.col("size") * float(1 - threshold) + 1)).first()[0] or 1
+    matches, tries = [], _FIRST_TRIES
     while True:
-        cells = meeting.repartition("cell").sortWithinPartitions("cell")
+        cells = meeting.repartition(math.ceil(n_postings / _POSTINGS_PER_TASK), "cell")
         pairs = saved(cells.mapInArrow(partial(_closest, threshold, tries), _CANDIDATES).distinct(), "line-pairs")
         matches.append(saved(_verified(pairs.where("source_slot IS NOT NULL"), texts, threshold), "line-matches"))
         unfinished = union_all([pairs.where("source_slot IS NULL").select(*_LINE), *unseen])
-        unsettled, count = counted(unfinished.distinct().join(matches[-1], _LINE, "anti"), "unsettled-lines")
+        unsettled, count = counted(sets.join(unfinished.join(matches[-1], _LINE, "anti"), _LINE, "semi"), "unsettled")
         if not count:
             return matches
-        asking = _postings(saved(sets.join(unsettled, _LINE, "semi"), "unsettled-sets"), crowded)
-        answering = index.join(side_table(asking.select("word").distinct(), "asked-words"), "word", "semi")
-        meeting = _in_cells(asking, asks=True, answers=False).union(_in_cells(answering, asks=False, answers=True))
+        asking = _postings(unsettled, crowded)
+        asked = small_side(asking.groupBy("word").agg(F.ceil(F.count("*") / cell_size).alias("rows")))
+        sides = _in_cells(asking.join(asked, "word"), _ASKS), _in_cells(index.join(asked, "word"), _ANSWERS)
+        meeting, n_postings = counted(union_all(sides), "postings")
         unseen, tries = [], tries * _MORE_TRIES
 
 
-def _repeated_lines(texts: DataFrame, threshold: Fraction, cell_size: int) -> DataFrame:
-    frequencies = texts.sparkSession.sparkContext.broadcast(_word_frequencies(texts))
-    lines = scanned(texts.mapInArrow(partial(_summarize, frequencies, threshold), _SUMMARIES), "lines")
-    frequencies.destroy()
-    lines = lines.select("*", place(), _slot())
+def _repeated_lines(docs: DataFrame, min_similarity: float, cell_size: int) -> DataFrame:
+    if not 0 < min_similarity <= 1:
+        raise ValueError("the similarity must be above 0 and at most 1")
+    use_small_batches(docs.sparkSession)
+    texts, threshold = keyed_texts(docs), Fraction(min_similarity).limit_denominator(1_000_000)
+    summarize = partial(_summarize, _word_frequencies(texts), threshold, cell_size)
+    lines = scanned(texts.mapInArrow(summarize, _SUMMARIES), "lines").select("*", place(), _slot())
     first = F.min(F.struct(*_LINE, "doc_id", "line_no", "prefix")).alias("first")
     sets = saved(lines.groupBy(*_SET).agg(first, F.count("*").alias("uses")).select(*_SET, "first.*", "uses"), "sets")
     originals = sets.where("uses > 1").selectExpr(
@@ -229,23 +284,24 @@ def repeated_lines(docs: DataFrame, min_similarity: float = 0.8, cell_size: int
     nothing, so null and empty texts give no rows, nor does an empty table. Rows that repeat a document are not
     copies of each other. `cell_size` bounds how many lines meet at once; it does not change which are found.
     """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("the similarity must be above 0 and at most 1")
-    threshold = Fraction(min_similarity).limit_denominator(1_000_000)
-    job = partial(_repeated_lines, keyed_texts(docs), threshold, cell_size)
+    job = partial(_repeated_lines, docs, min_similarity, cell_size)
     return outcome(docs.sparkSession, "repeated-lines", job).distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, cell_size: int = 1024) -> DataFrame:
     """Every row of `docs` with its `repeated_lines` cut from the text.
 
     All other columns and lines stay as they are. A null text stays null; one that loses every line becomes empty.
     """
-    gone = repeated_lines(docs, min_similarity).groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
+
+    def lines_per_document() -> DataFrame:
+        repeated = _repeated_lines(docs, min_similarity, cell_size)
+        return repeated.groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
+    gone = outcome(docs.sparkSession, "lines-to-cut", lines_per_document)
     # Mapping over a list of one splits the text once, not once for each line that stays.
-    return edited(docs, side_table(gone, "lines-to-cut"), F.transform(F.array(F.split("row.text", "\n")), rest)[0])
+    return edited(docs, small_side(gone), F.transform(F.array(F.split("row.text", "\n")), rest)[0])

@@ -19,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapdiff.llm.arrays import changes, offsets_of, ranges, scramble, text_chunks, whole_groups
+from snapdiff.llm.arrays import CACHED_CHUNK_BYTES, changes, offsets_of, ranges, scramble, text_chunks, whole_groups
 from snapdiff.llm.compact_windows import compact_windows, covered, shingle_hashes
 from snapdiff.llm.documents import KEY, WORD, edited, keyed_texts, place, words
-from snapdiff.llm.tables import outcome, saved, scanned, side_table
+from snapdiff.llm.tables import outcome, saved, scanned, small_side
 from snapdiff.operators.joins import lookup
 
 _WINDOWS = "signature long, place long, start int, stop int, origin int, after_origin int"
@@ -30,8 +30,6 @@ _RANGES = "place long, start int, stop int, source_place long, source_start int,
 _MATCH = "struct<start: int, stop: int, source_start: int, source_stop: int, similarity: double>"
 _SEQUENCES = "content long, doc_id long, text_hash long, position int"
 _PASSAGE = ["start_word", "end_word", "source_doc_id", "source_start_word", "source_end_word", "similarity"]
-# Trees are built over little text at a time, because every level reads it again and it then stays in the CPU cache.
-_TREE_CHUNK_BYTES = 1 << 19
 # Excerpts of a source start and end on multiples of this, so that its many borrowers ask for the same few.
 _GRID = 16
 
@@ -68,7 +66,7 @@ def _windows(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterat
 
     `origin` is where the text has the minimal shingle first, and `after_origin` how much later this window has it.
     """
-    for chunk in text_chunks(batches, _TREE_CHUNK_BYTES):
+    for chunk in text_chunks(batches, CACHED_CHUNK_BYTES):
         shingles, counts = shingle_hashes(chunk["text"], search.shingle_words)
         offsets, places = offsets_of(counts), chunk["place"].to_numpy()
         for seed in scramble(np.arange(1, search.hashes + 1, dtype=np.uint64)):
@@ -138,7 +136,7 @@ def _join_intervals(search: PassageSearch, batches: Iterator[pa.RecordBatch]) ->
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `text` of the words from `start` to before `stop`, for each wanted range of a document's `place`."""
     per_document = wanted.groupBy("place").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
-    holders = texts.join(side_table(per_document, "wanted-ranges"), "place")
+    holders = texts.join(small_side(saved(per_document, "wanted-ranges")), "place")
     cut = holders.select("place", *KEY, "ranges", words("text").alias("words")).select("*", F.inline("ranges"))
     excerpt = F.array_join(F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start")), " ")
     return cut.select("place", "start", "stop", *KEY, excerpt.alias("text"))
@@ -251,7 +249,7 @@ def _left_standing(suspects: DataFrame, verified: DataFrame, min_words: int) ->
 
 
 def _sequences(min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, _TREE_CHUNK_BYTES):
+    for chunk in text_chunks(batches, CACHED_CHUNK_BYTES):
         content, counts = shingle_hashes(chunk["text"], min_words)
         row = np.repeat(np.arange(len(chunk)), counts)
         position = _positions(position=ranges(chunk["start"].to_numpy(), counts))
@@ -263,8 +261,8 @@ def _exact_repeats(excerpts: DataFrame, min_words: int) -> DataFrame:
     """Passages made of sequences of `min_words` words that an earlier excerpt has too."""
     sequences = scanned(excerpts.mapInArrow(partial(_sequences, min_words), _SEQUENCES), "sequences")
     sequences = sequences.withColumn("at", F.struct(place(), "text_hash", "position", "doc_id"))
-    repeated = side_table(sequences.groupBy("content").count().where("count > 1").drop("count"), "repeated-contents")
-    sequences = saved(sequences.join(repeated, "content", "semi"), "repeated-sequences")
+    repeated = saved(sequences.groupBy("content").count().where("count > 1").drop("count"), "repeated-contents")
+    sequences = saved(sequences.join(small_side(repeated), "content", "semi"), "repeated-sequences")
     firsts = sequences.groupBy("content").agg(F.min("at").alias("source"))
     later = lookup(sequences, firsts, ["content"], "inner").where("at > source").drop("at").distinct()
     pair = [*KEY, "source.place", "source.text_hash", "source.doc_id"]
@@ -315,4 +313,4 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
     space = r"[\x20\x09-\x0D]*"
     split = F.array(F.regexp_extract_all("row.text", F.lit(f"{space}{WORD}{space}"), 0))
-    return edited(docs, side_table(spans, "passages-to-cut"), F.transform(split, rest)[0])
+    return edited(docs, small_side(spans), F.transform(split, rest)[0])

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from snapdiff.llm.arrays import as_lists, code_points, offsets_of, text_chunks
+from snapdiff.llm.arrays import CACHED_CHUNK_BYTES, as_lists, code_points, offsets_of, text_chunks
 from snapdiff.llm.documents import keyed_texts
 from snapdiff.llm.lattice import Lattice, Vocabulary
+from snapdiff.llm.tables import use_small_batches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 _EDIT = pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("ids", pa.list_(pa.int32()))])
@@ -93,7 +94,7 @@ def _decoded(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
 
 
 def _encode(vocabulary: Vocabulary, n_best: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, CACHED_CHUNK_BYTES):
         words, first_words = _split_words(chunk["text"], vocabulary.leading_space)
         distinct, word = words.dictionary, words.indices.to_numpy()
         codes = code_points("".join(distinct.to_numpy(zero_copy_only=False)))
@@ -128,6 +129,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFram
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
+    use_small_batches(docs.sparkSession)
     return keyed_texts(docs).select("doc_id", "text").mapInArrow(partial(_encode, vocabulary, n_best), _ENCODED)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapdiff.llm.documents import KEY, WORD, keyed_texts, without, words
-from snapdiff.llm.tables import scanned, side_table
+from snapdiff.llm.tables import saved, small_side
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -106,7 +106,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
     }
     counts = (value.cast("long").alias(name) for name, value in signals.items())
     # Saved, because a filter pushed into these expressions would compute the arrays anew for every element.
-    return scanned(parts.select(*KEY, *counts), "signals")
+    return saved(parts.select(*KEY, *counts), "signals")
 
 
 @dataclass(frozen=True)
@@ -199,4 +199,4 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
 def keep_good(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps, with all their columns."""
     rejected = judge_quality(docs, rules, min_probability).where("NOT kept").select(*KEY)
-    return without(docs, side_table(rejected, "rejected"))
+    return without(docs, small_side(rejected))

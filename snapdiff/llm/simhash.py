@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from snapdiff.llm.arrays import whole_groups
 from snapdiff.llm.documents import KEY, keyed_rows, keyed_texts, place, with_facts, without
-from snapdiff.llm.tables import counted, outcome, saved, scanned, side_table
+from snapdiff.llm.tables import counted, outcome, saved, small_side, use_small_batches
 from snapdiff.operators.combine import union_all
 from snapdiff.operators.components import connected_components
 from snapdiff.operators.joins import lookup
@@ -131,7 +131,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int, bucket_size: int = 1
         entries = pending.select("fingerprint", F.explode(F.sequence(first, first + starts - 1)).alias("chain"))
         entries = entries.withColumn("bucket", F.xxhash64("chain", key_bits))
         sizes = entries.groupBy("bucket", "chain").count()
-        crowded = side_table(sizes.where(F.col("count") > max(bucket_size, 2**max_distance)), "crowded")
+        crowded = small_side(saved(sizes.where(F.col("count") > max(bucket_size, 2**max_distance)), "crowded"))
         small = entries.join(crowded, ["bucket", "chain"], "anti").repartition("bucket").sortWithinPartitions("bucket")
         links, count = counted(small.mapInArrow(partial(_link_buckets, masks, max_distance), _LINKS), "links")
         found.append(links)
@@ -155,11 +155,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     def label() -> DataFrame:
         value = fingerprint(F.col("text"), shingle_words)
-        prints = scanned(keyed_texts(docs).select(*KEY, value.alias("fingerprint")), "simhashes")
+        prints = saved(keyed_texts(docs).select(*KEY, value.alias("fingerprint")), "simhashes")
         members = connected_components(link_fingerprints(prints, max_distance))
         labelled = lookup(prints, members.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
         return labelled.withColumn("component", F.coalesce("component", "fingerprint"))
 
+    use_small_batches(docs.sparkSession)
     labelled = outcome(docs.sparkSession, "near-duplicates", label)
     order = F.struct(place(), "text_hash")
     firsts = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"), F.min(order).alias("first"))
@@ -172,6 +173,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """One row, with all its columns, of the first document of each group, even where rows repeat that document."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     copies = groups.groupBy(*KEY, "is_first").count()
-    surplus = side_table(copies.where("NOT is_first OR count > 1").drop("count"), "surplus")
+    surplus = small_side(saved(copies.where("NOT is_first OR count > 1").drop("count"), "surplus"))
     repeated = with_facts(keyed_rows(docs), surplus.where("is_first"), "semi").dropDuplicates(list(KEY))
     return without(docs, surplus).union(repeated.select("row.*"))

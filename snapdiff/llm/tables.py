@@ -1,9 +1,10 @@
 """Intermediate tables of the corpus operators. They lie in the shared checkpoint folder and outlive any executor."""
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.scratch import cleaning_up, new_folder
@@ -11,7 +12,20 @@ from snapdiff.scratch import cleaning_up, new_folder
 # The most that a list of verdicts or keys may take in a hash table and still be broadcast.
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 64
+_SPLITS_PER_FILE = 8
+# The size that Spark gives a source which it cannot measure.
+_UNKNOWN_SIZE = 2**63 - 1
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Spark's default suits narrow rows. With documents, both sides of every task would hold buffers of 100 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 @contextmanager
@@ -25,26 +39,36 @@ def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
-def _write(rows: DataFrame, folder: str, measure: Column) -> tuple[DataFrame, int]:
+def _write(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
     spark, observation = rows.sparkSession, Observation()
     with _freeing_shuffle_files(spark):
-        rows.observe(observation, measure.alias("total")).write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder), observation.get["total"] or 0
+        # Row groups no larger than a split let a later job read even one file with many tasks.
+        writer = rows.observe(observation, F.count("*").alias("rows")).write
+        writer.option("parquet.block.size", _split_bytes(spark)).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), observation.get["rows"]
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
 def _in_few_files(rows: DataFrame) -> DataFrame:
-    """One file per core. These tables are a small part of the corpus, and a file per task would be mostly overhead."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    """One file for every few splits of the files that the rows come from; one per task would be mostly overhead."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = [int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size())]
+    if max(sizes) >= _UNKNOWN_SIZE:
+        return rows
+    return rows.repartition(math.ceil(max(sizes) / _split_bytes(rows.sparkSession) / _SPLITS_PER_FILE) or 1)
 
 
 def scanned(rows: DataFrame, label: str) -> DataFrame:
     """Save what a scan of the corpus yields, from the scan's own tasks, and return it without lineage."""
-    return _write(rows, new_folder(rows.sparkSession, label), F.count("*"))[0]
+    return _write(rows, new_folder(rows.sparkSession, label))[0]
 
 
 def counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Compute rows once; return them without lineage, and their number."""
-    return _write(_in_few_files(rows), new_folder(rows.sparkSession, label), F.count("*"))
+    return _write(_in_few_files(rows), new_folder(rows.sparkSession, label))
 
 
 def saved(rows: DataFrame, label: str) -> DataFrame:
@@ -52,19 +76,18 @@ def saved(rows: DataFrame, label: str) -> DataFrame:
     return counted(rows, label)[0]
 
 
-def side_table(rows: DataFrame, label: str) -> DataFrame:
-    """Save rows that a much larger table will be joined with, and measure them on the way.
+def small_side(rows: DataFrame) -> DataFrame:
+    """Measure rows that a much larger table will be joined with. They should be cheap to compute again.
 
     Up to `BROADCAST_BYTES` they are marked for broadcast, so that the large table stays where it is. Beyond that
     the join shuffles both sides.
     """
-    entry = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY
-    table, size = _write(_in_few_files(rows), new_folder(rows.sparkSession, label), F.sum(entry))
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    [size] = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY)).first()
+    return F.broadcast(rows) if (size or 0) <= BROADCAST_BYTES else rows
 
 
 def outcome(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> DataFrame:
     """Run a job of several steps, save what it returns, and remove the tables that it saved on the way."""
     folder = new_folder(spark, label)
     with cleaning_up(spark):
-        return _write(_in_few_files(job()), folder, F.count("*"))[0]
+        return _write(_in_few_files(job()), folder)[0]
