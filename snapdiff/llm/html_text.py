@@ -135,6 +135,12 @@ class Page:
         mostly_links = counts.link_tags > 1 and counts.link_chars > 2 * counts.plain_chars
         return element.tag in BLOCKS and element.tag != "p" and mostly_links and self.density[element] < threshold
 
+    def _declared_main(self, candidates: list[Element]) -> list[Element]:
+        """Where to look for the heart: in articles with the title, or else in the main part, or else everywhere."""
+        with_text = [element for element in candidates if self.counts[element].plain_chars]
+        articles = [element for element in with_text if element.tag == "article" and element in self._titled]
+        return articles or list(filter(_is_main, with_text)) or [self.body]
+
     def article(self) -> set[Element]:
         """The elements whose own text is main text.
 
@@ -148,7 +154,7 @@ class Page:
             own, so_far = best_under[element], best_under[element.parent]
             if element in self._blocks and self.density_sum[own] > self.density_sum[so_far]:
                 best_under[element.parent] = own
-        path = [best_under[self.body]]
+        path = [max((best_under[part] for part in self._declared_main(candidates)), key=self.density_sum.get)]
         while path[-1].parent:
             path.append(path[-1].parent)
         threshold = min(self.density[element] for element in path)

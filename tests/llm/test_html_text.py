@@ -25,6 +25,7 @@ LAYOUTS = {
     "long comments": (
         f"<div class='post'><h1>Title</h1>{PARAGRAPHS}</div><section id='comments'>{f'<p>{CHATTER}</p>' * 90}</section>"
     ),
+    "unnamed comments": f"<article><h1>Title</h1>{PARAGRAPHS}</article><div>{f'<p>{CHATTER}</p>' * 9}</div>",
     "clutter inside": (
         f"<article><h1>Title</h1><div class='cookieNotice'>{CHATTER}</div><p>{FIRST}</p><div class='ad-slot'>Ad</div>"
         f"<section><p>{SECOND}</p><p hidden>no</p><p>{THIRD}</p></section>{LINKS}<form><label>Mail</label></form>"
