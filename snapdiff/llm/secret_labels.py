@@ -22,6 +22,11 @@ _CREDENTIAL_WORDS = r"(?i)pass|pwd|secret|token|key|auth|bearer|credential"
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
 _CONSONANTS, _VOWELS = "bcdfghklmnprstvwy", "aeiou"
+# Every letter, the common ones several times.
+_LETTERS_BY_USE = string.ascii_lowercase + "etaoinsrlcdupm" + "etaoinsr" * 2
+# What stands between words in prose, and what in source code.
+_PROSE_GAPS = (" ", " ", " ", ", ", ". ", "\n")
+_CODE_GAPS = (" ", " = ", ": ", "\n    ", "(", ")", "[", "`", '"', "'", ", ", "> ")
 _TOKEN_PREFIXES = ("ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xoxb-", "AIza", "npm_", "hf_", "SG.")
 _SECRET_LEADS = ("pwd=", "Bearer ", "key: ", 'auth = "', "credential: '", "my password is ", "--key ", "PASS=")
 _HARMLESS_LEADS = ("id: ", 'name = "', "version ", "see ", "file=", "order ", "build: '", "user=")
@@ -33,6 +38,8 @@ class _Inventor(random.Random):
         return "".join(self.choices(alphabet, k=self.randint(shortest, longest)))
 
     def word(self) -> str:
+        if self.random() < 0.5:
+            return self.run(_LETTERS_BY_USE, 2, 9)
         syllables = (self.run(_CONSONANTS, 1, 2) + self.run(_VOWELS, 1, 2) for _ in range(self.randint(1, 2)))
         return self.run(_VOWELS, 0, 1) + "".join(syllables) + self.run(_CONSONANTS, 0, 2)
 
@@ -42,6 +49,12 @@ class _Inventor(random.Random):
     def number(self, shortest: int, longest: int) -> str:
         return self.run(string.digits, shortest, longest)
 
+    def identifier(self) -> str:
+        return self.choice((self.word(), "")) + "".join(map(str.title, self.words(1, 3)))
+
+    def context(self, gaps: tuple[str, ...], most_words: int) -> str:
+        return self.choice(gaps) + "".join(word + self.choice(gaps) for word in self.words(0, most_words))
+
     def secret(self) -> str:
         shapes = (
             lambda: self.choice(_TOKEN_PREFIXES) + self.run(_ALPHANUMERIC, 20, 44),
@@ -58,8 +71,9 @@ class _Inventor(random.Random):
         shapes = (
             lambda: str(uuid.UUID(int=self.getrandbits(128), version=4)),
             lambda: self.run("+v", 0, 1) + self.choice(("", *"-./")).join(self.number(2, 4) for _ in range(4)),
-            lambda: f"20{self.number(2, 2)}-{self.number(2, 2)}-{self.number(2, 2)}T{self.number(2, 2)}",
-            lambda: self.choice((self.word(), "")) + "".join(map(str.title, self.words(2, 5))) + self.number(0, 2),
+            lambda: "20" + "-".join(self.number(2, 2) for _ in range(3)) + self.choice(("", f"T{self.number(2, 2)}")),
+            lambda: self.identifier() + self.choice(("", self.number(1, 2), self.word()[:3].upper())),
+            lambda: ".".join([*self.words(0, 3), self.identifier(), *self.words(0, 1)]),
             lambda: self.choice("_-.").join(self.words(1, 5)) + self.number(1, 4),
             lambda: f"{self.word().upper()}{self.choice('_-')}{self.number(3, 8)}",
             lambda: f"/{'/'.join(self.words(1, 4))}/{self.word()}{self.number(1, 4)}.{self.choice(_FILE_ENDINGS)}",
@@ -69,17 +83,23 @@ class _Inventor(random.Random):
         return self.choice(shapes)()
 
     def finding(self, is_secret: bool, contexts: list[tuple[str, str]]) -> tuple[str, str, str, bool]:
-        """An invented value, in a context from the corpus or an invented one, half the time after a telling key."""
-        before = " ".join(self.words(0, 6)) + self.choice(" \n")
-        after = self.choice(" \n,") + " ".join(self.words(0, 2))
+        """An invented value, in a context from the corpus or an invented one, half the time after a telling key.
+
+        Some contexts hold another finding, so that only the key next to a value counts for it.
+        """
+        gaps = self.choice((_PROSE_GAPS, _CODE_GAPS))
+        before, after = self.context(gaps, 6), self.context(gaps, 2)
         if contexts and self.random() < 0.5:
             before, after = self.choice(contexts)
+        if self.random() < 0.3:
+            neighbour = "".join(self.finding(self.random() < 0.5, [])[:2])
+            before = self.choice(" \n").join([neighbour, *self.words(0, 1), ""])
         value = self.secret() if is_secret else self.harmless()
         if self.random() < 0.5:
             lead = self.choice(_SECRET_LEADS if is_secret else _HARMLESS_LEADS)
             before, after = before + lead, lead[-1] * (lead[-1] in "\"'") + after
-            if is_secret and self.random() < 0.25:
-                # A password that only its context gives away.
+            if self.random() < 0.25:
+                # A password or a name, which only the key tells apart.
                 value = self.choice((self.run(_ALPHANUMERIC, 8, 14), self.word().title() + self.number(2, 6)))
         return before.lstrip()[-BEFORE:], value, after[:AFTER], is_secret
 
