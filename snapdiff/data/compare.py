@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.values import can_be_grouped, column, comparable
 from snapdiff.operators.combine import run_together, union_named
-from snapdiff.operators.diff import repeat_rows, summarize, surplus, tally
-from snapdiff.operators.sides import LEFT, count_sides, require_same_layout
+from snapdiff.operators.diff import known_totals, repeat_rows, summarize, surplus, tally
+from snapdiff.operators.fingerprints import compare_groups
+from snapdiff.operators.sides import LEFT, count_sides, require_same_layout, same_layout, stack
 from snapdiff.sources.stored import layout, load, save
 
 
@@ -32,8 +33,19 @@ def deliver_differences(differences: DataFrame, output: str, columns: str = "*")
 
 
 def compare_tables(backups: Mapping[str, DataFrame], current: Mapping[str, DataFrame]) -> DataFrame:
-    """One row of counts and a `status` for each backed-up table against its current version, whatever its schema."""
-    results = {name: summarize(backup, current[name]) for name, backup in backups.items()}
+    """One row of counts and a `status` for each backed-up table against its current version, whatever its schema.
+
+    Only the tables whose fingerprints differ are shuffled.
+    """
+
+    def compare(name: str) -> DataFrame:
+        old, new = backups[name], current[name]
+        if same_layout(old, new) and (whole := compare_groups(stack(old, new), []).first())["matches"]:
+            figures = {"n_left": whole.n_source, "n_right": whole.n_replica, "missing": 0, "unexpected": 0}
+            return known_totals(old.sparkSession, figures)
+        return summarize(old, new)
+
+    results = run_together(next(iter(backups.values())).sparkSession, compare, backups)
     return union_named(results).withColumnsRenamed({"n_left": "n_backup", "n_right": "n_current"})
 
 

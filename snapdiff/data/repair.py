@@ -24,12 +24,23 @@ def _verify(plan: DataFrame, keys: Sequence[str], written: DataFrame) -> None:
     require_matches(compare_fingerprints(stack(expected, fingerprints(written, keys).where("n_rows > 0"))))
 
 
+def _recounted(plan: DataFrame, copy: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The plan with each partition's rows counted in the finished copy; raises unless all have the source's count."""
+    counts = copy.groupBy(*keys).agg(F.count("*").alias("n_after")).where("n_after > 0")
+    figures = (F.coalesce(F.max(name), F.lit(0)).alias(name) for name in ("n_replica", "n_after", "n_source"))
+    outcome = union_all([plan, counts]).groupBy(*keys).agg(F.max("action").alias("action"), *figures)
+    outcome = materialize(outcome.where("action IS NOT NULL OR n_after > 0"), "resync-outcome")
+    require_matches(outcome.withColumn("matches", F.col("n_after") == F.col("n_source")))
+    return outcome.withColumnRenamed("n_replica", "n_before").drop("n_source")
+
+
 def resync(source: DataFrame, replica: Copy) -> DataFrame:
     """Make a copy equal to its source by rewriting the partitions whose fingerprints differ.
 
     Rewritten partitions are read back and must have the source's counts and fingerprints before they replace the
-    old ones. A copy without partition columns is one partition. One that does not exist yet, or has other columns
-    or partition columns, is written whole. Returns each partition's `action`, `n_before` and `n_after`.
+    old ones, and at the end the whole copy is counted again. A copy without partition columns is one partition. One
+    that does not exist yet, or has other columns or partition columns, is written whole. Returns each partition's
+    `action`, `n_before` and `n_after`.
     """
     spark, keys = source.sparkSession, list(replica.keys)
     saved = stored.layout(spark, replica.path)
@@ -47,8 +58,7 @@ def resync(source: DataFrame, replica: Copy) -> DataFrame:
             stored.save(plan.where("n_source > 0").select(keys), replica.record)
     elif counts["stale"] or not fits:
         stored.save(source, replica.path, keys, **options)
-    # Every partition has been read back, to plan or to verify, and found to have the source's count.
-    return plan.selectExpr(*keys, "action", "n_replica AS n_before", "n_source AS n_after")
+    return _recounted(plan, stored.load(spark, replica.path), keys)
 
 
 def _outdated(rows: DataFrame, updates: DataFrame, keys: Sequence[str], partition: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from snapdiff.files import list_names
 from snapdiff.functions.predicates import in_user_schema
 from snapdiff.model import INFORMATION_SCHEMA, PLACEHOLDER, TABLE
 from snapdiff.operators.combine import run_together, union_all, union_named
-from snapdiff.operators.diff import diff, normalize, summarize, surplus, tally, totals, verdict
+from snapdiff.operators.diff import diff, known_totals, normalize, summarize, surplus, tally, totals
 from snapdiff.operators.joins import exclude, lookup
 from snapdiff.operators.sides import same_layout, stack
 from snapdiff.sources.information_schema import information_schema
@@ -128,8 +128,7 @@ def _compare_relation(
     counted = Observation()
     tallied = _without_excluded_objects(tally(stack(*sides)), relation, backup)
     save(surplus(tallied.observe(counted, *totals())), path)
-    figures = (F.lit(value).cast("bigint").alias(name) for name, value in counted.get.items())
-    return backup.spark.range(1, numPartitions=1).select(*figures).select("*", verdict())
+    return known_totals(backup.spark, counted.get)
 
 
 def _compare(backup: Catalog, catalog: Catalog, names: DataFrame, output: str, volatile: Sequence[str]) -> DataFrame:

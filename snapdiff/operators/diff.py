@@ -4,9 +4,9 @@ Both directions come from one shuffle, and copies of a row are added up before i
 equals NaN, -0.0 equals 0.0, lists compare in order, and neither the order of columns nor of map entries matters.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.functions.values import column
@@ -50,6 +50,12 @@ def verdict() -> Column:
     return F.expr("if(missing = 0 AND unexpected = 0, 'PASSED', 'ERROR')").alias("status")
 
 
+def known_totals(spark: SparkSession, figures: Mapping[str, int]) -> DataFrame:
+    """One row of `totals` that have been counted already, with their status."""
+    values = (F.lit(value).cast("bigint").alias(name) for name, value in figures.items())
+    return spark.range(1, numPartitions=1).select(*values).select("*", verdict())
+
+
 def summarize(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row of totals and a status. Relations of different layouts are only counted: 'SCHEMA_DIFFERS'."""
     if same_layout(left, right):
