@@ -36,13 +36,15 @@ _ROUNDING = 1e-9
 class Matching:
     """When a window counts as a copy of an item, and how candidates are searched.
 
-    Fingerprints within `radius` bits differ in at most `radius // blocks` bits of one of the `blocks`.
+    Fingerprints within `radius` bits differ in at most `radius // blocks` bits of one of the `blocks`. An item's
+    lines of `min_line_words` or more are also sought on their own, since line dedup can leave just those standing.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 14
     blocks: int = 5
+    min_line_words: int = 13
 
     def __post_init__(self):
         sizes_fit = self.shingle_words >= 1 and self.radius >= 0 and 2 <= self.blocks <= BITS
@@ -50,9 +52,13 @@ class Matching:
             raise ValueError(f"invalid settings: {self}")
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+
+
 def _shingles(texts: DataFrame, keys: list[str], width: int) -> DataFrame:
     """The hash of every `shingle`, and the `position` of its first word."""
-    split = texts.select(*keys, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
+    split = texts.select(*keys, _words(F.col("text")).alias("words"))
     ends = split.select("*", F.posexplode(F.slice("words", width, F.size("words"))).alias("position", "last"))
     leading = [F.get("words", F.col("position") + skip) for skip in range(width - 1)]
     return ends.select(*keys, "position", F.xxhash64(*leading, "last").alias("shingle"))
@@ -83,12 +89,20 @@ def _block_keys(fingerprint: str, blocks: int, flips: int) -> Column:
     return F.explode(F.concat(*map(keys, range(blocks)))).alias("block_key")
 
 
-def _item_shingles(items: DataFrame, width: int) -> DataFrame:
+def _sought_texts(benchmark: DataFrame, min_line_words: int) -> DataFrame:
+    """Each `item_id` with its whole `text` and with each of its long lines. `item` is the hash of that text."""
+    long_lines = F.filter(F.split(whole_text(), "\n"), lambda line: F.size(_words(line)) >= min_line_words)
+    parts = benchmark.select("item_id", F.posexplode(F.array_union(F.array(whole_text()), long_lines)))
+    return parts.selectExpr("item_id", "col AS text", "xxhash64(col) AS item", "pos = 0 AS is_whole")
+
+
+def _item_shingles(sought: DataFrame, width: int) -> DataFrame:
     """How many `copies` of each `shingle` each `item` has, and the shingle's `weight`."""
-    shingles = _shingles(items.select("item", "text").distinct(), ["item"], width)
-    copies = shingles.groupBy("item", "shingle").agg(F.count("*").alias("copies"))
-    weight = F.round(FULL_WEIGHT / (1 + F.log(F.count("*")))).cast("long")
-    return lookup(copies, copies.groupBy("shingle").agg(weight.alias("weight")), ["shingle"], "inner")
+    texts = sought.groupBy("item", "text").agg(F.bool_or("is_whole").alias("is_whole"))
+    shingles = _shingles(texts, ["item", "is_whole"], width)
+    copies = shingles.groupBy("item", "is_whole", "shingle").agg(F.count("*").alias("copies"))
+    weight = F.round(FULL_WEIGHT / (1 + F.log(F.count_if("is_whole")))).cast("long")
+    return lookup(copies.drop("is_whole"), copies.groupBy("shingle").agg(weight.alias("weight")), ["shingle"], "inner")
 
 
 def _known_shingles(docs: DataFrame, item_shingles: DataFrame, width: int) -> DataFrame:
@@ -177,8 +191,8 @@ def _similarities(candidates: DataFrame, runs: DataFrame, item_shingles: DataFra
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    named = benchmark.select("item_id", whole_text().alias("text")).withColumn("item", F.xxhash64("text"))
-    item_shingles = saved(_item_shingles(named, matching.shingle_words), "item-shingles")
+    sought = _sought_texts(benchmark, matching.min_line_words)
+    item_shingles = saved(_item_shingles(sought, matching.shingle_words), "item-shingles", share=4)
     items = item_shingles.groupBy("item").agg(
         F.sum("copies").cast("int").alias("length"),
         F.expr("sum(copies * weight) AS item_weight"),
@@ -195,18 +209,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         F.col("similarity") >= matching.min_similarity
     )
 
-    def best(start: Column) -> Column:
-        fields = [(-F.col("similarity")).alias("rank"), start.alias("start"), "similarity", "distance", "length"]
-        return F.min(F.struct(*fields)).alias("best")
+    def best(*order: Column) -> Column:
+        return F.min(F.struct(*order, F.expr("-similarity AS rank"), "start", "similarity", "distance", "length"))
 
-    per_run = verified.groupBy("run", "item").agg(best(F.col("start"))).select("run", "item", "best.*")
-    placed = lookup(placements.drop("cells"), per_run, ["run"], "inner")
-    per_document = placed.groupBy(*KEY, "item").agg(best(F.col("run_start") + F.col("start")))
-    return lookup(per_document, named.select("item", "item_id").distinct(), ["item"], "inner").select(
+    per_run = verified.groupBy("run", "item").agg(best().alias("best")).select("run", "item", "best.*")
+    named = lookup(per_run, sought.drop("text").distinct(), ["item"], "inner")
+    placed = lookup(placements.drop("cells"), named, ["run"], "inner").withColumn("start", F.expr("run_start + start"))
+    per_document = placed.groupBy(*KEY, "item_id").agg(best(F.expr("NOT is_whole AS is_line")).alias("best"))
+    return per_document.selectExpr(
         *KEY,
         "item_id",
-        F.col("best.start").alias("start_word"),
-        (F.col("best.start") + F.col("best.length") + matching.shingle_words - 1).alias("end_word"),
+        "NOT best.is_line AS is_whole",
+        "best.start AS start_word",
+        f"best.start + best.length + {matching.shingle_words - 1} AS end_word",
         "best.similarity",
         "best.distance",
     )
@@ -215,10 +230,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document and benchmark item (`item_id`, `text`) that it contains; clean documents have none.
 
-    The row describes the most similar window, the first of equals: `start_word`, `end_word` (exclusive; it may lie
-    past the end of a text that breaks off inside the item), `similarity` and fingerprint `distance`. An unchanged
-    item has distance 0 and is always found. Items and texts shorter than a shingle, null ones included, match
-    nothing. Items with equal texts are each reported. If either table is empty, so is the result.
+    The row describes the most similar window, the first of equals: whether it `is_whole` or else matches one long
+    line of the item, `start_word`, `end_word` (exclusive; it may lie past the end of a text that breaks off inside
+    the item), `similarity` and fingerprint `distance`. An unchanged item has distance 0 and is always found. Items
+    and texts shorter than a shingle, null ones included, match nothing. Items with equal texts are each reported.
+    Rows that repeat a document give its rows once. If either table is empty, so is the result.
     """
     return outcome(docs.sparkSession, "leaks", lambda: _leaks(docs, benchmark, matching))
 

@@ -12,7 +12,7 @@ from snapdiff.scratch import cleaning_up, new_folder
 # The most that a list of verdicts or keys may take in a hash table and still be broadcast.
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 64
-_SPLITS_PER_FILE = 8
+_USUAL_SHARE = 1 / 8
 # The size that Spark gives a source which it cannot measure.
 _UNKNOWN_SIZE = 2**63 - 1
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -52,13 +52,17 @@ def _split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
-def _in_few_files(rows: DataFrame) -> DataFrame:
-    """One file for every few splits of the files that the rows come from; one per task would be mostly overhead."""
+def _in_few_files(rows: DataFrame, share: float) -> DataFrame:
+    """Files of about one split each, for rows that take about a `share` of the largest table they come from.
+
+    A file per task would be mostly overhead. Rows are dealt out by their sorted order, so each must have the same
+    content if a lost task is run again: collected lists have to be sorted.
+    """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = [int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size())]
-    if max(sizes) >= _UNKNOWN_SIZE:
+    largest = max(int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+    if largest >= _UNKNOWN_SIZE:
         return rows
-    return rows.repartition(math.ceil(max(sizes) / _split_bytes(rows.sparkSession) / _SPLITS_PER_FILE) or 1)
+    return rows.repartition(math.ceil(largest * share / _split_bytes(rows.sparkSession)) or 1)
 
 
 def scanned(rows: DataFrame, label: str) -> DataFrame:
@@ -66,14 +70,14 @@ def scanned(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, new_folder(rows.sparkSession, label))[0]
 
 
-def counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+def counted(rows: DataFrame, label: str, share: float = _USUAL_SHARE) -> tuple[DataFrame, int]:
     """Compute rows once; return them without lineage, and their number."""
-    return _write(_in_few_files(rows), new_folder(rows.sparkSession, label))
+    return _write(_in_few_files(rows, share), new_folder(rows.sparkSession, label))
 
 
-def saved(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once and return them without lineage."""
-    return counted(rows, label)[0]
+def saved(rows: DataFrame, label: str, share: float = _USUAL_SHARE) -> DataFrame:
+    """Compute rows once and return them without lineage. `share` is their expected size, next to their source's."""
+    return counted(rows, label, share)[0]
 
 
 def small_side(rows: DataFrame) -> DataFrame:
@@ -90,4 +94,4 @@ def outcome(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> Da
     """Run a job of several steps, save what it returns, and remove the tables that it saved on the way."""
     folder = new_folder(spark, label)
     with cleaning_up(spark):
-        return _write(_in_few_files(job()), folder)[0]
+        return _write(_in_few_files(job(), _USUAL_SHARE), folder)[0]

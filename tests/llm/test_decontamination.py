@@ -85,6 +85,14 @@ def test_layout_hides_nothing_and_odd_rows_stay(spark):
     assert by_repr(kept.select("doc_id", "text").collect()) == by_repr(ODD_ROWS)
 
 
+def test_a_long_line_of_an_item_is_found_without_the_rest(spark):
+    long, short, other = (" ".join(prose(seed, size)) for seed, size in enumerate([13, 12, 30]))
+    item = f"{long}\n{short}\n{other}"
+    docs = frame(spark, [(1, f"so {item}"), (2, f"so {long}\nand then"), (3, f"so {short}")])
+    leaks = find_leaks(docs, frame(spark, [(9, item)], ITEMS)).select("doc_id", "is_whole", "start_word", "end_word")
+    assert by_repr(leaks.collect()) == [(1, True, 1, 56), (2, False, 1, 14)]
+
+
 def test_empty_tables_give_no_leaks(spark):
     assert find_leaks(frame(spark, ODD_ROWS), frame(spark, [], ITEMS)).count() == 0
     assert find_leaks(frame(spark, []), frame(spark, [(1, "a b c d e f")], ITEMS)).count() == 0
