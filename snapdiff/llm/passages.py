@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from snapdiff.llm.arrays import CACHED_CHUNK_BYTES, changes, offsets_of, ranges, scramble, text_chunks, whole_groups
 from snapdiff.llm.compact_windows import compact_windows, covered, shingle_hashes
 from snapdiff.llm.documents import KEY, WORD, edited, keyed_texts, place, words
-from snapdiff.llm.tables import outcome, saved, scanned, small_side
+from snapdiff.llm.tables import outcome, saved, scanned, small_side, use_small_batches
 from snapdiff.operators.joins import lookup
 
 _WINDOWS = "signature long, place long, start int, stop int, origin int, after_origin int"
@@ -135,7 +135,7 @@ def _join_intervals(search: PassageSearch, batches: Iterator[pa.RecordBatch]) ->
 
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `text` of the words from `start` to before `stop`, for each wanted range of a document's `place`."""
-    per_document = wanted.groupBy("place").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    per_document = wanted.groupBy("place").agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("ranges"))
     holders = texts.join(small_side(saved(per_document, "wanted-ranges")), "place")
     cut = holders.select("place", *KEY, "ranges", words("text").alias("words")).select("*", F.inline("ranges"))
     excerpt = F.array_join(F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start")), " ")
@@ -207,7 +207,7 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
 
     source_range = ["source_place", "source_start", "source_stop"]
     wanted = candidates.select("place", "start", "stop").union(candidates.select(*source_range))
-    excerpts = saved(_excerpts(texts, wanted).distinct(), "excerpts")
+    excerpts = saved(_excerpts(texts, wanted).distinct(), "excerpts", share=0.6)
     sources = excerpts.toDF(*(f"source_{name}" for name in excerpts.columns))
     pairs = lookup(candidates.join(excerpts, ["place", "start", "stop"]), sources, source_range, "inner")
     pairs = pairs.where("source_place < place OR source_text_hash <= text_hash")
@@ -287,6 +287,7 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     included, or an empty table. Rows that repeat a document are not copies of each other.
     """
     spark, texts = docs.sparkSession, keyed_texts(docs).select("*", place())
+    use_small_batches(spark)
 
     def ranges_to_check() -> DataFrame:
         shared = _shared_windows(texts, search).repartition("place").sortWithinPartitions("place", "source_place")
