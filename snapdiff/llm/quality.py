@@ -6,7 +6,7 @@ probably good. No labels are needed. Texts are read once, with built-in function
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -59,22 +59,34 @@ _COUNTED = {
 }
 
 
-def _sorted_triples() -> Column:
-    """Every window of three words with its position, ordered so that equal windows are neighbours."""
+def _with_equal_neighbour(ordered: str, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted list whose key it holds more than once."""
 
-    def triple(last: Column, at: Column) -> Column:
-        phrase = F.concat_ws(" ", F.get("words", at), F.get("words", at + 1), last)
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
+    def repeats(element: Column, at: Column) -> Column:
+        return (key(element) == key(F.get(ordered, at - 1))) | (key(element) == key(F.get(ordered, at + 1)))
 
-    return F.sort_array(F.transform(F.slice("words", 3, F.size("words")), triple))
+    return F.filter(ordered, repeats)
 
 
-def _words_in_repeated_triples() -> Column:
-    def has_equal_neighbour(triple: Column, at: Column) -> Column:
-        return (triple.phrase == F.get("triples", at - 1).phrase) | (triple.phrase == F.get("triples", at + 1).phrase)
+def _with_repeat_words(rows: DataFrame) -> DataFrame:
+    """Add `n_repeat_words`. Sorting hashes narrows the windows of `words` down to a few, which are compared as text."""
 
-    covered = F.transform(F.filter("triples", has_equal_neighbour), lambda triple: F.sequence(triple.at, triple.at + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    def hash_and_position(last: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(F.get("words", at), F.get("words", at + 1), last), 32).bitwiseOR(at)
+
+    def spelled_out(packed: Column) -> Column:
+        at = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", *(F.get("words", at + skip) for skip in range(3)))
+        return F.struct(text.alias("text"), at.alias("at"))
+
+    alike = _with_equal_neighbour("hashes", lambda packed: F.shiftright(packed, 32))
+    repeated = _with_equal_neighbour("windows", lambda window: window.text)
+    covered = F.flatten(F.transform(repeated, lambda window: F.sequence(window.at, window.at + 2)))
+    return (
+        rows.withColumn("hashes", F.sort_array(F.transform(F.slice("words", 3, F.size("words")), hash_and_position)))
+        .withColumn("windows", F.sort_array(F.transform(alike, spelled_out)))
+        .withColumn("n_repeat_words", F.size(F.array_distinct(covered)))
+    )
 
 
 def text_signals(docs: DataFrame) -> DataFrame:
@@ -89,13 +101,13 @@ def text_signals(docs: DataFrame) -> DataFrame:
         F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         *(F.regexp_count("text", F.lit(pattern)).alias(name) for name, pattern in _COUNTED.items()),
     )
-    parts = parts.withColumns({"triples": _sorted_triples(), "word_chars": F.length(F.concat_ws("", "words"))})
+    parts = _with_repeat_words(parts).withColumn("word_chars", F.length(F.concat_ws("", "words")))
     signals = {
         "n_words": F.size("words"),
         "word_chars": F.col("word_chars"),
         "n_symbols": F.col("n_symbols"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeated_triples(),
+        "n_repeat_words": F.col("n_repeat_words"),
         "n_lines": F.size("lines"),
         "n_letters": F.col("word_chars") - F.col("n_other_chars"),
         "n_capitals": F.col("n_capitals"),
