@@ -1,140 +1,45 @@
 """Removing lines that an earlier line of the corpus already says, by an exact set-similarity join.
 
 A line is the set of its words. With the words of all lines in one order, rarest first, two similar lines must
-share a word among the first few of each, so only those are indexed (PPJoin; Xiao, Wang, Lin and Yu, 2008). Lines
-that meet under a word are pruned by their lengths, by the word's positions, and by a small bitmap of each set. None
-of these filters can drop a match, and the Jaccard similarity of what remains is computed on the words themselves.
+share a word among the first few of each, so only that prefix is indexed (PPJoin; Xiao, Wang, Lin and Yu, 2008).
+Lines that meet under a word are pruned by their lengths, by the word's positions, and by a small bitmap of each
+set. None of these filters can drop a match, and the Jaccard similarity of what remains is computed on the words.
 
-One earlier match is enough to remove a line, so pairs are never all listed. A line first tries its closest
-candidates; only one that finds no match, and has candidates left, tries again with more, until none has.
+One earlier match is enough to remove a line, so pairs are never all listed. At first a line tries only its closest
+candidate, and under a crowded word it meets only a part of the others. That settles nearly all lines, large groups
+of near copies too. One that has no match yet and may have missed a candidate asks again, until none has.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.llm.arrays import CACHED_CHUNK_BYTES, as_lists, changes, portions, ranges, text_chunks, word_hashes
+from snapdiff.llm.arrays import changes, portions, ranges
 from snapdiff.llm.documents import KEY, edited, keyed_texts, place, words
+from snapdiff.llm.line_sets import at_least, summarize_lines
 from snapdiff.llm.tables import counted, outcome, saved, scanned, small_side, use_small_batches
 from snapdiff.operators.combine import union_all
 from snapdiff.operators.joins import lookup
 
-# Words are counted in this many hashed counters, which bounds what is collected and broadcast. Words that share a
-# counter only seem less rare: any order that all lines agree on gives the same result.
-_COUNTERS = 1 << 21
-_STRIPES = 32
 _POSTINGS_PER_TASK = 250_000
 _PAIRS_AT_ONCE = 1 << 16
-_FIRST_TRIES, _MORE_TRIES = 1, 256
+_MORE_TRIES = 256
+# Up to this width, a grid repeats a line less often than listing it under each of its further words would.
+_WIDEST_GRID = 8
 # A line is known by its document's `place` and a `slot`, which is part of the text's hash and then the line number.
 _LINE = ["place", "slot"]
 _SET = ["set_hash", "size", "bitmap_low", "bitmap_high"]
-_SUMMARIES = (
-    "doc_id long, text_hash long, line_no int, set_hash long, size int, bitmap_low long, bitmap_high long,"
-    "prefix array<int>"
-)
+_POSTING = [*_LINE, *_SET[1:], "position"]
 _ASKS, _ANSWERS = 1, 2
 _CANDIDATES = "place long, slot long, source_place long, source_slot long"
 
 
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & _COUNTERS - 1).view(np.int64)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_COUNTERS, np.int64)
-    for chunk in text_chunks(batches, CACHED_CHUNK_BYTES):
-        np.add.at(counts, _counter(word_hashes(chunk["text"])[0]), 1)
-    for stripe, values in enumerate(np.split(counts, _STRIPES)):
-        if values.any():
-            yield pa.record_batch({"stripe": [stripe], "counts": [values.tobytes()]})
-
-
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(int)
-    for batch in batches:
-        for stripe, counts in zip(batch["stripe"].to_pylist(), batch["counts"], strict=True):
-            totals[stripe] += np.frombuffer(counts.as_buffer(), np.int64)
-    for stripe, counts in totals.items():
-        yield pa.record_batch({"stripe": [stripe], "levels": [_level(counts).tobytes()]})
-
-
-def _level(counts: np.ndarray | int) -> np.ndarray:
-    """Counts on a logarithmic scale of one byte."""
-    return (4 * np.log2(counts + 1)).astype(np.uint8)
-
-
-def _word_frequencies(texts: DataFrame) -> np.ndarray:
-    """Per counter, the level of how often its words occur in the whole corpus. Stripes of counters travel as rows."""
-    counts = texts.select("text").mapInArrow(_count_words, "stripe long, counts binary").repartition("stripe")
-    levels = np.zeros((_STRIPES, _COUNTERS // _STRIPES), np.uint8)
-    for stripe, values in counts.mapInArrow(_add_counts, "stripe long, levels binary").collect():
-        levels[stripe] = np.frombuffer(values, np.uint8)
-    return levels.ravel()
-
-
-def _at_least(share: Fraction, sizes: np.ndarray) -> np.ndarray:
-    """A share of each size, rounded up exactly."""
-    return -(-sizes * share.numerator // share.denominator)
-
-
-def _ordered_sets(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of each line by level and then hash: their line's number, their hash and their level."""
-    hashes, counts = word_hashes(lines)
-    line, level = np.repeat(np.arange(len(lines)), counts), levels[_counter(hashes)]
-    line_and_level, leading_bits = (line << 8 | level).view(np.uint64), len(lines).bit_length() + 8
-    short_key = line_and_level << 64 - leading_bits | hashes >> leading_bits
-    order = np.argsort(short_key)
-    distinct = changes(line, hashes[order])
-    # One key sorts much faster than three, and will do unless two words differ only in the bits that it cuts off.
-    if not np.array_equal(distinct, changes(short_key[order])):
-        order = np.lexsort((hashes, line_and_level))
-        distinct = changes(line, hashes[order])
-    order = order[distinct]
-    return line[order], hashes[order], level[order]
-
-
-def _summarize(
-    levels: np.ndarray, threshold: Fraction, cell_size: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each line with a word: the hash, size and bitmap of its set, and its rarest words.
-
-    Those are given as 31 bits of their hash and a last bit that is set if they are common enough to crowd a cell.
-    """
-    for chunk in text_chunks(batches, CACHED_CHUNK_BYTES):
-        lines = pc.split_pattern(chunk["text"], "\n")
-        line, tokens, level = _ordered_sets(lines.flatten(), levels)
-        if not len(line):
-            continue
-        starts = np.flatnonzero(changes(line))
-        line, sizes = line[starts], np.diff(starts, append=len(line))
-        bit, is_high = np.uint64(1) << (tokens >> 24 & 63), tokens >> 30 & 1
-        prefix_sizes = sizes - _at_least(threshold, sizes) + 1
-        rarest = ranges(starts, prefix_sizes)
-        prefix = tokens[rarest] >> 33 << 1 | (level[rarest] >= _level(cell_size))
-        document = pc.list_parent_indices(lines).to_numpy()[line]
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"].take(document),
-                "text_hash": chunk["text_hash"].take(document),
-                "line_no": (line - lines.offsets.to_numpy()[document]).astype(np.int32),
-                "set_hash": np.add.reduceat(tokens, starts).view(np.int64),
-                "size": sizes.astype(np.int32),
-                "bitmap_low": np.bitwise_xor.reduceat(bit * (1 - is_high), starts).view(np.int64),
-                "bitmap_high": np.bitwise_xor.reduceat(bit * is_high, starts).view(np.int64),
-                "prefix": as_lists(prefix_sizes, prefix.astype(np.int32)),
-            }
-        )
-
-
 def _filtered_pairs(rows: dict[str, np.ndarray], threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each row that asks with the earlier rows of its cell that answer and pass all filters, closest first.
 
@@ -149,12 +54,12 @@ def _filtered_pairs(rows: dict[str, np.ndarray], threshold: Fraction) -> Iterato
     asking, answering = np.flatnonzero(rows["role"] & _ASKS), np.flatnonzero(rows["role"] & _ANSWERS)
     by_size = (cell + size)[answering]
     largest = np.minimum(remaining * overlap_share.denominator // overlap_share.numerator - size, 1 << 31)
-    first = np.searchsorted(by_size, (cell + _at_least(threshold, size))[asking])
+    first = np.searchsorted(by_size, (cell + at_least(threshold, size))[asking])
     counts = np.maximum(np.searchsorted(by_size, (cell + largest)[asking], side="right") - first, 0)
     for part in portions(counts, _PAIRS_AT_ONCE):
         own, other = np.repeat(asking[part], counts[part]), answering[ranges(first[part], counts[part])]
         both = size[own] + size[other]
-        overlap = _at_least(overlap_share, both)
+        overlap = at_least(overlap_share, both)
         # Each word that only one line has flips at most one bit.
         flipped = np.bitwise_count(low[own] ^ low[other]) + np.bitwise_count(high[own] ^ high[other])
         possible = np.flatnonzero((flipped <= both - 2 * overlap) & (remaining[other] >= overlap))
@@ -191,22 +96,74 @@ def _slot() -> Column:
     return (F.shiftleft(_text_tag(), 32) + F.col("line_no")).alias("slot")
 
 
-def _postings(sets: DataFrame, crowded: DataFrame) -> DataFrame:
-    """A row per line and prefix `word`, with the number of `cells` that the word's lines are divided into."""
-    listed = sets.select(*_LINE, *_SET[1:], F.posexplode("prefix").alias("position", "word"))
-    return listed.join(crowded, "word", "left").fillna({"cells": 1})
+def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row per line and `word` of its prefix."""
+    return sets.select("*", F.posexplode("rarest").alias("position", "word")).where(_rest_reaches(threshold))
+
 
+def _rest_reaches(share: Fraction) -> Column:
+    """Whether a line's words from `position` on are at least this share of all its words."""
+    return F.expr(f"bigint(size - position) * {share.denominator} >= bigint(size) * {share.numerator}")
 
-def _in_cells(postings: DataFrame, role: int) -> DataFrame:
-    """Deal a word's lines over a grid of `cells` columns and `rows` rows, so that no task gets too many.
 
-    A line that answers goes to the cells of one column, and one that asks to those of one row.
+def _in_head(threshold: Fraction) -> Column:
+    """Whether a word is early enough to be the first that its line shares with a similar one at least as long."""
+    return _rest_reaches(2 * threshold / (1 + threshold))
+
+
+def _partial_meeting(postings: DataFrame) -> DataFrame:
+    """Every line asks and answers in one of the `parts` of each of its words."""
+    cell = "shiftleft(pmod(xxhash64(place, slot), parts), 32) + word AS cell"
+    return postings.selectExpr(cell, *_POSTING, f"{_ASKS | _ANSWERS}Y AS role")
+
+
+def _in_lists(postings: DataFrame, threshold: Fraction, role: int) -> DataFrame:
+    """Sort the lines under a word into two lists, such that any two similar ones still ask and answer in the same.
+
+    The shorter of two similar lines has their first shared word in the head of its prefix. So lines that both have
+    it in the tail, as variants of a template do, are kept apart.
+    """
+    in_head = _in_head(threshold)
+    heads = in_head if role == _ANSWERS else F.explode(F.when(in_head, F.lit([True, False])).otherwise(F.lit([True])))
+    later = "slice(rarest, position + 2, size(rarest)) AS later_words"
+    listed = postings.withColumn("of_heads", heads)
+    return listed.selectExpr("xxhash64(of_heads, word) AS list", *_POSTING, later, f"{role}Y AS role")
+
+
+def _with_grid(listed: DataFrame, side: int) -> DataFrame:
+    """The lists that hold a pair, with the `rows` and `columns` that their asking and answering lines would fill."""
+    grids = listed.groupBy("list").agg(
+        F.ceil(F.count_if(F.col("role") == _ASKS) / side).alias("rows"),
+        F.ceil(F.count_if(F.col("role") == _ANSWERS) / side).alias("columns"),
+        F.expr("min(place) < max(place) OR min(slot) < max(slot) AS has_pair"),
+    )
+    return lookup(listed, grids.where("rows > 0 AND columns > 0 AND has_pair").drop("has_pair"), ["list"], "inner")
+
+
+def _by_second_word(listed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Divide the lists that are long on both sides by the second shared word. Lines that need none get one more."""
+    nothing = F.array(F.lit(None))
+    seconds = (
+        F.when(F.least("rows", "columns") <= _WIDEST_GRID, nothing)
+        .when(F.col("size") <= math.floor(1 / threshold), F.concat("later_words", nothing))
+        .otherwise(F.col("later_words"))
+    )
+    divided = listed.withColumn("second", F.explode(seconds))
+    return divided.select(F.xxhash64("list", "second").alias("list"), *_POSTING, "role")
+
+
+def _full_meeting(asking: DataFrame, answering: DataFrame, threshold: Fraction, side: int) -> DataFrame:
+    """Cells in which each asking line meets every line that it could match.
+
+    A long list is dealt over a grid with about `side` lines each way per cell. A line that answers goes to the
+    cells of one column, and one that asks to those of one row.
     """
-    column = F.pmod(F.xxhash64(*_LINE), "cells") if role & _ANSWERS else F.explode(F.expr("sequence(0L, cells - 1)"))
-    row = F.pmod(F.xxhash64(*_LINE), "rows") if role & _ASKS else F.explode(F.expr("sequence(0L, rows - 1)"))
-    placed = postings.withColumn("column", column).withColumn("row", row)
-    cell = "shiftleft(row * cells + column, 32) + word AS cell"
-    return placed.selectExpr(cell, *_LINE, *_SET[1:], "position", f"{role}Y AS role")
+    listed = _in_lists(asking, threshold, _ASKS).union(_in_lists(answering, threshold, _ANSWERS))
+    placed = _with_grid(_by_second_word(saved(_with_grid(listed, side), "lists"), threshold), side)
+    for name, count, role in (("row", "rows", _ASKS), ("column", "columns", _ANSWERS)):
+        choices = f"if(role = {role}, array(pmod(xxhash64(place, slot), {count})), sequence(0L, {count} - 1))"
+        placed = placed.withColumn(name, F.explode(F.expr(choices)))
+    return placed.select(F.xxhash64("list", "row", "column").alias("cell"), *_POSTING, "role")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
@@ -230,33 +187,46 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
     return matched.select(*_LINE, *KEY, "line_no", "source.source_doc_id", "source.source_line_no", "source.similarity")
 
 
-def _similar_to_earlier(sets: DataFrame, texts: DataFrame, threshold: Fraction, cell_size: int) -> list[DataFrame]:
-    """The lines among distinct `sets` that match an earlier one.
+def _asked_words(asking: DataFrame, threshold: Fraction) -> DataFrame:
+    """Per word, in how many asking lines' `heads` it is, and the bounds on size and place for matching any."""
+    return asking.groupBy("word").agg(
+        F.count_if(_in_head(threshold)).alias("heads"),
+        F.floor(F.min("size") * float(threshold)).alias("shortest"),
+        F.ceil(F.max("size") / float(threshold)).alias("longest"),
+        F.max("place").alias("latest"),
+    )
 
-    Lines under a crowded word first meet only those of their own cell, which settles nearly all members of a large
-    group of near copies. The rest then ask in every cell.
-    """
-    common = sets.select(F.explode("prefix").alias("word")).where("word & 1 = 1").groupBy("word")
-    divided = common.agg(F.ceil(F.count("*") / cell_size).alias("cells"))
-    crowded = small_side(saved(divided.where("cells > 1"), "crowded-words"))
-    index = _postings(sets, crowded)
-    meeting = _in_cells(index.withColumn("rows", F.lit(1)), _ASKS | _ANSWERS)
-    unseen = [index.where("cells > 1").select(*_LINE)]
-    n_postings = sets.agg(F.sum(F.col("size") * float(1 - threshold) + 1)).first()[0] or 1
-    matches, tries = [], _FIRST_TRIES
-    while True:
+
+def _similar_to_earlier(sets: DataFrame, texts: DataFrame, threshold: Fraction, cell_size: int) -> list[DataFrame]:
+    """The lines among distinct `sets` that match an earlier one, in one table per meeting."""
+    common = sets.select(F.explode("rarest").alias("word")).where("word & 1 = 1").groupBy("word")
+    divided = common.agg(F.ceil(F.count("*") / cell_size).alias("parts"))
+    crowded = small_side(saved(divided.where("parts > 1"), "crowded-words"))
+    index = _postings(sets, threshold)
+    meeting = _partial_meeting(index.join(crowded, "word", "left").fillna({"parts": 1}))
+    unseen = [index.join(crowded, "word", "semi").select(*_LINE)]
+    n_postings = sets.agg(F.sum(F.col("size") * float(1 - threshold) + 1)).first()[0]
+    matches, tries, busiest, side = [], 1, math.inf, math.ceil(cell_size / 8)
+    while n_postings:
         cells = meeting.repartition(math.ceil(n_postings / _POSTINGS_PER_TASK), "cell")
         pairs = saved(cells.mapInArrow(partial(_closest, threshold, tries), _CANDIDATES).distinct(), "line-pairs")
         matches.append(saved(_verified(pairs.where("source_slot IS NOT NULL"), texts, threshold), "line-matches"))
         unfinished = union_all([pairs.where("source_slot IS NULL").select(*_LINE), *unseen])
-        unsettled, count = counted(sets.join(unfinished.join(matches[-1], _LINE, "anti"), _LINE, "semi"), "unsettled")
+        unsettled, count = counted(unfinished.distinct().join(matches[-1], _LINE, "anti"), "unsettled-lines")
         if not count:
-            return matches
-        asking = _postings(unsettled, crowded)
-        asked = small_side(asking.groupBy("word").agg(F.ceil(F.count("*") / cell_size).alias("rows")))
-        sides = _in_cells(asking.join(asked, "word"), _ASKS), _in_cells(index.join(asked, "word"), _ANSWERS)
-        meeting, n_postings = counted(union_all(sides), "postings")
-        unseen, tries = [], tries * _MORE_TRIES
+            break
+        asking = _postings(sets.join(small_side(unsettled), _LINE, "semi"), threshold)
+        asked = small_side(saved(_asked_words(asking, threshold), "asked-words"))
+        asking, before, [busiest] = asking.join(asked, "word"), busiest, asked.agg(F.max("heads")).first()
+        if side < busiest < before / 2:
+            # A group of near copies leaves one line per part. Those meet each other for as long as it thins them out.
+            heads = asking.where(_in_head(threshold)).withColumn("parts", F.ceil(F.col("heads") / cell_size))
+            meeting, unseen = _partial_meeting(heads), [unsettled]
+        else:
+            answering = index.join(asked, "word").where("size BETWEEN shortest AND longest AND place <= latest")
+            meeting, unseen, tries = _full_meeting(asking, answering, threshold, side), [], tries * _MORE_TRIES
+        meeting, n_postings = counted(meeting, "postings", share=0.25)
+    return matches
 
 
 def _repeated_lines(docs: DataFrame, min_similarity: float, cell_size: int) -> DataFrame:
@@ -264,15 +234,17 @@ def _repeated_lines(docs: DataFrame, min_similarity: float, cell_size: int) -> D
         raise ValueError("the similarity must be above 0 and at most 1")
     use_small_batches(docs.sparkSession)
     texts, threshold = keyed_texts(docs), Fraction(min_similarity).limit_denominator(1_000_000)
-    summarize = partial(_summarize, _word_frequencies(texts), threshold, cell_size)
-    lines = scanned(texts.mapInArrow(summarize, _SUMMARIES), "lines").select("*", place(), _slot())
-    first = F.min(F.struct(*_LINE, "doc_id", "line_no", "prefix")).alias("first")
-    sets = saved(lines.groupBy(*_SET).agg(first, F.count("*").alias("uses")).select(*_SET, "first.*", "uses"), "sets")
+    lines = scanned(summarize_lines(texts, threshold, cell_size), "lines").select("*", place(), _slot())
+    first = F.min(F.struct(*_LINE, "doc_id", "line_no", "rarest")).alias("first")
+    sets = lines.groupBy(*_SET).agg(first, F.count("*").alias("uses")).select(*_SET, "first.*", "uses")
+    sets = saved(sets, "sets", share=1.5)
     originals = sets.where("uses > 1").selectExpr(
         *_SET, "struct(place, slot) AS original", "doc_id AS source_doc_id", "line_no AS source_line_no"
     )
-    equal = lookup(lines.drop("prefix"), originals, _SET, "inner").where("struct(place, slot) <> original")
-    found = [equal.withColumn("similarity", F.lit(1.0)), *_similar_to_earlier(sets, texts, threshold, cell_size)]
+    equal = lookup(lines.drop("rarest"), originals, _SET, "inner").where("struct(place, slot) <> original")
+    # A set so small that one more word would be too many matches only its equals.
+    tolerant = sets.where(f"bigint(size) * {threshold.denominator} >= bigint(size + 1) * {threshold.numerator}")
+    found = [equal.withColumn("similarity", F.lit(1.0)), *_similar_to_earlier(tolerant, texts, threshold, cell_size)]
     return union_all([part.select(*KEY, "line_no", "source_doc_id", "source_line_no", "similarity") for part in found])
 
 
@@ -296,7 +268,7 @@ def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8, cell_size:
 
     def lines_per_document() -> DataFrame:
         repeated = _repeated_lines(docs, min_similarity, cell_size)
-        return repeated.groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
+        return repeated.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("gone"))
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "gone")

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from snapdiff.llm import lines as line_dedup
 from snapdiff.llm.lines import drop_repeated_lines, repeated_lines
 from tests.llm.corpus import ODD_ROWS, by_repr, frame, prose, with_clashing_columns
 
@@ -39,6 +40,20 @@ def test_repeated_lines_equal_brute_force(spark, threshold, cell_size):
         assert source < line and row.similarity == jaccard(sets[line], sets[source]) >= threshold
 
 
+@pytest.mark.parametrize(("own_words", "removed"), [(1, 2999), (2, 0)])
+def test_variants_of_one_template_are_not_all_paired(spark, monkeypatch, own_words, removed):
+    def counting(rows, label, **size):
+        table, count = counted(rows, label, **size)
+        sizes.append(count)
+        return table, count
+
+    sizes, counted = [], line_dedup.counted
+    monkeypatch.setattr(line_dedup, "counted", counting)
+    rows = [(n, " ".join([*"abcdefghij"[own_words:], *(f"{n}-{k}" for k in range(own_words))])) for n in range(3000)]
+    assert repeated_lines(frame(spark, rows), cell_size=16).count() == removed
+    assert max(sizes) < 20 * len(rows)
+
+
 def test_only_repeated_lines_are_cut(spark):
     texts = {
         (10, "a b c d e\n\n e d c b a \n\nkept\r\na b c d"): "a b c d e\n\n\nkept\r",

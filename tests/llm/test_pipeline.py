@@ -1,6 +1,12 @@
+import re
+
+import pytest
+
 import corpus_pipeline
+from snapdiff.llm import tables
 from snapdiff.llm.pieces import decode, load_vocabulary
 from tests.llm.corpus import ODD_ROWS, frame, sentences, with_clashing_columns
+from tests.support import spark_settings
 
 
 def write_tables(spark, folder, rows, items):
@@ -10,7 +16,9 @@ def write_tables(spark, folder, rows, items):
     return str(folder)
 
 
-def test_each_stage_takes_effect(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [tables.BROADCAST_BYTES, -1])
+def test_each_stage_takes_effect_with_and_without_broadcasts(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tables, "BROADCAST_BYTES", broadcast_bytes)
     clean = {100 + seed: sentences(seed, 300) for seed in range(30)}
     item, notice = sentences("item", 20), sentences("notice", 20)
     planted = {
@@ -23,7 +31,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
         204: f"{sentences('c', 100)} {item} {sentences('d', 100)}",
     }
     rows = [*clean.items(), *planted.items(), (101, clean[101]), *ODD_ROWS]
-    encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [(1, item)]))
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [(1, item)]))
     found = encoded.select("doc_id", decode("ids", load_vocabulary())).collect()
     assert sorted(map(tuple, found)) == sorted({**clean, 201: planted[201], 202: sentences("b", 200)}.items())
 
@@ -34,3 +43,13 @@ def test_stages_keep_the_columns_of_an_empty_table(spark, tmp_path):
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == docs.dtypes for result in results[:-1])
     assert all(result.collect() == [] for result in results)
+
+
+@pytest.mark.parametrize("stage", ["quality_rules", "benchmark_decontamination"])
+def test_the_built_in_stages_run_no_python_on_executors(spark, tmp_path, monkeypatch, capsys, stage):
+    write = tables._write
+    monkeypatch.setattr(tables, "_write", lambda rows, folder: rows.explain() or write(rows, folder))
+    folder = write_tables(spark, tmp_path, [(1, sentences(1, 60))], [(1, sentences(1, 20))])
+    dict(corpus_pipeline.STAGES)[stage](spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).explain()
+    plans = capsys.readouterr().out
+    assert "FileScan" in plans and not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plans)
