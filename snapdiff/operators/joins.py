@@ -49,12 +49,15 @@ def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFr
     """An inner join for when a key can have many rows on both sides, and so far more in the result.
 
     Adaptive execution sees only the inputs and would leave such a key to one task. Here the rows are salted, the
-    partners are repeated for each salt, and a fixed number of partitions keeps the pieces apart.
+    partners are repeated for each salt that their key's rows have, and a fixed number of partitions keeps the
+    pieces apart. So a partner is never repeated more often than it appears in the result.
     """
     salted_keys = [*keys, SALT]
     partitions = full_parallelism(rows.sparkSession)
     salted = rows.withColumn(SALT, F.pmod(F.hash(*map(column, rows.columns)), F.lit(_SALTS)))
-    repeated = partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    salts = salted.groupBy(*keys).agg(F.collect_set(SALT).alias(SALT))
+    repeated = lookup(partners, salts, keys, "inner") if keys else partners.withColumn(SALT, salts.scalar())
+    repeated = repeated.withColumn(SALT, F.explode(SALT))
     salted, repeated = (side.repartition(partitions, *salted_keys) for side in (salted, repeated))
     return salted.join(repeated, salted_keys).drop(SALT)
 

@@ -77,8 +77,8 @@ def _objects_and_keys(source: Catalog, target: Target, managed_root: str) -> Dat
 def _listed_reads(source: Catalog, target: Target) -> DataFrame:
     """What the catalog says its views read within it, by their new names. A captured text may be hard to read."""
     ends = {end: F.col(end).withField("table_catalog", F.lit(target.catalog)) for end in ("node", "target")}
-    renamed = view_links(source.views).where("target.table_catalog = node.table_catalog").withColumns(ends)
-    return renamed.select(*(F.lower(full_name(end)).alias(end) for end in ends))
+    inside = view_links(source.views).where(F.col("target.table_catalog").isin(source.name, target.catalog))
+    return inside.withColumns(ends).select(*(F.lower(full_name(end)).alias(end) for end in ends))
 
 
 def _with_prerequisites(statements: DataFrame, source: Catalog, target: Target) -> DataFrame:
