@@ -1,11 +1,13 @@
 """Finding and cutting passages that repeat earlier text, word for word or nearly.
 
 1. Each text becomes compact windows under several hash functions: ranges of subsequences that share a min-hash.
-2. A min-hash that occurs more than once links each of its windows to the first one, never to all others.
+2. A min-hash that occurs more than once links each of its windows to the first one, which settles most repeats.
 3. Where the windows of enough hash functions overlap and lead to the same source, the two passages are a candidate.
 4. Candidates are aligned, and kept if the Jaccard similarity of their word shingles is high enough.
 5. The first holder of a min-hash may have only a scrap of a passage that later documents share. So subsequences
    whose min-hashes all repeat, but which step 4 left standing, are grouped by their exact content.
+6. A first holder can hide the source of a near copy too. So subsequences that still stand, and have enough min-hashes
+   of earlier text, meet the other holders of those until they match or no holder is left (see `near_copies`).
 
 After step 5 no sequence of the shortest length is left twice. Near copies are found with high probability.
 """
@@ -13,6 +15,7 @@ After step 5 no sequence of the shortest length is left twice. Near copies are f
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,9 @@ from pyspark.sql import functions as F
 from snapdiff.llm.arrays import CACHED_CHUNK_BYTES, changes, offsets_of, ranges, scramble, text_chunks, whole_groups
 from snapdiff.llm.compact_windows import compact_windows, covered, shingle_hashes
 from snapdiff.llm.documents import KEY, WORD, edited, keyed_texts, place, words
+from snapdiff.llm.near_copies import find_cores, match_cores
 from snapdiff.llm.tables import outcome, saved, scanned, small_side, use_small_batches
+from snapdiff.operators.combine import union_all
 from snapdiff.operators.joins import lookup
 
 _WINDOWS = "signature long, place long, start int, stop int, origin int, after_origin int"
@@ -32,6 +37,8 @@ _SEQUENCES = "content long, doc_id long, text_hash long, position int"
 _PASSAGE = ["start_word", "end_word", "source_doc_id", "source_start_word", "source_end_word", "similarity"]
 # Excerpts of a source start and end on multiples of this, so that its many borrowers ask for the same few.
 _GRID = 16
+# Ranges are joined within blocks of this many words, so that a long text does not pair all of its own.
+_BLOCK = 1024
 
 
 @dataclass(frozen=True)
@@ -96,7 +103,7 @@ def _shared_windows(texts: DataFrame, search: PassageSearch) -> DataFrame:
     )
     shared = windows.join(saved(firsts.where("repeats"), "repeated-signatures"), "signature")
     shift = "source_origin - origin - after_origin AS shift"
-    return shared.selectExpr("place", "source_place", "start", "stop", "after_origin", shift)
+    return shared.selectExpr("signature", "place", "source_place", "start", "stop", shift)
 
 
 def _candidates(rows: dict[str, np.ndarray], search: PassageSearch) -> pa.RecordBatch:
@@ -147,22 +154,21 @@ def _common_runs(own: np.ndarray, source: np.ndarray, max_shift: int) -> list[tu
     order = np.argsort(source, kind="stable")
     lower, upper = np.searchsorted(source[order], own), np.searchsorted(source[order], own, side="right")
     present = np.flatnonzero(lower < upper)
+    present = present[order[lower[present]] - present <= max_shift]
     runs, shift, at = [], 0, 0
     while at < len(present):
         start = int(present[at])
         shifts = order[lower[start] : upper[start]] - start
         shifts = shifts[: np.searchsorted(shifts, max_shift, side="right")]
-        stop = start + 1
-        if len(shifts):
-            # Of several places in the source, the one that best continues the run before.
-            shift = int(shifts[np.abs(shifts - shift).argmin()])
-            end, step = min(len(own), len(source) - shift), 64
-            while stop < end:
-                ahead = min(stop + step, end)
-                differs = np.flatnonzero(own[stop:ahead] != source[stop + shift : ahead + shift])
-                stop, end = (stop + int(differs[0]), 0) if len(differs) else (ahead, end)
-                step *= 4
-            runs.append((start, stop, shift))
+        # Of several places in the source, the one that best continues the run before.
+        shift = int(shifts[np.abs(shifts - shift).argmin()])
+        stop, end, step = start + 1, min(len(own), len(source) - shift), 64
+        while stop < end:
+            ahead = min(stop + step, end)
+            differs = np.flatnonzero(own[stop:ahead] != source[stop + shift : ahead + shift])
+            stop, end = (stop + int(differs[0]), 0) if len(differs) else (ahead, end)
+            step *= 4
+        runs.append((start, stop, shift))
         at += stop - start
     return runs
 
@@ -177,23 +183,26 @@ def align(own: np.ndarray, source: np.ndarray, max_shift: int, search: PassageSe
         runs = chains.pop()
         if not runs or runs[-1][1] - runs[0][0] < search.min_shingles:
             continue
-        starts, stops, shifts = np.array(runs).T
-        bounds = (int(starts[0]), int(stops[-1]), int((starts + shifts).min()), int((stops + shifts).max()))
-        similarity = 1.0
-        if len(runs) > 1:
+        source_start = min(start + shift for start, _, shift in runs)
+        bounds = (runs[0][0], runs[-1][1], source_start, max(stop + shift for _, stop, shift in runs))
+        gaps = [after[0] - before[1] for before, after in pairwise(runs)]
+        # A long similar passage must not carry along a stretch of new text that is a passage in its own right.
+        similarity = float(max(gaps, default=0) < search.min_shingles)
+        if gaps and similarity:
             here, there = set(own[bounds[0] : bounds[1]].tolist()), set(source[bounds[2] : bounds[3]].tolist())
             similarity = len(here & there) / len(here | there)
-        gaps = starts[1:] - stops[:-1]
-        # A long similar passage must not carry along a stretch of new text that is a passage in its own right.
-        if similarity >= search.min_similarity and gaps.max(initial=0) < search.min_shingles:
+        if similarity >= search.min_similarity:
             matches.append((*bounds, similarity))
         else:
-            cut = int((gaps + np.abs(np.diff(shifts))).argmax()) + 1
+            breaks = [after[0] - before[1] + abs(after[2] - before[2]) for before, after in pairwise(runs)]
+            cut = breaks.index(max(breaks)) + 1
             chains += [runs[cut:], runs[:cut]]
     return matches
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+def _aligned(pairs: DataFrame, search: PassageSearch, keep: tuple[str, ...] = ()) -> DataFrame:
+    """A row per passage that an excerpt has from the source it is paired with, with the pair's columns to `keep`."""
+
     @F.arrow_udf(f"array<{_MATCH}>")
     def matches(own: pa.Array, source: pa.Array, max_shift: pa.Array) -> pa.Array:
         def shingles(excerpts: pa.Array) -> Iterator[np.ndarray]:
@@ -205,17 +214,13 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
         fields = [(name, pa.int32()) for name in ("start", "stop", "source_start", "source_stop")]
         return pa.array(list(found), pa.list_(pa.struct([*fields, ("similarity", pa.float64())])))
 
-    source_range = ["source_place", "source_start", "source_stop"]
-    wanted = candidates.select("place", "start", "stop").union(candidates.select(*source_range))
-    excerpts = saved(_excerpts(texts, wanted).distinct(), "excerpts", share=0.6)
-    sources = excerpts.toDF(*(f"source_{name}" for name in excerpts.columns))
-    pairs = lookup(candidates.join(excerpts, ["place", "start", "stop"]), sources, source_range, "inner")
     pairs = pairs.where("source_place < place OR source_text_hash <= text_hash")
     # Within one text, a source must begin before the passage that repeats it.
     in_same_text = F.expr("source_place = place AND source_text_hash = text_hash")
     max_shift = F.when(in_same_text, F.col("start") - F.col("source_start") - 1).otherwise(F.col("source_stop"))
     last_word = search.shingle_words - 1
     return pairs.withColumn("match", F.explode(matches("text", "source_text", max_shift))).selectExpr(
+        *keep,
         *KEY,
         "start + match.start AS start_word",
         f"start + match.stop + {last_word} AS end_word",
@@ -226,6 +231,15 @@ def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) ->
     )
 
 
+def _verified(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    source_range = ["source_place", "source_start", "source_stop"]
+    wanted = candidates.select("place", "start", "stop").union(candidates.select(*source_range))
+    excerpts = saved(_excerpts(texts, wanted).distinct(), "excerpts", share=0.6)
+    sources = excerpts.toDF(*(f"source_{name}" for name in excerpts.columns))
+    pairs = lookup(candidates.join(excerpts, ["place", "start", "stop"]), sources, source_range, "inner")
+    return _aligned(pairs, search)
+
+
 def _left_standing(suspects: DataFrame, verified: DataFrame, min_words: int) -> DataFrame:
     """The word ranges of the suspect subsequences that lie inside no verified passage."""
 
@@ -278,6 +292,48 @@ def _exact_repeats(excerpts: DataFrame, min_words: int) -> DataFrame:
     return passages.withColumns({"source_doc_id": F.col("origin.doc_id"), "similarity": F.lit(1.0)})
 
 
+def _agreeing(windows: DataFrame, search: PassageSearch, before: int = 0, after: int = 0) -> DataFrame:
+    """The ranges of starts that enough of the `windows` cover, widened by some words `before` and `after`."""
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_groups(batches, "place"):
+            opens = changes(rows["place"])
+            group, start, stop = covered(np.cumsum(opens) - 1, rows["start"], rows["stop"], search.min_shared_hashes)
+            group, start, stop = covered(group, np.maximum(start - before, 0), stop + after, 1)
+            yield pa.record_batch({"place": rows["place"][opens][group]} | _positions(start=start, stop=stop))
+
+    by_document = windows.select("place", "start", "stop").repartition("place").sortWithinPartitions("place")
+    return by_document.mapInArrow(sweep, "place long, start int, stop int")
+
+
+def _unsettled(shared: DataFrame, found: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The word ranges around standing subsequences with enough earlier signatures, and around all their holders."""
+    borrowed = shared.where("source_place <> place OR shift <> 0")
+    # Windows do not tell apart the texts under one id, so a passage in one of them settles none.
+    reused_ids = texts.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    standing = _left_standing(_agreeing(borrowed, search), found.join(reused_ids, "doc_id", "anti"), search.min_words)
+
+    def in_blocks(rows: DataFrame, stop: str) -> DataFrame:
+        return rows.withColumn("block", F.expr(f"explode(sequence(start div {_BLOCK}, {stop} div {_BLOCK}))"))
+
+    overlap = F.expr("w.place = s.place AND w.block = s.block AND w.start < s.next_edge AND s.start < w.stop")
+    asked = in_blocks(borrowed, "stop").alias("w").join(in_blocks(standing, "next_edge").alias("s"), overlap, "semi")
+    asked = small_side(saved(asked.select("signature").distinct(), "asked-signatures"))
+    return _agreeing(shared.join(asked, "signature", "semi"), search, search.min_words, 2 * search.min_words)
+
+
+def _near_repeats(shared: DataFrame, found: DataFrame, texts: DataFrame, search: PassageSearch) -> list[DataFrame]:
+    """Near copies that the passages `found` leave standing, whichever holder of their signatures the source is."""
+    sizes = (search.shingle_words, search.min_shingles, search.min_similarity)
+
+    def cores() -> DataFrame:
+        excerpts = _excerpts(texts, _unsettled(shared, found, texts, search)).distinct()
+        return find_cores(saved(excerpts, "unsettled-excerpts", share=0.6), *sizes)
+
+    aligned = partial(_aligned, search=search, keep=("excerpt",))
+    return match_cores(outcome(texts.sparkSession, "cores", cores), found, aligned, *sizes)
+
+
 def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per passage that repeats text of an earlier document, or earlier text of its own.
 
@@ -289,17 +345,22 @@ def find_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearc
     spark, texts = docs.sparkSession, keyed_texts(docs).select("*", place())
     use_small_batches(spark)
 
-    def ranges_to_check() -> DataFrame:
-        shared = _shared_windows(texts, search).repartition("place").sortWithinPartitions("place", "source_place")
-        return shared.mapInArrow(partial(_join_intervals, search), _RANGES)
+    def ranges_to_check(shared: DataFrame) -> DataFrame:
+        by_document = shared.drop("signature").repartition("place").sortWithinPartitions("place", "source_place")
+        return by_document.mapInArrow(partial(_join_intervals, search), _RANGES)
 
-    def passages() -> DataFrame:
-        found = outcome(spark, "passage-candidates", ranges_to_check)
+    def first_and_exact(shared: DataFrame) -> DataFrame:
+        found = outcome(spark, "passage-candidates", partial(ranges_to_check, shared))
         candidates, suspects = found.where("source_place IS NOT NULL"), found.where("source_place IS NULL")
         verified = outcome(spark, "verified-passages", partial(_verified, candidates, texts, search))
         rest = _exact_repeats(_excerpts(texts, _left_standing(suspects, verified, search.min_words)), search.min_words)
         return verified.union(rest.select(*KEY, *_PASSAGE))
 
+    def passages() -> DataFrame:
+        shared = outcome(spark, "shared-windows", partial(_shared_windows, texts, search))
+        found = outcome(spark, "first-passages", partial(first_and_exact, shared))
+        return union_all(part.select(*KEY, *_PASSAGE) for part in [found, *_near_repeats(shared, found, texts, search)])
+
     return outcome(spark, "passages", passages)
 
 

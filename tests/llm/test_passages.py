@@ -6,6 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from snapdiff.llm.compact_windows import compact_windows, covered
+from snapdiff.llm.near_copies import dense_stretches
 from snapdiff.llm.passages import cut_passages, find_repeated_passages
 from tests.llm.corpus import ODD_ROWS, by_repr, frame, prose, with_clashing_columns
 
@@ -84,6 +85,48 @@ def test_an_earlier_holder_of_scraps_hides_no_passage(spark):
     assert [(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found] == [(3, 2, 0, 52)]
 
 
+@given(st.sets(st.integers(0, 40)), st.integers(1, 12))
+def test_dense_stretches_equal_a_trial_of_every_stretch(marks, length):
+    marked = sorted(marks)
+    stretches = [(range(a, b + 1), j - i + 1) for i, a in enumerate(marked) for j, b in enumerate(marked)]
+    expected = {at for span, count in stretches if len(span) >= length and 5 * count >= 4 * len(span) for at in span}
+    found = map(range, *dense_stretches(np.array(marked, np.int32), length, 0.8))
+    assert [at for span in found for at in span] == sorted(expected)
+
+
+def test_near_copies_behind_earlier_variants_equal_brute_force(spark):
+    def changed(words, positions, tag):
+        return [f"{tag}-{at}" if at in positions else word for at, word in enumerate(words)]
+
+    # Made-up passages, each after variants too loose to match it, and before a copy with one word changed.
+    docs = []
+    for number, n_variants in enumerate([1] * 20 + [3] * 5 + [60] * 3):
+        passage = prose(f"hidden{number}", 80)
+        docs += [changed(passage, (12, 30, 49, 67), f"variant{n}") for n in range(n_variants)]
+        docs += [passage, changed(passage, (40,), "copy")]
+    sets = [set(shingles(words)) for words in docs]
+    pairs = [(n, m, len(own & old) / len(own | old)) for n, own in enumerate(sets) for m, old in enumerate(sets[:n])]
+    expected = [(n, m, 0, 80, similarity) for n, m, similarity in pairs if similarity >= 0.8]
+    found = [(r.doc_id, r.source_doc_id, r.start_word, r.end_word, r.similarity) for r in passages_of(spark, docs)]
+    assert len(expected) == 28 and sorted(found) == expected
+
+
+def test_a_source_is_found_among_many_holders_of_each_of_its_shingles(spark):
+    # Made-up variants, changed so often that none matches, which together hold every shingle many times.
+    passage = prose("crowded", 80)
+    variants = [[f"v{n}-{at}" if (at + n) % 14 == 0 else word for at, word in enumerate(passage)] for n in range(150)]
+    found = passages_of(spark, [*variants, passage, [*passage[:40], "new", *passage[41:]]])
+    assert [(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found] == [(151, 150, 0, 80)]
+
+
+def test_a_partly_matched_copy_still_finds_the_source_of_its_common_ending(spark):
+    # Made-up texts: many share an ending, and only one has it after the passage.
+    passage, ending = prose("opening", 60), prose("ending", 44)
+    others = [prose(f"other{n}", 30) + ending + prose(f"tail{n // 2}", 3) for n in range(600)]
+    found = passages_of(spark, [passage, *others, [*passage, "old", *ending], [*passage, "new", *ending]])
+    assert (602, 601, 0, 105) in [(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found]
+
+
 def test_cutting_keeps_first_occurrences_and_odd_rows(spark):
     passage = " ".join(prose(5, 60))
     rows = [*ODD_ROWS, (20, passage), (20, passage)]
