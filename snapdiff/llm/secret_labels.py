@@ -12,12 +12,11 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapdiff.llm.secret_scan import AFTER, BEFORE, MODEL_KIND
+from snapdiff.llm.secret_scan import AFTER, BEFORE, CREDENTIAL_WORDS, MODEL_KIND
 
 FINDINGS = "before string, value string, after string, is_secret boolean"
 # Numbers of any layout, host names, and words with a number at the end.
 _HARMLESS = r"^([0-9+/._-]+|[A-Za-z0-9.-]+\.(?i:com|org|net)|[A-Za-z][a-z._-]+[0-9]{1,4})$"
-_CREDENTIAL_WORDS = r"(?i)pass|pwd|secret|token|key|auth|bearer|credential"
 
 _ALPHANUMERIC = string.ascii_letters + string.digits
 _HEX = "0123456789abcdef"
@@ -30,6 +29,10 @@ _CODE_GAPS = (" ", " = ", ": ", "\n    ", "(", ")", "[", "`", '"', "'", ", ", ">
 _TOKEN_PREFIXES = ("ghp_", "gho_", "glpat-", "sk_live_", "sk-", "xoxb-", "AIza", "npm_", "hf_", "SG.")
 _SECRET_LEADS = ("pwd=", "Bearer ", "key: ", 'auth = "', "credential: '", "my password is ", "--key ", "PASS=")
 _HARMLESS_LEADS = ("id: ", 'name = "', "version ", "see ", "file=", "order ", "build: '", "user=")
+_PASSWORD_LEADS = ('password="', "password=", "passwd: ", "pwd=", "Bearer ", "secret = '", "PASS=", "--password ")
+# Credential-like words as prose and source code use them, before a word that is no secret.
+_INNOCENT_LEADS = ("the token ", "password ", "the key is ", "author: ", "keyword=", "passage: ", "key=", "tokens = ")
+_PLACEHOLDERS = ("None", "null", "true", "false", "str", "********", "...", "<password>", "${TOKEN}", "$SECRET", '""')
 _FILE_ENDINGS = ("txt", "html", "png", "csv", "py", "tar.gz", "pdf")
 
 
@@ -82,6 +85,15 @@ class _Inventor(random.Random):
         )
         return self.choice(shapes)()
 
+    def keyed(self, is_secret: bool) -> tuple[str, str]:
+        """A credential-like key with a value that would not stand out without it."""
+        if is_secret:
+            alphabets = (string.ascii_lowercase, string.ascii_uppercase, *[_ALPHANUMERIC + "!@#$%^&*?~" * 2] * 2)
+            return self.choice(_PASSWORD_LEADS), self.run(self.choice(alphabets), 6, self.choice((14, 31)))
+        if self.random() < 0.3:
+            return self.choice(_PASSWORD_LEADS), self.choice(_PLACEHOLDERS)
+        return self.choice(_INNOCENT_LEADS), self.word()
+
     def finding(self, is_secret: bool, contexts: list[tuple[str, str]]) -> tuple[str, str, str, bool]:
         """An invented value, in a context from the corpus or an invented one, half the time after a telling key.
 
@@ -101,6 +113,9 @@ class _Inventor(random.Random):
             if self.random() < 0.25:
                 # A password or a name, which only the key tells apart.
                 value = self.choice((self.run(_ALPHANUMERIC, 8, 14), self.word().title() + self.number(2, 6)))
+        elif self.random() < 0.3:
+            lead, value = self.keyed(is_secret)
+            before, after = before + lead, lead[-1] * (lead[-1] in "\"'") + after
         return before.lstrip()[-BEFORE:], value, after[:AFTER], is_secret
 
 
@@ -114,7 +129,7 @@ def starter_findings(candidates: DataFrame, per_class: int = 1000, invented: int
     """Up to `per_class` sure cases of each class from `find_candidates`, chosen by hash, and `invented` more."""
     found = candidates.select(F.inline("candidates"))
     matched = F.col("kind") != MODEL_KIND
-    harmless = ~matched & F.col("value").rlike(_HARMLESS) & ~F.col("before").rlike(_CREDENTIAL_WORDS)
+    harmless = ~matched & F.col("value").rlike(_HARMLESS) & ~F.col("before").rlike(CREDENTIAL_WORDS)
     sure = []
     for is_secret, rule in ((True, matched), (False, harmless)):
         cases = found.where(rule).select("before", "value", "after", F.lit(is_secret)).distinct()

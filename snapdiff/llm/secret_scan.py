@@ -1,12 +1,14 @@
 """Finding credentials in texts.
 
 Three fixed patterns catch the well-known shapes, and their matches are always reported. Beyond them, every token
-that is not an ordinary word is a candidate, and a convolutional network reads its characters together with the
-text around it. Its scores are calibrated on held-out findings, and its threshold is set to keep a stated recall.
+that is not an ordinary word is a candidate, and so is any value after a key that suggests a credential. A
+convolutional network reads a candidate's characters together with the text around it. Its scores are calibrated on
+held-out findings, and its threshold is set to keep a stated recall.
 Texts are read once and never shuffled.
 """
 
 import re
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -33,6 +35,16 @@ _MIN_LENGTH = 8
 # A whole token of 8 or more characters that has a digit, a capital after a small letter, or 32 characters.
 _TOKEN = re.compile(r"(?<![\w+/.-])(?=[\w+/.-]{8})(?![A-Z]?+[a-z]{0,31}+\.?+(?![\w+/.-]))[\w+/.-]++={0,2}+", re.ASCII)
 _UNLIKE_A_WORD = re.compile(r"[0-9]|[a-z][A-Z]|^.{32}")
+CREDENTIAL_WORDS = r"(?i)pass|pwd|secret|token|key|auth|bearer|credential"
+_CREDENTIAL_WORD = re.compile(CREDENTIAL_WORDS, re.ASCII)
+# The rest of a key's name, and what may lead from there to its value.
+_AFTER_KEY = re.compile(r"""([\w.-]*+)(?:(["'`]?\]?[ \t]*+(?::=|=>|[:=])\s*+|[ \t]+is:?[ \t]++)|[ \t]++)?""", re.ASCII)
+# Keys whose value follows after a mere blank.
+_BARE_KEY = re.compile(r"bearer|token|pwd|pass(?:word|wd|phrase)", re.ASCII | re.IGNORECASE)
+_SCHEME = re.compile(r"(?:(?:basic|bearer|token)[ \t]++(?=\S))?", re.ASCII | re.IGNORECASE)
+_QUOTED = re.compile(r"""(["'`])((?:\\.|(?!\1).)++)\1""")
+_UNQUOTED = re.compile(r"\S*+")
+_NAME_CHARACTERS = string.ascii_letters + string.digits + "_.-"
 
 # The network reads a frame of context, value and context. A longer value takes several frames.
 BEFORE, _VALUE, AFTER = 24, 48, 8
@@ -45,8 +57,33 @@ _EXCERPT = ("before", "value", "after")
 _CANDIDATE = pa.struct([*_SPAN, *((name, pa.string()) for name in _EXCERPT)])
 
 
+def _keyed_values(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of each value after a credential-like key: all in its quotes, or else all up to a blank."""
+    at = unquoted_end = 0
+    while word := _CREDENTIAL_WORD.search(text, at):
+        lead, rest = text[at : word.start()], _AFTER_KEY.match(text, word.end())
+        at = rest.end(1)
+        name = lead[len(lead.rstrip(_NAME_CHARACTERS)) :] + text[word.start() : at]
+        if not (rest[2] or (rest.end() > at and (name.startswith("-") or _BARE_KEY.fullmatch(name)))):
+            continue
+        for start in sorted({rest.end(), _SCHEME.match(text, rest.end()).end()}):
+            if quoted := _QUOTED.match(text, start):
+                if not quoted[2].isspace():
+                    yield quoted.span(2)
+            elif start >= unquoted_end and (value := _UNQUOTED.match(text, start)[0]):
+                unquoted_end = start + len(value)
+                yield start, start + len(value.rstrip(".,;\"'`") or value)
+
+
+def _odd_tokens(text: str) -> Iterator[tuple[int, int]]:
+    for match in _TOKEN.finditer(text):
+        token = match[0].rstrip(".")
+        if len(token) >= _MIN_LENGTH and _UNLIKE_A_WORD.search(token):
+            yield match.start(), match.start() + len(token)
+
+
 def _spans(text: str) -> Iterator[tuple[str, int, int, int]]:
-    """The kind, start, value start and end of each pattern match, and of each odd token that none of them covers."""
+    """The kind, start, value start and end of each pattern match, and of each other candidate that they leave open."""
     assignments = (match for match in _ASSIGNMENT.finditer(text) if len(match[2]) >= _MIN_LENGTH)
     matches = [("assign", match.start(), match.start(2), match.end()) for match in assignments]
     for kind, pattern in (("access", _ACCESS_KEY), ("hex", _HEX)):
@@ -55,10 +92,9 @@ def _spans(text: str) -> Iterator[tuple[str, int, int, int]]:
     covered = bytearray(len(text))
     for _, start, _, end in matches:
         covered[start:end] = b"\1" * (end - start)
-    for match in _TOKEN.finditer(text):
-        token, start = match[0].rstrip("."), match.start()
-        if len(token) >= _MIN_LENGTH and _UNLIKE_A_WORD.search(token) and 0 in covered[start : start + len(token)]:
-            yield MODEL_KIND, start, start, start + len(token)
+    for start, end in sorted({*_odd_tokens(text), *_keyed_values(text)}):
+        if 0 in covered[start:end]:
+            yield MODEL_KIND, start, start, end
 
 
 def _candidates(text: str) -> list[tuple]:
@@ -149,8 +185,8 @@ def train_detector(
 def find_secrets(candidates: DataFrame, detector: SecretDetector) -> DataFrame:
     """Per row of `find_candidates`: its `doc_id` and `secrets`, each with `kind`, `start`, `end` and `probability`.
 
-    Pattern matches stay whatever their probability, and may overlap each other. Other candidates, of kind `model`,
-    stay from the detector's threshold on. Repeated rows each get their result; an empty table gives no rows.
+    Pattern matches stay whatever their probability. Other candidates, of kind `model`, stay from the detector's
+    threshold on. Spans may overlap. Repeated rows each get their result; an empty table gives no rows.
     """
 
     @F.arrow_udf("array<double>")

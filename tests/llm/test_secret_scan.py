@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -67,6 +68,38 @@ def test_the_model_adds_what_no_pattern_knows(spark, detector):
     assert find_secrets(find_candidates(frame(spark, [])), detector).collect() == []
 
 
+def test_any_value_after_a_credential_key_is_a_candidate(spark):
+    # These credentials are made up for the test.
+    cases = [
+        ('password="', "P@ssw0rd!9x", '" next'),
+        ("pwd=", "qzvkrmwtxb", " next"),
+        ("Authorization: Bearer ", "QZVKRMWTXBHD", "\n"),
+        ("Authorization: Basic ", "abcdefgh", ""),
+        ("{'db_passphrase': '", "two words; and more", "'}"),
+        ("secret=", "abcdefgh!tail", ", next"),
+        ("run --api-key ", "a#1", " --fast"),
+        ("my password is ", "sésame", "."),
+    ]
+    found = dict(find_candidates(frame(spark, list(enumerate(map("".join, cases))))).collect())
+    for number, (lead, value, _) in enumerate(cases):
+        assert (len(lead), len(lead + value), value) in [(span.start, span.end, span.value) for span in found[number]]
+
+
+def test_recall_from_texts_includes_passwords_with_symbols_or_in_one_case(spark, detector):
+    # These credentials are made up for the test.
+    draw, keys = random.Random(5), [('password="', '"'), ("pwd=", ""), ("Bearer ", "")]
+    alphabets = (string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters + string.digits + "@!#$%&" * 3)
+    values = ["".join(draw.choices(alphabet, k=draw.randint(8, 24))) for alphabet in alphabets for _ in range(40)]
+    cases = [(f"log in with {lead}", value, f"{end} today") for value in values for lead, end in keys]
+    docs = frame(spark, [*enumerate(map("".join, cases)), (-1, "so the key is under a stone, and pwd=None here")])
+    found = dict(find_secrets(find_candidates(docs), detector).collect())
+    whole = [
+        any(span.start <= len(lead) and span.end == len(lead + value) for span in found[number])
+        for number, (lead, value, _) in enumerate(cases)
+    ]
+    assert np.mean(whole) >= 0.975 and found[-1] == []
+
+
 def test_pattern_spans_equal_brute_force(spark, tmp_path):
     draw = random.Random(3)
     parts = ["Token", "api_key", "PASSWD", "ſecret", "=", " : ", '"', "'", "AKIA", "QRS12345", "0a1b2c3d" * 2, "é", " "]
