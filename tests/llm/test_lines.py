@@ -27,7 +27,7 @@ def varied_lines(seed):
     return [(doc_id, "\n".join(line() for _ in range(6))) for doc_id in draw.sample(range(-50, 500), 130)]
 
 
-@pytest.mark.parametrize(("threshold", "cell_size"), [(0.8, 1024), (0.8, 5), (0.5, 30), (1.0, 1024)])
+@pytest.mark.parametrize(("threshold", "cell_size"), [(0.8, 1024), (0.8, 5), (0.5, 30), (1.0, 1024), (0.8, 1)])
 def test_repeated_lines_equal_brute_force(spark, threshold, cell_size):
     rows = varied_lines(cell_size)
     lines = {(doc_id, number): line for doc_id, text in rows for number, line in enumerate(text.split("\n"))}
@@ -54,6 +54,27 @@ def test_variants_of_one_template_are_not_all_paired(spark, monkeypatch, own_wor
     assert max(sizes) < 20 * len(rows)
 
 
+@pytest.fixture
+def meetings(monkeypatch):
+    """How many postings each wave of each meeting shuffles."""
+
+    def counting(meeting, *how):
+        sizes.append(meeting.count())
+        return candidates(meeting, *how)
+
+    sizes, candidates = [], line_dedup._candidates
+    monkeypatch.setattr(line_dedup, "_candidates", counting)
+    return sizes
+
+
+@pytest.mark.parametrize(("n_lines", "n_words", "vocabulary"), [(2000, 30, 600), (150, 400, 3000)])
+def test_dissimilar_lines_without_rare_words_meet_only_once(spark, meetings, n_lines, n_words, vocabulary):
+    rows = [(n, " ".join(prose(n, n_words, vocabulary))) for n in range(n_lines)]
+    found = repeated_lines(frame(spark, [*rows, (n_lines, f"{rows[-1][1]} more")]), cell_size=16).collect()
+    assert [(row.doc_id, row.source_doc_id) for row in found] == [(n_lines, n_lines - 1)]
+    assert len(meetings) == 1
+
+
 def test_only_repeated_lines_are_cut(spark):
     texts = {
         (10, "a b c d e\n\n e d c b a \n\nkept\r\na b c d"): "a b c d e\n\n\nkept\r",
