@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 
 from snapdiff.llm.compact_windows import compact_windows, covered
 from snapdiff.llm.near_copies import dense_stretches
-from snapdiff.llm.passages import cut_passages, find_repeated_passages
+from snapdiff.llm.passages import PassageSearch, align, cut_passages, find_repeated_passages
 from tests.llm.corpus import ODD_ROWS, by_repr, frame, prose, with_clashing_columns
 
 
@@ -94,6 +95,16 @@ def test_dense_stretches_equal_a_trial_of_every_stretch(marks, length):
     assert [at for span in found for at in span] == sorted(expected)
 
 
+def test_aligning_costs_no_more_if_the_source_has_a_shingle_in_many_places():
+    def seconds(source):
+        began = time.process_time()
+        assert align(own, source, len(source), PassageSearch(min_words=len(own) + 5)) == []
+        return time.process_time() - began
+
+    own = np.arange(100_000, dtype=np.uint64) % 2
+    assert seconds(np.zeros_like(own)) < 5 * seconds(2 * np.arange(len(own), dtype=np.uint64))
+
+
 def test_near_copies_behind_earlier_variants_equal_brute_force(spark):
     def changed(words, positions, tag):
         return [f"{tag}-{at}" if at in positions else word for at, word in enumerate(words)]
