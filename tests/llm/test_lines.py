@@ -75,6 +75,14 @@ def test_dissimilar_lines_without_rare_words_meet_only_once(spark, meetings, n_l
     assert len(meetings) == 1
 
 
+def test_a_large_index_is_shuffled_a_part_at_a_time(spark, monkeypatch, meetings):
+    monkeypatch.setattr(line_dedup, "_POSTINGS_PER_WAVE", 100)
+    rows = [(n, " ".join([*prose(n % 200, 30), f"own{n}"])) for n in range(400)]
+    found = repeated_lines(frame(spark, rows)).collect()
+    assert sorted((row.doc_id, row.source_doc_id) for row in found) == [(n + 200, n) for n in range(200)]
+    assert max(meetings) < sum(meetings) / 2
+
+
 def test_only_repeated_lines_are_cut(spark):
     texts = {
         (10, "a b c d e\n\n e d c b a \n\nkept\r\na b c d"): "a b c d e\n\n\nkept\r",
