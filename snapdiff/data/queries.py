@@ -168,7 +168,7 @@ def resync_changed_partitions(spark: SparkSession, data_dir: str, settings: Sett
     """
     source, replica = _rows(spark, data_dir, settings)
     store = Copy(f"{new_folder(spark, 'resync')}/store", PARTITION)
-    stored.save(replica, store.path, store.keys)
+    stored.store(replica, store.path, store.keys)
     return repair.resync(source, store)
 
 

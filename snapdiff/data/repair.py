@@ -58,7 +58,7 @@ def resync(source: DataFrame, replica: Copy) -> DataFrame:
         if stored.layout(spark, replica.record):
             stored.save(plan.where("n_source > 0").select(keys), replica.record)
     elif counts["stale"] or not fits:
-        stored.save(source, replica.path, keys, **options)
+        stored.store(source, replica.path, keys, **options)
     return _recounted(plan, stored.load(spark, replica.path), keys)
 
 

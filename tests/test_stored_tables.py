@@ -93,6 +93,30 @@ def test_partitions_are_replaced_added_and_removed_without_touching_others(spark
     assert plainly(spark, *stored.superseded(spark, path), "k", "v") == bag([(None, 2), ("gone", 3)])
 
 
+def test_a_folder_of_which_nothing_stays_is_switched_as_one(spark, path, monkeypatch):
+    def months(names, value):
+        return [(name, year, month, value) for name in names for year in (1, None) for month in range(3)]
+
+    schema, keys = "k string, year int, month int, v int", ["k", "year", "month"]
+    stored.save(frame(spark, schema, months(["all", "some", "gone"], 0)), path, keys)
+    moves, move = [], stored.move
+    monkeypatch.setattr(stored, "move", lambda *how: moves.append(how) or move(*how))
+    new = [*months(["all", "added"], 1), ("some", 1, 0, 1)]
+    stored.save_partitions(frame(spark, schema, new), path, keys, remove=frame(spark, schema, months(["gone"], 0)))
+    assert plainly(spark, path, *keys, "v") == bag([*new, *months(["some"], 0)[1:]])
+    replaced = [*months(["all", "gone"], 0), ("some", 1, 0, 0)]
+    assert plainly(spark, *stored.superseded(spark, path), *keys, "v") == bag(replaced)
+    assert len(moves) == 6
+
+
+def test_other_files_beside_replaced_partitions_stay(spark, path):
+    rows = frame(spark, "k string, year int, v int", [("a", 1, 0)])
+    stored.save(rows, path, ["k", "year"])
+    Path(path, "k=a", "_note").write_text("kept")
+    stored.save_partitions(rows, path, ["k", "year"])
+    assert Path(path, "k=a", "_note").read_text() == "kept"
+
+
 def test_an_upsert_rewrites_only_the_buckets_of_its_keys(spark, path):
     expected = {str(n): n for n in range(40)} | {None: 0}
     BucketedTable(spark, path, PAIRS, ["k"], buckets=4).upsert(frame(spark, PAIRS, expected.items()))
