@@ -176,12 +176,12 @@ def merge_matched_rows(spark: SparkSession, data_dir: str, settings: Settings =
     """Store the replica's data, repair its names, ages and scores from the source by id, and show the result.
 
     Only existing rows change, and a null in the source overwrites. An id on which the source contradicts itself is
-    set aside.
+    set aside. The target has one folder per table: an id does not tell its month, so every month has to be read anyway.
     """
     source, replica = _rows(spark, data_dir, settings)
     folder = new_folder(spark, "merge")
-    target, key = Copy(f"{folder}/target", PARTITION), [*TABLE, "id"]
-    stored.save(replica, target.path, target.keys)
+    target, key = Copy(f"{folder}/target", TABLE), [*TABLE, "id"]
+    stored.store(replica, target.path, target.keys)
     used = repair.merge_matched(target, source, key, ["name", "age", "score"], f"{folder}/quarantine")
     merged = flag_present(*salt_hot_keys(stored.load(spark, target.path), used, key), [*key, SALT], "matched")
     return merged.selectExpr(

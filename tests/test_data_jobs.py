@@ -2,11 +2,12 @@
 
 import pytest
 
+from snapdiff.data import queries
 from snapdiff.data.repair import merge_matched, resync
 from snapdiff.data.transfer import Copy, copy_managed_tables, copy_unfinished, resume_copy, snapshot_tables
 from snapdiff.operators.fingerprints import CopyMismatchError, fingerprints
 from snapdiff.sources import stored
-from tests.support import bag, data_files, failing, frame, metastore, named, plainly
+from tests.support import bag, data_files, failing, frame, metastore, named, plainly, write_metastore
 
 ROWS = "part int, id int, value string"
 
@@ -125,3 +126,12 @@ def test_merge_can_move_a_row_out_of_its_partition(spark, tmp_path, target):
     fill(spark, target, [(1, 1, "moves"), (2, 2, "stays")])
     merge_matched(target, frame(spark, ROWS, [(2, 1, "ignored")]), ["id"], ["part"], f"{tmp_path}/quarantine")
     assert content(spark, target) == bag([(2, 1, "moves"), (2, 2, "stays")])
+
+
+def test_the_files_of_a_merged_replica_do_not_multiply_with_its_months(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "new_folder", lambda _, label: f"{tmp_path}/{label}")
+    sides, months = ("depot", "depot_new"), range(1, 13)
+    rows = [named(f"{side}.s.t", id=month, name=side, year=2024, month=month) for side in sides for month in months]
+    merged = queries.merge_matched_rows(spark, write_metastore(tmp_path / "in", table_rows=rows))
+    assert bag(merged.select("month", "name", "matched")) == bag((month, "depot", True) for month in months)
+    assert len(data_files(tmp_path / "merge/target")) == 1
