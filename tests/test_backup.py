@@ -1,5 +1,7 @@
 """What backups leave in storage, and how they behave when run again."""
 
+import gzip
+import json
 from datetime import timedelta
 
 import pyarrow as pa
@@ -163,6 +165,15 @@ def test_a_backup_in_another_format_keeps_every_value(spark, awkward_tables, tmp
     assert bag(open_backup(spark, str(tmp_path)).columns) == bag(source.columns)
 
 
+def test_a_json_backup_is_compressed_and_readable_without_spark(spark, tmp_path):
+    source = metastore(spark, tmp_path / "in", table_rows=[named("c.s.t", id=n) for n in range(2000)]).catalog("c")
+    backup_with_data(source, f"{tmp_path}/backup", "json")
+    packed = b"".join(file.read_bytes() for file in tmp_path.glob("backup/table_rows/part-*"))
+    text = gzip.decompress(packed)
+    assert sorted(json.loads(line)["id"] for line in text.splitlines()) == list(range(2000))
+    assert len(packed) < len(text) / 5
+
+
 def test_a_format_that_loses_values_fails_the_backup(spark, tmp_path, monkeypatch):
     row = named("c.s.t", updated_at=JUNE + timedelta(microseconds=1))
     source = metastore(spark, tmp_path / "in", table_rows=[row]).catalog("c")
