@@ -1,36 +1,70 @@
 """Exact per-column counts."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from snapdiff.functions.values import column
-from snapdiff.operators.combine import union_named
+from snapdiff.operators.combine import union_all, union_named
 from snapdiff.operators.sides import comparable_rows
 
 
-def column_profile(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per group and other column: its position and type, and the numbers of rows, filled and distinct values.
+def _profile(rows: DataFrame, groups: Sequence[str], fields: Mapping[int, StructField]) -> DataFrame:
+    """The profile of some columns, given by position, from one scan.
 
-    One scan serves all columns. Distinct values are found by shuffling on the value, so a large group is spread.
+    Each value becomes a narrow row, in which the columns of one type share a slot, and has a single count.
     """
-    fields = [field for field in rows.schema if field.name not in groups]
-    profiles = (
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).alias("ordinal_position"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("n_rows"),
-            F.count(column(field.name)).alias("n_filled"),
-            F.count_distinct(column(field.name)).alias("n_distinct"),
-        )
-        for position, field in enumerate(fields)
+    rows = comparable_rows(rows)
+    kind_of = {position: rows.schema[field.name].dataType for position, field in fields.items()}
+    slots = {kind: f"_slot_{position}" for position, kind in kind_of.items()}
+
+    def as_row(position: int) -> list[Column]:
+        own, value = kind_of[position], column(fields[position].name)
+        values = ((value if kind == own else F.lit(None).cast(kind)).alias(slot) for kind, slot in slots.items())
+        return [F.lit(position).alias("_position"), *values]
+
+    def per_column(text: Callable[[StructField], str]) -> Column:
+        entries = (F.lit(part) for position, field in fields.items() for part in (position, text(field)))
+        return F.create_map(*entries)[F.col("_position")]
+
+    cells = [as_row(position) for position in fields]
+    stacked = cells[0] if len(cells) == 1 else [F.inline(F.array(*map(F.struct, cells)))]
+    counts = rows.select(*groups, *stacked).groupBy(*groups, "_position", *slots.values()).agg(F.count("*").alias("_n"))
+    filled = F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots.values()))
+    counts = counts.select(*groups, "_position", "_n", filled.alias("_filled"))
+    if not groups:
+        positions = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(fields))))
+        counts = counts.union(positions.select("*", F.lit(0), F.lit(False)))
+    totals = counts.groupBy(*groups, "_position").agg(
+        F.sum("_n").alias("n_rows"),
+        F.expr("sum(if(_filled, _n, 0)) AS n_filled"),
+        F.count_if("_filled").alias("n_distinct"),
+    )
+    return totals.select(
+        *groups,
+        per_column(lambda field: field.name).alias("column_name"),
+        F.col("_position").alias("ordinal_position"),
+        per_column(lambda field: field.dataType.simpleString()).alias("data_type"),
+        "n_rows",
+        "n_filled",
+        "n_distinct",
     )
-    profiled = comparable_rows(rows).groupBy(*groups).agg(F.array(*profiles).alias("_profiles"))
-    return profiled.select(*groups, F.inline("_profiles"))
+
+
+def column_profile(rows: DataFrame, groups: Sequence[str], one_scan: bool = False) -> DataFrame:
+    """Per group and other column: its position and type, and the numbers of rows, filled and distinct values.
+
+    Each column is read on its own, so that a task holds the values of only one. `one_scan` suits rows that are dear
+    to read again, such as text files. Distinct values are found by shuffling on the value, so a large group is spread.
+    """
+    fields = dict(enumerate(field for field in rows.schema if field.name not in groups))
+    scans = [fields] if one_scan else [{position: field} for position, field in fields.items()]
+    return union_all(_profile(rows, groups, scan) for scan in scans)
 
 
 def relation_profiles(relations: Mapping[str, DataFrame]) -> DataFrame:
     """The `column_profile` of each whole `relation`, without the types. An empty relation has zeros."""
-    return union_named({name: column_profile(rows, []) for name, rows in relations.items()}).drop("data_type")
+    profiles = {name: column_profile(rows, [], one_scan=True) for name, rows in relations.items()}
+    return union_named(profiles).drop("data_type")

@@ -48,6 +48,12 @@ def test_fingerprints_shuffle_no_data_column(spark, small_tables, plan_of):
     assert exchanged and not any(re.search(r"\b(id|name|tags)#", columns) for columns in exchanged)
 
 
+def test_a_task_of_a_profile_holds_the_values_of_one_column(spark, small_tables, plan_of):
+    plan = plan_of(data.column_profile(spark, small_tables))
+    assert max(columns.count("_slot_") for columns in shuffles(plan)) == 1
+    assert plan.count("ReadSchema") == 9
+
+
 def test_definitions_are_not_carried_along_where_only_their_presence_matters(spark, small_tables, plan_of):
     assert "max_by(ddl#" in plan_of(plans.restore_table_definitions(spark, small_tables))
     assert "max_by(ddl#" not in plan_of(plans.restore_owners(spark, small_tables))
