@@ -59,7 +59,7 @@ def meetings(monkeypatch):
     """How many postings each wave of each meeting shuffles."""
 
     def counting(meeting, *how):
-        sizes.append(meeting.count())
+        sizes.append(sum(block.n_postings for block in meeting.collect()))
         return candidates(meeting, *how)
 
     sizes, candidates = [], line_dedup._candidates
@@ -83,6 +83,19 @@ def test_a_large_index_is_shuffled_a_part_at_a_time(spark, monkeypatch, meetings
     assert max(meetings) < sum(meetings) / 2
 
 
+def test_the_index_is_shuffled_in_fewer_rows_than_there_are_lines(spark, monkeypatch):
+    def counting(meeting, *how):
+        shuffled.append(meeting.count())
+        return candidates(meeting, *how)
+
+    shuffled, candidates = [], line_dedup._candidates
+    monkeypatch.setattr(line_dedup, "_candidates", counting)
+    rows = [(n, " ".join([*prose(n % 4000, 50 if n % 10 else 200), f"own{n}"])) for n in range(4100)]
+    found = repeated_lines(frame(spark, rows)).collect()
+    assert sorted((row.doc_id, row.source_doc_id) for row in found) == [(n + 4000, n) for n in range(100)]
+    assert 0 < sum(shuffled) < len(rows)
+
+
 def test_only_repeated_lines_are_cut(spark):
     texts = {
         (10, "a b c d e\n\n e d c b a \n\nkept\r\na b c d"): "a b c d e\n\n\nkept\r",
