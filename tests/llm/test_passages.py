@@ -3,12 +3,14 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from snapdiff.llm.compact_windows import compact_windows, covered
+from snapdiff.llm import passages
+from snapdiff.llm.compact_windows import compact_windows, covered, local_minima, shingle_hashes
 from snapdiff.llm.near_copies import dense_stretches
-from snapdiff.llm.passages import PassageSearch, align, cut_passages, find_repeated_passages
+from snapdiff.llm.passages import PassageSearch, align, align_texts, cut_passages, find_repeated_passages
 from tests.llm.corpus import ODD_ROWS, by_repr, frame, prose, with_clashing_columns
 
 
@@ -105,6 +107,35 @@ def test_aligning_costs_no_more_if_the_source_has_a_shingle_in_many_places():
     assert seconds(np.zeros_like(own)) < 5 * seconds(2 * np.arange(len(own), dtype=np.uint64))
 
 
+@given(st.lists(st.integers(0, 12), max_size=40), st.integers(1, 12))
+def test_local_minima_equal_a_trial_of_every_stretch(values, length):
+    stretches = [range(start, start + length) for start in range(len(values) - length + 1)]
+    expected = {at for span in stretches for at in span if values[at] == min(values[span.start : span.stop])}
+    assert local_minima(np.array(values, np.uint64), length).tolist() == sorted(expected)
+
+
+def test_a_source_of_many_copies_is_hashed_once(monkeypatch):
+    def counting(texts, width):
+        hashed.extend(texts.to_pylist())
+        return shingle_hashes(texts, width)
+
+    hashed, source = [], prose("source", 300)
+    monkeypatch.setattr(passages, "shingle_hashes", counting)
+    copies = [" ".join(source[n : 2 * n + 50]) for n in range(100)]
+    found = align_texts(pa.array(copies), pa.array([" ".join(source)] * 100), pa.array([300] * 100), PassageSearch())
+    assert list(found) == [[(0, n + 46, n, 2 * n + 46, 1.0)] for n in range(100)]
+    assert sorted(hashed) == sorted([*copies, " ".join(source)])
+
+
+def test_excerpts_are_whole_words_between_ascii_white_space(spark):
+    rows = [(1, " a\tb\x0b\x0c\r\nc\xa0d  \x1c漢 "), (2, ""), (3, " \n"), (4, "x y")]
+    texts = frame(spark, rows).selectExpr("*", "doc_id AS place", "0L AS text_hash")
+    expected = {(1, 0, 2): "a b", (1, 2, 9): "c\xa0d \x1c漢", (4, 1, 2): "y"}
+    expected |= {(1, 7, 9): "", (2, 0, 3): "", (3, 0, 3): ""}
+    found = passages._excerpts(texts, frame(spark, list(expected), "place long, start int, stop int")).collect()
+    assert sorted(((row.place, row.start, row.stop), row.text) for row in found) == sorted(expected.items())
+
+
 def test_near_copies_behind_earlier_variants_equal_brute_force(spark):
     def changed(words, positions, tag):
         return [f"{tag}-{at}" if at in positions else word for at, word in enumerate(words)]
