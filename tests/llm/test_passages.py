@@ -7,7 +7,8 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from snapdiff.llm import passages
+from snapdiff.llm import passages, tables
+from snapdiff.llm.alignment import Excerpts, align_pairs
 from snapdiff.llm.compact_windows import compact_windows, covered, local_minima, shingle_hashes
 from snapdiff.llm.near_copies import dense_stretches
 from snapdiff.llm.passages import PassageSearch, align, align_texts, cut_passages, find_repeated_passages
@@ -127,6 +128,46 @@ def test_a_source_of_many_copies_is_hashed_once(monkeypatch):
     assert sorted(hashed) == sorted([*copies, " ".join(source)])
 
 
+@given(st.integers(0, 10**6), st.integers(5, 16), st.sampled_from((0.5, 0.8, 1.0)))
+def test_aligning_pairs_together_equals_aligning_each(seed, min_words, share):
+    def variant():
+        text = list(range(draw.randrange(10), draw.randrange(60)))
+        for _ in range(draw.randrange(6)):
+            at, size = draw.randrange(60), draw.randrange(8)
+            piece, text[at : at + size] = text[at : at + size], draw.sample(range(100, 999), draw.randrange(3))
+            text += piece * draw.choice((0, 0, 1, 1, 3))
+        return text
+
+    draw, search = random.Random(seed), PassageSearch(min_words=min_words, min_similarity=share)
+    texts = [np.array(variant(), np.uint64) for _ in range(6)]
+    wanted = [np.array([draw.random() < 0.1 for _ in text], bool) for text in texts]
+    pairs = [(own, source, draw.choice((-1, 2, 999, 999))) for own in range(6) for source in range(6)]
+    expected = [
+        (number, *match)
+        for number, (own, source, max_shift) in enumerate(pairs)
+        for match in align(texts[own], texts[source], max_shift, search)
+        if wanted[own][match[0] : match[1]].any()
+    ]
+    excerpts = Excerpts(np.concatenate(texts), np.array([len(text) for text in texts]))
+    assert align_pairs(excerpts, *np.array(pairs).T, search.min_shingles, share, np.hstack(wanted)).tolist() == expected
+
+
+def test_many_variants_need_no_row_for_each_window_or_word(spark, monkeypatch):
+    def counting(rows, folder):
+        written.append(write(rows, folder))
+        return written[-1]
+
+    # Made-up variants, changed so often that none matches, before the passage itself and one near copy.
+    passage, write, written = prose("varied", 300), tables._write, []
+    variants = [[f"v{n}-{at}" if (at + n) % 14 == 0 else word for at, word in enumerate(passage)] for n in range(300)]
+    monkeypatch.setattr(tables, "_write", counting)
+    found = passages_of(spark, [*variants, passage, [*passage[:150], "new", *passage[151:]]])
+    # Both sides of the changed word are long enough to be found word for word.
+    expected = [(301, 300, 0, 150), (301, 300, 151, 300)]
+    assert sorted((r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found) == expected
+    assert max(count for _, count in written) < 10 * len(variants)
+
+
 def test_excerpts_are_whole_words_between_ascii_white_space(spark):
     rows = [(1, " a\tb\x0b\x0c\r\nc\xa0d  \x1c漢 "), (2, ""), (3, " \n"), (4, "x y")]
     texts = frame(spark, rows).selectExpr("*", "doc_id AS place", "0L AS text_hash")
