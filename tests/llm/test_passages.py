@@ -7,7 +7,8 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
-from snapdiff.llm import passages, tables
+from snapdiff.files import exists
+from snapdiff.llm import near_copies, passages, tables
 from snapdiff.llm.alignment import Excerpts, align_pairs
 from snapdiff.llm.compact_windows import compact_windows, covered, local_minima, shingle_hashes
 from snapdiff.llm.near_copies import dense_stretches
@@ -98,6 +99,17 @@ def test_dense_stretches_equal_a_trial_of_every_stretch(marks, length):
     assert [at for span in found for at in span] == sorted(expected)
 
 
+@given(st.dictionaries(st.integers(0, 40), st.booleans()), st.integers(1, 12))
+def test_marks_that_do_not_count_add_only_to_the_length_of_a_stretch(marks, length):
+    marked, expected = sorted(marks), set()
+    for span in (range(a, b + 1) for a in marked for b in marked):
+        kinds = Counter(map(marks.get, span))
+        expected |= set(span) if len(span) >= length and kinds[True] >= 4 * kinds[None] else set()
+    counts = np.array([marks[at] for at in marked], bool)
+    found = map(range, *dense_stretches(np.array(marked, np.int32), length, 0.8, counts))
+    assert [at for span in found for at in span] == sorted(expected)
+
+
 def test_aligning_costs_no_more_if_the_source_has_a_shingle_in_many_places():
     def seconds(source):
         began = time.process_time()
@@ -210,6 +222,50 @@ def test_a_partly_matched_copy_still_finds_the_source_of_its_common_ending(spark
     assert (602, 601, 0, 105) in [(r.doc_id, r.source_doc_id, r.start_word, r.end_word) for r in found]
 
 
+def filled_form(name, number):
+    """A made-up form with two fields. Two filled ones are 0.79 similar, and each is 0.81 similar to the empty one."""
+    words = prose(name, 88)
+    return [*words[:43], f"{name}-a{number}", *words[43:47], f"{name}-b{number}", *words[47:]]
+
+
+def test_variants_too_far_apart_do_not_meet_but_still_find_a_shorter_source(spark, monkeypatch):
+    def counting(rows, facts, keys, how):
+        if keys == ["excerpt"]:
+            sent.append(rows.count())
+        return lookup(rows, facts, keys, how)
+
+    lookup, sent = near_copies.lookup, []
+    monkeypatch.setattr(near_copies, "lookup", counting)
+    docs = [prose(f"lead{n}", n % 7) + filled_form("form", n) for n in range(1500)]
+    docs[1400] = prose("form", 88)
+    found = sorted((r.doc_id, r.source_doc_id, r.similarity) for r in passages_of(spark, docs))
+    assert found[1:] == [(n, 1400, 76 / 94) for n in range(1401, 1500)]
+    assert found[0][::2] == (1400, 76 / 94)
+    assert 0 < sum(sent) < 4 * len(docs)
+
+
+def test_cells_are_full_however_the_cores_are_partitioned(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    asking = session.range(600).selectExpr("id AS excerpt", "id div 100 AS anchor", "false AS skips")
+    cells, count = near_copies._with_cells(asking)
+    assert count == 600
+    assert [row.cell for row in cells.orderBy("excerpt").collect()] == [n // 256 for n in range(600)]
+
+
+def test_the_records_of_all_windows_are_removed_before_the_shared_ones_are_grouped(spark, monkeypatch):
+    def listing(rows, folder):
+        folders.append(folder)
+        return write(rows, folder)
+
+    write, folders = tables._write, []
+    monkeypatch.setattr(tables, "_write", listing)
+    texts = frame(spark, [(n, " ".join(prose(n % 9, 200))) for n in range(10)]).selectExpr("*", "doc_id AS place")
+    shared = passages._shared_windows(texts, PassageSearch())
+    assert [spark.read.parquet(folder).columns for folder in folders if exists(spark, folder)] == [["place", "windows"]]
+    assert sorted(row.place for row in shared.collect()) == [0, 9]
+
+
 def test_cutting_keeps_first_occurrences_and_odd_rows(spark):
     passage = " ".join(prose(5, 60))
     rows = [*ODD_ROWS, (20, passage), (20, passage)]
