@@ -244,6 +244,34 @@ def test_variants_too_far_apart_do_not_meet_but_still_find_a_shorter_source(spar
     assert 0 < sum(sent) < 4 * len(docs)
 
 
+def test_a_cell_gets_only_holders_before_a_core_that_asks_for_them(spark):
+    holders = spark.range(20).selectExpr("id AS excerpt", "16L AS astray", "id % 2 AS list", "10L AS holders")
+    rows = [(0, 2, [0]), (0, 6, [0]), (0, 3, [1]), (1, 5, [1])]
+    asking = frame(spark, rows, "cell long, excerpt long, lists array<long>")
+    asking = asking.selectExpr("*", "16L AS astray", "false AS skips")
+    sources = near_copies._Meeting(0, 5, 46, 0.8).sources(asking, holders).collect()
+    assert sorted((row.cell, row.excerpt) for row in sources) == [(0, 0), (0, 1), (0, 2), (0, 4), (1, 1), (1, 3)]
+
+
+def test_near_copies_among_variants_in_and_out_of_step_equal_brute_force(spark):
+    def variant(number):
+        words = prose("varied form", 80)
+        for at in (draw.choice((43, 44, 45)), draw.choice((36, 39, 40))):
+            words[at : at + draw.choice((0, 1, 1, 1))] = [f"v{number}-{at}"] * draw.choice((0, *[1] * 18, 2))
+        return words
+
+    # Made-up variants of one text, with words replaced, added or dropped so that many pairs are near the threshold.
+    draw, search = random.Random(7), PassageSearch()
+    docs = [variant(number) for number in range(400)]
+    hashed = [shingle_hashes(pa.array([" ".join(words)]), 5)[0] for words in docs]
+    expected = {n for n, own in enumerate(hashed) if any(align(own, old, len(old), search) for old in hashed[:n])}
+    rows = [(n, n, n, 0, 0, " ".join(words)) for n, words in enumerate(docs)]
+    cores = frame(spark, rows, "excerpt long, place long, doc_id long, text_hash long, start int, text string")
+    found = near_copies.match_cores(cores, frame(spark, [], near_copies._MATCH), 5, search.min_shingles, 0.8)
+    assert 50 < len(expected) < 350
+    assert {row.doc_id for meeting in found for row in meeting.collect()} == expected
+
+
 def test_cells_are_full_however_the_cores_are_partitioned(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
